@@ -1,0 +1,44 @@
+"""Order-book arithmetic on the nested ``depth`` column of a tick."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import or_zero, ratio
+from tickloom.schemas import BOOK_LEVELS
+
+
+def book_value(side: str, level: int, field: str) -> Column:
+    """``field`` at a level of the ``buy`` or ``sell`` side, counted from 1; 0 where the book has none."""
+    return F.expr(f"coalesce(get(depth.{side}, {level - 1}).{field}, 0)")
+
+
+def flat_book() -> dict[str, Column]:
+    """``bid1_price`` to ``ask5_qty``."""
+    return {
+        f"{prefix}{level}_{suffix}": book_value(side, level, field)
+        for prefix, side in (("bid", "buy"), ("ask", "sell"))
+        for level in BOOK_LEVELS
+        for suffix, field in (("price", "price"), ("qty", "quantity"))
+    }
+
+
+def imbalance(levels: int) -> Column:
+    """How far the quantity on the best ``levels`` leans to the bid (1) or to the ask (-1)."""
+    bids, asks = (
+        sum(book_value(side, level, "quantity") for level in range(1, levels + 1)) for side in ("buy", "sell")
+    )
+    return ratio(bids - asks, bids + asks, 0.0)
+
+
+def book_features() -> dict[str, Column]:
+    """The features that need nothing but the tick itself."""
+    bid, ask = book_value("buy", 1, "price"), book_value("sell", 1, "price")
+    two_sided = (bid != 0) & (ask != 0)
+    buying, selling = or_zero("buy_quantity"), or_zero("sell_quantity")
+    return {
+        "bid_ask_spread": F.when(two_sided, ask - bid).otherwise(0.0),
+        "mid_price": F.when(two_sided, (bid + ask) / 2).otherwise(or_zero("last_price")),
+        "order_book_imbalance": imbalance(1),
+        "depth_imbalance_l3": imbalance(3),
+        "buy_sell_ratio": ratio(buying, selling, (buying > 0).cast("double")),
+    }

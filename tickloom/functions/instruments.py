@@ -1,0 +1,43 @@
+"""Predicates on instruments, and searches in a ladder of strikes."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Instrument types as the broker writes them.
+CALL, PUT, INDEX = "CE", "PE", "INDEX"
+
+
+def has_token() -> Column:
+    """Whether a row names an instrument: feeds write null or 0 when they cannot."""
+    return F.col("instrument_token").isNotNull() & (F.col("instrument_token") != 0)
+
+
+def is_type(*types: str) -> Column:
+    return F.col("instrument_type").isin(*types)
+
+
+def is_option() -> Column:
+    return is_type(CALL, PUT)
+
+
+def strict_date(text: Column) -> Column:
+    """A real calendar date written exactly as yyyy-MM-dd, else null."""
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def nearest_rung(ladder: Column, price: Column) -> Column:
+    """The position, from 0, of the strike nearest ``price`` in an ascending ladder; the lower one on a tie.
+
+    A binary search, so that following a spot tick by tick stays cheap on long ladders.
+    """
+
+    def climb(passed: Column, power: Column) -> Column:
+        reach = passed + F.pow(2, power).cast("int")
+        return F.when(F.get(ladder, reach - 1) < price, reach).otherwise(passed)
+
+    def nearer_neighbour(passed: Column) -> Column:
+        below, above = F.get(ladder, passed - 1), F.get(ladder, passed)
+        return F.when(below.isNull() | (above - price < price - below), passed).otherwise(passed - 1)
+
+    powers = F.sequence(F.ceil(F.log2(F.size(ladder))), F.lit(0), F.lit(-1))
+    return F.when(price.isNotNull(), F.aggregate(powers, F.lit(0), climb, nearer_neighbour))

@@ -1,0 +1,39 @@
+"""Guards for missing, non-finite and zero values."""
+
+import math
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for NaN (which Spark orders above infinity) and the infinities; null for null."""
+    return F.abs(value) < math.inf
+
+
+def finite_or_zero(name: str) -> Column:
+    return F.when(is_finite(name), F.col(name)).otherwise(0.0)
+
+
+def ratio(numerator: Column, denominator: Column, otherwise: Column | float | None) -> Column:
+    """The quotient where the denominator is positive, else ``otherwise``."""
+    return F.when(denominator > 0, numerator / denominator).otherwise(otherwise)
+
+
+def whole_quotient(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor).cast("long"))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)

@@ -1,0 +1,118 @@
+"""Black-Scholes values as Spark expressions, and their inverse, the implied volatility, as a vectorised UDF."""
+
+import math
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.schemas import DOUBLE
+from tickloom.settings import Settings
+
+# Neither Spark nor numpy has erf. These are the coefficients, highest power first, of Hart's rational approximation
+# of the normal tail ("Computer Approximations", 1968, no. 5666); its absolute error is near double precision.
+TAIL_NUMERATOR = (
+    0.0352624965998911,
+    0.700383064443688,
+    6.37396220353165,
+    33.912866078383,
+    112.079291497871,
+    221.213596169931,
+    220.206867912376,
+)
+TAIL_DENOMINATOR = (
+    0.0883883476483184,
+    1.75566716318264,
+    16.064177579207,
+    86.7807322029461,
+    296.564248779674,
+    637.333633378831,
+    793.826512519948,
+    440.413735824752,
+)
+_TAIL_END = 40.0
+_MAX_SOLVER_STEPS = 100
+_SETTLED_STEP = 1e-12
+
+
+def _tail_factor(distance):
+    """The normal tail beyond ``distance``, divided by exp(-distance^2 / 2). Takes a Column or a numpy array."""
+    numerator, denominator = (
+        reduce(lambda total, coefficient: total * distance + coefficient, polynomial)
+        for polynomial in (TAIL_NUMERATOR, TAIL_DENOMINATOR)
+    )
+    return numerator / denominator
+
+
+def normal_cdf(x: Column) -> Column:
+    """The standard normal distribution. ``x`` is used many times over, so pass a plain column."""
+    distance = F.least(F.abs(x), F.lit(_TAIL_END))
+    tail = F.exp(distance * distance / -2) * _tail_factor(distance)
+    return F.when(x > 0, 1 - tail).when(x <= 0, tail)
+
+
+def standard_scores(spot: Column, strike: Column, years: Column, volatility: float, rate: float) -> dict[str, Column]:
+    """``d1`` and ``d2`` of the Black-Scholes formula."""
+    deviation = volatility * F.sqrt(years)
+    d1 = (F.ln(spot / strike) + (rate + volatility**2 / 2) * years) / deviation
+    return {"d1": d1, "d2": d1 - deviation}
+
+
+def implied_volatility(
+    price: Column, spot: Column, strike: Column, years: Column, is_call: Column, settings: Settings
+) -> Column:
+    """The volatility at which an option is worth ``price``; 0 if the inputs or the allowed range admit none."""
+
+    @F.pandas_udf(DOUBLE)
+    def solve(time_value: pd.Series, spot: pd.Series, present_strike: pd.Series, years: pd.Series) -> pd.Series:
+        options = np.array([time_value, spot, present_strike, years], dtype=float)
+        volatility = np.zeros(len(spot))
+        posed = np.isfinite(options).all(axis=0)
+        volatility[posed] = _solve(options[:, posed], settings)
+        return pd.Series(volatility)
+
+    # By put-call parity a call and a put of one strike share their time value, so one equation serves both.
+    side = F.when(is_call, 1.0).otherwise(-1.0)
+    present_strike = strike * F.exp(-settings.interest_rate * years)
+    time_value = price - F.greatest(side * (spot - present_strike), F.lit(0.0))
+    solvable = (price > 0) & (spot > 0) & (strike > 0) & (years > 0) & (price >= side * (spot - strike))
+    return solve(F.when(solvable, time_value), spot, present_strike, years)
+
+
+def _normal_cdf(x: np.ndarray) -> np.ndarray:
+    distance = np.minimum(np.abs(x), _TAIL_END)
+    tail = np.exp(distance * distance / -2) * _tail_factor(distance)
+    return np.where(x > 0, 1 - tail, tail)
+
+
+def _time_value(options: np.ndarray, volatility: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each strike's out-of-the-money option, and its derivative by the volatility."""
+    _, spot, present_strike, years = options
+    lesser, greater = np.minimum(spot, present_strike), np.maximum(spot, present_strike)
+    deviation = volatility * np.sqrt(years)
+    d1 = np.log(lesser / greater) / deviation + deviation / 2
+    value = lesser * _normal_cdf(d1) - greater * _normal_cdf(d1 - deviation)
+    return value, lesser * np.sqrt(years / math.tau) * np.exp(d1 * d1 / -2)
+
+
+def _solve(options: np.ndarray, settings: Settings) -> np.ndarray:
+    """Newton steps on the logarithm of the time value, halving a bracket whenever a step would leave it."""
+    least, most = settings.min_volatility, settings.max_volatility
+    too_dear, too_cheap = _time_value(options, least)[0] - options[0], options[0] - _time_value(options, most)[0]
+    volatility = np.select([too_dear >= 0, too_cheap >= 0], [least, most], math.sqrt(least * most))
+    low, high = np.full_like(volatility, least), np.full_like(volatility, most)
+    moving = np.flatnonzero((too_dear < 0) & (too_cheap < 0))
+    for _ in range(_MAX_SOLVER_STEPS):
+        if not moving.size:
+            break
+        guess, target = volatility[moving], options[0, moving]
+        value, slope = _time_value(options[:, moving], guess)
+        low[moving] = floor = np.where(value < target, guess, low[moving])
+        high[moving] = ceiling = np.where(value < target, high[moving], guess)
+        with np.errstate(all="ignore"):
+            stepped = guess + np.log(target / value) * value / slope
+        volatility[moving] = np.where((floor <= stepped) & (stepped <= ceiling), stepped, (floor + ceiling) / 2)
+        moving = moving[np.abs(volatility[moving] - guess) > _SETTLED_STEP]
+    return np.where(np.maximum(too_dear, too_cheap) <= settings.price_tolerance, volatility, 0.0)

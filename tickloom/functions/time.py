@@ -1,0 +1,75 @@
+"""UTC time arithmetic on whole microseconds, independent of the session's time zone."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+
+# Epoch numbers below this limit are seconds; all others are nanoseconds.
+EPOCH_SECONDS_LIMIT = 10**12
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def to_datetime(micros: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=micros)
+
+
+def to_micros(moment: datetime) -> int:
+    return (moment - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant_of(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """Compute a timestamp aggregate as a UTC datetime. Spark itself would return it in the machine's time zone."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else to_datetime(micros)
+
+
+def floor_to(micros: Column, width: int) -> Column:
+    return micros - F.pmod(micros, F.lit(width))
+
+
+def period_start(moment: Column | str, width: int) -> Column:
+    """The first instant of the period of ``width`` microseconds that holds ``moment``."""
+    return F.timestamp_micros(floor_to(F.unix_micros(moment), width))
+
+
+def shifted(moment: Column | str, micros: Column | int) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + micros)
+
+
+def utc_date(moment: Column | str) -> Column:
+    return F.date_from_unix_date((floor_to(F.unix_micros(moment), DAY) / DAY).cast("int"))
+
+
+def utc_hour(moment: Column | str) -> Column:
+    return (F.pmod(F.unix_micros(moment), F.lit(DAY)) / HOUR).cast("int")
+
+
+def utc_midnight(day: Column | str) -> Column:
+    return F.timestamp_micros(F.unix_date(day).cast("long") * DAY)
+
+
+def event_time() -> Column:
+    """When a feed tick happened: the exchange's stamp, else the last trade, else its arrival."""
+    return F.coalesce("exchange_timestamp", "last_trade_time", "received_at")
+
+
+def epoch_unit(epoch: Column) -> Column:
+    return F.when(epoch < EPOCH_SECONDS_LIMIT, "seconds").when(epoch.isNotNull(), "nanoseconds")
+
+
+def epoch_to_timestamp(epoch: Column) -> Column:
+    """A decimal epoch in either unit, cut down to microseconds; null if no timestamp can hold it.
+
+    Nanosecond epochs have more digits than a double, so the arithmetic stays decimal throughout.
+    """
+    from_seconds = epoch.try_cast("decimal(30,18)") * SECOND
+    from_nanos = F.floor(epoch) / 1000
+    micros = F.when(epoch < EPOCH_SECONDS_LIMIT, F.floor(from_seconds)).otherwise(F.floor(from_nanos))
+    return F.timestamp_micros(micros.try_cast("long"))

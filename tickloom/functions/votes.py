@@ -1,0 +1,52 @@
+"""From probabilities of a rise to trading decisions."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The three decisions: buy a call, buy a put, do nothing.
+BUY_CALL, BUY_PUT, HOLD = "BUY_CE", "BUY_PE", "HOLD"
+
+
+class Vote(NamedTuple):
+    signal: Column
+    confidence: Column
+
+    def named(self, prefix: str = "") -> dict[str, Column]:
+        return {f"{prefix}signal": self.signal, f"{prefix}confidence": self.confidence}
+
+
+def _signal(prob: Column, confidence_pct: Column | int) -> Column:
+    rises, falls = prob >= confidence_pct / 100, prob <= (100 - confidence_pct) / 100
+    return F.when(rises, BUY_CALL).when(falls, BUY_PUT).otherwise(HOLD)
+
+
+def tree_vote(prob: Column, confidence_pct: Column | int) -> Vote:
+    """The tree model's vote. Its confidence is that of the likelier direction, also when it holds."""
+    return Vote(_signal(prob, confidence_pct), F.coalesce(F.greatest(prob, 1 - prob), F.lit(0.0)))
+
+
+def sequence_vote(prob: Column, confidence_pct: Column | int) -> Vote:
+    """The sequence model's vote. When it holds, its confidence is the probability of a rise."""
+    signal = _signal(prob, confidence_pct)
+    return Vote(signal, F.coalesce(F.when(signal == BUY_PUT, 1 - prob), prob, F.lit(0.0)))
+
+
+def joint_vote(tree: Vote, sequence: Vote, has_sequence_model: Column) -> Vote:
+    """Act only where both models agree, with their mean confidence. Without a second model the tree decides."""
+    alone = ~has_sequence_model
+    agreed = (tree.signal == sequence.signal) & (tree.signal != HOLD)
+    return Vote(
+        F.when(alone | agreed, tree.signal).otherwise(HOLD),
+        F.when(alone, tree.confidence).when(agreed, (tree.confidence + sequence.confidence) / 2).otherwise(0.0),
+    )
+
+
+def direction(signal: Column) -> Column:
+    return F.when(signal == BUY_CALL, "UP").otherwise("DOWN")
+
+
+def is_hit(signal: Column, rose: Column) -> Column:
+    """Whether a signal called what the price then did; null where that is unknown."""
+    return ((signal == BUY_CALL) & rose) | ((signal == BUY_PUT) & ~rose)

@@ -1,0 +1 @@
+"""Batch jobs: they run plans and write tables, and every one of them is safe to run again."""

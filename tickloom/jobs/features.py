@@ -1,0 +1,58 @@
+"""Compute the features table from a recorded feed, by event time: all of it, or only what new ticks change."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import has_token
+from tickloom.functions.numbers import any_of
+from tickloom.functions.time import event_time, instant_of, utc_date
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.features import CONTEXT, closing_context, feature_rows
+from tickloom.plans.ticks import listed_ticks
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import materialise
+from tickloom.sources.store import Store
+from tickloom.sources.tables import Table
+from tickloom.threads import side_by_side
+
+
+def backfill_features(store: Store, feed: DataFrame, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Replace the feature rows of every day of ``feed``, with late and corrected ticks in their proper place."""
+    _rebuild_days(store, feed, dump, None, settings)
+
+
+def update_features(
+    store: Store, feed: DataFrame, new_ticks: DataFrame, dump: DataFrame, settings: Settings = DEFAULTS
+) -> datetime | None:
+    """Bring a backfilled table up to date with ``new_ticks``, which ``feed`` includes; return their first event time.
+
+    A late tick changes every row after it, so days are rebuilt from that of the earliest new tick. Earlier days are
+    not read again: the closing context that was stored with them stands in for their ticks.
+    """
+    earliest = instant_of(new_ticks.where(has_token()), F.min(event_time()))
+    if earliest is None:
+        return None
+    midnight = earliest.replace(hour=0, minute=0, second=0, microsecond=0)
+    # The first test is implied by the second, but unlike it reaches the files' statistics.
+    may_be_recent = any_of(F.col(name) >= midnight for name in ("exchange_timestamp", "last_trade_time", "received_at"))
+    recent = feed.where(may_be_recent & (event_time() >= midnight))
+    context = materialise(closing_context(_daily_context(store).read(before=midnight), settings))
+    _rebuild_days(store, recent, dump, context, settings)
+    return earliest
+
+
+def _daily_context(store: Store) -> Table:
+    return Table(store.root / "feature_context", CONTEXT)
+
+
+def _rebuild_days(store: Store, feed: DataFrame, dump: DataFrame, context: DataFrame | None, settings: Settings) -> None:
+    slicing = Slicing.fit(feed, event_time())
+    ticks = materialise(listed_ticks(feed, dump, slicing, with_book=True))
+    day = utc_date("ts")
+    side_by_side(
+        feed.sparkSession,
+        lambda: store.features.replace_days(feature_rows(ticks, context, settings, slicing), ticks.select(day)),
+        lambda: _daily_context(store).replace_partitions(closing_context(ticks, settings, per=[day])),
+    )

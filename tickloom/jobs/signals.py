@@ -1,0 +1,24 @@
+"""Turn a feature history into the signals table."""
+
+from pyspark.sql import DataFrame
+
+from tickloom.functions.time import utc_date
+from tickloom.models.registry import ModelTimeline
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.signals import feature_vectors, generate_signals
+from tickloom.schemas import SEQUENCE, TREE
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.store import Store
+
+
+def write_signals(
+    store: Store, features: DataFrame, tree_models: DataFrame, sequence_models: DataFrame, settings: Settings = DEFAULTS
+) -> None:
+    """Replace the signals of every day of ``features`` by those of the newest saved model of each kind.
+
+    Without a sequence model the tree decides alone; without a tree model there are no signals.
+    """
+    trees, networks = ModelTimeline.newest(TREE, tree_models), ModelTimeline.newest(SEQUENCE, sequence_models)
+    vectors = feature_vectors(features)
+    signals = generate_signals(vectors, trees, networks, settings=settings, slicing=Slicing.fit(features))
+    store.signals.replace_days(signals, features.select(utc_date("ts")))

@@ -1,0 +1,87 @@
+"""Jobs that set up the store and load instruments and recorded ticks into it."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom import schemas
+from tickloom.functions.numbers import or_zero
+from tickloom.functions.time import utc_date, utc_midnight
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.ticks import TICK_KEY, tick_table_rows, with_tick_key
+from tickloom.plans.universe import option_universe
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import Location, materialise
+from tickloom.sources.inputs import no_rows
+from tickloom.sources.messages import message_ticks, read_landed_messages, unreadable_messages, with_parsed_ticks
+from tickloom.sources.store import Store
+from tickloom.sources.tables import Table
+from tickloom.threads import side_by_side
+
+
+def bootstrap(store: Store, ticks: DataFrame, features: DataFrame, signals: DataFrame) -> None:
+    """Create the missing tables and bring in, unchanged, those parts of the history that they do not hold yet."""
+    store.create()
+    side_by_side(
+        ticks.sparkSession,
+        lambda: store.ticks.add_missing_partitions(ticks),
+        lambda: store.features.add_missing_partitions(features),
+        lambda: store.signals.add_missing_partitions(signals),
+    )
+
+
+def describe(store: Store) -> DataFrame:
+    """One row per table: its columns as declared on disk, its rows and its days."""
+
+    def summary(table: Table) -> DataFrame:
+        days = table.read().groupBy(utc_date("ts")).count()
+        return days.agg(
+            F.lit(table.location.name).alias("table_name"),
+            F.lit(table.schema.names).alias("column_names"),
+            or_zero(F.sum("count")).alias("row_count"),
+            F.count("*").alias("day_count"),
+        )
+
+    return reduce(DataFrame.union, (summary(Table.open(table.location)) for table in store.tables()))
+
+
+def refresh_universe(store: Store, dump: DataFrame, quotes: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Replace the instruments snapshot of each day in ``dump``. A snapshot's ``ts`` is its day's midnight."""
+    snapshots = option_universe(dump, quotes, settings).withColumn("ts", utc_midnight("dump_date"))
+    store.instruments.replace_days(snapshots, dump.select("dump_date"))
+
+
+def merge_feed(store: Store, feed: DataFrame, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Upsert a recorded feed into the tick table. Its ticks replace stored ones, whenever those arrived."""
+    slicing = Slicing.fit(feed, "received_at")
+    store.ticks.upsert(tick_table_rows(with_tick_key(feed), dump, settings=settings, slicing=slicing), TICK_KEY)
+
+
+def ingest_message_files(store: Store, landing: str, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Upsert the ticks of all messages in a landing folder, and quarantine each unreadable message once."""
+    parsed = with_parsed_ticks(read_landed_messages(dump.sparkSession, landing))
+    parsed = materialise(parsed.withColumn("payload", F.when(F.col("ticks").isNull(), F.col("payload"))))
+
+    def upsert_ticks() -> None:
+        ticks = message_ticks(parsed).withColumn("instrument_token", or_zero("instrument_token"))
+        slicing = Slicing.fit(ticks, "received_at")
+        store.ticks.upsert(tick_table_rows(ticks, dump, ["message_id", "tick_no"], settings, slicing), TICK_KEY)
+
+    def set_aside() -> None:
+        unreadable = unreadable_messages(parsed).subtract(quarantined_messages(store))
+        unreadable.write.mode("append").parquet(_quarantine(store).path)
+
+    side_by_side(dump.sparkSession, upsert_ticks, set_aside)
+
+
+def quarantined_messages(store: Store) -> DataFrame:
+    """The messages that could not be read, with their ids and payloads."""
+    folder = _quarantine(store)
+    if not folder.exists():
+        return no_rows(folder.spark, schemas.FEED_MESSAGE)
+    return folder.spark.read.schema(schemas.FEED_MESSAGE).parquet(folder.path)
+
+
+def _quarantine(store: Store) -> Location:
+    return store.root / "quarantine"

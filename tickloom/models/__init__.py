@@ -1,0 +1 @@
+"""The direction models: their saved form, and how Spark fits and applies them."""

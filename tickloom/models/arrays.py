@@ -1,0 +1,41 @@
+"""Small numpy helpers for the code that runs inside tasks."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from tickloom.schemas import FEATURES
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row each."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def chunks(length: int, size: int) -> Iterator[slice]:
+    """Pieces small enough for their temporaries to stay in the processor's cache."""
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0.0, -x))
+
+
+@dataclass(frozen=True)
+class Scaler:
+    mean: np.ndarray
+    scale: np.ndarray
+
+    @classmethod
+    def of(cls, saved: pa.StructScalar) -> "Scaler":
+        """The scaler of a saved model, which must expect the features in today's order."""
+        if saved["feature_names"].as_py() not in (None, list(FEATURES)):
+            raise ValueError(f"Model {saved['version']} was trained on other features")
+        return cls(np.array(saved["scaler_mean"].as_py()), np.array(saved["scaler_scale"].as_py()))
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return (x - self.mean) / self.scale

@@ -1,0 +1,169 @@
+"""Gradient boosting in few passes over the data, for many models at once.
+
+Growing trees level by level across a cluster takes one Spark job per level: 1,200 passes for 200 trees of depth 6.
+Here a model's rows are dealt at random into blocks of bounded size, and each pass adds several trees:
+
+* a few blocks, taking turns, each propose the splits of one tree (stochastic boosting, Friedman 2002);
+* in the next pass all blocks sum their gradients in those trees' leaves, so every row has its say in every leaf
+  value and in the importances.
+
+All models advance in the same passes. Between passes only the trees and the leaf sums leave the executors.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import whole_quotient
+from tickloom.models.arrays import Scaler, to_matrix
+from tickloom.models.growing import Block, Trees
+from tickloom.operators.slicing import task_rows
+from tickloom.plans.preparation import scaler_vectors, up_weight
+from tickloom.schemas import INT, STRING, TREE_MODEL, record
+from tickloom.settings import Settings
+from tickloom.sources.files import scratch_folder
+from tickloom.sources.inputs import small_frame
+
+log = logging.getLogger(__name__)
+
+# Bounds what is sent to the tasks in each pass, however many models there are.
+_MODELS_PER_WAVE = 128
+
+_BLOCK = "scope string, block long, values binary, bins binary, edges binary, labels binary"
+_REPORT = "scope string, turn long, first array<double>, second array<double>"
+_FITTED = record(
+    **{name: TREE_MODEL[name].dataType for name in ("scope", "scaler_mean", "scaler_scale", "importance", "trees")},
+    error=STRING,
+)
+
+
+@dataclass
+class _Fit:
+    """One model in training."""
+
+    scaler: Scaler
+    up_weight: float
+    blocks: int
+    settled: Trees
+    proposed: Trees
+
+    def as_saved(self) -> dict:
+        return {
+            "scaler_mean": self.scaler.mean,
+            "scaler_scale": self.scaler.scale,
+            "importance": self.settled.importance(),
+            "trees": self.settled.as_nodes(),
+        }
+
+
+def fit_trees(examples: DataFrame, census: DataFrame, settings: Settings) -> DataFrame:
+    """One tree model, or an ``error``, for each scope of ``census``, from its training ``examples``."""
+    spark = examples.sparkSession
+    weight = up_weight(F.col("train_up") / F.col("train_rows"))
+    scopes = census.join(scaler_vectors(examples), "scope").withColumn("up_weight", weight)
+    fitted = scratch_folder(spark, "trees")
+    for wave in batched(scopes.toLocalIterator(), _MODELS_PER_WAVE):
+        fits = {scope.scope: _new_fit(scope, task_rows(spark), settings) for scope in wave}
+        try:
+            _boost(examples, fits, settings)
+            models = [{"scope": scope, **fit.as_saved()} for scope, fit in fits.items()]
+        except Exception as failure:
+            log.exception("Boosting failed for %d models", len(fits))
+            models = [{"scope": scope, "error": f"Boosting failed: {failure}"} for scope in fits]
+        small_frame(spark, models, _FITTED).write.mode("append").parquet(fitted.path)
+    return spark.read.schema(_FITTED).parquet(fitted.path)
+
+
+def _new_fit(scope: Row, block_rows: int, settings: Settings) -> _Fit:
+    blocks = max(settings.trees_per_pass, math.ceil(scope.train_rows / block_rows))
+    nothing = Trees.none(settings.tree_depth)
+    scaler = Scaler(np.array(scope.scaler_mean), np.array(scope.scaler_scale))
+    return _Fit(scaler, scope.up_weight, blocks, nothing, nothing)
+
+
+def _boost(examples: DataFrame, fits: dict[str, _Fit], settings: Settings) -> None:
+    blocks = _deal_blocks(examples, fits, settings).persist()
+    try:
+        for grown in range(0, settings.trees + settings.trees_per_pass, settings.trees_per_pass):
+            wanted = max(0, min(settings.trees_per_pass, settings.trees - grown))
+            _absorb(_run_pass(blocks, fits, grown, wanted, settings), fits, wanted, settings)
+    finally:
+        blocks.unpersist()
+
+
+def _deal_blocks(examples: DataFrame, fits: dict[str, _Fit], settings: Settings) -> DataFrame:
+    """One row per block. Blocks fill the tasks in order, so a task holds few models and reports little."""
+    spark = examples.sparkSession
+    scalers = {scope: fit.scaler for scope, fit in fits.items()}
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        scope = rows["scope"][0].as_py()
+        block = Block.of(scalers[scope](to_matrix(rows["x"])), rows["label"].to_numpy())
+        return pa.Table.from_pylist([{"scope": scope, "block": rows["block"][0].as_py(), **block.to_bytes()}])
+
+    layout, total = [], 0
+    for scope, fit in fits.items():
+        layout.append({"scope": scope, "blocks": fit.blocks, "blocks_before": total})
+        total += fit.blocks
+    tasks = min(total, spark.sparkContext.defaultParallelism)
+    draw = F.xxhash64(F.lit(settings.seed), "ts", "trading_symbol")
+    block = F.pmod(draw, "blocks")
+    task = whole_quotient((F.col("blocks_before") + block) * tasks, total).cast("int")
+    return (
+        examples.join(F.broadcast(small_frame(spark, layout, record(scope=STRING, blocks=INT, blocks_before=INT))), "scope")
+        .select("scope", "label", "x", draw.alias("draw"), block.alias("block"), task.alias("task"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "scope", "block")
+        .applyInArrow(pack, _BLOCK)
+    )
+
+
+def _run_pass(blocks: DataFrame, fits: dict[str, _Fit], grown: int, wanted: int, settings: Settings) -> list[Row]:
+    """Collect ``wanted`` new proposals per model, and each task's leaf sums for the trees proposed last time.
+
+    A proposal has its ``turn``, its features and its thresholds. Sums have no turn, gradients and curvatures.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reports, sums = [], {}
+        for batch in batches:
+            for packed in batch.to_pylist():
+                scope, number = packed.pop("scope"), packed.pop("block")
+                fit, block = fits[scope], Block.from_bytes(**packed)
+                margin = fit.settled.margin(block.values)
+                leaves = fit.proposed.forest().leaves(block.values)
+                own_sums = fit.proposed.leaf_sums(leaves, block.gradients(margin, fit.up_weight))
+                sums[scope] = sums.get(scope, 0) + own_sums
+                if (turn := (number - grown) % fit.blocks) < wanted:
+                    # The last proposals have no leaf values yet; this block's own estimate stands in for them.
+                    margin += fit.proposed.fitted(own_sums, settings.learning_rate).value.take(leaves).sum(axis=0)
+                    splits = block.grow(block.gradients(margin, fit.up_weight), settings.tree_depth)
+                    reports.append((scope, turn, *splits))
+        reports += [(scope, None, *total.reshape(2, total.size // 2)) for scope, total in sums.items()]
+        if reports:
+            types = pa.string(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64())
+            yield pa.record_batch(list(map(pa.array, zip(*reports), types)), ["scope", "turn", "first", "second"])
+
+    return blocks.mapInArrow(visit, _REPORT).collect()
+
+
+def _absorb(reports: list[Row], fits: dict[str, _Fit], wanted: int, settings: Settings) -> None:
+    """Settle the trees whose sums have come in, and put the new proposals in their place."""
+    sums = {scope: np.zeros((2, *fit.proposed.feature.shape)) for scope, fit in fits.items()}
+    proposals = {scope: Trees.none(settings.tree_depth, wanted) for scope in fits}
+    for scope, turn, first, second in reports:
+        if turn is None:
+            sums[scope] += np.reshape([first, second], sums[scope].shape)
+        else:
+            proposals[scope].feature[turn], proposals[scope].threshold[turn] = first, second
+    for scope, fit in fits.items():
+        fit.settled += fit.proposed.fitted(sums[scope], settings.learning_rate)
+        fit.proposed = proposals[scope]

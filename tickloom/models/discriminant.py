@@ -1,0 +1,108 @@
+"""Fit pooled sequence models by regularised linear discriminant analysis (Friedman, 1989).
+
+The method needs only each class's mean and scatter. Those merge exactly, so a single pass over the rows fits any
+number of models of any size, and every strength of regularisation comes from the same sums.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tickloom.models.arrays import to_matrix
+from tickloom.schemas import DOUBLE, INT, LONG, STRING, VECTOR, record
+from tickloom.settings import Settings
+
+# Each gives one fitted state; the held-out rows choose among them.
+RIDGES = (0.01, 0.1, 1.0, 10.0)
+
+_ROWS_PER_SHARD = 20_000
+_LEAST_SHARDS, _MOST_SHARDS = 2, 4_096
+_MOMENTS = record(scope=STRING, label=INT, count=LONG, mean=VECTOR, scatter=VECTOR)
+_FITTED = record(
+    scope=STRING, state=INT, scaler_mean=VECTOR, scaler_scale=VECTOR, out_weight=VECTOR, out_bias=DOUBLE, error=STRING
+)
+
+
+class _Moments(NamedTuple):
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> "_Moments":
+        centred = x - x.mean(axis=0)
+        return cls(len(x), x.mean(axis=0), centred.T @ centred)
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        count, shift = self.count + other.count, other.mean - self.mean
+        between = np.outer(shift, shift) * (self.count * other.count / count)
+        return _Moments(count, self.mean + shift * (other.count / count), self.scatter + other.scatter + between)
+
+
+def pooling_spans(settings: Settings) -> list[int]:
+    """The last step, the shortest history that is ever scored, and the whole window."""
+    return sorted({1, settings.min_sequence_steps, settings.sequence_steps})
+
+
+def fit_pooled(examples: DataFrame, census: DataFrame, settings: Settings) -> DataFrame:
+    """One pooled model per ridge, or an ``error``, for each scope of ``census``, from its training ``examples``."""
+    spans = pooling_spans(settings)
+
+    def summarise(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, mean, scatter = reduce(_Moments.merge, (_Moments.of(to_matrix(batch["x"])) for batch in batches))
+        summary = zip(_MOMENTS.names, (key[0].as_py(), key[1].as_py(), count, mean, scatter.ravel()))
+        yield pa.RecordBatch.from_pylist([dict(summary)], to_arrow_schema(_MOMENTS))
+
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = _merge_classes(batches)
+        try:
+            states = list(_fitted_states(classes[0], classes[1], len(spans)))
+        except (FloatingPointError, np.linalg.LinAlgError) as failure:
+            states = [{"error": f"Cannot fit these values: {failure}"}]
+        yield pa.RecordBatch.from_pylist([{"scope": key[0].as_py(), **state} for state in states], to_arrow_schema(_FITTED))
+
+    shards = F.greatest(F.least(F.ceil(F.col("train_rows") / _ROWS_PER_SHARD), F.lit(_MOST_SHARDS)), F.lit(_LEAST_SHARDS))
+    return (
+        examples.join(census, "scope")
+        .select("scope", "label", "x", F.pmod(F.xxhash64("ts", "trading_symbol"), shards).alias("shard"))
+        .groupBy("scope", "label", "shard")
+        .applyInArrow(summarise, _MOMENTS)
+        .groupBy("scope")
+        .applyInArrow(solve, _FITTED)
+        .withColumns({"spans": F.lit(spans), "sequence_steps": F.lit(settings.sequence_steps)})
+    )
+
+
+def _merge_classes(summaries: Iterable[pa.RecordBatch]) -> dict[int, _Moments]:
+    classes: dict[int, _Moments] = {}
+    for batch in summaries:
+        columns = batch["label"].to_pylist(), batch["count"].to_pylist(), to_matrix(batch["mean"]), to_matrix(batch["scatter"])
+        for label, count, mean, scatter in zip(*columns):
+            moments = _Moments(count, mean, scatter.reshape(len(mean), -1))
+            classes[label] = classes[label].merge(moments) if label in classes else moments
+    return classes
+
+
+def _fitted_states(flat: _Moments, rising: _Moments, span_count: int) -> Iterator[dict]:
+    """Scale every span like the last step, then find the direction that separates the classes and calibrate it."""
+    both = flat.merge(rising)
+    if not np.isfinite(both.scatter).all():
+        raise FloatingPointError("a feature's variance overflows")
+    width = len(both.mean) // span_count
+    mean, deviation = both.mean[:width], np.sqrt(both.scatter.diagonal()[:width] / both.count)
+    scale = np.where(deviation > 1e-12 * np.abs(mean), deviation, 1.0)
+
+    offsets, scales = np.tile(mean, span_count), np.tile(scale, span_count)
+    within = (flat.scatter + rising.scatter) / both.count / np.outer(scales, scales)
+    difference, midpoint = (rising.mean - flat.mean) / scales, ((rising.mean + flat.mean) / 2 - offsets) / scales
+    for state, ridge in enumerate(RIDGES):
+        direction = np.linalg.solve(within + ridge * np.eye(len(within)), difference)
+        weight = direction * (direction @ difference) / max(direction @ within @ direction, 1e-12)
+        bias = np.log(rising.count / flat.count) - weight @ midpoint
+        yield {"state": state, "scaler_mean": mean, "scaler_scale": scale, "out_weight": weight, "out_bias": bias}

@@ -1,0 +1,125 @@
+"""Saved models, the log of training runs, and which model is in force when."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
+
+from tickloom.models.sequence import load_sequence_model
+from tickloom.models.trees import TreeModel
+from tickloom.schemas import DOUBLE, LONG, SAVED_MODELS, STRING, TIMESTAMP, TREE, record
+from tickloom.sources.files import Location, scratch_folder
+from tickloom.sources.inputs import no_rows
+
+RUN = record(
+    logged_at=TIMESTAMP,
+    model_kind=STRING,
+    scope=STRING,
+    status=STRING,
+    usable_rows=LONG,
+    train_rows=LONG,
+    test_rows=LONG,
+    version=STRING,
+    saved_at=TIMESTAMP,
+    location=STRING,
+    parameters=MapType(STRING, STRING),
+    metrics=MapType(STRING, DOUBLE),
+    error=STRING,
+)
+
+_ALWAYS = np.iinfo(np.int64).min
+
+
+def load_models(kind: str, saved: pa.ChunkedArray) -> list[Any]:
+    """Saved rows, each as one struct, in the form in which tasks apply them."""
+    return list(map(TreeModel.load if kind == TREE else load_sequence_model, saved))
+
+
+class Registry:
+    """A folder of models and a run log, both Parquet and append-only: every save or entry adds a folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.root = Location(spark, path)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Registry":
+        """An empty registry that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "models").path)
+
+    def models(self, kind: str) -> DataFrame:
+        return self._read(self.root / f"{kind}_models", SAVED_MODELS[kind])
+
+    def runs(self) -> DataFrame:
+        return self._read(self.root / "runs", RUN)
+
+    def save(self, kind: str, models: DataFrame) -> str:
+        """Add models; returns their folder."""
+        return self._append(self.root / f"{kind}_models", models, SAVED_MODELS[kind]).path
+
+    def log(self, runs: DataFrame) -> DataFrame:
+        """Add entries to the run log; returns them as written."""
+        return self._read(self._append(self.root / "runs", runs, RUN), RUN)
+
+    @staticmethod
+    def _append(table: Location, rows: DataFrame, schema: StructType) -> Location:
+        folder = table.new_folder("run")
+        rows.select(schema.names).hint("rebalance").write.mode("append").parquet(folder.path)
+        return folder
+
+    @staticmethod
+    def _read(folder: Location, schema: StructType) -> DataFrame:
+        if not folder.exists():
+            return no_rows(folder.spark, schema)
+        return folder.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder.path)
+
+
+@dataclass(frozen=True)
+class ModelTimeline:
+    """Loaded models of one kind, each in force from its start, in microseconds, until the next one's."""
+
+    starts: tuple[int, ...]
+    models: tuple[Any, ...]
+
+    @classmethod
+    def newest(cls, kind: str, saved: DataFrame) -> "ModelTimeline":
+        """The last model saved, in force at all times."""
+        return cls._load(kind, _last_saved(saved), F.lit(_ALWAYS))
+
+    @classmethod
+    def between(cls, kind: str, saved: DataFrame, first: datetime, last: datetime) -> "ModelTimeline":
+        """Each model in force from its ``saved_at``. Only those that matter between two instants are loaded."""
+        saved_at = F.col("saved_at")
+        relevant = _last_saved(saved.where(saved_at <= first)).union(saved.where((saved_at > first) & (saved_at <= last)))
+        return cls._load(kind, relevant, F.unix_micros(saved_at))
+
+    @classmethod
+    def _load(cls, kind: str, saved: DataFrame, start: Column) -> "ModelTimeline":
+        table = saved.select(start.alias("start"), "version", F.struct(SAVED_MODELS[kind].names).alias("model")).toArrow()
+        table = table.sort_by([("start", "ascending"), ("version", "ascending")])
+        return cls(tuple(table["start"].to_pylist()), tuple(load_models(kind, table["model"])))
+
+    def in_force(self, micros: np.ndarray) -> Iterator[tuple[Any, np.ndarray]]:
+        """Each model that is in force at any of these instants, with a mask of those."""
+        positions = np.searchsorted(np.array(self.starts, dtype=np.int64), micros, side="right") - 1
+        for position in np.unique(positions[positions >= 0]):
+            yield self.models[position], positions == position
+
+    def describe(self, value: Callable[[Any], Column], without_model: Column) -> Column:
+        """A column with ``value`` of the model in force at each row's ``ts``."""
+        choice = F.when(F.lit(False), without_model)
+        for start, model in zip(reversed(self.starts), reversed(self.models)):
+            choice = choice.when(F.unix_micros("ts") >= start, value(model))
+        return choice.otherwise(without_model)
+
+    def version(self) -> Column:
+        return self.describe(lambda model: F.lit(model.version), F.lit(None).cast(STRING))
+
+
+def _last_saved(saved: DataFrame) -> DataFrame:
+    return saved.orderBy(F.desc("saved_at"), F.desc("version")).limit(1)

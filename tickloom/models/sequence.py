@@ -1,0 +1,97 @@
+"""The two kinds of sequence model in the form in which tasks apply them.
+
+Windows of consecutive rows overlap almost entirely. So a model gets each row's features once, as ``steps``, and the
+windows as a (window length, windows) matrix of positions in ``steps``, oldest first.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from tickloom.models.arrays import Scaler, chunks, sigmoid
+
+_WINDOWS_PER_CHUNK = 1024
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """An LSTM layer whose rows are the input gate, forget gate, candidate and output gate.
+
+    As sigmoid(x) = (1 + tanh(x / 2)) / 2, halving the rows of the three gates lets one tanh serve all four blocks.
+    """
+
+    w_input: np.ndarray
+    w_hidden: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def of(cls, w_input: list, w_hidden: list, bias: list) -> "_Layer":
+        halves = np.repeat([0.5, 0.5, 1.0, 0.5], len(bias) // 4)[:, None]
+        return cls(halves * w_input, halves * w_hidden, halves * np.array(bias)[:, None])
+
+    def project(self, inputs: np.ndarray) -> np.ndarray:
+        return self.w_input @ inputs + self.bias
+
+    def advance(self, projected: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Update ``state``, the hidden and cell values of all windows, by one step; return the hidden values."""
+        hidden, cell = state
+        admit, keep, candidate, release = np.tanh(projected + self.w_hidden @ hidden).reshape(4, *hidden.shape)
+        np.multiply((1 + keep) * cell + (1 + admit) * candidate, 0.5, out=cell)
+        return np.multiply((1 + release) * np.tanh(cell), 0.5, out=hidden)
+
+
+@dataclass(frozen=True)
+class RecurrentModel:
+    """A stack of LSTM layers and a logistic output, trained elsewhere."""
+
+    version: str
+    scaler: Scaler
+    out_weight: np.ndarray
+    out_bias: float
+    layers: tuple[_Layer, ...]
+
+    def window_probability(self, steps: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        first, *deeper = self.layers
+        projected = first.project(self.scaler(steps).T)
+        margins = np.empty(windows.shape[1])
+        for chunk in chunks(len(margins), _WINDOWS_PER_CHUNK):
+            positions = windows[:, chunk]
+            states = [np.zeros((2, layer.w_hidden.shape[1], positions.shape[1])) for layer in self.layers]
+            for step in positions:
+                hidden = first.advance(projected.take(step, axis=1), states[0])
+                for layer, state in zip(deeper, states[1:]):
+                    hidden = layer.advance(layer.project(hidden), state)
+            margins[chunk] = self.out_weight @ hidden + self.out_bias
+        return sigmoid(margins)
+
+
+@dataclass(frozen=True)
+class PooledModel:
+    """A logistic model of each feature's means over the last few ``spans`` of steps."""
+
+    version: str
+    scaler: Scaler
+    out_weight: np.ndarray
+    out_bias: float
+    spans: tuple[int, ...]
+
+    def probability(self, means: np.ndarray) -> np.ndarray:
+        """For rows that are pooled already: all features' means over the first span, then over the next."""
+        scaled = self.scaler(means.reshape(len(means), len(self.spans), -1))
+        return sigmoid(scaled.reshape(means.shape) @ self.out_weight + self.out_bias)
+
+    def window_probability(self, steps: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        weighted = self.out_weight.reshape(len(self.spans), -1) @ self.scaler(steps).T
+        pooled = (values.take(windows[-span:]).mean(axis=0) for values, span in zip(weighted, self.spans))
+        return sigmoid(sum(pooled) + self.out_bias)
+
+
+SequenceModel = RecurrentModel | PooledModel
+
+
+def load_sequence_model(saved: pa.StructScalar) -> SequenceModel:
+    common = saved["version"].as_py(), Scaler.of(saved), np.array(saved["out_weight"].as_py()), saved["out_bias"].as_py()
+    if layers := saved["layers"].as_py():
+        return RecurrentModel(*common, tuple(_Layer.of(**layer) for layer in layers))
+    return PooledModel(*common, tuple(saved["spans"].as_py()))

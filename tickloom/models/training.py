@@ -1,0 +1,180 @@
+"""One training run, for either kind of model and any number of them: split, check, fit, judge, save and log.
+
+Rows carry a ``scope`` that names the model they serve: all symbols, one symbol, or one moment of retraining.
+"""
+
+import logging
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.models.boosting import fit_trees
+from tickloom.models.discriminant import fit_pooled, pooling_spans
+from tickloom.models.registry import Registry
+from tickloom.models.scoring import score_by_scope
+from tickloom.operators.latest import latest_per_key
+from tickloom.operators.metrics import classification_report, roc_auc
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.operators.split import with_split
+from tickloom.plans.preparation import tree_examples
+from tickloom.plans.sequences import pooled_sequences
+from tickloom.schemas import FEATURES, INT, SAVED_MODELS, SEQUENCE, TREE, record
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import materialise
+from tickloom.sources.inputs import no_rows
+
+log = logging.getLogger(__name__)
+
+TRAINED, FAILED = "trained", "failed"
+
+_METRICS = ("auc", "accuracy", "precision_up", "recall_up", "f1_up")
+_SHARED_PARAMETERS = ("horizon_seconds", "rise_threshold", "train_pct", "lookback_hours")
+
+
+@dataclass(frozen=True)
+class TrainingRun:
+    """What a run leaves behind.
+
+    Attributes:
+        attempts: its entries in the run log, one per scope.
+        models: the models it saved, as they were fitted.
+        held_out: the held-out rows with ``prob_up``, which is null where nothing was learned.
+    """
+
+    attempts: DataFrame
+    models: DataFrame
+    held_out: DataFrame
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Trains one model for every row of ``scopes``, and records for each that it cannot train why not.
+
+    Attributes:
+        scopes: a ``scope`` per model, and optionally the ``saved_at`` from which it is in force; by default, now.
+        must_be_judged: refuse a scope whose held-out rows lack a label, since it could not be given an AUC.
+    """
+
+    scopes: DataFrame
+    registry: Registry
+    settings: Settings = DEFAULTS
+    slicing: Slicing = BY_MINUTE
+    must_be_judged: bool = False
+
+    def trees(self, training_rows: DataFrame) -> TrainingRun:
+        """Boosted trees on the clean ones among labelled rows."""
+        examples = materialise(tree_examples(training_rows, F.col("scope")))
+        parameters = ("trees", "tree_depth", "learning_rate", "trees_per_pass", "seed", "min_tree_rows")
+        return self._run(TREE, examples, examples, self.settings.min_tree_rows, fit_trees, parameters)
+
+    def sequences(self, training_rows: DataFrame) -> TrainingRun:
+        """Pooled models on the windows before labelled rows. The rows are read twice."""
+        spans = pooling_spans(self.settings)
+        examples = materialise(pooled_sequences(training_rows, spans, self.settings, self.slicing))
+        parameters = ("sequence_steps", "min_sequence_rows")
+        return self._run(SEQUENCE, training_rows, examples, self.settings.min_sequence_rows, fit_pooled, parameters)
+
+    def _run(
+        self,
+        kind: str,
+        usable: DataFrame,
+        examples: DataFrame,
+        min_rows: int,
+        fit: Callable[[DataFrame, DataFrame, Settings], DataFrame],
+        parameters: tuple[str, ...],
+    ) -> TrainingRun:
+        examples = with_split(examples, "scope", self.settings.train_pct, self.slicing)
+        census = materialise(self._census(usable, examples, min_rows))
+        fitted = fit(examples.where("is_train"), census.where(F.col("refusal").isNull()), self.settings)
+        states = materialise(_versioned(kind, fitted, census))
+        working = states.where(F.col("error").isNull())
+
+        scored = materialise(score_by_scope(examples.where("NOT is_train").drop("is_train"), kind, working))
+        best = materialise(_best_states(scored))
+        models = working.join(best, "version", "semi")
+        location = self.registry.save(kind, models)
+
+        failures = states.where(F.col("error").isNotNull()).select("scope", "error")
+        outcomes = census.join(failures, "scope", "left").join(best, "scope", "left")
+        values = {name: F.lit(str(getattr(self.settings, name))) for name in (*parameters, *_SHARED_PARAMETERS)}
+        attempts = self.registry.log(_log_entries(outcomes, kind, location, _map_of(values)))
+        _report(kind, attempts)
+
+        unjudged = scored.where(F.col("version").isNull())
+        return TrainingRun(attempts, models, scored.join(best, "version", "semi").unionByName(unjudged))
+
+    def _census(self, usable: DataFrame, examples: DataFrame, min_rows: int) -> DataFrame:
+        """Each scope's row and label counts, and the ``refusal`` to train it if they do not suffice."""
+        is_train, rose = F.col("is_train"), F.col("label") == 1
+        counts = {"train_rows": is_train, "train_up": is_train & rose, "test_rows": ~is_train, "test_up": ~is_train & rose}
+        labels = examples.groupBy("scope").agg(*(F.count_if(rows).alias(name) for name, rows in counts.items()))
+        sizes = usable.groupBy("scope").agg(F.count("*").alias("usable_rows"))
+
+        too_few = F.format_string(f"Only %d usable rows, where {min_rows} are needed", "usable_rows")
+        refusal = F.when(F.col("usable_rows") < min_rows, too_few)
+        refusal = refusal.when(F.expr("train_up IN (0, train_rows)"), "The training rows lack one of the labels")
+        if self.must_be_judged:
+            refusal = refusal.when(F.expr("test_up IN (0, test_rows)"), "The held-out rows lack one of the labels")
+
+        scopes = self.scopes
+        if "saved_at" not in scopes.columns:
+            scopes = scopes.withColumn("saved_at", F.lit(None).cast("timestamp"))
+        counted = scopes.join(sizes, "scope", "left").join(labels, "scope", "left").fillna(0)
+        return counted.withColumn("refusal", refusal)
+
+
+def _versioned(kind: str, fitted: DataFrame, census: DataFrame) -> DataFrame:
+    """Fitted states as complete model rows, each under a version of its own."""
+    blank = no_rows(fitted.sparkSession, record(SAVED_MODELS[kind], state=INT)).drop("saved_at")
+    saved_at = F.coalesce("saved_at", F.lit(datetime.now(UTC)))
+    digest = F.left(F.md5(F.concat_ws("/", F.lit(uuid.uuid4().hex), "state", "scope")), F.lit(16))
+    return (
+        fitted.unionByName(blank, allowMissingColumns=True)
+        .join(census.select("scope", "saved_at"), "scope")
+        .withColumns(
+            {
+                "saved_at": saved_at,
+                "version": F.format_string(f"{kind}_v%d_%s", F.unix_seconds(saved_at), digest),
+                "feature_names": F.lit(list(FEATURES)),
+            }
+        )
+    )
+
+
+def _best_states(scored: DataFrame) -> DataFrame:
+    """Per scope, the version with the best held-out AUC, and its metrics."""
+    state = ["scope", "version"]
+    judged = scored.where(F.col("version").isNotNull())
+    metrics = roc_auc(judged, state).join(classification_report(judged, state), state)
+    best = latest_per_key(metrics, ["scope"], ["auc", "accuracy", "version"])
+    return best.select(*state, _map_of({name: F.col(name) for name in _METRICS}).alias("metrics"))
+
+
+def _log_entries(outcomes: DataFrame, kind: str, location: str, parameters: Column) -> DataFrame:
+    trained = F.col("version").isNotNull()
+    return outcomes.withColumns(
+        {
+            "logged_at": F.current_timestamp(),
+            "model_kind": F.lit(kind),
+            "status": F.when(trained, TRAINED).otherwise(FAILED),
+            "location": F.when(trained, location),
+            "parameters": parameters,
+            "error": F.coalesce("refusal", "error"),
+            **{name: F.when(trained, F.col(name)) for name in ("train_rows", "test_rows", "saved_at")},
+        }
+    )
+
+
+def _report(kind: str, attempts: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        means = (F.avg(F.col("metrics")[name]).alias(name) for name in _METRICS)
+        summary = attempts.agg(F.count("*").alias("tried"), F.count("version").alias(TRAINED), *means).first()
+        log.info("%s models and their mean held-out metrics: %s", kind, summary.asDict())
+
+
+def _map_of(entries: dict[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(entries)), F.array(*entries.values()))

@@ -1,0 +1,38 @@
+"""As-of joins, made of one sort of both sides together. No pairs of rows are ever formed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.operators.running import with_running
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+
+
+def asof_join(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    value: str,
+    into: str,
+    *,
+    forward: bool = False,
+    lowest: str | None = None,
+    slicing: Slicing = BY_MINUTE,
+) -> DataFrame:
+    """Give each row the latest event of its key at or before ``at``, or with ``forward`` the earliest at or after.
+
+    Events have their time in ``ts``. The match is added as the struct ``into`` with the fields ``ts`` and ``value``,
+    and is null if there is none. Of simultaneous events, the one with the least integer in ``lowest`` is taken.
+    """
+    sign = -1 if forward else 1
+    clock = sign * F.unix_micros("ts")
+    preference = F.bitwise_not(lowest) if lowest else F.lit(0)
+    offer = F.struct(clock.alias("clock"), preference.alias("preference"), "ts", F.col(value).alias("value"))
+
+    asks = rows.withColumns({"_at": sign * F.unix_micros(at), "_asks": F.lit(True)})
+    offers = events.select(*keys, clock.alias("_at"), F.lit(False).alias("_asks"), offer.alias(into))
+    both = asks.unionByName(offers, allowMissingColumns=True)
+    matched = with_running(both, keys, F.col("_at"), ["_asks"], slicing, maxima={into: F.col(into)})
+    return matched.where("_asks").drop("_at", "_asks").withColumn(into, F.col(into).dropFields("clock", "preference"))

@@ -1,0 +1,120 @@
+"""Cooldown: pass a key's first candidate, then each one that comes long enough after the last that passed.
+
+Whether a candidate passes depends on which earlier ones did, so no window function can say it; a short Python loop
+over sorted rows does. A busy key is still shared between tasks, because all that one block of time tells the next is
+when it last let a candidate pass:
+
+1. Each block works out, for every candidate that could be its first to pass, which one would then be its last.
+2. A walk over these few shortcuts finds the last pass before every block.
+3. Each block replays its candidates from there.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import SECOND, floor_to
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.schemas import LONG, record
+from tickloom.sources.files import materialise
+
+_COOLDOWNS_PER_BLOCK = 20
+
+
+class _LastPass:
+    """Reads candidates in order of time, and tells after each when one last passed."""
+
+    def __init__(self, gap: int) -> None:
+        self.gap, self.last = gap, None
+
+    def __call__(self, moment: int, leads_to: int) -> int:
+        if self.last is None or moment >= self.last + self.gap:
+            self.last = leads_to
+        return self.last
+
+
+class _FinalPass:
+    """Reads a block's candidates backwards, and tells for each which one would pass last if it passed itself."""
+
+    def __init__(self, gap: int) -> None:
+        self.gap, self.too_soon, self.final = gap, deque(), None
+
+    def __call__(self, moment: int, leads_to: int) -> int:
+        while self.too_soon and self.too_soon[0][0] >= moment + self.gap:
+            _, self.final = self.too_soon.popleft()
+        final = leads_to if self.final is None else self.final
+        self.too_soon.append((moment, final))
+        return final
+
+
+def with_cooldown(
+    candidates: DataFrame, keys: Sequence[str], ties: Sequence[str], seconds: int, slicing: Slicing = BY_MINUTE
+) -> DataFrame:
+    """Add ``passed``, and ``passed_at``: the ``ts`` of the candidate itself or of the one that holds it back.
+
+    Candidates are taken in order of ``ts``, then ``ties``. Of several at one instant, at most the first passes.
+    """
+    gap = max(seconds * SECOND, 1)
+    rows = candidates.withColumn("_moment", F.unix_micros("ts"))
+    groups = list(keys)
+    if slicing.active:
+        groups.append("_block")
+        block = floor_to(F.col("_moment"), max(slicing.width, _COOLDOWNS_PER_BLOCK * gap))
+        rows = materialise(rows).withColumn("_block", block)
+        rows = rows.unionByName(_last_passes_before_blocks(rows, list(keys), gap, slicing), allowMissingColumns=True)
+
+    walked = _walk(rows, groups, ["_moment", *ties], "_moment", lambda: _LastPass(gap), slicing)
+    moment = F.col("_moment")
+    passed = (F.col("_result") == moment) & ~F.col("_previous").eqNullSafe(moment)
+    return walked.where(F.col("ts").isNotNull()).select(
+        *candidates.columns, passed.alias("passed"), F.timestamp_micros("_result").alias("passed_at")
+    )
+
+
+def _last_passes_before_blocks(rows: DataFrame, keys: list[str], gap: int, slicing: Slicing) -> DataFrame:
+    """One extra candidate for each block but a key's first, at the moment of the last pass before it."""
+    blocks = [*keys, "_block"]
+    moments = rows.select(*blocks, "_moment").distinct()
+    finals = _walk(moments, blocks, [F.desc("_moment")], "_moment", lambda: _FinalPass(gap), slicing)
+
+    # A cooldown from an earlier block can hold back only the early candidates; of the rest, only the first can be
+    # the first to pass. Neighbours that lead to the same last pass need just one shortcut, from the latest of them.
+    early = F.col("_moment") < F.col("_block") + gap
+    shortcuts = finals.groupBy(*blocks, F.when(early, F.col("_result")).alias("_early_final")).agg(
+        F.coalesce(F.max(F.when(early, F.col("_moment"))), F.min("_moment")).alias("_moment"),
+        F.min_by("_result", "_moment").alias("_final"),
+    )
+    walked = _walk(shortcuts, keys, ["_moment"], "_final", lambda: _LastPass(gap), slicing)
+    closings = walked.groupBy(blocks).agg(F.max("_result").alias("_closing"))
+    opening = F.lag("_closing").over(Window.partitionBy(keys).orderBy("_block"))
+    return closings.select(*blocks, opening.alias("_moment")).where(F.col("_moment").isNotNull())
+
+
+def _walk(
+    rows: DataFrame,
+    groups: list[str],
+    order: list[Column | str],
+    leads_to: str,
+    new_reader: Callable[[], Callable[[int, int], int]],
+    slicing: Slicing,
+) -> DataFrame:
+    """Stream each group in ``order`` through a fresh reader. Adds its ``_result`` and the ``_previous`` moment."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = None
+        for batch in batches:
+            starts = batch["_previous"].is_null().to_numpy(zero_copy_only=False).tolist()
+            moments, targets = (batch[name].to_numpy().tolist() for name in ("_moment", leads_to))
+            results = []
+            for starts_group, moment, target in zip(starts, moments, targets):
+                if starts_group:
+                    reader = new_reader()
+                results.append(reader(moment, target))
+            yield batch.append_column("_result", pa.array(results, pa.int64()))
+
+    previous = F.lag("_moment").over(Window.partitionBy(groups).orderBy(order))
+    ordered = slicing.spread(rows, groups).withColumn("_previous", previous).sortWithinPartitions(*groups, *order)
+    return ordered.mapInArrow(walk, record(ordered.schema, _result=LONG))

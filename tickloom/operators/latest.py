@@ -1,0 +1,19 @@
+"""Top rows per key. Spark trims each key before the shuffle, so a key with very many rows is no burden."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def ranked_per_key(
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, numbered from 1 in column ``rank``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str], count: int = 1) -> DataFrame:
+    """The ``count`` rows of each key with the greatest ``order``, taken whole."""
+    return ranked_per_key(rows, keys, [F.desc(name) for name in order], count, "_age").drop("_age")

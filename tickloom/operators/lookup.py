@@ -1,0 +1,27 @@
+"""A left join of many facts to a dimension, where the dimension may be large and a few keys hold most facts."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.operators.slicing import Slicing
+from tickloom.sources.files import materialise
+
+_MOST_SALTED_KEYS = 10_000
+
+
+def look_up(facts: DataFrame, dimension: DataFrame, keys: list[str], salt_by: list[str], slicing: Slicing) -> DataFrame:
+    """Add the columns of ``dimension``, which holds each key once, to ``facts``.
+
+    For many facts the dimension is first cut down to the keys in use. Spark then broadcasts it if its measured size
+    allows. Otherwise the join shuffles, and the busiest keys are spread by a hash of the columns ``salt_by``.
+    """
+    if not slicing.active:
+        return facts.join(dimension, keys, "left")
+
+    demand = facts.groupBy(keys).agg(F.ceil(F.count("*") / slicing.segment_rows).alias("_salts"))
+    in_use = materialise(demand.join(dimension, keys, "left"))
+    busiest = in_use.where("_salts > 1").select(*keys, "_salts").orderBy(F.desc("_salts"), *keys)
+    salt = F.pmod(F.xxhash64(*salt_by), F.coalesce("_salts", F.lit(1)))
+    salted = facts.join(F.broadcast(busiest.limit(_MOST_SALTED_KEYS)), keys, "left").withColumn("_salt", salt)
+    copies = in_use.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")

@@ -1,0 +1,53 @@
+"""Quality measures of a binary classifier per group, from rows with a 0/1 ``label`` and a ``prob_up``."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import or_zero, ratio
+from tickloom.operators.running import earlier
+
+_PROBABILITY_BANDS = 65_536
+
+
+def roc_auc(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """``positives``, ``negatives`` and the exact ``auc``, which is null unless both labels occur.
+
+    The area is the share of (positive, negative) pairs that are in the right order, ties counting half. Such pairs
+    are counted among equal probabilities, then within narrow bands of probability, then between the bands; so no
+    group is ever sorted as a whole.
+    """
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+
+    def merged(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+        lower_negatives = or_zero(F.sum(negatives).over(earlier(Window.partitionBy(keys).orderBy(order))))
+        counted = parts.withColumn("wins", F.col("wins") + positives * lower_negatives)
+        return counted.groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+
+    ties = (
+        scored.groupBy(*groups, "prob_up")
+        .agg(F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"))
+        .withColumns({"wins": positives * negatives / 2, "band": F.floor(F.col("prob_up") * _PROBABILITY_BANDS)})
+    )
+    totals = merged(merged(ties, [*groups, "band"], "prob_up"), groups, "band")
+    return totals.withColumn("auc", ratio(F.col("wins"), positives * negatives, None)).drop("wins")
+
+
+def classification_report(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Confusion counts, accuracy, and precision, recall and F1 of rises. A rise is predicted above one half."""
+    said_up, rose = F.col("prob_up") > 0.5, F.col("label") == 1
+    cells = {
+        "true_up": said_up & rose,
+        "false_up": said_up & ~rose,
+        "true_down": ~said_up & ~rose,
+        "false_down": ~said_up & rose,
+    }
+    counts = scored.groupBy(groups).agg(*(F.count_if(cell).alias(name) for name, cell in cells.items()))
+    true_up, false_up, true_down, false_down = map(F.col, cells)
+    return counts.withColumns(
+        {
+            "accuracy": (true_up + true_down) / (true_up + false_up + true_down + false_down),
+            "precision_up": ratio(true_up, true_up + false_up, 0.0),
+            "recall_up": ratio(true_up, true_up + false_down, 0.0),
+            "f1_up": ratio(2 * true_up, 2 * true_up + false_up + false_down, 0.0),
+        }
+    )

@@ -1,0 +1,52 @@
+"""Running sums and maxima over a key's whole past, computed slice by slice."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickloom.operators.slicing import Slicing
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    clock: Column,
+    ties: Sequence[str],
+    slicing: Slicing,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add the sums and maxima of each row and all earlier rows of its key, in order of ``clock``, then ``ties``.
+
+    ``clock`` is in microseconds and never null. Each slice is first reduced to one row; a window over those few rows
+    gives every slice its opening values, which enter it as an extra first row. Without keys the timeline is always
+    sliced, as a plain window would pass the whole input through one task.
+    """
+    values = {**(sums or {}), **(maxima or {})}
+    totals = {name: F.sum(name) for name in sums or {}} | {name: F.max(name) for name in maxima or {}}
+    rows = rows.withColumns({"_clock": clock, **values})
+    groups = list(keys)
+    if slicing.active or not keys:
+        groups.append("_slice")
+        rows = rows.withColumn("_slice", slicing.slice_of(F.col("_clock")))
+        per_slice = rows.groupBy(groups).agg(*(total.alias(name) for name, total in totals.items()))
+        past_slices = earlier(Window.partitionBy(*keys).orderBy("_slice"))
+        openings = per_slice.withColumns({name: total.over(past_slices) for name, total in totals.items()})
+        rows = rows.unionByName(openings, allowMissingColumns=True)
+
+    past = so_far(Window.partitionBy(groups).orderBy(F.asc_nulls_first("_clock"), *ties))
+    return (
+        slicing.spread(rows, groups)
+        .withColumns({name: total.over(past) for name, total in totals.items()})
+        .where(F.col("_clock").isNotNull())
+        .drop("_clock", "_slice")
+    )

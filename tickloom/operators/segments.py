@@ -1,0 +1,67 @@
+"""Cut long timelines into overlapping segments, for windows that look back a bounded number of rows."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import whole_quotient
+from tickloom.operators.slicing import Slicing
+from tickloom.sources.files import materialise
+
+BORROWED = "_borrowed"
+
+
+@dataclass(frozen=True)
+class Segments:
+    """Rows shuffled into segments, with the columns that identify a segment.
+
+    Rows where ``BORROWED`` is true are copies from before the segment's start. They serve as history only.
+    """
+
+    rows: DataFrame
+    keys: list[str]
+
+    def window(self, *order: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*order)
+
+
+def without_borrowed(rows: DataFrame) -> DataFrame:
+    """Back to one row per input row, once the windows are computed."""
+    return rows.where(~F.col(BORROWED)).drop(BORROWED, "_segment")
+
+
+def cut_segments(rows: DataFrame, keys: list[str], lookback: int, slicing: Slicing) -> Segments:
+    """Segments in which every row that is not borrowed finds the ``lookback`` rows of its key before it by ``ts``.
+
+    Rows are counted per key and time slice, and slices are packed into segments by their running count. Gaps in
+    time therefore do not matter, and a key with few rows stays in one piece and borrows nothing.
+    """
+    if not slicing.active:
+        return Segments(slicing.spread(rows, keys).withColumn(BORROWED, F.lit(False)), keys)
+
+    def segment_at(position: Column) -> Column:
+        return whole_quotient(position, max(slicing.segment_rows, lookback))
+
+    sliced = rows.withColumn("_slice", slicing.slice_of(F.unix_micros("ts")))
+    end = F.sum("count").over(Window.partitionBy(keys).orderBy("_slice"))
+    routes = (
+        sliced.groupBy(*keys, "_slice")
+        .count()
+        .select(
+            *keys,
+            "_slice",
+            segment_at(end - F.col("count")).alias("_home"),
+            F.sequence(segment_at(end), segment_at(end + lookback)).alias("_readers"),
+        )
+        .where(F.array_max("_readers") > 0)
+    )
+    home = F.coalesce("_home", F.lit(0))
+    segments = F.coalesce(F.array_union(F.array("_home"), "_readers"), F.array(home))
+    copies = (
+        sliced.join(materialise(routes), [*keys, "_slice"], "left")
+        .withColumn("_segment", F.explode(segments))
+        .withColumn(BORROWED, F.col("_segment") != home)
+        .drop("_slice", "_home", "_readers")
+    )
+    return Segments(slicing.spread(copies, [*keys, "_segment"]), [*keys, "_segment"])

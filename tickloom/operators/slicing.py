@@ -1,0 +1,74 @@
+"""How ordered operators cut the timeline, so that no key, however busy, is left to one task."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import MINUTE, SECOND, floor_to
+
+TASK_ROWS_OPTION = "spark.tickloom.taskRows"
+
+_TASK_ROWS = 200_000
+_WIDEST_SLICE = 5 * MINUTE
+_MOST_SLICES = 2_000_000
+_ROWS_WORTH_A_TASK = 4_000
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows of one key that a single task is asked to handle."""
+    return int(spark.conf.get(TASK_ROWS_OPTION, str(_TASK_ROWS)))
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """A plan for dividing work. It changes how long an operator takes, never what it returns.
+
+    Attributes:
+        width: the length of a time slice in microseconds; None leaves every key's timeline whole.
+        segment_rows: how many rows of consecutive slices make up one unit of work.
+        tasks: how many tasks share the work; None leaves that to the session.
+    """
+
+    width: int | None = MINUTE
+    segment_rows: int = _TASK_ROWS
+    tasks: int | None = None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, time: Column | str = "ts", row_count: int | None = None) -> "Slicing":
+        """Measure ``rows`` and choose slices so short that even the busiest stays within a segment.
+
+        No key can outgrow its table, so a table that fits one task is not sliced and saves the extra passes.
+        """
+        spark = rows.sparkSession
+        limit, cores = task_rows(spark), spark.sparkContext.defaultParallelism
+        row_count = rows.count() if row_count is None else row_count
+        if row_count <= limit:
+            return cls(None, limit, min(cores, 2 + row_count // _ROWS_WORTH_A_TASK))
+
+        per_second = rows.groupBy(floor_to(F.unix_micros(time), SECOND)).count()
+        seconds, peak = per_second.agg(F.count("*"), F.max("count")).first()
+        segment_rows = min(limit, max(row_count // (4 * cores), limit // 8, 1))
+        width = max(min(SECOND * segment_rows // peak, _WIDEST_SLICE), SECOND * seconds // _MOST_SLICES, 1)
+        return cls(width, segment_rows, max(3 * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+    @classmethod
+    def fit_together(cls, rows: DataFrame, events: DataFrame) -> "Slicing":
+        """Like ``fit``, for the two sides of an as-of join, which share their slices."""
+        return cls.fit(rows.select("ts").union(events.select("ts")))
+
+    @property
+    def active(self) -> bool:
+        return self.width is not None
+
+    def slice_of(self, micros: Column) -> Column:
+        """The start of the slice that holds an instant."""
+        return floor_to(micros, self.width or MINUTE)
+
+    def spread(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Shuffle by ``keys``. The task count is explicit, as Spark would size tasks by bytes and not by work."""
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows.repartition(*keys)
+
+
+# Safe for input of unknown size, and the default of every operator.
+BY_MINUTE = Slicing()

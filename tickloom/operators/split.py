@@ -1,0 +1,38 @@
+"""An exact split by time, found without sorting more than one time slice per group."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import whole_quotient
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.sources.files import materialise
+
+
+def with_split(
+    rows: DataFrame, group: str, train_pct: int, slicing: Slicing = BY_MINUTE, tie: str = "trading_symbol"
+) -> DataFrame:
+    """Add ``is_train``, true for the earliest ``train_pct`` percent (rounded down) of each group by ``ts`` and ``tie``.
+
+    Counts per time slice locate the slice that holds a group's first held-out row, and only that slice is ranked.
+    ``rows`` is read three times, so materialise it if it is costly.
+    """
+    place = F.struct("ts", F.col(tie).alias("tie"))
+    places = rows.select(group, slicing.slice_of(F.unix_micros("ts")).alias("_slice"), place.alias("_first_held_out"))
+
+    whole_group = Window.partitionBy(group)
+    train_rows = whole_quotient(F.sum("count").over(whole_group) * train_pct, 100)
+    rows_before = F.sum("count").over(whole_group.orderBy("_slice")) - F.col("count")
+    boundary_slices = (
+        places.groupBy(group, "_slice")
+        .count()
+        .withColumn("_wanted", train_rows - rows_before + 1)
+        .where(F.col("_wanted").between(1, F.col("count")))
+    )
+    cuts = (
+        places.join(boundary_slices, [group, "_slice"])
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_first_held_out")))
+        .where("_rank = _wanted")
+        .select(group, "_first_held_out")
+    )
+    marked = rows.join(materialise(cuts), group).withColumn("is_train", place < F.col("_first_held_out"))
+    return marked.drop("_first_held_out")

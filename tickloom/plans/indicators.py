@@ -1,0 +1,192 @@
+"""Rolling indicators over each instrument's recent ticks.
+
+A tick's *history* is itself and the ticks before it, ``history_ticks`` at most. Its *recent* ticks are those of its
+history that are at most ``recent_seconds`` older.
+
+Spark recomputes a sliding frame for every row, which would cost hundreds of steps per tick and grow with the square
+of a burst. So the long frames here are all offsets or running aggregates, which cost one step. Only the RSI and the
+bands slide, over a few rows. Selecting fewer columns afterwards drops the windows that are not needed.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import or_zero, ratio, whole_quotient
+from tickloom.functions.time import SECOND, floor_to
+from tickloom.operators.running import so_far
+from tickloom.operators.segments import Segments, cut_segments, without_borrowed
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.settings import DEFAULTS, Settings
+
+# What a tick must have to serve as history.
+HISTORY_COLUMNS = ("instrument_token", "ts", "tick_id", "last_price", "volume", "oi")
+
+PRICE_CHANGE_SECONDS = (1, 5, 30)
+
+_FRACTION_UNITS = 2.0**36
+
+
+class _Timeline:
+    """The window frames over one instrument's ticks."""
+
+    def __init__(self, segments: Segments, settings: Settings) -> None:
+        self.settings = settings
+        self.forward = segments.window("_micros", "tick_id")
+        self.backward = segments.window(F.desc("_micros"), F.desc("tick_id"))
+        self._by_time = segments.window("_micros")
+
+    def last_ticks(self, count: int) -> WindowSpec:
+        return self.forward.rowsBetween(1 - count, Window.currentRow)
+
+    def older_by(self, micros: int) -> WindowSpec:
+        return self._by_time.rangeBetween(Window.unboundedPreceding, -micros)
+
+    def oldest(self, name: str) -> Column:
+        """A column's value at the first tick of the history."""
+        full_history = F.lag(name, self.settings.history_ticks - 1).over(self.forward)
+        return F.coalesce(full_history, F.first(name).over(so_far(self.forward)))
+
+
+def with_indicators(ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """Add every rolling indicator, and ``history_size``, to ticks in order of ``ts``, then ``tick_id``."""
+    segments = cut_segments(ticks, ["instrument_token"], settings.history_ticks - 1, slicing)
+    timeline = _Timeline(segments, settings)
+    indicators = {
+        "history_size": F.least("_place", F.lit(settings.history_ticks)),
+        **_price_changes(timeline),
+        **_vwap(timeline),
+        **_recent_activity(timeline),
+        "oi_change_rate": _oi_change_rate(timeline),
+        "rsi_14": _rsi(timeline),
+        **_bollinger_bands(timeline),
+    }
+    rows = _with_steps(_with_block_remainders(segments.rows, timeline), timeline).withColumns(indicators)
+    return without_borrowed(rows).select(*ticks.columns, *indicators)
+
+
+def _block_extremes(block: Column, window: WindowSpec) -> Column:
+    """The ``high`` and ``low`` since the current block began. Block numbers must rise along ``window``.
+
+    The greatest (block, price) pair so far belongs to the current block, so no sort by block is needed.
+    """
+    price = F.col("last_price")
+    high, negated_low = (
+        F.max(F.struct(block, signed.alias("price"))).over(so_far(window))["price"] for signed in (price, -price)
+    )
+    return F.struct(high.alias("high"), (-negated_low).alias("low"))
+
+
+def _with_block_remainders(rows: DataFrame, timeline: _Timeline) -> DataFrame:
+    """Cut the ticks into blocks as long as each limit on "recent", and add the extremes up to each block's end.
+
+    A window as long as a block is the rest of one block plus the start of the next (van Herk, 1992).
+    """
+    settings = timeline.settings
+    blocks = {
+        "_time_block": floor_to(F.col("_micros"), settings.recent_seconds * SECOND),
+        "_row_block": -whole_quotient(F.row_number().over(timeline.backward), settings.history_ticks),
+    }
+    rest_by_time, rest_by_rows = (_block_extremes(-F.col(block), timeline.backward) for block in blocks)
+    return (
+        rows.withColumn("_micros", F.unix_micros("ts"))
+        .withColumns(blocks)
+        .withColumns(
+            {
+                "_onward": F.struct("volume", "_time_block", rest_by_time.alias("rest")),
+                "_rest_by_rows": rest_by_rows,
+            }
+        )
+    )
+
+
+def _with_steps(rows: DataFrame, timeline: _Timeline) -> DataFrame:
+    """Add each tick's place, what changed since the tick before, and the running turnover.
+
+    The turnover is summed as a whole part and a fixed-point fraction. Both sums are exact, so the difference between
+    two ticks does not depend on how much was summed before them.
+    """
+
+    def step(name: str) -> Column:
+        return or_zero(F.col(name) - F.lag(name).over(timeline.forward))
+
+    turnover = F.col("last_price") * F.col("_volume_step")
+    fraction = F.rint((turnover - F.rint(turnover)) * _FRACTION_UNITS).try_cast("long")
+    stepped = rows.withColumns(
+        {
+            "_place": F.row_number().over(timeline.forward),
+            "_price_step": step("last_price"),
+            "_volume_step": step("volume"),
+            "_next_onward": F.lead("_onward").over(timeline.forward),
+        }
+    )
+    return stepped.withColumns(
+        {
+            "_turnover_whole": F.sum(F.rint(turnover)).over(so_far(timeline.forward)),
+            "_turnover_fraction": F.sum(fraction).over(so_far(timeline.forward)),
+        }
+    )
+
+
+def _price_changes(timeline: _Timeline) -> dict[str, Column]:
+    def change(seconds: int) -> Column:
+        old_enough = timeline.older_by(seconds * SECOND)
+        in_history = F.max("_place").over(old_enough) > F.col("_place") - timeline.settings.history_ticks
+        then = F.max_by("last_price", "_place").over(old_enough)
+        return F.when(in_history & (then != 0), (F.col("last_price") - then) / then).otherwise(0.0)
+
+    return {f"price_change_{seconds}s": change(seconds) for seconds in PRICE_CHANGE_SECONDS}
+
+
+def _vwap(timeline: _Timeline) -> dict[str, Column]:
+    def within_history(name: str) -> Column:
+        return F.col(name) - timeline.oldest(name)
+
+    price = F.col("last_price")
+    turnover = within_history("_turnover_whole") + within_history("_turnover_fraction") / _FRACTION_UNITS
+    vwap = F.when(F.col("volume") > 0, ratio(turnover, within_history("volume"), price)).otherwise(price)
+    return {"vwap": vwap, "vwap_deviation": ratio(price - vwap, vwap, 0.0)}
+
+
+def _recent_activity(timeline: _Timeline) -> dict[str, Column]:
+    """Volume and price range of the recent ticks. In a burst they end by the count, otherwise by their age."""
+    settings = timeline.settings
+    too_old = timeline.older_by(settings.recent_seconds * SECOND + 1)
+    young_enough = F.col("_place") - or_zero(F.max("_place").over(too_old))
+    in_burst = young_enough >= settings.history_ticks
+    first_young = F.coalesce(
+        F.max_by("_next_onward", "_place").over(too_old), F.first("_onward").over(so_far(timeline.forward))
+    )
+
+    first_volume = F.when(in_burst, timeline.oldest("volume")).otherwise(first_young["volume"])
+    spans_blocks = first_young["_time_block"] < F.col("_time_block")
+    last_block = F.when(in_burst, timeline.oldest("_rest_by_rows")).when(spans_blocks, first_young["rest"])
+    by_rows, by_time = (_block_extremes(F.col(block), timeline.forward) for block in ("_row_block", "_time_block"))
+    this_block = F.when(in_burst, by_rows).otherwise(by_time)
+    high, low = F.greatest(last_block["high"], this_block["high"]), F.least(last_block["low"], this_block["low"])
+    return {
+        "ticks_30s": F.least(young_enough, F.lit(settings.history_ticks)),
+        "volume_rate": (F.col("volume") - first_volume) / settings.recent_seconds,
+        "high_30s": high,
+        "low_30s": low,
+        "range_30s": high - low,
+    }
+
+
+def _oi_change_rate(timeline: _Timeline) -> Column:
+    change = F.col("oi") - timeline.oldest("oi")
+    seconds = (F.col("_micros") - timeline.oldest("_micros")) / SECOND
+    return F.when(F.col("oi") > 0, ratio(change, seconds, change)).otherwise(0.0)
+
+
+def _rsi(timeline: _Timeline) -> Column:
+    steps, step = timeline.settings.rsi_steps, F.col("_price_step")
+    rises, falls = (F.sum(F.greatest(move, F.lit(0.0))).over(timeline.last_ticks(steps)) for move in (step, -step))
+    return F.when(F.col("_place") <= steps, 50.0).when(falls > 0, 100 - 100 / (1 + rises / falls)).otherwise(100.0)
+
+
+def _bollinger_bands(timeline: _Timeline) -> dict[str, Column]:
+    settings = timeline.settings
+    frame, enough = timeline.last_ticks(settings.band_ticks), F.col("_place") >= settings.band_ticks
+    middle = F.when(enough, F.avg("last_price").over(frame)).otherwise(F.col("last_price"))
+    reach = F.when(enough, settings.band_deviations * F.stddev_pop("last_price").over(frame)).otherwise(0.0)
+    return {"bb_upper": middle + reach, "bb_lower": middle - reach, "bb_width": ratio(2 * reach, middle, 0.0)}

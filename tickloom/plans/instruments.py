@@ -1,0 +1,60 @@
+"""The instrument master, and what it tells about a tick."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import strict_date
+from tickloom.functions.time import utc_date
+from tickloom.operators.lookup import look_up
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+
+# What the exchange applies to an instrument that states neither.
+DEFAULT_LOT_SIZE, DEFAULT_TICK_SIZE = 1, 0.05
+
+_LISTING_KEY = ["dump_date", "instrument_token"]
+
+
+def instrument_master(dump: DataFrame) -> DataFrame:
+    """One typed row per day and token: the dump's last line for it, and how many ``listings`` there were."""
+    line = F.struct(*(name for name in dump.columns if name not in _LISTING_KEY))
+    corrected = dump.groupBy(_LISTING_KEY).agg(
+        F.max_by(line, "listing_id").alias("line"), F.count("*").alias("listings")
+    )
+    expiry_text = F.coalesce("line.expiry", F.lit(""))
+    expiry = strict_date(expiry_text)
+    return corrected.select(
+        *_LISTING_KEY,
+        F.col("line.tradingsymbol").alias("trading_symbol"),
+        "line.name",
+        "line.instrument_type",
+        expiry.alias("expiry"),
+        ((expiry_text != "") & expiry.isNull()).alias("bad_expiry"),
+        "line.strike",
+        F.coalesce("line.lot_size", F.lit(DEFAULT_LOT_SIZE)).alias("lot_size"),
+        F.coalesce("line.tick_size", F.lit(DEFAULT_TICK_SIZE)).alias("tick_size"),
+        "listings",
+        "line.listing_id",
+    )
+
+
+def with_listing(ticks: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """Add what the master says of each tick's token on the day the tick arrived. Tokens are reused between days.
+
+    ``trading_symbol`` becomes the listed symbol, else stays the tick's own, else is the token as text.
+    """
+    listings = instrument_master(dump).select(
+        *_LISTING_KEY,
+        F.col("trading_symbol").alias("listed_symbol"),
+        "name",
+        "instrument_type",
+        "strike",
+        "expiry",
+        "lot_size",
+    )
+    dated = ticks.withColumn("dump_date", utc_date("received_at"))
+    symbol = F.coalesce("listed_symbol", "trading_symbol", F.col("instrument_token").cast("string"))
+    return (
+        look_up(dated, listings, _LISTING_KEY, ["ts", "received_at"], slicing)
+        .withColumns({"listed": F.col("listed_symbol").isNotNull(), "trading_symbol": symbol})
+        .drop("listed_symbol")
+    )

@@ -1,0 +1,112 @@
+"""What the other instruments of an underlying tell about a tick: the index price and the open interest."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import CALL, INDEX, PUT, is_option, is_type
+from tickloom.functions.numbers import or_zero, ratio
+from tickloom.operators.latest import latest_per_key
+from tickloom.operators.running import earlier, so_far
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.sources.files import materialise
+
+SYMBOL_KEY = ("name", "instrument_type", "trading_symbol")
+_ORDER = ("ts", "tick_id")
+_SIDES = {"put_oi": PUT, "call_oi": CALL}
+
+
+def _reports_open_interest() -> Column:
+    return F.col("name").isNotNull() & is_option() & (F.col("oi") != 0)
+
+
+def _reports_spot() -> Column:
+    return F.col("name").isNotNull() & is_type(INDEX)
+
+
+def market_marks(ticks: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
+    """The few listed ticks that hold the market's state: each option's last open interest, each index's last price.
+
+    Put in front of later ticks, they stand in for everything before those.
+    """
+    reports = ticks.where(_reports_open_interest() | _reports_spot()).select(*SYMBOL_KEY, *_ORDER, "last_price", "oi")
+    return latest_per_key(reports, [*SYMBOL_KEY, *per], _ORDER)
+
+
+def with_market_state(ticks: DataFrame, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """Add the state of each listed tick's underlying as of that tick, in order of ``ts``, then ``tick_id``.
+
+    ``spot``, ``spot_ts`` and ``spot_tick_id`` describe the latest index tick. ``put_oi`` and ``call_oi`` sum the latest
+    open interest of every option, kept as a running sum of the options' changes; ``pcr_oi`` is their ratio.
+    """
+    rows = ticks.withColumns(
+        {
+            "_oi": F.when(_reports_open_interest(), F.col("oi")),
+            "_index_tick": F.when(_reports_spot(), F.struct(*_ORDER, "last_price")),
+        }
+    )
+    groups = ["name"]
+    openings = dict.fromkeys(_SIDES, F.lit(0))
+    if slicing.active:
+        groups.append("_slice")
+        openings = {side: or_zero(f"_opening_{side}") for side in _SIDES}
+        rows = rows.withColumn("_slice", slicing.slice_of(F.unix_micros("ts")))
+        rows = rows.unionByName(_opening_rows(rows), allowMissingColumns=True)
+
+    of_symbol = earlier(Window.partitionBy(*groups, "instrument_type", "trading_symbol").orderBy(*_ORDER))
+    of_underlying = so_far(Window.partitionBy(groups).orderBy(*_ORDER))
+    put_oi, call_oi = (
+        F.sum(or_zero(F.when(is_type(kind), F.col("_oi_change"))) + openings[side]).over(of_underlying)
+        for side, kind in _SIDES.items()
+    )
+    index_tick = F.last("_index_tick", ignorenulls=True).over(of_underlying)
+    state = {
+        "spot": index_tick["last_price"],
+        "spot_ts": index_tick["ts"],
+        "spot_tick_id": index_tick["tick_id"],
+        "put_oi": put_oi,
+        "call_oi": call_oi,
+        "pcr_oi": ratio(put_oi, call_oi, 1.0),
+    }
+    return (
+        slicing.spread(rows, groups)
+        .withColumn("_oi_change", F.col("_oi") - or_zero(F.last("_oi", ignorenulls=True).over(of_symbol)))
+        .withColumns(state)
+        .where(F.col("ts").isNotNull())
+        .select(*ticks.columns, *state)
+    )
+
+
+def _opening_rows(rows: DataFrame) -> DataFrame:
+    """Rows without a ``ts`` that sort first in each slice, and give it the state that earlier slices left.
+
+    There are few underlyings, so their timelines must be cut up. Each slice gets one row with the sums and the spot,
+    and one for each option that reports in it, with the open interest to which its first change refers.
+    """
+    closing_oi = F.max_by("_oi", F.when(F.col("_oi").isNotNull(), F.struct(*_ORDER)))
+    past_of_symbol = earlier(Window.partitionBy(*SYMBOL_KEY).orderBy("_slice"))
+    symbols = materialise(
+        rows.where(F.col("name").isNotNull())
+        .groupBy(*SYMBOL_KEY, "_slice")
+        .agg(closing_oi.alias("_closing_oi"), F.max("_index_tick").alias("_index_tick"))
+        .withColumn("_oi", F.last("_closing_oi", ignorenulls=True).over(past_of_symbol))
+    )
+
+    change = F.col("_closing_oi") - or_zero("_oi")
+    past_of_underlying = earlier(Window.partitionBy("name").orderBy("_slice"))
+    underlyings = (
+        symbols.groupBy("name", "_slice")
+        .agg(
+            F.max("_index_tick").alias("_index_tick"),
+            *(F.sum(F.when(is_type(kind), change)).alias(side) for side, kind in _SIDES.items()),
+        )
+        .select(
+            "name",
+            "_slice",
+            F.max("_index_tick").over(past_of_underlying).alias("_index_tick"),
+            *(F.sum(side).over(past_of_underlying).alias(f"_opening_{side}") for side in _SIDES),
+        )
+    )
+    options = symbols.dropna(subset=["_closing_oi", "_oi"]).select(*SYMBOL_KEY, "_slice", "_oi")
+    return underlyings.unionByName(options, allowMissingColumns=True)

@@ -1,0 +1,137 @@
+"""Getting feature rows ready for a model: validation, the split by time, scaling and class weights."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.numbers import any_of, ratio
+from tickloom.operators.running import with_running
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.operators.split import with_split
+from tickloom.plans.features import FEATURE_KEY, distinct_features, is_clean
+from tickloom.schemas import FEATURES
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import materialise
+from tickloom.sources.inputs import require_columns
+
+# The scope of a model that learns from every symbol.
+ALL_SYMBOLS = "all"
+
+
+def validate_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per symbol: how many rows are repeated or unfit for training, and whether enough clean ones remain."""
+    require_columns(features, [*FEATURE_KEY, *FEATURES])
+    verdicts = ("null_rows", "nan_rows", "infinite_rows", "clean_rows")
+    verdict = (
+        F.when(any_of(F.isnull(name) for name in FEATURES), "null_rows")
+        .when(any_of(F.isnan(name) for name in FEATURES), "nan_rows")
+        .when(is_clean(), "clean_rows")
+        .otherwise("infinite_rows")
+    )
+    return (
+        features.groupBy(*FEATURE_KEY, verdict.alias("verdict"))
+        .count()
+        .groupBy("trading_symbol")
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            F.count("*").alias("distinct_rows"),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts),
+        )
+        .withColumn("enough_rows", F.col("clean_rows") >= settings.min_tree_rows)
+    )
+
+
+def _split_name(is_train: Column) -> Column:
+    return F.when(is_train, "train").otherwise("test").alias("split")
+
+
+def chronological_split(features: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """Number all clean rows in order of time, and mark the earliest ``train_pct`` percent for training."""
+    keys = materialise(distinct_features(features.where(is_clean())).select(*FEATURE_KEY))
+    train_rows = keys.count() * settings.train_pct // 100
+    numbered = with_running(keys, [], F.unix_micros("ts"), ["trading_symbol"], slicing, sums={"row_no": F.lit(1)})
+    return numbered.select(*FEATURE_KEY, "row_no", _split_name(F.col("row_no") <= train_rows))
+
+
+def up_weight(up_share: Column) -> Column:
+    """The weight of a rising row that makes both classes count the same."""
+    return ratio(1 - up_share, up_share, 1.0)
+
+
+def class_weights(training_rows: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """Each symbol's split sizes, and the weight of its rising class as its training rows suggest."""
+    rows = materialise(training_rows.where(is_clean()).select(*FEATURE_KEY, "label"))
+    is_train = F.col("is_train")
+    return (
+        with_split(rows, "trading_symbol", settings.train_pct, slicing)
+        .groupBy("trading_symbol")
+        .agg(
+            F.count_if(is_train).alias("train_rows"),
+            F.count_if(~is_train).alias("test_rows"),
+            F.avg(F.when(is_train, F.col("label"))).alias("up_share"),
+        )
+        .withColumn("up_weight", up_weight(F.col("up_share")))
+    )
+
+
+def feature_scalers(rows: DataFrame, group: str, vector: Column) -> DataFrame:
+    """Mean, population deviation and scale of each feature in each group. A constant feature has scale 1.
+
+    The vector is exploded within the scan and summed before the shuffle. That keeps the generated code small, where
+    five aggregates for each of the features would outgrow what the JVM compiles.
+    """
+    return (
+        rows.select(group, F.posexplode(vector).alias("feature_no", "value"))
+        .groupBy(group, "feature_no")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value")).alias("mean"),
+            F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias("std"),
+        )
+        .withColumn("scale", F.when(F.col("std") > 0, F.col("std")).otherwise(1.0))
+    )
+
+
+def scaler_statistics(features: DataFrame) -> DataFrame:
+    """The scaler of each symbol over its clean rows, one row per feature."""
+    clean = distinct_features(features.where(is_clean()))
+    return feature_scalers(clean, "trading_symbol", F.array(*FEATURES)).select(
+        "trading_symbol",
+        F.get(F.lit(list(FEATURES)), "feature_no").alias("feature"),
+        "feature_no",
+        "row_count",
+        "mean",
+        "std",
+        "scale",
+    )
+
+
+def scaler_vectors(examples: DataFrame) -> DataFrame:
+    """``scaler_mean`` and ``scaler_scale`` of the vectors ``x`` of each ``scope``, as a model stores them."""
+    features = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale")))
+    scalers = feature_scalers(examples, "scope", F.col("x")).groupBy("scope")
+    return scalers.agg(features["mean"].alias("scaler_mean"), features["scale"].alias("scaler_scale"))
+
+
+def tree_examples(training_rows: DataFrame, scope: Column) -> DataFrame:
+    """The clean labelled rows, with their features as the vector ``x`` and the ``scope`` of the model they serve."""
+    require_columns(training_rows, [*FEATURE_KEY, *FEATURES, "label"])
+    clean = training_rows.where(is_clean())
+    return clean.select(scope.alias("scope"), *FEATURE_KEY, "label", F.array(*FEATURES).alias("x"))
+
+
+def training_matrix(training_rows: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """Clean labelled rows, split by time, standardised and weighted by what the training rows alone show."""
+    examples = materialise(tree_examples(training_rows, F.lit(ALL_SYMBOLS)))
+    rows = with_split(examples, "scope", settings.train_pct, slicing)
+    train = rows.where("is_train")
+    shares = train.groupBy("scope").agg(up_weight(F.avg("label")).alias("up_weight"))
+    learned = scaler_vectors(train).join(shares, "scope").first()
+
+    features, weight = F.col("x"), F.lit(1.0)
+    if learned is not None:
+        scaling = enumerate(zip(learned.scaler_mean, learned.scaler_scale))
+        features = F.array(*((features[position] - mean) / scale for position, (mean, scale) in scaling))
+        weight = F.when(F.col("is_train") & (F.col("label") == 1), learned.up_weight).otherwise(weight)
+    return rows.select(
+        *FEATURE_KEY, _split_name(F.col("is_train")), "label", weight.alias("weight"), features.alias("features")
+    )

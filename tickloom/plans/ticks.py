@@ -1,0 +1,127 @@
+"""From the nested, repetitive feed to clean ticks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom import schemas
+from tickloom.functions.book import book_features, flat_book
+from tickloom.functions.instruments import has_token
+from tickloom.functions.numbers import or_zero
+from tickloom.functions.time import SECOND, event_time, shifted
+from tickloom.operators.latest import latest_per_key
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.plans.instruments import with_listing
+from tickloom.settings import DEFAULTS, Settings
+
+TICK_KEY = ("instrument_token", "ts")
+ARRIVAL_ORDER = ("received_at", "tick_id")
+
+# All that ``compact_ticks`` reads of a feed when the book is not wanted.
+BOOKLESS_COLUMNS = (
+    *ARRIVAL_ORDER,
+    "instrument_token",
+    "trading_symbol",
+    "exchange_timestamp",
+    "last_trade_time",
+    "last_price",
+    "volume",
+    "oi",
+)
+
+# Columns of the tick table that the nested tick keeps under another name.
+_NESTED_NAMES = {
+    "open": "ohlc.open",
+    "high": "ohlc.high",
+    "low": "ohlc.low",
+    "close": "ohlc.close",
+    "open_interest": "oi",
+}
+
+
+def with_tick_key(feed: DataFrame) -> DataFrame:
+    """Add the event time ``ts``, and make a missing token 0."""
+    return feed.withColumns({"ts": event_time(), "instrument_token": or_zero("instrument_token")})
+
+
+def flatten(ticks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, both times, and every number of the tick table, with 0 for what a nested tick lacks."""
+    book = flat_book()
+    names = [field.name for field in schemas.TICK if field.dataType in (schemas.LONG, schemas.DOUBLE)]
+    numbers = [(book[name] if name in book else or_zero(_NESTED_NAMES.get(name, name))).alias(name) for name in names]
+    return ticks.select(*keep, "ts", "received_at", *numbers)
+
+
+def tick_table_rows(
+    ticks: DataFrame,
+    dump: DataFrame,
+    ties: Sequence[str] = ("tick_id",),
+    settings: Settings = DEFAULTS,
+    slicing: Slicing = BY_MINUTE,
+) -> DataFrame:
+    """Nested ticks with a ``ts`` as rows of the tick table. Per key the last to arrive wins; ``ties`` order a batch."""
+    winners = latest_per_key(flatten(ticks, [*ties, "trading_symbol"]), TICK_KEY, ["received_at", *ties])
+    named = with_listing(winners, dump, slicing).withColumn("exchange", F.lit(settings.exchange))
+    return named.select(*schemas.TICK.names, *ties)
+
+
+def compact_ticks(feed: DataFrame, with_book: bool = False) -> DataFrame:
+    """Ticks that name an instrument, cut down to a few numbers. Of the order book only its features are kept."""
+    numbers = {name: or_zero(name) for name in ("last_price", "volume", "oi")} | (book_features() if with_book else {})
+    return feed.where(has_token()).select(
+        "instrument_token",
+        event_time().alias("ts"),
+        *ARRIVAL_ORDER,
+        "trading_symbol",
+        *(value.alias(name) for name, value in numbers.items()),
+    )
+
+
+def last_versions(ticks: DataFrame) -> DataFrame:
+    """One tick per instrument and event time: the last to arrive, which corrects the others."""
+    return latest_per_key(ticks, TICK_KEY, ARRIVAL_ORDER)
+
+
+def settled_ticks(feed: DataFrame, with_book: bool = False) -> DataFrame:
+    """The feed as it stands once every late and corrected tick has taken its place in event time."""
+    return last_versions(compact_ticks(feed, with_book))
+
+
+def listed_ticks(feed: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE, with_book: bool = False) -> DataFrame:
+    """The settled ticks with their listings."""
+    return last_versions(with_listing(compact_ticks(feed, with_book), dump, slicing))
+
+
+def tick_versions(feed: DataFrame) -> DataFrame:
+    """Per instrument and event time: the winning tick, the first price sent, and how often the key came."""
+    winner = ["tick_id", "received_at", "last_price", "volume", "oi"]
+    arrival = F.struct(*ARRIVAL_ORDER)
+    return (
+        with_tick_key(feed)
+        .groupBy(*TICK_KEY, *winner)
+        .count()
+        .groupBy(*TICK_KEY)
+        .agg(
+            F.max_by(F.struct(*winner), arrival).alias("winner"),
+            F.min_by("last_price", arrival).alias("first_price"),
+            F.count("*").alias("versions"),
+            F.sum("count").alias("deliveries"),
+        )
+        .select(*TICK_KEY, "winner.*", "first_price", "versions", "deliveries")
+    )
+
+
+def history_buffers(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The last ``history_ticks`` settled ticks of every instrument, numbered from the oldest."""
+    buffer = Window.partitionBy("instrument_token")
+    recent_from = shifted(F.max("ts").over(buffer), -settings.recent_seconds * SECOND)
+    return latest_per_key(ticks, ["instrument_token"], ["ts"], settings.history_ticks).select(
+        *TICK_KEY,
+        F.row_number().over(buffer.orderBy("ts")).alias("slot"),
+        F.count("*").over(buffer).cast("int").alias("buffer_size"),
+        "last_price",
+        "volume",
+        "oi",
+        (F.col("ts") >= recent_from).alias("within_30s"),
+    )

@@ -1,0 +1,157 @@
+"""Which options to follow each day: the nearest expiries, and the strikes around the money."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import CALL, INDEX, PUT, is_option, is_type, nearest_rung
+from tickloom.functions.numbers import or_zero
+from tickloom.functions.time import utc_date
+from tickloom.operators.latest import ranked_per_key
+from tickloom.operators.lookup import look_up
+from tickloom.operators.segments import cut_segments, without_borrowed
+from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.plans.instruments import instrument_master
+from tickloom.settings import DEFAULTS, Settings
+
+_UNDERLYING = ["dump_date", "name"]
+_EXPIRY = [*_UNDERLYING, "expiry"]
+
+
+def live_options(dump: DataFrame) -> DataFrame:
+    """Each day's calls and puts that have an underlying and a strike, and have not expired."""
+    complete = is_option() & F.col("name").isNotNull() & F.col("strike").isNotNull()
+    return instrument_master(dump).where(complete & (F.col("expiry") >= F.col("dump_date")))
+
+
+def daily_spots(quotes: DataFrame) -> DataFrame:
+    """The last quoted price of each underlying on each UTC day."""
+    priced = quotes.where(F.col("last_price").isNotNull())
+    spot = F.max_by("last_price", F.struct("quoted_at", "quote_id"))
+    return priced.groupBy(utc_date("quoted_at").alias("dump_date"), "name").agg(spot.alias("spot"))
+
+
+def strike_ladders(options: DataFrame, expiries: int) -> DataFrame:
+    """The nearest ``expiries`` of each underlying and day, each with its distinct strikes in ascending order."""
+    ladders = options.groupBy(_EXPIRY).agg(
+        F.sort_array(F.collect_set("strike")).alias("strikes"), F.count("*").alias("options")
+    )
+    return ranked_per_key(ladders, _UNDERLYING, ["expiry"], expiries, "expiry_rank").select(
+        *_UNDERLYING,
+        "expiry_rank",
+        "expiry",
+        F.datediff("expiry", "dump_date").alias("days_to_expiry"),
+        "strikes",
+        "options",
+    )
+
+
+def _atm_rung() -> Column:
+    return nearest_rung(F.col("strikes"), F.col("spot"))
+
+
+def option_universe(dump: DataFrame, quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The master's rows for the options to follow. Without a usable spot, a ladder is cut around its middle."""
+    options = live_options(dump)
+    rungs, centre, reach = F.size("strikes"), F.col("centre"), settings.strikes_each_side
+    bands = (
+        strike_ladders(options, settings.expiries)
+        .join(daily_spots(quotes), _UNDERLYING, "left")
+        .withColumn("centre", F.when(F.col("spot") != 0, _atm_rung()).otherwise((rungs / 2).cast("int")))
+        .select(
+            *_EXPIRY,
+            F.get("strikes", F.greatest(centre - reach, F.lit(0))).alias("lowest"),
+            F.get("strikes", F.least(centre + reach, rungs - 1)).alias("highest"),
+        )
+    )
+    chosen = options.join(bands, _EXPIRY).where(F.col("strike").between(F.col("lowest"), F.col("highest")))
+    return chosen.select(*options.columns, F.lit(settings.exchange).alias("exchange"))
+
+
+def atm_pairs(dump: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The at-the-money call and put of each underlying's nearest expiry; nulls on a day without a spot."""
+
+    def first_listed(kind: str) -> Column:
+        return F.min_by("instrument_token", F.when(is_type(kind), F.col("listing_id")))
+
+    options = live_options(dump)
+    pairs = options.groupBy(*_EXPIRY, F.col("strike").alias("atm_strike")).agg(
+        first_listed(CALL).alias("ce_token"), first_listed(PUT).alias("pe_token")
+    )
+    return (
+        strike_ladders(options, 1)
+        .join(daily_spots(quotes), _UNDERLYING, "left")
+        .withColumn("atm_strike", F.get("strikes", _atm_rung()))
+        .join(pairs, [*_EXPIRY, "atm_strike"], "left")
+        .select(*_EXPIRY, "spot", "atm_strike", "ce_token", "pe_token")
+    )
+
+
+def atm_strike_changes(ticks: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE) -> DataFrame:
+    """The listed index ticks that open a day or move the at-the-money strike of the nearest expiry."""
+    spots = ticks.where(is_type(INDEX) & (F.col("last_price") > 0)).select(
+        "instrument_token", "ts", "tick_id", *_UNDERLYING, F.col("last_price").alias("spot")
+    )
+    ladders = strike_ladders(live_options(dump), 1).select(*_UNDERLYING, "strikes")
+    struck = (
+        look_up(spots, ladders, _UNDERLYING, ["ts"], slicing)
+        .where(F.col("strikes").isNotNull())
+        .select(*spots.columns, F.get("strikes", _atm_rung()).alias("atm_strike"))
+    )
+    segments = cut_segments(struck, _UNDERLYING, 1, slicing)
+    followed = segments.rows.withColumn("previous_strike", F.lag("atm_strike").over(segments.window("ts", "tick_id")))
+    changes = without_borrowed(followed).where(~F.col("previous_strike").eqNullSafe(F.col("atm_strike")))
+    return changes.select("instrument_token", "ts", *_UNDERLYING, "spot", "atm_strike", "previous_strike")
+
+
+def subscription_set(universe: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The tokens to subscribe to on each day: the universe's options and the indices that were quoted."""
+    options = universe.select(F.col("dump_date").alias("trade_date"), "instrument_token", F.lit(True).alias("option"))
+    indices = quotes.select(utc_date("quoted_at"), "instrument_token", F.lit(False))
+    return (
+        options.union(indices)
+        .groupBy("trade_date", "instrument_token")
+        .agg(F.bool_or("option").alias("is_option"), F.bool_or(~F.col("option")).alias("is_index"))
+    )
+
+
+def subscription_changes(universe: DataFrame, dump: DataFrame) -> DataFrame:
+    """What to subscribe to and what to drop on each day of ``dump``, against the dump before it."""
+    option = ["instrument_token", "trading_symbol"]
+    next_date = F.lead("dump_date").over(Window.orderBy("dump_date"))
+    calendar = dump.select("dump_date").distinct().withColumn("next_date", next_date)
+
+    # Being in a day's universe argues for subscribing on that day and for dropping on the next; the two cancel for an
+    # option that stays. The calendar has one row per day, which bounds both its window and its broadcast.
+    claims = F.array(
+        F.struct(F.col("dump_date"), F.lit("subscribe").alias("action")),
+        F.struct(F.col("next_date").alias("dump_date"), F.lit("unsubscribe").alias("action")),
+    )
+    return (
+        universe.join(F.broadcast(calendar), "dump_date")
+        .select(*option, F.inline(claims))
+        .where(F.col("dump_date").isNotNull())
+        .groupBy("dump_date", *option)
+        .agg(F.min("action").alias("action"), F.count("*").alias("claims"))
+        .where("claims = 1")
+        .drop("claims")
+    )
+
+
+def universe_counts(universe: DataFrame, dump: DataFrame) -> DataFrame:
+    """The size of each underlying's universe on each day, with zeros for listed names that have none."""
+    counts = {
+        "option_tokens": F.count("*"),
+        "calls": F.count_if(is_type(CALL)),
+        "puts": F.count_if(is_type(PUT)),
+        "expiries": F.count_distinct("expiry"),
+    }
+    counted = universe.groupBy(_UNDERLYING).agg(*(count.alias(name) for name, count in counts.items()))
+    names = instrument_master(dump).select(_UNDERLYING).dropna().distinct()
+    return names.join(counted, _UNDERLYING, "left").withColumns({name: or_zero(name) for name in counts})
+
+
+def default_training_symbols(universe: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first few options of each day's universe, which scheduled retraining takes unless told otherwise."""
+    order = ["name", "expiry", "listing_id"]
+    chosen = ranked_per_key(universe, ["dump_date"], order, settings.retrain_symbols, "choice_no")
+    return chosen.select("dump_date", "choice_no", "instrument_token", "trading_symbol", "instrument_type")

@@ -1,0 +1,5 @@
+"""Ready-made queries over a folder of input tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+
+Queries that run a job write its tables to a scratch folder and return what they read back. Each ``*_sql`` module
+states the results of the module beside it in plain DuckDB SQL, written for clarity; the tests compare the two.
+"""

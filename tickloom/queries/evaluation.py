@@ -1,0 +1,42 @@
+"""How well logged scores and sent signals foretold the stored prices."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators.slicing import Slicing
+from tickloom.plans import evaluation
+from tickloom.sources.inputs import Inputs
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    scores, ticks = inputs.model_scores(), inputs.stored_ticks()
+    return evaluation.labelled_predictions(scores, ticks, slicing=Slicing.fit_together(scores, ticks))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, and precision, recall and F1 of rises for each tree model version."""
+    return evaluation.tree_version_report(_predictions(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact area under the ROC curve of every logged model version."""
+    return evaluation.auc_by_version(_predictions(spark, data_dir))
+
+
+def hourly_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kind of model's area under the ROC curve hour by hour, to notice decay between retrainings."""
+    return evaluation.auc_by_hour(_predictions(spark, data_dir))
+
+
+def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of signals and their hit rate at confidence thresholds from 55% to 90%, cooldown included."""
+    inputs = Inputs(spark, data_dir)
+    scores, ticks = inputs.model_scores(), inputs.stored_ticks()
+    return evaluation.threshold_sweep(scores, ticks, slicing=Slicing.fit_together(scores, ticks))
+
+
+def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sent signals against the price a minute later, by day, model and direction."""
+    inputs = Inputs(spark, data_dir)
+    signals, ticks = inputs.stored_signals(), inputs.stored_ticks()
+    return evaluation.signal_outcomes(signals, ticks, slicing=Slicing.fit_together(signals, ticks))

@@ -1,0 +1,74 @@
+"""DuckDB SQL for the results of ``evaluation``."""
+
+from tickloom.queries.shared_sql import cooled_down, period_start, utc_date, with_labels
+from tickloom.queries.signals_sql import DISTINCT_SCORES, candidates
+
+_PREDICTIONS = f"""
+SELECT * FROM (
+    SELECT {period_start("ts", 3600)} AS hour_start, "label", unnest(['tree', 'sequence']) AS model_kind,
+        unnest([tree_version, sequence_version]) AS model_version, unnest([tree_prob, sequence_prob]) AS prob
+    FROM ({with_labels(DISTINCT_SCORES)})
+)
+WHERE "label" IS NOT NULL AND prob IS NOT NULL
+"""
+
+CLASSIFICATION_REPORT = f"""
+SELECT model_version AS tree_version,
+    count(*) FILTER (prob > 0.5 AND "label" = 1) AS true_up, count(*) FILTER (prob > 0.5 AND "label" = 0) AS false_up,
+    count(*) FILTER (prob <= 0.5 AND "label" = 0) AS true_down,
+    count(*) FILTER (prob <= 0.5 AND "label" = 1) AS false_down,
+    (true_up + true_down) / count(*) AS accuracy,
+    if(true_up > 0, true_up / (true_up + false_up), 0) AS precision_up,
+    if(true_up > 0, true_up / (true_up + false_down), 0) AS recall_up,
+    if(true_up > 0, 2 * precision_up * recall_up / (precision_up + recall_up), 0) AS f1_up
+FROM ({_PREDICTIONS})
+WHERE model_kind = 'tree' AND model_version IS NOT NULL
+GROUP BY model_version
+"""
+
+
+def _auc_per(group: str) -> str:
+    """The rank-sum form, with tied probabilities sharing their mean rank."""
+    return f"""
+    SELECT model_kind, {group}, count(*) FILTER ("label" = 1) AS positives, count(*) FILTER ("label" = 0) AS negatives,
+        (sum(mean_rank * "label") - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+    FROM (
+        SELECT *, (rank() OVER by_prob + count(*) OVER by_prob) / 2 AS mean_rank
+        FROM ({_PREDICTIONS}) WHERE {group} IS NOT NULL
+        WINDOW by_prob AS (PARTITION BY model_kind, {group} ORDER BY prob)
+    )
+    GROUP BY model_kind, {group}
+    """
+
+
+AUC_BY_VERSION = _auc_per("model_version")
+AUC_BY_HOUR = _auc_per("hour_start")
+
+_THRESHOLDS = "unnest([55, 60, 65, 70, 75, 80, 85, 90]) AS threshold_pct"
+_SWEPT_CANDIDATES = candidates(f"SELECT *, {_THRESHOLDS} FROM ({with_labels(DISTINCT_SCORES)})", "threshold_pct")
+
+THRESHOLD_SWEEP = f"""
+SELECT threshold_pct, count(signal) AS signals, count("label") AS labelled,
+    count(*) FILTER ((signal = 'BUY_CE') = ("label" = 1)) AS hits, hits / nullif(labelled, 0) AS hit_rate
+FROM (SELECT {_THRESHOLDS})
+LEFT JOIN ({cooled_down(_SWEPT_CANDIDATES, "threshold_pct, instrument_token", "ts, score_id")}) USING (threshold_pct)
+GROUP BY threshold_pct
+"""
+
+SIGNAL_OUTCOMES = f"""
+WITH priced AS (
+    SELECT s.*,
+        (SELECT arg_max(last_price, t.ts) FROM stored_ticks t
+            WHERE t.instrument_token = s.instrument_token AND t.ts <= s.ts) AS start_price,
+        (SELECT arg_min(last_price, t.ts) FROM stored_ticks t
+            WHERE t.instrument_token = s.instrument_token
+                AND t.ts BETWEEN s.ts + INTERVAL 60 SECOND AND s.ts + INTERVAL 90 SECOND) AS end_price
+    FROM (SELECT DISTINCT * FROM stored_signals) s
+),
+returns AS (SELECT *, if(start_price > 0, (end_price - start_price) / start_price, NULL) AS change FROM priced)
+SELECT {utc_date("ts")} AS trade_date, model_name, model_version, signal, count(*) AS signals, count(change) AS judged,
+    count(*) FILTER (signal = 'BUY_CE' AND change > 0.003 OR signal = 'BUY_PE' AND change <= 0.003) AS hits,
+    avg(confidence) AS mean_confidence, hits / nullif(judged, 0) AS hit_rate, avg(change) AS mean_return
+FROM returns
+GROUP BY trade_date, model_name, model_version, signal
+"""

@@ -1,0 +1,52 @@
+"""Single groups of per-instrument features, for every settled tick of the feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.functions.time import event_time
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.indicators import with_indicators
+from tickloom.plans.ticks import TICK_KEY, settled_ticks
+from tickloom.sources.inputs import Inputs
+
+
+def _indicators(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    feed = Inputs(spark, data_dir).feed_ticks()
+    return with_indicators(settled_ticks(feed), slicing=Slicing.fit(feed, event_time())).select(*TICK_KEY, *columns)
+
+
+def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread, mid price, imbalance of the book at one and at three levels, and the buy/sell ratio."""
+    ticks = settled_ticks(Inputs(spark, data_dir).feed_ticks(), with_book=True)
+    return ticks.select(
+        *TICK_KEY, "bid_ask_spread", "mid_price", "order_book_imbalance", "depth_imbalance_l3", "buy_sell_ratio"
+    )
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return against the price 1, 5 and 30 seconds earlier, if that is among the last 600 ticks."""
+    return _indicators(spark, data_dir, "last_price", "price_change_1s", "price_change_5s", "price_change_30s")
+
+
+def vwap_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume-weighted average price of the last 600 ticks, and how far the price is from it."""
+    return _indicators(spark, data_dir, "vwap", "vwap_deviation")
+
+
+def volume_rate_range_30s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume per second and the price range of the last 30 seconds, or of the last 600 ticks in a burst."""
+    return _indicators(spark, data_dir, "ticks_30s", "volume_rate", "high_30s", "low_30s", "range_30s")
+
+
+def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relative strength index of the last 14 price steps, without smoothing; 50 until there are 14."""
+    return _indicators(spark, data_dir, "rsi_14")
+
+
+def bollinger_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands two population deviations either side of the mean of the last 20 prices, and their relative width."""
+    return _indicators(spark, data_dir, "bb_upper", "bb_lower", "bb_width")
+
+
+def oi_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change of open interest per second over the last 600 ticks."""
+    return _indicators(spark, data_dir, "oi", "oi_change_rate")

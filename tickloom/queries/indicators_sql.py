@@ -1,0 +1,81 @@
+"""DuckDB SQL for the results of ``indicators``. Each tick is given its whole history as a list, and searches it."""
+
+from tickloom.queries.shared_sql import SETTLED_TICKS
+
+
+def with_book_features(ticks: str) -> str:
+    return f"""
+    WITH sides AS (
+        SELECT *, depth.buy[1].price AS bid, depth.sell[1].price AS ask,
+            coalesce(depth.buy[1].quantity, 0) AS bids_1, coalesce(depth.sell[1].quantity, 0) AS asks_1,
+            coalesce(list_sum(list_transform(depth.buy[1:3], lambda b: b.quantity)), 0) AS bids_3,
+            coalesce(list_sum(list_transform(depth.sell[1:3], lambda a: a.quantity)), 0) AS asks_3
+        FROM ({ticks})
+    )
+    SELECT *, if(bid <> 0 AND ask <> 0, ask - bid, 0) AS bid_ask_spread,
+        if(bid <> 0 AND ask <> 0, (bid + ask) / 2, last_price) AS mid_price,
+        if(bids_1 + asks_1 > 0, (bids_1 - asks_1) / (bids_1 + asks_1), 0) AS order_book_imbalance,
+        if(bids_3 + asks_3 > 0, (bids_3 - asks_3) / (bids_3 + asks_3), 0) AS depth_imbalance_l3,
+        CASE WHEN sell_quantity > 0 THEN coalesce(buy_quantity, 0) / sell_quantity WHEN buy_quantity > 0 THEN 1 ELSE 0
+        END AS buy_sell_ratio
+    FROM sides
+    """
+
+
+def _price_change(seconds: int) -> str:
+    then = f"nullif(list_filter(history, lambda h: h.us <= us - {seconds}000000)[-1].price, 0)"
+    return f"coalesce((last_price - {then}) / {then}, 0) AS price_change_{seconds}s"
+
+
+def with_indicators(ticks: str) -> str:
+    return f"""
+    WITH stepped AS (
+        SELECT *, epoch_us(ts) AS us, volume - lag(volume) OVER timeline AS traded,
+            last_price - lag(last_price) OVER timeline AS moved
+        FROM ({ticks})
+        WINDOW timeline AS (PARTITION BY instrument_token ORDER BY ts, tick_id)
+    ),
+    histories AS (
+        SELECT *, list(struct_pack(us, price := last_price, volume, oi, traded, moved))
+            OVER (PARTITION BY instrument_token ORDER BY ts, tick_id ROWS 599 PRECEDING) AS history
+        FROM stepped
+    ),
+    parts AS (
+        SELECT *, list_filter(history, lambda h: h.us >= us - 30000000) AS recent,
+            list_sum(list_transform(history[2:], lambda h: h.traded)) AS all_traded,
+            list_aggregate(list_transform(history[2:], lambda h: h.price * h.traded), 'fsum') AS turnover,
+            list_sum(list_transform(history[-14:], lambda h: greatest(h.moved, 0))) AS rises,
+            list_sum(list_transform(history[-14:], lambda h: greatest(-h.moved, 0))) AS falls,
+            if(len(history) < 20, [last_price], list_transform(history[-20:], lambda h: h.price)) AS band_prices
+        FROM histories
+    )
+    SELECT * EXCLUDE (history, recent, band_prices), len(history) AS history_size,
+        {_price_change(1)}, {_price_change(5)}, {_price_change(30)},
+        if(volume > 0 AND all_traded > 0, turnover / all_traded, last_price) AS vwap,
+        if(vwap > 0, (last_price - vwap) / vwap, 0) AS vwap_deviation,
+        len(recent)::INTEGER AS ticks_30s, (volume - recent[1].volume) / 30 AS volume_rate,
+        list_max(list_transform(recent, lambda h: h.price)) AS high_30s,
+        list_min(list_transform(recent, lambda h: h.price)) AS low_30s, high_30s - low_30s AS range_30s,
+        if(oi > 0, (oi - history[1].oi) / coalesce(nullif(us - history[1].us, 0) / 1e6, 1), 0) AS oi_change_rate,
+        CASE WHEN len(history) < 15 THEN 50 WHEN falls = 0 THEN 100 ELSE 100 - 100 / (1 + rises / falls) END AS rsi_14,
+        list_avg(band_prices) + 2 * list_stddev_pop(band_prices) AS bb_upper,
+        list_avg(band_prices) - 2 * list_stddev_pop(band_prices) AS bb_lower,
+        if(list_avg(band_prices) > 0, (bb_upper - bb_lower) / list_avg(band_prices), 0) AS bb_width
+    FROM parts
+    """
+
+
+def _indicators(columns: str) -> str:
+    return f"SELECT instrument_token, ts, {columns} FROM ({with_indicators(SETTLED_TICKS)})"
+
+
+BOOK_FEATURES = f"""
+SELECT instrument_token, ts, bid_ask_spread, mid_price, order_book_imbalance, depth_imbalance_l3, buy_sell_ratio
+FROM ({with_book_features(SETTLED_TICKS)})
+"""
+PRICE_CHANGES = _indicators("last_price, price_change_1s, price_change_5s, price_change_30s")
+VWAP_DEVIATION = _indicators("vwap, vwap_deviation")
+RECENT_ACTIVITY = _indicators("ticks_30s, volume_rate, high_30s, low_30s, range_30s")
+RELATIVE_STRENGTH = _indicators("rsi_14")
+BOLLINGER_BANDS = _indicators("bb_upper, bb_lower, bb_width")
+OI_CHANGE_RATE = _indicators("oi, oi_change_rate")

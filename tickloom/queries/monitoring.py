@@ -1,0 +1,33 @@
+"""Reports on the health of the feed and on drift in the features."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators.slicing import Slicing
+from tickloom.plans import monitoring
+from tickloom.sources.inputs import Inputs
+
+
+def stage_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ticks from stage to stage: received, skipped, stored and turned into live feature rows."""
+    return monitoring.stage_counters(Inputs(spark, data_dir).feed_ticks())
+
+
+def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and day, how many ticks arrive out of order and by how much."""
+    feed = Inputs(spark, data_dir).feed_ticks()
+    return monitoring.late_tick_report(feed, slicing=Slicing.fit(feed, "received_at"))
+
+
+def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and tail of the delay between exchange and receiver, for every hour."""
+    return monitoring.delay_quantiles(Inputs(spark, data_dir).feed_ticks())
+
+
+def active_instruments_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of instruments that tick in each half hour and day, to notice lost subscriptions."""
+    return monitoring.active_instruments(Inputs(spark, data_dir).feed_ticks())
+
+
+def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated daily percentiles of every feature."""
+    return monitoring.feature_quantiles(Inputs(spark, data_dir).stored_features())

@@ -1,0 +1,32 @@
+"""DuckDB SQL for the exact results of ``monitoring``."""
+
+from tickloom.queries.shared_sql import DISTINCT_TICKS, INSTRUMENT_TICKS, LAST_VERSION, utc_date
+
+STAGE_COUNTERS = f"""
+WITH staged AS (
+    SELECT *, {LAST_VERSION} AS is_stored,
+        CASE WHEN instrument_token = 0 THEN 'without_token'
+            WHEN row_number() OVER (PARTITION BY instrument_token ORDER BY received_at, tick_id) < 5 THEN 'warming_up'
+            WHEN last_price > 0 THEN 'computed' ELSE 'without_price' END AS stage
+    FROM ({DISTINCT_TICKS}) JOIN (SELECT tick_id, count(*) AS copies FROM feed_ticks GROUP BY tick_id) USING (tick_id)
+)
+SELECT {utc_date("received_at")} AS received_date, sum(copies)::BIGINT AS rows_received, count(*) AS ticks,
+    count(*) FILTER (stage = 'without_token') AS without_token, count(*) FILTER (stage = 'warming_up') AS warming_up,
+    count(*) FILTER (stage = 'without_price') AS without_price,
+    count(*) FILTER (stage = 'computed') AS features_computed, count(*) FILTER (is_stored) AS ticks_stored
+FROM staged GROUP BY ALL
+"""
+
+LATE_TICK_REPORT = f"""
+WITH lagged AS (
+    SELECT *, greatest(epoch_us(max(ts) OVER earlier) - epoch_us(ts), 0) / 1e6 AS behind
+    FROM ({INSTRUMENT_TICKS})
+    WINDOW earlier AS (
+        PARTITION BY instrument_token ORDER BY received_at, tick_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT instrument_token, {utc_date("received_at")} AS received_date, count(*) AS ticks,
+    count(*) FILTER (behind > 0) AS out_of_order, count(*) FILTER (behind > 10) AS over_10s,
+    max(behind) AS max_lag_seconds
+FROM lagged GROUP BY ALL
+"""

@@ -1,0 +1,70 @@
+"""Option analytics on the settled ticks of the feed: open interest, spot, moneyness and volatility."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import is_option
+from tickloom.functions.time import event_time
+from tickloom.operators.slicing import Slicing
+from tickloom.plans import options
+from tickloom.plans.market import SYMBOL_KEY, market_marks, with_market_state
+from tickloom.plans.ticks import TICK_KEY, listed_ticks
+from tickloom.sources.inputs import Inputs
+
+_PRICING_INPUTS = (*TICK_KEY, "instrument_type", "last_price", "strike", "spot", "years_to_expiry")
+
+
+def _listed_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slicing]:
+    inputs = Inputs(spark, data_dir)
+    feed = inputs.feed_ticks()
+    slicing = Slicing.fit(feed, event_time())
+    return listed_ticks(feed, inputs.instrument_dump(), slicing), slicing
+
+
+def _option_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return options.with_moneyness(with_market_state(*_listed_ticks(spark, data_dir)).where(is_option()))
+
+
+def latest_open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each option's last non-zero open interest, and when it was reported."""
+    ticks, _ = _listed_ticks(spark, data_dir)
+    return market_marks(ticks.where(is_option())).select(*SYMBOL_KEY, "oi", "ts")
+
+
+def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As of every listed tick, the open interest of its underlying's puts against that of its calls."""
+    ticks = with_market_state(*_listed_ticks(spark, data_dir)).where(F.col("name").isNotNull())
+    return ticks.select(*TICK_KEY, "name", "put_oi", "call_oi", "pcr_oi")
+
+
+def spot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every option tick with the latest price of its underlying index, however old."""
+    return _option_ticks(spark, data_dir).select(*TICK_KEY, "name", "last_price", "spot", "spot_ts")
+
+
+def option_moneyness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every option tick's time to expiry, and the distances of its price and of the spot from its strike."""
+    return _option_ticks(spark, data_dir).select(*_PRICING_INPUTS, "atm_distance_pct", "spot_distance_pct")
+
+
+def black_scholes_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Black-Scholes value of every option tick at 30% volatility, beside its price and its intrinsic value."""
+    valued = options.model_values(_option_ticks(spark, data_dir))
+    return valued.select(*TICK_KEY, "instrument_type", "last_price", "model_value", "intrinsic_value")
+
+
+def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility at which the Black-Scholes value of each option tick meets its price; 0 if there is none."""
+    ticks = options.with_implied_volatility(_option_ticks(spark, data_dir))
+    return ticks.select(*_PRICING_INPUTS, "iv_approx", (F.col("iv_approx") > 0).alias("solved"))
+
+
+def volatility_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's implied volatility by underlying, expiry, strike and type."""
+    return options.volatility_surface(options.with_implied_volatility(_option_ticks(spark, data_dir)))
+
+
+def option_chain_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's closing option chain: last price and open interest of the call and the put of every strike."""
+    ticks, _ = _listed_ticks(spark, data_dir)
+    return options.closing_chain(ticks)

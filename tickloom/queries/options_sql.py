@@ -1,0 +1,139 @@
+"""DuckDB SQL for the results of ``options``."""
+
+from functools import reduce
+
+from tickloom.functions.pricing import TAIL_DENOMINATOR, TAIL_NUMERATOR
+from tickloom.queries.shared_sql import SETTLED_TICKS, listed, utc_date
+
+LISTED_TICKS = listed(SETTLED_TICKS)
+
+
+def _numbered(ticks: str) -> str:
+    return f"SELECT *, row_number() OVER (ORDER BY ts, tick_id) AS place FROM ({ticks})"
+
+
+def with_open_interest(ticks: str) -> str:
+    """Every tick with a name looks up the latest report of each of that name's options."""
+    return f"""
+    WITH numbered AS ({_numbered(ticks)}),
+    reports AS (SELECT * FROM numbered WHERE instrument_type IN ('CE', 'PE') AND oi <> 0),
+    questions AS (
+        SELECT place, name, o.instrument_type, o.trading_symbol
+        FROM numbered JOIN (SELECT DISTINCT name, instrument_type, trading_symbol FROM reports) o USING (name)
+    ),
+    sums AS (
+        SELECT q.place, sum(r.oi) FILTER (q.instrument_type = 'PE') AS puts,
+            sum(r.oi) FILTER (q.instrument_type = 'CE') AS calls
+        FROM questions q ASOF JOIN reports r USING (name, instrument_type, trading_symbol, place)
+        GROUP BY ALL
+    )
+    SELECT *, coalesce(puts, 0)::BIGINT AS put_oi, coalesce(calls, 0)::BIGINT AS call_oi,
+        if(call_oi > 0, put_oi / call_oi, 1) AS pcr_oi
+    FROM numbered LEFT JOIN sums USING (place)
+    WHERE name IS NOT NULL
+    """
+
+
+def with_moneyness(ticks: str) -> str:
+    return f"""
+    WITH numbered AS ({_numbered(ticks)})
+    SELECT o.*, i.last_price AS spot, i.ts AS spot_ts, i.tick_id AS spot_tick_id,
+        nullif(greatest(o.expiry - {utc_date("o.ts")}, 0), 0) / 365 AS years_to_expiry,
+        if(spot > 0 AND o.strike > 0, abs(o.last_price - o.strike) / o.strike, 0) AS atm_distance_pct,
+        if(spot > 0 AND o.strike > 0, abs(spot - o.strike) / spot, 0) AS spot_distance_pct
+    FROM (SELECT * FROM numbered WHERE instrument_type IN ('CE', 'PE')) o
+    ASOF LEFT JOIN (SELECT * FROM numbered WHERE instrument_type = 'INDEX') i ON o.name = i.name AND o.place > i.place
+    """
+
+
+def _normal_cdf(x: str) -> str:
+    numerator, denominator = (
+        reduce(lambda total, term: f"({total} * least(abs({x}), 40) + {term})", (f"{c!r}::DOUBLE" for c in polynomial))
+        for polynomial in (TAIL_NUMERATOR, TAIL_DENOMINATOR)
+    )
+    return f"abs(({x} > 0)::INTEGER - exp(-{x} * {x} / 2) * {numerator} / {denominator})"
+
+
+def _with_model_value(options: str, volatility: str) -> str:
+    return f"""
+    SELECT *, spot * {_normal_cdf("d1")} - present_strike * {_normal_cdf("d2")}
+        + if(instrument_type = 'PE', present_strike - spot, 0) AS model_value
+    FROM (
+        SELECT *, ({volatility})::DOUBLE AS v, strike * exp(-0.065 * years_to_expiry) AS present_strike,
+            (ln(spot / strike) + (0.065 + v * v / 2) * years_to_expiry) / (v * sqrt(years_to_expiry)) AS d1,
+            d1 - v * sqrt(years_to_expiry) AS d2
+        FROM {options}
+    )
+    """
+
+
+def with_implied_volatility(ticks: str) -> str:
+    """Plain bisection of the allowed range."""
+    return f"""
+    WITH RECURSIVE option_ticks AS ({with_moneyness(ticks)}),
+    bisection AS (
+        SELECT tick_id, instrument_type, last_price, spot, strike, years_to_expiry,
+            0.001::DOUBLE AS low, 5::DOUBLE AS high, 0 AS halvings, NULL::DOUBLE AS miss
+        FROM option_ticks
+        WHERE last_price > 0 AND spot > 0 AND strike > 0 AND years_to_expiry > 0
+            AND last_price >= if(instrument_type = 'CE', spot - strike, strike - spot)
+        UNION ALL
+        SELECT tick_id, instrument_type, last_price, spot, strike, years_to_expiry,
+            if(model_value < last_price, v, low), if(model_value < last_price, high, v), halvings + 1,
+            abs(model_value - last_price)
+        FROM ({_with_model_value("bisection", "(low + high) / 2")})
+        WHERE halvings < 50
+    )
+    SELECT o.*, coalesce(b.low, 0) AS iv_approx, iv_approx > 0 AS solved
+    FROM option_ticks o LEFT JOIN (SELECT * FROM bisection WHERE halvings = 50 AND miss <= 1e-6) b USING (tick_id)
+    """
+
+
+LATEST_OPEN_INTEREST = f"""
+SELECT name, instrument_type, trading_symbol, oi, ts
+FROM ({LISTED_TICKS})
+WHERE instrument_type IN ('CE', 'PE') AND name IS NOT NULL AND oi <> 0
+QUALIFY row_number() OVER (PARTITION BY name, instrument_type, trading_symbol ORDER BY ts DESC, tick_id DESC) = 1
+"""
+
+PUT_CALL_RATIO = f"SELECT instrument_token, ts, name, put_oi, call_oi, pcr_oi FROM ({with_open_interest(LISTED_TICKS)})"
+
+OPTION_SPOTS = f"SELECT instrument_token, ts, name, last_price, spot, spot_ts FROM ({with_moneyness(LISTED_TICKS)})"
+
+MONEYNESS = f"""
+SELECT instrument_token, ts, instrument_type, last_price, strike, spot, years_to_expiry, atm_distance_pct,
+    spot_distance_pct
+FROM ({with_moneyness(LISTED_TICKS)})
+"""
+
+MODEL_VALUES = f"""
+WITH priceable AS (SELECT * FROM ({MONEYNESS}) WHERE spot > 0 AND strike > 0 AND years_to_expiry > 0)
+SELECT instrument_token, ts, instrument_type, last_price, model_value,
+    greatest(if(instrument_type = 'CE', spot - strike, strike - spot), 0) AS intrinsic_value
+FROM ({_with_model_value("priceable", "0.3")})
+"""
+
+IMPLIED_VOLATILITY = f"""
+SELECT instrument_token, ts, instrument_type, last_price, strike, spot, years_to_expiry, iv_approx, solved
+FROM ({with_implied_volatility(LISTED_TICKS)})
+"""
+
+VOLATILITY_SURFACE = f"""
+SELECT {utc_date("ts")} AS trade_date, name, expiry, strike, instrument_type, count(*) AS solved_ticks,
+    avg(iv_approx) AS mean_iv, min(iv_approx) AS min_iv, max(iv_approx) AS max_iv,
+    last(iv_approx ORDER BY ts, instrument_token) AS last_iv
+FROM ({with_implied_volatility(LISTED_TICKS)})
+WHERE solved
+GROUP BY ALL
+"""
+
+CLOSING_CHAIN = f"""
+SELECT {utc_date("ts")} AS trade_date, name, expiry, strike,
+    last(last_price ORDER BY ts, tick_id) FILTER (instrument_type = 'CE' AND last_price > 0) AS call_price,
+    last(oi ORDER BY ts, tick_id) FILTER (instrument_type = 'CE' AND oi <> 0) AS call_oi,
+    last(last_price ORDER BY ts, tick_id) FILTER (instrument_type = 'PE' AND last_price > 0) AS put_price,
+    last(oi ORDER BY ts, tick_id) FILTER (instrument_type = 'PE' AND oi <> 0) AS put_oi
+FROM ({LISTED_TICKS})
+WHERE instrument_type IN ('CE', 'PE') AND name IS NOT NULL AND expiry IS NOT NULL AND strike IS NOT NULL
+GROUP BY ALL
+"""

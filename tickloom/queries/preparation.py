@@ -1,0 +1,73 @@
+"""Labels for the stored feature rows, and the other steps that prepare them for training."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.training import build_training_set
+from tickloom.operators.slicing import Slicing
+from tickloom.plans import labels, preparation, sequences
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.store import Store
+
+
+def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Slicing]:
+    inputs = Inputs(spark, data_dir)
+    features, ticks = inputs.stored_features(), inputs.stored_ticks()
+    return features, ticks, Slicing.fit_together(features, ticks)
+
+
+def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table: each feature row with whether the price was more than 0.3% higher a minute later."""
+    inputs = Inputs(spark, data_dir)
+    return build_training_set(Store.scratch(spark), inputs.stored_features(), inputs.stored_ticks())
+
+
+def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, how many feature rows get a label and what share are rises."""
+    features, ticks, slicing = _history(spark, data_dir)
+    return labels.label_balance(features, ticks, slicing=slicing)
+
+
+def label_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label coverage and balance per symbol for horizons from 15 seconds to 5 minutes."""
+    features, ticks, slicing = _history(spark, data_dir)
+    return labels.horizon_sweep(features, ticks, slicing=slicing)
+
+
+def training_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the repeated, null, NaN and infinite feature rows, and whether 5,000 clean ones remain."""
+    return preparation.validate_rows(Inputs(spark, data_dir).stored_features())
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean feature rows numbered by time and split exactly 80 to 20."""
+    features = Inputs(spark, data_dir).stored_features()
+    return preparation.chronological_split(features, slicing=Slicing.fit(features))
+
+
+def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's weight for the rising class, from the training share of its labelled rows."""
+    features, ticks, slicing = _history(spark, data_dir)
+    return preparation.class_weights(labels.training_set(features, ticks, slicing=slicing), slicing=slicing)
+
+
+def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's mean and standard deviation of every feature."""
+    return preparation.scaler_statistics(Inputs(spark, data_dir).stored_features())
+
+
+def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready matrix: labelled, cleaned, split by time, standardised and weighted."""
+    features, ticks, slicing = _history(spark, data_dir)
+    return preparation.training_matrix(labels.training_set(features, ticks, slicing=slicing), slicing=slicing)
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each labelled row, the 60 labelled feature rows of its symbol before it."""
+    features, ticks, slicing = _history(spark, data_dir)
+    return sequences.training_sequences(labels.training_set(features, ticks, slicing=slicing), slicing=slicing)
+
+
+def scoring_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feature row, its instrument's last 60 rows, padded in front with zeros."""
+    features = Inputs(spark, data_dir).stored_features()
+    return sequences.scoring_sequences(features, slicing=Slicing.fit(features))

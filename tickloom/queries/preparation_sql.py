@@ -1,0 +1,110 @@
+"""DuckDB SQL for the results of ``preparation``."""
+
+from tickloom.queries.shared_sql import ALL_FINITE, FEATURE_LIST, FEATURE_VECTOR, utc_date, with_labels
+from tickloom.schemas import FEATURES
+
+DISTINCT_FEATURES = "SELECT DISTINCT ON (ts, trading_symbol) * FROM stored_features"
+
+TRAINING_SET = f"""
+SELECT ts, trading_symbol, instrument_token, {FEATURE_LIST}, future_ts, future_price, "label"
+FROM ({with_labels(DISTINCT_FEATURES)})
+WHERE "label" IS NOT NULL
+"""
+
+LABEL_BALANCE = f"""
+SELECT *, 100 * up / nullif(labelled, 0) AS up_pct, 100 - up_pct AS down_pct
+FROM (
+    SELECT trading_symbol, {utc_date("ts")} AS trade_date, count(*) AS feature_rows, count("label") AS labelled,
+        count(*) FILTER ("label" = 1) AS up
+    FROM ({with_labels(DISTINCT_FEATURES)})
+    GROUP BY ALL
+)
+"""
+
+_ROWS_PER_HORIZON = f"SELECT *, unnest([15, 30, 60, 120, 300]) AS horizon_seconds FROM ({DISTINCT_FEATURES})"
+
+HORIZON_SWEEP = f"""
+SELECT trading_symbol, horizon_seconds, count("label") AS labelled, count(*) FILTER ("label" = 1) AS up,
+    avg(future_return) AS mean_return
+FROM ({with_labels(_ROWS_PER_HORIZON, "horizon_seconds")})
+GROUP BY ALL
+"""
+
+ROW_VALIDATION = f"""
+WITH judged AS (
+    SELECT ts, trading_symbol, [{FEATURE_LIST}] AS x,
+        CASE WHEN list_count(x) < len(x) THEN 'null'
+            WHEN len(list_filter(x, lambda v: isnan(v))) > 0 THEN 'nan'
+            WHEN len(list_filter(x, lambda v: isinf(v))) > 0 THEN 'infinite' ELSE 'clean' END AS verdict
+    FROM stored_features
+)
+SELECT trading_symbol, count(*) AS stored_rows, count(DISTINCT ts) AS distinct_rows,
+    count(DISTINCT ts) FILTER (verdict = 'null') AS null_rows, count(DISTINCT ts) FILTER (verdict = 'nan') AS nan_rows,
+    count(DISTINCT ts) FILTER (verdict = 'infinite') AS infinite_rows,
+    count(DISTINCT ts) FILTER (verdict = 'clean') AS clean_rows, clean_rows >= 5000 AS enough_rows
+FROM judged GROUP BY trading_symbol
+"""
+
+CHRONOLOGICAL_SPLIT = f"""
+SELECT ts, trading_symbol, row_number() OVER (ORDER BY ts, trading_symbol) AS row_no,
+    if(row_no <= count(*) OVER () * 4 // 5, 'train', 'test') AS split
+FROM ({DISTINCT_FEATURES}) WHERE {ALL_FINITE}
+"""
+
+CLASS_WEIGHTS = f"""
+SELECT trading_symbol, count(*) FILTER (trains) AS train_rows, count(*) FILTER (NOT trains) AS test_rows,
+    avg("label") FILTER (trains) AS up_share, if(up_share > 0, (1 - up_share) / up_share, 1) AS up_weight
+FROM (
+    SELECT *, row_number() OVER (symbol ORDER BY ts) <= count(*) OVER symbol * 4 // 5 AS trains
+    FROM ({TRAINING_SET}) WHERE {ALL_FINITE}
+    WINDOW symbol AS (PARTITION BY trading_symbol)
+)
+GROUP BY trading_symbol
+"""
+
+_ONE_ROW_PER_FEATURE = f"""
+unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INTEGER AS feature_no, unnest([{FEATURE_LIST}]) AS v
+"""
+
+SCALER_STATISTICS = f"""
+SELECT trading_symbol, feature, feature_no, count(*) AS row_count, favg(v) AS mean, stddev_pop(v) AS std,
+    if(min(v) = max(v), 1, std) AS scale
+FROM (SELECT trading_symbol, {_ONE_ROW_PER_FEATURE} FROM ({DISTINCT_FEATURES}) WHERE {ALL_FINITE})
+GROUP BY trading_symbol, feature, feature_no
+"""
+
+TRAINING_MATRIX = f"""
+WITH examples AS (
+    SELECT *, row_number() OVER (ORDER BY ts, trading_symbol) <= count(*) OVER () * 4 // 5 AS trains
+    FROM ({TRAINING_SET}) WHERE {ALL_FINITE}
+),
+cells AS (SELECT ts, trading_symbol, trains, "label", {_ONE_ROW_PER_FEATURE} FROM examples),
+scalers AS (
+    SELECT feature_no, favg(v) AS m, if(min(v) = max(v), 1, stddev_pop(v)) AS s, avg("label") AS p
+    FROM cells WHERE trains GROUP BY feature_no
+)
+SELECT ts, trading_symbol, if(trains, 'train', 'test') AS split, "label",
+    any_value(if(trains AND "label" = 1, (1 - p) / p, 1)) AS weight,
+    list((v - coalesce(m, 0)) / coalesce(s, 1) ORDER BY feature_no) AS features
+FROM cells LEFT JOIN scalers USING (feature_no)
+GROUP BY ALL
+"""
+
+TRAINING_SEQUENCES = f"""
+SELECT ts, trading_symbol, "label", min(ts) OVER past AS first_ts, max(ts) OVER past AS last_ts,
+    list(x) OVER past AS sequence
+FROM (SELECT *, {FEATURE_VECTOR} AS x FROM ({TRAINING_SET}))
+WINDOW past AS (PARTITION BY trading_symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER past = 60
+"""
+
+SCORING_SEQUENCES = f"""
+SELECT ts, trading_symbol, instrument_token, len(steps)::INTEGER AS real_steps,
+    list_concat(repeat([repeat([0::DOUBLE], {len(FEATURES)})], 60 - len(steps)), steps) AS sequence
+FROM (
+    SELECT *, list({FEATURE_VECTOR})
+        OVER (PARTITION BY instrument_token ORDER BY ts, trading_symbol ROWS 59 PRECEDING) AS steps
+    FROM ({DISTINCT_FEATURES}) WHERE instrument_token <> 0
+)
+WHERE len(steps) >= 5
+"""

@@ -1,0 +1,96 @@
+"""DuckDB SQL for the intermediate results that many queries build on. Input tables are views under their names."""
+
+from tickloom.schemas import FEATURES
+
+EVENT_TIME = "coalesce(exchange_timestamp, last_trade_time, received_at)"
+FEATURE_LIST = ", ".join(FEATURES)
+ALL_FINITE = " AND ".join(f"isfinite({name})" for name in FEATURES)
+FEATURE_VECTOR = f"list_transform([{FEATURE_LIST}], lambda v: if(isfinite(v), v, 0))"
+
+
+def utc_date(moment: str) -> str:
+    return f"make_timestamp(epoch_us({moment}))::DATE"
+
+
+def period_start(moment: str, seconds: int) -> str:
+    return f"({moment} - to_microseconds(epoch_us({moment}) % {seconds * 1_000_000}))"
+
+
+INSTRUMENT_MASTER = """
+SELECT dump_date, instrument_token, tradingsymbol AS trading_symbol, name, instrument_type, valid_expiry AS expiry,
+    coalesce(lines.expiry, '') <> '' AND valid_expiry IS NULL AS bad_expiry, strike,
+    coalesce(lot_size, 1) AS lot_size, coalesce(tick_size, 0.05) AS tick_size,
+    count(*) OVER (PARTITION BY dump_date, instrument_token) AS listings, listing_id
+FROM (
+    SELECT *, CASE WHEN regexp_full_match(expiry, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND expiry >= '0001'
+        THEN try_cast(expiry AS DATE) END AS valid_expiry
+    FROM instrument_dump
+) lines
+QUALIFY listing_id = max(listing_id) OVER (PARTITION BY dump_date, instrument_token)
+"""
+
+DISTINCT_TICKS = f"""
+SELECT DISTINCT ON (tick_id) * REPLACE (coalesce(instrument_token, 0) AS instrument_token), {EVENT_TIME} AS ts
+FROM feed_ticks
+"""
+
+INSTRUMENT_TICKS = f"""
+SELECT * REPLACE (coalesce(last_price, 0) AS last_price, coalesce(volume, 0) AS volume, coalesce(oi, 0) AS oi)
+FROM ({DISTINCT_TICKS})
+WHERE instrument_token <> 0
+"""
+
+LAST_VERSION = "row_number() OVER (PARTITION BY instrument_token, ts ORDER BY received_at DESC, tick_id DESC) = 1"
+
+SETTLED_TICKS = f"SELECT * FROM ({INSTRUMENT_TICKS}) QUALIFY {LAST_VERSION}"
+
+ARRIVING_TICKS = f"SELECT * REPLACE (received_at AS ts) FROM ({INSTRUMENT_TICKS})"
+
+
+def listed(ticks: str) -> str:
+    return f"""
+    SELECT t.* REPLACE (coalesce(m.trading_symbol, t.trading_symbol, t.instrument_token::VARCHAR) AS trading_symbol),
+        m.listing_id IS NOT NULL AS listed, 'NFO' AS exchange,
+        m.dump_date, m.name, m.instrument_type, m.strike, m.expiry, m.lot_size
+    FROM ({ticks}) t
+    LEFT JOIN ({INSTRUMENT_MASTER}) m
+        ON m.instrument_token = t.instrument_token AND m.dump_date = {utc_date("t.received_at")}
+    """
+
+
+def with_labels(rows: str, horizon: str = "60") -> str:
+    return f"""
+    WITH prices AS (
+        SELECT trading_symbol, ts, arg_min(last_price, instrument_token) AS price FROM stored_ticks GROUP BY ALL
+    ),
+    matched AS (
+        SELECT r.*, p.ts AS next_ts, p.price AS next_price,
+            p.ts <= r.due + INTERVAL 30 SECOND AND isfinite(mid_price) AND mid_price > 0 AS usable
+        FROM (SELECT *, ts + to_seconds({horizon}) AS due FROM ({rows})) r
+        ASOF LEFT JOIN prices p ON r.trading_symbol = p.trading_symbol AND p.ts >= r.due
+    )
+    SELECT * EXCLUDE (due, next_ts, next_price, usable),
+        if(usable, next_ts, NULL) AS future_ts, if(usable, next_price, NULL) AS future_price,
+        (future_price - mid_price) / mid_price AS future_return, (future_return > 0.003)::INTEGER AS "label"
+    FROM matched
+    """
+
+
+def cooled_down(candidates: str, keys: str, order: str) -> str:
+    """The candidates that pass: from each, follow the first later one whose ``ts`` is at least 30 seconds on."""
+    return f"""
+    WITH RECURSIVE numbered AS (
+        SELECT *, dense_rank() OVER (ORDER BY {keys}) AS key_no,
+            row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS place
+        FROM ({candidates})
+    ),
+    passed AS (
+        SELECT key_no, place, ts FROM numbered WHERE place = 1
+        UNION ALL
+        SELECT n.key_no, min(n.place), arg_min(n.ts, n.place)
+        FROM passed p JOIN numbered n
+            ON n.key_no = p.key_no AND n.place > p.place AND n.ts >= p.ts + INTERVAL 30 SECOND
+        GROUP BY n.key_no
+    )
+    SELECT * FROM numbered SEMI JOIN passed USING (key_no, place)
+    """

@@ -1,0 +1,56 @@
+"""Scores and signals, from the saved models or from the score log."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.signals import write_signals
+from tickloom.models.registry import ModelTimeline
+from tickloom.operators.slicing import Slicing
+from tickloom.plans import signals
+from tickloom.plans.features import FEATURE_KEY
+from tickloom.schemas import SEQUENCE, TREE
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.store import Store
+
+_SCORE_COLUMNS = (*FEATURE_KEY, "instrument_token", "model_version", "prob_up", "signal", "confidence")
+
+
+def tree_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest saved tree model's probability and vote for every feature row."""
+    inputs = Inputs(spark, data_dir)
+    trees = ModelTimeline.newest(TREE, inputs.saved_models(TREE))
+    return signals.tree_scores(signals.feature_vectors(inputs.stored_features()), trees).select(*_SCORE_COLUMNS)
+
+
+def sequence_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest saved sequence model's probability and vote for every feature row's last 60 steps."""
+    inputs = Inputs(spark, data_dir)
+    features, networks = inputs.stored_features(), ModelTimeline.newest(SEQUENCE, inputs.saved_models(SEQUENCE))
+    scored = signals.sequence_scores(signals.feature_vectors(features), networks, slicing=Slicing.fit(features))
+    return scored.select(*_SCORE_COLUMNS)
+
+
+def signal_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row's values of the five features that matter most to the newest tree model."""
+    inputs = Inputs(spark, data_dir)
+    snapshot = signals.snapshot_columns(ModelTimeline.newest(TREE, inputs.saved_models(TREE)))
+    return signals.feature_vectors(inputs.stored_features()).withColumns(snapshot).select(*FEATURE_KEY, *snapshot)
+
+
+def signal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals table for the feature history: where the newest models agree, at most one per 30 seconds."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    write_signals(store, inputs.stored_features(), inputs.saved_models(TREE), inputs.saved_models(SEQUENCE))
+    return store.signals.read()
+
+
+def ensemble_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' votes on every logged score, and their joint decision."""
+    decided = signals.with_decisions(Inputs(spark, data_dir).model_scores())
+    votes = [f"{voter}{part}" for voter in ("tree_", "sequence_", "") for part in ("signal", "confidence")]
+    return decided.select("score_id", *votes).distinct()
+
+
+def signal_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged decisions that become signals when each signal silences its instrument for 30 seconds."""
+    scores = Inputs(spark, data_dir).model_scores()
+    return signals.thin_to_signals(scores, slicing=Slicing.fit(scores))

@@ -1,0 +1,70 @@
+"""DuckDB SQL for the results of ``signals`` that need no sequence model."""
+
+from tickloom.queries.preparation_sql import DISTINCT_FEATURES
+from tickloom.queries.shared_sql import FEATURE_VECTOR, cooled_down
+
+DISTINCT_SCORES = "SELECT DISTINCT * FROM model_scores"
+
+
+def _vote(prob: str, pct: str = "65") -> str:
+    return f"CASE WHEN {prob} >= {pct} / 100 THEN 'BUY_CE' WHEN {prob} <= (100 - {pct}) / 100 THEN 'BUY_PE' ELSE 'HOLD' END"
+
+
+def _decisions(scores: str, pct: str) -> str:
+    return f"""
+    SELECT *, {_vote("tree_prob", pct)} AS tree_signal,
+        coalesce(greatest(tree_prob, 1 - tree_prob), 0) AS tree_confidence,
+        {_vote("sequence_prob", pct)} AS sequence_signal,
+        coalesce(if(sequence_signal = 'BUY_PE', 1 - sequence_prob, sequence_prob), 0) AS sequence_confidence,
+        if(sequence_version IS NULL OR tree_signal = sequence_signal, tree_signal, 'HOLD') AS signal,
+        CASE WHEN sequence_version IS NULL THEN tree_confidence
+            WHEN signal <> 'HOLD' THEN (tree_confidence + sequence_confidence) / 2 ELSE 0 END AS confidence
+    FROM ({scores})
+    """
+
+
+def candidates(scores: str = DISTINCT_SCORES, pct: str = "65") -> str:
+    return f"SELECT * FROM ({_decisions(scores, pct)}) WHERE instrument_token <> 0 AND signal <> 'HOLD'"
+
+
+ENSEMBLE_DECISIONS = f"""
+SELECT score_id, tree_signal, tree_confidence, sequence_signal, sequence_confidence, signal, confidence
+FROM ({_decisions(DISTINCT_SCORES, "65")})
+"""
+
+_COUNTED_CANDIDATES = f"SELECT *, count(*) OVER (PARTITION BY instrument_token) AS total FROM ({candidates()})"
+
+COOLED_SIGNALS = f"""
+SELECT instrument_token, ts, score_id, trading_symbol, signal, confidence,
+    if(signal = 'BUY_CE', 'UP', 'DOWN') AS predicted_direction,
+    coalesce(lead(place) OVER (PARTITION BY instrument_token ORDER BY place) - 1, total) - place AS suppressed
+FROM ({cooled_down(_COUNTED_CANDIDATES, "instrument_token", "ts, score_id")})
+"""
+
+TREE_SCORES = f"""
+WITH RECURSIVE model AS (SELECT * FROM tree_models ORDER BY saved_at DESC, version DESC LIMIT 1),
+nodes AS (
+    SELECT tree_no, generate_subscripts(tree, 1) - 1 AS node_no, unnest(tree, recursive := true)
+    FROM (SELECT generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM model)
+),
+inputs AS (
+    SELECT *, row_number() OVER (ORDER BY ts, trading_symbol) AS row_no, {FEATURE_VECTOR} AS x
+    FROM ({DISTINCT_FEATURES})
+),
+scaled AS (
+    SELECT row_no, generate_subscripts(x, 1) - 1 AS feature,
+        (unnest(x) - unnest((SELECT scaler_mean FROM model))) / unnest((SELECT scaler_scale FROM model)) AS z
+    FROM inputs
+),
+visits AS (
+    SELECT row_no, unnest((SELECT generate_series(1, len(trees)) FROM model)) AS tree_no, 0 AS node_no FROM inputs
+    UNION ALL
+    SELECT row_no, tree_no, if(z < threshold, below, above)
+    FROM visits JOIN nodes USING (tree_no, node_no) JOIN scaled USING (row_no, feature)
+),
+margins AS (SELECT row_no, sum(leaf) AS margin FROM visits JOIN nodes USING (tree_no, node_no) GROUP BY row_no)
+SELECT ts, trading_symbol, instrument_token, (SELECT version FROM model) AS model_version,
+    1 / (1 + exp(-margin)) AS prob_up, {_vote("prob_up")} AS signal,
+    coalesce(greatest(prob_up, 1 - prob_up), 0) AS confidence
+FROM inputs LEFT JOIN margins USING (row_no)
+"""

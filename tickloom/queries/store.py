@@ -1,0 +1,78 @@
+"""Batch jobs on the store's tick and feature tables, and scans of them."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import DAY, instant_of, period_start
+from tickloom.jobs.features import backfill_features, update_features
+from tickloom.jobs.store import bootstrap, describe, ingest_message_files, merge_feed
+from tickloom.settings import DEFAULTS
+from tickloom.sources.files import scratch_folder
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.messages import land_messages
+from tickloom.sources.store import Store, recent_rows
+
+_LOOKBACK = timedelta(hours=DEFAULTS.lookback_hours)
+
+
+def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the five tables, load the stored history, create them again as a second start would, and describe them."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    bootstrap(store, inputs.stored_ticks(), inputs.stored_features(), inputs.stored_signals())
+    store.create()
+    return describe(store)
+
+
+def tick_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table after the recorded feed is merged into the stored ticks, as after an outage."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    store.ticks.add_missing_partitions(inputs.stored_ticks())
+    merge_feed(store, inputs.feed_ticks(), inputs.instrument_dump())
+    return store.ticks.read()
+
+
+def message_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table after the feed messages land as text files and are loaded; unreadable ones are quarantined."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    landing = scratch_folder(spark, "messages").path
+    land_messages(inputs.feed_messages(), landing)
+    ingest_message_files(store, landing, inputs.instrument_dump())
+    return store.ticks.read()
+
+
+def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features table, computed from the whole recorded feed by event time."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    backfill_features(store, inputs.feed_ticks(), inputs.instrument_dump())
+    return store.features.read()
+
+
+def feature_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill all but the feed's last day, then apply that day; returns the rows from its earliest tick onwards."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    feed, dump = inputs.feed_ticks(), inputs.instrument_dump()
+    is_new = F.col("received_at") >= instant_of(feed, period_start(F.max("received_at"), DAY))
+    backfill_features(store, feed.where(~is_new), dump)
+    earliest = update_features(store, feed, feed.where(is_new), dump)
+    return store.features.read().where(F.col("ts") >= earliest)
+
+
+def feature_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last four hours of the day-divided features table, in order of time."""
+    features, store = Inputs(spark, data_dir).stored_features(), Store.scratch(spark)
+    store.features.add_missing_partitions(features)
+    now = instant_of(features, F.max("ts"))
+    return features if now is None else recent_rows(store.features, now, _LOOKBACK).orderBy("ts")
+
+
+def tick_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest symbol's prices and open interest from four hours before the last feature row, in order of time."""
+    inputs = Inputs(spark, data_dir)
+    ticks = inputs.stored_ticks().select("ts", "instrument_token", "trading_symbol", "last_price", "open_interest")
+    now = instant_of(inputs.stored_features(), F.max("ts"))
+    busiest = ticks.groupBy("trading_symbol").count().orderBy(F.desc("count"), "trading_symbol").first()
+    if now is None or busiest is None:
+        return ticks.limit(0)
+    return ticks.where((F.col("trading_symbol") == busiest.trading_symbol) & (F.col("ts") > now - _LOOKBACK)).orderBy("ts")

@@ -1,0 +1,100 @@
+"""DuckDB SQL for the results of ``store``."""
+
+from tickloom import schemas
+from tickloom.queries.indicators_sql import with_book_features, with_indicators
+from tickloom.queries.options_sql import with_implied_volatility, with_open_interest
+from tickloom.queries.shared_sql import (
+    DISTINCT_TICKS,
+    EVENT_TIME,
+    FEATURE_LIST,
+    LAST_VERSION,
+    SETTLED_TICKS,
+    listed,
+    utc_date,
+)
+from tickloom.queries.ticks_sql import FLAT_NUMBERS, MESSAGE_ELEMENTS
+
+STORE_SUMMARY = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {schema.names} AS column_names, count(*) AS row_count,
+        count(DISTINCT {utc_date("ts")}) AS day_count
+    FROM {rows}
+    """
+    for table, schema, rows in (
+        ("ticks", schemas.TICK, "stored_ticks"),
+        ("features", schemas.FEATURE_ROW, "stored_features"),
+        ("signals", schemas.SIGNAL, "stored_signals"),
+        ("instruments", schemas.INSTRUMENT, "stored_ticks WHERE false"),
+        ("paper_trades", schemas.PAPER_TRADE, "stored_ticks WHERE false"),
+    )
+)
+
+
+def _tick_table(ticks: str) -> str:
+    return f"""
+    SELECT ts, received_at, instrument_token, trading_symbol, exchange, {FLAT_NUMBERS}
+    FROM ({listed(ticks)})
+    QUALIFY {LAST_VERSION}
+    """
+
+
+FEED_TICK_TABLE = _tick_table(DISTINCT_TICKS)
+
+MERGED_TICK_TABLE = f"""
+WITH incoming AS ({FEED_TICK_TABLE})
+SELECT * FROM incoming
+UNION ALL BY NAME
+SELECT * FROM stored_ticks ANTI JOIN incoming USING (ts, instrument_token)
+"""
+
+_MESSAGE_FIELDS = """{
+    "trading_symbol": "VARCHAR", "last_price": "DOUBLE", "last_quantity": "BIGINT", "average_price": "DOUBLE",
+    "volume": "BIGINT", "buy_quantity": "BIGINT", "sell_quantity": "BIGINT", "change": "DOUBLE",
+    "ohlc": {"open": "DOUBLE", "high": "DOUBLE", "low": "DOUBLE", "close": "DOUBLE"},
+    "oi": "BIGINT", "oi_day_high": "BIGINT", "oi_day_low": "BIGINT",
+    "depth": {"buy": [{"price": "DOUBLE", "quantity": "BIGINT"}], "sell": [{"price": "DOUBLE", "quantity": "BIGINT"}]}
+}"""
+
+MESSAGE_TICK_TABLE = _tick_table(f"""
+SELECT ts, received_at, [message_id, tick_no] AS tick_id, coalesce(instrument_token, 0) AS instrument_token,
+    unnest(from_json(element, '{_MESSAGE_FIELDS}'))
+FROM ({MESSAGE_ELEMENTS})
+""")
+
+
+def feature_rows(ticks: str) -> str:
+    return f"""
+    WITH all_ticks AS ({listed(ticks)})
+    SELECT tick_id, ts, instrument_token, trading_symbol, {FEATURE_LIST}
+    FROM (
+        SELECT t.*, coalesce(v.iv_approx, 0) AS iv_approx, coalesce(v.atm_distance_pct, 0) AS atm_distance_pct,
+            coalesce(p.pcr_oi, 1) AS pcr_oi
+        FROM ({with_book_features(with_indicators("FROM all_ticks"))}) t
+        LEFT JOIN ({with_implied_volatility("FROM all_ticks")}) v USING (tick_id)
+        LEFT JOIN ({with_open_interest("FROM all_ticks")}) p USING (tick_id)
+    )
+    WHERE last_price > 0 AND history_size >= 5
+    """
+
+
+BACKFILLED_FEATURES = f"SELECT * EXCLUDE (tick_id) FROM ({feature_rows(SETTLED_TICKS)})"
+
+FEATURES_FROM_LAST_DAYS_FIRST_TICK = f"""
+SELECT * FROM ({BACKFILLED_FEATURES})
+WHERE ts >= (
+    SELECT min({EVENT_TIME}) FROM feed_ticks
+    WHERE instrument_token <> 0 AND {utc_date("received_at")} = (SELECT {utc_date("max(received_at)")} FROM feed_ticks)
+)
+"""
+
+_WITHIN_LOOKBACK = "ts > (SELECT max(ts) FROM stored_features) - INTERVAL 4 HOUR"
+
+RECENT_FEATURES = f"SELECT * FROM stored_features WHERE {_WITHIN_LOOKBACK} ORDER BY ts"
+
+RECENT_TICKS_OF_BUSIEST_SYMBOL = f"""
+SELECT ts, instrument_token, trading_symbol, last_price, open_interest
+FROM stored_ticks
+WHERE {_WITHIN_LOOKBACK}
+    AND trading_symbol = (SELECT trading_symbol FROM stored_ticks GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+ORDER BY ts
+"""

@@ -1,0 +1,110 @@
+"""The streaming jobs, run to the end of a replay of the recorded tables. Each returns its final table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.models.registry import Registry
+from tickloom.plans.features import FEATURE_KEY
+from tickloom.plans.monitoring import ingest_rates
+from tickloom.plans.ticks import ARRIVAL_ORDER, BOOKLESS_COLUMNS
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.store import Store
+from tickloom.streaming import features, labels, signals, ticks
+from tickloom.streaming.feeds import FileFeed, replay
+from tickloom.streaming.live import live_stream
+from tickloom.threads import side_by_side
+
+
+def _feed(inputs: Inputs, columns: Sequence[str] = ("*",)) -> FileFeed:
+    return replay(inputs.feed_ticks().select(*columns), ARRIVAL_ORDER)
+
+
+def tick_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table after every tick of the feed is named, flattened and upserted, the last arrival winning."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    ticks.ingest_stream(store, _feed(inputs).stream(), inputs.instrument_dump).drain()
+    return store.ticks.read()
+
+
+def latest_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's newest price and best bid and ask, which late ticks never set back."""
+    store, feed = Store.scratch(spark), _feed(Inputs(spark, data_dir), [*BOOKLESS_COLUMNS, "depth"])
+    ticks.quote_stream(store, feed.stream()).drain()
+    return ticks.quote_table(store).read()
+
+
+def ingest_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks received every 30 seconds, with the running total and the rates."""
+    store = Store.scratch(spark)
+    ticks.ingest_stats_stream(store, _feed(Inputs(spark, data_dir), ARRIVAL_ORDER)).drain()
+    return ingest_rates(ticks.interval_table(store).read())
+
+
+def feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live engine's features table: 21 features for each tick, from that tick and earlier arrivals."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    feed = _feed(inputs, [*BOOKLESS_COLUMNS, "depth", "buy_quantity", "sell_quantity"])
+    features.feature_stream(store, feed.stream(), inputs.instrument_dump).drain()
+    return store.live_features.read()
+
+
+def put_call_ratio_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Its underlying's put/call ratio of open interest at the arrival of every listed tick."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    features.put_call_stream(store, _feed(inputs, BOOKLESS_COLUMNS).stream(), inputs.instrument_dump).drain()
+    return features.put_call_table(store).read()
+
+
+def spot_asof_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every option tick with the last index price that had arrived before it."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    features.spot_stream(store, _feed(inputs, BOOKLESS_COLUMNS).stream(), inputs.instrument_dump).drain()
+    return features.spot_table(store).read()
+
+
+def late_tick_indicator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling indicators by event time, over the ticks that arrived within ten seconds of it."""
+    store, feed = Store.scratch(spark), _feed(Inputs(spark, data_dir), BOOKLESS_COLUMNS)
+    features.indicator_stream(store, feed.stream()).drain(close=True)
+    return features.indicator_table(store).read()
+
+
+def forward_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the stored feature rows, each written once the ticks of the next 90 seconds are in."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    feature_feed, tick_feed = side_by_side(
+        spark,
+        lambda: replay(inputs.stored_features().select(*labels.FEATURE_COLUMNS), ["ts"]),
+        lambda: replay(inputs.stored_ticks().select(*labels.TICK_COLUMNS), ["ts"]),
+    )
+    labels.label_stream(store, feature_feed.stream(), tick_feed.stream()).drain(close=True)
+    return labels.label_table(store).read()
+
+
+def signal_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged decisions that pass the 30-second cooldown in the order they are logged."""
+    store, scores = Store.scratch(spark), replay(Inputs(spark, data_dir).model_scores(), signals.LOG_ORDER)
+    signals.cooldown_stream(store, scores.stream()).drain()
+    return signals.trial_signal_table(store).read()
+
+
+def signal_stream_hot_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals of the stored feature rows, each model taking over from the moment it was saved."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    signals.signal_stream(store, replay(inputs.stored_features(), FEATURE_KEY).stream(), inputs.saved_models).drain()
+    return store.signals.read()
+
+
+def live_ticks_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals of a live run with the saved models, which also stores the universe, the ticks and the features."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    live_stream(store, _feed(inputs).stream(), inputs).drain(close=True)
+    return store.signals.read()
+
+
+def live_run_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals of a live run that retrains both models every half hour on its own last four hours."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    live_stream(store, _feed(inputs).stream(), inputs, retrain_into=Registry.scratch(spark)).drain(close=True)
+    return store.signals.read()

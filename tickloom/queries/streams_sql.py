@@ -1,0 +1,58 @@
+"""DuckDB SQL for the final tables of ``streams``, computed from the whole input at once."""
+
+from tickloom.queries.indicators_sql import with_indicators
+from tickloom.queries.options_sql import with_moneyness, with_open_interest
+from tickloom.queries.preparation_sql import TRAINING_SET
+from tickloom.queries.shared_sql import (
+    ARRIVING_TICKS,
+    INSTRUMENT_TICKS,
+    LAST_VERSION,
+    cooled_down,
+    listed,
+    period_start,
+)
+from tickloom.queries.signals_sql import candidates
+from tickloom.queries.store_sql import feature_rows
+
+LATEST_QUOTES = f"""
+SELECT instrument_token, ts, tick_id, last_price, volume, coalesce(depth.buy[1].price, 0) AS bid1_price,
+    coalesce(depth.sell[1].price, 0) AS ask1_price
+FROM ({INSTRUMENT_TICKS})
+QUALIFY row_number() OVER (PARTITION BY instrument_token ORDER BY ts DESC, received_at DESC, tick_id DESC) = 1
+"""
+
+INGEST_RATES = f"""
+SELECT window_start, ticks, ticks / 30 AS ticks_per_second, sum(ticks) OVER (ORDER BY window_start)::BIGINT AS total_ticks,
+    total_ticks / (epoch(window_start) + 30 - epoch(min(window_start) OVER ())) AS overall_rate, last_received_at
+FROM (
+    SELECT {period_start("received_at", 30)} AS window_start, count(*) AS ticks, max(received_at) AS last_received_at
+    FROM feed_ticks GROUP BY ALL
+)
+"""
+
+LIVE_FEATURES = feature_rows(ARRIVING_TICKS)
+
+LIVE_PUT_CALL_RATIO = f"""
+SELECT tick_id, received_at, name, put_oi, call_oi, pcr_oi FROM ({with_open_interest(listed(ARRIVING_TICKS))})
+"""
+
+LIVE_OPTION_SPOTS = f"""
+SELECT tick_id, received_at, instrument_token, name, strike, spot, spot_tick_id
+FROM ({with_moneyness(listed(ARRIVING_TICKS))})
+"""
+
+_PUNCTUAL_TICKS = f"""
+SELECT * FROM ({INSTRUMENT_TICKS}) WHERE received_at <= ts + INTERVAL 10 SECOND QUALIFY {LAST_VERSION}
+"""
+
+PUNCTUAL_INDICATORS = f"""
+SELECT instrument_token, ts, last_price, price_change_30s, high_30s, low_30s, rsi_14, bb_width
+FROM ({with_indicators(_PUNCTUAL_TICKS)})
+"""
+
+FORWARD_LABELS = f"""SELECT ts, trading_symbol, mid_price, future_ts, future_price, "label" FROM ({TRAINING_SET})"""
+
+SIGNALS_IN_LOG_ORDER = f"""
+SELECT instrument_token, ts, score_id, trading_symbol, signal, confidence
+FROM ({cooled_down(candidates(), "instrument_token", "logged_at, score_id")})
+"""

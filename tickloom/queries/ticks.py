@@ -1,0 +1,56 @@
+"""The raw feed: flattening, versions, listings and the JSON messages."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.instruments import with_listing
+from tickloom.plans.ticks import flatten, history_buffers, settled_ticks, tick_versions, with_tick_key
+from tickloom.settings import DEFAULTS
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.messages import message_ticks, validate_messages, with_parsed_ticks
+
+
+def tick_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct tick, corrected versions included, in plain columns with five book levels a side."""
+    return flatten(with_tick_key(Inputs(spark, data_dir).feed_ticks()), ["tick_id"]).dropDuplicates(["tick_id"])
+
+
+def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last version of each instrument's tick at each event time, and how many versions and deliveries it had."""
+    return tick_versions(Inputs(spark, data_dir).feed_ticks())
+
+
+def tick_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct tick's symbol, underlying, type, strike, expiry and lot size, as listed on the day it arrived."""
+    inputs = Inputs(spark, data_dir)
+    feed = inputs.feed_ticks()
+    ticks = with_tick_key(feed).select("tick_id", "instrument_token", "ts", "received_at", "trading_symbol").distinct()
+    return with_listing(ticks, inputs.instrument_dump(), Slicing.fit(feed, "received_at")).select(
+        "tick_id",
+        "instrument_token",
+        "listed",
+        "trading_symbol",
+        F.lit(DEFAULTS.exchange).alias("exchange"),
+        "name",
+        "instrument_type",
+        "strike",
+        "expiry",
+        "lot_size",
+    )
+
+
+def tick_buffer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 600 ticks of every instrument: the history that a restarted feature engine needs."""
+    return history_buffers(settled_ticks(Inputs(spark, data_dir).feed_ticks()))
+
+
+def epoch_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event time of every tick in the JSON messages, from epoch seconds, epoch nanoseconds or its arrival."""
+    ticks = message_ticks(with_parsed_ticks(Inputs(spark, data_dir).feed_messages()))
+    return ticks.select("message_id", "tick_no", "instrument_token", "ts", "time_source", "time_unit").distinct()
+
+
+def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feed message can be read, and how many of its ticks the feature engine would skip."""
+    return validate_messages(Inputs(spark, data_dir).feed_messages())

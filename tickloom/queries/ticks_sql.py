@@ -1,0 +1,86 @@
+"""DuckDB SQL for the results of ``ticks``."""
+
+from tickloom.queries.shared_sql import DISTINCT_TICKS, EVENT_TIME, SETTLED_TICKS, listed
+
+_BOOK = ", ".join(
+    f"coalesce(depth.{side}[{level}].price, 0) AS {prefix}{level}_price, "
+    f"coalesce(depth.{side}[{level}].quantity, 0) AS {prefix}{level}_qty"
+    for prefix, side in (("bid", "buy"), ("ask", "sell"))
+    for level in range(1, 6)
+)
+
+FLAT_NUMBERS = f"""
+coalesce(last_price, 0) AS last_price, coalesce(last_quantity, 0) AS last_quantity,
+coalesce(average_price, 0) AS average_price, coalesce(volume, 0) AS volume,
+coalesce(buy_quantity, 0) AS buy_quantity, coalesce(sell_quantity, 0) AS sell_quantity,
+coalesce(ohlc.open, 0) AS open, coalesce(ohlc.high, 0) AS high, coalesce(ohlc.low, 0) AS low,
+coalesce(ohlc.close, 0) AS close, coalesce(change, 0) AS change, coalesce(oi, 0) AS open_interest,
+coalesce(oi_day_high, 0) AS oi_day_high, coalesce(oi_day_low, 0) AS oi_day_low, {_BOOK}
+"""
+
+FLAT_TICKS = f"SELECT tick_id, ts, received_at, instrument_token, {FLAT_NUMBERS} FROM ({DISTINCT_TICKS})"
+
+TICK_VERSIONS = f"""
+SELECT instrument_token, ts, tick_id, received_at, last_price, volume, oi,
+    first_value(last_price) OVER (same_key ORDER BY received_at, tick_id) AS first_price,
+    count(DISTINCT tick_id) OVER same_key AS versions, count(*) OVER same_key AS deliveries
+FROM (SELECT * REPLACE (coalesce(instrument_token, 0) AS instrument_token), {EVENT_TIME} AS ts FROM feed_ticks)
+WINDOW same_key AS (PARTITION BY instrument_token, ts)
+QUALIFY row_number() OVER (same_key ORDER BY received_at DESC, tick_id DESC) = 1
+"""
+
+ENRICHED_TICKS = f"""
+SELECT tick_id, instrument_token, listed, trading_symbol, exchange, name, instrument_type, strike, expiry, lot_size
+FROM ({listed(DISTINCT_TICKS)})
+"""
+
+HISTORY_BUFFERS = f"""
+SELECT instrument_token, ts, row_number() OVER (buffer ORDER BY ts)::INTEGER AS slot,
+    (count(*) OVER buffer)::INTEGER AS buffer_size, last_price, volume, oi,
+    ts >= max(ts) OVER buffer - INTERVAL 30 SECOND AS within_30s
+FROM (
+    SELECT * FROM ({SETTLED_TICKS}) QUALIFY row_number() OVER (PARTITION BY instrument_token ORDER BY ts DESC) <= 600
+)
+WINDOW buffer AS (PARTITION BY instrument_token)
+"""
+
+_PARSED_MESSAGES = """
+SELECT message_id, received_at, count(*) AS deliveries,
+    CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'ARRAY' THEN json_extract(payload, '$[*]') END END
+        AS elements
+FROM feed_messages
+GROUP BY message_id, received_at, payload
+"""
+
+MESSAGE_ELEMENTS = f"""
+WITH elements AS (
+    SELECT message_id, received_at, generate_subscripts(elements, 1)::INTEGER AS tick_no, unnest(elements) AS element
+    FROM ({_PARSED_MESSAGES})
+),
+timed AS (
+    SELECT *, nullif((element ->> 'exchange_timestamp')::DECIMAL(31, 9), 0) AS at_exchange,
+        coalesce(at_exchange, nullif((element ->> 'last_trade_time')::DECIMAL(31, 9), 0)) AS epoch_number
+    FROM elements
+)
+SELECT message_id, tick_no, (element ->> 'instrument_token')::BIGINT AS instrument_token,
+    coalesce(make_timestamptz(CASE WHEN epoch_number < 1000000000000 THEN floor(epoch_number * 1000000)::BIGINT
+        ELSE (floor(epoch_number)::HUGEINT // 1000)::BIGINT END), received_at) AS ts,
+    CASE WHEN at_exchange IS NOT NULL THEN 'exchange_timestamp' WHEN epoch_number IS NOT NULL THEN 'last_trade_time'
+        ELSE 'received_at' END AS time_source,
+    CASE WHEN epoch_number < 1000000000000 THEN 'seconds' WHEN epoch_number IS NOT NULL THEN 'nanoseconds' END
+        AS time_unit,
+    received_at, element
+FROM timed
+"""
+
+MESSAGE_EVENT_TIMES = f"SELECT * EXCLUDE (received_at, element) FROM ({MESSAGE_ELEMENTS})"
+
+MESSAGE_VALIDATION = f"""
+SELECT message_id, deliveries,
+    CASE WHEN elements IS NULL THEN 'unreadable' WHEN len(elements) = 0 THEN 'empty' ELSE 'ok' END AS status,
+    coalesce(len(elements), 0) AS ticks,
+    coalesce(len(list_filter(elements, lambda e: coalesce((e ->> 'instrument_token')::BIGINT, 0) = 0)), 0)
+        AS without_token,
+    coalesce(len(list_filter(elements, lambda e: coalesce((e ->> 'last_price')::DOUBLE, 0) <= 0)), 0) AS without_price
+FROM ({_PARSED_MESSAGES})
+"""

@@ -1,0 +1,64 @@
+"""Training runs on the stored feature history. Each saves its models and its run log to a scratch registry."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import instant_of, to_datetime
+from tickloom.jobs.training import feature_importance, retrain_symbols, train_sequence_model, train_tree_model, walk_forward
+from tickloom.models.registry import ModelTimeline, Registry
+from tickloom.models.scoring import tree_probability
+from tickloom.plans.features import FEATURE_KEY
+from tickloom.plans.signals import feature_vectors, tree_scores
+from tickloom.schemas import TREE
+from tickloom.sources.inputs import Inputs
+
+
+def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Registry]:
+    inputs = Inputs(spark, data_dir)
+    return inputs.stored_features(), inputs.stored_ticks(), Registry.scratch(spark)
+
+
+def tree_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted-tree model; returns the latest fifth of the rows, held out, with its probabilities."""
+    return train_tree_model(*_history(spark, data_dir)).held_out.select(*FEATURE_KEY, "label", "prob_up")
+
+
+def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sequence model; returns the latest fifth of the windows, held out, with its probabilities."""
+    return train_sequence_model(*_history(spark, data_dir)).held_out.select(*FEATURE_KEY, "label", "prob_up")
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by their share of the gain in a freshly trained tree model."""
+    return feature_importance(train_tree_model(*_history(spark, data_dir))).drop("scope")
+
+
+def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row scored by a tree model as trained, and by the same model loaded from the registry's folder."""
+    features, ticks, registry = _history(spark, data_dir)
+    trained = ModelTimeline.newest(TREE, train_tree_model(features, ticks, registry).models)
+    reloaded = ModelTimeline.newest(TREE, Registry(spark, registry.root.path).models(TREE))
+    scored = tree_scores(feature_vectors(features).withColumn("prob_before", tree_probability(trained)), reloaded)
+    learned = F.col("model_version").isNotNull().alias("learned")
+    return scored.select(*FEATURE_KEY, learned, "prob_before", "prob_up", "signal", "confidence")
+
+
+def retrain_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models for every symbol on its last four hours; one row per attempt, with its AUC or its error."""
+    features, ticks, registry = _history(spark, data_dir)
+    now = instant_of(features, F.max("ts")) or to_datetime(0)
+    return retrain_symbols(features, ticks, registry, now).select(
+        F.col("scope").alias("trading_symbol"),
+        "model_kind",
+        "status",
+        "usable_rows",
+        "train_rows",
+        "test_rows",
+        F.col("metrics")["auc"].alias("auc"),
+        "error",
+    )
+
+
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row scored by the newest half-hourly tree model that could have existed at its time."""
+    return walk_forward(*_history(spark, data_dir))

@@ -1,0 +1,71 @@
+"""The instrument master and each day's option universe."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.functions.time import event_time, utc_date
+from tickloom.jobs.store import refresh_universe
+from tickloom.operators.slicing import Slicing
+from tickloom.plans import universe
+from tickloom.plans.instruments import instrument_master
+from tickloom.plans.ticks import listed_ticks
+from tickloom.settings import DEFAULTS
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.store import Store
+
+
+def _universe(inputs: Inputs) -> DataFrame:
+    return universe.option_universe(inputs.instrument_dump(), inputs.index_quotes())
+
+
+def instrument_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker's dumps as a typed master, with corrections applied and bad expiries made null."""
+    return instrument_master(Inputs(spark, data_dir).instrument_dump()).drop("listing_id")
+
+
+def upcoming_expiries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two nearest option expiries of every underlying on each day, with their ladders of strikes."""
+    return universe.strike_ladders(universe.live_options(Inputs(spark, data_dir).instrument_dump()), DEFAULTS.expiries)
+
+
+def universe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's option universe, ten strikes either side of the money on two expiries, and read it back."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    refresh_universe(store, inputs.instrument_dump(), inputs.index_quotes())
+    return store.instruments.read().select(utc_date("ts").alias("dump_date"), "*").drop("ts")
+
+
+def atm_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each underlying's at-the-money call and put of the nearest expiry, on every day."""
+    inputs = Inputs(spark, data_dir)
+    return universe.atm_pairs(inputs.instrument_dump(), inputs.index_quotes())
+
+
+def atm_strike_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every index tick that opens a day or moves the at-the-money strike."""
+    inputs = Inputs(spark, data_dir)
+    feed, dump = inputs.feed_ticks(), inputs.instrument_dump()
+    slicing = Slicing.fit(feed, event_time())
+    return universe.atm_strike_changes(listed_ticks(feed, dump, slicing), dump, slicing)
+
+
+def subscription_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens to subscribe to on each day: the option universe and the quoted indices."""
+    inputs = Inputs(spark, data_dir)
+    return universe.subscription_set(_universe(inputs), inputs.index_quotes())
+
+
+def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The options to subscribe to and to drop at each daily refresh."""
+    inputs = Inputs(spark, data_dir)
+    return universe.subscription_changes(_universe(inputs), inputs.instrument_dump())
+
+
+def universe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of subscribed options and expiries of every listed underlying on each day, zeros included."""
+    inputs = Inputs(spark, data_dir)
+    return universe.universe_counts(_universe(inputs), inputs.instrument_dump())
+
+
+def retrain_symbol_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four options of each day's universe: the default list for scheduled retraining."""
+    return universe.default_training_symbols(_universe(Inputs(spark, data_dir)))

@@ -1,0 +1,98 @@
+"""DuckDB SQL for the results of ``universe``."""
+
+from tickloom.queries.shared_sql import INSTRUMENT_MASTER, SETTLED_TICKS, listed, utc_date
+
+TYPED_MASTER = f"SELECT * EXCLUDE (listing_id) FROM ({INSTRUMENT_MASTER})"
+
+_OPTIONS = f"""
+WITH spots AS (
+    SELECT {utc_date("quoted_at")} AS dump_date, name, last(last_price ORDER BY quoted_at, quote_id) AS spot
+    FROM index_quotes WHERE last_price IS NOT NULL GROUP BY ALL
+)
+SELECT *, dense_rank() OVER (PARTITION BY dump_date, name ORDER BY expiry)::INTEGER AS expiry_rank,
+    dense_rank() OVER (PARTITION BY dump_date, name, expiry ORDER BY strike) - 1 AS rung
+FROM ({INSTRUMENT_MASTER}) LEFT JOIN spots USING (dump_date, name)
+WHERE instrument_type IN ('CE', 'PE') AND name IS NOT NULL AND strike IS NOT NULL AND expiry >= dump_date
+"""
+
+_CHOSEN = f"""
+SELECT * FROM ({_OPTIONS})
+WHERE expiry_rank <= 2
+WINDOW ladder AS (PARTITION BY dump_date, name, expiry)
+QUALIFY 10 >= abs(rung - if(
+    spot <> 0, first_value(rung) OVER (ladder ORDER BY abs(strike - spot), strike), (max(rung) OVER ladder + 1) // 2
+))
+"""
+
+UPCOMING_EXPIRIES = f"""
+SELECT dump_date, name, expiry_rank, expiry, (expiry - dump_date)::INTEGER AS days_to_expiry,
+    list(DISTINCT strike ORDER BY strike) AS strikes, count(*) AS options
+FROM ({_OPTIONS}) WHERE expiry_rank <= 2 GROUP BY ALL
+"""
+
+OPTION_UNIVERSE = f"""
+SELECT dump_date, instrument_token, trading_symbol, name, expiry, strike, instrument_type, 'NFO' AS exchange, lot_size,
+    tick_size
+FROM ({_CHOSEN})
+"""
+
+ATM_PAIRS = f"""
+WITH nearest AS (
+    SELECT *, first_value(if(spot IS NULL, NULL, strike))
+        OVER (PARTITION BY dump_date, name ORDER BY abs(strike - spot), strike) AS atm_strike
+    FROM ({_OPTIONS}) WHERE expiry_rank = 1
+)
+SELECT dump_date, name, expiry, spot, atm_strike,
+    arg_min(instrument_token, listing_id) FILTER (strike = atm_strike AND instrument_type = 'CE') AS ce_token,
+    arg_min(instrument_token, listing_id) FILTER (strike = atm_strike AND instrument_type = 'PE') AS pe_token
+FROM nearest GROUP BY ALL
+"""
+
+ATM_STRIKE_CHANGES = f"""
+WITH struck AS (
+    SELECT t.instrument_token, ts, tick_id, dump_date, name, last_price AS spot,
+        first(o.strike ORDER BY abs(o.strike - last_price), o.strike) AS atm_strike
+    FROM ({listed(SETTLED_TICKS)}) t JOIN ({_OPTIONS}) o USING (dump_date, name)
+    WHERE t.instrument_type = 'INDEX' AND last_price > 0 AND expiry_rank = 1
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (tick_id), lag(atm_strike) OVER (PARTITION BY dump_date, name ORDER BY ts, tick_id) AS previous_strike
+FROM struck
+QUALIFY previous_strike IS DISTINCT FROM atm_strike
+"""
+
+SUBSCRIPTION_SET = f"""
+SELECT trade_date, instrument_token, o.present IS NOT NULL AS is_option, i.present IS NOT NULL AS is_index
+FROM (SELECT dump_date AS trade_date, instrument_token, true AS present FROM ({_CHOSEN})) o
+FULL JOIN (SELECT DISTINCT {utc_date("quoted_at")} AS trade_date, instrument_token, true AS present FROM index_quotes) i
+    USING (trade_date, instrument_token)
+"""
+
+SUBSCRIPTION_CHANGES = f"""
+WITH today AS (SELECT dump_date, instrument_token, trading_symbol FROM ({_CHOSEN})),
+calendar AS (
+    SELECT dump_date, lag(dump_date) OVER (ORDER BY dump_date) AS previous_date
+    FROM (SELECT DISTINCT dump_date FROM instrument_dump)
+),
+day_before AS (
+    SELECT c.dump_date, instrument_token, trading_symbol FROM calendar c JOIN today t ON t.dump_date = c.previous_date
+)
+SELECT *, 'subscribe' AS action FROM (FROM today EXCEPT FROM day_before)
+UNION ALL
+SELECT *, 'unsubscribe' FROM (FROM day_before EXCEPT FROM today)
+"""
+
+UNIVERSE_COUNTS = f"""
+SELECT dump_date, name, count(instrument_token) AS option_tokens, count(*) FILTER (instrument_type = 'CE') AS calls,
+    count(*) FILTER (instrument_type = 'PE') AS puts, count(DISTINCT expiry) AS expiries
+FROM (SELECT DISTINCT dump_date, name FROM ({INSTRUMENT_MASTER}) WHERE name IS NOT NULL)
+LEFT JOIN ({_CHOSEN}) USING (dump_date, name)
+GROUP BY ALL
+"""
+
+DEFAULT_TRAINING_SYMBOLS = f"""
+SELECT dump_date, row_number() OVER (PARTITION BY dump_date ORDER BY name, expiry, listing_id)::INTEGER AS choice_no,
+    instrument_token, trading_symbol, instrument_type
+FROM ({_CHOSEN})
+QUALIFY choice_no <= 4
+"""

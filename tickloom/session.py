@@ -1,0 +1,17 @@
+"""The Spark session that the command line uses. The library itself works with any session."""
+
+from pyspark.sql import SparkSession
+
+
+def build_session(name: str = "tickloom", options: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings that suit these jobs; master and resources are left to ``spark-submit``."""
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        # Unlike Spark's default encoding, this one has row-group statistics, so time filters skip data.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Every micro-batch repeats the same few hundred generated classes; the default cache holds a hundred.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        # Recording the Python call site of each expression multiplies the time it takes to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.appName(name).config(map=defaults | (options or {})).getOrCreate()

@@ -1,0 +1,110 @@
+"""Paths on whatever file system the session can reach, and scratch space in the cluster's shared folder."""
+
+import json
+import tempfile
+import uuid
+from functools import cached_property
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Location:
+    """A file or folder, reached through Hadoop's file system API. It cannot remove anything."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.tail(1)
+
+    def tail(self, parts: int) -> str:
+        return "/".join(self.path.split("/")[-parts:])
+
+    @cached_property
+    def _path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> Any:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def glob(self, pattern: str) -> list["Location"]:
+        """What matches ``pattern`` below this folder, in order of path."""
+        found = self._fs.globStatus((self / pattern)._path) or []
+        return [Location(self.spark, path) for path in sorted(status.getPath().toString() for status in found)]
+
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Make a folder with a name of its own below this one."""
+        folder = OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+        folder._fs.mkdirs(folder._path)
+        return folder
+
+    def move_to(self, target: "Location") -> None:
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path, epoch_millis, -1)
+        if self._fs.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"The file system of {self.path} does not let modification times be set")
+
+    def read_json(self) -> Any:
+        stream = self._fs.open(self._path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, content: Any) -> None:
+        """Create this file. Readers see all of it or nothing."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+
+class OwnFolder(Location):
+    """A folder that this run made with ``Location.new_folder``, and may therefore remove."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
+        root = context.getCheckpointDir()
+    folder = Location(spark, root).new_folder(f"tickloom-{purpose}")
+    folder.remove_at_exit()
+    return folder
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table.
+
+    Unlike a cache the table survives the loss of executors, and Spark knows its size when it chooses a join.
+    """
+    path = scratch_folder(rows.sparkSession, "rows").path
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

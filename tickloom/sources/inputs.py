@@ -1,0 +1,82 @@
+"""A folder of input tables, read with declared schemas."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tickloom import schemas
+from tickloom.sources.files import Location
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``rows``, unless a column is missing."""
+    present = set(rows.columns)
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"The input lacks these columns: {', '.join(missing)}")
+    return rows
+
+
+def small_frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A few rows as a frame whose size the optimiser knows. Columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return small_frame(spark, [], schema)
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Each table is the Parquet file or folder ``<folder>/<table>.parquet``. Every call lists its files afresh."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def feed_ticks(self) -> DataFrame:
+        """Nested ticks as the market feed delivered them: repeated, late and corrected ones included."""
+        return self._read("feed_ticks", schemas.FEED_TICK)
+
+    def feed_messages(self) -> DataFrame:
+        """Text messages, each meant to hold a JSON array of ticks."""
+        return self._read("feed_messages", schemas.FEED_MESSAGE)
+
+    def instrument_dump(self) -> DataFrame:
+        """The broker's daily lists of instruments. A later line corrects an earlier one."""
+        return self._read("instrument_dump", schemas.INSTRUMENT_DUMP)
+
+    def index_quotes(self) -> DataFrame:
+        """Index prices asked of the broker on each connect."""
+        return self._read("index_quotes", schemas.INDEX_QUOTE)
+
+    def stored_ticks(self) -> DataFrame:
+        """Flat ticks of earlier days, one per instrument and event time."""
+        return self._read("stored_ticks", schemas.TICK)
+
+    def stored_features(self) -> DataFrame:
+        """Feature rows of earlier days. The files are checked, since a missing feature would be read as nulls."""
+        require_columns(self.spark.read.parquet(self.path("stored_features")), schemas.FEATURE_ROW.names)
+        return self._read("stored_features", schemas.FEATURE_ROW)
+
+    def stored_signals(self) -> DataFrame:
+        """Signals that were sent on earlier days."""
+        return self._read("stored_signals", schemas.SIGNAL)
+
+    def model_scores(self) -> DataFrame:
+        """Raw probabilities that trial models logged."""
+        return self._read("model_scores", schemas.MODEL_SCORE)
+
+    def saved_models(self, kind: str) -> DataFrame:
+        """The saved ``tree`` or ``sequence`` models; none if their table is absent."""
+        table, schema = f"{kind}_models", schemas.SAVED_MODELS[kind]
+        present = Location(self.spark, self.path(table)).exists()
+        return self._read(table, schema) if present else no_rows(self.spark, schema)

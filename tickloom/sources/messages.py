@@ -1,0 +1,84 @@
+"""The second feed: text messages that each hold a JSON array of ticks, and the files they land in."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DecimalType
+
+from tickloom import schemas
+from tickloom.functions.numbers import or_zero
+from tickloom.functions.time import epoch_to_timestamp, epoch_unit
+from tickloom.schemas import STRING, record
+
+_TICKS = ArrayType(schemas.nested_tick(DecimalType(38, 18)))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def land_messages(messages: DataFrame, folder: str) -> None:
+    """Add ``messages`` to a landing folder as text files with one JSON line each."""
+    messages.select(schemas.FEED_MESSAGE.names).write.mode("append").options(**_LINE_FORMAT).json(folder)
+
+
+def read_landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages in a landing folder. A damaged line has no ``received_at``, and its text as the payload."""
+    reader = spark.read.schema(record(schemas.FEED_MESSAGE, damaged_line=STRING))
+    lines = reader.options(columnNameOfCorruptRecord="damaged_line", **_LINE_FORMAT).json(folder)
+    return lines.select(
+        "message_id",
+        F.when(F.col("damaged_line").isNull(), F.col("received_at")).alias("received_at"),
+        F.coalesce("damaged_line", "payload").alias("payload"),
+    )
+
+
+def with_parsed_ticks(messages: DataFrame) -> DataFrame:
+    """Add ``ticks``, the elements of the payload; null unless the whole payload is one JSON array.
+
+    Spark would accept a lone object in place of an array, and ignore text after the closing bracket. Parsing the
+    payload as a field that is followed by another rules out both.
+    """
+    framed = F.concat(F.lit('{"ticks":'), "payload", F.lit(',"complete":true}'))
+    parsed = F.from_json(framed, record(ticks=_TICKS, complete=BooleanType()), _STRICT_JSON)
+    readable = F.col("complete") & F.col("received_at").isNotNull()
+    # Behind a generator the payload is parsed once, however many filters and columns refer to the result.
+    opened = messages.select("*", F.inline_outer(F.array(parsed)))
+    return opened.withColumn("ticks", F.when(readable, F.col("ticks"))).drop("complete")
+
+
+def message_ticks(parsed: DataFrame) -> DataFrame:
+    """One nested tick per array element, numbered in ``tick_no``, with its event time and where that came from."""
+    sources = {name: F.nullif(F.col(name), F.lit(0)) for name in ("exchange_timestamp", "last_trade_time")}
+    epoch = F.coalesce(*sources.values())
+    source = F.coalesce(*(F.when(time.isNotNull(), name) for name, time in sources.items()), F.lit("received_at"))
+    return (
+        parsed.select("message_id", "received_at", F.posexplode("ticks").alias("position", "tick"))
+        .select("message_id", "received_at", (F.col("position") + 1).alias("tick_no"), "tick.*")
+        .withColumns(
+            {
+                "ts": F.coalesce(epoch_to_timestamp(epoch), "received_at"),
+                "time_source": source,
+                "time_unit": epoch_unit(epoch),
+            }
+        )
+    )
+
+
+def unreadable_messages(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("ticks").isNull()).select(schemas.FEED_MESSAGE.names).distinct()
+
+
+def validate_messages(messages: DataFrame) -> DataFrame:
+    """Per message: how often it came, whether it can be read, and how many ticks lack a token or a price."""
+    ticks = F.col("ticks")
+    status = F.when(ticks.isNull(), "unreadable").when(F.size(ticks) == 0, "empty").otherwise("ok")
+    counted = {
+        "ticks": ticks,
+        "without_token": F.filter(ticks, lambda tick: or_zero(tick["instrument_token"]) == 0),
+        "without_price": F.filter(ticks, lambda tick: or_zero(tick["last_price"]) <= 0),
+    }
+    findings = with_parsed_ticks(messages).select(
+        "message_id",
+        status.alias("status"),
+        *(or_zero(F.array_size(elements)).cast("long").alias(name) for name, elements in counted.items()),
+    )
+    delivered = findings.groupBy(findings.columns).agg(F.count("*").alias("deliveries"))
+    return delivered.select("message_id", "deliveries", "status", *counted)

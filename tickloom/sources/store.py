@@ -1,0 +1,50 @@
+"""The store: the tables that the jobs fill, under one root folder."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom import schemas
+from tickloom.schemas import LONG, record
+from tickloom.sources.files import Location, scratch_folder
+from tickloom.sources.tables import BY_HOUR, Table
+
+
+class Store:
+    """All tables are divided by UTC day. Ticks are also divided by hour, so that an upsert rewrites little."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.root = Location(spark, path)
+        self.ticks = Table(self.root / "ticks", schemas.TICK, BY_HOUR)
+        self.features = Table(self.root / "features", schemas.FEATURE_ROW)
+        self.signals = Table(self.root / "signals", schemas.SIGNAL)
+        self.instruments = Table(self.root / "instruments", schemas.INSTRUMENT)
+        self.paper_trades = Table(self.root / "paper_trades", schemas.PAPER_TRADE)
+
+        # The same two tables as the live jobs see them. They also keep the receiver's number of each tick, which
+        # orders ticks that arrived together; it is null in rows that came another way.
+        self.live_ticks = Table(self.ticks.location, record(schemas.TICK, tick_id=LONG), BY_HOUR)
+        self.live_features = Table(self.features.location, record(record(tick_id=LONG), schemas.FEATURE_ROW))
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Store":
+        """An empty store that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "store").path)
+
+    def tables(self) -> list[Table]:
+        return [self.ticks, self.features, self.signals, self.instruments, self.paper_trades]
+
+    def create(self) -> None:
+        """Create the tables that are absent, and leave the others as they are."""
+        for table in self.tables():
+            table.create()
+
+    def checkpoint(self, stream: str) -> Location:
+        return self.root / "checkpoints" / stream
+
+
+def recent_rows(table: Table, now: datetime, lookback: timedelta, symbol: str | None = None) -> DataFrame:
+    """The rows after ``now - lookback``, of one symbol or of all. No earlier day is opened."""
+    rows = table.read(after=now - lookback)
+    return rows if symbol is None else rows.where(F.col("trading_symbol") == symbol)

@@ -1,0 +1,160 @@
+"""Partitioned Parquet tables with writes that are safe to repeat. A table takes one writer at a time."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.functions.time import utc_date, utc_hour
+from tickloom.operators.latest import latest_per_key
+from tickloom.schemas import DATE, INT, record
+from tickloom.sources.files import Location
+from tickloom.sources.inputs import no_rows
+
+BY_DAY = ("day",)
+BY_HOUR = ("day", "hour")
+BY_INSTRUMENT = ("shard",)
+
+_SHARDS = 4
+_PARTITION_TYPES = {"day": DATE, "hour": INT, "shard": INT}
+_PARTITION_VALUES = {
+    "day": lambda table: utc_date(table.time),
+    "hour": lambda table: utc_hour(table.time),
+    "shard": lambda table: F.pmod(F.hash("instrument_token"), F.lit(_SHARDS)),
+}
+_DECLARATION = "_table.json"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A folder of plain Parquet files that any reader can use, divided by UTC day of ``time`` unless told otherwise."""
+
+    location: Location
+    schema: StructType
+    layout: tuple[str, ...] = BY_DAY
+    time: str = "ts"
+
+    @classmethod
+    def open(cls, location: Location) -> "Table":
+        """The table as it was declared when it was created."""
+        declared = (location / _DECLARATION).read_json()
+        return cls(location, StructType.fromJson(declared["schema"]), tuple(declared["layout"]), declared["time"])
+
+    def create(self) -> None:
+        """Declare the table, unless it exists."""
+        declaration = self.location / _DECLARATION
+        if not declaration.exists():
+            declaration.write_json({"schema": self.schema.jsonValue(), "layout": self.layout, "time": self.time})
+
+    def read(self, after: datetime | None = None, before: datetime | None = None) -> DataFrame:
+        """The rows strictly between two instants. Days outside them are not opened."""
+        if not self.location.exists():
+            return no_rows(self.location.spark, self.schema)
+        rows = self._scan(self.location)
+        if after is not None:
+            rows = rows.where((F.col("day") >= after.astimezone(UTC).date()) & (F.col(self.time) > after))
+        if before is not None:
+            rows = rows.where((F.col("day") <= before.astimezone(UTC).date()) & (F.col(self.time) < before))
+        return rows.drop(*self.layout)
+
+    def days(self) -> list[date]:
+        return [date.fromisoformat(folder.name.removeprefix("day=")) for folder in self.location.glob("day=*")]
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in, and leave the others alone."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+
+    def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
+        """Like ``replace_partitions``, but any of ``days``, a column of dates, that gets no rows ends up empty."""
+        stored = days.toDF("day").where(F.col("day").isin(self.days())).distinct()
+        wanted = {f"day={row.day}" for row in stored.collect()}
+        old_files = {file.path for file in self._files(self.location) if self._day_folder(file) in wanted}
+        self.replace_partitions(rows)
+        untouched = {self._partition(file) for file in self._files(self.location) if file.path in old_files}
+        for partition in untouched:
+            no_rows(rows.sparkSession, self.schema).write.mode("overwrite").parquet((self.location / partition).path)
+
+    def add_missing_partitions(self, rows: DataFrame) -> None:
+        """Write the rows of partitions that the table does not have yet. Each appears whole or not at all."""
+        present = self._partitions(self.location)
+        folders = [F.concat(F.lit(f"{name}="), _PARTITION_VALUES[name](self).cast("string")) for name in self.layout]
+        staging = (self.location / "_loads").new_folder("load")
+        self.stage(rows.where(~F.concat_ws("/", *folders).isin(present)), staging)
+        for partition in self._partitions(staging):
+            (staging / partition).move_to(self.location / partition)
+        staging.remove()
+
+    def stage(self, rows: DataFrame, folder: Location) -> DataFrame:
+        """Write ``rows`` to ``folder`` in this table's layout, ready for ``publish``, and return them as written."""
+        self._writer(rows).mode("append").parquet(folder.path)
+        return self._scan(folder).drop(*self.layout)
+
+    def publish(self, folder: Location) -> None:
+        """Append staged rows by moving their files in. After an interruption, a second call moves the rest."""
+        for file in self._files(folder):
+            file.move_to(self.location / file.tail(len(self.layout) + 1))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> int:
+        """Merge in ``rows``, which hold each key once, and return their number.
+
+        The row with the greater ``order`` wins a key, and on a tie the new one.
+
+        Only partitions that ``rows`` fall in are read or written. Spark's overwrite deletes a partition before it
+        moves the new one in, so merged partitions are first written aside: should the overwrite be interrupted, the
+        next upsert completes it from that copy.
+        """
+        self._complete_interrupted_merges()
+        merge = (self.location / "_merges").new_folder("merge")
+        incoming = merge / "incoming"
+        count = self.stage(rows, incoming).count()
+        touched = self._partitions(incoming)
+        contested = [partition for partition in touched if (self.location / partition).exists()]
+        if contested:
+            stored = self._scan(self.location, contested).withColumn("_new", F.lit(False))
+            versions = stored.unionByName(self._scan(incoming, contested).withColumn("_new", F.lit(True)))
+            winners = latest_per_key(versions, keys, [*order, "_new"])
+            winners.select(self.schema.names).write.parquet((merge / "merged").path)
+            (merge / "begun.json").write_json(contested)
+            self._complete(merge)
+        for partition in sorted(set(touched) - set(contested)):
+            (incoming / partition).move_to(self.location / partition)
+        merge.remove()
+        return count
+
+    def _complete(self, merge: Location) -> None:
+        self.replace_partitions(self.location.spark.read.schema(self.schema).parquet((merge / "merged").path))
+        (merge / "begun.json").move_to(merge / "completed.json")
+
+    def _complete_interrupted_merges(self) -> None:
+        for merge in self.location.glob("_merges/*"):
+            if (merge / "begun.json").exists():
+                self._complete(merge)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives a quiet partition one file, and spreads a busy one over many tasks."""
+        partitions = [_PARTITION_VALUES[name](self).alias(name) for name in self.layout]
+        laid_out = rows.select(*self.schema.names, *partitions).hint("rebalance", *self.layout)
+        return laid_out.sortWithinPartitions(*self.layout, self.time).write.partitionBy(*self.layout)
+
+    def _scan(self, folder: Location, partitions: Sequence[str] = ("",)) -> DataFrame:
+        schema = record(self.schema, **{name: _PARTITION_TYPES[name] for name in self.layout})
+        reader = folder.spark.read.schema(schema).option("basePath", folder.path)
+        return reader.parquet(*((folder / partition).path for partition in partitions))
+
+    def _pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.layout)
+
+    def _partitions(self, folder: Location) -> list[str]:
+        return [partition.tail(len(self.layout)) for partition in folder.glob(self._pattern())]
+
+    def _files(self, folder: Location) -> list[Location]:
+        return folder.glob(f"{self._pattern()}/*.parquet")
+
+    def _partition(self, file: Location) -> str:
+        return file.tail(len(self.layout) + 1).rpartition("/")[0]
+
+    def _day_folder(self, file: Location) -> str:
+        return self._partition(file).partition("/")[0]

@@ -1,0 +1,129 @@
+"""Streams that compute features as ticks arrive."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import is_option
+from tickloom.functions.time import SECOND, shifted
+from tickloom.operators.latest import latest_per_key
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.features import closing_context, feature_rows
+from tickloom.plans.indicators import HISTORY_COLUMNS, with_indicators
+from tickloom.plans.instruments import with_listing
+from tickloom.plans.market import market_marks, with_market_state
+from tickloom.plans.ticks import ARRIVAL_ORDER, compact_ticks, last_versions
+from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.store import Store
+from tickloom.sources.tables import Table
+from tickloom.streaming.stream import Arrivals, MicroBatch, Stream
+
+_ARRIVAL = record(tick_id=LONG, received_at=TIMESTAMP)
+_PRICED_TICK = record(instrument_token=LONG, ts=TIMESTAMP, last_price=DOUBLE)
+
+PUT_CALL_RATIO = record(_ARRIVAL, name=STRING, put_oi=LONG, call_oi=LONG, pcr_oi=DOUBLE)
+OPTION_SPOT = record(_ARRIVAL, instrument_token=LONG, name=STRING, strike=DOUBLE, spot=DOUBLE, spot_tick_id=LONG)
+INDICATORS = record(_PRICED_TICK, price_change_30s=DOUBLE, high_30s=DOUBLE, low_30s=DOUBLE, rsi_14=DOUBLE, bb_width=DOUBLE)
+LATE_TICK = record(_ARRIVAL, _PRICED_TICK, volume=LONG, oi=LONG)
+
+
+def _listed_on_arrival(batch: MicroBatch, arrivals: Arrivals, dump: DataFrame) -> DataFrame:
+    """New ticks on the live clock: ``ts`` is the time of arrival, so none is late and none replaces another."""
+    listings = dump.where(F.col("dump_date").between(arrivals.first.date(), arrivals.last.date()))
+    return batch.cached(with_listing(arrivals.rows.withColumn("ts", F.col("received_at")), listings, arrivals.slicing))
+
+
+def append_features(batch: MicroBatch, arrivals: Arrivals, store: Store, dump: DataFrame, settings: Settings) -> DataFrame:
+    """Append the feature rows of newly arrived compact ticks, and return them."""
+    ticks = _listed_on_arrival(batch, arrivals, dump)
+    batch.carry("context", closing_context(batch.with_carried("context", ticks), settings))
+    rows = feature_rows(ticks, batch.carried("context"), settings, arrivals.slicing)
+    return batch.append(store.live_features, rows, "features_computed")
+
+
+def feature_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], settings: Settings = DEFAULTS) -> Stream:
+    """Append a feature row for each tick of ``feed`` that knows only of that tick and earlier arrivals."""
+
+    def step(batch: MicroBatch) -> None:
+        if arrivals := batch.arrivals(batch.cached(batch.rows), ARRIVAL_ORDER):
+            append_features(batch, arrivals, store, dump(), settings)
+
+    return Stream(compact_ticks(feed, with_book=True), store.checkpoint("features"), step)
+
+
+def put_call_table(store: Store) -> Table:
+    return Table(store.root / "put_call_ratios", PUT_CALL_RATIO, time="received_at")
+
+
+def spot_table(store: Store) -> Table:
+    return Table(store.root / "option_spots", OPTION_SPOT, time="received_at")
+
+
+def put_call_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame]) -> Stream:
+    """Append to ``put_call_table`` its underlying's open interest as of each listed tick's arrival."""
+    return _market_stream(store, feed, dump, put_call_table(store), F.col("name").isNotNull())
+
+
+def spot_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame]) -> Stream:
+    """Append to ``spot_table`` the last index price received before each option tick."""
+    return _market_stream(store, feed, dump, spot_table(store), is_option())
+
+
+def _market_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], table: Table, wanted: Column) -> Stream:
+    def step(batch: MicroBatch) -> None:
+        if arrivals := batch.arrivals(batch.rows, ARRIVAL_ORDER):
+            ticks = batch.with_carried("marks", _listed_on_arrival(batch, arrivals, dump()))
+            batch.carry("marks", market_marks(ticks))
+            rows = with_market_state(ticks, arrivals.slicing).where(F.col("received_at").isNotNull() & wanted)
+            batch.append(table, rows, "rows_written")
+
+    return Stream(compact_ticks(feed), store.checkpoint(table.location.name), step)
+
+
+def indicator_table(store: Store) -> Table:
+    return Table(store.root / "indicators", INDICATORS)
+
+
+def late_tick_table(store: Store) -> Table:
+    return Table(store.root / "late_ticks", LATE_TICK, time="received_at")
+
+
+def indicator_stream(store: Store, feed: DataFrame, settings: Settings = DEFAULTS) -> Stream:
+    """Append rolling indicators by event time to ``indicator_table``, waiting ``lateness_seconds`` for stragglers.
+
+    Ticks that take longer go to ``late_tick_table``. Lateness is judged by a tick's own two times and not by a
+    watermark, so it does not depend on where batches end. Close the stream to release the last waiting ticks.
+    """
+    allowance = settings.lateness_seconds * SECOND
+
+    def in_time(batch: MicroBatch, ticks: DataFrame) -> DataFrame:
+        late = F.col("received_at") > shifted("ts", allowance)
+        judged = ticks
+        if batch.notes.get("was_closed"):
+            # Closing released ticks early, and what it wrote can no longer be corrected or preceded.
+            released = batch.carried("history").groupBy("instrument_token").agg(F.max("ts").alias("released"))
+            judged = ticks.join(released, "instrument_token", "left")
+            late |= F.coalesce(F.col("ts") <= F.col("released"), F.lit(False))
+        batch.in_background(lambda: batch.append(late_tick_table(store), judged.where(late), "late_ticks"))
+        return judged.where(~late).select(ticks.columns)
+
+    def step(batch: MicroBatch) -> None:
+        if batch.closing:
+            open_ticks, is_final = batch.with_carried("waiting", batch.rows), F.lit(True)
+            slicing = Slicing.fit(open_ticks)
+            batch.notes["was_closed"] = True
+        elif arrivals := batch.arrivals(batch.rows, ARRIVAL_ORDER):
+            open_ticks = batch.cached(last_versions(batch.with_carried("waiting", in_time(batch, arrivals.rows))))
+            is_final, slicing = shifted("ts", allowance) < arrivals.last, arrivals.slicing
+        else:
+            return
+        final = batch.with_carried("history", open_ticks.where(is_final))
+        history = latest_per_key(final.select(*HISTORY_COLUMNS), ["instrument_token"], ["ts"], settings.history_ticks - 1)
+        batch.carry("history", history)
+        batch.carry("waiting", open_ticks.where(~is_final))
+        rows = with_indicators(final, settings, slicing).where(F.col("received_at").isNotNull())
+        batch.append(indicator_table(store), rows, "rows_written")
+
+    return Stream(compact_ticks(feed).drop("trading_symbol"), store.checkpoint("indicators"), step)

@@ -1,0 +1,59 @@
+"""Label feature rows as soon as the ticks that decide them are in."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import SECOND
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.features import FEATURE_KEY
+from tickloom.plans.labels import OUTCOME, labelled
+from tickloom.schemas import DOUBLE, STRING, TIMESTAMP, record
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.store import Store
+from tickloom.sources.tables import Table
+from tickloom.streaming.stream import MicroBatch, Stream
+
+FEATURE_COLUMNS = (*FEATURE_KEY, "mid_price")
+TICK_COLUMNS = (*FEATURE_KEY, "instrument_token", "last_price")
+
+LABEL = record(record(ts=TIMESTAMP, trading_symbol=STRING, mid_price=DOUBLE), OUTCOME)
+
+_NOT_STARTED = -(2**62)
+
+
+def label_table(store: Store) -> Table:
+    return Table(store.root / "labels", LABEL)
+
+
+def label_stream(store: Store, features: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS) -> Stream:
+    """Append labels to ``label_table`` from two streams that are each in order of ``ts``, but need not keep pace.
+
+    Spark's stream-stream join would pair a row with every tick in its slack; this keeps the two sides as state and
+    uses the as-of join. Close the stream to label the last rows with the ticks there are.
+    """
+    horizon, slack = settings.horizon_seconds * SECOND, settings.horizon_slack_seconds * SECOND
+    is_tick, micros = F.col("is_tick"), F.unix_micros("ts")
+    feature_side = features.select(*FEATURE_COLUMNS, F.lit(False).alias("is_tick"))
+    tick_side = ticks.select(*TICK_COLUMNS, F.lit(True).alias("is_tick"))
+
+    def step(batch: MicroBatch) -> None:
+        rows = batch.cached(batch.with_carried("waiting", batch.rows))
+        count, *newest = rows.agg(F.count("*"), *(F.max(F.when(side, micros)) for side in (~is_tick, is_tick))).collect()[0]
+        before = batch.notes.get("reached", [_NOT_STARTED, _NOT_STARTED])
+        batch.notes["reached"] = [old if new is None else max(old, new) for old, new in zip(before, newest)]
+        features_reached, ticks_reached = batch.notes["reached"]
+
+        # A row is decided once no copy of it and no tick within its slack can still come. A tick is of no more use
+        # once it lies before the horizon of every undecided row.
+        undecided_from = min(features_reached, ticks_reached - horizon - slack)
+        labelled_before = batch.notes.get("undecided_from", _NOT_STARTED)
+        undecided_from = max(features_reached + 1 if batch.closing else undecided_from, labelled_before)
+        batch.notes["undecided_from"] = undecided_from
+        batch.carry("waiting", rows.where(micros >= F.when(is_tick, undecided_from + horizon).otherwise(undecided_from)))
+
+        decided = rows.where(~is_tick & (micros >= labelled_before) & (micros < undecided_from))
+        decided = decided.select(*FEATURE_COLUMNS).dropDuplicates(list(FEATURE_KEY))
+        slicing = Slicing.fit(rows, row_count=count)
+        batch.append(label_table(store), labelled(decided, rows.where(is_tick), settings, slicing), "labels_written")
+
+    return Stream(feature_side.unionByName(tick_side, allowMissingColumns=True), store.checkpoint("labels"), step)

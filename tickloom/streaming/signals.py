@@ -1,0 +1,95 @@
+"""Streams that emit signals."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.instruments import has_token
+from tickloom.models.registry import ModelTimeline
+from tickloom.operators.cooldown import with_cooldown
+from tickloom.operators.latest import latest_per_key
+from tickloom.operators.running import with_running
+from tickloom.plans.features import FEATURE_KEY, feature_vector
+from tickloom.plans.signals import candidates, generate_signals
+from tickloom.schemas import DOUBLE, LONG, SEQUENCE, STRING, TIMESTAMP, TREE, record
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.store import Store
+from tickloom.sources.tables import Table
+from tickloom.streaming.stream import Arrivals, MicroBatch, Stream
+
+LOG_ORDER = ("logged_at", "score_id")
+
+TRIAL_SIGNAL = record(
+    instrument_token=LONG, ts=TIMESTAMP, score_id=LONG, trading_symbol=STRING, signal=STRING, confidence=DOUBLE
+)
+
+# Gives the saved models of a kind, like ``Registry.models``.
+SavedModels = Callable[[str], DataFrame]
+
+
+def _carry_last_signals(batch: MicroBatch, sent: DataFrame) -> None:
+    moments = batch.with_carried("last_signals", sent.select("instrument_token", "ts"))
+    batch.carry("last_signals", moments.groupBy("instrument_token").agg(F.max("ts").alias("ts")))
+
+
+def append_signals(
+    batch: MicroBatch, features: Arrivals, order: Sequence[str], store: Store, models: SavedModels, settings: Settings
+) -> None:
+    """Append the signals of new feature rows, each judged by the models that had been saved by its ``ts``."""
+    trees, networks = (
+        batch.in_background(lambda kind=kind: ModelTimeline.between(kind, models(kind), features.first, features.last))
+        for kind in (TREE, SEQUENCE)
+    )
+    vectors = features.rows.where(has_token()).select(
+        *dict.fromkeys([*FEATURE_KEY, *order]), "instrument_token", feature_vector().alias("x")
+    )
+    steps = batch.with_carried("steps", vectors)
+    batch.carry("steps", latest_per_key(steps, ["instrument_token"], order, settings.sequence_steps - 1))
+    signals = generate_signals(
+        vectors,
+        trees.result(),
+        networks.result(),
+        order,
+        settings,
+        features.slicing,
+        earlier_rows=batch.carried("steps"),
+        last_signals=batch.carried("last_signals"),
+    )
+    _carry_last_signals(batch, batch.append(store.signals, signals, "signals_emitted"))
+
+
+def signal_stream(store: Store, features: DataFrame, models: SavedModels, settings: Settings = DEFAULTS) -> Stream:
+    """Emit signals from streaming feature rows. ``models`` is asked on every batch, so a new one needs no restart."""
+
+    def step(batch: MicroBatch) -> None:
+        if arrivals := batch.arrivals(batch.rows, FEATURE_KEY):
+            append_signals(batch, replace(arrivals, rows=batch.cached(arrivals.rows)), FEATURE_KEY, store, models, settings)
+
+    return Stream(features, store.checkpoint("signals"), step)
+
+
+def trial_signal_table(store: Store) -> Table:
+    return Table(store.root / "trial_signals", TRIAL_SIGNAL)
+
+
+def cooldown_stream(store: Store, scores: DataFrame, settings: Settings = DEFAULTS) -> Stream:
+    """Append to ``trial_signal_table`` the logged decisions that pass the cooldown, in the order they are logged.
+
+    A candidate older than one logged before it can never pass: that one either passed, or was held back by a signal
+    that holds back this one too. Without those, the order of arrival is the order of time, and the batch cooldown
+    applies.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        if arrivals := batch.arrivals(batch.rows, LOG_ORDER):
+            rows = batch.with_carried("last_signals", arrivals.rows)
+            token, logged = ["instrument_token"], F.unix_micros(F.coalesce("logged_at", F.lit(arrivals.first)))
+            rows = with_running(rows, token, logged, ["score_id"], arrivals.slicing, maxima={"newest": F.col("ts")})
+            rows = with_cooldown(rows.where("ts = newest"), token, LOG_ORDER, settings.cooldown_seconds, arrivals.slicing)
+            signals = rows.where(F.col("passed") & F.col("score_id").isNotNull())
+            _carry_last_signals(batch, batch.append(trial_signal_table(store), signals, "signals_emitted"))
+
+    proposed = candidates(scores, settings).select("logged_at", *TRIAL_SIGNAL.names)
+    return Stream(proposed, store.checkpoint("cooldown"), step)

@@ -1,0 +1,213 @@
+"""Run a step on every micro-batch, with state that carries over and output that is written exactly once.
+
+Spark's keyed state gives all rows of a key to one task, and here a few underlyings or one busy option hold most of
+the feed. So a step's state is a small table instead, such as each instrument's last ticks. The step puts it in front
+of the new rows and applies the ordinary batch plan, which splits busy keys.
+
+A batch writes its state and output to new folders, and then records them in one commit file. Output is moved into
+its table only after that. A batch that fails before its commit is simply run again; one that fails after it is
+completed at the next start.
+"""
+
+import copy
+import logging
+from collections import Counter
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tickloom.functions.time import to_datetime
+from tickloom.operators.slicing import Slicing
+from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.inputs import no_rows
+from tickloom.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class _Commit:
+    """Where a stream stands after a batch. Folders are named relative to the checkpoint."""
+
+    number: int = 0
+    batch_id: int = -1
+    state: dict[str, dict] = field(default_factory=dict)
+    outputs: list[dict] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The distinct rows of a batch that the stream has not seen before, and the time they span."""
+
+    rows: DataFrame
+    first: datetime
+    last: datetime
+    slicing: Slicing
+
+
+class MicroBatch:
+    """What a step is given.
+
+    Attributes:
+        rows: the new rows.
+        closing: the input has ended, so rows that wait for more of it must be released.
+        notes: small JSON values that carry over to the next batch.
+    """
+
+    def __init__(self, rows: DataFrame, closing: bool, work: Location, previous: _Commit, cleanup: ExitStack) -> None:
+        self.rows = rows
+        self.closing = closing
+        self.notes = copy.deepcopy(previous.notes)
+        self.folders: list[OwnFolder] = []
+        self._work, self._previous, self._cleanup = work, previous, cleanup
+        self._state, self._outputs = dict(previous.state), []
+        self._counted: list[tuple[str, int]] = []
+        self._pool, self._running = cleanup.enter_context(ThreadPoolExecutor()), []
+
+    def in_background(self, action: Callable[[], Any]) -> Future:
+        """Start an action that must succeed before the batch is committed."""
+        started = self._pool.submit(inheritable_thread_target(self._work.spark)(action))
+        self._running.append(started)
+        return started
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """``rows``, cached until the batch ends."""
+        self._cleanup.callback(rows.unpersist)
+        return rows.persist()
+
+    def count(self, counter: str, amount: int) -> None:
+        self._counted.append((counter, amount))
+
+    def carried(self, name: str) -> DataFrame | None:
+        """The state table that earlier batches left under this name, if any."""
+        if (kept := self._previous.state.get(name)) is None:
+            return None
+        reader = self.rows.sparkSession.read.schema(StructType.fromJson(kept["schema"]))
+        return reader.parquet((self._work / kept["folder"]).path)
+
+    def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
+        kept = self.carried(name)
+        return rows if kept is None else rows.unionByName(kept, allowMissingColumns=True)
+
+    def carry(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the state table of this name for the next batch."""
+        folder = self._new_folder(name)
+        self._state[name] = {"folder": folder.name, "schema": rows.schema.jsonValue()}
+        self.in_background(lambda: rows.write.mode("append").parquet(folder.path))
+
+    def append(self, table: Table, rows: DataFrame, counter: str) -> DataFrame:
+        """Add ``rows`` to ``table`` when the batch commits, and count them. Returns them as written."""
+        folder = self._new_folder(table.location.name)
+        self._outputs.append({"folder": folder.name, "table": table.location.path, "layout": table.layout})
+        written = table.stage(rows, folder)
+        self.in_background(lambda: self.count(counter, written.count()))
+        return written
+
+    def arrivals(self, rows: DataFrame, order: Sequence[str]) -> Arrivals | None:
+        """The new ones among ``rows``, or None. The source must deliver rows in ``order``: a time and a tie-breaker.
+
+        A row that is not past the last one seen is taken for a repeat, and is counted as ``rows_seen_before``.
+        """
+        time, tie = order
+        position = F.struct(F.unix_micros(time).alias("micros"), F.col(tie).alias("tie"))
+        is_new = F.lit(True)
+        if last_seen := self.notes.get("last_seen"):
+            is_new = position > F.struct(F.lit(last_seen[0]).alias("micros"), F.lit(last_seen[1]).alias("tie"))
+        new = F.when(is_new, position)
+        delivered, count, first, last = rows.agg(F.count("*"), F.count(new), F.min(new), F.max(new)).collect()[0]
+        self.count("rows_received", delivered)
+        self.count("rows_seen_before", delivered - count)
+        if not count:
+            return None
+        self.notes["last_seen"] = list(last)
+        slicing = Slicing.fit(rows, time, row_count=delivered)
+        distinct = rows.where(is_new).dropDuplicates(list(order))
+        return Arrivals(distinct, to_datetime(first.micros), to_datetime(last.micros), slicing)
+
+    def _new_folder(self, purpose: str) -> OwnFolder:
+        folder = self._work.new_folder(purpose)
+        self.folders.append(folder)
+        return folder
+
+    def _finish(self, batch_id: int) -> _Commit:
+        for action in self._running:
+            action.result()
+        counts = Counter(self._previous.counts)
+        for counter, amount in self._counted:
+            counts[counter] += amount
+        return _Commit(self._previous.number + 1, batch_id, self._state, self._outputs, self.notes, dict(counts))
+
+
+class Stream:
+    """A streaming job that is ready to run. Runs that share a ``checkpoint`` continue each other."""
+
+    def __init__(
+        self, rows: DataFrame, checkpoint: Location, step: Callable[[MicroBatch], None], output_mode: str = "append"
+    ) -> None:
+        self._rows, self._checkpoint, self._step, self._output_mode = rows, checkpoint, step, output_mode
+        self._work = checkpoint / "batches"
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._commit = _Commit()
+
+    @property
+    def counts(self) -> Counter:
+        """The step's counters, summed over all committed batches of all runs."""
+        return Counter(self._commit.counts)
+
+    def start(self, every: str | None = "500 milliseconds") -> StreamingQuery:
+        """Look for new input ``every`` so often until stopped; with None, take what is there and end."""
+        self._recover()
+        writer = self._rows.writeStream.outputMode(self._output_mode).foreachBatch(self._on_batch)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", (self._checkpoint / "query").path).start()
+
+    def drain(self, close: bool = False) -> Counter:
+        """Process all input that has landed, and return the counters. With ``close``, no more input is expected."""
+        self.start(every=None).awaitTermination()
+        if close:
+            self._run_step(no_rows(self._checkpoint.spark, self._rows.schema), self._commit.batch_id, closing=True)
+        return self.counts
+
+    def _recover(self) -> None:
+        if commits := self._work.glob("commit-*/commit.json"):
+            self._commit = _Commit(**commits[-1].read_json())
+            self._publish()
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id > self._commit.batch_id:
+            self._run_step(rows, batch_id, closing=False)
+        else:
+            # The step is done, but an aggregation before it still has to see the batch to save its own state.
+            rows.write.format("noop").mode("append").save()
+
+    def _run_step(self, rows: DataFrame, batch_id: int, closing: bool) -> None:
+        with ExitStack() as cleanup:
+            batch = MicroBatch(rows, closing, self._work, self._commit, cleanup)
+            self._step(batch)
+            commit = batch._finish(batch_id)
+        record = self._work.new_folder(f"commit-{commit.number:012}")
+        (record / "commit.json").write_json(asdict(commit))
+        self._commit = commit
+        self._publish()
+        log.info("%s, batch %d: %s", self._checkpoint.name, batch_id, commit.counts)
+
+        self._own_folders |= {folder.name: folder for folder in (*batch.folders, record)}
+        in_use = {record.name, *(kept["folder"] for kept in commit.state.values())}
+        for name in self._own_folders.keys() - in_use:
+            self._own_folders.pop(name).remove()
+
+    def _publish(self) -> None:
+        for output in self._commit.outputs:
+            table = Table(Location(self._work.spark, output["table"]), StructType(), tuple(output["layout"]))
+            table.publish(self._work / output["folder"])

@@ -1,0 +1,99 @@
+"""Streams that store the raw feed and keep watch over it."""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.book import book_value
+from tickloom.functions.instruments import has_token
+from tickloom.functions.numbers import or_zero
+from tickloom.functions.time import event_time, utc_date
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.ticks import ARRIVAL_ORDER, TICK_KEY, tick_table_rows, with_tick_key
+from tickloom.schemas import DOUBLE, LONG, TIMESTAMP, record
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.store import Store
+from tickloom.sources.tables import BY_INSTRUMENT, Table
+from tickloom.streaming.feeds import FileFeed
+from tickloom.streaming.stream import MicroBatch, Stream
+
+log = logging.getLogger(__name__)
+
+QUOTE = record(
+    instrument_token=LONG, ts=TIMESTAMP, tick_id=LONG, last_price=DOUBLE, volume=LONG, bid1_price=DOUBLE, ask1_price=DOUBLE
+)
+INTERVAL = record(window_start=TIMESTAMP, ticks=LONG, last_received_at=TIMESTAMP)
+
+# Arrival times are stamped by the receiver and hardly ever out of order; this only lets old intervals leave the state.
+_INTERVALS_STAY_OPEN = "7 days"
+
+
+def upsert_ticks(batch: MicroBatch, feed: DataFrame, store: Store, dump: DataFrame, settings: Settings) -> None:
+    """Merge a batch into the tick table. The last arrival wins, in whatever order or however often batches come."""
+    day = utc_date("received_at")
+    received, first_day, last_day = feed.agg(F.count("*"), F.min(day), F.max(day)).collect()[0]
+    if not received:
+        return
+    slicing = Slicing.fit(feed, "received_at", row_count=received)
+    listings = dump.where(F.col("dump_date").between(first_day, last_day))
+    rows = tick_table_rows(with_tick_key(feed), listings, settings=settings, slicing=slicing)
+    batch.count("ticks_received", received)
+    batch.count("ticks_written", store.live_ticks.upsert(rows, TICK_KEY, ARRIVAL_ORDER))
+
+
+def ingest_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], settings: Settings = DEFAULTS) -> Stream:
+    """Upsert a streaming ``feed`` into the tick table. ``dump`` is asked on every batch, so new days' lists are seen."""
+
+    def step(batch: MicroBatch) -> None:
+        upsert_ticks(batch, batch.cached(batch.rows), store, dump(), settings)
+
+    return Stream(feed, store.checkpoint("ingest"), step)
+
+
+def quote_table(store: Store) -> Table:
+    return Table(store.root / "quotes", QUOTE, BY_INSTRUMENT)
+
+
+def quote_stream(store: Store, feed: DataFrame) -> Stream:
+    """Keep ``quote_table`` at each instrument's newest tick. A correction replaces it; a late tick never does."""
+    quote = F.struct(
+        event_time().alias("ts"),
+        *ARRIVAL_ORDER,
+        or_zero("last_price").alias("last_price"),
+        or_zero("volume").alias("volume"),
+        book_value("buy", 1, "price").alias("bid1_price"),
+        book_value("sell", 1, "price").alias("ask1_price"),
+    )
+    newest = feed.where(has_token()).groupBy("instrument_token").agg(F.max(quote).alias("quote"))
+
+    def step(batch: MicroBatch) -> None:
+        quote_table(store).replace_partitions(batch.rows.select("instrument_token", "quote.*"))
+
+    return Stream(newest, store.checkpoint("quotes"), step, output_mode="complete")
+
+
+def interval_table(store: Store) -> Table:
+    return Table(store.root / "ingest_intervals", INTERVAL, time="window_start")
+
+
+def ingest_stats_stream(store: Store, feed: FileFeed, settings: Settings = DEFAULTS) -> Stream:
+    """Keep ``interval_table`` at the number of rows received per interval, and log progress and backlog."""
+    interval = F.window("received_at", f"{settings.stats_seconds} seconds")
+    counts = (
+        feed.stream()
+        .withWatermark("received_at", _INTERVALS_STAY_OPEN)
+        .groupBy(interval)
+        .agg(F.count("*").alias("ticks"), F.max("received_at").alias("last_received_at"))
+        .withColumn("window_start", F.col("window.start"))
+    )
+    table = interval_table(store)
+
+    def step(batch: MicroBatch) -> None:
+        if table.upsert(batch.rows, ["window_start"]):
+            landed = batch.in_background(feed.landed_rows)
+            counted = table.read().agg(F.sum("ticks")).collect()[0][0]
+            log.info("%d ticks counted, %d waiting", counted, landed.result() - counted)
+
+    return Stream(counts, store.checkpoint("ingest_stats"), step, output_mode="update")
