@@ -1,10 +1,12 @@
 """Compare results as unordered tables."""
 
+import json
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -39,3 +41,25 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, toleran
         np.testing.assert_allclose(*values, rtol=1e-12, atol=tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(*values, err_msg=name)
+
+
+def rows_of(frame: DataFrame, *order: str) -> list[dict]:
+    """The rows as dictionaries, with timestamps in UTC."""
+    table = frame.toArrow()
+    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
+
+
+def assert_same_signals(actual: DataFrame, expected: list[dict]) -> None:
+    """Snapshots are compared as ordered JSON objects, not as text."""
+    assert expected, "the test needs some signals"
+    actual = rows_of(actual, "ts", "instrument_token")
+    expected = sorted(expected, key=lambda signal: (signal["ts"], signal["instrument_token"]))
+    for got, wanted in zip(actual, expected, strict=True):
+        assert list(json.loads(got["features_snapshot"]).items()) == list(wanted["features_snapshot"].items())
+        close = {"confidence": pytest.approx(wanted["confidence"], abs=1e-9), "features_snapshot": got["features_snapshot"]}
+        assert got == wanted | close
+
+
+def pairwise_auc(rows: list[dict]) -> float:
+    rises, others = ([row["prob_up"] for row in rows if row["label"] == label] for label in (1, 0))
+    return (np.sign(np.subtract.outer(rises, others)).mean() + 1) / 2

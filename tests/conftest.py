@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.market import UntidyMarket, write_tables
 from tickloom.operators.slicing import TASK_ROWS_OPTION
 from tickloom.session import build_session
+from tickloom.sources.inputs import Inputs
 from tickloom.sources.store import Store
 
 
@@ -35,14 +37,39 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def market() -> dict[str, list[dict]]:
+    return UntidyMarket(seed=7).tables()
+
+
+@pytest.fixture(scope="session")
+def inputs(spark: SparkSession, market: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> Inputs:
+    """The untidy market as input tables."""
+    return Inputs(spark, write_tables(tmp_path_factory.mktemp("market"), **market))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+def _with_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.fixture
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a few hundred rows take the paths that are meant for billions."""
-    spark.conf.set(TASK_ROWS_OPTION, "100")
-    yield
-    spark.conf.unset(TASK_ROWS_OPTION)
+    yield from _with_option(spark, TASK_ROWS_OPTION, "100")
+
+
+@pytest.fixture
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    yield from _with_option(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    yield from _with_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")

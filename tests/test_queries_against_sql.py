@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     store.store_bootstrap: store_sql.STORE_SUMMARY,
     store.tick_store_upsert: store_sql.MERGED_TICK_TABLE,
     store.message_file_ingest: store_sql.MESSAGE_TICK_TABLE,
+    store.message_quarantine: store_sql.UNREADABLE_MESSAGES,
     store.feature_backfill: store_sql.BACKFILLED_FEATURES,
     store.feature_daily_increment: store_sql.FEATURES_FROM_LAST_DAYS_FIRST_TICK,
     store.feature_history_scan: store_sql.RECENT_FEATURES,
@@ -84,6 +85,7 @@ STATED_IN_SQL = {
     evaluation.signal_outcomes: evaluation_sql.SIGNAL_OUTCOMES,
     monitoring.stage_counters: monitoring_sql.STAGE_COUNTERS,
     monitoring.late_tick_report: monitoring_sql.LATE_TICK_REPORT,
+    monitoring.feed_outages: monitoring_sql.FEED_OUTAGES,
     streams.tick_ingest_stream: store_sql.FEED_TICK_TABLE,
     streams.feature_stream: streams_sql.LIVE_FEATURES,
     streams.latest_quote_stream: streams_sql.LATEST_QUOTES,
@@ -102,3 +104,11 @@ each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: q
 def test_on_recorded_tables(spark, data_root, query):
     data_dir = data_root / "sf0.01"
     assert_same_rows(query(spark, str(data_dir)), run_sql(STATED_IN_SQL[query], data_dir))
+
+
+@each_query
+@pytest.mark.usefixtures("small_tasks")
+def test_on_untidy_market_cut_into_small_tasks(spark, inputs, query):
+    expected = run_sql(STATED_IN_SQL[query], inputs.folder)
+    assert expected.num_rows
+    assert_same_rows(query(spark, inputs.folder), expected)

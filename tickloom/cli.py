@@ -1,0 +1,206 @@
+"""The command line: one subcommand per job, and ``query`` for the ready-made queries."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+import signal
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom import queries
+from tickloom.jobs.features import backfill_features, update_features
+from tickloom.jobs.signals import write_signals
+from tickloom.jobs.store import bootstrap, describe, ingest_message_files, merge_feed, refresh_universe
+from tickloom.jobs.training import build_training_set, retrain_symbols, train_sequence_model, train_tree_model
+from tickloom.models.registry import Registry
+from tickloom.plans.ticks import ARRIVAL_ORDER
+from tickloom.schemas import FEED_TICK, SEQUENCE, TREE
+from tickloom.session import build_session
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import Location
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.store import Store, recent_rows
+from tickloom.streaming.feeds import FileFeed, replay
+from tickloom.streaming.live import live_stream
+
+_RUN_SUMMARY = ("scope", "model_kind", "status", "usable_rows", "version", "metrics.auc", "error")
+
+
+@dataclass(frozen=True)
+class _Call:
+    spark: SparkSession
+    args: argparse.Namespace
+    settings: Settings
+
+    @property
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.args.inputs)
+
+    @property
+    def store(self) -> Store:
+        return Store(self.spark, self.args.store)
+
+    @property
+    def registry(self) -> Registry:
+        return Registry(self.spark, (self.store.root / "models").path)
+
+    def saved_models(self, kind: str) -> DataFrame:
+        """The given models, and those trained here for all symbols."""
+        return self.inputs.saved_models(kind).unionByName(self.registry.general_models(kind))
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    names = (module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
+    modules = (importlib.import_module(name) for name in names if not name.endswith("_sql"))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _query(call: _Call) -> None:
+    """Run a ready-made query, and show or write its result."""
+    result = ready_made_queries()[call.args.name](call.spark, call.args.inputs)
+    if call.args.output:
+        result.write.parquet(call.args.output)
+    else:
+        result.show()
+
+
+def _bootstrap(call: _Call) -> None:
+    """Create the store's tables where absent and bring in the stored history."""
+    inputs = call.inputs
+    bootstrap(call.store, inputs.stored_ticks(), inputs.stored_features(), inputs.stored_signals())
+    describe(call.store).drop("column_names").show()
+
+
+def _refresh_universe(call: _Call) -> None:
+    """Replace the option universe of one day, or of every day in the dump."""
+    dump = call.inputs.instrument_dump()
+    if call.args.day:
+        dump = dump.where(F.col("dump_date") == call.args.day)
+    refresh_universe(call.store, dump, call.inputs.index_quotes(), call.settings)
+
+
+def _merge_feed(call: _Call) -> None:
+    """Upsert the recorded feed into the tick table."""
+    merge_feed(call.store, call.inputs.feed_ticks(), call.inputs.instrument_dump(), call.settings)
+
+
+def _load_messages(call: _Call) -> None:
+    """Upsert landed files of JSON messages into the tick table, and quarantine the unreadable ones."""
+    ingest_message_files(call.store, call.args.landing, call.inputs.instrument_dump(), call.settings)
+
+
+def _backfill(call: _Call) -> None:
+    """Compute the features table from the recorded feed, or update it with the ticks received since a day."""
+    feed, dump = call.inputs.feed_ticks(), call.inputs.instrument_dump()
+    if call.args.since:
+        new_ticks = feed.where(F.col("received_at") >= datetime.combine(call.args.since, time(), UTC))
+        update_features(call.store, feed, new_ticks, dump, call.settings)
+    else:
+        backfill_features(call.store, feed, dump, call.settings)
+
+
+def _label(call: _Call) -> None:
+    """Write the training set from the store's features and ticks."""
+    build_training_set(call.store, call.store.features.read(), call.store.ticks.read(), call.settings)
+
+
+def _train(call: _Call) -> None:
+    """Train one model for all symbols on the store's whole history."""
+    train = train_tree_model if call.args.kind == TREE else train_sequence_model
+    run = train(call.store.features.read(), call.store.ticks.read(), call.registry, call.settings)
+    run.attempts.select(*_RUN_SUMMARY).show(truncate=False)
+
+
+def _retrain(call: _Call) -> None:
+    """Train both models for each symbol on the store's last lookback_hours."""
+    now, lookback = call.args.now or datetime.now(UTC), timedelta(hours=call.settings.lookback_hours)
+    features, ticks = (recent_rows(table, now, lookback) for table in (call.store.features, call.store.ticks))
+    attempts = retrain_symbols(features, ticks, call.registry, now, call.args.symbols, call.settings)
+    attempts.select(*_RUN_SUMMARY).show(truncate=False)
+
+
+def _signals(call: _Call) -> None:
+    """Write the signals of the store's feature history, using the newest models."""
+    features = call.store.features.read()
+    write_signals(call.store, features, call.saved_models(TREE), call.saved_models(SEQUENCE), call.settings)
+
+
+def _live(call: _Call) -> None:
+    """Run the live system on a landing folder until it is told to stop, or on a replay of the recorded feed."""
+    if call.args.landing:
+        feed = FileFeed(Location(call.spark, call.args.landing), FEED_TICK)
+    else:
+        feed = replay(call.inputs.feed_ticks(), ARRIVAL_ORDER)
+    stream = live_stream(call.store, feed.stream(), call.inputs, call.settings, call.registry, call.args.retrain)
+    if not call.args.landing:
+        stream.drain(close=True)
+    else:
+        stop = threading.Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+        stream.run_until(stop)
+    print(dict(stream.counts))
+
+
+def _utc_instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickloom", description="Index-option tick analytics on Apache Spark.")
+    parser.set_defaults(set=[])
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable[[_Call], None], inputs: bool = True, store: bool = True) -> argparse.ArgumentParser:
+        sub = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        if inputs:
+            sub.add_argument("--inputs", required=True, help="folder of the input tables")
+        if store:
+            sub.add_argument("--store", required=True, help="root folder of the store")
+            sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
+        return sub
+
+    query = command(_query, store=False)
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--output", help="new folder for the result as Parquet")
+    command(_bootstrap)
+    command(_refresh_universe).add_argument("--day", type=date.fromisoformat)
+    command(_merge_feed)
+    command(_load_messages).add_argument("--landing", required=True, help="folder of the message files")
+    command(_backfill).add_argument("--since", type=date.fromisoformat, help="first UTC day of new arrivals")
+    command(_label, inputs=False)
+    command(_train, inputs=False).add_argument("kind", choices=[TREE, SEQUENCE])
+    retrain = command(_retrain, inputs=False)
+    retrain.add_argument("--symbols", nargs="+", help="by default, all that have feature rows")
+    retrain.add_argument("--now", type=_utc_instant, help="the end of the lookback")
+    command(_signals)
+    live = command(_live)
+    live.add_argument("--landing", help="folder in which the receiver lands Parquet files of nested ticks")
+    live.add_argument("--retrain", action="store_true", help="retrain on the run's own data, and swap the models in")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        settings = DEFAULTS.overridden(**{name: value for name, _, value in (text.partition("=") for text in args.set)})
+    except ValueError as mistake:
+        parser.error(str(mistake))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    args.run(_Call(SparkSession.getActiveSession() or build_session(), args, settings))

@@ -37,8 +37,8 @@ _MAX_SOLVER_STEPS = 100
 _SETTLED_STEP = 1e-12
 
 
-def _tail_factor(distance):
-    """The normal tail beyond ``distance``, divided by exp(-distance^2 / 2). Takes a Column or a numpy array."""
+def _tail_factor[X: (Column, np.ndarray)](distance: X) -> X:
+    """The normal tail beyond ``distance``, divided by exp(-distance^2 / 2)."""
     numerator, denominator = (
         reduce(lambda total, coefficient: total * distance + coefficient, polynomial)
         for polynomial in (TAIL_NUMERATOR, TAIL_DENOMINATOR)

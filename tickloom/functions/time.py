@@ -30,7 +30,7 @@ def instant_of(rows: DataFrame, aggregate: Column) -> datetime | None:
     return None if micros is None else to_datetime(micros)
 
 
-def floor_to(micros: Column, width: int) -> Column:
+def floor_to(micros: Column, width: Column | int) -> Column:
     return micros - F.pmod(micros, F.lit(width))
 
 

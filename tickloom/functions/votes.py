@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +18,13 @@ class Vote(NamedTuple):
         return {f"{prefix}signal": self.signal, f"{prefix}confidence": self.confidence}
 
 
+def confident_of[P: (Column, np.ndarray)](prob: P, confidence_pct: Column | int) -> tuple[P, P]:
+    """Whether a probability is high enough to call a rise, and whether it is low enough to call a fall."""
+    return prob >= confidence_pct / 100, prob <= (100 - confidence_pct) / 100
+
+
 def _signal(prob: Column, confidence_pct: Column | int) -> Column:
-    rises, falls = prob >= confidence_pct / 100, prob <= (100 - confidence_pct) / 100
+    rises, falls = confident_of(prob, confidence_pct)
     return F.when(rises, BUY_CALL).when(falls, BUY_PUT).otherwise(HOLD)
 
 

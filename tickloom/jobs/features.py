@@ -12,17 +12,19 @@ from tickloom.operators.slicing import Slicing
 from tickloom.plans.features import CONTEXT, closing_context, feature_rows
 from tickloom.plans.ticks import listed_ticks
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.files import materialise
+from tickloom.sources.files import materialise, scratch_scope
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Table
 from tickloom.threads import side_by_side
 
 
+@scratch_scope()
 def backfill_features(store: Store, feed: DataFrame, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace the feature rows of every day of ``feed``, with late and corrected ticks in their proper place."""
     _rebuild_days(store, feed, dump, None, settings)
 
 
+@scratch_scope()
 def update_features(
     store: Store, feed: DataFrame, new_ticks: DataFrame, dump: DataFrame, settings: Settings = DEFAULTS
 ) -> datetime | None:

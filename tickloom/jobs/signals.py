@@ -8,9 +8,11 @@ from tickloom.operators.slicing import Slicing
 from tickloom.plans.signals import feature_vectors, generate_signals
 from tickloom.schemas import SEQUENCE, TREE
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import scratch_scope
 from tickloom.sources.store import Store
 
 
+@scratch_scope()
 def write_signals(
     store: Store, features: DataFrame, tree_models: DataFrame, sequence_models: DataFrame, settings: Settings = DEFAULTS
 ) -> None:

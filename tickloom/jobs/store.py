@@ -12,7 +12,7 @@ from tickloom.operators.slicing import Slicing
 from tickloom.plans.ticks import TICK_KEY, tick_table_rows, with_tick_key
 from tickloom.plans.universe import option_universe
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.files import Location, materialise
+from tickloom.sources.files import Location, materialise, scratch_scope
 from tickloom.sources.inputs import no_rows
 from tickloom.sources.messages import message_ticks, read_landed_messages, unreadable_messages, with_parsed_ticks
 from tickloom.sources.store import Store
@@ -52,12 +52,14 @@ def refresh_universe(store: Store, dump: DataFrame, quotes: DataFrame, settings:
     store.instruments.replace_days(snapshots, dump.select("dump_date"))
 
 
+@scratch_scope()
 def merge_feed(store: Store, feed: DataFrame, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Upsert a recorded feed into the tick table. Its ticks replace stored ones, whenever those arrived."""
     slicing = Slicing.fit(feed, "received_at")
     store.ticks.upsert(tick_table_rows(with_tick_key(feed), dump, settings=settings, slicing=slicing), TICK_KEY)
 
 
+@scratch_scope()
 def ingest_message_files(store: Store, landing: str, dump: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Upsert the ticks of all messages in a landing folder, and quarantine each unreadable message once."""
     parsed = with_parsed_ticks(read_landed_messages(dump.sparkSession, landing))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tickloom.plans.features import FEATURE_KEY
 from tickloom.plans.labels import TRAINING_ROW, training_set
 from tickloom.plans.preparation import ALL_SYMBOLS
 from tickloom.plans.signals import feature_vectors
+from tickloom.plans.universe import default_training_symbols, option_universe
 from tickloom.schemas import FEATURES, STRING, TREE, record
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.files import materialise
@@ -78,6 +79,12 @@ def train_both(trainer: Trainer, rows: DataFrame) -> DataFrame:
     return trees.attempts.union(sequences.attempts)
 
 
+def default_symbols(dump: DataFrame, quotes: DataFrame, day: date, settings: Settings = DEFAULTS) -> list[str]:
+    """The first ``retrain_symbols`` options of a day's universe."""
+    universe = option_universe(dump.where(F.col("dump_date") == day), quotes, settings)
+    return [row.trading_symbol for row in default_training_symbols(universe, settings).collect()]
+
+
 def retrain_symbols(
     features: DataFrame,
     ticks: DataFrame,
@@ -91,6 +98,7 @@ def retrain_symbols(
     Without a list of ``symbols``, all that have feature rows in the period are trained. They are fitted together, in
     the same Spark jobs, and a symbol that cannot be trained only gets an entry that says why.
     """
+    features = features.where(F.col("ts") <= now)
     chosen = F.col("ts") > now - timedelta(hours=settings.lookback_hours)
     if symbols is None:
         scopes = features.where(chosen).select(F.col("trading_symbol").alias("scope")).distinct()
@@ -100,6 +108,7 @@ def retrain_symbols(
     features, ticks = features.where(chosen), ticks.where(chosen)
     slicing = Slicing.fit_together(features, ticks)
     rows = materialise(training_set(features, ticks, settings, slicing)).withColumn("scope", F.col("trading_symbol"))
+    scopes = scopes.withColumn("trading_symbol", F.col("scope"))
     return train_both(Trainer(scopes, registry, settings, slicing, must_be_judged=True), rows)
 
 
@@ -108,9 +117,9 @@ def _scope_due_at(micros: Column) -> Column:
 
 
 def retraining_schedule(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One scope for each period of ``retrain_minutes`` that has feature rows, to be in force from its start."""
+    """One scope for each period of ``retrain_minutes`` that has feature rows, with their ``count``."""
     start = period_start("ts", settings.retrain_minutes * MINUTE)
-    return features.select(_scope_due_at(F.unix_micros(start)).alias("scope"), start.alias("saved_at")).distinct()
+    return features.groupBy(start.alias("saved_at")).count().withColumn("scope", _scope_due_at(F.unix_micros("saved_at")))
 
 
 def scoped_by_schedule(training_rows: DataFrame, scopes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -138,10 +147,12 @@ def walk_forward(features: DataFrame, ticks: DataFrame, registry: Registry, sett
     success = F.struct("scope", F.col("saved_at").alias("model_at"), "usable_rows")
     successes = run.attempts.where(F.col("status") == TRAINED).select("scope", success.alias("model"))
     latest = F.last("model", ignorenulls=True).over(so_far(Window.orderBy("saved_at")))
-    in_force = schedule.join(successes, "scope", "left").select(F.col("saved_at").alias("period"), latest.alias("model"))
+    in_force = schedule.join(successes, "scope", "left").select(F.col("saved_at").alias("period"), "count", latest.alias("model"))
 
+    in_force = materialise(in_force.select("period", "count", "model.*"))
     vectors = feature_vectors(features).withColumn("period", period_start("ts", settings.retrain_minutes * MINUTE))
-    vectors = vectors.join(materialise(in_force.select("period", "model.*")), "period").drop("period")
-    scored = score_by_scope(vectors.where(F.col("scope").isNotNull()), TREE, run.models)
+    vectors = vectors.join(in_force, "period").drop("period", "count")
+    sizes = materialise(in_force.groupBy("scope").agg(F.sum("count").alias("count")))
+    scored = score_by_scope(vectors.where(F.col("scope").isNotNull()), TREE, run.models, sizes)
     unscored = vectors.where(F.col("scope").isNull())
     return scored.unionByName(unscored, allowMissingColumns=True).select(*FEATURE_KEY, "model_at", "usable_rows", "prob_up")

@@ -16,13 +16,22 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+
+
+def nan_as_null(values: np.ndarray) -> pa.Array:
+    return pa.array(values, from_pandas=True)
+
+
 def chunks(length: int, size: int) -> Iterator[slice]:
     """Pieces small enough for their temporaries to stay in the processor's cache."""
     return (slice(start, start + size) for start in range(0, length, size))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -x))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,13 @@ Here a model's rows are dealt at random into blocks of bounded size, and each pa
 * in the next pass all blocks sum their gradients in those trees' leaves, so every row has its say in every leaf
   value and in the importances.
 
-All models advance in the same passes. Between passes only the trees and the leaf sums leave the executors.
+All models advance in the same passes. Only trees and leaf sums ever leave the executors.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields, replace
 from itertools import batched
 
 import numpy as np
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import whole_quotient
 from tickloom.models.arrays import Scaler, to_matrix
-from tickloom.models.growing import Block, Trees
+from tickloom.models.growing import Block, feature_gains, leaf_sums, leaf_values
+from tickloom.models.trees import NODE, margin, reached_leaves, saved_form
 from tickloom.operators.slicing import task_rows
 from tickloom.plans.preparation import scaler_vectors, up_weight
-from tickloom.schemas import INT, STRING, TREE_MODEL, record
+from tickloom.schemas import FEATURES, INT, STRING, TREE_MODEL, record
 from tickloom.settings import Settings
 from tickloom.sources.files import scratch_folder
 from tickloom.sources.inputs import small_frame
@@ -36,8 +37,14 @@ log = logging.getLogger(__name__)
 # Bounds what is sent to the tasks in each pass, however many models there are.
 _MODELS_PER_WAVE = 128
 
-_BLOCK = "scope string, block long, values binary, bins binary, edges binary, labels binary"
-_REPORT = "scope string, turn long, first array<double>, second array<double>"
+# Tasks keep nothing between passes, and apply the settled trees anew in each. Once that comes to this many rows times
+# trees per task, the trees are folded into the blocks' margins and the blocks are checkpointed.
+_WORK_WORTH_A_CHECKPOINT = 5_000_000
+
+_ARRAYS = [array.name for array in fields(Block)]
+_BLOCK = ", ".join(["scope string", "number long", *(f"{name} binary" for name in _ARRAYS)])
+_REPORT = "scope string, is_proposal boolean, turn long, content binary"
+_LAYOUT = record(scope=STRING, blocks=INT, blocks_before=INT)
 _FITTED = record(
     **{name: TREE_MODEL[name].dataType for name in ("scope", "scaler_mean", "scaler_scale", "importance", "trees")},
     error=STRING,
@@ -45,21 +52,47 @@ _FITTED = record(
 
 
 @dataclass
-class _Fit:
-    """One model in training."""
+class _Progress:
+    """What tasks need to know of a model in training."""
 
-    scaler: Scaler
     up_weight: float
     blocks: int
-    settled: Trees
-    proposed: Trees
+    unfolded: list[np.ndarray] = field(default_factory=list)
+    proposed: list[np.ndarray] = field(default_factory=list)
+
+
+class _Fit:
+    """One model in training."""
 
-    def as_saved(self) -> dict:
+    def __init__(self, scope: Row, block_rows: int, settings: Settings) -> None:
+        self.rows = scope.train_rows
+        self.scaler = Scaler(np.array(scope.scaler_mean), np.array(scope.scaler_scale))
+        self.progress = _Progress(scope.up_weight, max(settings.trees_per_pass, math.ceil(self.rows / block_rows)))
+        self.trees: list[np.ndarray] = []
+        self.gains = np.zeros(len(FEATURES))
+
+    def absorb(self, reports: list[Row], learning_rate: float) -> None:
+        """Settle the trees whose sums have come in, and put the new proposals in their place."""
+        sums = [np.zeros((2, len(tree))) for tree in self.progress.proposed]
+        proposals = []
+        for report in sorted(reports, key=lambda report: report.turn):
+            if report.is_proposal:
+                proposals.append(np.frombuffer(report.content, NODE).copy())
+            else:
+                sums[report.turn] += np.frombuffer(report.content).reshape(2, -1)
+        for tree, tree_sums in zip(self.progress.proposed, sums):
+            tree["leaf"] = leaf_values(tree_sums, learning_rate)
+            self.gains += feature_gains(tree, tree_sums)
+        self.trees += self.progress.proposed
+        self.progress.unfolded += self.progress.proposed
+        self.progress.proposed = proposals
+
+    def saved_form(self) -> dict:
         return {
             "scaler_mean": self.scaler.mean,
             "scaler_scale": self.scaler.scale,
-            "importance": self.settled.importance(),
-            "trees": self.settled.as_nodes(),
+            "importance": self.gains / (self.gains.sum() or 1.0),
+            "trees": [saved_form(tree) for tree in self.trees],
         }
 
 
@@ -67,13 +100,13 @@ def fit_trees(examples: DataFrame, census: DataFrame, settings: Settings) -> Dat
     """One tree model, or an ``error``, for each scope of ``census``, from its training ``examples``."""
     spark = examples.sparkSession
     weight = up_weight(F.col("train_up") / F.col("train_rows"))
-    scopes = census.join(scaler_vectors(examples), "scope").withColumn("up_weight", weight)
+    scopes = census.join(scaler_vectors(examples.join(census, "scope", "semi")), "scope").withColumn("up_weight", weight)
     fitted = scratch_folder(spark, "trees")
     for wave in batched(scopes.toLocalIterator(), _MODELS_PER_WAVE):
-        fits = {scope.scope: _new_fit(scope, task_rows(spark), settings) for scope in wave}
+        fits = {scope.scope: _Fit(scope, task_rows(spark), settings) for scope in wave}
         try:
             _boost(examples, fits, settings)
-            models = [{"scope": scope, **fit.as_saved()} for scope, fit in fits.items()]
+            models = [{"scope": scope, **fit.saved_form()} for scope, fit in fits.items()]
         except Exception as failure:
             log.exception("Boosting failed for %d models", len(fits))
             models = [{"scope": scope, "error": f"Boosting failed: {failure}"} for scope in fits]
@@ -81,89 +114,91 @@ def fit_trees(examples: DataFrame, census: DataFrame, settings: Settings) -> Dat
     return spark.read.schema(_FITTED).parquet(fitted.path)
 
 
-def _new_fit(scope: Row, block_rows: int, settings: Settings) -> _Fit:
-    blocks = max(settings.trees_per_pass, math.ceil(scope.train_rows / block_rows))
-    nothing = Trees.none(settings.tree_depth)
-    scaler = Scaler(np.array(scope.scaler_mean), np.array(scope.scaler_scale))
-    return _Fit(scaler, scope.up_weight, blocks, nothing, nothing)
-
-
 def _boost(examples: DataFrame, fits: dict[str, _Fit], settings: Settings) -> None:
-    blocks = _deal_blocks(examples, fits, settings).persist()
+    progress = {scope: fit.progress for scope, fit in fits.items()}
+    tasks = min(sum(model.blocks for model in progress.values()), examples.sparkSession.sparkContext.defaultParallelism)
+    blocks = cached = _deal_blocks(examples, fits, tasks, settings.seed).persist()
     try:
         for grown in range(0, settings.trees + settings.trees_per_pass, settings.trees_per_pass):
-            wanted = max(0, min(settings.trees_per_pass, settings.trees - grown))
-            _absorb(_run_pass(blocks, fits, grown, wanted, settings), fits, wanted, settings)
+            if sum(fit.rows * len(fit.progress.unfolded) for fit in fits.values()) > tasks * _WORK_WORTH_A_CHECKPOINT:
+                blocks = _fold_margins(blocks, progress)
+            reports = {scope: [] for scope in fits}
+            for report in _run_pass(blocks, progress, grown, settings):
+                reports[report.scope].append(report)
+            for scope, fit in fits.items():
+                fit.absorb(reports[scope], settings.learning_rate)
     finally:
-        blocks.unpersist()
+        cached.unpersist()
 
 
-def _deal_blocks(examples: DataFrame, fits: dict[str, _Fit], settings: Settings) -> DataFrame:
+def _deal_blocks(examples: DataFrame, fits: dict[str, _Fit], tasks: int, seed: int) -> DataFrame:
     """One row per block. Blocks fill the tasks in order, so a task holds few models and reports little."""
-    spark = examples.sparkSession
     scalers = {scope: fit.scaler for scope, fit in fits.items()}
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("draw")
-        scope = rows["scope"][0].as_py()
+        scope, number = rows["scope"][0].as_py(), rows["number"][0].as_py()
         block = Block.of(scalers[scope](to_matrix(rows["x"])), rows["label"].to_numpy())
-        return pa.Table.from_pylist([{"scope": scope, "block": rows["block"][0].as_py(), **block.to_bytes()}])
+        return pa.Table.from_batches([_packed(scope, number, block)])
 
     layout, total = [], 0
     for scope, fit in fits.items():
-        layout.append({"scope": scope, "blocks": fit.blocks, "blocks_before": total})
-        total += fit.blocks
-    tasks = min(total, spark.sparkContext.defaultParallelism)
-    draw = F.xxhash64(F.lit(settings.seed), "ts", "trading_symbol")
-    block = F.pmod(draw, "blocks")
-    task = whole_quotient((F.col("blocks_before") + block) * tasks, total).cast("int")
+        layout.append({"scope": scope, "blocks": fit.progress.blocks, "blocks_before": total})
+        total += fit.progress.blocks
+    draw = F.xxhash64(F.lit(seed), "ts", "trading_symbol")
+    number = F.pmod(draw, "blocks")
+    task = whole_quotient((F.col("blocks_before") + number) * tasks, total).cast("int")
     return (
-        examples.join(F.broadcast(small_frame(spark, layout, record(scope=STRING, blocks=INT, blocks_before=INT))), "scope")
-        .select("scope", "label", "x", draw.alias("draw"), block.alias("block"), task.alias("task"))
+        examples.join(F.broadcast(small_frame(examples.sparkSession, layout, _LAYOUT)), "scope")
+        .select("scope", "label", "x", draw.alias("draw"), number.alias("number"), task.alias("task"))
         .repartitionById(tasks, "task")
-        .groupBy("task", "scope", "block")
+        .groupBy("task", "scope", "number")
         .applyInArrow(pack, _BLOCK)
     )
 
 
-def _run_pass(blocks: DataFrame, fits: dict[str, _Fit], grown: int, wanted: int, settings: Settings) -> list[Row]:
-    """Collect ``wanted`` new proposals per model, and each task's leaf sums for the trees proposed last time.
+def _packed(scope: str, number: int, block: Block) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"scope": scope, "number": number, **block.to_bytes()}])
 
-    A proposal has its ``turn``, its features and its thresholds. Sums have no turn, gradients and curvatures.
-    """
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Block]]:
+    for batch in batches:
+        for scope, number, *arrays in zip(*batch.columns):
+            yield scope.as_py(), number.as_py(), Block.from_bytes(*(array.as_buffer() for array in arrays))
+
+
+def _fold_margins(blocks: DataFrame, progress: dict[str, _Progress]) -> DataFrame:
+    settled = {scope: model.unfolded for scope, model in progress.items()}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for scope, number, block in _unpacked(batches):
+            yield _packed(scope, number, replace(block, margin=block.margin + margin(settled[scope], block.columns)))
+
+    for model in progress.values():
+        model.unfolded = []
+    return blocks.mapInArrow(fold, _BLOCK).checkpoint()
+
+
+def _run_pass(blocks: DataFrame, progress: dict[str, _Progress], grown: int, settings: Settings) -> list[Row]:
+    """Collect the next proposals of each model, and each task's leaf sums for the trees proposed last time."""
+    wanted = min(settings.trees_per_pass, settings.trees - grown)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reports, sums = [], {}
-        for batch in batches:
-            for packed in batch.to_pylist():
-                scope, number = packed.pop("scope"), packed.pop("block")
-                fit, block = fits[scope], Block.from_bytes(**packed)
-                margin = fit.settled.margin(block.values)
-                leaves = fit.proposed.forest().leaves(block.values)
-                own_sums = fit.proposed.leaf_sums(leaves, block.gradients(margin, fit.up_weight))
-                sums[scope] = sums.get(scope, 0) + own_sums
-                if (turn := (number - grown) % fit.blocks) < wanted:
-                    # The last proposals have no leaf values yet; this block's own estimate stands in for them.
-                    margin += fit.proposed.fitted(own_sums, settings.learning_rate).value.take(leaves).sum(axis=0)
-                    splits = block.grow(block.gradients(margin, fit.up_weight), settings.tree_depth)
-                    reports.append((scope, turn, *splits))
-        reports += [(scope, None, *total.reshape(2, total.size // 2)) for scope, total in sums.items()]
+        reports: dict[tuple[str, bool, int], np.ndarray] = {}
+        for scope, number, block in _unpacked(batches):
+            model = progress[scope]
+            margins = block.margin + margin(model.unfolded, block.columns)
+            gradients = block.gradients(margins, model.up_weight)
+            for turn, tree in enumerate(model.proposed):
+                leaves = reached_leaves(tree, block.columns).astype(np.intp)
+                sums = leaf_sums(tree, leaves, gradients)
+                reports[scope, False, turn] = sums + reports.get((scope, False, turn), 0)
+                # These trees have no leaf values yet. For the next proposal, the block's own estimate stands in.
+                margins += leaf_values(sums, settings.learning_rate).take(leaves)
+            if (turn := (number - grown) % model.blocks) < wanted:
+                reports[scope, True, turn] = block.grow(block.gradients(margins, model.up_weight), settings.tree_depth)
         if reports:
-            types = pa.string(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64())
-            yield pa.record_batch(list(map(pa.array, zip(*reports), types)), ["scope", "turn", "first", "second"])
+            columns = zip(*((*key, content.tobytes()) for key, content in reports.items()))
+            yield pa.record_batch(list(map(pa.array, columns)), ["scope", "is_proposal", "turn", "content"])
 
     return blocks.mapInArrow(visit, _REPORT).collect()
-
-
-def _absorb(reports: list[Row], fits: dict[str, _Fit], wanted: int, settings: Settings) -> None:
-    """Settle the trees whose sums have come in, and put the new proposals in their place."""
-    sums = {scope: np.zeros((2, *fit.proposed.feature.shape)) for scope, fit in fits.items()}
-    proposals = {scope: Trees.none(settings.tree_depth, wanted) for scope in fits}
-    for scope, turn, first, second in reports:
-        if turn is None:
-            sums[scope] += np.reshape([first, second], sums[scope].shape)
-        else:
-            proposals[scope].feature[turn], proposals[scope].threshold[turn] = first, second
-    for scope, fit in fits.items():
-        fit.settled += fit.proposed.fitted(sums[scope], settings.learning_rate)
-        fit.proposed = proposals[scope]

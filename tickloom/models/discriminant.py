@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickloom.models.arrays import to_matrix
+from tickloom.models.arrays import to_matrix, to_vectors
+from tickloom.models.sequence import trailing_means
+from tickloom.models.windows import map_windows
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.features import FEATURE_KEY, feature_vector
 from tickloom.schemas import DOUBLE, INT, LONG, STRING, VECTOR, record
 from tickloom.settings import Settings
 
@@ -50,6 +54,18 @@ def pooling_spans(settings: Settings) -> list[int]:
     return sorted({1, settings.min_sequence_steps, settings.sequence_steps})
 
 
+def pooled_examples(training_rows: DataFrame, settings: Settings, slicing: Slicing) -> DataFrame:
+    """The labelled rows that have a full window of such rows before them; ``x`` holds that window's means."""
+    length, spans = settings.sequence_steps + 1, pooling_spans(settings)
+
+    def pool(_: pa.RecordBatch, steps: np.ndarray, windows: np.ndarray) -> list[pa.Array]:
+        return [to_vectors(trailing_means(steps, windows[:-1], spans))]
+
+    rows = training_rows.select("scope", *FEATURE_KEY, "label", feature_vector().alias("x"))
+    is_full = F.col("real_steps") == length
+    return map_windows(rows, ["scope", "trading_symbol"], ["ts"], length, is_full, pool, record(x=VECTOR), slicing)
+
+
 def fit_pooled(examples: DataFrame, census: DataFrame, settings: Settings) -> DataFrame:
     """One pooled model per ridge, or an ``error``, for each scope of ``census``, from its training ``examples``."""
     spans = pooling_spans(settings)
@@ -69,7 +85,7 @@ def fit_pooled(examples: DataFrame, census: DataFrame, settings: Settings) -> Da
 
     shards = F.greatest(F.least(F.ceil(F.col("train_rows") / _ROWS_PER_SHARD), F.lit(_MOST_SHARDS)), F.lit(_LEAST_SHARDS))
     return (
-        examples.join(census, "scope")
+        examples.join(census.select("scope", "train_rows"), "scope")
         .select("scope", "label", "x", F.pmod(F.xxhash64("ts", "trading_symbol"), shards).alias("shard"))
         .groupBy("scope", "label", "shard")
         .applyInArrow(summarise, _MOMENTS)

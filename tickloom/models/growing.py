@@ -1,121 +1,81 @@
 """What a task does with one block of training rows during boosting: sum gradients, and propose a tree.
 
-Splits and leaf values follow the second-order rule of Chen and Guestrin (2016) for the logistic loss.
+Splits and leaf values follow the second-order rule of Chen and Guestrin (2016) for the logistic loss. "Sums" are
+arrays whose first axis holds the gradient and the curvature.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
 from tickloom.models.arrays import sigmoid
-from tickloom.models.trees import Forest
+from tickloom.models.trees import NO_FEATURE, NODE
 from tickloom.schemas import FEATURES
 
 _WIDTH = len(FEATURES)
 _BINS = 64
 _RIDGE = 1.0
 _LEAST_CURVATURE = 1.0
+_LEAF = (NO_FEATURE, 0.0, 0, 0, 0.0)
 
 
 def _quality(sums: np.ndarray) -> np.ndarray:
-    """How much a leaf with these sums of gradient and curvature lowers the loss."""
+    """How much a leaf with these sums lowers the loss."""
     return sums[0] ** 2 / (sums[1] + _RIDGE)
 
 
-@dataclass(frozen=True)
-class Trees:
-    """Trees in training, one per row. Node ``n`` has children ``2n + 1`` and ``2n + 2`` unless its feature is -1."""
+def leaf_sums(tree: np.ndarray, leaves: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+    """The sums over the rows that end in each node."""
+    return np.array([np.bincount(leaves, part, len(tree)) for part in gradients])
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    feature_gain: np.ndarray
 
-    @classmethod
-    def none(cls, depth: int, count: int = 0) -> "Trees":
-        """``count`` trees without any split."""
-        shape = count, 2 ** (depth + 1) - 1
-        return cls(np.full(shape, -1, np.int8), np.zeros(shape, np.float32), np.zeros(shape), np.zeros(_WIDTH))
-
-    def __add__(self, other: "Trees") -> "Trees":
-        stacked = (np.vstack([getattr(self, name), getattr(other, name)]) for name in ("feature", "threshold", "value"))
-        return Trees(*stacked, self.feature_gain + other.feature_gain)
-
-    def forest(self) -> Forest:
-        count, size = self.feature.shape
-        children = np.tile(2 * np.arange(size)[:, None] + [1, 2], (count, 1))
-        return Forest.of(np.arange(count) * size, self.feature.ravel(), self.threshold.ravel(), children)
-
-    def margin(self, z: np.ndarray) -> np.ndarray:
-        return self.forest().total(z, self.value)
-
-    def leaf_sums(self, leaves: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-        """Gradient and curvature summed over the rows that end in each node."""
-        sums = [np.bincount(leaves.ravel(), np.tile(part, len(leaves)), self.feature.size) for part in gradients]
-        return np.reshape(sums, (2, *self.feature.shape)).astype(float)
-
-    def fitted(self, leaf_sums: np.ndarray, learning_rate: float) -> "Trees":
-        """The same splits with the values and gains that these sums imply."""
-        sums = leaf_sums.copy()
-        inner = self.feature.shape[1] // 2
-        for node in reversed(range(inner)):
-            sums[..., node] += sums[..., 2 * node + 1] + sums[..., 2 * node + 2]
-        quality, feature = _quality(sums), self.feature[:, :inner]
-        gain = np.maximum(quality[:, 1::2] + quality[:, 2::2] - quality[:, :inner], 0)
-        feature_gain = np.bincount(feature[feature >= 0], gain[feature >= 0], _WIDTH)
-        return replace(self, value=-learning_rate * sums[0] / (sums[1] + _RIDGE), feature_gain=feature_gain)
-
-    def importance(self) -> np.ndarray:
-        """Each feature's share of the gain."""
-        return self.feature_gain / (self.feature_gain.sum() or 1.0)
-
-    def as_nodes(self) -> list[list[dict]]:
-        """The trees as they are saved: only the nodes that can be reached, root first."""
-        saved = []
-        for feature, threshold, value in zip(self.feature.tolist(), self.threshold.tolist(), self.value.tolist()):
-            nodes, reached = [], [0]
-            for node in reached:
-                if feature[node] < 0:
-                    nodes.append({"leaf": value[node]})
-                else:
-                    children = {"below": len(reached), "above": len(reached) + 1}
-                    nodes.append({"feature": feature[node], "threshold": threshold[node], **children})
-                    reached += [2 * node + 1, 2 * node + 2]
-            saved.append(nodes)
-        return saved
+def leaf_values(sums: np.ndarray, learning_rate: float) -> np.ndarray:
+    return -learning_rate * sums[0] / (sums[1] + _RIDGE)
+
+
+def feature_gains(tree: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """What the splits on each feature gain, given the sums in the leaves. Children must come after their parents."""
+    sums, splits = sums.copy(), np.flatnonzero(tree["feature"] != NO_FEATURE)
+    below, above = tree["below"][splits], tree["above"][splits]
+    for parent, *children in reversed(list(zip(splits, below, above))):
+        sums[:, parent] = sums[:, children].sum(axis=1)
+    quality = _quality(sums)
+    return np.bincount(tree["feature"][splits], np.maximum(quality[below] + quality[above] - quality[splits], 0), _WIDTH)
 
 
 @dataclass(frozen=True)
 class Block:
-    """Scaled training rows, also binned by their own quantiles: bin ``b`` ends just below ``edges[b]``."""
+    """Training rows by feature: scaled, and binned by their own quantiles. Bin ``b`` ends just below ``edges[b]``."""
 
-    values: np.ndarray
+    columns: np.ndarray
     bins: np.ndarray
     edges: np.ndarray
     labels: np.ndarray
+    margin: np.ndarray
 
     @classmethod
     def of(cls, z: np.ndarray, labels: np.ndarray) -> "Block":
-        values = np.nan_to_num(z.astype(np.float32))
+        columns = np.nan_to_num(z.T.astype(np.float32, order="C"))
         edges = np.full((_WIDTH, _BINS), np.inf, np.float32)
-        for feature, column in enumerate(np.sort(values.T)):
+        for feature, values in enumerate(np.sort(columns)):
             # Edges lie midway between neighbouring values, so that single precision decides nothing.
-            above = np.unique(np.searchsorted(column, column[np.arange(1, _BINS) * len(column) // _BINS], "right"))
-            above = above[above < len(column)]
-            edges[feature, : len(above)] = column[above - 1] / 2 + column[above] / 2
-        bins = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, values.T)], np.uint8)
-        return cls(values, bins, edges, labels.astype(np.uint8))
+            above = np.unique(np.searchsorted(values, values[np.arange(1, _BINS) * len(values) // _BINS], "right"))
+            above = above[above < len(values)]
+            edges[feature, : len(above)] = values[above - 1] / 2 + values[above] / 2
+        bins = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, columns)], np.uint8)
+        return cls(columns, bins, edges, labels.astype(np.uint8), np.zeros(len(labels)))
 
     def to_bytes(self) -> dict[str, bytes]:
         return {name: array.tobytes() for name, array in vars(self).items()}
 
     @classmethod
-    def from_bytes(cls, values: bytes, bins: bytes, edges: bytes, labels: bytes) -> "Block":
+    def from_bytes(cls, columns: bytes, bins: bytes, edges: bytes, labels: bytes, margin: bytes) -> "Block":
         return cls(
-            np.frombuffer(values, np.float32).reshape(-1, _WIDTH),
+            np.frombuffer(columns, np.float32).reshape(_WIDTH, -1),
             np.frombuffer(bins, np.uint8).reshape(_WIDTH, -1),
             np.frombuffer(edges, np.float32).reshape(_WIDTH, -1),
             np.frombuffer(labels, np.uint8),
+            np.frombuffer(margin, np.float64),
         )
 
     def gradients(self, margin: np.ndarray, up_weight: float) -> np.ndarray:
@@ -123,22 +83,30 @@ class Block:
         probability = sigmoid(margin)
         return np.where(self.labels, up_weight, 1.0) * [probability - self.labels, probability * (1 - probability)]
 
-    def grow(self, gradients: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The features and thresholds of one tree, each level chosen greedily from histograms of the gradients."""
-        features, thresholds = np.full(2 ** (depth + 1) - 1, -1.0), np.zeros(2 ** (depth + 1) - 1)
+    def grow(self, gradients: np.ndarray, depth: int) -> np.ndarray:
+        """The splits of one tree, each level chosen greedily from histograms of the gradients."""
+        tree, open_nodes = [_LEAF], {0: 0}
         rows = np.arange(len(self.labels))
-        node, splits = np.zeros_like(rows), np.array([True])
-        for width in 2 ** np.arange(depth):
-            cells = node * _BINS + self.bins
-            histogram = [[np.bincount(column, part, width * _BINS) for column in cells] for part in gradients]
-            below = np.reshape(histogram, (2, _WIDTH, width, _BINS)).cumsum(axis=-1)
-            above = below[..., -1:] - below
-            gain = _quality(below) + _quality(above) - _quality(below[..., -1:])
-            gain = np.where(np.minimum(below[1], above[1]) >= _LEAST_CURVATURE, gain, 0).swapaxes(0, 1).reshape(width, -1)
-            feature, last_bin = np.divmod(gain.argmax(axis=1), _BINS)
-            splits &= gain.max(axis=1) > 0
-            features[width - 1 : 2 * width - 1] = np.where(splits, feature, -1)
-            thresholds[width - 1 : 2 * width - 1] = np.where(splits, self.edges[feature, last_bin], 0)
-            node = 2 * node + (self.bins[feature[node], rows] > last_bin[node])
-            splits = splits.repeat(2)
-        return features, thresholds
+        path = np.zeros_like(rows)
+        for paths in 2 ** np.arange(depth):
+            feature, last_bin, gain = self._best_splits(path, paths, gradients)
+            parents, open_nodes = open_nodes, {}
+            for at, node in parents.items():
+                if gain[at] > 0:
+                    tree[node] = (feature[at], self.edges[feature[at], last_bin[at]], len(tree), len(tree) + 1, 0.0)
+                    open_nodes |= {2 * at: len(tree), 2 * at + 1: len(tree) + 1}
+                    tree += [_LEAF, _LEAF]
+            path = 2 * path + (self.bins[feature[path], rows] > last_bin[path])
+        return np.array(tree, NODE)
+
+    def _best_splits(self, path: np.ndarray, paths: int, gradients: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the rows on each path: the feature to split on, the last bin that goes below, and the gain."""
+        histogram, first_cell = np.empty((2, paths, _WIDTH, _BINS)), path * _BINS
+        for feature, bins in enumerate(self.bins):
+            cells = first_cell + bins
+            histogram[:, :, feature] = [np.bincount(cells, part, paths * _BINS).reshape(paths, -1) for part in gradients]
+        below = histogram.cumsum(axis=-1)
+        above = below[..., -1:] - below
+        gain = _quality(below) + _quality(above) - _quality(below[..., -1:])
+        gain = np.where(np.minimum(below[1], above[1]) >= _LEAST_CURVATURE, gain, 0).reshape(paths, -1)
+        return *np.divmod(gain.argmax(axis=1), _BINS), gain.max(axis=1)

@@ -55,6 +55,10 @@ class Registry:
     def models(self, kind: str) -> DataFrame:
         return self._read(self.root / f"{kind}_models", SAVED_MODELS[kind])
 
+    def general_models(self, kind: str) -> DataFrame:
+        """The models that may serve every instrument, as opposed to those trained on one symbol."""
+        return self.models(kind).where(F.col("trading_symbol").isNull())
+
     def runs(self) -> DataFrame:
         return self._read(self.root / "runs", RUN)
 
@@ -104,9 +108,9 @@ class ModelTimeline:
         table = table.sort_by([("start", "ascending"), ("version", "ascending")])
         return cls(tuple(table["start"].to_pylist()), tuple(load_models(kind, table["model"])))
 
-    def in_force(self, micros: np.ndarray) -> Iterator[tuple[Any, np.ndarray]]:
+    def in_force(self, ts: pa.Array) -> Iterator[tuple[Any, np.ndarray]]:
         """Each model that is in force at any of these instants, with a mask of those."""
-        positions = np.searchsorted(np.array(self.starts, dtype=np.int64), micros, side="right") - 1
+        positions = np.searchsorted(np.array(self.starts, dtype=np.int64), ts.cast(pa.int64()), side="right") - 1
         for position in np.unique(positions[positions >= 0]):
             yield self.models[position], positions == position
 

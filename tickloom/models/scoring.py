@@ -1,100 +1,104 @@
 """Apply models to rows that have their features in the vector ``x``."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickloom.models.arrays import to_matrix
+from tickloom.functions.votes import confident_of
+from tickloom.models.arrays import nan_as_null, to_matrix
 from tickloom.models.registry import ModelTimeline, load_models
-from tickloom.operators.segments import BORROWED, cut_segments
-from tickloom.operators.slicing import BY_MINUTE, Slicing
-from tickloom.schemas import DOUBLE, FEATURES, SAVED_MODELS, STRING, record
-from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.files import materialise
+from tickloom.models.windows import map_windows
+from tickloom.operators.slicing import Slicing
+from tickloom.schemas import DOUBLE, SAVED_MODELS, STRING, record
+from tickloom.settings import Settings
 
 _ROWS_PER_SHARD = 20_000
 
 
+def _tree_probabilities(trees: ModelTimeline, x: np.ndarray, ts: pa.Array) -> np.ndarray:
+    probability = np.full(len(ts), np.nan)
+    for model, rows in trees.in_force(ts):
+        probability[rows] = model.probability(x[rows])
+    return probability
+
+
+def _sequence_probabilities(
+    networks: ModelTimeline, steps: np.ndarray, windows: np.ndarray, ts: pa.Array, asked: np.ndarray | bool = True
+) -> np.ndarray:
+    probability = np.full(len(ts), np.nan)
+    for model, rows in networks.in_force(ts):
+        probability[rows & asked] = model.window_probability(steps, windows[:, rows & asked])
+    return probability
+
+
 def tree_probability(trees: ModelTimeline) -> Column:
     """The probability of a rise by the tree model in force at each row's ``ts``; null while there is none."""
-    if not trees.models:
-        return F.lit(None).cast(DOUBLE)
 
     @F.arrow_udf(DOUBLE)
-    def tree_probability(vectors: pa.Array, micros: pa.Array) -> pa.Array:
-        x, probability = to_matrix(vectors), np.full(len(micros), np.nan)
-        for model, rows in trees.in_force(micros.to_numpy()):
-            probability[rows] = model.probability(x[rows])
-        return pa.array(probability, from_pandas=True)
+    def score(vectors: pa.Array, ts: pa.Array) -> pa.Array:
+        return nan_as_null(_tree_probabilities(trees, to_matrix(vectors), ts))
 
-    # The mark keeps Spark from running the trees a second time for a filter on their result.
-    return tree_probability.asNondeterministic()("x", F.unix_micros("ts"))
+    return score("x", "ts")
 
 
 def score_sequences(
+    rows: DataFrame, networks: ModelTimeline, order: Sequence[str], settings: Settings, slicing: Slicing
+) -> DataFrame:
+    """The rows of warmed-up instruments with ``sequence_prob``, which is null while there is no model."""
+
+    def score(batch: pa.RecordBatch, steps: np.ndarray, windows: np.ndarray) -> list[pa.Array]:
+        return [nan_as_null(_sequence_probabilities(networks, steps, windows, batch["ts"]))]
+
+    warm, added = F.col("real_steps") >= settings.min_sequence_steps, record(sequence_prob=DOUBLE)
+    return map_windows(rows, ["instrument_token"], order, settings.sequence_steps, warm, score, added, slicing)
+
+
+def score_ensemble(
     rows: DataFrame,
+    trees: ModelTimeline,
     networks: ModelTimeline,
     order: Sequence[str],
     wanted: Column,
-    settings: Settings = DEFAULTS,
-    slicing: Slicing = BY_MINUTE,
+    settings: Settings,
+    slicing: Slicing,
 ) -> DataFrame:
-    """The ``wanted`` rows with ``real_steps`` and ``sequence_prob``, judged on their instrument's last rows.
+    """The ``wanted`` rows with ``tree_prob`` and, only where the tree would act, the costlier ``sequence_prob``."""
 
-    All rows count as steps. The probability is null while there is no model, or the instrument has too few rows.
-    Sorted rows stream through each task, which keeps only the last window between Arrow batches.
-    """
-    length, minimum = settings.sequence_steps, settings.min_sequence_steps
-    kept = [*rows.columns, "real_steps"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        padding = np.zeros((1, len(FEATURES)))
-        steps, ages = padding, np.arange(length)[::-1, None]
-        for batch in batches:
-            steps = np.vstack([padding, steps[-length:], to_matrix(batch["x"])])
-            own_step = np.arange(len(steps) - len(batch), len(steps))
-            real_steps, asked = batch["real_steps"].to_numpy(), batch["_wanted"].to_numpy(zero_copy_only=False)
-            probability = np.full(len(batch), np.nan)
-            for model, in_force in networks.in_force(batch["_micros"].to_numpy()):
-                chosen = in_force & asked & (real_steps >= minimum)
-                windows = np.where(ages < real_steps[chosen], own_step[chosen] - ages, 0)
-                probability[chosen] = model.window_probability(steps, windows)
-            scored = batch.select(kept).append_column("sequence_prob", pa.array(probability, from_pandas=True))
-            yield scored.filter(batch["_wanted"])
-
-    segments = cut_segments(rows, ["instrument_token"], length - 1, slicing)
-    prepared = segments.rows.withColumns(
-        {
-            "real_steps": F.least(F.row_number().over(segments.window(*order)), F.lit(length)),
-            "_wanted": F.coalesce(wanted, F.lit(False)) & ~F.col(BORROWED),
-            "_micros": F.unix_micros("ts"),
-        }
-    ).sortWithinPartitions(*segments.keys, *order)
-    return prepared.mapInArrow(score, record(prepared.select(kept).schema, sequence_prob=DOUBLE))
-
-
-def score_by_scope(rows: DataFrame, kind: str, models: DataFrame) -> DataFrame:
+    def score(batch: pa.RecordBatch, steps: np.ndarray, windows: np.ndarray) -> list[pa.Array]:
+        tree = _tree_probabilities(trees, steps[windows[-1]], batch["ts"])
+        rises, falls = confident_of(tree, settings.confidence_pct)
+        asked = (rises | falls) & (batch["real_steps"].to_numpy() >= settings.min_sequence_steps)
+        return [nan_as_null(tree), nan_as_null(_sequence_probabilities(networks, steps, windows, batch["ts"], asked))]
+
+    added = record(tree_prob=DOUBLE, sequence_prob=DOUBLE)
+    return map_windows(rows, ["instrument_token"], order, settings.sequence_steps, wanted, score, added, slicing)
+
+
+def score_by_scope(rows: DataFrame, kind: str, models: DataFrame, sizes: DataFrame) -> DataFrame:
     """Score each row with every model of its ``scope``: ``x`` gives way to ``version`` and ``prob_up``.
 
     Both are null where a scope has no model. There may be too many models to broadcast, so each travels to its own
-    rows, which are cut into shards of even size.
+    rows. Those are cut into shards of even size, by each scope's ``count`` in the small table ``sizes``.
     """
     kept = [name for name in rows.columns if name != "x"]
+    schema = record(rows.select(kept).schema, version=STRING, prob_up=DOUBLE)
+    arrow_schema = to_arrow_schema(schema)
 
     def score(shard: pa.Table, saved: pa.Table) -> pa.Table:
         def with_scores(version: str | None, probability: np.ndarray) -> pa.Table:
-            named = shard.select(kept).append_column("version", pa.repeat(pa.scalar(version, pa.string()), len(shard)))
-            return named.append_column("prob_up", pa.array(probability, from_pandas=True))
+            added = pa.repeat(pa.scalar(version, pa.string()), len(shard)), nan_as_null(probability)
+            return pa.table([*shard.select(kept).columns, *added], schema=arrow_schema)
 
         if not (len(shard) and len(saved)):
             return with_scores(None, np.full(len(shard), np.nan))
         x, loaded = to_matrix(shard["x"]), load_models(kind, saved["model"])
         return pa.concat_tables(with_scores(model.version, model.probability(x)) for model in loaded)
 
-    sizes = materialise(rows.groupBy("scope").agg(F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("_shards")))
+    sizes = sizes.select("scope", F.ceil(F.col("count") / _ROWS_PER_SHARD).alias("_shards"))
     shards = rows.join(sizes, "scope").withColumn("_shard", F.pmod(F.xxhash64("ts", "trading_symbol"), "_shards"))
     copies = models.join(sizes, "scope").select(
         F.col("scope").alias("_scope"),
@@ -102,4 +106,4 @@ def score_by_scope(rows: DataFrame, kind: str, models: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"),
     )
     paired = shards.groupBy("scope", "_shard").cogroup(copies.groupBy("_scope", "_shard"))
-    return paired.applyInArrow(score, record(rows.select(kept).schema, version=STRING, prob_up=DOUBLE))
+    return paired.applyInArrow(score, schema)

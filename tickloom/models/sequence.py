@@ -4,6 +4,7 @@ Windows of consecutive rows overlap almost entirely. So a model gets each row's
 windows as a (window length, windows) matrix of positions in ``steps``, oldest first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,14 +12,14 @@ import pyarrow as pa
 
 from tickloom.models.arrays import Scaler, chunks, sigmoid
 
-_WINDOWS_PER_CHUNK = 1024
+_WINDOWS_PER_CHUNK = 1_000
 
 
 @dataclass(frozen=True)
 class _Layer:
     """An LSTM layer whose rows are the input gate, forget gate, candidate and output gate.
 
-    As sigmoid(x) = (1 + tanh(x / 2)) / 2, halving the rows of the three gates lets one tanh serve all four blocks.
+    As sigmoid(x) = 1 / (1 + exp(-x)) and tanh(x) = 2 sigmoid(2x) - 1, scaling the rows lets one exponential serve all.
     """
 
     w_input: np.ndarray
@@ -27,18 +28,25 @@ class _Layer:
 
     @classmethod
     def of(cls, w_input: list, w_hidden: list, bias: list) -> "_Layer":
-        halves = np.repeat([0.5, 0.5, 1.0, 0.5], len(bias) // 4)[:, None]
-        return cls(halves * w_input, halves * w_hidden, halves * np.array(bias)[:, None])
+        factors = np.repeat([-1.0, -1.0, -2.0, -1.0], len(bias) // 4)[:, None]
+        return cls(factors * w_input, factors * w_hidden, factors * np.array(bias)[:, None])
 
     def project(self, inputs: np.ndarray) -> np.ndarray:
-        return self.w_input @ inputs + self.bias
+        projected = self.w_input @ inputs
+        projected += self.bias
+        return projected
 
     def advance(self, projected: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """Update ``state``, the hidden and cell values of all windows, by one step; return the hidden values."""
+        """Take ``state``, the hidden and cell values of all windows, one step on. ``projected`` is used up."""
         hidden, cell = state
-        admit, keep, candidate, release = np.tanh(projected + self.w_hidden @ hidden).reshape(4, *hidden.shape)
-        np.multiply((1 + keep) * cell + (1 + admit) * candidate, 0.5, out=cell)
-        return np.multiply((1 + release) * np.tanh(cell), 0.5, out=hidden)
+        projected += self.w_hidden @ hidden
+        with np.errstate(over="ignore"):
+            divisors = np.exp(projected, out=projected)
+        divisors += 1
+        admit, keep, candidate, release = divisors.reshape(4, *hidden.shape)
+        cell /= keep
+        cell += (2 / candidate - 1) / admit
+        return np.divide(np.tanh(cell, out=hidden), release, out=hidden)
 
 
 @dataclass(frozen=True)
@@ -66,6 +74,11 @@ class RecurrentModel:
         return sigmoid(margins)
 
 
+def trailing_means(steps: np.ndarray, windows: np.ndarray, spans: Sequence[int]) -> np.ndarray:
+    """One row per window: all features' means over as many last steps as the first span says, then as the next."""
+    return np.hstack([sum(steps.take(step, axis=0) for step in windows[-span:]) / span for span in spans])
+
+
 @dataclass(frozen=True)
 class PooledModel:
     """A logistic model of each feature's means over the last few ``spans`` of steps."""
@@ -77,14 +90,12 @@ class PooledModel:
     spans: tuple[int, ...]
 
     def probability(self, means: np.ndarray) -> np.ndarray:
-        """For rows that are pooled already: all features' means over the first span, then over the next."""
-        scaled = self.scaler(means.reshape(len(means), len(self.spans), -1))
+        """For rows of ``trailing_means``."""
+        scaled = self.scaler(means.reshape(len(means), len(self.spans), len(self.scaler.mean)))
         return sigmoid(scaled.reshape(means.shape) @ self.out_weight + self.out_bias)
 
     def window_probability(self, steps: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        weighted = self.out_weight.reshape(len(self.spans), -1) @ self.scaler(steps).T
-        pooled = (values.take(windows[-span:]).mean(axis=0) for values, span in zip(weighted, self.spans))
-        return sigmoid(sum(pooled) + self.out_bias)
+        return self.probability(trailing_means(steps, windows, self.spans))
 
 
 SequenceModel = RecurrentModel | PooledModel

@@ -11,9 +11,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.models.boosting import fit_trees
-from tickloom.models.discriminant import fit_pooled, pooling_spans
+from tickloom.models.discriminant import fit_pooled, pooled_examples
 from tickloom.models.registry import Registry
 from tickloom.models.scoring import score_by_scope
 from tickloom.operators.latest import latest_per_key
@@ -21,17 +22,16 @@ from tickloom.operators.metrics import classification_report, roc_auc
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.operators.split import with_split
 from tickloom.plans.preparation import tree_examples
-from tickloom.plans.sequences import pooled_sequences
-from tickloom.schemas import FEATURES, INT, SAVED_MODELS, SEQUENCE, TREE, record
+from tickloom.schemas import FEATURES, INT, SAVED_MODELS, SEQUENCE, STRING, TIMESTAMP, TREE, record
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.files import materialise
-from tickloom.sources.inputs import no_rows
 
 log = logging.getLogger(__name__)
 
 TRAINED, FAILED = "trained", "failed"
 
-_METRICS = ("auc", "accuracy", "precision_up", "recall_up", "f1_up")
+_SCOPE = record(scope=STRING, trading_symbol=STRING, saved_at=TIMESTAMP)
+METRICS = ("auc", "accuracy", "precision_up", "recall_up", "f1_up")
 _SHARED_PARAMETERS = ("horizon_seconds", "rise_threshold", "train_pct", "lookback_hours")
 
 
@@ -55,7 +55,8 @@ class Trainer:
     """Trains one model for every row of ``scopes``, and records for each that it cannot train why not.
 
     Attributes:
-        scopes: a ``scope`` per model, and optionally the ``saved_at`` from which it is in force; by default, now.
+        scopes: a ``scope`` per model. Optional columns are the ``trading_symbol`` that it is meant for, and the
+            ``saved_at`` from which it is in force; by default that is the moment it is fitted.
         must_be_judged: refuse a scope whose held-out rows lack a label, since it could not be given an AUC.
     """
 
@@ -73,8 +74,7 @@ class Trainer:
 
     def sequences(self, training_rows: DataFrame) -> TrainingRun:
         """Pooled models on the windows before labelled rows. The rows are read twice."""
-        spans = pooling_spans(self.settings)
-        examples = materialise(pooled_sequences(training_rows, spans, self.settings, self.slicing))
+        examples = materialise(pooled_examples(training_rows, self.settings, self.slicing))
         parameters = ("sequence_steps", "min_sequence_rows")
         return self._run(SEQUENCE, training_rows, examples, self.settings.min_sequence_rows, fit_pooled, parameters)
 
@@ -93,7 +93,8 @@ class Trainer:
         states = materialise(_versioned(kind, fitted, census))
         working = states.where(F.col("error").isNull())
 
-        scored = materialise(score_by_scope(examples.where("NOT is_train").drop("is_train"), kind, working))
+        sizes = census.withColumn("count", F.col("test_rows"))
+        scored = materialise(score_by_scope(examples.where("NOT is_train").drop("is_train"), kind, working, sizes))
         best = materialise(_best_states(scored))
         models = working.join(best, "version", "semi")
         location = self.registry.save(kind, models)
@@ -120,29 +121,23 @@ class Trainer:
         if self.must_be_judged:
             refusal = refusal.when(F.expr("test_up IN (0, test_rows)"), "The held-out rows lack one of the labels")
 
-        scopes = self.scopes
-        if "saved_at" not in scopes.columns:
-            scopes = scopes.withColumn("saved_at", F.lit(None).cast("timestamp"))
-        counted = scopes.join(sizes, "scope", "left").join(labels, "scope", "left").fillna(0)
+        counted = _padded(self.scopes, _SCOPE).join(sizes, "scope", "left").join(labels, "scope", "left").fillna(0)
         return counted.withColumn("refusal", refusal)
 
 
+def _padded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with nulls for the fields of ``schema`` that they lack."""
+    present = set(rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present})
+
+
 def _versioned(kind: str, fitted: DataFrame, census: DataFrame) -> DataFrame:
     """Fitted states as complete model rows, each under a version of its own."""
-    blank = no_rows(fitted.sparkSession, record(SAVED_MODELS[kind], state=INT)).drop("saved_at")
     saved_at = F.coalesce("saved_at", F.lit(datetime.now(UTC)))
     digest = F.left(F.md5(F.concat_ws("/", F.lit(uuid.uuid4().hex), "state", "scope")), F.lit(16))
-    return (
-        fitted.unionByName(blank, allowMissingColumns=True)
-        .join(census.select("scope", "saved_at"), "scope")
-        .withColumns(
-            {
-                "saved_at": saved_at,
-                "version": F.format_string(f"{kind}_v%d_%s", F.unix_seconds(saved_at), digest),
-                "feature_names": F.lit(list(FEATURES)),
-            }
-        )
-    )
+    states = _padded(fitted.join(census.select(_SCOPE.names), "scope"), record(SAVED_MODELS[kind], state=INT))
+    version = F.format_string(f"{kind}_v%d_%s", F.unix_seconds(saved_at), digest)
+    return states.withColumns({"saved_at": saved_at, "version": version, "feature_names": F.lit(list(FEATURES))})
 
 
 def _best_states(scored: DataFrame) -> DataFrame:
@@ -151,7 +146,7 @@ def _best_states(scored: DataFrame) -> DataFrame:
     judged = scored.where(F.col("version").isNotNull())
     metrics = roc_auc(judged, state).join(classification_report(judged, state), state)
     best = latest_per_key(metrics, ["scope"], ["auc", "accuracy", "version"])
-    return best.select(*state, _map_of({name: F.col(name) for name in _METRICS}).alias("metrics"))
+    return best.select(*state, _map_of({name: F.col(name) for name in METRICS}).alias("metrics"))
 
 
 def _log_entries(outcomes: DataFrame, kind: str, location: str, parameters: Column) -> DataFrame:
@@ -171,7 +166,7 @@ def _log_entries(outcomes: DataFrame, kind: str, location: str, parameters: Colu
 
 def _report(kind: str, attempts: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
-        means = (F.avg(F.col("metrics")[name]).alias(name) for name in _METRICS)
+        means = (F.avg(F.col("metrics")[name]).alias(name) for name in METRICS)
         summary = attempts.agg(F.count("*").alias("tried"), F.count("version").alias(TRAINED), *means).first()
         log.info("%s models and their mean held-out metrics: %s", kind, summary.asDict())
 

@@ -1,5 +1,6 @@
-"""Boosted trees in the form in which tasks apply them."""
+"""Boosted trees in the form in which tasks apply them. A tree is an array of ``NODE``s with the root first."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,45 +8,44 @@ import pyarrow as pa
 
 from tickloom.models.arrays import Scaler, chunks, sigmoid
 
-_CELLS_PER_CHUNK = 16_384
+NODE = np.dtype([("feature", "i2"), ("threshold", "f8"), ("below", "i4"), ("above", "i4"), ("leaf", "f8")])
+NO_FEATURE = -1
 
+_ROWS_PER_CHUNK = 32_768
 
-@dataclass(frozen=True)
-class Forest:
-    """The nodes of many trees, end to end. A leaf is its own child, so all trees can descend in step."""
 
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    depth: int
+def reached_leaves(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The position of the leaf at which each row ends. ``columns`` has one row of scaled values per feature.
+
+    Every split is tested on all rows, and picks between its children's answers by byte arithmetic. For shallow trees
+    that is several times faster than following each row's own path.
+    """
+    nodes, position = tree.tolist(), np.min_scalar_type(len(tree)).type
+
+    def answer(node: int) -> np.ndarray:
+        feature, threshold, below, above, _ = nodes[node]
+        if feature == NO_FEATURE:
+            return position(node)
+        otherwise = answer(above)
+        return otherwise ^ (otherwise ^ answer(below)) * (columns[feature] < threshold).view(np.uint8)
+
+    return np.broadcast_to(answer(0), columns.shape[1])
 
-    @classmethod
-    def of(cls, roots: np.ndarray, feature: np.ndarray, threshold: np.ndarray, children: np.ndarray) -> "Forest":
-        """From nodes whose ``feature`` is -1 at leaves and whose (below, above) ``children`` count from their root."""
-        nodes = np.arange(len(feature))
-        root_of = np.repeat(roots, np.diff(roots, append=len(feature)))
-        children = np.where(feature[:, None] < 0, nodes[:, None], root_of[:, None] + children)
-        depth, level = 0, roots
-        while (level := level[feature[level] >= 0]).size:
-            depth, level = depth + 1, children[level].ravel()
-        return cls(roots.astype(np.intp), np.maximum(feature, 0).astype(np.intp), threshold, children.ravel(), depth)
-
-    def leaves(self, z: np.ndarray) -> np.ndarray:
-        """The node at which each row of scaled features ends in each tree, as a (trees, rows) matrix."""
-        row_starts = np.arange(len(z)) * z.shape[1]
-        node = self.roots[:, None]
-        for _ in range(self.depth):
-            goes_above = z.take(row_starts + self.feature.take(node)) >= self.threshold.take(node)
-            node = self.children.take(2 * node + goes_above)
-        return np.broadcast_to(node, (len(self.roots), len(z)))
-
-    def total(self, z: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """For each row, the sum of the ``values`` of the leaves it reaches."""
-        totals = np.zeros(len(z))
-        for rows in chunks(len(z), max(64, _CELLS_PER_CHUNK // max(len(self.roots), 1))):
-            totals[rows] = values.take(self.leaves(z[rows])).sum(axis=0)
-        return totals
+
+def margin(trees: Sequence[np.ndarray], columns: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the leaves it reaches."""
+    total = np.zeros(columns.shape[1])
+    for rows in chunks(len(total), _ROWS_PER_CHUNK):
+        for tree in trees:
+            total[rows] += tree["leaf"].take(reached_leaves(tree, columns[:, rows]))
+    return total
+
+
+def saved_form(tree: np.ndarray) -> list[dict]:
+    """A tree as the models table stores it: a leaf has only its value, any other node all but that."""
+    return [
+        {"leaf": leaf} if split[0] == NO_FEATURE else dict(zip(NODE.names, split)) for *split, leaf in tree.tolist()
+    ]
 
 
 @dataclass(frozen=True)
@@ -53,25 +53,21 @@ class TreeModel:
     version: str
     scaler: Scaler
     importance: np.ndarray
-    forest: Forest
-    leaf_values: np.ndarray
+    trees: list[np.ndarray]
 
     @classmethod
     def load(cls, saved: pa.StructScalar) -> "TreeModel":
-        trees = saved["trees"].values
-        nodes, starts = trees.flatten(), trees.offsets.to_numpy()
-
-        def field(name: str, absent: int = 0) -> np.ndarray:
-            return nodes.field(name).fill_null(absent).to_numpy()
-
-        children = np.column_stack([field("below"), field("above")])
-        forest = Forest.of(starts[:-1] - starts[0], field("feature", -1), field("threshold"), children)
-        importance = np.array(saved["importance"].as_py())
-        return cls(saved["version"].as_py(), Scaler.of(saved), importance, forest, field("leaf"))
+        saved_trees = saved["trees"].values
+        saved_nodes = saved_trees.flatten()
+        nodes = np.empty(len(saved_nodes), NODE)
+        for name in NODE.names:
+            nodes[name] = saved_nodes.field(name).fill_null(NO_FEATURE if name == "feature" else 0)
+        trees = np.split(nodes, np.cumsum(saved_trees.value_lengths()))[:-1]
+        return cls(saved["version"].as_py(), Scaler.of(saved), np.array(saved["importance"].as_py()), trees)
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         """The probability of a rise for each row of unscaled features."""
-        return sigmoid(self.forest.total(self.scaler(x), self.leaf_values))
+        return sigmoid(margin(self.trees, np.ascontiguousarray(self.scaler(x).T)))
 
     def top_features(self, count: int) -> list[int]:
         """Positions of the most important features; of equals, the one earlier in the table comes first."""

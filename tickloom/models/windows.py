@@ -1,0 +1,54 @@
+"""Compute something from each row's window of preceding feature vectors, without ever building the windows."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.models.arrays import to_matrix
+from tickloom.operators.segments import BORROWED, cut_segments
+from tickloom.operators.slicing import Slicing
+from tickloom.schemas import FEATURES, record
+
+
+def map_windows(
+    rows: DataFrame,
+    keys: list[str],
+    order: Sequence[str],
+    length: int,
+    wanted: Column,
+    compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Sequence[pa.Array]],
+    added: StructType,
+    slicing: Slicing,
+) -> DataFrame:
+    """The ``wanted`` rows with the columns ``added``, computed from the last ``length`` vectors ``x`` of their key.
+
+    All rows count as steps, and ``wanted`` may refer to ``real_steps``: how much of a window is not padding. Sorted
+    rows stream through each task, which keeps only the last window between Arrow batches. ``compute`` is given wanted
+    rows, a matrix of steps whose first row is all zeros, and their windows as a (length, rows) matrix of positions in
+    the steps: oldest first, padded in front with position 0, and ending with the row itself.
+    """
+    kept = [name for name in rows.columns if name not in added.names]
+    schema = record(rows.select(kept).schema, added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        padding = np.zeros((1, len(FEATURES)))
+        steps, ages = padding, np.arange(length)[::-1, None]
+        for batch in batches:
+            steps = np.vstack([padding, steps[-length:], to_matrix(batch["x"])])
+            own_steps = len(steps) - len(batch) + np.flatnonzero(batch["_wanted"].to_numpy(zero_copy_only=False))
+            if own_steps.size:
+                batch = batch.filter(batch["_wanted"])
+                windows = np.where(ages < batch["real_steps"].to_numpy(), own_steps - ages, 0)
+                yield pa.record_batch([*batch.select(kept).columns, *compute(batch, steps, windows)], schema.names)
+
+    segments = cut_segments(rows, keys, length - 1, slicing)
+    return (
+        segments.rows.withColumn("real_steps", F.least(F.row_number().over(segments.window(*order)), F.lit(length)))
+        .withColumn("_wanted", F.coalesce(wanted, F.lit(False)) & ~F.col(BORROWED))
+        .sortWithinPartitions(*segments.keys, *order)
+        .mapInArrow(run, schema)
+    )

@@ -1,6 +1,7 @@
 """As-of joins, made of one sort of both sides together. No pairs of rows are ever formed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,43 @@ def asof_join(
     into: str,
     *,
     forward: bool = False,
+    within: int | None = None,
     lowest: str | None = None,
     slicing: Slicing = BY_MINUTE,
 ) -> DataFrame:
     """Give each row the latest event of its key at or before ``at``, or with ``forward`` the earliest at or after.
 
-    Events have their time in ``ts``. The match is added as the struct ``into`` with the fields ``ts`` and ``value``,
-    and is null if there is none. Of simultaneous events, the one with the least integer in ``lowest`` is taken.
+    Events have their time in ``ts``. The match is added as the struct ``into`` with the fields ``ts`` and ``value``.
+    It is null if there is no event, or none ``within`` so many microseconds. Of simultaneous events, the one with the
+    least integer in column ``lowest`` is taken.
     """
     sign = -1 if forward else 1
     clock = sign * F.unix_micros("ts")
     preference = F.bitwise_not(lowest) if lowest else F.lit(0)
-    offer = F.struct(clock.alias("clock"), preference.alias("preference"), "ts", F.col(value).alias("value"))
-
+    offer = F.struct(clock.alias("clock"), preference.alias("preference"), F.col(value).alias("value"))
     asks = rows.withColumns({"_at": sign * F.unix_micros(at), "_asks": F.lit(True)})
-    offers = events.select(*keys, clock.alias("_at"), F.lit(False).alias("_asks"), offer.alias(into))
+    offers = events.select(*keys, clock.alias("_at"), offer.alias("_offer"))
     both = asks.unionByName(offers, allowMissingColumns=True)
-    matched = with_running(both, keys, F.col("_at"), ["_asks"], slicing, maxima={into: F.col(into)})
-    return matched.where("_asks").drop("_at", "_asks").withColumn(into, F.col(into).dropFields("clock", "preference"))
+
+    if slicing.active and within is not None:
+        # An event reaches only a few slices ahead. Repeating it there makes the slices independent of each other.
+        both = both.withColumn("_part", slicing.slice_of(F.col("_at")))
+        both = both.unionByName(_reaching_ahead(offers, keys, within, slicing), allowMissingColumns=True)
+        keys, slicing = [*keys, "_part"], replace(slicing, width=None)
+
+    matched = with_running(both, keys, F.col("_at"), ["_asks"], slicing, maxima={"_offer": F.col("_offer")})
+    found = F.col("_offer").isNotNull() if within is None else F.col("_at") - F.col("_offer.clock") <= within
+    match = F.struct(F.timestamp_micros(sign * F.col("_offer.clock")).alias("ts"), "_offer.value")
+    return matched.where("_asks").select(*rows.columns, F.when(found, match).alias(into))
+
+
+def _reaching_ahead(offers: DataFrame, keys: Sequence[str], within: int, slicing: Slicing) -> DataFrame:
+    """Each slice's last offer, once for every later slice that it reaches."""
+    own_slice, last_slice = slicing.slice_of(F.col("_at")), slicing.slice_of(F.col("_at") + within)
+    later_slices = F.sequence(own_slice + slicing.width, last_slice, F.lit(slicing.width))
+    return (
+        offers.where(last_slice > own_slice)
+        .groupBy(*keys, own_slice.alias("_own_slice"))
+        .agg(F.max("_at").alias("_at"), F.max("_offer").alias("_offer"))
+        .select(*offers.columns, F.explode(later_slices).alias("_part"))
+    )

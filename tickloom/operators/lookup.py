@@ -9,16 +9,25 @@ from tickloom.sources.files import materialise
 _MOST_SALTED_KEYS = 10_000
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, keys: list[str], salt_by: list[str], slicing: Slicing) -> DataFrame:
+def look_up(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    salt_by: list[str],
+    slicing: Slicing,
+    raw_facts: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of ``dimension``, which holds each key once, to ``facts``.
 
     For many facts the dimension is first cut down to the keys in use. Spark then broadcasts it if its measured size
     allows. Otherwise the join shuffles, and the busiest keys are spread by a hash of the columns ``salt_by``.
+    Keys are counted in ``raw_facts`` if that is given: rows that include the facts and are cheaper to read.
     """
     if not slicing.active:
         return facts.join(dimension, keys, "left")
 
-    demand = facts.groupBy(keys).agg(F.ceil(F.count("*") / slicing.segment_rows).alias("_salts"))
+    counted = facts if raw_facts is None else raw_facts
+    demand = counted.groupBy(keys).agg(F.ceil(F.count("*") / slicing.segment_rows).alias("_salts"))
     in_use = materialise(demand.join(dimension, keys, "left"))
     busiest = in_use.where("_salts > 1").select(*keys, "_salts").orderBy(F.desc("_salts"), *keys)
     salt = F.pmod(F.xxhash64(*salt_by), F.coalesce("_salts", F.lit(1)))

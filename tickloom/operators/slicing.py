@@ -5,21 +5,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import MINUTE, SECOND, floor_to
+from tickloom.functions.time import HOUR, MINUTE, SECOND, floor_to
 
 TASK_ROWS_OPTION = "spark.tickloom.taskRows"
 
 _TASK_ROWS = 200_000
-_WIDEST_SLICE = 5 * MINUTE
+_LARGEST_SEGMENT = 25
+_WIDTHS = [SECOND, 5 * SECOND, 20 * SECOND, MINUTE, 2 * MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR]
 _MOST_SLICES = 2_000_000
 _ROWS_WORTH_A_TASK = 4_000
 
 
 def task_rows(spark: SparkSession) -> int:
-    """About the most rows of one key that a single task is asked to handle."""
+    """How many rows one task sorts with ease. Segments hold between an eighth of that and 25 times as many."""
     return int(spark.conf.get(TASK_ROWS_OPTION, str(_TASK_ROWS)))
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer files than the cluster has cores, ahead of work that costs more than a shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 @dataclass(frozen=True)
 class Slicing:
     """A plan for dividing work. It changes how long an operator takes, never what it returns.
@@ -46,11 +53,9 @@ class Slicing:
         if row_count <= limit:
             return cls(None, limit, min(cores, 2 + row_count // _ROWS_WORTH_A_TASK))
 
-        per_second = rows.groupBy(floor_to(F.unix_micros(time), SECOND)).count()
-        seconds, peak = per_second.agg(F.count("*"), F.max("count")).first()
-        segment_rows = min(limit, max(row_count // (4 * cores), limit // 8, 1))
-        width = max(min(SECOND * segment_rows // peak, _WIDEST_SLICE), SECOND * seconds // _MOST_SLICES, 1)
-        return cls(width, segment_rows, max(3 * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        segment_rows = min(max(row_count // (4 * cores), limit // 8, 1), limit * _LARGEST_SEGMENT)
+        tasks = max(3 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(_widest_slice(rows, F.unix_micros(time), segment_rows), segment_rows, tasks)
 
     @classmethod
     def fit_together(cls, rows: DataFrame, events: DataFrame) -> "Slicing":
@@ -70,5 +75,19 @@ class Slicing:
         return rows.repartition(self.tasks, *keys) if self.tasks else rows.repartition(*keys)
 
 
+def _widest_slice(rows: DataFrame, micros: Column, most_rows: int) -> int:
+    """The greatest width at which no slice has more than ``most_rows``; below a second, an estimate of it."""
+    per_second = rows.groupBy(floor_to(micros, SECOND).alias("second")).count()
+    per_slice = (
+        per_second.withColumn("width", F.explode(F.lit(_WIDTHS)))
+        .groupBy("width", floor_to(F.col("second"), F.col("width")))
+        .agg(F.sum("count").alias("size"))
+    )
+    tried = sorted(per_slice.groupBy("width").agg(F.max("size"), F.count("*")).collect())
+    _, busiest_second, seconds = tried[0]
+    part_of_second = max(SECOND * most_rows // busiest_second, SECOND * seconds // _MOST_SLICES, 1)
+    return max((width for width, largest, _ in tried if largest <= most_rows), default=part_of_second)
+
+
 # Safe for input of unknown size, and the default of every operator.
 BY_MINUTE = Slicing()

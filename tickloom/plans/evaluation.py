@@ -11,6 +11,7 @@ from tickloom.functions.time import HOUR, SECOND, period_start, shifted, utc_dat
 from tickloom.functions.votes import HOLD, is_hit
 from tickloom.operators.asof import asof_join
 from tickloom.operators.cooldown import with_cooldown
+from tickloom.operators.latest import without_copies
 from tickloom.operators.metrics import classification_report, roc_auc
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.plans.labels import labelled, with_labels
@@ -80,13 +81,12 @@ def signal_outcomes(
 ) -> DataFrame:
     """Hits and returns of sent signals by day, model and direction, from the last price before to the horizon."""
     token = ["instrument_token"]
-    due = shifted("ts", settings.horizon_seconds * SECOND)
-    rows = signals.dropDuplicates(["ts", *token])
+    due, slack = shifted("ts", settings.horizon_seconds * SECOND), settings.horizon_slack_seconds * SECOND
+    rows = without_copies(signals, ["ts", *token])
     rows = asof_join(rows, ticks, token, F.col("ts"), "last_price", "start", slicing=slicing)
-    rows = asof_join(rows, ticks, token, due, "last_price", "end", forward=True, slicing=slicing)
+    rows = asof_join(rows, ticks, token, due, "last_price", "end", forward=True, within=slack, slicing=slicing)
 
-    in_time = F.col("end.ts") <= shifted(due, settings.horizon_slack_seconds * SECOND)
-    change = F.when(in_time, ratio(F.col("end.value") - F.col("start.value"), F.col("start.value"), None))
+    change = ratio(F.col("end.value") - F.col("start.value"), F.col("start.value"), None)
     judged, hits = F.count(change), F.count_if(is_hit(F.col("signal"), change > settings.rise_threshold))
     return rows.groupBy(utc_date("ts").alias("trade_date"), "model_name", "model_version", "signal").agg(
         F.count("*").alias("signals"),

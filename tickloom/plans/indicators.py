@@ -5,7 +5,8 @@ history that are at most ``recent_seconds`` older.
 
 Spark recomputes a sliding frame for every row, which would cost hundreds of steps per tick and grow with the square
 of a burst. So the long frames here are all offsets or running aggregates, which cost one step. Only the RSI and the
-bands slide, over a few rows. Selecting fewer columns afterwards drops the windows that are not needed.
+bands slide, over a few rows. Everything happens after one shuffle, in one sweep backward through time and one
+forward. Selecting fewer columns afterwards drops the windows that are not needed.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero, ratio, whole_quotient
 from tickloom.functions.time import SECOND, floor_to
-from tickloom.operators.running import so_far
+from tickloom.operators.running import earlier, so_far
 from tickloom.operators.segments import Segments, cut_segments, without_borrowed
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.settings import DEFAULTS, Settings
@@ -26,25 +27,64 @@ PRICE_CHANGE_SECONDS = (1, 5, 30)
 _FRACTION_UNITS = 2.0**36
 
 
+class _Sweep:
+    """Collects the window values of one sweep as named columns, since Spark computes a window anew at every mention."""
+
+    def __init__(self, name: str, order: WindowSpec) -> None:
+        self.name, self.order, self.so_far = name, order, so_far(order)
+        self.columns: dict[str, Column] = {}
+
+    def over(self, function: Column, frame: WindowSpec) -> Column:
+        name = f"_{self.name}_{len(self.columns)}"
+        self.columns[name] = function.over(frame)
+        return F.col(name)
+
+
 class _Timeline:
-    """The window frames over one instrument's ticks."""
+    """One instrument's ticks. ``_later`` counts the ticks after each, and so falls as time goes on."""
 
     def __init__(self, segments: Segments, settings: Settings) -> None:
         self.settings = settings
-        self.forward = segments.window("_micros", "tick_id")
-        self.backward = segments.window(F.desc("_micros"), F.desc("tick_id"))
+        self.backward = _Sweep("backward", segments.window(F.desc("_micros"), F.desc("tick_id")))
+        self.forward = _Sweep("forward", segments.window("_micros", "tick_id"))
         self._by_time = segments.window("_micros")
+        self.place = self.forward.over(F.row_number(), self.forward.order)
+        self.oldest_volume = self.oldest("volume")
+
+    def neighbours(self) -> dict[str, Column]:
+        """What the sweeps need to know of the ticks on either side."""
+        order = self.backward.order
+        return {
+            "_later": F.row_number().over(order) - 1,
+            "_price_step": F.col("last_price") - F.lead("last_price").over(order),
+            "_turnover": or_zero(F.col("last_price") * (F.col("volume") - F.lead("volume").over(order))),
+            "_next_volume": F.lag("volume").over(order),
+        }
+
+    def last_ticks(self, aggregate: Column, count: int) -> Column:
+        return self.backward.over(aggregate, self.backward.order.rowsBetween(Window.currentRow, count - 1))
+
+    def later_ticks(self, aggregate: Column) -> Column:
+        return self.backward.over(aggregate, earlier(self.backward.order))
+
+    def all_so_far(self, aggregate: Column) -> Column:
+        return self.forward.over(aggregate, self.forward.so_far)
+
+    def ticks_ago(self, value: Column | str, count: int) -> Column:
+        return self.forward.over(F.lag(value, count), self.forward.order)
 
-    def last_ticks(self, count: int) -> WindowSpec:
-        return self.forward.rowsBetween(1 - count, Window.currentRow)
+    def oldest(self, value: Column | str) -> Column:
+        """``value`` at the first tick of the history."""
+        return F.coalesce(self.ticks_ago(value, self.settings.history_ticks - 1), self.all_so_far(F.first(value)))
 
-    def older_by(self, micros: int) -> WindowSpec:
-        return self._by_time.rangeBetween(Window.unboundedPreceding, -micros)
+    def as_of(self, value: Column | str, micros_ago: int) -> Column:
+        """``value`` at the latest tick that is at least so much older, within the history or not."""
+        old_enough = self._by_time.rangeBetween(Window.unboundedPreceding, -micros_ago)
+        return self.forward.over(F.min_by(value, "_later"), old_enough)
 
-    def oldest(self, name: str) -> Column:
-        """A column's value at the first tick of the history."""
-        full_history = F.lag(name, self.settings.history_ticks - 1).over(self.forward)
-        return F.coalesce(full_history, F.first(name).over(so_far(self.forward)))
+    def ticks_since(self, micros_ago: int) -> Column:
+        """How many ticks back ``as_of`` has to go."""
+        return self.as_of("_later", micros_ago) - F.col("_later")
 
 
 def with_indicators(ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
@@ -52,119 +92,80 @@ def with_indicators(ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Sl
     segments = cut_segments(ticks, ["instrument_token"], settings.history_ticks - 1, slicing)
     timeline = _Timeline(segments, settings)
     indicators = {
-        "history_size": F.least("_place", F.lit(settings.history_ticks)),
-        **_price_changes(timeline),
+        "history_size": F.least(timeline.place, F.lit(settings.history_ticks)),
+        **{f"price_change_{seconds}s": _price_change(timeline, seconds) for seconds in PRICE_CHANGE_SECONDS},
         **_vwap(timeline),
         **_recent_activity(timeline),
         "oi_change_rate": _oi_change_rate(timeline),
         "rsi_14": _rsi(timeline),
         **_bollinger_bands(timeline),
     }
-    rows = _with_steps(_with_block_remainders(segments.rows, timeline), timeline).withColumns(indicators)
-    return without_borrowed(rows).select(*ticks.columns, *indicators)
-
-
-def _block_extremes(block: Column, window: WindowSpec) -> Column:
-    """The ``high`` and ``low`` since the current block began. Block numbers must rise along ``window``.
-
-    The greatest (block, price) pair so far belongs to the current block, so no sort by block is needed.
-    """
-    price = F.col("last_price")
-    high, negated_low = (
-        F.max(F.struct(block, signed.alias("price"))).over(so_far(window))["price"] for signed in (price, -price)
+    swept = (
+        segments.rows.withColumn("_micros", F.unix_micros("ts"))
+        .withColumns(timeline.neighbours())
+        .withColumns(timeline.backward.columns)
+        .withColumns(timeline.forward.columns)
     )
-    return F.struct(high.alias("high"), (-negated_low).alias("low"))
+    return without_borrowed(swept).select(*ticks.columns, *(value.alias(name) for name, value in indicators.items()))
 
 
-def _with_block_remainders(rows: DataFrame, timeline: _Timeline) -> DataFrame:
-    """Cut the ticks into blocks as long as each limit on "recent", and add the extremes up to each block's end.
-
-    A window as long as a block is the rest of one block plus the start of the next (van Herk, 1992).
-    """
-    settings = timeline.settings
-    blocks = {
-        "_time_block": floor_to(F.col("_micros"), settings.recent_seconds * SECOND),
-        "_row_block": -whole_quotient(F.row_number().over(timeline.backward), settings.history_ticks),
-    }
-    rest_by_time, rest_by_rows = (_block_extremes(-F.col(block), timeline.backward) for block in blocks)
-    return (
-        rows.withColumn("_micros", F.unix_micros("ts"))
-        .withColumns(blocks)
-        .withColumns(
-            {
-                "_onward": F.struct("volume", "_time_block", rest_by_time.alias("rest")),
-                "_rest_by_rows": rest_by_rows,
-            }
-        )
-    )
+def _price_change(timeline: _Timeline, seconds: int) -> Column:
+    in_history = timeline.ticks_since(seconds * SECOND) < timeline.settings.history_ticks
+    then = timeline.as_of("last_price", seconds * SECOND)
+    return F.when(in_history & (then != 0), (F.col("last_price") - then) / then).otherwise(0.0)
 
 
-def _with_steps(rows: DataFrame, timeline: _Timeline) -> DataFrame:
-    """Add each tick's place, what changed since the tick before, and the running turnover.
+def _vwap(timeline: _Timeline) -> dict[str, Column]:
+    """The turnover within the history is a difference of running sums.
 
-    The turnover is summed as a whole part and a fixed-point fraction. Both sums are exact, so the difference between
-    two ticks does not depend on how much was summed before them.
+    Whole parts and fixed-point fractions are summed apart. Both sums are exact, so the difference does not depend on
+    how much else went into them.
     """
 
-    def step(name: str) -> Column:
-        return or_zero(F.col(name) - F.lag(name).over(timeline.forward))
-
-    turnover = F.col("last_price") * F.col("_volume_step")
-    fraction = F.rint((turnover - F.rint(turnover)) * _FRACTION_UNITS).try_cast("long")
-    stepped = rows.withColumns(
-        {
-            "_place": F.row_number().over(timeline.forward),
-            "_price_step": step("last_price"),
-            "_volume_step": step("volume"),
-            "_next_onward": F.lead("_onward").over(timeline.forward),
-        }
-    )
-    return stepped.withColumns(
-        {
-            "_turnover_whole": F.sum(F.rint(turnover)).over(so_far(timeline.forward)),
-            "_turnover_fraction": F.sum(fraction).over(so_far(timeline.forward)),
-        }
-    )
-
+    def within_history(part: Column) -> Column:
+        still_to_come = timeline.later_ticks(F.sum(part))
+        return or_zero(timeline.oldest(still_to_come)) - or_zero(still_to_come)
 
-def _price_changes(timeline: _Timeline) -> dict[str, Column]:
-    def change(seconds: int) -> Column:
-        old_enough = timeline.older_by(seconds * SECOND)
-        in_history = F.max("_place").over(old_enough) > F.col("_place") - timeline.settings.history_ticks
-        then = F.max_by("last_price", "_place").over(old_enough)
-        return F.when(in_history & (then != 0), (F.col("last_price") - then) / then).otherwise(0.0)
-
-    return {f"price_change_{seconds}s": change(seconds) for seconds in PRICE_CHANGE_SECONDS}
-
-
-def _vwap(timeline: _Timeline) -> dict[str, Column]:
-    def within_history(name: str) -> Column:
-        return F.col(name) - timeline.oldest(name)
-
-    price = F.col("last_price")
-    turnover = within_history("_turnover_whole") + within_history("_turnover_fraction") / _FRACTION_UNITS
-    vwap = F.when(F.col("volume") > 0, ratio(turnover, within_history("volume"), price)).otherwise(price)
+    price, volume, whole = F.col("last_price"), F.col("volume"), F.rint("_turnover")
+    fraction = F.rint((F.col("_turnover") - whole) * _FRACTION_UNITS).try_cast("long")
+    turnover = within_history(whole) + within_history(fraction) / _FRACTION_UNITS
+    traded = volume - timeline.oldest_volume
+    vwap = F.when((volume > 0) & (traded > 0), turnover / traded).otherwise(price)
     return {"vwap": vwap, "vwap_deviation": ratio(price - vwap, vwap, 0.0)}
 
 
 def _recent_activity(timeline: _Timeline) -> dict[str, Column]:
-    """Volume and price range of the recent ticks. In a burst they end by the count, otherwise by their age."""
+    """Volume and price range of the recent ticks. In a burst these end by their count, otherwise by their age."""
     settings = timeline.settings
-    too_old = timeline.older_by(settings.recent_seconds * SECOND + 1)
-    young_enough = F.col("_place") - or_zero(F.max("_place").over(too_old))
-    in_burst = young_enough >= settings.history_ticks
-    first_young = F.coalesce(
-        F.max_by("_next_onward", "_place").over(too_old), F.first("_onward").over(so_far(timeline.forward))
-    )
+    span, limit = settings.recent_seconds * SECOND, settings.history_ticks
+    young_enough = F.coalesce(timeline.ticks_since(span + 1), timeline.place)
+    in_burst = young_enough > limit
+    time_block, row_block = floor_to(F.col("_micros"), span), -whole_quotient(F.col("_later"), limit)
+
+    def recent_maximum(value: Column) -> Column:
+        """Cut into blocks as long as the window, it is the end of one block and the start of the next (van Herk, 1992).
+
+        The greatest (block, value) pair of a sweep so far is the current block's maximum, so blocks need no sort.
+        """
+
+        def peak(block: Column) -> Column:
+            return F.max(F.struct(block.alias("block"), value.alias("value")))
+
+        start_by_rows, start_by_time = (timeline.all_so_far(peak(block)) for block in (row_block, time_block))
+        end_by_rows = timeline.ticks_ago(timeline.later_ticks(peak(-row_block)), limit)
+        end_by_time = timeline.as_of(timeline.later_ticks(peak(-time_block)), span + 1)
+        in_earlier_block = F.when(-end_by_time["block"] < start_by_time["block"], end_by_time["value"])
+        return (
+            F.when(in_burst, F.greatest(end_by_rows["value"], start_by_rows["value"]))
+            .when(end_by_time.isNotNull(), F.greatest(in_earlier_block, start_by_time["value"]))
+            .otherwise(timeline.all_so_far(F.max(value)))
+        )
 
-    first_volume = F.when(in_burst, timeline.oldest("volume")).otherwise(first_young["volume"])
-    spans_blocks = first_young["_time_block"] < F.col("_time_block")
-    last_block = F.when(in_burst, timeline.oldest("_rest_by_rows")).when(spans_blocks, first_young["rest"])
-    by_rows, by_time = (_block_extremes(F.col(block), timeline.forward) for block in ("_row_block", "_time_block"))
-    this_block = F.when(in_burst, by_rows).otherwise(by_time)
-    high, low = F.greatest(last_block["high"], this_block["high"]), F.least(last_block["low"], this_block["low"])
+    first_young_volume = F.coalesce(timeline.as_of("_next_volume", span + 1), timeline.oldest_volume)
+    first_volume = F.when(in_burst, timeline.oldest_volume).otherwise(first_young_volume)
+    high, low = recent_maximum(F.col("last_price")), -recent_maximum(-F.col("last_price"))
     return {
-        "ticks_30s": F.least(young_enough, F.lit(settings.history_ticks)),
+        "ticks_30s": F.least(young_enough, F.lit(limit)),
         "volume_rate": (F.col("volume") - first_volume) / settings.recent_seconds,
         "high_30s": high,
         "low_30s": low,
@@ -180,13 +181,16 @@ def _oi_change_rate(timeline: _Timeline) -> Column:
 
 def _rsi(timeline: _Timeline) -> Column:
     steps, step = timeline.settings.rsi_steps, F.col("_price_step")
-    rises, falls = (F.sum(F.greatest(move, F.lit(0.0))).over(timeline.last_ticks(steps)) for move in (step, -step))
-    return F.when(F.col("_place") <= steps, 50.0).when(falls > 0, 100 - 100 / (1 + rises / falls)).otherwise(100.0)
+    too_few = timeline.last_ticks(F.count(step), steps) < steps
+    rises, falls = (timeline.last_ticks(F.sum(F.greatest(move, F.lit(0.0))), steps) for move in (step, -step))
+    return F.when(too_few, 50.0).when(falls > 0, 100 - 100 / (1 + rises / falls)).otherwise(100.0)
 
 
 def _bollinger_bands(timeline: _Timeline) -> dict[str, Column]:
     settings = timeline.settings
-    frame, enough = timeline.last_ticks(settings.band_ticks), F.col("_place") >= settings.band_ticks
-    middle = F.when(enough, F.avg("last_price").over(frame)).otherwise(F.col("last_price"))
-    reach = F.when(enough, settings.band_deviations * F.stddev_pop("last_price").over(frame)).otherwise(0.0)
+    count, mean, deviation = (
+        timeline.last_ticks(aggregate("last_price"), settings.band_ticks) for aggregate in (F.count, F.avg, F.stddev_pop)
+    )
+    middle = F.when(count == settings.band_ticks, mean).otherwise(F.col("last_price"))
+    reach = F.when(count == settings.band_ticks, settings.band_deviations * deviation).otherwise(0.0)
     return {"bb_upper": middle + reach, "bb_lower": middle - reach, "bb_width": ratio(2 * reach, middle, 0.0)}

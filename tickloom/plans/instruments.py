@@ -37,10 +37,13 @@ def instrument_master(dump: DataFrame) -> DataFrame:
     )
 
 
-def with_listing(ticks: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE) -> DataFrame:
+def with_listing(
+    ticks: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE, raw_ticks: DataFrame | None = None
+) -> DataFrame:
     """Add what the master says of each tick's token on the day the tick arrived. Tokens are reused between days.
 
     ``trading_symbol`` becomes the listed symbol, else stays the tick's own, else is the token as text.
+    ``raw_ticks`` may name the rows from which ``ticks`` were picked, if those are cheaper to count.
     """
     listings = instrument_master(dump).select(
         *_LISTING_KEY,
@@ -51,10 +54,11 @@ def with_listing(ticks: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE
         "expiry",
         "lot_size",
     )
-    dated = ticks.withColumn("dump_date", utc_date("received_at"))
+    raw_ticks = ticks if raw_ticks is None else raw_ticks
+    dated, raw_dated = (rows.withColumn("dump_date", utc_date("received_at")) for rows in (ticks, raw_ticks))
     symbol = F.coalesce("listed_symbol", "trading_symbol", F.col("instrument_token").cast("string"))
     return (
-        look_up(dated, listings, _LISTING_KEY, ["ts", "received_at"], slicing)
+        look_up(dated, listings, _LISTING_KEY, ["ts", "received_at"], slicing, raw_dated)
         .withColumns({"listed": F.col("listed_symbol").isNotNull(), "trading_symbol": symbol})
         .drop("listed_symbol")
     )

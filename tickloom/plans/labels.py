@@ -42,12 +42,12 @@ def with_labels(
         "last_price",
         "_future",
         forward=True,
+        within=settings.horizon_slack_seconds * SECOND,
         lowest="instrument_token",
         slicing=slicing,
     )
     mid = F.col("mid_price")
-    in_time = F.col("_future.ts") <= shifted(due, settings.horizon_slack_seconds * SECOND)
-    usable = in_time & is_finite(mid) & (mid > 0)
+    usable = is_finite(mid) & (mid > 0)
     change = (F.col("_future.value") - mid) / mid
     outcome = {
         "future_ts": F.col("_future.ts"),

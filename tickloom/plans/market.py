@@ -69,11 +69,13 @@ def with_market_state(ticks: DataFrame, slicing: Slicing = BY_MINUTE) -> DataFra
         "call_oi": call_oi,
         "pcr_oi": ratio(put_oi, call_oi, 1.0),
     }
+    is_tick = F.col("ts").isNotNull()
+    oi_change = F.col("_oi") - or_zero(F.last("_oi", ignorenulls=True).over(of_symbol))
     return (
         slicing.spread(rows, groups)
-        .withColumn("_oi_change", F.col("_oi") - or_zero(F.last("_oi", ignorenulls=True).over(of_symbol)))
+        .withColumn("_oi_change", F.when(is_tick, oi_change))
         .withColumns(state)
-        .where(F.col("ts").isNotNull())
+        .where(is_tick)
         .select(*ticks.columns, *state)
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.instruments import has_token
@@ -10,7 +10,7 @@ from tickloom.functions.numbers import is_finite, or_zero
 from tickloom.functions.time import DAY, HOUR, MINUTE, SECOND, period_start, utc_date
 from tickloom.operators.latest import ranked_per_key
 from tickloom.operators.running import with_running
-from tickloom.operators.slicing import BY_MINUTE, Slicing
+from tickloom.operators.slicing import BY_MINUTE, Slicing, over_all_cores
 from tickloom.plans.ticks import ARRIVAL_ORDER, TICK_KEY, with_tick_key
 from tickloom.schemas import FEATURES
 from tickloom.settings import DEFAULTS, Settings
@@ -109,13 +109,14 @@ def feature_quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25,
     """Estimated daily percentiles of each feature's finite values."""
     shares = [percent / 100 for percent in percents]
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         value = F.when(is_finite(name), F.col(name))
         quantiles = F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
         return F.struct(F.lit(name).alias("feature"), F.count(value).alias("value_count"), quantiles.alias("quantiles"))
 
     return (
-        features.groupBy(utc_date("ts").alias("trade_date"))
+        over_all_cores(features)
+        .groupBy(utc_date("ts").alias("trade_date"))
         .agg(F.array(*map(summary, FEATURES)).alias("summaries"))
         .select("trade_date", F.inline("summaries"))
         .select("*", F.posexplode("quantiles").alias("position", "value"))
@@ -138,3 +139,20 @@ def ingest_rates(intervals: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         (F.col("total_ticks") / elapsed).alias("overall_rate"),
         "last_received_at",
     )
+
+
+def feed_outages(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The spells within a UTC day in which nothing at all arrived for more than ``stats_seconds``.
+
+    No such spell fits inside one interval of that length, so only each interval's first and last arrival is sorted.
+    """
+    interval = settings.stats_seconds * SECOND
+    intervals = feed.groupBy(utc_date("received_at").alias("received_date"), period_start("received_at", interval)).agg(
+        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_arrival")
+    )
+    silence = F.unix_micros("resumed_at") - F.unix_micros("silent_from")
+    return (
+        intervals.withColumn("silent_from", F.lag("last_arrival").over(Window.partitionBy("received_date").orderBy("resumed_at")))
+        .where(silence > interval)
+        .select("received_date", "silent_from", "resumed_at", (silence / SECOND).alias("silent_seconds"))
+    )

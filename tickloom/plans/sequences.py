@@ -4,24 +4,17 @@ A window is sixty times the size of its row, so windows are built after the last
 never build them at all; these plans are for export and inspection.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.instruments import has_token
-from tickloom.functions.numbers import finite_or_zero
-from tickloom.operators.segments import Segments, cut_segments, without_borrowed
+from tickloom.operators.segments import cut_segments, without_borrowed
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.plans.features import FEATURE_KEY, distinct_features, feature_vector
 from tickloom.schemas import FEATURES
 from tickloom.settings import DEFAULTS, Settings
 
 
-def _with_full_past(segments: Segments, steps: int, columns: dict[str, Column]) -> DataFrame:
-    """The rows that have ``steps`` rows before them, with ``columns`` added."""
-    rows = segments.rows.withColumns({"_place": F.row_number().over(segments.window("ts")), **columns})
-    return without_borrowed(rows).where(F.col("_place") > steps)
-
-
 def training_sequences(
     training_rows: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
 ) -> DataFrame:
@@ -35,19 +28,8 @@ def training_sequences(
         "last_ts": F.lag("ts").over(order),
         "sequence": F.collect_list("x").over(order.rowsBetween(-steps, -1)),
     }
-    return _with_full_past(segments, steps, past).select(*FEATURE_KEY, "label", *past)
-
-
-def pooled_sequences(
-    training_rows: DataFrame, spans: list[int], settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
-) -> DataFrame:
-    """Training sequences within each ``scope``, reduced to ``x``: every feature's mean over each trailing span."""
-    steps = settings.sequence_steps
-    rows = training_rows.select("scope", *FEATURE_KEY, "label", *(finite_or_zero(name).alias(name) for name in FEATURES))
-    segments = cut_segments(rows, ["scope", "trading_symbol"], steps, slicing)
-    frames = [segments.window("ts").rowsBetween(-span, -1) for span in spans]
-    means = F.array(*(F.avg(name).over(frame) for frame in frames for name in FEATURES))
-    return _with_full_past(segments, steps, {"x": means}).select("scope", *FEATURE_KEY, "label", "x")
+    sequences = without_borrowed(segments.rows.withColumns(past)).where(F.col("first_ts").isNotNull())
+    return sequences.select(*FEATURE_KEY, "label", *past)
 
 
 def scoring_sequences(features: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:

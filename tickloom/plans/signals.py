@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.instruments import has_token
 from tickloom.functions.votes import HOLD, direction, joint_vote, sequence_vote, tree_vote
 from tickloom.models.registry import ModelTimeline
-from tickloom.models.scoring import score_sequences, tree_probability
+from tickloom.models.scoring import score_ensemble, score_sequences, tree_probability
 from tickloom.models.trees import TreeModel
 from tickloom.operators.cooldown import with_cooldown
+from tickloom.operators.latest import without_copies
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.plans.features import FEATURE_KEY, distinct_features, feature_vector
 from tickloom.schemas import FEATURES, SIGNAL
@@ -33,11 +34,10 @@ def sequence_scores(
 ) -> DataFrame:
     """The sequence model's probability and vote for every feature vector of a warmed-up instrument."""
     return (
-        score_sequences(rows.where(has_token()), networks, FEATURE_KEY, F.lit(True), settings, slicing)
-        .where(F.col("real_steps") >= settings.min_sequence_steps)
+        score_sequences(rows.where(has_token()), networks, FEATURE_KEY, settings, slicing)
         .withColumns({"model_version": networks.version(), "prob_up": F.col("sequence_prob")})
         .withColumns(sequence_vote(F.col("prob_up"), settings.confidence_pct).named())
-        .drop("x", "real_steps", "sequence_prob")
+        .drop("x", "sequence_prob")
     )
 
 
@@ -55,7 +55,7 @@ def snapshot_columns(trees: ModelTimeline, settings: Settings = DEFAULTS) -> dic
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    return scores.dropDuplicates(["score_id"])
+    return without_copies(scores, ["score_id"])
 
 
 def with_decisions(scores: DataFrame, confidence_pct: Column | int = DEFAULTS.confidence_pct) -> DataFrame:
@@ -96,14 +96,13 @@ def generate_signals(
 ) -> DataFrame:
     """Rows of the signals table from feature vectors, which are taken in ``order``: ``ts``, then a tie-breaker.
 
-    The costlier sequence model runs only where the tree would act. To continue an earlier run, pass each instrument's
-    last vectors as ``earlier_rows``, and the ``ts`` of its last signal in ``last_signals``.
+    To continue an earlier run, pass each instrument's last vectors as ``earlier_rows``, and the ``ts`` of its last
+    signal in ``last_signals``.
     """
-    scored = rows.where(has_token()).withColumn("tree_prob", tree_probability(trees))
+    steps = rows.where(has_token()).withColumn("is_new", F.lit(True))
     if earlier_rows is not None:
-        scored = scored.unionByName(earlier_rows, allowMissingColumns=True)
-    tree_acts = tree_vote(F.col("tree_prob"), settings.confidence_pct).signal != HOLD
-    scored = score_sequences(scored, networks, order, tree_acts, settings, slicing)
+        steps = steps.unionByName(earlier_rows, allowMissingColumns=True)
+    scored = score_ensemble(steps, trees, networks, order, F.col("is_new"), settings, slicing)
 
     proposed = candidates(scored.withColumn("sequence_version", networks.version()), settings)
     proposed = proposed.select(*rows.columns, "signal", "confidence")

@@ -61,9 +61,8 @@ def tick_table_rows(
     slicing: Slicing = BY_MINUTE,
 ) -> DataFrame:
     """Nested ticks with a ``ts`` as rows of the tick table. Per key the last to arrive wins; ``ties`` order a batch."""
-    winners = latest_per_key(flatten(ticks, [*ties, "trading_symbol"]), TICK_KEY, ["received_at", *ties])
-    named = with_listing(winners, dump, slicing).withColumn("exchange", F.lit(settings.exchange))
-    return named.select(*schemas.TICK.names, *ties)
+    named = with_listing(last_versions(flatten(ticks, [*ties, "trading_symbol"]), ties), dump, slicing, ticks)
+    return named.withColumn("exchange", F.lit(settings.exchange)).select(*schemas.TICK.names, *ties)
 
 
 def compact_ticks(feed: DataFrame, with_book: bool = False) -> DataFrame:
@@ -78,9 +77,9 @@ def compact_ticks(feed: DataFrame, with_book: bool = False) -> DataFrame:
     )
 
 
-def last_versions(ticks: DataFrame) -> DataFrame:
+def last_versions(ticks: DataFrame, ties: Sequence[str] = ("tick_id",)) -> DataFrame:
     """One tick per instrument and event time: the last to arrive, which corrects the others."""
-    return latest_per_key(ticks, TICK_KEY, ARRIVAL_ORDER)
+    return latest_per_key(ticks, ["ts", "instrument_token"], ["received_at", *ties])
 
 
 def settled_ticks(feed: DataFrame, with_book: bool = False) -> DataFrame:
@@ -90,7 +89,7 @@ def settled_ticks(feed: DataFrame, with_book: bool = False) -> DataFrame:
 
 def listed_ticks(feed: DataFrame, dump: DataFrame, slicing: Slicing = BY_MINUTE, with_book: bool = False) -> DataFrame:
     """The settled ticks with their listings."""
-    return last_versions(with_listing(compact_ticks(feed, with_book), dump, slicing))
+    return with_listing(settled_ticks(feed, with_book), dump, slicing, feed)
 
 
 def tick_versions(feed: DataFrame) -> DataFrame:

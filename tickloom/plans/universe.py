@@ -151,7 +151,7 @@ def universe_counts(universe: DataFrame, dump: DataFrame) -> DataFrame:
 
 
 def default_training_symbols(universe: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first few options of each day's universe, which scheduled retraining takes unless told otherwise."""
+    """The first few options of each day's universe: a short list for scheduled retraining."""
     order = ["name", "expiry", "listing_id"]
     chosen = ranked_per_key(universe, ["dump_date"], order, settings.retrain_symbols, "choice_no")
     return chosen.select("dump_date", "choice_no", "instrument_token", "trading_symbol", "instrument_type")

@@ -18,6 +18,11 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_tick_report(feed, slicing=Slicing.fit(feed, "received_at"))
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of more than 30 seconds within a day in which the feed was silent: those to fill from a recording."""
+    return monitoring.feed_outages(Inputs(spark, data_dir).feed_ticks())
+
+
 def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the delay between exchange and receiver, for every hour."""
     return monitoring.delay_quantiles(Inputs(spark, data_dir).feed_ticks())

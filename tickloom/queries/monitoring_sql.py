@@ -30,3 +30,13 @@ SELECT instrument_token, {utc_date("received_at")} AS received_date, count(*) AS
     max(behind) AS max_lag_seconds
 FROM lagged GROUP BY ALL
 """
+
+FEED_OUTAGES = f"""
+SELECT *, (epoch_us(resumed_at) - epoch_us(silent_from)) / 1e6 AS silent_seconds
+FROM (
+    SELECT received_date, lag(received_at) OVER (PARTITION BY received_date ORDER BY received_at) AS silent_from,
+        received_at AS resumed_at
+    FROM (SELECT received_at, {utc_date("received_at")} AS received_date FROM feed_ticks)
+)
+WHERE silent_seconds > 30
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import DAY, instant_of, period_start
 from tickloom.jobs.features import backfill_features, update_features
-from tickloom.jobs.store import bootstrap, describe, ingest_message_files, merge_feed
+from tickloom.jobs.store import bootstrap, describe, ingest_message_files, merge_feed, quarantined_messages
 from tickloom.settings import DEFAULTS
 from tickloom.sources.files import scratch_folder
 from tickloom.sources.inputs import Inputs
@@ -33,13 +33,22 @@ def tick_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.ticks.read()
 
 
-def message_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tick table after the feed messages land as text files and are loaded; unreadable ones are quarantined."""
+def _store_with_messages(spark: SparkSession, data_dir: str) -> Store:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     landing = scratch_folder(spark, "messages").path
     land_messages(inputs.feed_messages(), landing)
     ingest_message_files(store, landing, inputs.instrument_dump())
-    return store.ticks.read()
+    return store
+
+
+def message_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table after the feed messages land as text files and are loaded."""
+    return _store_with_messages(spark, data_dir).ticks.read()
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that loading sets aside as unreadable, each once, with its id and payload."""
+    return quarantined_messages(_store_with_messages(spark, data_dir))
 
 
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

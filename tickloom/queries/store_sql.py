@@ -12,7 +12,7 @@ from tickloom.queries.shared_sql import (
     listed,
     utc_date,
 )
-from tickloom.queries.ticks_sql import FLAT_NUMBERS, MESSAGE_ELEMENTS
+from tickloom.queries.ticks_sql import FLAT_NUMBERS, MESSAGE_ELEMENTS, MESSAGE_VALIDATION
 
 STORE_SUMMARY = " UNION ALL ".join(
     f"""
@@ -61,6 +61,12 @@ SELECT ts, received_at, [message_id, tick_no] AS tick_id, coalesce(instrument_to
 FROM ({MESSAGE_ELEMENTS})
 """)
 
+UNREADABLE_MESSAGES = f"""
+SELECT DISTINCT message_id, received_at, payload
+FROM feed_messages JOIN ({MESSAGE_VALIDATION}) USING (message_id)
+WHERE status = 'unreadable'
+"""
+
 
 def feature_rows(ticks: str) -> str:
     return f"""

@@ -106,5 +106,5 @@ def live_ticks_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_run_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals of a live run that retrains both models every half hour on its own last four hours."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    live_stream(store, _feed(inputs).stream(), inputs, retrain_into=Registry.scratch(spark)).drain(close=True)
+    live_stream(store, _feed(inputs).stream(), inputs, registry=Registry.scratch(spark), retrain=True).drain(close=True)
     return store.signals.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.latest import without_copies
 from tickloom.operators.slicing import Slicing
 from tickloom.plans.instruments import with_listing
 from tickloom.plans.ticks import flatten, history_buffers, settled_ticks, tick_versions, with_tick_key
@@ -13,7 +14,7 @@ from tickloom.sources.messages import message_ticks, validate_messages, with_par
 
 def tick_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct tick, corrected versions included, in plain columns with five book levels a side."""
-    return flatten(with_tick_key(Inputs(spark, data_dir).feed_ticks()), ["tick_id"]).dropDuplicates(["tick_id"])
+    return without_copies(flatten(with_tick_key(Inputs(spark, data_dir).feed_ticks()), ["tick_id"]), ["tick_id"])
 
 
 def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,9 @@ def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct tick's symbol, underlying, type, strike, expiry and lot size, as listed on the day it arrived."""
     inputs = Inputs(spark, data_dir)
-    feed = inputs.feed_ticks()
-    ticks = with_tick_key(feed).select("tick_id", "instrument_token", "ts", "received_at", "trading_symbol").distinct()
-    return with_listing(ticks, inputs.instrument_dump(), Slicing.fit(feed, "received_at")).select(
+    feed = with_tick_key(inputs.feed_ticks())
+    ticks = without_copies(feed, ["tick_id"])
+    return with_listing(ticks, inputs.instrument_dump(), Slicing.fit(feed, "received_at"), feed).select(
         "tick_id",
         "instrument_token",
         "listed",

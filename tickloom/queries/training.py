@@ -1,12 +1,22 @@
 """Training runs on the stored feature history. Each saves its models and its run log to a scratch registry."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import instant_of, to_datetime
-from tickloom.jobs.training import feature_importance, retrain_symbols, train_sequence_model, train_tree_model, walk_forward
+from tickloom.functions.time import instant_of
+from tickloom.jobs.training import (
+    default_symbols,
+    feature_importance,
+    retrain_symbols,
+    train_sequence_model,
+    train_tree_model,
+    walk_forward,
+)
 from tickloom.models.registry import ModelTimeline, Registry
 from tickloom.models.scoring import tree_probability
+from tickloom.models.training import METRICS
 from tickloom.plans.features import FEATURE_KEY
 from tickloom.plans.signals import feature_vectors, tree_scores
 from tickloom.schemas import TREE
@@ -43,11 +53,14 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*FEATURE_KEY, learned, "prob_before", "prob_up", "signal", "confidence")
 
 
+def _end_of(features: DataFrame) -> datetime:
+    return instant_of(features, F.max("ts")) or datetime.now(UTC)
+
+
 def retrain_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models for every symbol on its last four hours; one row per attempt, with its AUC or its error."""
     features, ticks, registry = _history(spark, data_dir)
-    now = instant_of(features, F.max("ts")) or to_datetime(0)
-    return retrain_symbols(features, ticks, registry, now).select(
+    return retrain_symbols(features, ticks, registry, _end_of(features)).select(
         F.col("scope").alias("trading_symbol"),
         "model_kind",
         "status",
@@ -59,6 +72,23 @@ def retrain_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scheduled_retraining_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after the last day's default symbols are retrained: every attempt's parameters, metrics or error."""
+    inputs = Inputs(spark, data_dir)
+    features, ticks, registry = _history(spark, data_dir)
+    now = _end_of(features)
+    retrain_symbols(features, ticks, registry, now, default_symbols(inputs.instrument_dump(), inputs.index_quotes(), now.date()))
+    return registry.runs().select(
+        F.col("scope").alias("trading_symbol"),
+        "model_kind",
+        "status",
+        "usable_rows",
+        F.to_json("parameters").alias("parameters"),
+        *(F.col("metrics")[name].alias(name) for name in METRICS),
+        "error",
+    )
+
+
 def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row scored by the newest half-hourly tree model that could have existed at its time."""
     return walk_forward(*_history(spark, data_dir))

@@ -158,10 +158,12 @@ PAPER_TRADE = record(
     model_name=STRING,
 )
 
+# ``scope`` names a model within its training run; ``trading_symbol`` is set if it learned from one symbol only.
 _SAVED_MODEL = record(
     version=STRING,
     saved_at=TIMESTAMP,
     scope=STRING,
+    trading_symbol=STRING,
     feature_names=ArrayType(STRING),
     scaler_mean=VECTOR,
     scaler_scale=VECTOR,

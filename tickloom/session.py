@@ -9,6 +9,7 @@ def build_session(name: str = "tickloom", options: dict[str, str] | None = None)
         "spark.sql.session.timeZone": "UTC",
         # Unlike Spark's default encoding, this one has row-group statistics, so time filters skip data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Every micro-batch repeats the same few hundred generated classes; the default cache holds a hundred.
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording the Python call site of each expression multiplies the time it takes to build a plan.

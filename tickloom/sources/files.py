@@ -3,11 +3,21 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for files that are read whole, soon, and only a few times. They save a third of the time to write.
+SHORT_LIVED = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API. It cannot remove anything."""
@@ -86,17 +96,37 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._path)
 
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end the scratch folders made within. For work that leaves its results in tables of their own."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the scratch scope, or else the application, ends."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="tickloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     folder = Location(spark, root).new_folder(f"tickloom-{purpose}")
-    folder.remove_at_exit()
+    if (scope := _scoped_folders.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder
 
 
@@ -106,5 +136,5 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike a cache the table survives the loss of executors, and Spark knows its size when it chooses a join.
     """
     path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**SHORT_LIVED).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DecimalType
 from tickloom import schemas
 from tickloom.functions.numbers import or_zero
 from tickloom.functions.time import epoch_to_timestamp, epoch_unit
+from tickloom.operators.slicing import over_all_cores
 from tickloom.schemas import STRING, record
 
 _TICKS = ArrayType(schemas.nested_tick(DecimalType(38, 18)))
@@ -40,7 +41,7 @@ def with_parsed_ticks(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(framed, record(ticks=_TICKS, complete=BooleanType()), _STRICT_JSON)
     readable = F.col("complete") & F.col("received_at").isNotNull()
     # Behind a generator the payload is parsed once, however many filters and columns refer to the result.
-    opened = messages.select("*", F.inline_outer(F.array(parsed)))
+    opened = over_all_cores(messages).select("*", F.inline_outer(F.array(parsed)))
     return opened.withColumn("ticks", F.when(readable, F.col("ticks"))).drop("complete")
 
 

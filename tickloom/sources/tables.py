@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.time import utc_date, utc_hour
 from tickloom.operators.latest import latest_per_key
 from tickloom.schemas import DATE, INT, record
-from tickloom.sources.files import Location
+from tickloom.sources.files import SHORT_LIVED, Location
 from tickloom.sources.inputs import no_rows
 
 BY_DAY = ("day",)
@@ -30,7 +30,11 @@ _DECLARATION = "_table.json"
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of plain Parquet files that any reader can use, divided by UTC day of ``time`` unless told otherwise."""
+    """A folder of plain Parquet files that any reader can use, divided by UTC day of ``time`` unless told otherwise.
+
+    Writes first regroup rows by partition, lest every task leave a small file in every partition. A micro-batch spans
+    few partitions, and skips that shuffle with ``regroup=False``.
+    """
 
     location: Location
     schema: StructType
@@ -63,9 +67,10 @@ class Table:
     def days(self) -> list[date]:
         return [date.fromisoformat(folder.name.removeprefix("day=")) for folder in self.location.glob("day=*")]
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the whole content of the partitions they fall in, and leave the others alone."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        writer = self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.path)
 
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Like ``replace_partitions``, but any of ``days``, a column of dates, that gets no rows ends up empty."""
@@ -87,9 +92,9 @@ class Table:
             (staging / partition).move_to(self.location / partition)
         staging.remove()
 
-    def stage(self, rows: DataFrame, folder: Location) -> DataFrame:
+    def stage(self, rows: DataFrame, folder: Location, regroup: bool = True) -> DataFrame:
         """Write ``rows`` to ``folder`` in this table's layout, ready for ``publish``, and return them as written."""
-        self._writer(rows).mode("append").parquet(folder.path)
+        self._writer(rows, regroup).mode("append").parquet(folder.path)
         return self._scan(folder).drop(*self.layout)
 
     def publish(self, folder: Location) -> None:
@@ -97,7 +102,7 @@ class Table:
         for file in self._files(folder):
             file.move_to(self.location / file.tail(len(self.layout) + 1))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> int:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), regroup: bool = True) -> int:
         """Merge in ``rows``, which hold each key once, and return their number.
 
         The row with the greater ``order`` wins a key, and on a tie the new one.
@@ -109,14 +114,14 @@ class Table:
         self._complete_interrupted_merges()
         merge = (self.location / "_merges").new_folder("merge")
         incoming = merge / "incoming"
-        count = self.stage(rows, incoming).count()
+        count = self.stage(rows, incoming, regroup).count()
         touched = self._partitions(incoming)
         contested = [partition for partition in touched if (self.location / partition).exists()]
         if contested:
             stored = self._scan(self.location, contested).withColumn("_new", F.lit(False))
             versions = stored.unionByName(self._scan(incoming, contested).withColumn("_new", F.lit(True)))
             winners = latest_per_key(versions, keys, [*order, "_new"])
-            winners.select(self.schema.names).write.parquet((merge / "merged").path)
+            self._writer(winners, regroup).options(**SHORT_LIVED).parquet((merge / "merged").path)
             (merge / "begun.json").write_json(contested)
             self._complete(merge)
         for partition in sorted(set(touched) - set(contested)):
@@ -125,7 +130,7 @@ class Table:
         return count
 
     def _complete(self, merge: Location) -> None:
-        self.replace_partitions(self.location.spark.read.schema(self.schema).parquet((merge / "merged").path))
+        self.replace_partitions(self._scan(merge / "merged"), regroup=False)
         (merge / "begun.json").move_to(merge / "completed.json")
 
     def _complete_interrupted_merges(self) -> None:
@@ -133,10 +138,12 @@ class Table:
             if (merge / "begun.json").exists():
                 self._complete(merge)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a quiet partition one file, and spreads a busy one over many tasks."""
+    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         partitions = [_PARTITION_VALUES[name](self).alias(name) for name in self.layout]
-        laid_out = rows.select(*self.schema.names, *partitions).hint("rebalance", *self.layout)
+        laid_out = rows.select(*self.schema.names, *partitions)
+        if regroup:
+            # Rebalancing gives a quiet partition one file, and spreads a busy one over many tasks.
+            laid_out = laid_out.hint("rebalance", *self.layout)
         return laid_out.sortWithinPartitions(*self.layout, self.time).write.partitionBy(*self.layout)
 
     def _scan(self, folder: Location, partitions: Sequence[str] = ("",)) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickloom.sources.files import Location, scratch_folder
+from tickloom.sources.files import SHORT_LIVED, Location, scratch_folder
 
 _LEAST_FILE_ROWS, _MOST_FILE_ROWS = 16_000, 1_000_000
 
@@ -36,7 +36,8 @@ def replay(rows: DataFrame, order: Sequence[str], batches: int = 3) -> FileFeed:
     files_per_batch = max(1, min(count // batches // _LEAST_FILE_ROWS, cores))
     file_count = max(batches * files_per_batch, math.ceil(count / _MOST_FILE_ROWS))
     folder = scratch_folder(spark, "feed")
-    rows.repartitionByRange(file_count, *order).write.mode("append").option("maxRecordsPerFile", 0).parquet(folder.path)
+    writer = rows.repartitionByRange(file_count, *order).write.options(maxRecordsPerFile=0, **SHORT_LIVED)
+    writer.mode("append").parquet(folder.path)
 
     # The files were written in parallel, but a file stream takes them in order of modification.
     files = sorted(folder.glob("part-*"), key=lambda file: int(file.name.split("-")[1]))

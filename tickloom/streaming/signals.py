@@ -1,7 +1,6 @@
 """Streams that emit signals."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +64,7 @@ def signal_stream(store: Store, features: DataFrame, models: SavedModels, settin
 
     def step(batch: MicroBatch) -> None:
         if arrivals := batch.arrivals(batch.rows, FEATURE_KEY):
-            append_signals(batch, replace(arrivals, rows=batch.cached(arrivals.rows)), FEATURE_KEY, store, models, settings)
+            append_signals(batch, arrivals, FEATURE_KEY, store, models, settings)
 
     return Stream(features, store.checkpoint("signals"), step)
 

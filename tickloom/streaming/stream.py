@@ -11,6 +11,7 @@ completed at the next start.
 
 import copy
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -19,17 +20,18 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.functions.time import to_datetime
+from tickloom.operators.latest import without_copies
 from tickloom.operators.slicing import Slicing
-from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.files import SHORT_LIVED, Location, OwnFolder, scratch_scope
 from tickloom.sources.inputs import no_rows
 from tickloom.sources.tables import Table
+from tickloom.threads import submit
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +79,7 @@ class MicroBatch:
 
     def in_background(self, action: Callable[[], Any]) -> Future:
         """Start an action that must succeed before the batch is committed."""
-        started = self._pool.submit(inheritable_thread_target(self._work.spark)(action))
+        started = submit(self._pool, self._work.spark, action)
         self._running.append(started)
         return started
 
@@ -104,13 +106,13 @@ class MicroBatch:
         """Make ``rows`` the state table of this name for the next batch."""
         folder = self._new_folder(name)
         self._state[name] = {"folder": folder.name, "schema": rows.schema.jsonValue()}
-        self.in_background(lambda: rows.write.mode("append").parquet(folder.path))
+        self.in_background(lambda: rows.write.mode("append").options(**SHORT_LIVED).parquet(folder.path))
 
     def append(self, table: Table, rows: DataFrame, counter: str) -> DataFrame:
         """Add ``rows`` to ``table`` when the batch commits, and count them. Returns them as written."""
         folder = self._new_folder(table.location.name)
         self._outputs.append({"folder": folder.name, "table": table.location.path, "layout": table.layout})
-        written = table.stage(rows, folder)
+        written = table.stage(rows, folder, regroup=False)
         self.in_background(lambda: self.count(counter, written.count()))
         return written
 
@@ -119,21 +121,23 @@ class MicroBatch:
 
         A row that is not past the last one seen is taken for a repeat, and is counted as ``rows_seen_before``.
         """
+        rows = self.cached(without_copies(rows, order))
         time, tie = order
         position = F.struct(F.unix_micros(time).alias("micros"), F.col(tie).alias("tie"))
         is_new = F.lit(True)
         if last_seen := self.notes.get("last_seen"):
             is_new = position > F.struct(F.lit(last_seen[0]).alias("micros"), F.lit(last_seen[1]).alias("tie"))
         new = F.when(is_new, position)
-        delivered, count, first, last = rows.agg(F.count("*"), F.count(new), F.min(new), F.max(new)).collect()[0]
-        self.count("rows_received", delivered)
-        self.count("rows_seen_before", delivered - count)
+        distinct, count, first, last = rows.agg(F.count("*"), F.count(new), F.min(new), F.max(new)).collect()[0]
+        self.count("rows_accepted", count)
+        self.count("rows_seen_before", distinct - count)
+        if distinct - count > 1:
+            log.warning("Skipped %d rows that are not past the last one seen; is the source in order?", distinct - count)
         if not count:
             return None
         self.notes["last_seen"] = list(last)
-        slicing = Slicing.fit(rows, time, row_count=delivered)
-        distinct = rows.where(is_new).dropDuplicates(list(order))
-        return Arrivals(distinct, to_datetime(first.micros), to_datetime(last.micros), slicing)
+        slicing = Slicing.fit(rows, time, row_count=distinct)
+        return Arrivals(rows if count == distinct else rows.where(is_new), to_datetime(first.micros), to_datetime(last.micros), slicing)
 
     def _new_folder(self, purpose: str) -> OwnFolder:
         folder = self._work.new_folder(purpose)
@@ -159,6 +163,7 @@ class Stream:
         self._work = checkpoint / "batches"
         self._own_folders: dict[str, OwnFolder] = {}
         self._commit = _Commit()
+        self._in_batch, self._stopping = threading.Lock(), False
 
     @property
     def counts(self) -> Counter:
@@ -167,11 +172,23 @@ class Stream:
 
     def start(self, every: str | None = "500 milliseconds") -> StreamingQuery:
         """Look for new input ``every`` so often until stopped; with None, take what is there and end."""
+        self._stopping = False
         self._recover()
         writer = self._rows.writeStream.outputMode(self._output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", (self._checkpoint / "query").path).start()
 
+    def run_until(self, stop: threading.Event) -> Counter:
+        """Run until ``stop`` is set. The batch then in progress is finished first, so all accepted rows are written."""
+        query = self.start()
+        while not (stop.is_set() or query.awaitTermination(1)):
+            pass
+        self._stopping = True
+        with self._in_batch:
+            log.info("%s stops after batch %d", self._checkpoint.name, self._commit.batch_id)
+        query.stop()
+        return self.counts
+
     def drain(self, close: bool = False) -> Counter:
         """Process all input that has landed, and return the counters. With ``close``, no more input is expected."""
         self.start(every=None).awaitTermination()
@@ -185,14 +202,17 @@ class Stream:
             self._publish()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id > self._commit.batch_id:
-            self._run_step(rows, batch_id, closing=False)
-        else:
-            # The step is done, but an aggregation before it still has to see the batch to save its own state.
-            rows.write.format("noop").mode("append").save()
+        with self._in_batch:
+            if self._stopping:
+                raise InterruptedError("The stream is stopping, and leaves this batch to the next run")
+            if batch_id > self._commit.batch_id:
+                self._run_step(rows, batch_id, closing=False)
+            else:
+                # The step is done, but an aggregation before it still has to see the batch to save its own state.
+                rows.write.format("noop").mode("append").save()
 
     def _run_step(self, rows: DataFrame, batch_id: int, closing: bool) -> None:
-        with ExitStack() as cleanup:
+        with scratch_scope(), ExitStack() as cleanup:
             batch = MicroBatch(rows, closing, self._work, self._commit, cleanup)
             self._step(batch)
             commit = batch._finish(batch_id)

@@ -40,7 +40,7 @@ def upsert_ticks(batch: MicroBatch, feed: DataFrame, store: Store, dump: DataFra
     listings = dump.where(F.col("dump_date").between(first_day, last_day))
     rows = tick_table_rows(with_tick_key(feed), listings, settings=settings, slicing=slicing)
     batch.count("ticks_received", received)
-    batch.count("ticks_written", store.live_ticks.upsert(rows, TICK_KEY, ARRIVAL_ORDER))
+    batch.count("ticks_written", store.live_ticks.upsert(rows, TICK_KEY, ARRIVAL_ORDER, regroup=False))
 
 
 def ingest_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], settings: Settings = DEFAULTS) -> Stream:

@@ -1,15 +1,21 @@
 """Run independent Spark actions at the same time, so that the cluster is not idle between their stages."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def submit(pool: Executor, spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start ``action`` in the caller's Spark job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of all ``actions``. They share the caller's job group, and all end before any failure is raised."""
+    """The results of all ``actions``. All of them end before any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
