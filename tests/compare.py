@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import ANY
 
 import duckdb
 import numpy as np
@@ -56,8 +57,7 @@ def assert_same_signals(actual: DataFrame, expected: list[dict]) -> None:
     expected = sorted(expected, key=lambda signal: (signal["ts"], signal["instrument_token"]))
     for got, wanted in zip(actual, expected, strict=True):
         assert list(json.loads(got["features_snapshot"]).items()) == list(wanted["features_snapshot"].items())
-        close = {"confidence": pytest.approx(wanted["confidence"], abs=1e-9), "features_snapshot": got["features_snapshot"]}
-        assert got == wanted | close
+        assert got == wanted | {"confidence": pytest.approx(wanted["confidence"], abs=1e-9), "features_snapshot": ANY}
 
 
 def pairwise_auc(rows: list[dict]) -> float:

@@ -134,14 +134,18 @@ class UntidyMarket:
             fields = self._nested_tick(self._token(), ts) | times | {"mode": {"unknown": [1]}}
             return {name: value for name, value in fields.items() if self._mostly(True, False)}
 
-        payloads = [json.dumps([element() for _ in range(size % 5)], indent=self._mostly(None, 1)) for size in range(80)]
-        payloads += [None, "", " ", "ping", "null", '{"type": "notice"}', payloads[1][:-9], f"{payloads[2]} x", " [ {} ] "]
-        return self._with_copies([{"message_id": self._id(), "received_at": self._moment(), "payload": p} for p in payloads])
+        arrays = ([element() for _ in range(size % 5)] for size in range(80))
+        payloads = [json.dumps(array, indent=self._mostly(None, 1)) for array in arrays]
+        payloads += [None, "", " ", "ping", "null", '{"type": "notice"}', payloads[1][:-9], f"{payloads[2]} x"]
+        payloads += [" [ {} ] "]
+        messages = [{"message_id": self._id(), "received_at": self._moment(), "payload": text} for text in payloads]
+        return self._with_copies(messages)
 
     def instrument_dump(self) -> list[dict]:
         lines = []
         for day in DAYS:
-            reused = ("ACE95CE", "CE", "ACE", "2025-03-12", 95) if day == DAYS[0] else ("ACE99PE", "PE", "ACE", "2025-03-20", 99)
+            expiring, successor = ("ACE95CE", "CE", "ACE", "2025-03-12", 95), ("ACE99PE", "PE", "ACE", "2025-03-20", 99)
+            reused = expiring if day == DAYS[0] else successor
             listings = [
                 (100, "ACE INDEX", "INDEX", "ACE", "", 0),
                 (200, "PEACE INDEX", "INDEX", "PEACE", "", 0),
@@ -161,7 +165,8 @@ class UntidyMarket:
                 expiry = self._mostly(expiry, None, "", "n/a", "2025-3-20", "0000-01-01", "2025-03-20\n", " 2025-03-20")
                 name = self._mostly(["ACE", "PEACE"][token % 2], "ace", "ACE ", None)
                 strike = self._mostly(85 + token % 31, None)
-                listings.append((token, self._mostly(f"S{token}", "REUSED"), self.random.choice(["CE", "PE"]), name, expiry, strike))
+                symbol, kind = self._mostly(f"S{token}", "REUSED"), self.random.choice(["CE", "PE"])
+                listings.append((token, symbol, kind, name, expiry, strike))
             for listing in listings:
                 sizes = self._mostly(25, None, 50), self._mostly(0.1, None)
                 lines.append(dict(zip(schemas.INSTRUMENT_DUMP.names, (len(lines), day, *listing, *sizes))))
@@ -170,7 +175,7 @@ class UntidyMarket:
     def index_quotes(self) -> list[dict]:
         quotes = [(0, "ACE", 90.0), (0, "ACE", 100.5), (1, "ACE", None), (0, "PEACE", 0.0), (86_400, "ACE", 500.0)]
         return [
-            {"quote_id": number, "quoted_at": at(second), "name": name, "instrument_token": 100 * len(name), "last_price": price}
+            dict(zip(schemas.INDEX_QUOTE.names, (number, at(second), name, 100 * len(name), price)))
             for number, (second, name, price) in enumerate(quotes)
         ]
 
@@ -183,7 +188,8 @@ class UntidyMarket:
     def _scored_moment(self) -> dict:
         token, symbol = self.random.choice(_STORED)
         mid_price = self._mostly(100.0, 0.0, None, -1.0)
-        return {"ts": self._moment(), "instrument_token": self._mostly(token, None), "trading_symbol": symbol, "mid_price": mid_price}
+        row = {"ts": self._moment(), "instrument_token": self._mostly(token, None), "trading_symbol": symbol}
+        return row | {"mid_price": mid_price}
 
     def stored_features(self) -> list[dict]:
         rows = {}
@@ -200,7 +206,8 @@ class UntidyMarket:
         for _ in range(120):
             ts, (token, symbol) = self._moment(), self.random.choice(_STORED)
             sent = self.random.choice(["tree", "ensemble"]), "v1", self.random.choice(["BUY_CE", "BUY_PE"])
-            signals[ts, token] = dict(zip(schemas.SIGNAL.names, (ts, token, symbol, *sent, self.random.random(), "UP", 0.0, "{}")))
+            values = ts, token, symbol, *sent, self.random.random(), "UP", 0.0, "{}"
+            signals[ts, token] = dict(zip(schemas.SIGNAL.names, values))
         return self._with_copies(list(signals.values()))
 
     def model_scores(self) -> list[dict]:
@@ -236,7 +243,8 @@ class UntidyMarket:
         saves = [("t1", at(30)), ("t3", at(105)), ("t2", at(105)), ("t0", SPELLS[2] + timedelta(minutes=1))]
         return [
             self._saved(*save)
-            | {"importance": self.numbers.integers(4, size=len(FEATURES)) / 4, "trees": [self._tree(depth) for depth in (0, 2, 3, 6, 9)]}
+            | {"importance": self.numbers.integers(4, size=len(FEATURES)) / 4}
+            | {"trees": [self._tree(depth) for depth in (0, 2, 3, 6, 9)]}
             for save in saves
         ]
 
@@ -260,5 +268,6 @@ def learnable_history(rows: dict[str, int], seed: int = 0, seconds_apart: float
             row = dict(zip(FEATURES, numbers.normal(size=len(FEATURES))))
             row |= {"order_book_imbalance": imbalance, "mid_price": 100.0}
             features.append(row | {"ts": at(step * seconds_apart), "instrument_token": token, "trading_symbol": symbol})
-            ticks.append(stored_tick(at(step * seconds_apart + 60), token, symbol, 100 + imbalance + numbers.normal(scale=0.3)))
+            price = 100 + imbalance + numbers.normal(scale=0.3)
+            ticks.append(stored_tick(at(step * seconds_apart + 60), token, symbol, price))
     return {"stored_features": features, "stored_ticks": ticks}

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tickloom.cli import main
-from tickloom.queries import store_sql, ticks_sql
+from tickloom.queries import store_sql, ticks_sql, universe_sql
 
 
 def test_from_an_empty_store_to_signals(store, inputs, capsys):
@@ -24,6 +24,13 @@ def test_from_an_empty_store_to_signals(store, inputs, capsys):
     assert not store.signals.read().isEmpty()
 
 
+def test_retraining_takes_its_symbols_from_the_days_universe(store, inputs, capsys):
+    main(["retrain", "--store", store.root.path, "--universe-of", inputs.folder, "--now", "2025-03-13T01:00"])
+    choices = run_sql(universe_sql.DEFAULT_TRAINING_SYMBOLS, inputs.folder).to_pylist()
+    chosen = {row["trading_symbol"] for row in choices if row["dump_date"].day == 13}
+    assert {line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "failed" in line} == chosen
+
+
 def test_a_query_is_written_where_asked(spark, inputs, tmp_path):
     main(["query", "tick_dedup", "--inputs", inputs.folder, "--output", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(ticks_sql.TICK_VERSIONS, inputs.folder))

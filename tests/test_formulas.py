@@ -107,7 +107,8 @@ def test_implied_volatility_is_zero_where_none_exists(spark):
 
 
 def test_nearest_strike_on_ladders_of_every_length(spark):
-    cases = [([10.0 * rung for rung in range(size)], price / 2) for size in range(1, 10) for price in range(-10, 190, 5)]
+    ladders = [[10.0 * rung for rung in range(size)] for size in range(1, 10)]
+    cases = [(ladder, 2.5 * step) for ladder in ladders for step in range(-2, 38)]
     frame = spark.createDataFrame(cases, "ladder array<double>, price double")
     for ladder, price, rung in frame.select("*", nearest_rung(F.col("ladder"), F.col("price"))).collect():
         assert ladder[rung] == min((abs(strike - price), strike) for strike in ladder)[1]
@@ -126,7 +127,8 @@ def test_epochs_are_cut_to_the_microsecond_and_never_rounded_up(spark):
 
 def test_only_a_whole_json_array_is_readable(spark):
     # These payloads are broken on purpose, for the test.
-    payloads = ["[{}] trailing", "[{}]]", "[{}][{}]", "[{},]", "[{'oi': 1}]", '[{"change": NaN}]', "{}", '"[]"', "7", "[]}"]
+    payloads = ["[{}] trailing", "[{}]]", "[{}][{}]", "[]}", "[{},]", "[{'oi': 1}]", '[{"change": NaN}]']
+    payloads += ["{}", '"[]"', "7"]
     statuses = [row["status"] for row in rows_of(validate_messages(messages_of(spark, payloads)), "message_id")]
     assert dict(zip(payloads, statuses)) == dict.fromkeys(payloads, "unreadable")
 

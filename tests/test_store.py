@@ -19,7 +19,7 @@ from tickloom.jobs.store import (
     refresh_universe,
 )
 from tickloom.queries import store_sql
-from tickloom.schemas import FEED_TICK
+from tickloom.schemas import FEED_TICK, PAPER_TRADE
 from tickloom.sources.files import materialise, scratch_scope
 from tickloom.sources.inputs import small_frame
 from tickloom.sources.messages import land_messages
@@ -94,12 +94,13 @@ def test_a_lookback_opens_no_earlier_day(store, inputs, market):
         file.write_text("made unreadable for the test")
     rows = recent_rows(store.features, SPELLS[2] + timedelta(hours=4, minutes=1), timedelta(hours=4), "ACE100PE")
     since = SPELLS[2] + timedelta(minutes=1)
-    assert len(rows_of(rows)) == sum(r["ts"] > since and r["trading_symbol"] == "ACE100PE" for r in market["stored_features"])
+    expected = [row for row in market["stored_features"] if row["ts"] > since and row["trading_symbol"] == "ACE100PE"]
+    assert len(rows_of(rows)) == len(expected)
 
 
 def test_an_update_needs_no_tick_of_an_earlier_day_and_can_be_repeated(spark, store, inputs):
-    dump, is_new = inputs.instrument_dump(), F.col("received_at") > SPELLS[2] - timedelta(minutes=1)
-    old, new = inputs.feed_ticks().where(~is_new & (F.col("received_at") < at(100_000))), inputs.feed_ticks().where(is_new)
+    feed, dump, arrived = inputs.feed_ticks(), inputs.instrument_dump(), F.col("received_at")
+    old, new = feed.where(arrived < at(100_000)), feed.where(arrived > SPELLS[2] - timedelta(minutes=1))
     backfill_features(store, old, dump)
     old_files = files_of(store.features)
     for _ in range(2):
@@ -127,3 +128,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert materialise(spark.range(3)).count() == 3
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
+
+
+def test_paper_trades_can_be_appended(spark, store):
+    # Trades made up for the test.
+    trades = [{"ts": at(day * 86_400), "trade_id": f"trade-{day}", "action": "BUY", "quantity": 25} for day in range(2)]
+    for trade in trades:
+        store.paper_trades.append(small_frame(spark, [trade], PAPER_TRADE))
+    assert_same_rows(store.paper_trades.read(), small_frame(spark, trades, PAPER_TRADE))
+    assert store.paper_trades.days() == DAYS[:2]

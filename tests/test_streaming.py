@@ -55,6 +55,10 @@ def pieces(rows: list[dict], order: tuple[str, ...], count: int = 3) -> list[lis
     return [rows[start:end] for start, end in pairwise(cuts)]
 
 
+def swapped_signals(feature_rows: list[dict], market: dict, tie: str = "trading_symbol") -> list[dict]:
+    return brute_force.signals(feature_rows, market["tree_models"], market["sequence_models"], swap=True, tie=tie)
+
+
 @pytest.fixture
 def feed(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path, "feed_ticks")
@@ -68,14 +72,16 @@ def feed_pieces(market) -> list[list[dict]]:
 def test_a_replay_delivers_every_row_in_order_and_in_several_batches(store, inputs, market):
     batches = []
     recorded = replay(inputs.feed_ticks().select(*ARRIVAL_ORDER), ARRIVAL_ORDER, batches=5)
-    Stream(recorded.stream(), store.checkpoint("test"), lambda batch: batches.append(sorted(batch.rows.collect()))).drain()
+    stream = Stream(recorded.stream(), store.checkpoint("test"), lambda b: batches.append(sorted(b.rows.collect())))
+    stream.drain()
     delivered = [row for batch in batches for row in batch]
     assert (len(batches), len(delivered)) == (5, len(market["feed_ticks"]))
     assert delivered == sorted(delivered)
 
 
 def test_the_last_arrival_wins_even_if_its_batch_comes_first(store, inputs, feed, feed_pieces, market):
-    stream = feed.run_anew_for_each(feed_pieces[::-1], lambda f: ticks.ingest_stream(store, f.stream(), inputs.instrument_dump))
+    dump = inputs.instrument_dump
+    stream = feed.run_anew_for_each(feed_pieces[::-1], lambda f: ticks.ingest_stream(store, f.stream(), dump))
     assert_same_rows(store.ticks.read(), run_sql(store_sql.FEED_TICK_TABLE, inputs.folder))
     assert stream.counts["ticks_received"] == len(market["feed_ticks"])
 
@@ -98,7 +104,7 @@ def test_open_interest_survives_restarts(store, inputs, feed, feed_pieces):
 
 
 @pytest.mark.parametrize(("owner", "method"), [(Location, "write_json"), (Table, "publish")], ids=["before", "after"])
-def test_a_crash_around_the_commit_neither_loses_nor_doubles_rows(store, inputs, feed, market, monkeypatch, owner, method):
+def test_a_crash_at_the_commit_loses_and_doubles_nothing(store, inputs, feed, market, monkeypatch, owner, method):
     def crash(*_):
         raise OSError("power cut")
 
@@ -113,6 +119,16 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_rows(store, inputs,
     assert_same_rows(features.spot_table(store).read(), run_sql(streams_sql.LIVE_OPTION_SPOTS, inputs.folder))
 
 
+def test_a_listener_is_shown_the_feature_rows(store, inputs, feed):
+    shown = []
+    feed.land([{"tick_id": n, "instrument_token": 9, "received_at": at(n), "last_price": 1.0} for n in range(7)])
+    stream = features.feature_stream(
+        store, feed.feed.stream(), inputs.instrument_dump, listener=lambda rows: shown.extend(rows_of(rows, "tick_id"))
+    )
+    assert stream.drain()["features_computed"] == 3
+    assert [row["tick_id"] for row in shown] == [4, 5, 6]
+
+
 def test_waiting_ticks_survive_restarts_and_late_ones_are_set_aside(store, inputs, feed, feed_pieces, market):
     feed.run_anew_for_each(feed_pieces, lambda f: features.indicator_stream(store, f.stream()))
     assert_same_rows(features.indicator_table(store).read(), run_sql(streams_sql.PUNCTUAL_INDICATORS, inputs.folder))
@@ -120,7 +136,8 @@ def test_waiting_ticks_survive_restarts_and_late_ones_are_set_aside(store, input
     def delay(tick):
         return tick["received_at"] - (tick["exchange_timestamp"] or tick["last_trade_time"] or tick["received_at"])
 
-    late = {tick["tick_id"] for tick in market["feed_ticks"] if tick["instrument_token"] and delay(tick).total_seconds() > 10}
+    named = (tick for tick in market["feed_ticks"] if tick["instrument_token"])
+    late = {tick["tick_id"] for tick in named if delay(tick).total_seconds() > 10}
     assert [row["tick_id"] for row in rows_of(features.late_tick_table(store).read(), "tick_id")] == sorted(late)
 
 
@@ -140,22 +157,23 @@ def test_labels_wait_for_the_slower_stream(spark, store, inputs, market, tmp_pat
     waiting = {"f": pieces(market["stored_features"], FEATURE_KEY), "t": pieces(market["stored_ticks"], FEATURE_KEY, 2)}
     for number, turn in enumerate(turns, start=1):
         landings[turn].land(waiting[turn].pop(0))
-        labels.label_stream(store, *(landing.feed.stream() for landing in landings.values())).drain(number == len(turns))
+        stream = labels.label_stream(store, landings["f"].feed.stream(), landings["t"].feed.stream())
+        stream.drain(close=number == len(turns))
     assert_same_rows(labels.label_table(store).read(), run_sql(streams_sql.FORWARD_LABELS, inputs.folder))
 
 
 def test_cooldowns_survive_restarts(spark, store, inputs, market, tmp_path):
     log = Landing(spark, tmp_path, "model_scores")
-    log.run_anew_for_each(pieces(market["model_scores"], signals.LOG_ORDER, 4), lambda f: signals.cooldown_stream(store, f.stream()))
+    logged = pieces(market["model_scores"], signals.LOG_ORDER, 4)
+    log.run_anew_for_each(logged, lambda f: signals.cooldown_stream(store, f.stream()))
     assert_same_rows(signals.trial_signal_table(store).read(), run_sql(streams_sql.SIGNALS_IN_LOG_ORDER, inputs.folder))
 
 
 def test_sequences_and_cooldowns_survive_restarts(spark, store, inputs, market, tmp_path):
     rows = Landing(spark, tmp_path, "stored_features")
-    rows.run_anew_for_each(
-        pieces(market["stored_features"], FEATURE_KEY, 4), lambda f: signals.signal_stream(store, f.stream(), inputs.saved_models)
-    )
-    expected = brute_force.signals(market["stored_features"], market["tree_models"], market["sequence_models"], swap=True)
+    written = pieces(market["stored_features"], FEATURE_KEY, 4)
+    rows.run_anew_for_each(written, lambda f: signals.signal_stream(store, f.stream(), inputs.saved_models))
+    expected = swapped_signals(market["stored_features"], market)
     assert_same_signals(store.signals.read(), expected)
     assert {signal["model_name"] for signal in expected} == {"tree", "ensemble"}
 
@@ -171,8 +189,7 @@ def test_a_running_stream_takes_up_models_as_they_are_saved(spark, store, inputs
         rows.land(piece)
         query.processAllAvailable()
     query.stop()
-    expected = brute_force.signals(market["stored_features"], market["tree_models"], market["sequence_models"], swap=True)
-    assert_same_signals(store.signals.read(), expected)
+    assert_same_signals(store.signals.read(), swapped_signals(market["stored_features"], market))
 
 
 def test_a_stop_lets_the_batch_in_progress_finish(store, feed, feed_pieces):
@@ -194,9 +211,9 @@ def test_a_live_run_fills_all_four_tables_across_restarts(spark, store, inputs,
     expected_features = run_sql(streams_sql.LIVE_FEATURES, inputs.folder)
     assert_same_rows(store.live_features.read(), expected_features)
     assert_same_rows(store.ticks.read(), run_sql(store_sql.FEED_TICK_TABLE, inputs.folder))
-    assert_same_rows(store.instruments.read().drop("ts"), run_sql(universe_sql.OPTION_UNIVERSE, inputs.folder).drop("dump_date"))
-    models = market["tree_models"], market["sequence_models"]
-    expected_signals = brute_force.signals(rows_of(store.live_features.read()), *models, swap=True, tie="tick_id")
+    expected_universe = run_sql(universe_sql.OPTION_UNIVERSE, inputs.folder)
+    assert_same_rows(store.instruments.read().drop("ts"), expected_universe.drop("dump_date"))
+    expected_signals = swapped_signals(rows_of(store.live_features.read()), market, tie="tick_id")
     assert_same_signals(store.signals.read(), expected_signals)
 
     reported = [stream.counts[name] for name in ("ticks_received", "features_computed", "signals_emitted")]

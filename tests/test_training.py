@@ -9,18 +9,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_same_signals, pairwise_auc, rows_of
+from tests.compare import assert_same_rows, assert_same_signals, pairwise_auc, rows_of
 from tests.market import at, learnable_history, write_tables
-from tickloom.jobs.training import (
-    feature_importance,
-    retrain_symbols,
-    train_sequence_model,
-    train_tree_model,
-    walk_forward,
-)
+from tickloom.jobs.retraining import retrain_symbols, walk_forward
+from tickloom.jobs.training import feature_importance, train_sequence_model, train_tree_model
 from tickloom.models import boosting
 from tickloom.models.registry import ModelTimeline, Registry
-from tickloom.plans.signals import feature_vectors, sequence_scores
+from tickloom.plans.features import feature_vectors
+from tickloom.plans.signals import sequence_scores
 from tickloom.plans.ticks import ARRIVAL_ORDER
 from tickloom.queries import preparation, training
 from tickloom.schemas import FEATURES, SEQUENCE, TREE
@@ -66,10 +62,11 @@ def tree_run(learnable, shared_registry):
 def test_the_tree_model_does_as_well_as_sparks_own_boosting(spark, learnable, tree_run):
     matrix = preparation.training_matrix(spark, learnable.folder).withColumn("features", array_to_vector("features"))
     held_out = rows_of(tree_run.held_out, *KEY)
-    assert [{name: row[name] for name in KEY} for row in held_out] == rows_of(matrix.where("split = 'test'").select(*KEY), *KEY)
+    train, test = matrix.where("split = 'train'"), matrix.where("split = 'test'")
+    assert_same_rows(tree_run.held_out.select(*KEY, "label"), test.select(*KEY, "label"))
 
-    yardstick = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.05, weightCol="weight").fit(matrix.where("split = 'train'"))
-    judged = yardstick.transform(matrix.where("split = 'test'")).select("label", vector_to_array("probability")[1].alias("prob_up"))
+    yardstick = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.05, weightCol="weight").fit(train)
+    judged = yardstick.transform(test).select("label", vector_to_array("probability")[1].alias("prob_up"))
     assert pairwise_auc(held_out) > max(0.9, pairwise_auc(rows_of(judged)) - 0.02)
 
 
@@ -82,7 +79,8 @@ def test_the_saved_tree_model_gives_the_held_out_probabilities(history, tree_run
     features = {(row["ts"], row["trading_symbol"]): brute_force.vector(row) for row in history["stored_features"]}
     held_out = rows_of(tree_run.held_out)
     for row in held_out:
-        assert row["prob_up"] == pytest.approx(brute_force.tree_probability(model, features[row["ts"], row["trading_symbol"]]))
+        x = features[row["ts"], row["trading_symbol"]]
+        assert row["prob_up"] == pytest.approx(brute_force.tree_probability(model, x))
     assert (attempt["usable_rows"], attempt["train_rows"], attempt["test_rows"]) == (1490, 1192, 298)
     assert dict(attempt["metrics"])["auc"] == pytest.approx(pairwise_auc(held_out))
     assert dict(attempt["parameters"])["trees"] == "20"
@@ -98,10 +96,12 @@ def test_the_telling_feature_is_the_most_important(tree_run):
 def test_neither_held_out_rows_nor_checkpoints_change_the_model(learnable, tree_run, shared_registry, monkeypatch):
     monkeypatch.setattr(boosting, "_WORK_WORTH_A_CHECKPOINT", 0)
     is_held_out = F.col("ts") > rows_of(tree_run.held_out, *KEY)[0]["ts"]
-    altered = learnable.stored_features().withColumn("volume_rate", F.col("volume_rate") + is_held_out.cast("int") * 1e6)
+    spoilt = F.when(is_held_out, 1e6).otherwise(F.col("volume_rate"))
+    altered = learnable.stored_features().withColumn("volume_rate", spoilt)
     train_tree_model(altered, learnable.stored_ticks(), shared_registry, SMALL)
     first, second = rows_of(shared_registry.models(TREE), "saved_at")
-    assert first["version"] != second["version"] == ModelTimeline.newest(TREE, shared_registry.models(TREE)).models[0].version
+    (newest,) = ModelTimeline.newest(TREE, shared_registry.models(TREE)).models
+    assert first["version"] != second["version"] == newest.version
     assert second["scaler_scale"] == pytest.approx(first["scaler_scale"])
     for x in np.random.default_rng(0).normal(size=(50, len(FEATURES))):
         assert brute_force.tree_probability(second, x) == pytest.approx(brute_force.tree_probability(first, x))
@@ -110,7 +110,8 @@ def test_neither_held_out_rows_nor_checkpoints_change_the_model(learnable, tree_
 @pytest.mark.usefixtures("small_tasks", "small_arrow_batches")
 def test_leaf_values_come_from_all_rows_when_few_blocks_propose(spark, learnable, registry):
     one_pass = replace(SMALL, trees=2, trees_per_pass=2)
-    (model,) = rows_of(train_tree_model(learnable.stored_features(), learnable.stored_ticks(), registry, one_pass).models)
+    run = train_tree_model(learnable.stored_features(), learnable.stored_ticks(), registry, one_pass)
+    (model,) = rows_of(run.models)
     train = rows_of(preparation.training_matrix(spark, learnable.folder).where("split = 'train'"))
     for tree in model["trees"]:
         gradient, curvature = np.zeros((2, len(tree)))
@@ -133,7 +134,8 @@ def test_the_sequence_model_learns_and_is_applied_as_it_was_trained(spark, histo
         assert row["prob_up"] == pytest.approx(brute_force.sequence_probability(model, window["sequence"]))
     assert pairwise_auc(held_out) > 0.85
 
-    scored = sequence_scores(feature_vectors(learnable.stored_features()), ModelTimeline.newest(SEQUENCE, registry.models(SEQUENCE)))
+    networks = ModelTimeline.newest(SEQUENCE, registry.models(SEQUENCE))
+    scored = sequence_scores(feature_vectors(learnable.stored_features()), networks)
     steps = [steps for _, steps in brute_force.with_steps(history["stored_features"]) if len(steps) >= 5]
     expected = [brute_force.sequence_probability(model, window) for window in steps]
     assert [row["prob_up"] for row in rows_of(scored, *KEY)] == pytest.approx(expected)
@@ -152,14 +154,16 @@ def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, registry, tm
     runs = {(run["scope"], run["model_kind"]): run for run in rows_of(registry.runs())}
     trained = {key for key, run in runs.items() if run["status"] == "trained"}
     assert (len(runs), trained) == (12, {("good", TREE), ("good", SEQUENCE), ("short", SEQUENCE)})
-    assert all((run["error"] is None) == (key in trained) == (run["train_rows"] is not None) for key, run in runs.items())
+    for key, run in runs.items():
+        assert (run["error"] is None) == (run["train_rows"] is not None) == (key in trained)
     assert "Only 300 usable rows" in runs["short", TREE]["error"]
     assert "training rows lack" in runs["flat", TREE]["error"]
     assert "held-out rows lack" in runs["fades", SEQUENCE]["error"]
     assert "overflows" in runs["huge", SEQUENCE]["error"]
     assert (runs["short", SEQUENCE]["train_rows"], runs["short", SEQUENCE]["test_rows"]) == (192, 48)
     for scope, kind in trained:
-        saved = spark.read.parquet(runs[scope, kind]["location"]).where(F.col("version") == runs[scope, kind]["version"])
+        run = runs[scope, kind]
+        saved = spark.read.parquet(run["location"]).where(F.col("version") == run["version"])
         assert [row.trading_symbol for row in saved.collect()] == [scope]
     assert registry.general_models(TREE).isEmpty()
 
@@ -182,8 +186,9 @@ def test_a_live_run_signals_with_the_models_it_trains(spark, store, registry, tm
     def tick(step: int) -> dict:
         lean = int(400 * np.cos((step + 6) / 20))
         price = 100 + 5 * np.sin(step / 20)
-        book = {"buy": [{"price": price - 0.05, "quantity": 500 + lean}], "sell": [{"price": price + 0.05, "quantity": 500 - lean}]}
-        return {"tick_id": step, "received_at": at(5 * step), "instrument_token": 9, "last_price": price, "depth": book}
+        bid, ask = {"price": price - 0.05, "quantity": 500 + lean}, {"price": price + 0.05, "quantity": 500 - lean}
+        quote = {"last_price": price, "depth": {"buy": [bid], "sell": [ask]}}
+        return {"tick_id": step, "received_at": at(5 * step), "instrument_token": 9, **quote}
 
     inputs = Inputs(spark, write_tables(tmp_path / "inputs", feed_ticks=[tick(step) for step in range(1100)]))
     feed = replay(inputs.feed_ticks(), ARRIVAL_ORDER, batches=2).stream()

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tickloom import queries
 from tickloom.jobs.features import backfill_features, update_features
+from tickloom.jobs.retraining import default_symbols, retrain_symbols
 from tickloom.jobs.signals import write_signals
 from tickloom.jobs.store import bootstrap, describe, ingest_message_files, merge_feed, refresh_universe
-from tickloom.jobs.training import build_training_set, retrain_symbols, train_sequence_model, train_tree_model
+from tickloom.jobs.training import build_training_set, train_both_models, train_sequence_model, train_tree_model
 from tickloom.models.registry import Registry
 from tickloom.plans.ticks import ARRIVAL_ORDER
 from tickloom.schemas import FEED_TICK, SEQUENCE, TREE
@@ -117,17 +118,24 @@ def _label(call: _Call) -> None:
 
 
 def _train(call: _Call) -> None:
-    """Train one model for all symbols on the store's whole history."""
-    train = train_tree_model if call.args.kind == TREE else train_sequence_model
-    run = train(call.store.features.read(), call.store.ticks.read(), call.registry, call.settings)
-    run.attempts.select(*_RUN_SUMMARY).show(truncate=False)
+    """Train a model of one kind, or of both, for all symbols on the store's whole history."""
+    arguments = call.store.features.read(), call.store.ticks.read(), call.registry, call.settings
+    if call.args.kind is None:
+        attempts = train_both_models(*arguments)
+    else:
+        attempts = {TREE: train_tree_model, SEQUENCE: train_sequence_model}[call.args.kind](*arguments).attempts
+    attempts.select(*_RUN_SUMMARY).show(truncate=False)
 
 
 def _retrain(call: _Call) -> None:
     """Train both models for each symbol on the store's last lookback_hours."""
     now, lookback = call.args.now or datetime.now(UTC), timedelta(hours=call.settings.lookback_hours)
     features, ticks = (recent_rows(table, now, lookback) for table in (call.store.features, call.store.ticks))
-    attempts = retrain_symbols(features, ticks, call.registry, now, call.args.symbols, call.settings)
+    symbols = call.args.symbols
+    if call.args.inputs:
+        day = now.astimezone(UTC).date()
+        symbols = default_symbols(call.inputs.instrument_dump(), call.inputs.index_quotes(), day, call.settings)
+    attempts = retrain_symbols(features, ticks, call.registry, now, symbols, call.settings)
     attempts.select(*_RUN_SUMMARY).show(truncate=False)
 
 
@@ -183,9 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_messages).add_argument("--landing", required=True, help="folder of the message files")
     command(_backfill).add_argument("--since", type=date.fromisoformat, help="first UTC day of new arrivals")
     command(_label, inputs=False)
-    command(_train, inputs=False).add_argument("kind", choices=[TREE, SEQUENCE])
+    command(_train, inputs=False).add_argument("kind", nargs="?", choices=[TREE, SEQUENCE])
     retrain = command(_retrain, inputs=False)
-    retrain.add_argument("--symbols", nargs="+", help="by default, all that have feature rows")
+    choice = retrain.add_mutually_exclusive_group()
+    choice.add_argument("--symbols", nargs="+", help="by default, all that have feature rows")
+    choice.add_argument("--universe-of", dest="inputs", help="take the first options of these inputs' universe")
     retrain.add_argument("--now", type=_utc_instant, help="the end of the lookback")
     command(_signals)
     live = command(_live)

@@ -28,7 +28,7 @@ def strict_date(text: Column) -> Column:
 def nearest_rung(ladder: Column, price: Column) -> Column:
     """The position, from 0, of the strike nearest ``price`` in an ascending ladder; the lower one on a tie.
 
-    A binary search, so that following a spot tick by tick stays cheap on long ladders.
+    A binary search counts the strikes below the price; the answer is the last of those or the next.
     """
 
     def climb(passed: Column, power: Column) -> Column:

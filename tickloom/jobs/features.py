@@ -49,7 +49,9 @@ def _daily_context(store: Store) -> Table:
     return Table(store.root / "feature_context", CONTEXT)
 
 
-def _rebuild_days(store: Store, feed: DataFrame, dump: DataFrame, context: DataFrame | None, settings: Settings) -> None:
+def _rebuild_days(
+    store: Store, feed: DataFrame, dump: DataFrame, context: DataFrame | None, settings: Settings
+) -> None:
     slicing = Slicing.fit(feed, event_time())
     ticks = materialise(listed_ticks(feed, dump, slicing, with_book=True))
     day = utc_date("ts")

@@ -1,0 +1,112 @@
+"""Jobs that train many models at once: one per symbol, or one per moment of a schedule."""
+
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import HOUR, MINUTE, floor_to, period_start
+from tickloom.models.registry import Registry
+from tickloom.models.scoring import score_by_scope
+from tickloom.models.training import TRAINED, Trainer
+from tickloom.operators.running import so_far
+from tickloom.operators.slicing import Slicing
+from tickloom.plans.features import FEATURE_KEY, feature_vectors
+from tickloom.plans.labels import training_set
+from tickloom.plans.universe import default_training_symbols, option_universe
+from tickloom.schemas import STRING, TREE, record
+from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import materialise, scratch_scope
+from tickloom.sources.inputs import small_frame
+
+
+def default_symbols(dump: DataFrame, quotes: DataFrame, day: date, settings: Settings = DEFAULTS) -> list[str]:
+    """The first ``retrain_symbols`` options of a day's universe."""
+    universe = option_universe(dump.where(F.col("dump_date") == day), quotes, settings)
+    return [row.trading_symbol for row in default_training_symbols(universe, settings).collect()]
+
+
+@scratch_scope()
+def retrain_symbols(
+    features: DataFrame,
+    ticks: DataFrame,
+    registry: Registry,
+    now: datetime,
+    symbols: Sequence[str] | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Train both models for each symbol on the ``lookback_hours`` up to ``now``; returns the entries of the run log.
+
+    Without a list of ``symbols``, all that have feature rows in the period are trained. They are fitted together, in
+    the same Spark jobs, and a symbol that cannot be trained only gets an entry that says why.
+    """
+    wanted = F.col("ts") > now - timedelta(hours=settings.lookback_hours)
+    if symbols is not None:
+        wanted &= F.col("trading_symbol").isin(list(symbols))
+    features, ticks = features.where(wanted & (F.col("ts") <= now)), ticks.where(wanted)
+
+    tried = features.select("trading_symbol")
+    if symbols is not None:
+        listed = [{"trading_symbol": symbol} for symbol in symbols]
+        tried = small_frame(features.sparkSession, listed, record(trading_symbol=STRING))
+
+    slicing = Slicing.fit_together(features, ticks)
+    rows = materialise(training_set(features, ticks, settings, slicing))
+    scopes, rows = (frame.withColumn("scope", F.col("trading_symbol")) for frame in (tried.distinct(), rows))
+    return Trainer(scopes, registry, settings, slicing, must_be_judged=True).both(rows)
+
+
+def _scope_due_at(micros: Column) -> Column:
+    return F.concat(F.lit("due_"), micros.cast("string"))
+
+
+def _retraining_period(settings: Settings) -> Column:
+    return period_start("ts", settings.retrain_minutes * MINUTE)
+
+
+def retraining_schedule(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One scope for each period of ``retrain_minutes`` that has feature rows, with their ``count``."""
+    periods = features.groupBy(_retraining_period(settings).alias("saved_at")).count()
+    return periods.withColumn("scope", _scope_due_at(F.unix_micros("saved_at")))
+
+
+def scoped_by_schedule(training_rows: DataFrame, scopes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A copy of each labelled row for every one of ``scopes`` that is due after its label and within the lookback."""
+    interval = settings.retrain_minutes * MINUTE
+    first_due = floor_to(F.unix_micros("future_ts"), interval) + interval
+    last_due = floor_to(F.unix_micros("ts") + round(settings.lookback_hours * HOUR) - 1, interval)
+    moments = F.when(first_due <= last_due, F.sequence(first_due, last_due, F.lit(interval)))
+    copies = training_rows.withColumn("due", F.explode(moments)).withColumn("scope", _scope_due_at(F.col("due")))
+    return copies.join(scopes, "scope", "semi").drop("due")
+
+
+def walk_forward(features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay scheduled retraining: score each feature row with the newest tree model that could have existed then.
+
+    The retrainings do not depend on each other, so all are fitted at once. A failed one leaves the model before it in
+    force. Returns the rows with ``model_at``, ``usable_rows`` and ``prob_up``, which are null before the first model.
+    """
+    slicing = Slicing.fit_together(features, ticks)
+    schedule = materialise(retraining_schedule(features, settings))
+    rows = scoped_by_schedule(training_set(features, ticks, settings, slicing), schedule, settings)
+    run = Trainer(schedule, registry, settings, slicing).trees(rows)
+
+    in_force = materialise(_models_in_force(schedule, run.attempts))
+    sizes = materialise(in_force.groupBy("scope").agg(F.sum("count").alias("count")))
+    vectors = feature_vectors(features).withColumn("period", _retraining_period(settings)).join(in_force, "period")
+    vectors = vectors.select(*FEATURE_KEY, "scope", "model_at", "usable_rows", "x")
+    scored = score_by_scope(vectors.where(F.col("scope").isNotNull()), TREE, run.models, sizes)
+    every_row = scored.unionByName(vectors.where(F.col("scope").isNull()), allowMissingColumns=True)
+    return every_row.select(*FEATURE_KEY, "model_at", "usable_rows", "prob_up")
+
+
+def _models_in_force(schedule: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each period with the last success up to it. There is one row per period, so the calendar bounds the window."""
+    success = F.struct("scope", F.col("saved_at").alias("model_at"), "usable_rows")
+    successes = attempts.where(F.col("status") == TRAINED).select("scope", success.alias("model"))
+    return (
+        schedule.join(successes, "scope", "left")
+        .withColumn("model", F.last("model", ignorenulls=True).over(so_far(Window.orderBy("saved_at"))))
+        .select(F.col("saved_at").alias("period"), "count", "model.*")
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tickloom.functions.time import utc_date
 from tickloom.models.registry import ModelTimeline
 from tickloom.operators.slicing import Slicing
-from tickloom.plans.signals import feature_vectors, generate_signals
+from tickloom.plans.features import feature_vectors
+from tickloom.plans.signals import generate_signals
 from tickloom.schemas import SEQUENCE, TREE
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.files import scratch_scope

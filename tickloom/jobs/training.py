@@ -1,30 +1,22 @@
-"""Jobs that label the feature history and train models on it."""
+"""Jobs that label the feature history and train one model on all of it."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import HOUR, MINUTE, floor_to, period_start, utc_date
+from tickloom.functions.time import utc_date
 from tickloom.models.registry import Registry
-from tickloom.models.scoring import score_by_scope
 from tickloom.models.training import TRAINED, Trainer, TrainingRun
-from tickloom.operators.running import so_far
 from tickloom.operators.slicing import Slicing
-from tickloom.plans.features import FEATURE_KEY
 from tickloom.plans.labels import TRAINING_ROW, training_set
 from tickloom.plans.preparation import ALL_SYMBOLS
-from tickloom.plans.signals import feature_vectors
-from tickloom.plans.universe import default_training_symbols, option_universe
-from tickloom.schemas import FEATURES, STRING, TREE, record
+from tickloom.schemas import FEATURES, STRING, record
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.files import materialise
+from tickloom.sources.files import materialise, scratch_scope
 from tickloom.sources.inputs import small_frame
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Table
-from tickloom.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -33,22 +25,28 @@ def build_training_set(store: Store, features: DataFrame, ticks: DataFrame, sett
     """Write the labelled feature rows to the store's ``training_set`` table, report their balance, and return them."""
     table = Table(store.root / "training_set", TRAINING_ROW)
     table.create()
-    table.replace_days(training_set(features, ticks, settings, Slicing.fit_together(features, ticks)), features.select(utc_date("ts")))
-    labels, up_share = table.read().agg(F.count("label"), F.avg("label")).first()
+    rows = training_set(features, ticks, settings, Slicing.fit_together(features, ticks))
+    table.replace_days(rows, features.select(utc_date("ts")))
+    written = table.read()
+    labels, up_share = written.agg(F.count("label"), F.avg("label")).first()
     log.info("The training set has %d labels, of which %.1f%% are rises", labels, 100 * (up_share or 0))
-    return table.read()
+    return written
 
 
-def _one_model(features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings) -> tuple[Trainer, DataFrame]:
+def _for_all_symbols(
+    features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings
+) -> tuple[Trainer, DataFrame]:
     slicing = Slicing.fit_together(features, ticks)
     scopes = small_frame(features.sparkSession, [{"scope": ALL_SYMBOLS}], record(scope=STRING))
     rows = training_set(features, ticks, settings, slicing).withColumn("scope", F.lit(ALL_SYMBOLS))
     return Trainer(scopes, registry, settings, slicing), rows
 
 
-def train_tree_model(features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings = DEFAULTS) -> TrainingRun:
+def train_tree_model(
+    features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings = DEFAULTS
+) -> TrainingRun:
     """Train one tree model on the whole history, judge it on the latest rows, save it and log the run."""
-    trainer, rows = _one_model(features, ticks, registry, settings)
+    trainer, rows = _for_all_symbols(features, ticks, registry, settings)
     return trainer.trees(rows)
 
 
@@ -56,103 +54,33 @@ def train_sequence_model(
     features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings = DEFAULTS
 ) -> TrainingRun:
     """Train one sequence model on the whole history, judge it on the latest windows, save it and log the run."""
-    trainer, rows = _one_model(features, ticks, registry, settings)
+    trainer, rows = _for_all_symbols(features, ticks, registry, settings)
     return trainer.sequences(materialise(rows))
 
 
+@scratch_scope()
+def train_both_models(
+    features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train one model of each kind, labelling the history only once; returns the entries of the run log."""
+    trainer, rows = _for_all_symbols(features, ticks, registry, settings)
+    return trainer.both(materialise(rows))
+
+
 def feature_importance(run: TrainingRun, settings: Settings = DEFAULTS) -> DataFrame:
     """The features of each tree model of a run, ranked by their share of the gain; nulls if nothing was learned."""
-    learned = F.col("status") == TRAINED
-    rank = F.row_number().over(Window.partitionBy("scope").orderBy(F.desc("importance"), "feature_no"))
+    learned, importance = F.col("status") == TRAINED, F.get("importance", "feature_no")
+    rank = F.when(learned, F.row_number().over(Window.partitionBy("scope").orderBy(importance.desc(), "feature_no")))
     return (
         run.attempts.join(run.models.select("version", "importance"), "version", "left")
-        .select("scope", "status", "importance", F.posexplode(F.lit(list(FEATURES))).alias("feature_no", "feature"))
-        .withColumn("importance", F.get("importance", "feature_no"))
-        .select("scope", "feature", "feature_no", learned.alias("learned"), "importance", F.when(learned, rank).alias("importance_rank"))
-        .withColumn("top_five", F.col("importance_rank") <= settings.snapshot_features)
+        .select("*", F.posexplode(F.lit(list(FEATURES))).alias("feature_no", "feature"))
+        .select(
+            "scope",
+            "feature",
+            "feature_no",
+            learned.alias("learned"),
+            importance.alias("importance"),
+            rank.alias("importance_rank"),
+            (rank <= settings.snapshot_features).alias("top_five"),
+        )
     )
-
-
-def train_both(trainer: Trainer, rows: DataFrame) -> DataFrame:
-    """Train both kinds of model on the same rows; returns the entries of the run log."""
-    trees, sequences = side_by_side(rows.sparkSession, lambda: trainer.trees(rows), lambda: trainer.sequences(rows))
-    return trees.attempts.union(sequences.attempts)
-
-
-def default_symbols(dump: DataFrame, quotes: DataFrame, day: date, settings: Settings = DEFAULTS) -> list[str]:
-    """The first ``retrain_symbols`` options of a day's universe."""
-    universe = option_universe(dump.where(F.col("dump_date") == day), quotes, settings)
-    return [row.trading_symbol for row in default_training_symbols(universe, settings).collect()]
-
-
-def retrain_symbols(
-    features: DataFrame,
-    ticks: DataFrame,
-    registry: Registry,
-    now: datetime,
-    symbols: Sequence[str] | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Train both models for each symbol on the ``lookback_hours`` before ``now``; returns the entries of the run log.
-
-    Without a list of ``symbols``, all that have feature rows in the period are trained. They are fitted together, in
-    the same Spark jobs, and a symbol that cannot be trained only gets an entry that says why.
-    """
-    features = features.where(F.col("ts") <= now)
-    chosen = F.col("ts") > now - timedelta(hours=settings.lookback_hours)
-    if symbols is None:
-        scopes = features.where(chosen).select(F.col("trading_symbol").alias("scope")).distinct()
-    else:
-        chosen &= F.col("trading_symbol").isin(list(symbols))
-        scopes = small_frame(features.sparkSession, [{"scope": symbol} for symbol in set(symbols)], record(scope=STRING))
-    features, ticks = features.where(chosen), ticks.where(chosen)
-    slicing = Slicing.fit_together(features, ticks)
-    rows = materialise(training_set(features, ticks, settings, slicing)).withColumn("scope", F.col("trading_symbol"))
-    scopes = scopes.withColumn("trading_symbol", F.col("scope"))
-    return train_both(Trainer(scopes, registry, settings, slicing, must_be_judged=True), rows)
-
-
-def _scope_due_at(micros: Column) -> Column:
-    return F.concat(F.lit("due_"), micros.cast("string"))
-
-
-def retraining_schedule(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One scope for each period of ``retrain_minutes`` that has feature rows, with their ``count``."""
-    start = period_start("ts", settings.retrain_minutes * MINUTE)
-    return features.groupBy(start.alias("saved_at")).count().withColumn("scope", _scope_due_at(F.unix_micros("saved_at")))
-
-
-def scoped_by_schedule(training_rows: DataFrame, scopes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A copy of each labelled row for every one of ``scopes`` that is due after its label and within the lookback."""
-    interval = settings.retrain_minutes * MINUTE
-    first_due = floor_to(F.unix_micros("future_ts"), interval) + interval
-    last_due = floor_to(F.unix_micros("ts") + round(settings.lookback_hours * HOUR) - 1, interval)
-    moments = F.when(first_due <= last_due, F.sequence(first_due, last_due, F.lit(interval)))
-    copies = training_rows.withColumn("due", F.explode(moments)).withColumn("scope", _scope_due_at(F.col("due")))
-    return copies.join(scopes, "scope", "semi").drop("due")
-
-
-def walk_forward(features: DataFrame, ticks: DataFrame, registry: Registry, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replay scheduled retraining: score each feature row with the newest tree model that could have existed then.
-
-    The retrainings do not depend on each other, so all are fitted at once. A failed one leaves the model before it in
-    force. Returns the rows with ``model_at``, ``usable_rows`` and ``prob_up``, which are null before the first model.
-    """
-    slicing = Slicing.fit_together(features, ticks)
-    schedule = materialise(retraining_schedule(features, settings))
-    rows = scoped_by_schedule(training_set(features, ticks, settings, slicing), schedule, settings)
-    run = Trainer(schedule, registry, settings, slicing).trees(rows)
-
-    # The schedule has one row per period, so the calendar bounds this window.
-    success = F.struct("scope", F.col("saved_at").alias("model_at"), "usable_rows")
-    successes = run.attempts.where(F.col("status") == TRAINED).select("scope", success.alias("model"))
-    latest = F.last("model", ignorenulls=True).over(so_far(Window.orderBy("saved_at")))
-    in_force = schedule.join(successes, "scope", "left").select(F.col("saved_at").alias("period"), "count", latest.alias("model"))
-
-    in_force = materialise(in_force.select("period", "count", "model.*"))
-    vectors = feature_vectors(features).withColumn("period", period_start("ts", settings.retrain_minutes * MINUTE))
-    vectors = vectors.join(in_force, "period").drop("period", "count")
-    sizes = materialise(in_force.groupBy("scope").agg(F.sum("count").alias("count")))
-    scored = score_by_scope(vectors.where(F.col("scope").isNotNull()), TREE, run.models, sizes)
-    unscored = vectors.where(F.col("scope").isNull())
-    return scored.unionByName(unscored, allowMissingColumns=True).select(*FEATURE_KEY, "model_at", "usable_rows", "prob_up")

@@ -100,7 +100,8 @@ def fit_trees(examples: DataFrame, census: DataFrame, settings: Settings) -> Dat
     """One tree model, or an ``error``, for each scope of ``census``, from its training ``examples``."""
     spark = examples.sparkSession
     weight = up_weight(F.col("train_up") / F.col("train_rows"))
-    scopes = census.join(scaler_vectors(examples.join(census, "scope", "semi")), "scope").withColumn("up_weight", weight)
+    scalers = scaler_vectors(examples.join(census, "scope", "semi"))
+    scopes = census.join(scalers, "scope").withColumn("up_weight", weight)
     fitted = scratch_folder(spark, "trees")
     for wave in batched(scopes.toLocalIterator(), _MODELS_PER_WAVE):
         fits = {scope.scope: _Fit(scope, task_rows(spark), settings) for scope in wave}

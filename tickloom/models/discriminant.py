@@ -81,9 +81,10 @@ def fit_pooled(examples: DataFrame, census: DataFrame, settings: Settings) -> Da
             states = list(_fitted_states(classes[0], classes[1], len(spans)))
         except (FloatingPointError, np.linalg.LinAlgError) as failure:
             states = [{"error": f"Cannot fit these values: {failure}"}]
-        yield pa.RecordBatch.from_pylist([{"scope": key[0].as_py(), **state} for state in states], to_arrow_schema(_FITTED))
+        models = [{"scope": key[0].as_py(), **state} for state in states]
+        yield pa.RecordBatch.from_pylist(models, to_arrow_schema(_FITTED))
 
-    shards = F.greatest(F.least(F.ceil(F.col("train_rows") / _ROWS_PER_SHARD), F.lit(_MOST_SHARDS)), F.lit(_LEAST_SHARDS))
+    shards = F.least(_LEAST_SHARDS + F.floor(F.col("train_rows") / _ROWS_PER_SHARD), F.lit(_MOST_SHARDS))
     return (
         examples.join(census.select("scope", "train_rows"), "scope")
         .select("scope", "label", "x", F.pmod(F.xxhash64("ts", "trading_symbol"), shards).alias("shard"))
@@ -98,8 +99,8 @@ def fit_pooled(examples: DataFrame, census: DataFrame, settings: Settings) -> Da
 def _merge_classes(summaries: Iterable[pa.RecordBatch]) -> dict[int, _Moments]:
     classes: dict[int, _Moments] = {}
     for batch in summaries:
-        columns = batch["label"].to_pylist(), batch["count"].to_pylist(), to_matrix(batch["mean"]), to_matrix(batch["scatter"])
-        for label, count, mean, scatter in zip(*columns):
+        labels, counts = batch["label"].to_pylist(), batch["count"].to_pylist()
+        for label, count, mean, scatter in zip(labels, counts, to_matrix(batch["mean"]), to_matrix(batch["scatter"])):
             moments = _Moments(count, mean, scatter.reshape(len(mean), -1))
             classes[label] = classes[label].merge(moments) if label in classes else moments
     return classes

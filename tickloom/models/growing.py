@@ -40,7 +40,8 @@ def feature_gains(tree: np.ndarray, sums: np.ndarray) -> np.ndarray:
     for parent, *children in reversed(list(zip(splits, below, above))):
         sums[:, parent] = sums[:, children].sum(axis=1)
     quality = _quality(sums)
-    return np.bincount(tree["feature"][splits], np.maximum(quality[below] + quality[above] - quality[splits], 0), _WIDTH)
+    gains = np.maximum(quality[below] + quality[above] - quality[splits], 0)
+    return np.bincount(tree["feature"][splits], gains, _WIDTH)
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,8 @@ class Block:
         histogram, first_cell = np.empty((2, paths, _WIDTH, _BINS)), path * _BINS
         for feature, bins in enumerate(self.bins):
             cells = first_cell + bins
-            histogram[:, :, feature] = [np.bincount(cells, part, paths * _BINS).reshape(paths, -1) for part in gradients]
+            for totals, part in zip(histogram, gradients):
+                totals[:, feature] = np.bincount(cells, part, paths * _BINS).reshape(paths, _BINS)
         below = histogram.cumsum(axis=-1)
         above = below[..., -1:] - below
         gain = _quality(below) + _quality(above) - _quality(below[..., -1:])

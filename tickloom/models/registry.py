@@ -99,12 +99,14 @@ class ModelTimeline:
     def between(cls, kind: str, saved: DataFrame, first: datetime, last: datetime) -> "ModelTimeline":
         """Each model in force from its ``saved_at``. Only those that matter between two instants are loaded."""
         saved_at = F.col("saved_at")
-        relevant = _last_saved(saved.where(saved_at <= first)).union(saved.where((saved_at > first) & (saved_at <= last)))
+        at_first = _last_saved(saved.where(saved_at <= first))
+        relevant = at_first.union(saved.where((saved_at > first) & (saved_at <= last)))
         return cls._load(kind, relevant, F.unix_micros(saved_at))
 
     @classmethod
     def _load(cls, kind: str, saved: DataFrame, start: Column) -> "ModelTimeline":
-        table = saved.select(start.alias("start"), "version", F.struct(SAVED_MODELS[kind].names).alias("model")).toArrow()
+        model = F.struct(SAVED_MODELS[kind].names)
+        table = saved.select(start.alias("start"), "version", model.alias("model")).toArrow()
         table = table.sort_by([("start", "ascending"), ("version", "ascending")])
         return cls(tuple(table["start"].to_pylist()), tuple(load_models(kind, table["model"])))
 

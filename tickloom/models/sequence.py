@@ -102,7 +102,8 @@ SequenceModel = RecurrentModel | PooledModel
 
 
 def load_sequence_model(saved: pa.StructScalar) -> SequenceModel:
-    common = saved["version"].as_py(), Scaler.of(saved), np.array(saved["out_weight"].as_py()), saved["out_bias"].as_py()
+    output = np.array(saved["out_weight"].as_py()), saved["out_bias"].as_py()
+    common = saved["version"].as_py(), Scaler.of(saved), *output
     if layers := saved["layers"].as_py():
         return RecurrentModel(*common, tuple(_Layer.of(**layer) for layer in layers))
     return PooledModel(*common, tuple(saved["spans"].as_py()))

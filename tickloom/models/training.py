@@ -25,6 +25,7 @@ from tickloom.plans.preparation import tree_examples
 from tickloom.schemas import FEATURES, INT, SAVED_MODELS, SEQUENCE, STRING, TIMESTAMP, TREE, record
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.files import materialise
+from tickloom.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +79,12 @@ class Trainer:
         parameters = ("sequence_steps", "min_sequence_rows")
         return self._run(SEQUENCE, training_rows, examples, self.settings.min_sequence_rows, fit_pooled, parameters)
 
+    def both(self, training_rows: DataFrame) -> DataFrame:
+        """Train both kinds of model side by side; returns the entries of the run log."""
+        spark = training_rows.sparkSession
+        trees, sequences = side_by_side(spark, lambda: self.trees(training_rows), lambda: self.sequences(training_rows))
+        return trees.attempts.union(sequences.attempts)
+
     def _run(
         self,
         kind: str,
@@ -111,7 +118,12 @@ class Trainer:
     def _census(self, usable: DataFrame, examples: DataFrame, min_rows: int) -> DataFrame:
         """Each scope's row and label counts, and the ``refusal`` to train it if they do not suffice."""
         is_train, rose = F.col("is_train"), F.col("label") == 1
-        counts = {"train_rows": is_train, "train_up": is_train & rose, "test_rows": ~is_train, "test_up": ~is_train & rose}
+        counts = {
+            "train_rows": is_train,
+            "train_up": is_train & rose,
+            "test_rows": ~is_train,
+            "test_up": ~is_train & rose,
+        }
         labels = examples.groupBy("scope").agg(*(F.count_if(rows).alias(name) for name, rows in counts.items()))
         sizes = usable.groupBy("scope").agg(F.count("*").alias("usable_rows"))
 
@@ -128,7 +140,8 @@ class Trainer:
 def _padded(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with nulls for the fields of ``schema`` that they lack."""
     present = set(rows.columns)
-    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present})
+    absent = (field for field in schema if field.name not in present)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
 def _versioned(kind: str, fitted: DataFrame, census: DataFrame) -> DataFrame:

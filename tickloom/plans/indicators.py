@@ -9,13 +9,15 @@ bands slide, over a few rows. Everything happens after one shuffle, in one sweep
 forward. Selecting fewer columns afterwards drops the windows that are not needed.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero, ratio, whole_quotient
 from tickloom.functions.time import SECOND, floor_to
 from tickloom.operators.running import earlier, so_far
-from tickloom.operators.segments import Segments, cut_segments, without_borrowed
+from tickloom.operators.segments import cut_segments, without_borrowed
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.settings import DEFAULTS, Settings
 
@@ -43,11 +45,11 @@ class _Sweep:
 class _Timeline:
     """One instrument's ticks. ``_later`` counts the ticks after each, and so falls as time goes on."""
 
-    def __init__(self, segments: Segments, settings: Settings) -> None:
+    def __init__(self, segment: WindowSpec, settings: Settings) -> None:
         self.settings = settings
-        self.backward = _Sweep("backward", segments.window(F.desc("_micros"), F.desc("tick_id")))
-        self.forward = _Sweep("forward", segments.window("_micros", "tick_id"))
-        self._by_time = segments.window("_micros")
+        self.backward = _Sweep("backward", segment.orderBy(F.desc("_micros"), F.desc("tick_id")))
+        self.forward = _Sweep("forward", segment.orderBy("_micros", "tick_id"))
+        self._by_time = segment.orderBy("_micros")
         self.place = self.forward.over(F.row_number(), self.forward.order)
         self.oldest_volume = self.oldest("volume")
 
@@ -90,7 +92,15 @@ class _Timeline:
 def with_indicators(ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
     """Add every rolling indicator, and ``history_size``, to ticks in order of ``ts``, then ``tick_id``."""
     segments = cut_segments(ticks, ["instrument_token"], settings.history_ticks - 1, slicing)
-    timeline = _Timeline(segments, settings)
+    *sweeps, indicators = _layers(tuple(segments.keys), settings)
+    swept = without_borrowed(reduce(DataFrame.withColumns, sweeps, segments.rows))
+    return swept.withColumns(indicators).select(*ticks.columns, *indicators)
+
+
+@cache
+def _layers(keys: tuple[str, ...], settings: Settings) -> list[dict[str, Column]]:
+    """Sets of columns that each build on those before. Cached, as a stream would build them anew for every batch."""
+    timeline = _Timeline(Window.partitionBy(*keys), settings)
     indicators = {
         "history_size": F.least(timeline.place, F.lit(settings.history_ticks)),
         **{f"price_change_{seconds}s": _price_change(timeline, seconds) for seconds in PRICE_CHANGE_SECONDS},
@@ -100,13 +110,8 @@ def with_indicators(ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Sl
         "rsi_14": _rsi(timeline),
         **_bollinger_bands(timeline),
     }
-    swept = (
-        segments.rows.withColumn("_micros", F.unix_micros("ts"))
-        .withColumns(timeline.neighbours())
-        .withColumns(timeline.backward.columns)
-        .withColumns(timeline.forward.columns)
-    )
-    return without_borrowed(swept).select(*ticks.columns, *(value.alias(name) for name, value in indicators.items()))
+    clock = {"_micros": F.unix_micros("ts")}
+    return [clock, timeline.neighbours(), timeline.backward.columns, timeline.forward.columns, indicators]
 
 
 def _price_change(timeline: _Timeline, seconds: int) -> Column:
@@ -188,9 +193,8 @@ def _rsi(timeline: _Timeline) -> Column:
 
 def _bollinger_bands(timeline: _Timeline) -> dict[str, Column]:
     settings = timeline.settings
-    count, mean, deviation = (
-        timeline.last_ticks(aggregate("last_price"), settings.band_ticks) for aggregate in (F.count, F.avg, F.stddev_pop)
-    )
+    aggregates = F.count("*"), F.avg("last_price"), F.stddev_pop("last_price")
+    count, mean, deviation = (timeline.last_ticks(aggregate, settings.band_ticks) for aggregate in aggregates)
     middle = F.when(count == settings.band_ticks, mean).otherwise(F.col("last_price"))
     reach = F.when(count == settings.band_ticks, settings.band_deviations * deviation).otherwise(0.0)
     return {"bb_upper": middle + reach, "bb_lower": middle - reach, "bb_width": ratio(2 * reach, middle, 0.0)}

@@ -58,10 +58,10 @@ def stage_counters(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def late_tick_report(feed: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
     """Per instrument and day: how many ticks came after a newer one, and how far behind they were."""
     ticks = with_tick_key(feed.where(has_token())).select(*TICK_KEY, *ARRIVAL_ORDER).distinct()
-    happened = F.unix_micros("ts")
+    arrived, happened = F.unix_micros("received_at"), F.unix_micros("ts")
     lag = F.col("newest") - happened
     return (
-        with_running(ticks, ["instrument_token"], F.unix_micros("received_at"), ["tick_id"], slicing, maxima={"newest": happened})
+        with_running(ticks, ["instrument_token"], arrived, ["tick_id"], slicing, maxima={"newest": happened})
         .groupBy("instrument_token", utc_date("received_at").alias("received_date"))
         .agg(
             F.count("*").alias("ticks"),
@@ -120,7 +120,8 @@ def feature_quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25,
         .agg(F.array(*map(summary, FEATURES)).alias("summaries"))
         .select("trade_date", F.inline("summaries"))
         .select("*", F.posexplode("quantiles").alias("position", "value"))
-        .select("trade_date", "feature", F.get(F.lit(list(percents)), "position").alias("percent"), "value_count", "value")
+        .withColumn("percent", F.get(F.lit(list(percents)), "position"))
+        .select("trade_date", "feature", "percent", "value_count", "value")
     )
 
 
@@ -151,8 +152,9 @@ def feed_outages(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_arrival")
     )
     silence = F.unix_micros("resumed_at") - F.unix_micros("silent_from")
+    arrival_before = F.lag("last_arrival").over(Window.partitionBy("received_date").orderBy("resumed_at"))
     return (
-        intervals.withColumn("silent_from", F.lag("last_arrival").over(Window.partitionBy("received_date").orderBy("resumed_at")))
+        intervals.withColumn("silent_from", arrival_before)
         .where(silence > interval)
         .select("received_date", "silent_from", "resumed_at", (silence / SECOND).alias("silent_seconds"))
     )

@@ -13,16 +13,11 @@ from tickloom.models.trees import TreeModel
 from tickloom.operators.cooldown import with_cooldown
 from tickloom.operators.latest import without_copies
 from tickloom.operators.slicing import BY_MINUTE, Slicing
-from tickloom.plans.features import FEATURE_KEY, distinct_features, feature_vector
+from tickloom.plans.features import FEATURE_KEY
 from tickloom.schemas import FEATURES, SIGNAL
 from tickloom.settings import DEFAULTS, Settings
 
 
-def feature_vectors(features: DataFrame) -> DataFrame:
-    """The distinct stored feature rows, with their features in the vector ``x``."""
-    return distinct_features(features).select(*FEATURE_KEY, "instrument_token", feature_vector().alias("x"))
-
-
 def tree_scores(rows: DataFrame, trees: ModelTimeline, settings: Settings = DEFAULTS) -> DataFrame:
     """The tree model's probability and vote for every feature vector."""
     scored = rows.withColumns({"model_version": trees.version(), "prob_up": tree_probability(trees)})
@@ -45,7 +40,8 @@ def snapshot_columns(trees: ModelTimeline, settings: Settings = DEFAULTS) -> dic
     """The names and values of the features that matter most to a row's tree model, as lists and as a JSON object."""
 
     def top(model: TreeModel) -> dict[str, Column]:
-        return {FEATURES[at]: F.col("x")[at].alias(FEATURES[at]) for at in model.top_features(settings.snapshot_features)}
+        positions = model.top_features(settings.snapshot_features)
+        return {FEATURES[position]: F.col("x")[position].alias(FEATURES[position]) for position in positions}
 
     return {
         "top_features": trees.describe(lambda model: F.lit(list(top(model))), F.array().cast("array<string>")),
@@ -79,7 +75,8 @@ def thin_to_signals(scores: DataFrame, settings: Settings = DEFAULTS, slicing: S
         with_cooldown(rows, ["instrument_token"], ["score_id"], settings.cooldown_seconds, slicing)
         .groupBy("instrument_token", F.col("passed_at").alias("ts"))
         .agg(F.max_by(F.struct(details), "passed").alias("sent"), (F.count("*") - 1).alias("suppressed"))
-        .select("instrument_token", "ts", "sent.*", direction(F.col("sent.signal")).alias("predicted_direction"), "suppressed")
+        .withColumn("predicted_direction", direction(F.col("sent.signal")))
+        .select("instrument_token", "ts", "sent.*", "predicted_direction", "suppressed")
     )
 
 

@@ -1,8 +1,9 @@
 """From the nested, repetitive feed to clean ticks."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -45,12 +46,16 @@ def with_tick_key(feed: DataFrame) -> DataFrame:
     return feed.withColumns({"ts": event_time(), "instrument_token": or_zero("instrument_token")})
 
 
-def flatten(ticks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, both times, and every number of the tick table, with 0 for what a nested tick lacks."""
+@cache
+def _flat_numbers() -> tuple[Column, ...]:
     book = flat_book()
     names = [field.name for field in schemas.TICK if field.dataType in (schemas.LONG, schemas.DOUBLE)]
-    numbers = [(book[name] if name in book else or_zero(_NESTED_NAMES.get(name, name))).alias(name) for name in names]
-    return ticks.select(*keep, "ts", "received_at", *numbers)
+    return tuple((book[name] if name in book else or_zero(_NESTED_NAMES.get(name, name))).alias(name) for name in names)
+
+
+def flatten(ticks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, both times, and every number of the tick table, with 0 for what a nested tick lacks."""
+    return ticks.select(*keep, "ts", "received_at", *_flat_numbers())
 
 
 def tick_table_rows(

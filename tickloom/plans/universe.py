@@ -12,6 +12,7 @@ from tickloom.operators.segments import cut_segments, without_borrowed
 from tickloom.operators.slicing import BY_MINUTE, Slicing
 from tickloom.plans.instruments import instrument_master
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.files import materialise
 
 _UNDERLYING = ["dump_date", "name"]
 _EXPIRY = [*_UNDERLYING, "expiry"]
@@ -91,12 +92,14 @@ def atm_strike_changes(ticks: DataFrame, dump: DataFrame, slicing: Slicing = BY_
     spots = ticks.where(is_type(INDEX) & (F.col("last_price") > 0)).select(
         "instrument_token", "ts", "tick_id", *_UNDERLYING, F.col("last_price").alias("spot")
     )
-    ladders = strike_ladders(live_options(dump), 1).select(*_UNDERLYING, "strikes")
-    struck = (
-        look_up(spots, ladders, _UNDERLYING, ["ts"], slicing)
-        .where(F.col("strikes").isNotNull())
-        .select(*spots.columns, F.get("strikes", _atm_rung()).alias("atm_strike"))
-    )
+    if slicing.active:
+        spots = materialise(spots)
+
+    # Prices repeat, so a ladder meets each distinct price of its day and is never copied to every tick.
+    price = [*_UNDERLYING, "spot"]
+    searched = spots.select(price).distinct().join(strike_ladders(live_options(dump), 1), _UNDERLYING)
+    nearest = searched.select(*price, F.get("strikes", _atm_rung()).alias("atm_strike"))
+    struck = look_up(spots, nearest, price, ["ts"], slicing).where(F.col("atm_strike").isNotNull())
     segments = cut_segments(struck, _UNDERLYING, 1, slicing)
     followed = segments.rows.withColumn("previous_strike", F.lag("atm_strike").over(segments.window("ts", "tick_id")))
     changes = without_borrowed(followed).where(~F.col("previous_strike").eqNullSafe(F.col("atm_strike")))

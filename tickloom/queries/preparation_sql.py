@@ -63,7 +63,8 @@ GROUP BY trading_symbol
 """
 
 _ONE_ROW_PER_FEATURE = f"""
-unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INTEGER AS feature_no, unnest([{FEATURE_LIST}]) AS v
+unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INTEGER AS feature_no,
+unnest([{FEATURE_LIST}]) AS v
 """
 
 SCALER_STATISTICS = f"""

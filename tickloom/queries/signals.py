@@ -6,7 +6,7 @@ from tickloom.jobs.signals import write_signals
 from tickloom.models.registry import ModelTimeline
 from tickloom.operators.slicing import Slicing
 from tickloom.plans import signals
-from tickloom.plans.features import FEATURE_KEY
+from tickloom.plans.features import FEATURE_KEY, feature_vectors
 from tickloom.schemas import SEQUENCE, TREE
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.store import Store
@@ -18,14 +18,14 @@ def tree_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved tree model's probability and vote for every feature row."""
     inputs = Inputs(spark, data_dir)
     trees = ModelTimeline.newest(TREE, inputs.saved_models(TREE))
-    return signals.tree_scores(signals.feature_vectors(inputs.stored_features()), trees).select(*_SCORE_COLUMNS)
+    return signals.tree_scores(feature_vectors(inputs.stored_features()), trees).select(*_SCORE_COLUMNS)
 
 
 def sequence_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved sequence model's probability and vote for every feature row's last 60 steps."""
     inputs = Inputs(spark, data_dir)
     features, networks = inputs.stored_features(), ModelTimeline.newest(SEQUENCE, inputs.saved_models(SEQUENCE))
-    scored = signals.sequence_scores(signals.feature_vectors(features), networks, slicing=Slicing.fit(features))
+    scored = signals.sequence_scores(feature_vectors(features), networks, slicing=Slicing.fit(features))
     return scored.select(*_SCORE_COLUMNS)
 
 
@@ -33,7 +33,7 @@ def signal_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's values of the five features that matter most to the newest tree model."""
     inputs = Inputs(spark, data_dir)
     snapshot = signals.snapshot_columns(ModelTimeline.newest(TREE, inputs.saved_models(TREE)))
-    return signals.feature_vectors(inputs.stored_features()).withColumns(snapshot).select(*FEATURE_KEY, *snapshot)
+    return feature_vectors(inputs.stored_features()).withColumns(snapshot).select(*FEATURE_KEY, *snapshot)
 
 
 def signal_generation(spark: SparkSession, data_dir: str) -> DataFrame:

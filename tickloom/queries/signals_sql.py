@@ -7,7 +7,7 @@ DISTINCT_SCORES = "SELECT DISTINCT * FROM model_scores"
 
 
 def _vote(prob: str, pct: str = "65") -> str:
-    return f"CASE WHEN {prob} >= {pct} / 100 THEN 'BUY_CE' WHEN {prob} <= (100 - {pct}) / 100 THEN 'BUY_PE' ELSE 'HOLD' END"
+    return f"if({prob} >= {pct} / 100, 'BUY_CE', if({prob} <= (100 - {pct}) / 100, 'BUY_PE', 'HOLD'))"
 
 
 def _decisions(scores: str, pct: str) -> str:

@@ -84,4 +84,5 @@ def tick_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     busiest = ticks.groupBy("trading_symbol").count().orderBy(F.desc("count"), "trading_symbol").first()
     if now is None or busiest is None:
         return ticks.limit(0)
-    return ticks.where((F.col("trading_symbol") == busiest.trading_symbol) & (F.col("ts") > now - _LOOKBACK)).orderBy("ts")
+    recent = ticks.where(F.col("ts") > now - _LOOKBACK)
+    return recent.where(F.col("trading_symbol") == busiest.trading_symbol).orderBy("ts")

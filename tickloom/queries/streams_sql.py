@@ -22,7 +22,8 @@ QUALIFY row_number() OVER (PARTITION BY instrument_token ORDER BY ts DESC, recei
 """
 
 INGEST_RATES = f"""
-SELECT window_start, ticks, ticks / 30 AS ticks_per_second, sum(ticks) OVER (ORDER BY window_start)::BIGINT AS total_ticks,
+SELECT window_start, ticks, ticks / 30 AS ticks_per_second,
+    sum(ticks) OVER (ORDER BY window_start)::BIGINT AS total_ticks,
     total_ticks / (epoch(window_start) + 30 - epoch(min(window_start) OVER ())) AS overall_rate, last_received_at
 FROM (
     SELECT {period_start("received_at", 30)} AS window_start, count(*) AS ticks, max(received_at) AS last_received_at

@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import instant_of
-from tickloom.jobs.training import (
-    default_symbols,
-    feature_importance,
-    retrain_symbols,
-    train_sequence_model,
-    train_tree_model,
-    walk_forward,
-)
+from tickloom.jobs.retraining import retrain_symbols, walk_forward
+from tickloom.jobs.training import feature_importance, train_both_models, train_sequence_model, train_tree_model
 from tickloom.models.registry import ModelTimeline, Registry
 from tickloom.models.scoring import tree_probability
 from tickloom.models.training import METRICS
-from tickloom.plans.features import FEATURE_KEY
-from tickloom.plans.signals import feature_vectors, tree_scores
+from tickloom.plans.features import FEATURE_KEY, feature_vectors
+from tickloom.plans.signals import tree_scores
 from tickloom.schemas import TREE
 from tickloom.sources.inputs import Inputs
 
@@ -53,14 +47,11 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*FEATURE_KEY, learned, "prob_before", "prob_up", "signal", "confidence")
 
 
-def _end_of(features: DataFrame) -> datetime:
-    return instant_of(features, F.max("ts")) or datetime.now(UTC)
-
-
 def retrain_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models for every symbol on its last four hours; one row per attempt, with its AUC or its error."""
     features, ticks, registry = _history(spark, data_dir)
-    return retrain_symbols(features, ticks, registry, _end_of(features)).select(
+    now = instant_of(features, F.max("ts")) or datetime.now(UTC)
+    return retrain_symbols(features, ticks, registry, now).select(
         F.col("scope").alias("trading_symbol"),
         "model_kind",
         "status",
@@ -72,17 +63,16 @@ def retrain_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scheduled_retraining_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log after the last day's default symbols are retrained: every attempt's parameters, metrics or error."""
-    inputs = Inputs(spark, data_dir)
+def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after both models are trained on the whole history: their parameters, and metrics or error."""
     features, ticks, registry = _history(spark, data_dir)
-    now = _end_of(features)
-    retrain_symbols(features, ticks, registry, now, default_symbols(inputs.instrument_dump(), inputs.index_quotes(), now.date()))
+    train_both_models(features, ticks, registry)
     return registry.runs().select(
-        F.col("scope").alias("trading_symbol"),
         "model_kind",
         "status",
         "usable_rows",
+        "train_rows",
+        "test_rows",
         F.to_json("parameters").alias("parameters"),
         *(F.col("metrics")[name].alias(name) for name in METRICS),
         "error",

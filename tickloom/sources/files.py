@@ -52,6 +52,10 @@ class Location:
         found = self._fs.globStatus((self / pattern)._path) or []
         return [Location(self.spark, path) for path in sorted(status.getPath().toString() for status in found)]
 
+    def any_match(self, pattern: str) -> "Location | None":
+        found = self._fs.globStatus((self / pattern)._path)
+        return Location(self.spark, found[0].getPath().toString()) if found else None
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Make a folder with a name of its own below this one."""
         folder = OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")

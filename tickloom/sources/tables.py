@@ -67,6 +67,10 @@ class Table:
     def days(self) -> list[date]:
         return [date.fromisoformat(folder.name.removeprefix("day=")) for folder in self.location.glob("day=*")]
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. This is the one write here that doubles them if it is repeated."""
+        self.stage(rows, self.location)
+
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the whole content of the partitions they fall in, and leave the others alone."""
         writer = self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -75,12 +79,12 @@ class Table:
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Like ``replace_partitions``, but any of ``days``, a column of dates, that gets no rows ends up empty."""
         stored = days.toDF("day").where(F.col("day").isin(self.days())).distinct()
-        wanted = {f"day={row.day}" for row in stored.collect()}
-        old_files = {file.path for file in self._files(self.location) if self._day_folder(file) in wanted}
+        partitions = [folder for row in stored.collect() for folder in self.location.glob(self._pattern(day=row.day))]
+        old_files = {partition: partition.any_match("*.parquet") for partition in partitions}
         self.replace_partitions(rows)
-        untouched = {self._partition(file) for file in self._files(self.location) if file.path in old_files}
-        for partition in untouched:
-            no_rows(rows.sparkSession, self.schema).write.mode("overwrite").parquet((self.location / partition).path)
+        for partition, old_file in old_files.items():
+            if old_file is not None and old_file.exists():
+                no_rows(rows.sparkSession, self.schema).write.mode("overwrite").parquet(partition.path)
 
     def add_missing_partitions(self, rows: DataFrame) -> None:
         """Write the rows of partitions that the table does not have yet. Each appears whole or not at all."""
@@ -99,7 +103,7 @@ class Table:
 
     def publish(self, folder: Location) -> None:
         """Append staged rows by moving their files in. After an interruption, a second call moves the rest."""
-        for file in self._files(folder):
+        for file in folder.glob(f"{self._pattern()}/*.parquet"):
             file.move_to(self.location / file.tail(len(self.layout) + 1))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), regroup: bool = True) -> int:
@@ -151,17 +155,8 @@ class Table:
         reader = folder.spark.read.schema(schema).option("basePath", folder.path)
         return reader.parquet(*((folder / partition).path for partition in partitions))
 
-    def _pattern(self) -> str:
-        return "/".join(f"{name}=*" for name in self.layout)
+    def _pattern(self, **fixed: object) -> str:
+        return "/".join(f"{name}={fixed.get(name, '*')}" for name in self.layout)
 
     def _partitions(self, folder: Location) -> list[str]:
         return [partition.tail(len(self.layout)) for partition in folder.glob(self._pattern())]
-
-    def _files(self, folder: Location) -> list[Location]:
-        return folder.glob(f"{self._pattern()}/*.parquet")
-
-    def _partition(self, file: Location) -> str:
-        return file.tail(len(self.layout) + 1).rpartition("/")[0]
-
-    def _day_folder(self, file: Location) -> str:
-        return self._partition(file).partition("/")[0]

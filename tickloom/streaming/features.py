@@ -25,7 +25,9 @@ _PRICED_TICK = record(instrument_token=LONG, ts=TIMESTAMP, last_price=DOUBLE)
 
 PUT_CALL_RATIO = record(_ARRIVAL, name=STRING, put_oi=LONG, call_oi=LONG, pcr_oi=DOUBLE)
 OPTION_SPOT = record(_ARRIVAL, instrument_token=LONG, name=STRING, strike=DOUBLE, spot=DOUBLE, spot_tick_id=LONG)
-INDICATORS = record(_PRICED_TICK, price_change_30s=DOUBLE, high_30s=DOUBLE, low_30s=DOUBLE, rsi_14=DOUBLE, bb_width=DOUBLE)
+INDICATORS = record(
+    _PRICED_TICK, price_change_30s=DOUBLE, high_30s=DOUBLE, low_30s=DOUBLE, rsi_14=DOUBLE, bb_width=DOUBLE
+)
 LATE_TICK = record(_ARRIVAL, _PRICED_TICK, volume=LONG, oi=LONG)
 
 
@@ -35,7 +37,9 @@ def _listed_on_arrival(batch: MicroBatch, arrivals: Arrivals, dump: DataFrame) -
     return batch.cached(with_listing(arrivals.rows.withColumn("ts", F.col("received_at")), listings, arrivals.slicing))
 
 
-def append_features(batch: MicroBatch, arrivals: Arrivals, store: Store, dump: DataFrame, settings: Settings) -> DataFrame:
+def append_features(
+    batch: MicroBatch, arrivals: Arrivals, store: Store, dump: DataFrame, settings: Settings
+) -> DataFrame:
     """Append the feature rows of newly arrived compact ticks, and return them."""
     ticks = _listed_on_arrival(batch, arrivals, dump)
     batch.carry("context", closing_context(batch.with_carried("context", ticks), settings))
@@ -43,12 +47,23 @@ def append_features(batch: MicroBatch, arrivals: Arrivals, store: Store, dump: D
     return batch.append(store.live_features, rows, "features_computed")
 
 
-def feature_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], settings: Settings = DEFAULTS) -> Stream:
-    """Append a feature row for each tick of ``feed`` that knows only of that tick and earlier arrivals."""
+def feature_stream(
+    store: Store,
+    feed: DataFrame,
+    dump: Callable[[], DataFrame],
+    settings: Settings = DEFAULTS,
+    listener: Callable[[DataFrame], None] | None = None,
+) -> Stream:
+    """Append a feature row for each tick of ``feed`` that knows only of that tick and earlier arrivals.
+
+    ``listener`` is shown each batch's rows before they are committed, and so sees them again if the batch is retried.
+    """
 
     def step(batch: MicroBatch) -> None:
         if arrivals := batch.arrivals(batch.rows, ARRIVAL_ORDER):
-            append_features(batch, arrivals, store, dump(), settings)
+            rows = append_features(batch, arrivals, store, dump(), settings)
+            if listener is not None:
+                listener(rows)
 
     return Stream(compact_ticks(feed, with_book=True), store.checkpoint("features"), step)
 
@@ -71,7 +86,9 @@ def spot_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame]) ->
     return _market_stream(store, feed, dump, spot_table(store), is_option())
 
 
-def _market_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], table: Table, wanted: Column) -> Stream:
+def _market_stream(
+    store: Store, feed: DataFrame, dump: Callable[[], DataFrame], table: Table, wanted: Column
+) -> Stream:
     def step(batch: MicroBatch) -> None:
         if arrivals := batch.arrivals(batch.rows, ARRIVAL_ORDER):
             ticks = batch.with_carried("marks", _listed_on_arrival(batch, arrivals, dump()))
@@ -120,8 +137,8 @@ def indicator_stream(store: Store, feed: DataFrame, settings: Settings = DEFAULT
         else:
             return
         final = batch.with_carried("history", open_ticks.where(is_final))
-        history = latest_per_key(final.select(*HISTORY_COLUMNS), ["instrument_token"], ["ts"], settings.history_ticks - 1)
-        batch.carry("history", history)
+        history = latest_per_key(final, ["instrument_token"], ["ts"], settings.history_ticks - 1)
+        batch.carry("history", history.select(*HISTORY_COLUMNS))
         batch.carry("waiting", open_ticks.where(~is_final))
         rows = with_indicators(final, settings, slicing).where(F.col("received_at").isNotNull())
         batch.append(indicator_table(store), rows, "rows_written")

@@ -15,7 +15,7 @@ _LEAST_FILE_ROWS, _MOST_FILE_ROWS = 16_000, 1_000_000
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Files that land in the order of their rows. ``files_per_batch`` limits a batch, so a backlog waits and is not shed."""
+    """Files that land in the order of their rows. Batches are limited in size, so a backlog waits and is not shed."""
 
     folder: Location
     schema: StructType
@@ -30,7 +30,7 @@ class FileFeed:
 
 
 def replay(rows: DataFrame, order: Sequence[str], batches: int = 3) -> FileFeed:
-    """Land recorded ``rows`` in ``order``, to be read in ``batches`` or, if they would overload the cluster, in more."""
+    """Land recorded ``rows`` in ``order``, to be read in ``batches``, or in more if those would be too large."""
     spark = rows.sparkSession
     count, cores = rows.count(), spark.sparkContext.defaultParallelism
     files_per_batch = max(1, min(count // batches // _LEAST_FILE_ROWS, cores))

@@ -25,6 +25,12 @@ def label_table(store: Store) -> Table:
     return Table(store.root / "labels", LABEL)
 
 
+def _advance(batch: MicroBatch, mark: str, micros: int | None = None) -> int:
+    """Move a noted point in time on to ``micros``, but never back, and return where it stands."""
+    batch.notes[mark] = max(batch.notes.get(mark, _NOT_STARTED), _NOT_STARTED if micros is None else micros)
+    return batch.notes[mark]
+
+
 def label_stream(store: Store, features: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS) -> Stream:
     """Append labels to ``label_table`` from two streams that are each in order of ``ts``, but need not keep pace.
 
@@ -33,27 +39,24 @@ def label_stream(store: Store, features: DataFrame, ticks: DataFrame, settings:
     """
     horizon, slack = settings.horizon_seconds * SECOND, settings.horizon_slack_seconds * SECOND
     is_tick, micros = F.col("is_tick"), F.unix_micros("ts")
-    feature_side = features.select(*FEATURE_COLUMNS, F.lit(False).alias("is_tick"))
-    tick_side = ticks.select(*TICK_COLUMNS, F.lit(True).alias("is_tick"))
+    newest = [F.max(F.when(side, micros)) for side in (~is_tick, is_tick)]
 
     def step(batch: MicroBatch) -> None:
         rows = batch.cached(batch.with_carried("waiting", batch.rows))
-        count, *newest = rows.agg(F.count("*"), *(F.max(F.when(side, micros)) for side in (~is_tick, is_tick))).collect()[0]
-        before = batch.notes.get("reached", [_NOT_STARTED, _NOT_STARTED])
-        batch.notes["reached"] = [old if new is None else max(old, new) for old, new in zip(before, newest)]
-        features_reached, ticks_reached = batch.notes["reached"]
+        count, newest_feature, newest_tick = rows.agg(F.count("*"), *newest).first()
+        features_reached = _advance(batch, "features_reached", newest_feature)
+        ticks_reached = _advance(batch, "ticks_reached", newest_tick)
 
         # A row is decided once no copy of it and no tick within its slack can still come. A tick is of no more use
         # once it lies before the horizon of every undecided row.
-        undecided_from = min(features_reached, ticks_reached - horizon - slack)
-        labelled_before = batch.notes.get("undecided_from", _NOT_STARTED)
-        undecided_from = max(features_reached + 1 if batch.closing else undecided_from, labelled_before)
-        batch.notes["undecided_from"] = undecided_from
-        batch.carry("waiting", rows.where(micros >= F.when(is_tick, undecided_from + horizon).otherwise(undecided_from)))
-
-        decided = rows.where(~is_tick & (micros >= labelled_before) & (micros < undecided_from))
-        decided = decided.select(*FEATURE_COLUMNS).dropDuplicates(list(FEATURE_KEY))
+        frontier = features_reached + 1 if batch.closing else min(features_reached, ticks_reached - horizon - slack)
+        start, end = _advance(batch, "decided_before"), _advance(batch, "decided_before", frontier)
+        batch.carry("waiting", rows.where(micros >= F.when(is_tick, end + horizon).otherwise(end)))
+
+        decided = rows.where(~is_tick & (micros >= start) & (micros < end)).select(*FEATURE_COLUMNS).distinct()
         slicing = Slicing.fit(rows, row_count=count)
         batch.append(label_table(store), labelled(decided, rows.where(is_tick), settings, slicing), "labels_written")
 
+    feature_side = features.select(*FEATURE_COLUMNS, F.lit(False).alias("is_tick"))
+    tick_side = ticks.select(*TICK_COLUMNS, F.lit(True).alias("is_tick"))
     return Stream(feature_side.unionByName(tick_side, allowMissingColumns=True), store.checkpoint("labels"), step)

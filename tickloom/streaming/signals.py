@@ -86,7 +86,8 @@ def cooldown_stream(store: Store, scores: DataFrame, settings: Settings = DEFAUL
             rows = batch.with_carried("last_signals", arrivals.rows)
             token, logged = ["instrument_token"], F.unix_micros(F.coalesce("logged_at", F.lit(arrivals.first)))
             rows = with_running(rows, token, logged, ["score_id"], arrivals.slicing, maxima={"newest": F.col("ts")})
-            rows = with_cooldown(rows.where("ts = newest"), token, LOG_ORDER, settings.cooldown_seconds, arrivals.slicing)
+            in_order = rows.where("ts = newest")
+            rows = with_cooldown(in_order, token, LOG_ORDER, settings.cooldown_seconds, arrivals.slicing)
             signals = rows.where(F.col("passed") & F.col("score_id").isNotNull())
             _carry_last_signals(batch, batch.append(trial_signal_table(store), signals, "signals_emitted"))
 

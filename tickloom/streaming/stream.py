@@ -132,12 +132,13 @@ class MicroBatch:
         self.count("rows_accepted", count)
         self.count("rows_seen_before", distinct - count)
         if distinct - count > 1:
-            log.warning("Skipped %d rows that are not past the last one seen; is the source in order?", distinct - count)
+            log.warning("Skipped %d rows that came before; is the source in order?", distinct - count)
         if not count:
             return None
         self.notes["last_seen"] = list(last)
         slicing = Slicing.fit(rows, time, row_count=distinct)
-        return Arrivals(rows if count == distinct else rows.where(is_new), to_datetime(first.micros), to_datetime(last.micros), slicing)
+        new_rows = rows if count == distinct else rows.where(is_new)
+        return Arrivals(new_rows, to_datetime(first.micros), to_datetime(last.micros), slicing)
 
     def _new_folder(self, purpose: str) -> OwnFolder:
         folder = self._work.new_folder(purpose)

@@ -22,7 +22,13 @@ from tickloom.streaming.stream import MicroBatch, Stream
 log = logging.getLogger(__name__)
 
 QUOTE = record(
-    instrument_token=LONG, ts=TIMESTAMP, tick_id=LONG, last_price=DOUBLE, volume=LONG, bid1_price=DOUBLE, ask1_price=DOUBLE
+    instrument_token=LONG,
+    ts=TIMESTAMP,
+    tick_id=LONG,
+    last_price=DOUBLE,
+    volume=LONG,
+    bid1_price=DOUBLE,
+    ask1_price=DOUBLE,
 )
 INTERVAL = record(window_start=TIMESTAMP, ticks=LONG, last_received_at=TIMESTAMP)
 
@@ -43,8 +49,10 @@ def upsert_ticks(batch: MicroBatch, feed: DataFrame, store: Store, dump: DataFra
     batch.count("ticks_written", store.live_ticks.upsert(rows, TICK_KEY, ARRIVAL_ORDER, regroup=False))
 
 
-def ingest_stream(store: Store, feed: DataFrame, dump: Callable[[], DataFrame], settings: Settings = DEFAULTS) -> Stream:
-    """Upsert a streaming ``feed`` into the tick table. ``dump`` is asked on every batch, so new days' lists are seen."""
+def ingest_stream(
+    store: Store, feed: DataFrame, dump: Callable[[], DataFrame], settings: Settings = DEFAULTS
+) -> Stream:
+    """Upsert a streaming ``feed`` into the tick table. ``dump`` is asked on every batch, so new lists are seen."""
 
     def step(batch: MicroBatch) -> None:
         upsert_ticks(batch, batch.cached(batch.rows), store, dump(), settings)
