@@ -25,7 +25,7 @@ from tickloom.functions.numbers import whole_quotient
 from tickloom.models.arrays import Scaler, to_matrix
 from tickloom.models.growing import Block, feature_gains, leaf_sums, leaf_values
 from tickloom.models.trees import NODE, margin, reached_leaves, saved_form
-from tickloom.operators.slicing import task_rows
+from tickloom.operators.slicing import cores, task_rows
 from tickloom.plans.preparation import scaler_vectors, up_weight
 from tickloom.schemas import FEATURES, INT, STRING, TREE_MODEL, record
 from tickloom.settings import Settings
@@ -117,7 +117,7 @@ def fit_trees(examples: DataFrame, census: DataFrame, settings: Settings) -> Dat
 
 def _boost(examples: DataFrame, fits: dict[str, _Fit], settings: Settings) -> None:
     progress = {scope: fit.progress for scope, fit in fits.items()}
-    tasks = min(sum(model.blocks for model in progress.values()), examples.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(sum(model.blocks for model in progress.values()), cores(examples.sparkSession))
     blocks = cached = _deal_blocks(examples, fits, tasks, settings.seed).persist()
     try:
         for grown in range(0, settings.trees + settings.trees_per_pass, settings.trees_per_pass):

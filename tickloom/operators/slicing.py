@@ -2,29 +2,41 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import HOUR, MINUTE, SECOND, floor_to
 
 TASK_ROWS_OPTION = "spark.tickloom.taskRows"
+SHUFFLE_PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
 
 _TASK_ROWS = 200_000
-_LARGEST_SEGMENT = 25
+_ROWS_WORTH_A_TASK = 4_000
 _WIDTHS = [SECOND, 5 * SECOND, 20 * SECOND, MINUTE, 2 * MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR]
+
+# Bounds the windows that run over the slices of a key.
 _MOST_SLICES = 2_000_000
-_ROWS_WORTH_A_TASK = 4_000
 
 
 def task_rows(spark: SparkSession) -> int:
-    """How many rows one task sorts with ease. Segments hold between an eighth of that and 25 times as many."""
+    """How many rows one task sorts with ease."""
     return int(spark.conf.get(TASK_ROWS_OPTION, str(_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_OPTION))
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand is not judged by its present size."""
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) if is_elastic else 1)
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer files than the cluster has cores, ahead of work that costs more than a shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
 
 @dataclass(frozen=True)
@@ -46,15 +58,16 @@ class Slicing:
         """Measure ``rows`` and choose slices so short that even the busiest stays within a segment.
 
         No key can outgrow its table, so a table that fits one task is not sliced and saves the extra passes.
+        Otherwise there are about four segments per core, of between an eighth of ``task_rows`` and 25 times as many.
         """
         spark = rows.sparkSession
-        limit, cores = task_rows(spark), spark.sparkContext.defaultParallelism
+        easy, parallelism = task_rows(spark), cores(spark)
         row_count = rows.count() if row_count is None else row_count
-        if row_count <= limit:
-            return cls(None, limit, min(cores, 2 + row_count // _ROWS_WORTH_A_TASK))
+        if row_count <= easy:
+            return cls(None, easy, min(parallelism, 2 + row_count // _ROWS_WORTH_A_TASK))
 
-        segment_rows = min(max(row_count // (4 * cores), limit // 8, 1), limit * _LARGEST_SEGMENT)
-        tasks = max(3 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        segment_rows = min(max(row_count // (4 * parallelism), easy // 8, 1), 25 * easy)
+        tasks = max(3 * parallelism, shuffle_partitions(spark))
         return cls(_widest_slice(rows, F.unix_micros(time), segment_rows), segment_rows, tasks)
 
     @classmethod
@@ -67,7 +80,7 @@ class Slicing:
         return self.width is not None
 
     def slice_of(self, micros: Column) -> Column:
-        """The start of the slice that holds an instant."""
+        """The start of the slice that holds an instant. Operators that always slice use minutes by default."""
         return floor_to(micros, self.width or MINUTE)
 
     def spread(self, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,19 +88,29 @@ class Slicing:
         return rows.repartition(self.tasks, *keys) if self.tasks else rows.repartition(*keys)
 
 
+# Safe for input of unknown size, and the default of every operator.
+BY_MINUTE = Slicing()
+
+
 def _widest_slice(rows: DataFrame, micros: Column, most_rows: int) -> int:
     """The greatest width at which no slice has more than ``most_rows``; below a second, an estimate of it."""
-    per_second = rows.groupBy(floor_to(micros, SECOND).alias("second")).count()
+    tried = _try_widths(rows.select(micros.alias("instant"), F.lit(1).alias("count")))
+    if tried[0].largest > most_rows:
+        # No width divides a crowd at one instant, such as the copies of one row, so it must not narrow all slices.
+        divisible = F.when(F.count("*") <= most_rows, F.count("*")).otherwise(1)
+        tried = _try_widths(rows.groupBy(micros.alias("instant")).agg(divisible.alias("count")))
+    seconds = tried[0]
+    part_of_second = max(SECOND * most_rows // seconds.largest, SECOND * seconds.slices // _MOST_SLICES, 1)
+    return max((trial.width for trial in tried if trial.largest <= most_rows), default=part_of_second)
+
+
+def _try_widths(counts: DataFrame) -> list[Row]:
+    """For each width, narrowest first: the number of ``slices`` that have rows, and the size of the ``largest``."""
+    per_second = counts.groupBy(floor_to(F.col("instant"), SECOND).alias("second")).agg(F.sum("count").alias("count"))
     per_slice = (
         per_second.withColumn("width", F.explode(F.lit(_WIDTHS)))
         .groupBy("width", floor_to(F.col("second"), F.col("width")))
-        .agg(F.sum("count").alias("size"))
+        .agg(F.sum("count").alias("count"))
     )
-    tried = sorted(per_slice.groupBy("width").agg(F.max("size"), F.count("*")).collect())
-    _, busiest_second, seconds = tried[0]
-    part_of_second = max(SECOND * most_rows // busiest_second, SECOND * seconds // _MOST_SLICES, 1)
-    return max((width for width, largest, _ in tried if largest <= most_rows), default=part_of_second)
-
-
-# Safe for input of unknown size, and the default of every operator.
-BY_MINUTE = Slicing()
+    per_width = per_slice.groupBy("width").agg(F.count("*").alias("slices"), F.max("count").alias("largest"))
+    return sorted(per_width.collect())

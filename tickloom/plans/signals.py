@@ -13,7 +13,7 @@ from tickloom.models.trees import TreeModel
 from tickloom.operators.cooldown import with_cooldown
 from tickloom.operators.latest import without_copies
 from tickloom.operators.slicing import BY_MINUTE, Slicing
-from tickloom.plans.features import FEATURE_KEY
+from tickloom.plans.features import FEATURE_KEY, with_history
 from tickloom.schemas import FEATURES, SIGNAL
 from tickloom.settings import DEFAULTS, Settings
 
@@ -96,9 +96,7 @@ def generate_signals(
     To continue an earlier run, pass each instrument's last vectors as ``earlier_rows``, and the ``ts`` of its last
     signal in ``last_signals``.
     """
-    steps = rows.where(has_token()).withColumn("is_new", F.lit(True))
-    if earlier_rows is not None:
-        steps = steps.unionByName(earlier_rows, allowMissingColumns=True)
+    steps = with_history(rows.where(has_token()).withColumn("is_new", F.lit(True)), earlier_rows, instruments=rows)
     scored = score_ensemble(steps, trees, networks, order, F.col("is_new"), settings, slicing)
 
     proposed = candidates(scored.withColumn("sequence_version", networks.version()), settings)

@@ -9,7 +9,7 @@ from tickloom.functions.instruments import is_option
 from tickloom.functions.time import SECOND, shifted
 from tickloom.operators.latest import latest_per_key
 from tickloom.operators.slicing import Slicing
-from tickloom.plans.features import closing_context, feature_rows
+from tickloom.plans.features import closing_context, feature_rows, with_history
 from tickloom.plans.indicators import HISTORY_COLUMNS, with_indicators
 from tickloom.plans.instruments import with_listing
 from tickloom.plans.market import market_marks, with_market_state
@@ -136,11 +136,11 @@ def indicator_stream(store: Store, feed: DataFrame, settings: Settings = DEFAULT
             is_final, slicing = shifted("ts", allowance) < arrivals.last, arrivals.slicing
         else:
             return
-        final = batch.with_carried("history", open_ticks.where(is_final))
-        history = latest_per_key(final, ["instrument_token"], ["ts"], settings.history_ticks - 1)
-        batch.carry("history", history.select(*HISTORY_COLUMNS))
+        final = open_ticks.where(is_final)
+        history = batch.with_carried("history", final.select(*HISTORY_COLUMNS))
+        batch.carry("history", latest_per_key(history, ["instrument_token"], ["ts"], settings.history_ticks - 1))
         batch.carry("waiting", open_ticks.where(~is_final))
-        rows = with_indicators(final, settings, slicing).where(F.col("received_at").isNotNull())
-        batch.append(indicator_table(store), rows, "rows_written")
+        rows = with_indicators(with_history(final, batch.carried("history"), instruments=final), settings, slicing)
+        batch.append(indicator_table(store), rows.where(F.col("received_at").isNotNull()), "rows_written")
 
     return Stream(compact_ticks(feed).drop("trading_symbol"), store.checkpoint("indicators"), step)

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.operators.slicing import cores
 from tickloom.sources.files import SHORT_LIVED, Location, scratch_folder
 
 _LEAST_FILE_ROWS, _MOST_FILE_ROWS = 16_000, 1_000_000
@@ -32,12 +34,15 @@ class FileFeed:
 def replay(rows: DataFrame, order: Sequence[str], batches: int = 3) -> FileFeed:
     """Land recorded ``rows`` in ``order``, to be read in ``batches``, or in more if those would be too large."""
     spark = rows.sparkSession
-    count, cores = rows.count(), spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(count // batches // _LEAST_FILE_ROWS, cores))
+    count = rows.count()
+    files_per_batch = max(1, min(count // batches // _LEAST_FILE_ROWS, cores(spark)))
     file_count = max(batches * files_per_batch, math.ceil(count / _MOST_FILE_ROWS))
     folder = scratch_folder(spark, "feed")
-    writer = rows.repartitionByRange(file_count, *order).write.options(maxRecordsPerFile=0, **SHORT_LIVED)
-    writer.mode("append").parquet(folder.path)
+
+    # A serial number lets a file end among rows that tie, so that a heap of copies is divided like any other rows.
+    numbered = rows.withColumn("_serial", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange(file_count, *order, "_serial").drop("_serial")
+    ordered.write.options(maxRecordsPerFile=0, **SHORT_LIVED).mode("append").parquet(folder.path)
 
     # The files were written in parallel, but a file stream takes them in order of modification.
     files = sorted(folder.glob("part-*"), key=lambda file: int(file.name.split("-")[1]))

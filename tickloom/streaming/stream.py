@@ -13,21 +13,21 @@ import copy
 import logging
 import threading
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.functions.time import to_datetime
 from tickloom.operators.latest import without_copies
-from tickloom.operators.slicing import Slicing
+from tickloom.operators.slicing import SHUFFLE_PARTITIONS_OPTION, Slicing, cores, shuffle_partitions
 from tickloom.sources.files import SHORT_LIVED, Location, OwnFolder, scratch_scope
 from tickloom.sources.inputs import no_rows
 from tickloom.sources.tables import Table
@@ -154,6 +154,17 @@ class MicroBatch:
         return _Commit(self._previous.number + 1, batch_id, self._state, self._outputs, self.notes, dict(counts))
 
 
+@contextmanager
+def _one_wave_of_tasks(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the options it is started with. Spark cannot merge the small partitions of state and caches."""
+    configured = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS_OPTION, min(configured, cores(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_OPTION, configured)
+
+
 class Stream:
     """A streaming job that is ready to run. Runs that share a ``checkpoint`` continue each other."""
 
@@ -177,7 +188,8 @@ class Stream:
         self._recover()
         writer = self._rows.writeStream.outputMode(self._output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", (self._checkpoint / "query").path).start()
+        with _one_wave_of_tasks(self._rows.sparkSession):
+            return writer.option("checkpointLocation", (self._checkpoint / "query").path).start()
 
     def run_until(self, stop: threading.Event) -> Counter:
         """Run until ``stop`` is set. The batch then in progress is finished first, so all accepted rows are written."""
