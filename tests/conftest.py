@@ -6,26 +6,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.market import UntidyMarket, write_tables
-from tickloom.operators.slicing import TASK_ROWS_OPTION
-from tickloom.session import build_session
-from tickloom.sources.inputs import Inputs
-from tickloom.sources.store import Store
+from tickloom.__main__ import SESSION_OPTIONS
+from tickloom.operators.timelines import TASK_ROWS_OPTION
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "tickloom-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # Local midnight falls inside the trading session here, which exposes any use of the session's zone.
-            "spark.sql.session.timeZone": "America/Denver",
-        },
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("tickloom-tests")
+        .config(map=SESSION_OPTIONS)
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        # Local midnight falls inside the trading session here, which exposes any use of the session's zone.
+        .config("spark.sql.session.timeZone", "America/Denver")
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -38,19 +36,20 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def market() -> dict[str, list[dict]]:
+def tables() -> dict[str, list[dict]]:
+    """The rows of the untidy market."""
     return UntidyMarket(seed=7).tables()
 
 
 @pytest.fixture(scope="session")
-def inputs(spark: SparkSession, market: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> Inputs:
-    """The untidy market as input tables."""
-    return Inputs(spark, write_tables(tmp_path_factory.mktemp("market"), **market))
+def data_dir(tables: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The untidy market as a folder of input tables."""
+    return write_tables(tmp_path_factory.mktemp("market"), **tables)
 
 
 @pytest.fixture
-def store(spark: SparkSession, tmp_path: Path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+def store(tmp_path: Path) -> str:
+    return str(tmp_path / "store")
 
 
 def _with_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -71,5 +70,8 @@ def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make every table that is measured count as too large to broadcast."""
+    for module in ("operators.timelines", "sources.instruments", "plans.training"):
+        monkeypatch.setattr(f"tickloom.{module}.MAX_BROADCAST_ROWS", 0)
     yield from _with_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")

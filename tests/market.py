@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,11 @@ def at(seconds: float) -> datetime:
     return OPEN + timedelta(seconds=seconds)
 
 
+def frame_of(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """Columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def write_rows(path: Path, rows: list[dict], schema: StructType) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
 

@@ -1,42 +1,54 @@
 """The command line, used as an operator would over a few days."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tickloom.cli import main
-from tickloom.queries import store_sql, ticks_sql, universe_sql
-
-
-def test_from_an_empty_store_to_signals(store, inputs, capsys):
-    places = ["--inputs", inputs.folder, "--store", store.root.path]
-    main(["bootstrap", *places])
-    main(["refresh-universe", *places, "--day", "2025-03-13", "--set", "strikes_each_side=0", "--set", "expiries=1"])
-    main(["merge-feed", *places])
-    main(["backfill", *places])
-    main(["train", "sequence", "--store", store.root.path])
-    main(["signals", *places])
-
-    assert [day.isoformat() for day in store.instruments.days()] == ["2025-03-13"]
-    assert store.instruments.read().where("name = 'ACE'").select("expiry", "strike").distinct().count() == 1
-    assert_same_rows(store.ticks.read(), run_sql(store_sql.MERGED_TICK_TABLE, inputs.folder))
-    assert_same_rows(store.features.read(), run_sql(store_sql.BACKFILLED_FEATURES, inputs.folder))
-    assert "trained" in capsys.readouterr().out
-    assert not store.signals.read().isEmpty()
-
-
-def test_retraining_takes_its_symbols_from_the_days_universe(store, inputs, capsys):
-    main(["retrain", "--store", store.root.path, "--universe-of", inputs.folder, "--now", "2025-03-13T01:00"])
-    choices = run_sql(universe_sql.DEFAULT_TRAINING_SYMBOLS, inputs.folder).to_pylist()
+from tickloom.__main__ import main
+from tickloom.plans.duckdb_sql import BACKFILLED_FEATURES
+from tickloom.schemas import TICK
+from tickloom.sources.duckdb_sql import DEFAULT_TRAINING_SYMBOLS, MERGED_TICK_TABLE, TICK_VERSIONS
+
+
+def test_from_an_empty_store_to_signals(spark, data_dir, store):
+    places = ["--data-dir", data_dir, "--store-dir", store]
+    own_features, own_ticks = ["--features-path", f"{store}/features"], ["--ticks-path", f"{store}/ticks"]
+    main(["store_bootstrap", *places])
+    main(["universe_refresh", *places, "--day", "2025-03-13", "--set", "strikes_each_side=0", "--set", "expiries=1"])
+    main(["tick_store_upsert", *places])
+    main(["feature_backfill", *places])
+    main(["sequence_model_train", *places, *own_features, *own_ticks])
+    main(["signal_generation", *places, *own_features])
+
+    instruments = spark.read.parquet(f"{store}/instruments")
+    assert [row.day.isoformat() for row in instruments.select("day").distinct().collect()] == ["2025-03-13"]
+    assert instruments.where(F.col("name") == "ACE").select("expiry", "strike").distinct().count() == 1
+    assert_same_rows(spark.read.parquet(f"{store}/ticks").select(TICK.names), run_sql(MERGED_TICK_TABLE, data_dir))
+    assert_same_rows(spark.read.parquet(f"{store}/features").drop("day"), run_sql(BACKFILLED_FEATURES, data_dir))
+    assert [run.status for run in spark.read.parquet(f"{store}/training_runs").collect()] == ["trained"]
+    assert not spark.read.parquet(f"{store}/signals").isEmpty()
+
+
+@pytest.mark.usefixtures("spark")
+def test_retraining_takes_its_symbols_from_the_days_universe(data_dir, capsys):
+    main(["retrain_all_symbols", "--data-dir", data_dir, "--from-universe", "--now", "2025-03-13T01:00"])
+    choices = run_sql(DEFAULT_TRAINING_SYMBOLS, data_dir).to_pylist()
     chosen = {row["trading_symbol"] for row in choices if row["dump_date"].day == 13}
     assert {line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "failed" in line} == chosen
 
 
-def test_a_query_is_written_where_asked(spark, inputs, tmp_path):
-    main(["query", "tick_dedup", "--inputs", inputs.folder, "--output", str(tmp_path / "result")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(ticks_sql.TICK_VERSIONS, inputs.folder))
+def test_a_result_is_written_where_asked(spark, data_dir, tmp_path):
+    main(["tick_dedup", "--data-dir", data_dir, "--output", str(tmp_path / "result")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(TICK_VERSIONS, data_dir))
 
 
 def test_an_unknown_setting_is_refused_before_any_work(capsys):
     with pytest.raises(SystemExit):
-        main(["label", "--store", "nowhere", "--set", "horizon=5"])
+        main(["training_set_build", "--data-dir", "nowhere", "--set", "horizon=5"])
     assert "Unknown settings: horizon" in capsys.readouterr().err
+
+
+def test_help_lists_the_jobs(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "volatility_surface" in capsys.readouterr().out

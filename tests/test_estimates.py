@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of
-from tickloom.queries import monitoring
+from tickloom.plans import monitoring
 from tickloom.schemas import FEATURES
 
 
 @pytest.fixture(params=["untidy", "recorded"])
-def folder(request, inputs, data_root) -> str:
-    return inputs.folder if request.param == "untidy" else str(data_root / "sf0.01")
+def folder(request, data_dir, data_root) -> str:
+    return data_dir if request.param == "untidy" else str(data_root / "sf0.01")
 
 
 def table(folder: str, name: str) -> list[dict]:

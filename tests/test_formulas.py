@@ -9,25 +9,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.market import at
-from tickloom.functions.instruments import nearest_rung
-from tickloom.functions.pricing import implied_volatility, normal_cdf
-from tickloom.operators.slicing import Slicing
-from tickloom.plans.indicators import with_indicators
-from tickloom.plans.ticks import compact_ticks
-from tickloom.schemas import FEED_MESSAGE, FEED_TICK
+from tests.market import at, frame_of, write_tables
+from tickloom.plans import features
+from tickloom.plans.options import normal_cdf, with_implied_volatility
+from tickloom.schemas import FEED_TICK
 from tickloom.settings import DEFAULTS, Settings
-from tickloom.sources.inputs import small_frame
-from tickloom.sources.messages import message_ticks, validate_messages, with_parsed_ticks
+from tickloom.sources.instruments import nearest_rung
+from tickloom.sources.ticks import epoch_normalise, message_validation, settled_ticks
 
 
 def feed_of(spark, *ticks):
     numbered = [{"tick_id": n, "instrument_token": 1, "received_at": at(n)} | tick for n, tick in enumerate(ticks)]
-    return small_frame(spark, numbered, FEED_TICK)
+    return frame_of(spark, numbered, FEED_TICK)
 
 
 def indicators_of(spark, ticks, settings=DEFAULTS):
-    return rows_of(with_indicators(compact_ticks(feed_of(spark, *ticks)), settings, Slicing(None)), "tick_id")
+    rows = settled_ticks(feed_of(spark, *ticks)).withColumns({"segment": F.lit(0), "micros": F.unix_micros("ts")})
+    for add_indicator in (
+        features.with_recent_activity,
+        features.with_price_changes,
+        features.with_vwap,
+        features.with_oi_change_rate,
+        features.with_rsi,
+        features.with_bollinger_bands,
+    ):
+        rows = add_indicator(rows, settings)
+    return rows_of(rows, "tick_id")
 
 
 def test_book_features(spark):
@@ -38,7 +45,7 @@ def test_book_features(spark):
     full = {"last_price": 10.25, "buy_quantity": 30, "sell_quantity": 20, "depth": {"buy": bids, "sell": asks}}
     one_sided = {"last_price": 10.25, "buy_quantity": 5, "depth": {"buy": bids, "sell": []}}
     names = "bid_ask_spread", "mid_price", "order_book_imbalance", "depth_imbalance_l3", "buy_sell_ratio"
-    rows = rows_of(compact_ticks(feed_of(spark, full, one_sided, {}), with_book=True), "tick_id")
+    rows = rows_of(feed_of(spark, full, one_sided, {}).withColumns(features.book_columns()), "tick_id")
     assert [[row[name] for name in names] for row in rows] == [[1, 10, 0.5, 0.2, 1.5], [0, 10.25, 1, 1, 1], [0] * 5]
 
 
@@ -79,8 +86,9 @@ def option_value(spot, strike, years, volatility, is_call):
 
 
 def solved(spark, options):
-    frame = spark.createDataFrame(options, "price double, spot double, strike double, years double, is_call boolean")
-    return [row[0] for row in frame.select(implied_volatility(*map(F.col, frame.columns), DEFAULTS)).collect()]
+    schema = "last_price double, spot double, strike double, years_to_expiry double, instrument_type string"
+    ticks = spark.createDataFrame([(*numbers, "CE" if is_call else "PE") for *numbers, is_call in options], schema)
+    return [row.iv_approx for row in with_implied_volatility(ticks, DEFAULTS).collect()]
 
 
 def test_implied_volatility_reprices_every_option_that_has_one(spark):
@@ -114,22 +122,23 @@ def test_nearest_strike_on_ladders_of_every_length(spark):
         assert ladder[rung] == min((abs(strike - price), strike) for strike in ladder)[1]
 
 
-def messages_of(spark, payloads):
+def write_messages(folder, payloads):
     rows = [{"message_id": n, "received_at": at(0), "payload": payload} for n, payload in enumerate(payloads)]
-    return small_frame(spark, rows, FEED_MESSAGE)
+    return write_tables(folder, feed_messages=rows)
 
 
-def test_epochs_are_cut_to_the_microsecond_and_never_rounded_up(spark):
+def test_epochs_are_cut_to_the_microsecond_and_never_rounded_up(spark, tmp_path):
     epochs = ["1741751100.9999999", "1741751100999999999", "1.741751100999999999e18"]
-    ticks = message_ticks(with_parsed_ticks(messages_of(spark, [f'[{{"last_trade_time": {e}}}]' for e in epochs])))
+    ticks = epoch_normalise(spark, write_messages(tmp_path, [f'[{{"last_trade_time": {e}}}]' for e in epochs]))
     assert [row["ts"] for row in rows_of(ticks)] == [datetime(2025, 3, 12, 3, 45, 0, 999_999, UTC)] * 3
 
 
-def test_only_a_whole_json_array_is_readable(spark):
+def test_only_a_whole_json_array_is_readable(spark, tmp_path):
     # These payloads are broken on purpose, for the test.
     payloads = ["[{}] trailing", "[{}]]", "[{}][{}]", "[]}", "[{},]", "[{'oi': 1}]", '[{"change": NaN}]']
     payloads += ["{}", '"[]"', "7"]
-    statuses = [row["status"] for row in rows_of(validate_messages(messages_of(spark, payloads)), "message_id")]
+    findings = message_validation(spark, write_messages(tmp_path, payloads))
+    statuses = [row["status"] for row in rows_of(findings, "message_id")]
     assert dict(zip(payloads, statuses)) == dict.fromkeys(payloads, "unreadable")
 
 

@@ -3,98 +3,82 @@
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tickloom.queries import (
-    evaluation,
-    evaluation_sql,
-    indicators,
-    indicators_sql,
-    monitoring,
-    monitoring_sql,
-    options,
-    options_sql,
-    preparation,
-    preparation_sql,
-    signals,
-    signals_sql,
-    store,
-    store_sql,
-    streams,
-    streams_sql,
-    ticks,
-    ticks_sql,
-    universe,
-    universe_sql,
-)
+from tickloom.plans import duckdb_sql as plans_sql
+from tickloom.plans import evaluation, features, labels, monitoring, options, signals
+from tickloom.sources import duckdb_sql as sources_sql
+from tickloom.sources import instruments, ticks
+from tickloom.streaming import duckdb_sql as streaming_sql
+from tickloom.streaming import live, market
 
 STATED_IN_SQL = {
-    store.store_bootstrap: store_sql.STORE_SUMMARY,
-    store.tick_store_upsert: store_sql.MERGED_TICK_TABLE,
-    store.message_file_ingest: store_sql.MESSAGE_TICK_TABLE,
-    store.message_quarantine: store_sql.UNREADABLE_MESSAGES,
-    store.feature_backfill: store_sql.BACKFILLED_FEATURES,
-    store.feature_daily_increment: store_sql.FEATURES_FROM_LAST_DAYS_FIRST_TICK,
-    store.feature_history_scan: store_sql.RECENT_FEATURES,
-    store.tick_history_scan: store_sql.RECENT_TICKS_OF_BUSIEST_SYMBOL,
-    ticks.tick_flatten: ticks_sql.FLAT_TICKS,
-    ticks.tick_dedup: ticks_sql.TICK_VERSIONS,
-    ticks.tick_enrich: ticks_sql.ENRICHED_TICKS,
-    ticks.epoch_normalise: ticks_sql.MESSAGE_EVENT_TIMES,
-    ticks.message_validation: ticks_sql.MESSAGE_VALIDATION,
-    ticks.tick_buffer_snapshot: ticks_sql.HISTORY_BUFFERS,
-    indicators.book_features: indicators_sql.BOOK_FEATURES,
-    indicators.price_changes: indicators_sql.PRICE_CHANGES,
-    indicators.vwap_deviation: indicators_sql.VWAP_DEVIATION,
-    indicators.volume_rate_range_30s: indicators_sql.RECENT_ACTIVITY,
-    indicators.rsi_14: indicators_sql.RELATIVE_STRENGTH,
-    indicators.bollinger_20: indicators_sql.BOLLINGER_BANDS,
-    indicators.oi_change_rate: indicators_sql.OI_CHANGE_RATE,
-    options.latest_open_interest: options_sql.LATEST_OPEN_INTEREST,
-    options.put_call_ratio: options_sql.PUT_CALL_RATIO,
-    options.spot_asof: options_sql.OPTION_SPOTS,
-    options.option_moneyness: options_sql.MONEYNESS,
-    options.black_scholes_value: options_sql.MODEL_VALUES,
-    options.implied_volatility: options_sql.IMPLIED_VOLATILITY,
-    options.volatility_surface: options_sql.VOLATILITY_SURFACE,
-    options.option_chain_close: options_sql.CLOSING_CHAIN,
-    universe.universe_refresh: universe_sql.OPTION_UNIVERSE,
-    universe.instrument_master_load: universe_sql.TYPED_MASTER,
-    universe.upcoming_expiries: universe_sql.UPCOMING_EXPIRIES,
-    universe.atm_pair: universe_sql.ATM_PAIRS,
-    universe.atm_strike_changes: universe_sql.ATM_STRIKE_CHANGES,
-    universe.subscription_set: universe_sql.SUBSCRIPTION_SET,
-    universe.subscription_changes: universe_sql.SUBSCRIPTION_CHANGES,
-    universe.universe_counts: universe_sql.UNIVERSE_COUNTS,
-    universe.retrain_symbol_choice: universe_sql.DEFAULT_TRAINING_SYMBOLS,
-    preparation.training_set_build: preparation_sql.TRAINING_SET,
-    preparation.label_balance: preparation_sql.LABEL_BALANCE,
-    preparation.label_horizon_sweep: preparation_sql.HORIZON_SWEEP,
-    preparation.training_row_validation: preparation_sql.ROW_VALIDATION,
-    preparation.chronological_split: preparation_sql.CHRONOLOGICAL_SPLIT,
-    preparation.class_weight: preparation_sql.CLASS_WEIGHTS,
-    preparation.scaler_statistics: preparation_sql.SCALER_STATISTICS,
-    preparation.training_matrix: preparation_sql.TRAINING_MATRIX,
-    preparation.training_sequences: preparation_sql.TRAINING_SEQUENCES,
-    preparation.scoring_sequences: preparation_sql.SCORING_SEQUENCES,
-    signals.tree_score: signals_sql.TREE_SCORES,
-    signals.ensemble_decision: signals_sql.ENSEMBLE_DECISIONS,
-    signals.signal_cooldown: signals_sql.COOLED_SIGNALS,
-    evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
-    evaluation.roc_auc: evaluation_sql.AUC_BY_VERSION,
-    evaluation.hourly_roc_auc: evaluation_sql.AUC_BY_HOUR,
-    evaluation.confidence_threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
-    evaluation.signal_outcomes: evaluation_sql.SIGNAL_OUTCOMES,
-    monitoring.stage_counters: monitoring_sql.STAGE_COUNTERS,
-    monitoring.late_tick_report: monitoring_sql.LATE_TICK_REPORT,
-    monitoring.feed_outages: monitoring_sql.FEED_OUTAGES,
-    streams.tick_ingest_stream: store_sql.FEED_TICK_TABLE,
-    streams.feature_stream: streams_sql.LIVE_FEATURES,
-    streams.latest_quote_stream: streams_sql.LATEST_QUOTES,
-    streams.put_call_ratio_stream: streams_sql.LIVE_PUT_CALL_RATIO,
-    streams.spot_asof_stream: streams_sql.LIVE_OPTION_SPOTS,
-    streams.late_tick_indicator_stream: streams_sql.PUNCTUAL_INDICATORS,
-    streams.signal_cooldown_stream: streams_sql.SIGNALS_IN_LOG_ORDER,
-    streams.ingest_stats_stream: streams_sql.INGEST_RATES,
-    streams.forward_label_stream: streams_sql.FORWARD_LABELS,
+    ticks.store_bootstrap: sources_sql.STORE_SUMMARY,
+    ticks.tick_store_upsert: sources_sql.MERGED_TICK_TABLE,
+    ticks.message_file_ingest: sources_sql.MESSAGE_TICK_TABLE,
+    ticks.message_quarantine: sources_sql.UNREADABLE_MESSAGES,
+    features.feature_backfill: plans_sql.BACKFILLED_FEATURES,
+    features.feature_daily_increment: plans_sql.FEATURES_FROM_LAST_DAYS_FIRST_TICK,
+    ticks.feature_history_scan: sources_sql.RECENT_FEATURES,
+    ticks.tick_history_scan: sources_sql.RECENT_TICKS_OF_BUSIEST_SYMBOL,
+    ticks.tick_flatten: sources_sql.FLAT_TICKS,
+    ticks.tick_dedup: sources_sql.TICK_VERSIONS,
+    ticks.tick_enrich: sources_sql.ENRICHED_TICKS,
+    ticks.epoch_normalise: sources_sql.MESSAGE_EVENT_TIMES,
+    ticks.message_validation: sources_sql.MESSAGE_VALIDATION,
+    ticks.tick_buffer_snapshot: sources_sql.HISTORY_BUFFERS,
+    features.book_features: plans_sql.BOOK_FEATURES,
+    features.price_changes: plans_sql.PRICE_CHANGES,
+    features.vwap_deviation: plans_sql.VWAP_DEVIATION,
+    features.volume_rate_range_30s: plans_sql.RECENT_ACTIVITY,
+    features.rsi_14: plans_sql.RELATIVE_STRENGTH,
+    features.bollinger_20: plans_sql.BOLLINGER_BANDS,
+    features.oi_change_rate: plans_sql.OI_CHANGE_RATE,
+    options.latest_open_interest: plans_sql.LATEST_OPEN_INTEREST,
+    options.put_call_ratio: plans_sql.PUT_CALL_RATIO,
+    options.spot_asof: plans_sql.OPTION_SPOTS,
+    options.option_moneyness: plans_sql.MONEYNESS,
+    options.black_scholes_value: plans_sql.MODEL_VALUES,
+    options.implied_volatility: plans_sql.IMPLIED_VOLATILITY,
+    options.volatility_surface: plans_sql.VOLATILITY_SURFACE,
+    options.option_chain_close: plans_sql.CLOSING_CHAIN,
+    instruments.universe_refresh: sources_sql.OPTION_UNIVERSE,
+    instruments.instrument_master_load: sources_sql.TYPED_MASTER,
+    instruments.upcoming_expiries: sources_sql.UPCOMING_EXPIRIES,
+    instruments.atm_pair: sources_sql.ATM_PAIRS,
+    options.atm_strike_changes: plans_sql.ATM_STRIKE_CHANGES,
+    instruments.subscription_set: sources_sql.SUBSCRIPTION_SET,
+    instruments.subscription_changes: sources_sql.SUBSCRIPTION_CHANGES,
+    instruments.universe_counts: sources_sql.UNIVERSE_COUNTS,
+    instruments.retrain_symbol_choice: sources_sql.DEFAULT_TRAINING_SYMBOLS,
+    labels.training_set_build: plans_sql.TRAINING_SET,
+    labels.label_balance: plans_sql.LABEL_BALANCE,
+    labels.label_horizon_sweep: plans_sql.HORIZON_SWEEP,
+    labels.training_row_validation: plans_sql.ROW_VALIDATION,
+    labels.chronological_split: plans_sql.CHRONOLOGICAL_SPLIT,
+    labels.class_weight: plans_sql.CLASS_WEIGHTS,
+    labels.scaler_statistics: plans_sql.SCALER_STATISTICS,
+    labels.training_matrix: plans_sql.TRAINING_MATRIX,
+    labels.training_sequences: plans_sql.TRAINING_SEQUENCES,
+    labels.scoring_sequences: plans_sql.SCORING_SEQUENCES,
+    signals.tree_score: plans_sql.TREE_SCORES,
+    signals.ensemble_decision: plans_sql.ENSEMBLE_DECISIONS,
+    signals.signal_cooldown: plans_sql.COOLED_SIGNALS,
+    evaluation.classification_report: plans_sql.CLASSIFICATION_REPORT,
+    evaluation.roc_auc: plans_sql.AUC_BY_VERSION,
+    evaluation.hourly_roc_auc: plans_sql.AUC_BY_HOUR,
+    evaluation.confidence_threshold_sweep: plans_sql.THRESHOLD_SWEEP,
+    evaluation.signal_outcomes: plans_sql.SIGNAL_OUTCOMES,
+    monitoring.stage_counters: plans_sql.STAGE_COUNTERS,
+    monitoring.late_tick_report: plans_sql.LATE_TICK_REPORT,
+    monitoring.feed_outages: plans_sql.FEED_OUTAGES,
+    live.tick_ingest_stream: sources_sql.FEED_TICK_TABLE,
+    live.feature_stream: streaming_sql.LIVE_FEATURES,
+    market.latest_quote_stream: streaming_sql.LATEST_QUOTES,
+    market.put_call_ratio_stream: streaming_sql.LIVE_PUT_CALL_RATIO,
+    market.spot_asof_stream: streaming_sql.LIVE_OPTION_SPOTS,
+    market.late_tick_indicator_stream: streaming_sql.PUNCTUAL_INDICATORS,
+    live.signal_cooldown_stream: streaming_sql.SIGNALS_IN_LOG_ORDER,
+    market.ingest_stats_stream: streaming_sql.INGEST_RATES,
+    market.forward_label_stream: streaming_sql.FORWARD_LABELS,
 }
 
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
@@ -108,7 +92,7 @@ def test_on_recorded_tables(spark, data_root, query):
 
 @each_query
 @pytest.mark.usefixtures("small_tasks")
-def test_on_untidy_market_cut_into_small_tasks(spark, inputs, query):
-    expected = run_sql(STATED_IN_SQL[query], inputs.folder)
+def test_on_untidy_market_cut_into_small_tasks(spark, data_dir, query):
+    expected = run_sql(STATED_IN_SQL[query], data_dir)
     assert expected.num_rows
-    assert_same_rows(query(spark, inputs.folder), expected)
+    assert_same_rows(query(spark, data_dir), expected)

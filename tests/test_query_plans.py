@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tickloom.queries import evaluation, indicators, options, preparation, signals, store, universe
+from tickloom.plans import evaluation, features, labels, options, signals
+from tickloom.sources import ticks
 
 
 @pytest.fixture
-def plan_of(spark, inputs, capsys):
+def plan_of(spark, data_dir, capsys):
     def explained(query) -> str:
-        query(spark, inputs.folder).explain("formatted")
+        query(spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -21,19 +22,19 @@ def operators(plan: str) -> list[str]:
 
 
 def test_one_indicator_reads_and_computes_only_what_it_needs(plan_of):
-    plan = plan_of(indicators.rsi_14)
+    plan = plan_of(features.rsi_14)
     assert not re.search("depth|ohlc|volume|stddev", plan)
     assert operators(plan).count("Exchange") == 2
     assert "Python" not in plan
 
 
 def test_copies_are_dropped_before_the_shuffle(plan_of):
-    steps = operators(plan_of(indicators.book_features))
+    steps = operators(plan_of(features.book_features))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
 def test_a_history_scan_pushes_its_filters_into_the_files(plan_of):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(store.tick_history_scan))
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(ticks.tick_history_scan))
     assert "GreaterThan(ts" in pushed
     assert "EqualTo(trading_symbol" in pushed
 
@@ -46,10 +47,10 @@ def test_python_runs_once_per_row(plan_of, query):
 @pytest.mark.parametrize(
     "query",
     [
-        indicators.volume_rate_range_30s,
+        features.volume_rate_range_30s,
         options.put_call_ratio,
-        universe.atm_strike_changes,
-        preparation.training_sequences,
+        options.atm_strike_changes,
+        labels.training_sequences,
         evaluation.signal_outcomes,
         evaluation.confidence_threshold_sweep,
         evaluation.roc_auc,

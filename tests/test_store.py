@@ -5,135 +5,147 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.market import BUSY, DAYS, SPELLS, at
-from tickloom.jobs.features import backfill_features, update_features
-from tickloom.jobs.store import (
-    bootstrap,
-    describe,
-    ingest_message_files,
-    merge_feed,
-    quarantined_messages,
-    refresh_universe,
+from tests.market import BUSY, DAYS, SPELLS, at, frame_of, write_tables
+from tickloom.functions.columns import utc_date
+from tickloom.plans.features import feature_backfill, feature_daily_increment
+from tickloom.schemas import PAPER_TRADE
+from tickloom.sources import duckdb_sql
+from tickloom.sources.instruments import universe_refresh
+from tickloom.sources.storage import scratch_folder
+from tickloom.sources.ticks import (
+    create_store,
+    feature_history_scan,
+    message_file_ingest,
+    message_quarantine,
+    store_bootstrap,
+    tick_store_upsert,
 )
-from tickloom.queries import store_sql
-from tickloom.schemas import FEED_TICK, PAPER_TRADE
-from tickloom.sources.files import materialise, scratch_scope
-from tickloom.sources.inputs import small_frame
-from tickloom.sources.messages import land_messages
-from tickloom.sources.store import Store, recent_rows
-from tickloom.sources.tables import Table
-
-
-def files_of(table: Table, day: object = "*") -> set[Path]:
-    return set(Path(table.location.path).glob(f"day={day}/**/*.parquet"))
-
-
-def test_bootstrap_is_safe_at_every_start(store, inputs):
-    history = inputs.stored_ticks(), inputs.stored_features(), inputs.stored_signals()
-    bootstrap(store, *history)
-    files = [files_of(table) for table in store.tables()]
-    bootstrap(store, *history)
-    assert [files_of(table) for table in store.tables()] == files
-    assert_same_rows(describe(store), run_sql(store_sql.STORE_SUMMARY, inputs.folder))
-
-
-def test_refreshing_one_day_replaces_that_day_only(store, inputs):
-    dump, quotes = inputs.instrument_dump(), inputs.index_quotes()
-    refresh_universe(store, dump, quotes)
-    first_day = files_of(store.instruments, DAYS[0])
-    refresh_universe(store, dump.where((F.col("dump_date") == DAYS[1]) & (F.col("instrument_token") == BUSY)), quotes)
-    refresh_universe(store, dump.where((F.col("dump_date") == DAYS[2]) & (F.col("instrument_type") == "FUT")), quotes)
-    assert files_of(store.instruments, DAYS[0]) == first_day
-    later = rows_of(store.instruments.read(after=at(0)))
-    assert [(row["ts"].date(), row["instrument_token"]) for row in later] == [(DAYS[1], BUSY)]
-
-
-def test_a_merge_leaves_other_days_alone_and_can_be_repeated(store, inputs):
-    store.ticks.add_missing_partitions(inputs.stored_ticks())
-    first_day = files_of(store.ticks, DAYS[0])
-    last_spell = inputs.feed_ticks().where(F.col("exchange_timestamp") >= SPELLS[2])
-    merge_feed(store, last_spell, inputs.instrument_dump())
-    merged = store.ticks.read().toArrow()
-    merge_feed(store, last_spell, inputs.instrument_dump())
-    assert files_of(store.ticks, DAYS[0]) == first_day
-    assert_same_rows(store.ticks.read(), merged)
-
-
-def test_a_merge_that_dies_while_overwriting_loses_nothing(store, inputs, monkeypatch):
-    def delete_a_day_and_die(table, *_, **__):
-        shutil.rmtree(f"{table.location.path}/day={DAYS[0]}")
-        raise OSError("power cut")
-
-    store.ticks.add_missing_partitions(inputs.stored_ticks())
+
+
+def files_of(table: str, day: object = "*") -> set[Path]:
+    return set(Path(table).glob(f"**/day={day}/**/*.parquet"))
+
+
+def test_bootstrap_is_safe_at_every_start(spark, data_dir, store):
+    store_bootstrap(spark, data_dir, store)
+    files = files_of(store)
+    assert_same_rows(store_bootstrap(spark, data_dir, store), run_sql(duckdb_sql.STORE_SUMMARY, data_dir))
+    assert files_of(store) == files
+
+
+def test_an_interrupted_bootstrap_is_completed_with_its_copies(spark, data_dir, store):
+    store_bootstrap(spark, data_dir, store)
+    for table in ("ticks", "features", "signals"):
+        Path(store, table, "_HISTORY_LOADED").unlink()
+        shutil.rmtree(f"{store}/{table}/day={DAYS[1]}")
+    assert_same_rows(store_bootstrap(spark, data_dir, store), run_sql(duckdb_sql.STORE_SUMMARY, data_dir))
+
+
+def test_refreshing_one_day_replaces_that_day_only(spark, data_dir, tables, store, tmp_path):
+    lines = [
+        line
+        for line in tables["instrument_dump"]
+        if line["instrument_type"] == "FUT" or (line["dump_date"], line["instrument_token"]) == (DAYS[1], BUSY)
+    ]
+    shrunk = write_tables(tmp_path / "shrunk", instrument_dump=lines, index_quotes=tables["index_quotes"])
+    universe_refresh(spark, data_dir, store)
+    first_day = files_of(store, DAYS[0])
+    universe_refresh(spark, shrunk, store, DAYS[1])
+    later = rows_of(universe_refresh(spark, shrunk, store, DAYS[2]).where(F.col("dump_date") > DAYS[0]))
+    assert files_of(store, DAYS[0]) == first_day
+    assert [(row["dump_date"], row["instrument_token"]) for row in later] == [(DAYS[1], BUSY)]
+
+
+def test_a_merge_leaves_other_days_alone_and_can_be_repeated(spark, tables, store, tmp_path):
+    last_spell = [tick for tick in tables["feed_ticks"] if (tick["exchange_timestamp"] or SPELLS[0]) >= SPELLS[2]]
+    data_dir = write_tables(tmp_path / "outage", **tables | {"feed_ticks": last_spell})
+    store_bootstrap(spark, data_dir, store)
+    first_day = files_of(store, DAYS[0])
+    merged = tick_store_upsert(spark, data_dir, store).toArrow()
+    assert_same_rows(tick_store_upsert(spark, data_dir, store), merged)
+    assert files_of(store, DAYS[0]) == first_day
+
+
+def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, data_dir, store, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def delete_a_day_and_die(writer, path):
+        if path == f"{store}/ticks":
+            shutil.rmtree(f"{path}/day={DAYS[0]}")
+            raise OSError("power cut")
+        write(writer, path)
+
+    store_bootstrap(spark, data_dir, store)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Table, "replace_partitions", delete_a_day_and_die)
-        merge_feed(store, inputs.feed_ticks(), inputs.instrument_dump())
-    merge_feed(store, inputs.feed_ticks(), inputs.instrument_dump())
-    assert_same_rows(store.ticks.read(), run_sql(store_sql.MERGED_TICK_TABLE, inputs.folder))
+        patch.setattr(DataFrameWriter, "parquet", delete_a_day_and_die)
+        tick_store_upsert(spark, data_dir, store)
+    assert_same_rows(tick_store_upsert(spark, data_dir, store), run_sql(duckdb_sql.MERGED_TICK_TABLE, data_dir))
 
 
-def test_loading_message_files_twice_changes_nothing(store, inputs, tmp_path):
+def test_loading_message_files_twice_changes_nothing(spark, data_dir, store, tmp_path):
     landing = tmp_path / "landing"
-    land_messages(inputs.feed_messages(), str(landing))
+    messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet")
+    messages.write.json(str(landing), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     # A line cut off in mid-write, made up for the test.
     (landing / "torn.json").write_text('{"message_id": 0, "rece\n')
-    for _ in range(2):
-        ingest_message_files(store, str(landing), inputs.instrument_dump())
-    assert_same_rows(store.ticks.read(), run_sql(store_sql.MESSAGE_TICK_TABLE, inputs.folder))
-    quarantine = quarantined_messages(store)
-    assert_same_rows(quarantine.where("received_at IS NOT NULL"), run_sql(store_sql.UNREADABLE_MESSAGES, inputs.folder))
-    assert [row.payload for row in quarantine.where("received_at IS NULL").collect()] == ['{"message_id": 0, "rece']
+
+    message_file_ingest(spark, data_dir, store, str(landing))
+    ticks = message_file_ingest(spark, data_dir, store, str(landing))
+    assert_same_rows(ticks, run_sql(duckdb_sql.MESSAGE_TICK_TABLE, data_dir))
+    quarantine, is_torn = message_quarantine(spark, data_dir, store, str(landing)), F.col("received_at").isNull()
+    assert_same_rows(quarantine.where(~is_torn), run_sql(duckdb_sql.UNREADABLE_MESSAGES, data_dir))
+    assert [row.payload for row in quarantine.where(is_torn).collect()] == ['{"message_id": 0, "rece']
 
 
-def test_a_lookback_opens_no_earlier_day(store, inputs, market):
-    store.features.add_missing_partitions(inputs.stored_features())
-    for file in files_of(store.features, DAYS[0]):
+def test_a_lookback_opens_no_earlier_day(spark, data_dir, tables, store):
+    feature_history_scan(spark, data_dir, store)
+    for file in files_of(store, DAYS[0]):
         file.write_text("made unreadable for the test")
-    rows = recent_rows(store.features, SPELLS[2] + timedelta(hours=4, minutes=1), timedelta(hours=4), "ACE100PE")
     since = SPELLS[2] + timedelta(minutes=1)
-    expected = [row for row in market["stored_features"] if row["ts"] > since and row["trading_symbol"] == "ACE100PE"]
-    assert len(rows_of(rows)) == len(expected)
-
-
-def test_an_update_needs_no_tick_of_an_earlier_day_and_can_be_repeated(spark, store, inputs):
-    feed, dump, arrived = inputs.feed_ticks(), inputs.instrument_dump(), F.col("received_at")
-    old, new = feed.where(arrived < at(100_000)), feed.where(arrived > SPELLS[2] - timedelta(minutes=1))
-    backfill_features(store, old, dump)
-    old_files = files_of(store.features)
+    rows = feature_history_scan(spark, data_dir, store, now=since + timedelta(hours=4), symbol="ACE100PE")
+    expected = [row for row in tables["stored_features"] if row["ts"] > since and row["trading_symbol"] == "ACE100PE"]
+    assert [row["ts"] for row in rows_of(rows)] == sorted(row["ts"] for row in expected)
+
+
+def test_an_update_needs_no_tick_of_an_earlier_day_and_can_be_repeated(spark, tables, store, tmp_path):
+    old = [tick for tick in tables["feed_ticks"] if tick["received_at"] < at(100_000)]
+    new = [tick for tick in tables["feed_ticks"] if tick["received_at"] > SPELLS[2] - timedelta(minutes=1)]
+    only_old, only_new, both = (
+        write_tables(tmp_path / name, feed_ticks=ticks, instrument_dump=tables["instrument_dump"])
+        for name, ticks in (("old", old), ("new", new), ("both", old + new))
+    )
+    feature_backfill(spark, only_old, store)
+    old_files = files_of(f"{store}/features")
     for _ in range(2):
-        update_features(store, new, new, dump)
-    assert old_files < files_of(store.features)
-    rebuilt = Store.scratch(spark)
-    backfill_features(rebuilt, old.union(new), dump)
-    assert_same_rows(store.features.read(), rebuilt.features.read(), tolerance=0)
+        feature_daily_increment(spark, only_new, store)
+    assert old_files < files_of(f"{store}/features")
+    assert_same_rows(spark.read.parquet(f"{store}/features").drop("day"), feature_backfill(spark, both), tolerance=0)
 
 
-def test_a_correction_can_take_away_a_days_only_feature_row(spark, store, inputs):
+def test_a_correction_can_take_away_a_days_only_feature_row(spark, store, tmp_path):
     ticks = [{"tick_id": n, "instrument_token": 9, "received_at": at(n), "last_price": 1.0} for n in range(5)]
     correction = ticks[-1] | {"tick_id": 5, "received_at": at(86_400), "exchange_timestamp": at(4), "last_price": 0.0}
-    old, new = small_frame(spark, ticks, FEED_TICK), small_frame(spark, [correction], FEED_TICK)
-    backfill_features(store, old, inputs.instrument_dump())
-    assert store.features.read().count() == 1
-    assert update_features(store, old.union(new), new, inputs.instrument_dump()) == at(4)
-    assert store.features.read().isEmpty()
+    assert feature_backfill(spark, write_tables(tmp_path / "old", feed_ticks=ticks), store).count() == 1
+    feature_daily_increment(spark, write_tables(tmp_path / "new", feed_ticks=[*ticks, correction]), store)
+    assert spark.read.parquet(f"{store}/features").isEmpty()
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
-    with scratch_scope():
-        assert materialise(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+def test_scratch_folders_lie_in_the_shared_folder(spark):
+    folder = Path(scratch_folder(spark, "test"))
+    assert folder.is_dir()
+    assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_paper_trades_can_be_appended(spark, store):
+def test_paper_trades_can_be_appended_by_any_writer(spark, store):
     # Trades made up for the test.
     trades = [{"ts": at(day * 86_400), "trade_id": f"trade-{day}", "action": "BUY", "quantity": 25} for day in range(2)]
+    create_store(spark, store)
     for trade in trades:
-        store.paper_trades.append(small_frame(spark, [trade], PAPER_TRADE))
-    assert_same_rows(store.paper_trades.read(), small_frame(spark, trades, PAPER_TRADE))
-    assert store.paper_trades.days() == DAYS[:2]
+        dated = frame_of(spark, [trade], PAPER_TRADE).withColumn("day", utc_date("ts"))
+        dated.write.mode("append").partitionBy("day").parquet(f"{store}/paper_trades")
+    create_store(spark, store)
+    assert_same_rows(spark.read.parquet(f"{store}/paper_trades").drop("day"), frame_of(spark, trades, PAPER_TRADE))

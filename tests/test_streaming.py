@@ -4,50 +4,48 @@ import logging
 import threading
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_signals, rows_of, run_sql
-from tests.market import TABLES, at, write_rows
-from tickloom.models.registry import Registry
-from tickloom.plans.features import FEATURE_KEY
-from tickloom.plans.monitoring import ingest_rates
-from tickloom.plans.ticks import ARRIVAL_ORDER
-from tickloom.queries import store_sql, streams_sql, universe_sql
-from tickloom.schemas import SEQUENCE, TREE
-from tickloom.sources.files import Location
-from tickloom.sources.tables import Table
-from tickloom.streaming import features, labels, signals, ticks
-from tickloom.streaming.feeds import FileFeed, replay
-from tickloom.streaming.live import live_stream
-from tickloom.streaming.stream import Stream
+from tests.market import TABLES, at, write_rows, write_tables
+from tickloom.schemas import TICK
+from tickloom.sources.duckdb_sql import FEED_TICK_TABLE, OPTION_UNIVERSE
+from tickloom.streaming import duckdb_sql, live, market
+from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, replay
+
+FEATURE_ORDER = ["ts", "trading_symbol"]
 
 
 class Landing:
     """A landing folder that the test fills piece by piece."""
 
-    def __init__(self, spark, folder: Path, table: str) -> None:
+    def __init__(self, folder: Path, table: str) -> None:
         self.folder, self.schema = folder / table, TABLES[table]
         self.folder.mkdir()
-        self.feed = FileFeed(Location(spark, str(self.folder)), self.schema)
+        self.feed = FileFeed(str(self.folder))
 
     def land(self, rows: list[dict]) -> None:
-        write_rows(self.folder / f"{time.time_ns()}.parquet", rows, self.schema)
+        draft = self.folder / "_draft"
+        write_rows(draft, rows, self.schema)
+        draft.rename(self.folder / f"{time.time_ns()}.parquet")
 
-    def run_anew_for_each(self, pieces: list[list[dict]], new_stream: Callable[[FileFeed], Stream]) -> Stream:
+    def run_anew_for_each(self, pieces: list[list[dict]], job: Callable[[FileFeed], DataFrame]) -> DataFrame:
         for piece in pieces:
             self.land(piece)
-            stream = new_stream(self.feed)
-            stream.drain(close=piece is pieces[-1])
-        return stream
+            result = job(self.feed)
+        return result
 
 
-def pieces(rows: list[dict], order: tuple[str, ...], count: int = 3) -> list[list[dict]]:
+def pieces(rows: list[dict], order: list[str], count: int = 3) -> list[list[dict]]:
     """The rows in order, cut where it is hardest: between rows that tie, as the copies of one row do."""
     rows = sorted(rows, key=lambda row: [row[name] for name in order])
     ties = [n for n, (a, b) in enumerate(pairwise(rows), start=1) if all(a[name] == b[name] for name in order)]
@@ -55,169 +53,206 @@ def pieces(rows: list[dict], order: tuple[str, ...], count: int = 3) -> list[lis
     return [rows[start:end] for start, end in pairwise(cuts)]
 
 
-def swapped_signals(feature_rows: list[dict], market: dict, tie: str = "trading_symbol") -> list[dict]:
-    return brute_force.signals(feature_rows, market["tree_models"], market["sequence_models"], swap=True, tie=tie)
+def swapped_signals(feature_rows: list[dict], tables: dict, tie: str = "trading_symbol") -> list[dict]:
+    return brute_force.signals(feature_rows, tables["tree_models"], tables["sequence_models"], swap=True, tie=tie)
+
+
+@pytest.fixture
+def feed(tmp_path) -> Landing:
+    return Landing(tmp_path, "feed_ticks")
 
 
 @pytest.fixture
-def feed(spark, tmp_path) -> Landing:
-    return Landing(spark, tmp_path, "feed_ticks")
+def feed_pieces(tables) -> list[list[dict]]:
+    return pieces(tables["feed_ticks"], ARRIVAL_ORDER)
 
 
 @pytest.fixture
-def feed_pieces(market) -> list[list[dict]]:
-    return pieces(market["feed_ticks"], ARRIVAL_ORDER)
+def reported(caplog) -> Callable[[str], int]:
+    """The sum of a counter over all batches that logged it."""
+    caplog.set_level(logging.INFO, "tickloom")
+    return lambda counter: sum(record.args[0] for record in caplog.records if record.msg.startswith(f"%d {counter}"))
 
 
-def test_a_replay_delivers_every_row_in_order_and_in_several_batches(store, inputs, market):
+def test_a_replay_delivers_every_row_in_order_and_in_several_batches(spark, data_dir, tables, store):
     batches = []
-    recorded = replay(inputs.feed_ticks().select(*ARRIVAL_ORDER), ARRIVAL_ORDER, batches=5)
-    stream = Stream(recorded.stream(), store.checkpoint("test"), lambda b: batches.append(sorted(b.rows.collect())))
-    stream.drain()
+    recorded = spark.read.parquet(f"{data_dir}/feed_ticks.parquet").select(ARRIVAL_ORDER)
+    feed = replay(recorded, ARRIVAL_ORDER, batches=5)
+    rows = spark.readStream.schema(recorded.schema).load(feed.folder, maxFilesPerTrigger=feed.files_per_batch)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
+    writer.trigger(**feed.trigger).start(checkpointLocation=store).awaitTermination()
     delivered = [row for batch in batches for row in batch]
-    assert (len(batches), len(delivered)) == (5, len(market["feed_ticks"]))
+    assert (len(batches), len(delivered)) == (5, len(tables["feed_ticks"]))
     assert delivered == sorted(delivered)
 
 
-def test_the_last_arrival_wins_even_if_its_batch_comes_first(store, inputs, feed, feed_pieces, market):
-    dump = inputs.instrument_dump
-    stream = feed.run_anew_for_each(feed_pieces[::-1], lambda f: ticks.ingest_stream(store, f.stream(), dump))
-    assert_same_rows(store.ticks.read(), run_sql(store_sql.FEED_TICK_TABLE, inputs.folder))
-    assert stream.counts["ticks_received"] == len(market["feed_ticks"])
+def test_the_last_arrival_wins_in_any_order_of_batches(spark, data_dir, tables, store, feed, feed_pieces, reported):
+    ticks = feed.run_anew_for_each(feed_pieces[::-1], partial(live.tick_ingest_stream, spark, data_dir, store))
+    assert_same_rows(ticks, run_sql(FEED_TICK_TABLE, data_dir))
+    assert reported("ticks received") == len(tables["feed_ticks"])
 
 
-def test_quotes_are_never_set_back(store, inputs, feed, feed_pieces):
-    feed.run_anew_for_each(feed_pieces[::-1], lambda f: ticks.quote_stream(store, f.stream()))
-    assert_same_rows(ticks.quote_table(store).read(), run_sql(streams_sql.LATEST_QUOTES, inputs.folder))
+def test_quotes_are_never_set_back(spark, data_dir, store, feed, feed_pieces):
+    quotes = feed.run_anew_for_each(feed_pieces[::-1], partial(market.latest_quote_stream, spark, data_dir, store))
+    assert_same_rows(quotes, run_sql(duckdb_sql.LATEST_QUOTES, data_dir))
 
 
-def test_ingest_counts_survive_restarts_and_are_reported(store, inputs, feed, feed_pieces, market, caplog):
+def test_ingest_counts_survive_restarts_and_are_reported(spark, data_dir, tables, store, feed, feed_pieces, caplog):
     caplog.set_level(logging.INFO, "tickloom")
-    feed.run_anew_for_each(feed_pieces, lambda f: ticks.ingest_stats_stream(store, f))
-    assert_same_rows(ingest_rates(ticks.interval_table(store).read()), run_sql(streams_sql.INGEST_RATES, inputs.folder))
-    assert f"{len(market['feed_ticks'])} ticks counted, 0 waiting" in caplog.text
+    rates = feed.run_anew_for_each(feed_pieces, partial(market.ingest_stats_stream, spark, data_dir, store))
+    assert_same_rows(rates, run_sql(duckdb_sql.INGEST_RATES, data_dir))
+    assert f"{len(tables['feed_ticks'])} ticks counted, 0 waiting" in caplog.text
 
 
-def test_open_interest_survives_restarts(store, inputs, feed, feed_pieces):
-    feed.run_anew_for_each(feed_pieces, lambda f: features.put_call_stream(store, f.stream(), inputs.instrument_dump))
-    assert_same_rows(features.put_call_table(store).read(), run_sql(streams_sql.LIVE_PUT_CALL_RATIO, inputs.folder))
+def test_open_interest_survives_restarts_and_a_batch_of_repeats(spark, data_dir, store, feed, feed_pieces):
+    delivered = [feed_pieces[0], *feed_pieces]
+    ratios = feed.run_anew_for_each(delivered, partial(market.put_call_ratio_stream, spark, data_dir, store))
+    assert_same_rows(ratios, run_sql(duckdb_sql.LIVE_PUT_CALL_RATIO, data_dir))
 
 
-@pytest.mark.parametrize(("owner", "method"), [(Location, "write_json"), (Table, "publish")], ids=["before", "after"])
-def test_a_crash_at_the_commit_loses_and_doubles_nothing(store, inputs, feed, market, monkeypatch, owner, method):
-    def crash(*_):
-        raise OSError("power cut")
+def run_with_a_crash(job, landing, two_pieces, monkeypatch, after_writing: str) -> DataFrame:
+    """Run ``job`` on the first piece, let it die on the second just after a write, and run it once more."""
+    write = DataFrameWriter.parquet
 
-    def new_stream(landed: FileFeed) -> Stream:
-        return features.spot_stream(store, landed.stream(), inputs.instrument_dump)
+    def write_and_die(writer, path):
+        write(writer, path)
+        if path.endswith(after_writing):
+            raise OSError("power cut")
 
-    first, second = pieces(market["feed_ticks"], ARRIVAL_ORDER, count=2)
+    landing.run_anew_for_each(two_pieces[:1], job)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(owner, method, crash)
-        feed.run_anew_for_each([first], new_stream)
-    feed.run_anew_for_each([second], new_stream)
-    assert_same_rows(features.spot_table(store).read(), run_sql(streams_sql.LIVE_OPTION_SPOTS, inputs.folder))
+        patch.setattr(DataFrameWriter, "parquet", write_and_die)
+        landing.run_anew_for_each(two_pieces[1:], job)
+    return job(landing.feed)
+
 
+@pytest.mark.parametrize("written", ["/option_spots", "/spots"], ids=["rows", "state"])
+def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, data_dir, tables, store, feed, monkeypatch, written):
+    job = partial(market.spot_asof_stream, spark, data_dir, store)
+    halves = pieces(tables["feed_ticks"], ARRIVAL_ORDER, 2)
+    spots = run_with_a_crash(job, feed, halves, monkeypatch, written)
+    assert_same_rows(spots, run_sql(duckdb_sql.LIVE_OPTION_SPOTS, data_dir))
 
-def test_a_listener_is_shown_the_feature_rows(store, inputs, feed):
+
+def test_a_crashed_live_run_doubles_neither_features_nor_signals(spark, data_dir, tables, store, feed, monkeypatch):
+    job = partial(live.live_ticks_to_signals, spark, data_dir, store)
+    signals = run_with_a_crash(job, feed, pieces(tables["feed_ticks"], ARRIVAL_ORDER, 2), monkeypatch, "/signals")
+    features = spark.read.schema(live.LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
+    assert_same_rows(features, run_sql(duckdb_sql.LIVE_FEATURES, data_dir))
+    assert_same_signals(signals, swapped_signals(rows_of(features), tables, tie="tick_id"))
+
+
+def test_a_listener_is_shown_the_feature_rows(spark, data_dir, store, feed, reported):
     shown = []
     feed.land([{"tick_id": n, "instrument_token": 9, "received_at": at(n), "last_price": 1.0} for n in range(7)])
-    stream = features.feature_stream(
-        store, feed.feed.stream(), inputs.instrument_dump, listener=lambda rows: shown.extend(rows_of(rows, "tick_id"))
-    )
-    assert stream.drain()["features_computed"] == 3
+    live.feature_stream(spark, data_dir, store, feed.feed, lambda rows: shown.extend(rows_of(rows, "tick_id")))
+    assert reported("features computed") == 3
     assert [row["tick_id"] for row in shown] == [4, 5, 6]
 
 
-def test_waiting_ticks_survive_restarts_and_late_ones_are_set_aside(store, inputs, feed, feed_pieces, market):
-    feed.run_anew_for_each(feed_pieces, lambda f: features.indicator_stream(store, f.stream()))
-    assert_same_rows(features.indicator_table(store).read(), run_sql(streams_sql.PUNCTUAL_INDICATORS, inputs.folder))
+def test_waiting_ticks_survive_restarts_and_late_ones_are_set_aside(spark, data_dir, tables, store, feed, feed_pieces):
+    indicators = feed.run_anew_for_each(feed_pieces, partial(market.late_tick_indicator_stream, spark, data_dir, store))
+    assert_same_rows(indicators, run_sql(duckdb_sql.PUNCTUAL_INDICATORS, data_dir))
 
     def delay(tick):
         return tick["received_at"] - (tick["exchange_timestamp"] or tick["last_trade_time"] or tick["received_at"])
 
-    named = (tick for tick in market["feed_ticks"] if tick["instrument_token"])
+    named = (tick for tick in tables["feed_ticks"] if tick["instrument_token"])
     late = {tick["tick_id"] for tick in named if delay(tick).total_seconds() > 10}
-    assert [row["tick_id"] for row in rows_of(features.late_tick_table(store).read(), "tick_id")] == sorted(late)
+    assert [row["tick_id"] for row in rows_of(spark.read.parquet(f"{store}/late_ticks"), "tick_id")] == sorted(late)
 
 
-def test_a_correction_after_closing_counts_as_late(store, feed):
+def test_a_correction_in_time_still_counts_after_a_stop(spark, data_dir, store, feed):
     tick = {"tick_id": 1, "instrument_token": 9, "received_at": at(0), "exchange_timestamp": at(0), "last_price": 1.0}
     correction = tick | {"tick_id": 2, "received_at": at(1), "last_price": 2.0}
-    following = tick | {"tick_id": 3, "received_at": at(2), "exchange_timestamp": at(2), "last_price": 3.0}
-    for piece in ([tick], [correction, following]):
-        feed.run_anew_for_each([piece], lambda f: features.indicator_stream(store, f.stream()))
-    assert [row["last_price"] for row in rows_of(features.indicator_table(store).read(), "ts")] == [1, 3]
-    assert [row["tick_id"] for row in rows_of(features.late_tick_table(store).read())] == [2]
+    following = tick | {"tick_id": 3, "received_at": at(20), "exchange_timestamp": at(20), "last_price": 3.0}
+    job = partial(market.late_tick_indicator_stream, spark, data_dir, store)
+    assert [row["last_price"] for row in rows_of(feed.run_anew_for_each([[tick]], job))] == [1]
+    feed.run_anew_for_each([[correction, following]], job)
+    rows = rows_of(spark.read.parquet(f"{store}/indicators"), "ts")
+    assert [(row["last_price"], row["status"]) for row in rows] == [(2, "final"), (3, "provisional")]
 
 
 @pytest.mark.parametrize("turns", ["ffftt", "ttfff"], ids=["features ahead", "ticks ahead"])
-def test_labels_wait_for_the_slower_stream(spark, store, inputs, market, tmp_path, turns):
-    landings = {"f": Landing(spark, tmp_path, "stored_features"), "t": Landing(spark, tmp_path, "stored_ticks")}
-    waiting = {"f": pieces(market["stored_features"], FEATURE_KEY), "t": pieces(market["stored_ticks"], FEATURE_KEY, 2)}
-    for number, turn in enumerate(turns, start=1):
+def test_labels_wait_for_the_slower_stream(spark, data_dir, tables, store, tmp_path, turns):
+    landings = {"f": Landing(tmp_path, "stored_features"), "t": Landing(tmp_path, "stored_ticks")}
+    waiting = {
+        "f": pieces(tables["stored_features"], FEATURE_ORDER),
+        "t": pieces(tables["stored_ticks"], FEATURE_ORDER, 2),
+    }
+    for turn in turns:
         landings[turn].land(waiting[turn].pop(0))
-        stream = labels.label_stream(store, landings["f"].feed.stream(), landings["t"].feed.stream())
-        stream.drain(close=number == len(turns))
-    assert_same_rows(labels.label_table(store).read(), run_sql(streams_sql.FORWARD_LABELS, inputs.folder))
+        labels = market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed)
+    assert_same_rows(labels, run_sql(duckdb_sql.FORWARD_LABELS, data_dir))
 
 
-def test_cooldowns_survive_restarts(spark, store, inputs, market, tmp_path):
-    log = Landing(spark, tmp_path, "model_scores")
-    logged = pieces(market["model_scores"], signals.LOG_ORDER, 4)
-    log.run_anew_for_each(logged, lambda f: signals.cooldown_stream(store, f.stream()))
-    assert_same_rows(signals.trial_signal_table(store).read(), run_sql(streams_sql.SIGNALS_IN_LOG_ORDER, inputs.folder))
+def test_cooldowns_survive_restarts(spark, data_dir, tables, store, tmp_path):
+    log, logged = Landing(tmp_path, "model_scores"), pieces(tables["model_scores"], ["logged_at", "score_id"], 4)
+    signals = log.run_anew_for_each(logged, partial(live.signal_cooldown_stream, spark, data_dir, store))
+    assert_same_rows(signals, run_sql(duckdb_sql.SIGNALS_IN_LOG_ORDER, data_dir))
 
 
-def test_sequences_and_cooldowns_survive_restarts(spark, store, inputs, market, tmp_path):
-    rows = Landing(spark, tmp_path, "stored_features")
-    written = pieces(market["stored_features"], FEATURE_KEY, 4)
-    rows.run_anew_for_each(written, lambda f: signals.signal_stream(store, f.stream(), inputs.saved_models))
-    expected = swapped_signals(market["stored_features"], market)
-    assert_same_signals(store.signals.read(), expected)
+def test_sequences_and_cooldowns_survive_restarts(spark, data_dir, tables, store, tmp_path):
+    rows, written = Landing(tmp_path, "stored_features"), pieces(tables["stored_features"], FEATURE_ORDER, 4)
+    signals = rows.run_anew_for_each(written, partial(live.signal_stream_hot_swap, spark, data_dir, store))
+    expected = swapped_signals(tables["stored_features"], tables)
+    assert_same_signals(signals, expected)
     assert {signal["model_name"] for signal in expected} == {"tree", "ensemble"}
 
 
-def test_a_running_stream_takes_up_models_as_they_are_saved(spark, store, inputs, market, tmp_path):
-    rows, registry = Landing(spark, tmp_path, "stored_features"), Registry(spark, str(tmp_path / "models"))
-    query = signals.signal_stream(store, rows.feed.stream(), registry.models).start()
-    saved_until = at(-1)
-    for piece in pieces(market["stored_features"], FEATURE_KEY, 2):
-        just_saved = (F.col("saved_at") > saved_until) & (F.col("saved_at") <= (saved_until := piece[-1]["ts"]))
-        for kind in (TREE, SEQUENCE):
-            registry.save(kind, inputs.saved_models(kind).where(just_saved))
-        rows.land(piece)
-        query.processAllAvailable()
-    query.stop()
-    assert_same_signals(store.signals.read(), swapped_signals(market["stored_features"], market))
-
-
-def test_a_stop_lets_the_batch_in_progress_finish(store, feed, feed_pieces):
-    stop, table = threading.Event(), Table(store.root / "copy", feed.schema, time="received_at")
-
-    def step(batch):
+def test_a_running_stream_takes_up_models_as_they_are_saved(spark, data_dir, tables, store, tmp_path):
+    rows, without_models = Landing(tmp_path, "stored_features"), write_tables(tmp_path / "empty")
+    endless = FileFeed(rows.feed.folder, poll_every="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(live.signal_stream_hot_swap, spark, without_models, store, endless)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            saved_until = at(-1)
+            for piece in pieces(tables["stored_features"], FEATURE_ORDER, 2):
+                just_saved = (F.col("saved_at") > saved_until) & (F.col("saved_at") <= (saved_until := piece[-1]["ts"]))
+                for models in ("tree_models.parquet", "sequence_models.parquet"):
+                    saved = spark.read.parquet(f"{data_dir}/{models}").where(just_saved)
+                    saved.write.mode("append").parquet(f"{store}/{models}")
+                rows.land(piece)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_signals(run.result(), swapped_signals(tables["stored_features"], tables))
+
+
+def test_a_stop_lets_the_batch_in_progress_finish(spark, data_dir, tables, store, feed, monkeypatch):
+    stop, append_features = threading.Event(), live.append_features
+
+    def stop_in_the_middle(*arguments):
         stop.set()
-        time.sleep(2)
-        batch.append(table, batch.rows, "copied")
-
-    feed.land(feed_pieces[0])
-    counts = Stream(feed.feed.stream(), store.checkpoint("test"), step).run_until(stop)
-    assert table.read().count() == counts["copied"] == len(feed_pieces[0])
-
-
-def test_a_live_run_fills_all_four_tables_across_restarts(spark, store, inputs, feed, feed_pieces, market):
-    stream = feed.run_anew_for_each(feed_pieces, lambda f: live_stream(store, f.stream(), inputs))
-
-    expected_features = run_sql(streams_sql.LIVE_FEATURES, inputs.folder)
-    assert_same_rows(store.live_features.read(), expected_features)
-    assert_same_rows(store.ticks.read(), run_sql(store_sql.FEED_TICK_TABLE, inputs.folder))
-    expected_universe = run_sql(universe_sql.OPTION_UNIVERSE, inputs.folder)
-    assert_same_rows(store.instruments.read().drop("ts"), expected_universe.drop("dump_date"))
-    expected_signals = swapped_signals(rows_of(store.live_features.read()), market, tie="tick_id")
-    assert_same_signals(store.signals.read(), expected_signals)
-
-    reported = [stream.counts[name] for name in ("ticks_received", "features_computed", "signals_emitted")]
-    assert reported == [len(market["feed_ticks"]), len(expected_features), len(expected_signals)]
-    for context in store.checkpoint("live").glob("batches/context-*"):
-        carried = spark.read.parquet(context.path).dropna(subset="instrument_token").groupBy("instrument_token").count()
-        assert carried.agg(F.max("count")).first()[0] < 600
+        return append_features(*arguments)
+
+    monkeypatch.setattr(live, "append_features", stop_in_the_middle)
+    feed.land(tables["feed_ticks"])
+    endless = FileFeed(feed.feed.folder, poll_every="100 milliseconds")
+    signals = live.live_ticks_to_signals(spark, data_dir, store, endless, stop)
+    features = spark.read.schema(live.LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
+    assert_same_rows(features, run_sql(duckdb_sql.LIVE_FEATURES, data_dir))
+    assert_same_signals(signals, swapped_signals(rows_of(features), tables, tie="tick_id"))
+
+
+def test_a_live_run_fills_all_four_tables_across_restarts(spark, data_dir, tables, store, feed, feed_pieces, reported):
+    signals = feed.run_anew_for_each(feed_pieces, partial(live.live_ticks_to_signals, spark, data_dir, store))
+
+    features = spark.read.schema(live.LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
+    expected_features = run_sql(duckdb_sql.LIVE_FEATURES, data_dir)
+    assert_same_rows(features, expected_features)
+    assert_same_rows(spark.read.parquet(f"{store}/ticks").select(TICK.names), run_sql(FEED_TICK_TABLE, data_dir))
+    universe = spark.read.parquet(f"{store}/instruments").drop("ts", "day")
+    assert_same_rows(universe, run_sql(OPTION_UNIVERSE, data_dir).drop("dump_date"))
+    expected_signals = swapped_signals(rows_of(features), tables, tie="tick_id")
+    assert_same_signals(signals, expected_signals)
+
+    counts = [reported(counter) for counter in ("ticks received", "features computed", "signals emitted")]
+    assert counts == [len(tables["feed_ticks"]), len(expected_features), len(expected_signals)]
+    for turn in (0, 1):
+        context = spark.read.parquet(f"{store}/checkpoints/live/carried/{turn}/context")
+        context = context.dropna(subset="instrument_token")
+        assert context.groupBy("instrument_token").count().agg(F.max("count")).first()[0] < 600

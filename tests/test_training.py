@@ -1,5 +1,6 @@
 """Training on a made-up history in which the book imbalance foretells the price."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -11,19 +12,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_signals, pairwise_auc, rows_of
 from tests.market import at, learnable_history, write_tables
-from tickloom.jobs.retraining import retrain_symbols, walk_forward
-from tickloom.jobs.training import feature_importance, train_sequence_model, train_tree_model
-from tickloom.models import boosting
-from tickloom.models.registry import ModelTimeline, Registry
-from tickloom.plans.features import feature_vectors
-from tickloom.plans.signals import sequence_scores
-from tickloom.plans.ticks import ARRIVAL_ORDER
-from tickloom.queries import preparation, training
-from tickloom.schemas import FEATURES, SEQUENCE, TREE
+from tickloom.plans import fitting, labels, training
+from tickloom.plans.signals import load_models, sequence_score
+from tickloom.schemas import FEATURES
 from tickloom.settings import Settings
-from tickloom.sources.inputs import Inputs
-from tickloom.streaming.feeds import replay
-from tickloom.streaming.live import live_stream
+from tickloom.streaming.feeds import ARRIVAL_ORDER, replay
+from tickloom.streaming.live import live_run_with_retraining
 
 SMALL = Settings(trees=20, tree_depth=3, min_tree_rows=500)
 KEY = ("ts", "trading_symbol")
@@ -40,79 +34,75 @@ def history():
 
 
 @pytest.fixture(scope="module")
-def learnable(spark, history, tmp_path_factory):
-    return Inputs(spark, write_tables(tmp_path_factory.mktemp("history"), **history))
+def learnable(history, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("history"), **history)
 
 
 @pytest.fixture(scope="module")
-def shared_registry(spark):
-    return Registry.scratch(spark)
-
-
-@pytest.fixture
-def registry(spark):
-    return Registry.scratch(spark)
+def shared_store(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("store"))
 
 
 @pytest.fixture(scope="module")
-def tree_run(learnable, shared_registry):
-    return train_tree_model(learnable.stored_features(), learnable.stored_ticks(), shared_registry, SMALL)
+def held_out(spark, learnable, shared_store):
+    """The result of training the first tree model of the shared store."""
+    return training.tree_model_train(spark, learnable, shared_store, settings=SMALL)
 
 
-def test_the_tree_model_does_as_well_as_sparks_own_boosting(spark, learnable, tree_run):
-    matrix = preparation.training_matrix(spark, learnable.folder).withColumn("features", array_to_vector("features"))
-    held_out = rows_of(tree_run.held_out, *KEY)
-    train, test = matrix.where("split = 'train'"), matrix.where("split = 'test'")
-    assert_same_rows(tree_run.held_out.select(*KEY, "label"), test.select(*KEY, "label"))
+def test_the_tree_model_does_as_well_as_sparks_own_boosting(spark, learnable, held_out):
+    matrix = labels.training_matrix(spark, learnable).withColumn("features", array_to_vector("features"))
+    train, test = matrix.where(F.col("split") == "train"), matrix.where(F.col("split") == "test")
+    assert_same_rows(held_out.select(*KEY, "label"), test.select(*KEY, "label"))
 
     yardstick = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.05, weightCol="weight").fit(train)
     judged = yardstick.transform(test).select("label", vector_to_array("probability")[1].alias("prob_up"))
-    assert pairwise_auc(held_out) > max(0.9, pairwise_auc(rows_of(judged)) - 0.02)
+    assert pairwise_auc(rows_of(held_out)) > max(0.9, pairwise_auc(rows_of(judged)) - 0.02)
 
 
-def test_the_saved_tree_model_gives_the_held_out_probabilities(history, tree_run, shared_registry):
-    (attempt,) = rows_of(tree_run.attempts)
-    (model,) = rows_of(shared_registry.models(TREE).where(F.col("version") == attempt["version"]))
-    assert (len(model["trees"]), model["feature_names"]) == (20, list(FEATURES))
+def test_the_saved_tree_model_gives_the_held_out_probabilities(spark, history, held_out, shared_store):
+    attempt = rows_of(spark.read.parquet(f"{shared_store}/training_runs"), "logged_at")[0]
+    (model,) = rows_of(spark.read.parquet(attempt["location"]).where(F.col("version") == attempt["version"]))
+    assert (len(model["trees"]), model["feature_names"]) == (20, FEATURES)
     assert max(map(len, model["trees"])) <= 15
 
     features = {(row["ts"], row["trading_symbol"]): brute_force.vector(row) for row in history["stored_features"]}
-    held_out = rows_of(tree_run.held_out)
-    for row in held_out:
+    for row in rows_of(held_out):
         x = features[row["ts"], row["trading_symbol"]]
         assert row["prob_up"] == pytest.approx(brute_force.tree_probability(model, x))
     assert (attempt["usable_rows"], attempt["train_rows"], attempt["test_rows"]) == (1490, 1192, 298)
-    assert dict(attempt["metrics"])["auc"] == pytest.approx(pairwise_auc(held_out))
-    assert dict(attempt["parameters"])["trees"] == "20"
+    assert attempt["auc"] == pytest.approx(pairwise_auc(rows_of(held_out)))
+    assert json.loads(attempt["parameters"])["trees"] == 20
 
 
-def test_the_telling_feature_is_the_most_important(tree_run):
-    ranked = rows_of(feature_importance(tree_run), "importance_rank")
+def test_the_telling_feature_is_the_most_important(spark, learnable):
+    ranked = rows_of(training.tree_feature_importance(spark, learnable, settings=SMALL), "importance_rank")
     assert ranked[0]["feature"] == "order_book_imbalance"
     assert [row["top_five"] for row in ranked] == [True] * 5 + [False] * 16
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
-def test_neither_held_out_rows_nor_checkpoints_change_the_model(learnable, tree_run, shared_registry, monkeypatch):
-    monkeypatch.setattr(boosting, "_WORK_WORTH_A_CHECKPOINT", 0)
-    is_held_out = F.col("ts") > rows_of(tree_run.held_out, *KEY)[0]["ts"]
-    spoilt = F.when(is_held_out, 1e6).otherwise(F.col("volume_rate"))
-    altered = learnable.stored_features().withColumn("volume_rate", spoilt)
-    train_tree_model(altered, learnable.stored_ticks(), shared_registry, SMALL)
-    first, second = rows_of(shared_registry.models(TREE), "saved_at")
-    (newest,) = ModelTimeline.newest(TREE, shared_registry.models(TREE)).models
-    assert first["version"] != second["version"] == newest.version
+def test_neither_held_out_rows_nor_checkpoints_change_the_model(
+    spark, history, held_out, shared_store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(fitting, "WORK_WORTH_A_CHECKPOINT", 0)
+    cut = rows_of(held_out, *KEY)[0]["ts"]
+    spoilt = [row | {"volume_rate": 1e6} if row["ts"] > cut else row for row in history["stored_features"]]
+    altered = write_tables(tmp_path, **history | {"stored_features": spoilt})
+    training.tree_model_train(spark, altered, shared_store, settings=SMALL)
+
+    first, second = rows_of(spark.read.parquet(f"{shared_store}/tree_models.parquet"), "saved_at")
+    (newest,), _ = load_models(spark, "tree", [shared_store])
+    assert first["version"] != second["version"] == newest["version"]
     assert second["scaler_scale"] == pytest.approx(first["scaler_scale"])
     for x in np.random.default_rng(0).normal(size=(50, len(FEATURES))):
         assert brute_force.tree_probability(second, x) == pytest.approx(brute_force.tree_probability(first, x))
 
 
-@pytest.mark.usefixtures("small_tasks", "small_arrow_batches")
-def test_leaf_values_come_from_all_rows_when_few_blocks_propose(spark, learnable, registry):
-    one_pass = replace(SMALL, trees=2, trees_per_pass=2)
-    run = train_tree_model(learnable.stored_features(), learnable.stored_ticks(), registry, one_pass)
-    (model,) = rows_of(run.models)
-    train = rows_of(preparation.training_matrix(spark, learnable.folder).where("split = 'train'"))
+@pytest.mark.usefixtures("small_tasks", "small_arrow_batches", "no_broadcasts")
+def test_leaf_values_come_from_all_rows_when_few_blocks_propose(spark, learnable, store):
+    training.tree_model_train(spark, learnable, store, settings=replace(SMALL, trees=2, trees_per_pass=2))
+    (model,) = rows_of(spark.read.parquet(f"{store}/tree_models.parquet"))
+    train = rows_of(labels.training_matrix(spark, learnable).where(F.col("split") == "train"))
     for tree in model["trees"]:
         gradient, curvature = np.zeros((2, len(tree)))
         for row in train:
@@ -125,64 +115,74 @@ def test_leaf_values_come_from_all_rows_when_few_blocks_propose(spark, learnable
 
 
 @pytest.mark.usefixtures("small_tasks", "small_arrow_batches")
-def test_the_sequence_model_learns_and_is_applied_as_it_was_trained(spark, history, learnable, registry):
-    run = train_sequence_model(learnable.stored_features(), learnable.stored_ticks(), registry)
-    (model,), held_out = rows_of(registry.models(SEQUENCE)), rows_of(run.held_out, *KEY)
-    windows = rows_of(preparation.training_sequences(spark, learnable.folder), *KEY)
+def test_the_sequence_model_learns_and_is_applied_as_it_was_trained(spark, history, learnable, store, tmp_path):
+    held_out = rows_of(training.sequence_model_train(spark, learnable, store), *KEY)
+    (model,) = rows_of(spark.read.parquet(f"{store}/sequence_models.parquet"))
+    windows = rows_of(labels.training_sequences(spark, learnable), *KEY)
     for row, window in zip(held_out, windows[len(windows) * 4 // 5 :], strict=True):
         assert (row["ts"], row["label"]) == (window["ts"], window["label"])
         assert row["prob_up"] == pytest.approx(brute_force.sequence_probability(model, window["sequence"]))
     assert pairwise_auc(held_out) > 0.85
 
-    networks = ModelTimeline.newest(SEQUENCE, registry.models(SEQUENCE))
-    scored = sequence_scores(feature_vectors(learnable.stored_features()), networks)
+    scored = sequence_score(spark, write_tables(tmp_path / "scoring", **history, sequence_models=[model]))
     steps = [steps for _, steps in brute_force.with_steps(history["stored_features"]) if len(steps) >= 5]
     expected = [brute_force.sequence_probability(model, window) for window in steps]
     assert [row["prob_up"] for row in rows_of(scored, *KEY)] == pytest.approx(expected)
 
 
-def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, registry, tmp_path):
-    tables = learnable_history({"good": 700, "short": 300, "flat": 600, "fades": 600, "huge": 300})
+def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, store, tmp_path, monkeypatch):
+    tables = learnable_history({"good": 700, "cursed": 700, "short": 300, "flat": 600, "fades": 600, "huge": 300})
     for tick in tables["stored_ticks"]:
         if tick["trading_symbol"] == "flat" or (tick["trading_symbol"] == "fades" and tick["ts"] > at(400)):
             tick["last_price"] = 100.0
     tables["stored_features"][-200]["volume_rate"] = 1e300
-    inputs = Inputs(spark, write_tables(tmp_path, **tables))
-    symbols = ["good", "short", "flat", "fades", "huge", "absent"]
-    retrain_symbols(inputs.stored_features(), inputs.stored_ticks(), registry, at(700), symbols, SMALL)
+    boost = fitting._boost
 
-    runs = {(run["scope"], run["model_kind"]): run for run in rows_of(registry.runs())}
+    def boost_unless_cursed(examples, scopes, settings):
+        if any(scope.scope == "cursed" for scope in scopes):
+            raise MemoryError("out of luck")
+        return boost(examples, scopes, settings)
+
+    monkeypatch.setattr(fitting, "_boost", boost_unless_cursed)
+    symbols = ["good", "cursed", "short", "flat", "fades", "huge", "absent"]
+    data_dir = write_tables(tmp_path / "inputs", **tables)
+    training.retrain_all_symbols(spark, data_dir, store, now=at(700), symbols=symbols, settings=SMALL)
+
+    runs = {(run["scope"], run["model_kind"]): run for run in rows_of(spark.read.parquet(f"{store}/training_runs"))}
     trained = {key for key, run in runs.items() if run["status"] == "trained"}
-    assert (len(runs), trained) == (12, {("good", TREE), ("good", SEQUENCE), ("short", SEQUENCE)})
+    assert len(runs) == 14
+    assert trained == {("good", "tree"), ("good", "sequence"), ("cursed", "sequence"), ("short", "sequence")}
     for key, run in runs.items():
         assert (run["error"] is None) == (run["train_rows"] is not None) == (key in trained)
-    assert "Only 300 usable rows" in runs["short", TREE]["error"]
-    assert "training rows lack" in runs["flat", TREE]["error"]
-    assert "held-out rows lack" in runs["fades", SEQUENCE]["error"]
-    assert "overflows" in runs["huge", SEQUENCE]["error"]
-    assert (runs["short", SEQUENCE]["train_rows"], runs["short", SEQUENCE]["test_rows"]) == (192, 48)
+    assert "out of luck" in runs["cursed", "tree"]["error"]
+    assert "Only 300 usable rows" in runs["short", "tree"]["error"]
+    assert "training rows lack" in runs["flat", "tree"]["error"]
+    assert "held-out rows lack" in runs["fades", "sequence"]["error"]
+    assert "overflows" in runs["huge", "sequence"]["error"]
+    assert (runs["short", "sequence"]["train_rows"], runs["short", "sequence"]["test_rows"]) == (192, 48)
     for scope, kind in trained:
         run = runs[scope, kind]
         saved = spark.read.parquet(run["location"]).where(F.col("version") == run["version"])
         assert [row.trading_symbol for row in saved.collect()] == [scope]
-    assert registry.general_models(TREE).isEmpty()
+    assert load_models(spark, "tree", [store])[0] == []
 
 
-def test_walking_forward_uses_only_the_past_and_keeps_a_model_through_failures(spark, registry, tmp_path):
+def test_walking_forward_uses_only_the_past_and_keeps_a_model_through_failures(spark, store, tmp_path):
     tables = learnable_history({"A": 1500}, seconds_apart=3)
     tables["stored_features"].append(tables["stored_features"][0] | {"ts": at(86_400), "bb_width": None})
-    inputs = Inputs(spark, write_tables(tmp_path, **tables))
-    scored = rows_of(walk_forward(inputs.stored_features(), inputs.stored_ticks(), registry, SMALL), "ts")
+    data_dir = write_tables(tmp_path / "inputs", **tables)
+    scored = rows_of(training.walk_forward_retraining(spark, data_dir, store, SMALL), "ts")
 
     # The half hours begin at -900, 900 and 2700 seconds. By 2700, the rows before 2640 have their labels.
     assert [(row["model_at"], row["usable_rows"]) for row in scored] == [(None, None)] * 900 + [(at(2700), 880)] * 601
-    (model,) = rows_of(registry.models(TREE))
+    (model,) = rows_of(spark.read.parquet(f"{store}/tree_models.parquet"))
     expected = [brute_force.tree_probability(model, brute_force.vector(row)) for row in tables["stored_features"][900:]]
     assert [row["prob_up"] for row in scored] == pytest.approx([None] * 900 + expected)
-    assert sorted(run["usable_rows"] for run in rows_of(registry.runs())) == [0, 0, 280, 880]
+    runs = rows_of(spark.read.parquet(f"{store}/training_runs"))
+    assert sorted(run["usable_rows"] for run in runs) == [0, 0, 280, 880]
 
 
-def test_a_live_run_signals_with_the_models_it_trains(spark, store, registry, tmp_path):
+def test_a_live_run_signals_with_the_models_it_trains(spark, store, tmp_path):
     def tick(step: int) -> dict:
         lean = int(400 * np.cos((step + 6) / 20))
         price = 100 + 5 * np.sin(step / 20)
@@ -190,32 +190,38 @@ def test_a_live_run_signals_with_the_models_it_trains(spark, store, registry, tm
         quote = {"last_price": price, "depth": {"buy": [bid], "sell": [ask]}}
         return {"tick_id": step, "received_at": at(5 * step), "instrument_token": 9, **quote}
 
-    inputs = Inputs(spark, write_tables(tmp_path / "inputs", feed_ticks=[tick(step) for step in range(1100)]))
-    feed = replay(inputs.feed_ticks(), ARRIVAL_ORDER, batches=2).stream()
-    live_stream(store, feed, inputs, SMALL, registry, retrain=True).drain()
-
-    trees, networks = (rows_of(registry.models(kind), "saved_at") for kind in (TREE, SEQUENCE))
-    assert [model["saved_at"] for model in trees] == [model["saved_at"] for model in networks] == [at(2700), at(4500)]
-    expected = brute_force.signals(rows_of(store.live_features.read()), trees, networks, swap=True)
-    assert_same_signals(store.signals.read(), expected)
+    data_dir = write_tables(tmp_path / "inputs", feed_ticks=[tick(step) for step in range(1100)])
+    feed = replay(spark.read.parquet(f"{data_dir}/feed_ticks.parquet"), ARRIVAL_ORDER, batches=2)
+    signals = live_run_with_retraining(spark, data_dir, store, feed, settings=SMALL)
+
+    trees, networks, features, runs = (
+        rows_of(spark.read.parquet(f"{store}/{table}"))
+        for table in ("tree_models.parquet", "sequence_models.parquet", "features", "training_runs")
+    )
+    for models in (trees, networks):
+        assert sorted(model["saved_at"] for model in models) == [at(2700), at(4500)]
+    expected = brute_force.signals(features, trees, networks, swap=True)
+    assert_same_signals(signals, expected)
     assert {signal["model_version"] for signal in expected} == {model["version"] for model in trees}
     # Of the 540 ticks before the first retraining, four warm up and twelve have no label yet.
-    assert min(run["usable_rows"] for run in rows_of(registry.runs()) if run["version"]) == 524
+    assert min(run["usable_rows"] for run in runs if run["version"]) == 524
 
 
-def test_too_few_rows_teach_nothing(spark, inputs):
-    rows = training.model_save_reload(spark, inputs.folder).drop(*KEY).distinct()
+def test_too_few_rows_teach_nothing(spark, data_dir):
+    rows = training.model_save_reload(spark, data_dir).drop(*KEY).distinct()
     assert rows.collect() == [(False, None, None, "HOLD", 0)]
 
 
-def test_missing_feature_columns_are_named(learnable, registry):
+def test_missing_feature_columns_are_named(spark, learnable, tmp_path):
+    incomplete = str(tmp_path / "features")
+    spark.read.parquet(f"{learnable}/stored_features.parquet").drop("bb_width", "rsi_14").write.parquet(incomplete)
     with pytest.raises(ValueError, match="rsi_14, bb_width"):
-        train_tree_model(learnable.stored_features().drop("bb_width", "rsi_14"), learnable.stored_ticks(), registry)
+        training.tree_model_train(spark, learnable, features_path=incomplete)
 
 
 def test_a_full_size_model_of_the_recorded_history_survives_reloading(spark, data_root):
     folder = str(data_root / "sf0.01")
     scored = training.model_save_reload(spark, folder)
     assert scored.agg(F.every(F.col("learned") & (F.col("prob_before") == F.col("prob_up")))).first()[0]
-    held_out = preparation.training_matrix(spark, folder).where("split = 'test'").join(scored, list(KEY))
+    held_out = labels.training_matrix(spark, folder).where(F.col("split") == "test").join(scored, list(KEY))
     assert pairwise_auc(rows_of(held_out)) > 0.75

@@ -1,3 +1,110 @@
-from tickloom.cli import main
+"""The command line: one subcommand per job, with an option for each of the job's arguments."""
 
-main()
+import argparse
+import inspect
+import logging
+import signal
+import threading
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.plans import evaluation, features, labels, monitoring, options, signals, training
+from tickloom.settings import DEFAULTS
+from tickloom.sources import instruments, ticks
+from tickloom.streaming import live, market
+from tickloom.streaming.feeds import FileFeed
+
+MODULES = [instruments, ticks, features, options, labels, training, signals, evaluation, monitoring, market, live]
+
+# A job is a function whose first two arguments are the session and the folder of input tables.
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}
+
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one has row-group statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch repeats the same few hundred generated classes; the default cache holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of each expression multiplies the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark merge the small partitions of a cached micro-batch.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+
+def utc_instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+JOB_OPTIONS = {
+    "store_dir": {"help": "root folder of the store; without it the job writes to scratch space"},
+    "features_path": {"help": "table to read in place of stored_features, such as STORE/features"},
+    "ticks_path": {"help": "table to read in place of stored_ticks, such as STORE/ticks"},
+    "messages_dir": {"help": "folder of landed message files"},
+    "feed": {"help": "folder in which the input lands as Parquet files; without it the recording is replayed"},
+    "tick_feed": {"help": "folder in which flat ticks land as Parquet files"},
+    "day": {"type": date.fromisoformat, "help": "UTC day, as yyyy-mm-dd"},
+    "now": {"type": utc_instant, "help": "end of the lookback"},
+    "symbol": {"help": "trading symbol"},
+    "symbols": {"nargs": "+", "help": "trading symbols"},
+    "from_universe": {"action": "store_true", "help": "take the first options of the day's universe"},
+    "retrain": {"action": "store_true", "help": "retrain on the run's own data, and swap the models in"},
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="tickloom", description="Index-option tick analytics on Apache Spark.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in JOBS.items():
+        description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(set=[], poll_every=None)
+        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        command.add_argument("--output", help="new folder for the result as Parquet; without it some rows are shown")
+        for parameter in filter(JOB_OPTIONS.__contains__, parameters):
+            command.add_argument(f"--{parameter.replace('_', '-')}", **JOB_OPTIONS[parameter])
+        if "feed" in parameters:
+            command.add_argument("--poll-every", help="keep looking for new files so often, as in '500 milliseconds'")
+        if "settings" in parameters:
+            command.add_argument("--set", action="append", metavar="NAME=VALUE", help="change a setting")
+    args = parser.parse_args(argv)
+
+    job = JOBS[args.job]
+    parameters = inspect.signature(job).parameters
+    arguments = {name: value for name, value in vars(args).items() if name in JOB_OPTIONS and value is not None}
+    for name in arguments.keys() & {"feed", "tick_feed"}:
+        arguments[name] = FileFeed(arguments[name], poll_every=args.poll_every)
+    if "settings" in parameters:
+        try:
+            arguments["settings"] = DEFAULTS.overridden(**dict(text.split("=", 1) for text in args.set))
+        except ValueError as mistake:
+            parser.error(str(mistake))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession()
+    spark = spark or SparkSession.builder.appName(f"tickloom {args.job}").config(map=SESSION_OPTIONS).getOrCreate()
+    if "stop" in parameters and args.poll_every:
+        stop = arguments["stop"] = threading.Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+
+    result = job(spark, args.data_dir, **arguments)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+if __name__ == "__main__":
+    main()

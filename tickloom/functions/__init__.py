@@ -1 +1 @@
-"""Column expressions: formulas that look at one row at a time."""
+"""Column expressions that several jobs share."""

@@ -1 +1 @@
-"""General DataFrame operators for ordered data, built to stay parallel when one key holds most of the rows."""
+"""Operators on time-ordered rows that stay parallel when one key holds most of the data."""

@@ -1 +1 @@
-"""The market-data transformations, each a function from DataFrames to a DataFrame."""
+"""Batch jobs from ticks to features, labels, models, signals and reports."""

@@ -1,28 +1,64 @@
-"""Logged scores and sent signals, judged against what prices then did."""
+"""How well logged scores and sent signals foretold what the stored prices then did."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.instruments import has_token
-from tickloom.functions.numbers import ratio
-from tickloom.functions.time import HOUR, SECOND, period_start, shifted, utc_date
-from tickloom.functions.votes import HOLD, is_hit
-from tickloom.operators.asof import asof_join
-from tickloom.operators.cooldown import with_cooldown
-from tickloom.operators.latest import without_copies
-from tickloom.operators.metrics import classification_report, roc_auc
-from tickloom.operators.slicing import BY_MINUTE, Slicing
-from tickloom.plans.labels import labelled, with_labels
-from tickloom.plans.signals import distinct_scores, with_decisions
+from tickloom.functions.columns import BUY_CALL, BUY_PUT, HOLD, ensemble_votes, utc_date
+from tickloom.operators.timelines import fit_slices, with_running_max
+from tickloom.plans.labels import with_future_tick, with_labels
+from tickloom.plans.signals import with_cooldown
+from tickloom.schemas import MODEL_SCORE, SIGNAL, TICK
 from tickloom.settings import DEFAULTS, Settings
 
+_PROBABILITY_BANDS = 65_536
+
+
+def classifier_metrics(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F1 and exact ROC AUC per group, from ``label`` and ``prob_up``.
+
+    A rise is predicted above one half. The AUC is the share of (positive, negative) pairs that are in the right order,
+    ties counting half, and null unless both labels occur. Such pairs are counted among equal probabilities, then
+    within narrow bands of probability, then between the bands; so no group is ever sorted as a whole.
+    """
+    positives, negatives, said_up = F.col("positives").cast("double"), F.col("negatives"), F.col("prob_up") > 0.5
+    parts = (
+        scored.groupBy(*groups, "prob_up")
+        .agg(F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"))
+        .withColumns(
+            {
+                "band": F.floor(F.col("prob_up") * _PROBABILITY_BANDS),
+                "wins": positives * negatives / 2,
+                "true_up": F.when(said_up, F.col("positives")).otherwise(0),
+                "false_up": F.when(said_up, negatives).otherwise(0),
+            }
+        )
+    )
+    for keys, order in (([*groups, "band"], "prob_up"), (groups, "band")):
+        negatives_so_far = F.sum(negatives).over(Window.partitionBy(keys).orderBy(order))
+        parts = (
+            parts.withColumn("wins", F.col("wins") + positives * (negatives_so_far - negatives))
+            .groupBy(keys)
+            .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins", "true_up", "false_up")))
+        )
 
-def labelled_predictions(
-    scores: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
-) -> DataFrame:
-    """One row for each probability that a model logged for a moment whose outcome is known."""
+    true_up, false_up = F.col("true_up"), F.col("false_up")
+    return parts.withColumns(
+        {
+            "true_down": negatives - false_up,
+            "false_down": F.col("positives") - true_up,
+            "accuracy": (true_up + negatives - false_up) / (positives + negatives),
+            "precision_up": F.when(true_up > 0, true_up / (true_up + false_up)).otherwise(0.0),
+            "recall_up": F.when(true_up > 0, true_up / positives).otherwise(0.0),
+            "f1_up": F.when(true_up > 0, 2 * true_up / (true_up + false_up + positives)).otherwise(0.0),
+            "auc": F.try_divide("wins", positives * negatives),
+        }
+    ).drop("wins")
+
+
+def labelled_predictions(scores: DataFrame, ticks: DataFrame, settings: Settings) -> DataFrame:
+    """One row for each probability that either model logged for a moment whose outcome is known."""
     per_model = [
         F.struct(
             F.lit(kind).alias("model_kind"),
@@ -31,68 +67,109 @@ def labelled_predictions(
         )
         for kind in ("tree", "sequence")
     ]
-    rows = labelled(distinct_scores(scores), ticks, settings, slicing)
-    return rows.select("ts", "label", F.inline(F.array(*per_model))).where(F.col("prob_up").isNotNull())
+    return (
+        with_labels(scores.distinct(), ticks, settings, fit_slices(scores, ticks))
+        .select("ts", "label", F.inline(F.array(per_model)))
+        .where(F.col("label").isNotNull() & F.col("prob_up").isNotNull())
+    )
 
 
-def tree_version_report(predictions: DataFrame) -> DataFrame:
-    """The classification report of every version of the tree model."""
-    trees = predictions.where("model_kind = 'tree' AND model_version IS NOT NULL")
-    return classification_report(trees.withColumnRenamed("model_version", "tree_version"), ["tree_version"])
+def classification_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Confusion counts, accuracy, and precision, recall and F1 of rises for each version of the tree model."""
+    scores = spark.read.schema(MODEL_SCORE).parquet(f"{data_dir}/model_scores.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+
+    predictions = labelled_predictions(scores, ticks, settings)
+    of_trees = predictions.where((F.col("model_kind") == "tree") & F.col("model_version").isNotNull())
+    return classifier_metrics(of_trees, ["model_version"]).select(
+        F.col("model_version").alias("tree_version"),
+        "true_up",
+        "false_up",
+        "true_down",
+        "false_down",
+        "accuracy",
+        "precision_up",
+        "recall_up",
+        "f1_up",
+    )
+
 
+def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The exact area under the ROC curve of every logged model version."""
+    scores = spark.read.schema(MODEL_SCORE).parquet(f"{data_dir}/model_scores.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
 
-def auc_by_version(predictions: DataFrame) -> DataFrame:
-    return roc_auc(predictions.where(F.col("model_version").isNotNull()), ["model_kind", "model_version"])
+    predictions = labelled_predictions(scores, ticks, settings).where(F.col("model_version").isNotNull())
+    groups = ["model_kind", "model_version"]
+    return classifier_metrics(predictions, groups).select(*groups, "positives", "negatives", "auc")
 
 
-def auc_by_hour(predictions: DataFrame) -> DataFrame:
-    return roc_auc(predictions.withColumn("hour_start", period_start("ts", HOUR)), ["model_kind", "hour_start"])
+def hourly_roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each kind of model's area under the ROC curve hour by hour, to notice decay between retrainings."""
+    scores = spark.read.schema(MODEL_SCORE).parquet(f"{data_dir}/model_scores.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
 
+    predictions = labelled_predictions(scores, ticks, settings).withColumn("hour_start", F.window("ts", "1 hour").start)
+    groups = ["model_kind", "hour_start"]
+    return classifier_metrics(predictions, groups).select(*groups, "positives", "negatives", "auc")
 
-def threshold_sweep(
-    scores: DataFrame,
-    ticks: DataFrame,
-    thresholds_pct: Sequence[int] = range(55, 95, 5),
-    settings: Settings = DEFAULTS,
-    slicing: Slicing = BY_MINUTE,
+
+def confidence_threshold_sweep(
+    spark: SparkSession, data_dir: str, thresholds_pct: Sequence[int] = range(55, 95, 5), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The number of signals and their hit rate at each confidence threshold, each with a cooldown of its own."""
+    scores = spark.read.schema(MODEL_SCORE).parquet(f"{data_dir}/model_scores.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+    slices = fit_slices(scores, ticks)
+
     thresholds = F.explode(F.lit(list(thresholds_pct))).alias("threshold_pct")
-    tried = with_labels(distinct_scores(scores.where(has_token())), ticks, settings, slicing).select("*", thresholds)
-    hit = is_hit(F.col("signal"), F.col("label") == 1)
+    keys = ["instrument_token", "threshold_pct"]
+    hit = (F.col("signal") == BUY_CALL) == (F.col("label") == 1)
     candidates = (
-        with_decisions(tried, F.col("threshold_pct"))
+        with_labels(scores.where(F.col("instrument_token") != 0).distinct(), ticks, settings, slices)
+        .select("*", thresholds)
+        .withColumns(ensemble_votes(F.col("threshold_pct")))
         .where(F.col("signal") != HOLD)
-        .select("threshold_pct", "instrument_token", "ts", "score_id", hit.alias("hit"))
+        .select(*keys, "ts", "score_id", hit.alias("hit"))
     )
-    keys = ["threshold_pct", "instrument_token"]
-    signals = with_cooldown(candidates, keys, ["score_id"], settings.cooldown_seconds, slicing).where("passed")
-    every_threshold = scores.sparkSession.range(1, numPartitions=1).select(thresholds)
+    # A threshold that lets nothing through is still reported, by a row that none of the counts sees.
+    every_threshold = spark.range(1, numPartitions=1).select(thresholds)
     return (
-        signals.unionByName(every_threshold, allowMissingColumns=True)
+        with_cooldown(candidates, keys, ["score_id"], settings.cooldown_seconds, slices)
+        .where(F.col("passed"))
+        .unionByName(every_threshold, allowMissingColumns=True)
         .groupBy("threshold_pct")
         .agg(F.count("passed").alias("signals"), F.count("hit").alias("labelled"), F.count_if("hit").alias("hits"))
-        .withColumn("hit_rate", ratio(F.col("hits"), F.col("labelled"), None))
+        .withColumn("hit_rate", F.try_divide("hits", "labelled"))
     )
 
 
-def signal_outcomes(
-    signals: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
-) -> DataFrame:
-    """Hits and returns of sent signals by day, model and direction, from the last price before to the horizon."""
-    token = ["instrument_token"]
-    due, slack = shifted("ts", settings.horizon_seconds * SECOND), settings.horizon_slack_seconds * SECOND
-    rows = without_copies(signals, ["ts", *token])
-    rows = asof_join(rows, ticks, token, F.col("ts"), "last_price", "start", slicing=slicing)
-    rows = asof_join(rows, ticks, token, due, "last_price", "end", forward=True, within=slack, slicing=slicing)
-
-    change = ratio(F.col("end.value") - F.col("start.value"), F.col("start.value"), None)
-    judged, hits = F.count(change), F.count_if(is_hit(F.col("signal"), change > settings.rise_threshold))
-    return rows.groupBy(utc_date("ts").alias("trade_date"), "model_name", "model_version", "signal").agg(
-        F.count("*").alias("signals"),
-        judged.alias("judged"),
-        hits.alias("hits"),
-        F.avg("confidence").alias("mean_confidence"),
-        ratio(hits, judged, None).alias("hit_rate"),
-        F.avg(change).alias("mean_return"),
+def signal_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hits and returns of the sent signals by day, model and direction, from the last price before to a minute on."""
+    signals = spark.read.schema(SIGNAL).parquet(f"{data_dir}/stored_signals.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+    slices = fit_slices(signals, ticks)
+
+    # Ticks have no signal and so sort before the signals of their instant, each of which takes the latest tick so far.
+    sent = signals.select("ts", "instrument_token", "model_name", "model_version", "signal", "confidence").distinct()
+    both = sent.unionByName(ticks.select("ts", "instrument_token", "last_price"), allowMissingColumns=True)
+    tick = F.when(F.col("signal").isNull(), F.struct("ts", "last_price"))
+    started = with_running_max(both, "start", tick, ["instrument_token"], ["ts", "signal"], slices)
+    started = started.where(F.col("signal").isNotNull())
+
+    horizon, start_price = F.lit(settings.horizon_seconds), F.col("start.last_price")
+    change = F.when(start_price > 0, (F.col("future_price") - start_price) / start_price)
+    rose = change > settings.rise_threshold
+    hit = ((F.col("signal") == BUY_CALL) & rose) | ((F.col("signal") == BUY_PUT) & ~rose)
+    return (
+        with_future_tick(started, ticks, "instrument_token", horizon, settings.horizon_slack_seconds, slices)
+        .groupBy(utc_date("ts").alias("trade_date"), "model_name", "model_version", "signal")
+        .agg(
+            F.count("*").alias("signals"),
+            F.count(change).alias("judged"),
+            F.count_if(hit).alias("hits"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.try_divide(F.count_if(hit), F.count(change)).alias("hit_rate"),
+            F.avg(change).alias("mean_return"),
+        )
     )

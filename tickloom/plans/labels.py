@@ -1,105 +1,330 @@
-"""Forward labels: did the price rise within the horizon?"""
+"""Forward labels for the stored feature rows, and the other steps that make them ready for a model.
 
+A row's label says whether the first price of its symbol 60 to 90 seconds later was more than 0.3% above its mid price.
+Everything is split by time and never shuffled, so that no model learns from the future of a row it is judged on.
+"""
+
+import logging
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite, ratio
-from tickloom.functions.time import SECOND, shifted, utc_date
-from tickloom.operators.asof import asof_join
-from tickloom.operators.slicing import BY_MINUTE, Slicing
-from tickloom.plans.features import distinct_features
-from tickloom.schemas import DOUBLE, FEATURES, INT, LONG, STRING, TIMESTAMP, record
+from tickloom.functions.columns import SECOND, all_features_finite, feature_vector, require_features, utc_date
+from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments, with_time_split
+from tickloom.schemas import FEATURES, TICK
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.storage import prepare_checkpoint_dir, replacing_days, scratch_folder
+
+log = logging.getLogger(__name__)
 
-OUTCOME = record(future_ts=TIMESTAMP, future_price=DOUBLE, label=INT)
 
-TRAINING_ROW = record(
-    record(ts=TIMESTAMP, trading_symbol=STRING, instrument_token=LONG, **dict.fromkeys(FEATURES, DOUBLE)), OUTCOME
-)
+def with_future_tick(
+    rows: DataFrame, ticks: DataFrame, key: str, horizon_seconds: Column, slack_seconds: int, slices: Slices
+) -> DataFrame:
+    """Add ``future_ts`` and ``future_price``: the first tick with a row's ``key`` once the horizon has passed.
+
+    Both are null unless that tick comes within the slack. Of simultaneous ticks, the lowest token is taken.
+
+    No pairs are formed. Rows, at the time they fall due, and ticks are sorted together from the latest back, and each
+    row takes the last tick before it in that order.
+    """
+    slack = slack_seconds * SECOND
+    asks = rows.withColumn("due", F.unix_micros("ts") + horizon_seconds.cast("long") * SECOND)
+    offers = ticks.select(
+        key,
+        F.unix_micros("ts").alias("due"),
+        F.col("instrument_token").alias("offered_by"),
+        F.col("ts").alias("future_ts"),
+        F.col("last_price").alias("future_price"),
+    )
+    both, groups = asks.unionByName(offers, allowMissingColumns=True), [key]
+    if slices.width is not None:
+        # A tick answers rows of only a few slices before its own. Repeating each slice's first tick in those makes the
+        # slices independent of each other.
+        groups.append("slice")
+        own_slice, reach = F.floor(F.col("due") / slices.width), F.floor((F.col("due") - slack) / slices.width)
+        repeated = (
+            offers.withColumn("slice", own_slice)
+            .where(reach < F.col("slice"))
+            .withColumn("place", F.row_number().over(Window.partitionBy(groups).orderBy("due", "offered_by")))
+            .where(F.col("place") == 1)
+            .withColumn("reach", F.greatest(reach, F.lag("slice").over(Window.partitionBy(key).orderBy("slice"))))
+            .select(*offers.columns, F.explode(F.sequence("reach", F.col("slice") - 1)).alias("slice"))
+        )
+        both = both.withColumn("slice", own_slice).unionByName(repeated, allowMissingColumns=True)
+
+    latest_first = Window.partitionBy(groups).orderBy(F.desc("due"), F.desc_nulls_last("offered_by"))
+    from_then_on = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = {name: F.last(name, ignorenulls=True).over(from_then_on) for name in ("future_ts", "future_price")}
+    in_time = F.unix_micros("future_ts") - F.col("due") <= slack
+    return (
+        both.repartition(slices.tasks, *groups)
+        .withColumns(found)
+        .where(F.col("ts").isNotNull())
+        .select(*rows.columns, *(F.when(in_time, F.col(name)).alias(name) for name in found))
+    )
 
 
 def with_labels(
-    rows: DataFrame,
-    ticks: DataFrame,
-    settings: Settings = DEFAULTS,
-    slicing: Slicing = BY_MINUTE,
-    horizon_seconds: Column | None = None,
+    rows: DataFrame, ticks: DataFrame, settings: Settings, slices: Slices, horizon_seconds: Column | None = None
 ) -> DataFrame:
-    """Add ``future_ts``, ``future_price``, ``future_return`` and ``label`` to rows with a symbol and a mid price.
+    """Add the future tick of each row's symbol, its ``future_return`` against the mid price, and the ``label``.
 
-    The future tick is the symbol's first once the horizon has passed, if that comes within the slack. All four are
-    null without such a tick, or without a finite, positive mid price to compare it with.
+    The last two are null without such a tick, or without a finite, positive mid price to compare it with.
     """
     horizon = F.lit(settings.horizon_seconds) if horizon_seconds is None else horizon_seconds
-    due = shifted("ts", horizon.cast("long") * SECOND)
-    matched = asof_join(
-        rows,
-        ticks,
-        ["trading_symbol"],
-        due,
-        "last_price",
-        "_future",
-        forward=True,
-        within=settings.horizon_slack_seconds * SECOND,
-        lowest="instrument_token",
-        slicing=slicing,
-    )
+    matched = with_future_tick(rows, ticks, "trading_symbol", horizon, settings.horizon_slack_seconds, slices)
     mid = F.col("mid_price")
-    usable = is_finite(mid) & (mid > 0)
-    change = (F.col("_future.value") - mid) / mid
-    outcome = {
-        "future_ts": F.col("_future.ts"),
-        "future_price": F.col("_future.value"),
-        "future_return": change,
-        "label": (change > settings.rise_threshold).cast("int"),
-    }
-    return matched.withColumns({name: F.when(usable, value) for name, value in outcome.items()}).drop("_future")
+    change = F.when((mid > 0) & (mid < math.inf), (F.col("future_price") - mid) / mid)
+    return matched.withColumns({"future_return": change, "label": (change > settings.rise_threshold).cast("int")})
 
 
-def labelled(
-    rows: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
-) -> DataFrame:
-    """The rows that get a label, with it."""
-    return with_labels(rows, ticks, settings, slicing).where(F.col("label").isNotNull())
+def training_set(features: DataFrame, ticks: DataFrame, settings: Settings, slices: Slices) -> DataFrame:
+    """Each distinct stored feature row that gets a label. Features are left as they are, finite or not."""
+    require_features(features)
+    return (
+        with_labels(features.dropDuplicates(["ts", "trading_symbol"]), ticks, settings, slices)
+        .where(F.col("label").isNotNull())
+        .select("ts", "trading_symbol", "instrument_token", *FEATURES, "future_ts", "future_price", "label")
+    )
 
 
-def training_set(
-    features: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
+def feature_scalers(rows: DataFrame, *groups: str) -> DataFrame:
+    """Mean, population deviation and scale of each feature in the vectors ``x``. A constant feature has scale 1.
+
+    The vector is exploded within the scan and summed before the shuffle. That keeps the generated code small, where
+    five aggregates for each of the features would outgrow what the JVM compiles.
+    """
+    constant = F.min("value") == F.max("value")
+    return (
+        rows.select(*groups, F.posexplode("x").alias("feature_no", "value"))
+        .groupBy(*groups, "feature_no")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+            F.when(constant, 0.0).otherwise(F.stddev_pop("value")).alias("std"),
+        )
+        .withColumn("scale", F.when(F.col("std") > 0, F.col("std")).otherwise(1.0))
+    )
+
+
+def training_set_build(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    features_path: str | None = None,
+    ticks_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Each distinct stored feature row that gets a label. Features are left as they are, finite or not."""
-    return labelled(distinct_features(features), ticks, settings, slicing).select(TRAINING_ROW.names)
+    """Label the feature history, write it as the store's ``training_set`` table, report its balance and return it."""
+    table = f"{store_dir or scratch_folder(spark, 'store')}/training_set"
+    features = spark.read.parquet(features_path or f"{data_dir}/stored_features.parquet")
+    ticks = spark.read.schema(TICK).parquet(ticks_path or f"{data_dir}/stored_ticks.parquet")
 
+    rows = training_set(features, ticks, settings, fit_slices(features, ticks))
+    with replacing_days(table, features.select(utc_date("ts"))):
+        (
+            rows.withColumn("day", utc_date("ts"))
+            .hint("rebalance", "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(table)
+        )
 
-def _label_counts() -> list[Column]:
-    return [F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("up")]
+    written = spark.read.schema(rows.schema).parquet(table).select(rows.columns)
+    labels, up_share = written.agg(F.count("label"), F.avg("label")).first()
+    log.info("The training set has %d labels, of which %.1f%% are rises", labels, 100 * (up_share or 0))
+    return written
 
 
-def label_balance(
-    features: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
-) -> DataFrame:
-    """Per symbol and day: how many feature rows get a label, and what share of those are rises."""
-    up_pct = ratio(100 * F.col("up"), F.col("labelled"), None)
+def label_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per symbol and day, how many feature rows get a label and what share of those are rises."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+
+    rows = features.select("ts", "trading_symbol", "mid_price").distinct()
+    up_pct = F.try_divide(100 * F.col("up"), "labelled")
     return (
-        with_labels(distinct_features(features), ticks, settings, slicing)
+        with_labels(rows, ticks, settings, fit_slices(features, ticks))
         .groupBy("trading_symbol", utc_date("ts").alias("trade_date"))
-        .agg(F.count("*").alias("feature_rows"), *_label_counts())
+        .agg(
+            F.count("*").alias("feature_rows"),
+            F.count("label").alias("labelled"),
+            F.count_if(F.col("label") == 1).alias("up"),
+        )
         .withColumns({"up_pct": up_pct, "down_pct": 100 - up_pct})
     )
 
 
-def horizon_sweep(
-    features: DataFrame,
-    ticks: DataFrame,
-    horizons: Sequence[int] = (15, 30, 60, 120, 300),
-    settings: Settings = DEFAULTS,
-    slicing: Slicing = BY_MINUTE,
+def label_horizon_sweep(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (15, 30, 60, 120, 300), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Label coverage, balance and mean return per symbol for several horizons, all in one as-of join."""
-    tried = distinct_features(features).withColumn("horizon_seconds", F.explode(F.lit(list(horizons))))
+    """Label coverage, balance and mean return per symbol for several horizons in seconds, all in one sort."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+
+    rows = features.select("ts", "trading_symbol", "mid_price").distinct()
+    tried = rows.withColumn("horizon_seconds", F.explode(F.lit(list(horizons))))
     return (
-        with_labels(tried, ticks, settings, slicing, F.col("horizon_seconds"))
+        with_labels(tried, ticks, settings, fit_slices(features, ticks), F.col("horizon_seconds"))
         .groupBy("trading_symbol", "horizon_seconds")
-        .agg(*_label_counts(), F.avg("future_return").alias("mean_return"))
+        .agg(
+            F.count("label").alias("labelled"),
+            F.count_if(F.col("label") == 1).alias("up"),
+            F.avg("future_return").alias("mean_return"),
+        )
+    )
+
+
+def training_row_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per symbol, the repeated, null, NaN and infinite feature rows, and whether enough clean ones remain to train."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    require_features(features)
+
+    verdicts = ["null_rows", "nan_rows", "infinite_rows", "clean_rows"]
+    verdict = (
+        F.when(all_features_finite(), "clean_rows")
+        .when(reduce(or_, map(F.isnull, FEATURES)), "null_rows")
+        .when(reduce(or_, map(F.isnan, FEATURES)), "nan_rows")
+        .otherwise("infinite_rows")
+    )
+    return (
+        features.groupBy("ts", "trading_symbol", verdict.alias("verdict"))
+        .count()
+        .groupBy("trading_symbol")
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            F.count("*").alias("distinct_rows"),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts),
+        )
+        .withColumn("enough_rows", F.col("clean_rows") >= settings.min_tree_rows)
+    )
+
+
+def chronological_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All clean feature rows numbered by time, and split exactly 80 to 20 into training and test rows."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    keys = features.where(all_features_finite()).select("ts", "trading_symbol").distinct()
+    return with_time_split(keys, [], settings.train_pct, fit_slices(features)).select(
+        "ts", "trading_symbol", "row_no", F.when(F.col("is_train"), "train").otherwise("test").alias("split")
+    )
+
+
+def class_weight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each symbol's weight for the rising class, which makes both classes of its training rows count the same."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+    slices = fit_slices(features, ticks)
+
+    prepare_checkpoint_dir(spark)
+    labels = training_set(features.where(all_features_finite()), ticks, settings, slices)
+    labels = labels.select("ts", "trading_symbol", "label").checkpoint()
+    is_train, up_share = F.col("is_train"), F.col("up_share")
+    return (
+        with_time_split(labels, ["trading_symbol"], settings.train_pct, slices)
+        .groupBy("trading_symbol")
+        .agg(
+            F.count_if(is_train).alias("train_rows"),
+            F.count_if(~is_train).alias("test_rows"),
+            F.avg(F.when(is_train, F.col("label"))).alias("up_share"),
+        )
+        .withColumn("up_weight", F.when(up_share > 0, (1 - up_share) / up_share).otherwise(1.0))
+    )
+
+
+def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's mean and standard deviation of every feature, over its clean rows."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    clean = features.where(all_features_finite()).dropDuplicates(["ts", "trading_symbol"])
+    return feature_scalers(clean.withColumn("x", F.array(FEATURES)), "trading_symbol").select(
+        "trading_symbol",
+        F.get(F.lit(FEATURES), "feature_no").alias("feature"),
+        "feature_no",
+        "row_count",
+        "mean",
+        "std",
+        "scale",
+    )
+
+
+def training_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean labelled rows, split by time, and standardised and weighted by what the training rows alone show."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+    slices = fit_slices(features, ticks)
+
+    prepare_checkpoint_dir(spark)
+    examples = training_set(features.where(all_features_finite()), ticks, settings, slices)
+    examples = examples.select("ts", "trading_symbol", "label", F.array(FEATURES).alias("x")).checkpoint()
+
+    # Only the keys are numbered. The wide rows then need no shuffle, just a comparison with the last training row.
+    place = F.struct(F.unix_micros("ts").alias("micros"), "trading_symbol")
+    numbered = with_time_split(examples.drop("x"), [], settings.train_pct, slices)
+    last, up_share = numbered.where(F.col("is_train")).agg(F.max(place), F.avg("label")).first()
+
+    is_train, scaled = F.lit(False), F.col("x")
+    if last is not None:
+        is_train = place <= F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
+        scalers = sorted(feature_scalers(examples.where(is_train)).collect())
+        scaled = F.array(*((F.col("x")[row.feature_no] - row.mean) / row.scale for row in scalers))
+    up_weight = (1 - up_share) / up_share if up_share else 1.0
+    return examples.select(
+        "ts",
+        "trading_symbol",
+        F.when(is_train, "train").otherwise("test").alias("split"),
+        "label",
+        F.when(is_train & (F.col("label") == 1), up_weight).otherwise(1.0).alias("weight"),
+        scaled.alias("features"),
+    )
+
+
+def training_sequences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each labelled row, the 60 labelled feature rows of its symbol before it, oldest first.
+
+    A sequence is sixty times the size of its row, so sequences are built after the last shuffle.
+    """
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+    slices, steps = fit_slices(features, ticks), settings.sequence_steps
+
+    labelled = training_set(features, ticks, settings, slices)
+    rows = labelled.select("ts", "trading_symbol", "label", feature_vector().alias("x"))
+    timeline = Window.partitionBy("trading_symbol", "segment").orderBy("ts")
+    past = {
+        "first_ts": F.lag("ts", steps).over(timeline),
+        "last_ts": F.lag("ts").over(timeline),
+        "sequence": F.collect_list("x").over(timeline.rowsBetween(-steps, -1)),
+    }
+    return (
+        overlapping_segments(rows, ["trading_symbol"], steps, slices)
+        .withColumns(past)
+        .where(F.col("first_ts").isNotNull() & ~F.col("borrowed"))
+        .select("ts", "trading_symbol", "label", *past)
+    )
+
+
+def scoring_sequences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each feature row of a warmed-up instrument, its last 60 rows up to itself, padded in front with zeros."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    steps = settings.sequence_steps
+
+    rows = (
+        features.where(F.col("instrument_token") != 0)
+        .dropDuplicates(["ts", "trading_symbol"])
+        .select("ts", "trading_symbol", "instrument_token", feature_vector().alias("x"))
+    )
+    timeline = Window.partitionBy("instrument_token", "segment").orderBy("ts", "trading_symbol")
+    real_steps = F.size("real")
+    padding = F.array_repeat(F.array_repeat(F.lit(0.0), len(FEATURES)), steps - real_steps)
+    sequence = F.when(real_steps == steps, F.col("real")).otherwise(F.concat(padding, "real"))
+    return (
+        overlapping_segments(rows, ["instrument_token"], steps - 1, fit_slices(features))
+        .withColumn("real", F.collect_list("x").over(timeline.rowsBetween(1 - steps, Window.currentRow)))
+        .where((real_steps >= settings.min_sequence_steps) & ~F.col("borrowed"))
+        .select("ts", "trading_symbol", "instrument_token", real_steps.alias("real_steps"), sequence.alias("sequence"))
     )

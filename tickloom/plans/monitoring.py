@@ -1,67 +1,83 @@
-"""Reports on the health of the feed and of the models' input."""
+"""Reports on the health of the feed, and on drift in the models' input."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.instruments import has_token
-from tickloom.functions.numbers import is_finite, or_zero
-from tickloom.functions.time import DAY, HOUR, MINUTE, SECOND, period_start, utc_date
-from tickloom.operators.latest import ranked_per_key
-from tickloom.operators.running import with_running
-from tickloom.operators.slicing import BY_MINUTE, Slicing, over_all_cores
-from tickloom.plans.ticks import ARRIVAL_ORDER, TICK_KEY, with_tick_key
-from tickloom.schemas import FEATURES
+from tickloom.functions.columns import SECOND, utc_date
+from tickloom.operators.timelines import fit_slices, with_running_max
+from tickloom.schemas import EVENT_TIMES, FEATURES, FEED_TICK
 from tickloom.settings import DEFAULTS, Settings
 
 # Quantile sketches are off by at most 1/2000 in rank; distinct counts have a standard error of 0.8%.
-_QUANTILE_ACCURACY = 2_000
-_DISTINCT_SKETCH_BITS = 14
+QUANTILE_ACCURACY = 2_000
+DISTINCT_SKETCH_BITS = 14
 
 
-def stage_counters(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per day of arrival: what became of the ticks on their way to the tick table and to live feature rows."""
-    priced = F.col("priced")
-    ticks = with_tick_key(feed).groupBy(*TICK_KEY, *ARRIVAL_ORDER, (or_zero("last_price") > 0).alias("priced")).count()
+def stage_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per day of arrival, what became of the ticks on their way to the tick table and to live feature rows."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+
+    feed = feed.fillna(0, ["instrument_token", "last_price"]).withColumn("ts", F.coalesce(*EVENT_TIMES))
+    feed = feed.withColumn("priced", F.col("last_price") > 0)
+    ticks = feed.groupBy("tick_id", "received_at", "instrument_token", "priced").count()
     day = utc_date("received_at").alias("received_date")
+    has_token, priced = F.col("instrument_token") != 0, F.col("priced")
 
     received = ticks.groupBy(day).agg(
         F.sum("count").alias("rows_received"),
         F.count("*").alias("ticks"),
-        F.count_if(~has_token()).alias("without_token"),
-        F.count_if(has_token() & ~priced).alias("unpriced"),
-        F.count_if(has_token() & priced).alias("priced"),
+        F.count_if(~has_token).alias("without_token"),
+        F.count_if(has_token & ~priced).alias("unpriced"),
+        F.count_if(has_token & priced).alias("priced"),
     )
-    first_ticks = ranked_per_key(
-        ticks.where(has_token()), ["instrument_token"], ARRIVAL_ORDER, settings.warm_up_ticks - 1, "arrival_no"
+    # Only each instrument's first few ticks are ranked. Spark picks them before the shuffle.
+    by_arrival = Window.partitionBy("instrument_token").orderBy("received_at", "tick_id")
+    warming = (
+        ticks.where(has_token)
+        .withColumn("arrival_no", F.row_number().over(by_arrival))
+        .where(F.col("arrival_no") < settings.warm_up_ticks)
+        .groupBy(day)
+        .agg(F.count_if(~priced).alias("warming_unpriced"), F.count_if(priced).alias("warming_priced"))
     )
-    warming = first_ticks.groupBy(day).agg(
-        F.count_if(~priced).alias("warming_unpriced"), F.count_if(priced).alias("warming_priced")
+    stored = (
+        feed.groupBy("instrument_token", "ts")
+        .agg(F.max("received_at").alias("received_at"))
+        .groupBy(day)
+        .agg(F.count("*").alias("ticks_stored"))
     )
-    winners = with_tick_key(feed).groupBy(*TICK_KEY).agg(F.max("received_at").alias("received_at"))
-    stored = winners.groupBy(day).agg(F.count("*").alias("ticks_stored"))
-
-    days = received.join(warming, "received_date", "left").join(stored, "received_date", "left").fillna(0)
-    return days.selectExpr(
-        "received_date",
-        "rows_received",
-        "ticks",
-        "without_token",
-        "warming_unpriced + warming_priced AS warming_up",
-        "unpriced - warming_unpriced AS without_price",
-        "priced - warming_priced AS features_computed",
-        "ticks_stored",
+    return (
+        received.join(warming, "received_date", "left")
+        .join(stored, "received_date", "left")
+        .fillna(0)
+        .select(
+            "received_date",
+            "rows_received",
+            "ticks",
+            "without_token",
+            (F.col("warming_unpriced") + F.col("warming_priced")).alias("warming_up"),
+            (F.col("unpriced") - F.col("warming_unpriced")).alias("without_price"),
+            (F.col("priced") - F.col("warming_priced")).alias("features_computed"),
+            "ticks_stored",
+        )
     )
 
 
-def late_tick_report(feed: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
-    """Per instrument and day: how many ticks came after a newer one, and how far behind they were."""
-    ticks = with_tick_key(feed.where(has_token())).select(*TICK_KEY, *ARRIVAL_ORDER).distinct()
-    arrived, happened = F.unix_micros("received_at"), F.unix_micros("ts")
-    lag = F.col("newest") - happened
+def late_tick_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per instrument and day, how many ticks arrived after a newer one, and how far behind they were."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    slices = fit_slices(feed, time="received_at")
+
+    ticks = (
+        feed.where(F.col("instrument_token") != 0)
+        .select("tick_id", "received_at", "instrument_token", F.unix_micros(F.coalesce(*EVENT_TIMES)).alias("happened"))
+        .distinct()
+    )
+    lag = F.col("newest") - F.col("happened")
     return (
-        with_running(ticks, ["instrument_token"], arrived, ["tick_id"], slicing, maxima={"newest": happened})
+        with_running_max(ticks, "newest", F.col("happened"), ["instrument_token"], ["received_at", "tick_id"], slices)
         .groupBy("instrument_token", utc_date("received_at").alias("received_date"))
         .agg(
             F.count("*").alias("ticks"),
@@ -72,89 +88,76 @@ def late_tick_report(feed: DataFrame, settings: Settings = DEFAULTS, slicing: Sl
     )
 
 
-def delay_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per hour: the greatest delay between exchange and receiver, and estimates of its quantiles."""
+def feed_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The spells of more than 30 seconds within a day in which the feed was silent: those to fill from a recording.
+
+    No such spell fits inside one interval of that length, so only each interval's first and last arrival is sorted.
+    """
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    silence = (F.unix_micros("resumed_at") - F.unix_micros("silent_from")) / SECOND
+    return (
+        feed.groupBy(F.window("received_at", f"{settings.stats_seconds} seconds"), utc_date("received_at").alias("day"))
+        .agg(F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_arrival"))
+        .withColumn("silent_from", F.lag("last_arrival").over(Window.partitionBy("day").orderBy("resumed_at")))
+        .where(silence > settings.stats_seconds)
+        .select(F.col("day").alias("received_date"), "silent_from", "resumed_at", silence.alias("silent_seconds"))
+    )
+
+
+def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the greatest delay between exchange and receiver, and estimates of its median and tail."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
     delay = F.unix_micros("received_at") - F.unix_micros("exchange_timestamp")
-    quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return (
         feed.where(F.col("exchange_timestamp").isNotNull())
-        .groupBy(period_start("received_at", HOUR).alias("hour_start"))
+        .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("ticks"),
             F.max(delay).alias("max_delay_us"),
-            *(quantiles[position].alias(f"p{percent}_us") for position, percent in enumerate(percents)),
+            quantiles[0].alias("p50_us"),
+            quantiles[1].alias("p95_us"),
+            quantiles[2].alias("p99_us"),
         )
     )
 
 
-def active_instruments(feed: DataFrame) -> DataFrame:
-    """Ticks and an estimate of the distinct instruments per half hour, and per day by merging those sketches."""
-    half_hours = (
-        feed.where(has_token())
-        .groupBy(period_start("received_at", 30 * MINUTE).alias("start"))
-        .agg(F.count("*").alias("ticks"), F.hll_sketch_agg("instrument_token", _DISTINCT_SKETCH_BITS).alias("sketch"))
-    )
-    periods = F.array(
-        F.struct(F.lit("half_hour").alias("period"), F.col("start").alias("period_start")),
-        F.struct(F.lit("day").alias("period"), period_start("start", DAY).alias("period_start")),
-    )
+def active_instruments_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of instruments that tick in each half hour and day, to notice lost subscriptions.
+
+    The feed is read once: a day's sketch is the union of those of its half hours.
+    """
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
     return (
-        half_hours.select(F.inline(periods), "ticks", "sketch")
+        feed.where(F.col("instrument_token") != 0)
+        .groupBy(F.window("received_at", "30 minutes").start.alias("half_hour"))
+        .agg(F.count("*").alias("ticks"), F.hll_sketch_agg("instrument_token", DISTINCT_SKETCH_BITS).alias("sketch"))
+        .withColumn("day", F.window("half_hour", "1 day").start)
+        .unpivot(["ticks", "sketch"], ["half_hour", "day"], "period", "period_start")
         .groupBy("period", "period_start")
         .agg(F.sum("ticks").alias("ticks"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("instruments"))
     )
 
 
-def feature_quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
-    """Estimated daily percentiles of each feature's finite values."""
-    shares = [percent / 100 for percent in percents]
-
-    def summary(name: str) -> Column:
-        value = F.when(is_finite(name), F.col(name))
-        quantiles = F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
-        return F.struct(F.lit(name).alias("feature"), F.count(value).alias("value_count"), quantiles.alias("quantiles"))
-
+def feature_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
+) -> DataFrame:
+    """The estimated daily percentiles of each feature's finite values, to see whether the models' input drifts."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    # Sketching costs more than a shuffle, so a few files are first dealt out to all cores.
+    if len(features.inputFiles()) < spark.sparkContext.defaultParallelism:
+        features = features.repartition(spark.sparkContext.defaultParallelism)
+
+    shares, summaries = F.lit([percent / 100 for percent in percents]), []
+    for name in FEATURES:
+        value = F.when(F.abs(name) < math.inf, F.col(name))
+        quantiles = F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("quantiles")
+        summaries.append(F.struct(F.lit(name).alias("feature"), F.count(value).alias("value_count"), quantiles))
     return (
-        over_all_cores(features)
-        .groupBy(utc_date("ts").alias("trade_date"))
-        .agg(F.array(*map(summary, FEATURES)).alias("summaries"))
+        features.groupBy(utc_date("ts").alias("trade_date"))
+        .agg(F.array(summaries).alias("summaries"))
         .select("trade_date", F.inline("summaries"))
         .select("*", F.posexplode("quantiles").alias("position", "value"))
         .withColumn("percent", F.get(F.lit(list(percents)), "position"))
         .select("trade_date", "feature", "percent", "value_count", "value")
     )
-
-
-def ingest_rates(intervals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add rates and running totals to the tick counts of consecutive intervals."""
-    start = F.unix_micros("window_start")
-    running = with_running(
-        intervals, [], start, [], Slicing(DAY), sums={"total_ticks": F.col("ticks")}, maxima={"minus_first": -start}
-    )
-    elapsed = (start + F.col("minus_first")) / SECOND + settings.stats_seconds
-    return running.select(
-        "window_start",
-        "ticks",
-        (F.col("ticks") / settings.stats_seconds).alias("ticks_per_second"),
-        "total_ticks",
-        (F.col("total_ticks") / elapsed).alias("overall_rate"),
-        "last_received_at",
-    )
-
-
-def feed_outages(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The spells within a UTC day in which nothing at all arrived for more than ``stats_seconds``.
-
-    No such spell fits inside one interval of that length, so only each interval's first and last arrival is sorted.
-    """
-    interval = settings.stats_seconds * SECOND
-    intervals = feed.groupBy(utc_date("received_at").alias("received_date"), period_start("received_at", interval)).agg(
-        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_arrival")
-    )
-    silence = F.unix_micros("resumed_at") - F.unix_micros("silent_from")
-    arrival_before = F.lag("last_arrival").over(Window.partitionBy("received_date").orderBy("resumed_at"))
-    return (
-        intervals.withColumn("silent_from", arrival_before)
-        .where(silence > interval)
-        .select("received_date", "silent_from", "resumed_at", (silence / SECOND).alias("silent_seconds"))
-    )

@@ -1,62 +1,343 @@
-"""Option analytics on listed ticks: moneyness, model value, implied volatility, and their daily summaries."""
+"""Option analytics on the feed: open interest, spot, moneyness, Black-Scholes values and implied volatility.
 
-from pyspark.sql import Column, DataFrame
+Every job reads ``feed_ticks``, keeps the last version of each tick, and looks up its listing in ``instrument_dump``.
+Options are tied to their index and to each other by the exact ``name`` of their underlying.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.instruments import CALL, PUT, is_option, is_type
-from tickloom.functions.pricing import implied_volatility, normal_cdf, standard_scores
-from tickloom.functions.time import utc_date
+from tickloom.functions.columns import utc_date
+from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments
+from tickloom.schemas import CALL, EVENT_TIMES, FEED_TICK, INDEX, INSTRUMENT_DUMP, PUT
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.instruments import live_options, nearest_rung, strike_ladders, with_listing
+from tickloom.sources.storage import prepare_checkpoint_dir
+from tickloom.sources.ticks import settled_ticks
 
+SYMBOL_KEY = ["trading_symbol", "name", "instrument_type"]
 DAYS_PER_YEAR = 365
 
+# Neither Spark nor numpy has erf. These are the coefficients, highest power first, of Hart's rational approximation
+# of the normal tail ("Computer Approximations", 1968, no. 5666); its absolute error is near double precision.
+TAIL_NUMERATOR = (
+    0.0352624965998911,
+    0.700383064443688,
+    6.37396220353165,
+    33.912866078383,
+    112.079291497871,
+    221.213596169931,
+    220.206867912376,
+)
+TAIL_DENOMINATOR = (
+    0.0883883476483184,
+    1.75566716318264,
+    16.064177579207,
+    86.7807322029461,
+    296.564248779674,
+    637.333633378831,
+    793.826512519948,
+    440.413735824752,
+)
+TAIL_END = 40.0
+
+
+def market_marks(ticks: DataFrame, *per: Column) -> DataFrame:
+    """The few listed ticks that hold the market's state: each option's last open interest, each index's last price.
+
+    Put in front of later ticks, they stand in for everything before those.
+    """
+    kind = F.col("instrument_type")
+    latest_first = Window.partitionBy(*SYMBOL_KEY, *per).orderBy(F.desc("ts"), F.desc("tick_id"))
+    return (
+        ticks.where(F.col("name").isNotNull() & ((kind == INDEX) | (kind.isin(CALL, PUT) & (F.col("oi") != 0))))
+        .withColumn("recency", F.row_number().over(latest_first))
+        .where(F.col("recency") == 1)
+        .select(*SYMBOL_KEY, "ts", "tick_id", "last_price", "oi")
+    )
+
+
+def with_market_state(ticks: DataFrame, slices: Slices) -> DataFrame:
+    """Add the state of each listed tick's underlying as of that tick, in order of ``ts``, then ``tick_id``.
+
+    ``spot``, ``spot_ts`` and ``spot_tick_id`` describe the latest index tick. ``put_oi`` and ``call_oi`` sum the latest
+    open interest of every option, kept as a running sum of the options' changes; ``pcr_oi`` is their ratio.
+    """
+    kind, named, is_tick = F.col("instrument_type"), F.col("name").isNotNull(), F.col("ts").isNotNull()
+    rows = ticks.withColumns(
+        {
+            "reported_oi": F.when(named & kind.isin(CALL, PUT) & (F.col("oi") != 0), F.col("oi")),
+            "index_tick": F.when(named & (kind == INDEX), F.struct("ts", "tick_id", "last_price")),
+            "opening_put_oi": F.lit(0),
+            "opening_call_oi": F.lit(0),
+        }
+    )
+    groups = ["name"]
+    if slices.width is not None:
+        groups.append("slice")
+        rows = rows.withColumn("slice", F.floor(F.unix_micros("ts") / slices.width))
+        rows = rows.unionByName(_opening_rows(rows), allowMissingColumns=True)
+
+    of_symbol = Window.partitionBy(*SYMBOL_KEY, *groups[1:]).orderBy("ts", "tick_id")
+    previous_oi = F.last("reported_oi", ignorenulls=True).over(of_symbol.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = Window.partitionBy(groups).orderBy("ts", "tick_id").rowsBetween(Window.unboundedPreceding, 0)
+    put_change = F.coalesce(F.when(kind == PUT, F.col("oi_change")), "opening_put_oi")
+    call_change = F.coalesce(F.when(kind == CALL, F.col("oi_change")), "opening_call_oi")
+    return (
+        rows.repartition(slices.tasks, *groups)
+        .withColumn("oi_change", F.when(is_tick, F.col("reported_oi") - F.coalesce(previous_oi, F.lit(0))))
+        .withColumns(
+            {
+                "put_oi": F.sum(put_change).over(so_far),
+                "call_oi": F.sum(call_change).over(so_far),
+                "index_tick": F.last("index_tick", ignorenulls=True).over(so_far),
+            }
+        )
+        .where(is_tick)
+        .select(
+            *ticks.columns,
+            F.col("index_tick.last_price").alias("spot"),
+            F.col("index_tick.ts").alias("spot_ts"),
+            F.col("index_tick.tick_id").alias("spot_tick_id"),
+            "put_oi",
+            "call_oi",
+            F.when(F.col("call_oi") > 0, F.col("put_oi") / F.col("call_oi")).otherwise(1.0).alias("pcr_oi"),
+        )
+    )
+
+
+def _opening_rows(rows: DataFrame) -> DataFrame:
+    """Rows without a ``ts`` that sort first in each time slice, and give it the state that earlier slices left.
+
+    There are few underlyings, so their timelines must be cut up. Each slice gets one row with the sums and the spot,
+    and one for each option that reports in it, with the open interest to which its first change refers.
+    """
+    closing_oi = F.max_by("reported_oi", F.when(F.col("reported_oi").isNotNull(), F.struct("ts", "tick_id")))
+    past_of_symbol = Window.partitionBy(SYMBOL_KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    prepare_checkpoint_dir(rows.sparkSession)
+    symbols = (
+        rows.where(F.col("name").isNotNull())
+        .groupBy(*SYMBOL_KEY, "slice")
+        .agg(closing_oi.alias("closing_oi"), F.max("index_tick").alias("index_tick"))
+        .withColumn("reported_oi", F.last("closing_oi", ignorenulls=True).over(past_of_symbol))
+        .checkpoint()
+    )
+
+    kind, change = F.col("instrument_type"), F.col("closing_oi") - F.coalesce("reported_oi", F.lit(0))
+    past_of_underlying = Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    underlyings = (
+        symbols.groupBy("name", "slice")
+        .agg(
+            F.max("index_tick").alias("index_tick"),
+            F.sum(F.when(kind == PUT, change)).alias("put_change"),
+            F.sum(F.when(kind == CALL, change)).alias("call_change"),
+        )
+        .select(
+            "name",
+            "slice",
+            F.max("index_tick").over(past_of_underlying).alias("index_tick"),
+            F.sum("put_change").over(past_of_underlying).alias("opening_put_oi"),
+            F.sum("call_change").over(past_of_underlying).alias("opening_call_oi"),
+        )
+    )
+    options = symbols.dropna(subset=["closing_oi", "reported_oi"]).select(*SYMBOL_KEY, "slice", "reported_oi")
+    return underlyings.unionByName(options, allowMissingColumns=True)
+
 
 def with_moneyness(ticks: DataFrame) -> DataFrame:
     """Add ``years_to_expiry`` and two distances from the strike to ticks that have their ``spot``.
 
     ``spot_distance_pct`` measures the index against the strike. ``atm_distance_pct`` measures the option's own price
-    against it, which is the form the saved models were trained on.
+    against it, which is the form that the models are trained on. Both are fractions.
     """
-    spot, strike = F.col("spot"), F.col("strike")
+    spot, strike, is_option = F.col("spot"), F.col("strike"), F.col("instrument_type").isin(CALL, PUT)
     days = F.datediff("expiry", utc_date("ts"))
-    measurable = is_option() & (spot > 0) & (strike > 0)
+    measurable = is_option & (spot > 0) & (strike > 0)
     return ticks.withColumns(
         {
-            "years_to_expiry": F.when(is_option() & (days > 0), days / DAYS_PER_YEAR),
+            "years_to_expiry": F.when(is_option & (days > 0), days / DAYS_PER_YEAR),
             "atm_distance_pct": F.when(measurable, F.abs(F.col("last_price") - strike) / strike).otherwise(0.0),
             "spot_distance_pct": F.when(measurable, F.abs(spot - strike) / spot).otherwise(0.0),
         }
     )
 
 
-def model_values(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The option ticks that can be priced, with ``model_value`` at the assumed volatility and ``intrinsic_value``."""
+def option_ticks(feed: DataFrame, dump: DataFrame) -> DataFrame:
+    """The settled ticks of calls and puts, each with its listing, the spot at its time, and its moneyness."""
+    slices = fit_slices(feed, time=F.coalesce(*EVENT_TIMES))
+    ticks = with_listing(settled_ticks(feed), dump, slices, counted=feed)
+    ticks = with_market_state(ticks.where(F.col("instrument_type").isin(CALL, PUT, INDEX)), slices)
+    return with_moneyness(ticks.where(F.col("instrument_type") != INDEX))
+
+
+def with_implied_volatility(ticks: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``iv_approx`` to ticks that have their moneyness; 0 where no allowed volatility explains the price.
+
+    By put-call parity a call and a put of one strike share their time value, which is the whole value of the one that
+    is out of the money. So one equation serves both. It is solved for an Arrow batch at a time by Newton steps on the
+    logarithm of that value, halving a bracket whenever a step would leave it.
+    """
+    least, most = settings.min_volatility, settings.max_volatility
+
+    def cdf(x: np.ndarray) -> np.ndarray:
+        distance = np.minimum(np.abs(x), TAIL_END)
+        tail = np.exp(distance**2 / -2) * np.polyval(TAIL_NUMERATOR, distance) / np.polyval(TAIL_DENOMINATOR, distance)
+        return np.where(x > 0, 1 - tail, tail)
+
+    @F.pandas_udf("double")
+    def solve(time_value: pd.Series, spot: pd.Series, present_strike: pd.Series, years: pd.Series) -> pd.Series:
+        inputs = np.array([time_value, np.minimum(spot, present_strike), np.maximum(spot, present_strike), years])
+        posed = np.isfinite(inputs).all(axis=0)
+        target, lesser, greater, years = inputs[:, posed]
+
+        def value_and_vega(volatility: np.ndarray | float, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            deviation = volatility * np.sqrt(years[rows])
+            d1 = np.log(lesser[rows] / greater[rows]) / deviation + deviation / 2
+            vega = lesser[rows] * np.sqrt(years[rows] / math.tau) * np.exp(d1**2 / -2)
+            return lesser[rows] * cdf(d1) - greater[rows] * cdf(d1 - deviation), vega
+
+        too_cheap = value_and_vega(least, slice(None))[0] - target
+        too_dear = target - value_and_vega(most, slice(None))[0]
+        volatility = np.select([too_cheap >= 0, too_dear >= 0], [least, most], math.sqrt(least * most))
+        low, high = np.full_like(volatility, least), np.full_like(volatility, most)
+        moving = np.flatnonzero((too_cheap < 0) & (too_dear < 0))
+        for _ in range(100):
+            if not moving.size:
+                break
+            guess = volatility[moving]
+            value, vega = value_and_vega(guess, moving)
+            low[moving] = floor = np.where(value < target[moving], guess, low[moving])
+            high[moving] = ceiling = np.where(value < target[moving], high[moving], guess)
+            with np.errstate(all="ignore"):
+                stepped = guess + np.log(target[moving] / value) * value / vega
+            volatility[moving] = np.where((floor <= stepped) & (stepped <= ceiling), stepped, (floor + ceiling) / 2)
+            moving = moving[np.abs(volatility[moving] - guess) > 1e-12]
+
+        solved = np.zeros(len(posed))
+        solved[posed] = np.where(np.maximum(too_cheap, too_dear) <= settings.price_tolerance, volatility, 0.0)
+        return pd.Series(solved)
+
+    price, spot, strike, years = F.col("last_price"), F.col("spot"), F.col("strike"), F.col("years_to_expiry")
+    side = F.when(F.col("instrument_type") == CALL, 1.0).otherwise(-1.0)
+    present_strike = strike * F.exp(-settings.interest_rate * years)
+    time_value = price - F.greatest(side * (spot - present_strike), F.lit(0.0))
+    solvable = (price > 0) & (spot > 0) & (strike > 0) & (years > 0) & (price >= side * (spot - strike))
+    return ticks.withColumn("iv_approx", solve(F.when(solvable, time_value), spot, present_strike, years))
+
+
+def normal_cdf(x: Column) -> Column:
+    """The standard normal distribution. ``x`` is used many times over, so pass a plain column."""
+    distance = F.least(F.abs(x), F.lit(TAIL_END))
+    numerator = denominator = F.lit(0.0)
+    for coefficient in TAIL_NUMERATOR:
+        numerator = numerator * distance + coefficient
+    for coefficient in TAIL_DENOMINATOR:
+        denominator = denominator * distance + coefficient
+    tail = F.exp(distance * distance / -2) * numerator / denominator
+    return F.when(x > 0, 1 - tail).when(x <= 0, tail)
+
+
+def latest_open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each option's last non-zero open interest, and when it was reported."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    ticks = with_listing(settled_ticks(feed), dump, fit_slices(feed, time=F.coalesce(*EVENT_TIMES)), counted=feed)
+
+    options = ticks.where(F.col("instrument_type").isin(CALL, PUT))
+    return market_marks(options).select("name", "instrument_type", "trading_symbol", "oi", "ts")
+
+
+def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As of every listed tick, the open interest of its underlying's puts against that of its calls."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    slices = fit_slices(feed, time=F.coalesce(*EVENT_TIMES))
+    ticks = with_listing(settled_ticks(feed), dump, slices, counted=feed).where(F.col("name").isNotNull())
+
+    return with_market_state(ticks, slices).select("instrument_token", "ts", "name", "put_oi", "call_oi", "pcr_oi")
+
+
+def spot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every option tick with the latest price of its underlying index, however old."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    return option_ticks(feed, dump).select("instrument_token", "ts", "name", "last_price", "spot", "spot_ts")
+
+
+def option_moneyness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every option tick's time to expiry, and the distances of its price and of the spot from its strike."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    return option_ticks(feed, dump).select(
+        "instrument_token",
+        "ts",
+        "instrument_type",
+        "last_price",
+        "strike",
+        "spot",
+        "years_to_expiry",
+        "atm_distance_pct",
+        "spot_distance_pct",
+    )
+
+
+def black_scholes_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The Black-Scholes value of every option tick at 30% volatility, beside its price and its intrinsic value."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+
     spot, strike, years = F.col("spot"), F.col("strike"), F.col("years_to_expiry")
+    is_put = F.col("instrument_type") == PUT
     present_strike = strike * F.exp(-settings.interest_rate * years)
+    deviation = settings.assumed_volatility * F.sqrt(years)
     call_value = spot * normal_cdf(F.col("d1")) - present_strike * normal_cdf(F.col("d2"))
-    values = {
-        "model_value": call_value + F.when(is_type(PUT), present_strike - spot).otherwise(0.0),
-        "intrinsic_value": F.greatest(F.when(is_type(PUT), strike - spot).otherwise(spot - strike), F.lit(0.0)),
-    }
     return (
-        ticks.where((spot > 0) & (strike > 0) & (years > 0))
-        .withColumns(standard_scores(spot, strike, years, settings.assumed_volatility, settings.interest_rate))
-        .withColumns(values)
-        .drop("d1", "d2")
+        option_ticks(feed, dump)
+        .where((spot > 0) & (strike > 0) & (years > 0))
+        .withColumn("d1", F.ln(spot / present_strike) / deviation + deviation / 2)
+        .withColumn("d2", F.col("d1") - deviation)
+        .select(
+            "instrument_token",
+            "ts",
+            "instrument_type",
+            "last_price",
+            (call_value + F.when(is_put, present_strike - spot).otherwise(0.0)).alias("model_value"),
+            F.greatest(F.when(is_put, strike - spot).otherwise(spot - strike), F.lit(0.0)).alias("intrinsic_value"),
+        )
     )
 
 
-def with_implied_volatility(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``iv_approx`` to ticks that have their moneyness; 0 where no volatility explains the price."""
-    inputs = map(F.col, ("last_price", "spot", "strike", "years_to_expiry"))
-    return ticks.withColumn("iv_approx", implied_volatility(*inputs, is_type(CALL), settings))
+def implied_volatility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The volatility at which the Black-Scholes value of each option tick meets its price; 0 if there is none."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    return with_implied_volatility(option_ticks(feed, dump), settings).select(
+        "instrument_token",
+        "ts",
+        "instrument_type",
+        "last_price",
+        "strike",
+        "spot",
+        "years_to_expiry",
+        "iv_approx",
+        (F.col("iv_approx") > 0).alias("solved"),
+    )
 
 
-def volatility_surface(ticks: DataFrame) -> DataFrame:
+def volatility_surface(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's solved implied volatilities by underlying, expiry, strike and type."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+
+    # Unsolved ticks are skipped by the aggregates. A filter before them would make Spark run the solver twice.
     solved = F.when(F.col("iv_approx") > 0, F.col("iv_approx"))
     return (
-        ticks.groupBy(utc_date("ts").alias("trade_date"), "name", "expiry", "strike", "instrument_type")
+        with_implied_volatility(option_ticks(feed, dump), settings)
+        .groupBy(utc_date("ts").alias("trade_date"), "name", "expiry", "strike", "instrument_type")
         .agg(
             F.count(solved).alias("solved_ticks"),
             F.avg(solved).alias("mean_iv"),
@@ -64,19 +345,53 @@ def volatility_surface(ticks: DataFrame) -> DataFrame:
             F.max(solved).alias("max_iv"),
             F.max_by(solved, F.when(solved.isNotNull(), F.struct("ts", "instrument_token"))).alias("last_iv"),
         )
-        .where("solved_ticks > 0")
+        .where(F.col("solved_ticks") > 0)
     )
 
 
-def closing_chain(ticks: DataFrame) -> DataFrame:
-    """Each day's last price and open interest of the call and the put, side by side per strike."""
+def option_chain_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's closing option chain: last price and open interest of the call and the put of every strike."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    ticks = with_listing(settled_ticks(feed), dump, fit_slices(feed, time=F.coalesce(*EVENT_TIMES)), counted=feed)
 
-    def last(name: str, condition: Column) -> Column:
-        return F.max_by(name, F.when(condition, F.struct("ts", "tick_id")))
+    is_call, is_put = F.col("instrument_type") == CALL, F.col("instrument_type") == PUT
+    has_price, has_oi, order = F.col("last_price") > 0, F.col("oi") != 0, F.struct("ts", "tick_id")
+    return (
+        ticks.where(is_call | is_put)
+        .dropna(subset=["name", "expiry", "strike"])
+        .groupBy(utc_date("ts").alias("trade_date"), "name", "expiry", "strike")
+        .agg(
+            F.max_by("last_price", F.when(is_call & has_price, order)).alias("call_price"),
+            F.max_by("oi", F.when(is_call & has_oi, order)).alias("call_oi"),
+            F.max_by("last_price", F.when(is_put & has_price, order)).alias("put_price"),
+            F.max_by("oi", F.when(is_put & has_oi, order)).alias("put_oi"),
+        )
+    )
+
+
+def atm_strike_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every index tick that opens a day or moves the at-the-money strike of the nearest expiry."""
+    feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    slices = fit_slices(feed, time=F.coalesce(*EVENT_TIMES))
 
-    closes = []
-    for side, kind in (("call", CALL), ("put", PUT)):
-        closes.append(last("last_price", is_type(kind) & (F.col("last_price") > 0)).alias(f"{side}_price"))
-        closes.append(last("oi", is_type(kind) & (F.col("oi") != 0)).alias(f"{side}_oi"))
-    options = ticks.where(is_option()).dropna(subset=["name", "expiry", "strike"])
-    return options.groupBy(utc_date("ts").alias("trade_date"), "name", "expiry", "strike").agg(*closes)
+    prepare_checkpoint_dir(spark)
+    spots = (
+        with_listing(settled_ticks(feed), dump, slices, counted=feed)
+        .where((F.col("instrument_type") == INDEX) & F.col("name").isNotNull() & (F.col("last_price") > 0))
+        .select("instrument_token", "ts", "tick_id", "dump_date", "name", F.col("last_price").alias("spot"))
+        .checkpoint()
+    )
+    spots = overlapping_segments(spots, ["dump_date", "name"], 1, slices)
+
+    # Each segment gets its own copy of the ladder, so that a busy index stays spread out in the join.
+    segment = ["dump_date", "name", "segment"]
+    ladders = spots.select(segment).distinct().join(strike_ladders(live_options(dump), 1), ["dump_date", "name"])
+    return (
+        spots.join(ladders, segment)
+        .withColumn("atm_strike", F.get("strikes", nearest_rung(F.col("strikes"), F.col("spot"))))
+        .withColumn("previous_strike", F.lag("atm_strike").over(Window.partitionBy(segment).orderBy("ts", "tick_id")))
+        .where(~F.col("previous_strike").eqNullSafe(F.col("atm_strike")) & ~F.col("borrowed"))
+        .select("instrument_token", "ts", "dump_date", "name", "spot", "atm_strike", "previous_strike")
+    )

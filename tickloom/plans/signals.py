@@ -1,114 +1,465 @@
-"""From feature rows or logged scores to votes, and from votes to signals."""
+"""From feature rows to trading signals: score them with the saved models, let the models vote, and cool down.
 
-from collections.abc import Sequence
+The models in use are few and small, so they are loaded once and travel with the tasks, which apply them to Arrow
+batches. The newest model is the one with the greatest ``saved_at``, then ``version``.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections import deque
+from collections.abc import Iterator
+from datetime import datetime
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tickloom.functions.instruments import has_token
-from tickloom.functions.votes import HOLD, direction, joint_vote, sequence_vote, tree_vote
-from tickloom.models.registry import ModelTimeline
-from tickloom.models.scoring import score_ensemble, score_sequences, tree_probability
-from tickloom.models.trees import TreeModel
-from tickloom.operators.cooldown import with_cooldown
-from tickloom.operators.latest import without_copies
-from tickloom.operators.slicing import BY_MINUTE, Slicing
-from tickloom.plans.features import FEATURE_KEY, with_history
-from tickloom.schemas import FEATURES, SIGNAL
+from tickloom.functions.columns import (
+    BUY_CALL,
+    HOLD,
+    SECOND,
+    ensemble_votes,
+    feature_vector,
+    require_features,
+    utc_date,
+    vote,
+)
+from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments
+from tickloom.schemas import FEATURES, MODEL_SCORE, SEQUENCE_MODEL, SIGNAL, TREE_MODEL
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.storage import list_paths, prepare_checkpoint_dir, replacing_days, scratch_folder
+
+MODEL_SCHEMAS = {"tree": TREE_MODEL, "sequence": SEQUENCE_MODEL}
+
+# So many sequences go through a network together, which keeps its temporaries in the processor's cache.
+_SEQUENCES_PER_CHUNK = 1_000
+_COOLDOWNS_PER_BLOCK = 20
+
+
+def unpack_model(saved: pa.StructScalar) -> dict:
+    """A row of a models table as a dictionary. Each tree becomes a matrix with one row per node and NaN for null."""
+    model = {name: saved[name].as_py() for name in saved if name != "trees"}
+    if model["feature_names"] not in (None, FEATURES):
+        raise ValueError(f"Model {model['version']} was trained on other features")
+    if "trees" in saved:
+        trees = saved["trees"].values
+        nodes = np.column_stack([field.to_numpy(zero_copy_only=False) for field in trees.flatten().flatten()])
+        model["trees"] = np.split(nodes, np.cumsum(trees.value_lengths()))[:-1]
+    return model
+
+
+def load_models(
+    spark: SparkSession, kind: str, folders: list[str], during: tuple[datetime, datetime] | None = None
+) -> tuple[list[dict], Column]:
+    """The ``tree`` or ``sequence`` models to use, and a column with the position in that list of each row's model.
+
+    By default that is the newest model for all rows. ``during`` a span of time, each row gets the newest that had
+    been saved by its ``ts``. The column is null where there is no model. One that was trained on a single symbol is
+    never chosen.
+    """
+    tables = [table for folder in folders for table in list_paths(spark, f"{folder}/{kind}_models.parquet")]
+    position = F.lit(None).cast("int")
+    if not tables:
+        return [], position
+
+    saved = spark.read.schema(MODEL_SCHEMAS[kind]).parquet(*tables).where(F.col("trading_symbol").isNull())
+    newest_first = [F.desc("saved_at"), F.desc("version")]
+    if during is None:
+        chosen = saved.orderBy(newest_first).limit(1)
+    else:
+        start, end = during
+        chosen = saved.where(F.col("saved_at") <= start).orderBy(newest_first).limit(1)
+        chosen = chosen.union(saved.where((F.col("saved_at") > start) & (F.col("saved_at") <= end)))
+    models = [unpack_model(row) for row in chosen.toArrow().to_struct_array()]
+    models.sort(key=lambda model: (model["saved_at"], model["version"]))
+
+    in_force = [F.lit(True) if during is None else F.col("ts") >= model["saved_at"] for model in models]
+    return models, F.coalesce(*(F.when(in_force[number], number) for number in reversed(range(len(models)))), position)
+
+
+def apply_trees(model: dict, x: np.ndarray) -> np.ndarray:
+    """A tree model's probability of a rise for each row of the matrix ``x``.
+
+    Every split is tested on all rows, and picks between its children's answers by byte arithmetic. For shallow trees
+    that is several times faster than following each row's own path.
+    """
+    columns = np.ascontiguousarray(((x - model["scaler_mean"]) / model["scaler_scale"]).T)
+
+    def reached_leaves(nodes: list[list[float]], position: int) -> np.ndarray:
+        feature, threshold, below, above, leaf = nodes[position]
+        if not math.isnan(leaf):
+            return np.min_scalar_type(len(nodes)).type(position)
+        if_below, if_above = reached_leaves(nodes, int(below)), reached_leaves(nodes, int(above))
+        return if_above ^ (if_above ^ if_below) * (columns[int(feature)] < threshold).view(np.uint8)
+
+    margin = np.zeros(len(x))
+    for tree in model["trees"]:
+        margin += tree[:, -1].take(reached_leaves(tree.tolist(), 0))
+    return 1 / (1 + np.exp(-margin))
+
+
+def apply_sequence_model(model: dict, steps: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    """A sequence model's probability of a rise for each column of ``sequences``.
+
+    Sequences of consecutive rows overlap almost entirely. So ``steps`` holds each feature vector once, and a sequence
+    lists positions in it, oldest first.
+    """
+    scaled = (steps - model["scaler_mean"]) / model["scaler_scale"]
+    if not model["layers"]:
+        means = np.hstack([sum(scaled[step] for step in sequences[-span:]) / span for span in model["spans"]])
+        return 1 / (1 + np.exp(-(means @ model["out_weight"] + model["out_bias"])))
 
+    # An LSTM's rows are the input gate, forget gate, candidate and output gate. As sigmoid(x) = 1 / (1 + exp(-x)) and
+    # tanh(x) = 2 sigmoid(2x) - 1, scaling the rows lets one exponential serve all four.
+    width = len(model["out_weight"])
+    factors = np.repeat([-1.0, -1.0, -2.0, -1.0], width)[:, None]
+    layers = [
+        (factors * layer["w_input"], factors * layer["w_hidden"], factors * np.array(layer["bias"])[:, None])
+        for layer in model["layers"]
+    ]
+    projected_steps = layers[0][0] @ scaled.T + layers[0][2]
+    margins = [np.empty(0)]
+    for start in range(0, sequences.shape[1], _SEQUENCES_PER_CHUNK):
+        chunk = sequences[:, start : start + _SEQUENCES_PER_CHUNK]
+        hidden, cell = np.zeros((2, len(layers), width, chunk.shape[1]))
+        for step in chunk:
+            for depth, (w_input, w_hidden, bias) in enumerate(layers):
+                gates = w_input @ hidden[depth - 1] + bias if depth else projected_steps.take(step, axis=1)
+                gates += w_hidden @ hidden[depth]
+                np.exp(gates, out=gates)
+                gates += 1
+                admit, keep, candidate, release = gates.reshape(4, width, -1)
+                cell[depth] = cell[depth] / keep + (2 / candidate - 1) / admit
+                hidden[depth] = np.tanh(cell[depth]) / release
+        margins.append(model["out_weight"] @ hidden[-1] + model["out_bias"])
+    return 1 / (1 + np.exp(-np.concatenate(margins)))
 
-def tree_scores(rows: DataFrame, trees: ModelTimeline, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tree model's probability and vote for every feature vector."""
-    scored = rows.withColumns({"model_version": trees.version(), "prob_up": tree_probability(trees)})
-    return scored.withColumns(tree_vote(F.col("prob_up"), settings.confidence_pct).named()).drop("x")
 
+def tree_probability(models: list[dict], model_no: Column) -> Column:
+    """The probability of a rise for the vector ``x``, by the model at position ``model_no``; null where that is."""
 
-def sequence_scores(
-    rows: DataFrame, networks: ModelTimeline, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE
+    @F.arrow_udf("double")
+    def score(vectors: pa.Array, model_numbers: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy().reshape(-1, len(FEATURES))
+        chosen = model_numbers.fill_null(-1).to_numpy()
+        probability = np.zeros(len(x))
+        for number in np.unique(chosen[chosen >= 0]):
+            probability[chosen == number] = apply_trees(models[number], x[chosen == number])
+        return pa.array(probability, mask=chosen < 0)
+
+    return score("x", model_no)
+
+
+def with_sequence_probability(
+    rows: DataFrame,
+    wanted: Column,
+    order: list[str],
+    models: list[dict],
+    model_no: Column,
+    settings: Settings,
+    slices: Slices,
 ) -> DataFrame:
-    """The sequence model's probability and vote for every feature vector of a warmed-up instrument."""
-    return (
-        score_sequences(rows.where(has_token()), networks, FEATURE_KEY, settings, slicing)
-        .withColumns({"model_version": networks.version(), "prob_up": F.col("sequence_prob")})
-        .withColumns(sequence_vote(F.col("prob_up"), settings.confidence_pct).named())
-        .drop("x", "sequence_prob")
+    """The ``wanted`` rows with ``sequence_prob``, from the last vectors ``x`` of their instrument in ``order``.
+
+    All rows count as steps. ``real_steps`` says how much of a row's sequence is not padding; the probability is null
+    until the instrument is warmed up, and where ``model_no`` is. Sequences are never built: sorted rows stream through
+    each task, which keeps only the last few between Arrow batches.
+    """
+    length = settings.sequence_steps
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = padding = np.zeros((1, len(FEATURES)))
+        ages = np.arange(length)[::-1, None]
+        for batch in batches:
+            steps = np.vstack([padding, steps[-length:], batch["x"].flatten().to_numpy().reshape(-1, len(FEATURES))])
+            own_step = len(steps) - len(batch) + np.flatnonzero(batch["wanted"].to_numpy(zero_copy_only=False))
+            batch = batch.filter(batch["wanted"])
+            sequences = np.where(ages < batch["real_steps"].to_numpy(), own_step - ages, 0)
+            chosen = batch["sequence_no"].fill_null(-1).to_numpy()
+            probability = np.zeros(len(batch))
+            for number in np.unique(chosen[chosen >= 0]):
+                its_rows = chosen == number
+                with np.errstate(over="ignore"):
+                    probability[its_rows] = apply_sequence_model(models[number], steps, sequences[:, its_rows])
+            yield batch.append_column("sequence_prob", pa.array(probability, mask=(chosen < 0) | np.isnan(probability)))
+
+    place = F.row_number().over(Window.partitionBy("instrument_token", "segment").orderBy(order))
+    sorted_rows = (
+        overlapping_segments(rows, ["instrument_token"], length - 1, slices)
+        .withColumn("real_steps", F.least(place, F.lit(length)))
+        .withColumn("wanted", F.coalesce(wanted, F.lit(False)) & ~F.col("borrowed"))
+        .withColumn("sequence_no", F.when(F.col("real_steps") >= settings.min_sequence_steps, model_no))
+        .sortWithinPartitions("instrument_token", "segment", *order)
     )
+    schema = StructType([*sorted_rows.schema, StructField("sequence_prob", DoubleType())])
+    scored = sorted_rows.mapInArrow(score, schema)
+    return scored.select(*rows.columns, "sequence_prob")
 
 
-def snapshot_columns(trees: ModelTimeline, settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """The names and values of the features that matter most to a row's tree model, as lists and as a JSON object."""
+def snapshot_columns(trees: list[dict], model_no: Column, settings: Settings) -> dict[str, Column]:
+    """The names and values of the features that matter most to each row's tree model, as lists and as JSON."""
+    rankings = [np.argsort(-np.array(model["importance"]), kind="stable") for model in trees]
+    tops = F.lit([ranking[: settings.snapshot_features].tolist() for ranking in rankings]).cast("array<array<int>>")
+    positions = F.coalesce(F.get(tops, model_no), F.array())
+    names = F.transform(positions, lambda position: F.lit(FEATURES)[position])
+    values = F.transform(positions, lambda position: F.col("x")[position])
+    as_json = F.to_json(F.map_from_arrays(names, values))
+    return {"top_features": names, "top_values": values, "features_snapshot": as_json}
 
-    def top(model: TreeModel) -> dict[str, Column]:
-        positions = model.top_features(settings.snapshot_features)
-        return {FEATURES[position]: F.col("x")[position].alias(FEATURES[position]) for position in positions}
 
-    return {
-        "top_features": trees.describe(lambda model: F.lit(list(top(model))), F.array().cast("array<string>")),
-        "top_values": trees.describe(lambda model: F.array(*top(model).values()), F.array().cast("array<double>")),
-        "features_snapshot": trees.describe(lambda model: F.to_json(F.struct(*top(model).values())), F.lit("{}")),
-    }
+def with_cooldown(candidates: DataFrame, keys: list[str], ties: list[str], seconds: int, slices: Slices) -> DataFrame:
+    """Pass each key's first candidate, then each one that comes at least ``seconds`` after the last that passed.
 
+    Candidates are taken in order of ``ts``, then ``ties``. Adds ``passed``, and ``passed_at``: the ``ts`` of the
+    candidate itself or of the one that holds it back.
 
-def distinct_scores(scores: DataFrame) -> DataFrame:
-    return without_copies(scores, ["score_id"])
+    Whether a candidate passes depends on which earlier ones did, so no window function can say it; a short loop over
+    sorted rows does. A busy key is still shared between tasks, because all that one block of time needs to know of
+    the blocks before it is when they last let a candidate pass.
+    """
+    gap, groups, moment = max(seconds * SECOND, 1), list(keys), F.col("moment")
+    rows = candidates.withColumn("moment", F.unix_micros("ts"))
+    if slices.width is not None:
+        groups.append("block")
+        block_length = max(slices.width, _COOLDOWNS_PER_BLOCK * gap)
+        prepare_checkpoint_dir(rows.sparkSession)
+        rows = rows.withColumn("block", moment - F.pmod(moment, F.lit(block_length))).checkpoint()
+        rows = rows.unionByName(_last_passes_before_blocks(rows, keys, gap, slices), allowMissingColumns=True)
 
+    walked = _walk_forward(rows.withColumn("leads_to", moment).repartition(slices.tasks, *groups), groups, ties, gap)
+    passed = (F.col("last_pass") == moment) & ~F.col("previous").eqNullSafe(moment)
+    return walked.where(F.col("ts").isNotNull()).select(
+        *candidates.columns, passed.alias("passed"), F.timestamp_micros("last_pass").alias("passed_at")
+    )
 
-def with_decisions(scores: DataFrame, confidence_pct: Column | int = DEFAULTS.confidence_pct) -> DataFrame:
-    """Add each model's vote and the joint ``signal`` and ``confidence`` to rows with both models' probabilities."""
-    tree = tree_vote(F.col("tree_prob"), confidence_pct)
-    sequence = sequence_vote(F.col("sequence_prob"), confidence_pct)
-    joint = joint_vote(tree, sequence, F.col("sequence_version").isNotNull())
-    return scores.withColumns(tree.named("tree_") | sequence.named("sequence_") | joint.named())
 
+def _walk_forward(rows: DataFrame, groups: list[str], ties: list[str], gap: int) -> DataFrame:
+    """Add ``last_pass``. A row whose ``moment`` is a ``gap`` or more after that sets it to the row's ``leads_to``."""
 
-def candidates(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows that name an instrument and on which the models would act."""
-    return with_decisions(scores, settings.confidence_pct).where(has_token() & (F.col("signal") != HOLD))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_pass = None
+        for batch in batches:
+            starts = batch["previous"].is_null().to_numpy(zero_copy_only=False).tolist()
+            moments, targets = batch["moment"].to_numpy().tolist(), batch["leads_to"].to_numpy().tolist()
+            passes = []
+            for starts_group, moment, leads_to in zip(starts, moments, targets):
+                if starts_group or moment >= last_pass + gap:
+                    last_pass = leads_to
+                passes.append(last_pass)
+            yield batch.append_column("last_pass", pa.array(passes, pa.int64()))
 
+    previous = F.lag("moment").over(Window.partitionBy(groups).orderBy("moment", *ties))
+    ordered = rows.withColumn("previous", previous).sortWithinPartitions(*groups, "moment", *ties)
+    return ordered.mapInArrow(walk, StructType([*ordered.schema, StructField("last_pass", LongType())]))
 
-def thin_to_signals(scores: DataFrame, settings: Settings = DEFAULTS, slicing: Slicing = BY_MINUTE) -> DataFrame:
-    """The logged candidates that pass the cooldown, each with the number of those it ``suppressed``."""
-    details = ["score_id", "trading_symbol", "signal", "confidence"]
-    rows = candidates(scores, settings).select("instrument_token", "ts", *details).distinct()
+
+def _last_passes_before_blocks(rows: DataFrame, keys: list[str], gap: int, slices: Slices) -> DataFrame:
+    """One extra candidate for each block but a key's first, at the moment of the last pass before it.
+
+    Each block is read backward to find, for every candidate, which one would pass last if that one passed. This gives
+    a few shortcuts through each block, and a walk over the shortcuts alone finds every block's last pass.
+    """
+
+    def walk_backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        too_soon, final = deque(), None
+        for batch in batches:
+            finals = []
+            for place, moment in zip(batch["place"].to_numpy().tolist(), batch["moment"].to_numpy().tolist()):
+                if place == 1:
+                    too_soon, final = deque(), None
+                while too_soon and too_soon[0][0] >= moment + gap:
+                    _, final = too_soon.popleft()
+                finals.append(moment if final is None else final)
+                too_soon.append((moment, finals[-1]))
+            yield batch.append_column("final", pa.array(finals, pa.int64()))
+
+    blocks = [*keys, "block"]
+    latest_first = (
+        rows.select(*blocks, "moment")
+        .distinct()
+        .repartition(slices.tasks, *blocks)
+        .withColumn("place", F.row_number().over(Window.partitionBy(blocks).orderBy(F.desc("moment"))))
+        .sortWithinPartitions(*blocks, F.desc("moment"))
+    )
+    schema = StructType([*latest_first.schema, StructField("final", LongType())])
+    finals = latest_first.mapInArrow(walk_backward, schema)
+
+    # A cooldown from an earlier block can hold back only the early candidates; of the rest, only the first can be
+    # the first to pass. Neighbours that lead to the same last pass need just one shortcut, from the latest of them.
+    early = F.col("moment") < F.col("block") + gap
+    shortcuts = finals.groupBy(*blocks, F.when(early, F.col("final")).alias("early_final")).agg(
+        F.coalesce(F.max(F.when(early, F.col("moment"))), F.min("moment")).alias("moment"),
+        F.min_by("final", "moment").alias("leads_to"),
+    )
     return (
-        with_cooldown(rows, ["instrument_token"], ["score_id"], settings.cooldown_seconds, slicing)
-        .groupBy("instrument_token", F.col("passed_at").alias("ts"))
-        .agg(F.max_by(F.struct(details), "passed").alias("sent"), (F.count("*") - 1).alias("suppressed"))
-        .withColumn("predicted_direction", direction(F.col("sent.signal")))
-        .select("instrument_token", "ts", "sent.*", "predicted_direction", "suppressed")
+        _walk_forward(shortcuts, keys, [], gap)
+        .groupBy(blocks)
+        .agg(F.max("last_pass").alias("last_pass"))
+        .select(*blocks, F.lag("last_pass").over(Window.partitionBy(keys).orderBy("block")).alias("moment"))
+        .where(F.col("moment").isNotNull())
     )
 
 
-def generate_signals(
+def emit_signals(
     rows: DataFrame,
-    trees: ModelTimeline,
-    networks: ModelTimeline,
-    order: Sequence[str] = FEATURE_KEY,
-    settings: Settings = DEFAULTS,
-    slicing: Slicing = BY_MINUTE,
-    *,
-    earlier_rows: DataFrame | None = None,
+    order: list[str],
+    model_folders: list[str],
+    settings: Settings,
+    slices: Slices,
+    during: tuple[datetime, datetime] | None = None,
     last_signals: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of the signals table from feature vectors, which are taken in ``order``: ``ts``, then a tie-breaker.
+    """Rows of the signals table from feature vectors ``x``, which are taken in ``order``: ``ts``, then a tie-breaker.
 
-    To continue an earlier run, pass each instrument's last vectors as ``earlier_rows``, and the ``ts`` of its last
-    signal in ``last_signals``.
+    Without a sequence model the tree decides alone; without a tree model there are no signals. To continue an earlier
+    run, include each instrument's last vectors with ``is_new`` false, and give the ``ts`` of its last signal in
+    ``last_signals``.
     """
-    steps = with_history(rows.where(has_token()).withColumn("is_new", F.lit(True)), earlier_rows, instruments=rows)
-    scored = score_ensemble(steps, trees, networks, order, F.col("is_new"), settings, slicing)
+    trees, tree_no = load_models(rows.sparkSession, "tree", model_folders, during)
+    networks, network_no = load_models(rows.sparkSession, "sequence", model_folders, during)
 
-    proposed = candidates(scored.withColumn("sequence_version", networks.version()), settings)
-    proposed = proposed.select(*rows.columns, "signal", "confidence")
+    # The sequence model costs more, and is asked only where the tree would act.
+    scored = rows.withColumn("tree_prob", tree_probability(trees, F.when(F.col("is_new"), tree_no)))
+    votes = ensemble_votes(settings.confidence_pct)
+    candidates = (
+        with_sequence_probability(scored, votes["tree_signal"] != HOLD, order, networks, network_no, settings, slices)
+        .withColumn("sequence_version", F.get(F.lit([model["version"] for model in networks]), network_no))
+        .select(*rows.columns, votes["signal"].alias("signal"), votes["confidence"].alias("confidence"))
+        .where(F.col("signal") != HOLD)
+    )
     if last_signals is not None:
-        proposed = proposed.unionByName(last_signals, allowMissingColumns=True)
-    cooled = with_cooldown(proposed, ["instrument_token"], order[1:], settings.cooldown_seconds, slicing)
+        candidates = candidates.unionByName(last_signals, allowMissingColumns=True)
+
     description = {
-        "model_name": networks.describe(lambda _: F.lit("ensemble"), F.lit("tree")),
-        "model_version": trees.version(),
-        "predicted_direction": direction(F.col("signal")),
+        "model_name": F.when(network_no.isNull(), "tree").otherwise("ensemble"),
+        "model_version": F.get(F.lit([model["version"] for model in trees]), tree_no).cast("string"),
+        "predicted_direction": F.when(F.col("signal") == BUY_CALL, "UP").otherwise("DOWN"),
         "predicted_magnitude": F.lit(0.0),
-        "features_snapshot": snapshot_columns(trees, settings)["features_snapshot"],
+        "features_snapshot": snapshot_columns(trees, tree_no, settings)["features_snapshot"],
     }
-    return cooled.where(F.col("passed") & F.col("signal").isNotNull()).withColumns(description).select(SIGNAL.names)
+    return (
+        with_cooldown(candidates, ["instrument_token"], order[1:], settings.cooldown_seconds, slices)
+        .where(F.col("passed") & F.col("is_new"))
+        .withColumns(description)
+        .select(SIGNAL.names)
+    )
+
+
+def tree_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The newest saved tree model's probability and vote for every feature row."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    trees, tree_no = load_models(spark, "tree", [data_dir])
+
+    signal, confidence = vote("tree", F.col("prob_up"), settings.confidence_pct)
+    return (
+        features.dropDuplicates(["ts", "trading_symbol"])
+        .withColumn("x", feature_vector())
+        .select(
+            "ts",
+            "trading_symbol",
+            "instrument_token",
+            F.lit(trees[0]["version"] if trees else None).cast("string").alias("model_version"),
+            tree_probability(trees, tree_no).alias("prob_up"),
+        )
+        .withColumns({"signal": signal, "confidence": confidence})
+    )
+
+
+def sequence_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The newest saved sequence model's probability and vote for every feature row of a warmed-up instrument."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    networks, network_no = load_models(spark, "sequence", [data_dir])
+
+    order = ["ts", "trading_symbol"]
+    rows = (
+        features.where(F.col("instrument_token") != 0)
+        .dropDuplicates(order)
+        .select(*order, "instrument_token", feature_vector().alias("x"))
+    )
+    warmed_up = F.col("real_steps") >= settings.min_sequence_steps
+    signal, confidence = vote("sequence", F.col("prob_up"), settings.confidence_pct)
+    return (
+        with_sequence_probability(rows, warmed_up, order, networks, network_no, settings, fit_slices(features))
+        .select(
+            *order,
+            "instrument_token",
+            F.lit(networks[0]["version"] if networks else None).cast("string").alias("model_version"),
+            F.col("sequence_prob").alias("prob_up"),
+        )
+        .withColumns({"signal": signal, "confidence": confidence})
+    )
+
+
+def signal_feature_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each feature row's values of the five features that matter most to the newest tree model."""
+    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
+    trees, tree_no = load_models(spark, "tree", [data_dir])
+
+    snapshot = snapshot_columns(trees, tree_no, settings)
+    rows = features.dropDuplicates(["ts", "trading_symbol"]).withColumn("x", feature_vector())
+    return rows.withColumns(snapshot).select("ts", "trading_symbol", *snapshot)
+
+
+def signal_generation(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    features_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replace the signals of every day of the feature history by those of the newest models, and return the table.
+
+    The models are the given ones and those that were trained into the store. Both must agree, and each instrument
+    cools down for 30 seconds after a signal.
+    """
+    store_dir = store_dir or scratch_folder(spark, "store")
+    features = spark.read.parquet(features_path or f"{data_dir}/stored_features.parquet")
+    require_features(features)
+
+    order = ["ts", "trading_symbol"]
+    rows = (
+        features.where(F.col("instrument_token") != 0)
+        .dropDuplicates(order)
+        .select(*order, "instrument_token", feature_vector().alias("x"), F.lit(True).alias("is_new"))
+    )
+    table = f"{store_dir}/signals"
+    with replacing_days(table, features.select(utc_date("ts"))):
+        (
+            emit_signals(rows, order, [data_dir, store_dir], settings, fit_slices(features))
+            .withColumn("day", utc_date("ts"))
+            .hint("rebalance", "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(table)
+        )
+    return spark.read.schema(SIGNAL).parquet(table).select(SIGNAL.names)
+
+
+def ensemble_decision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Both models' votes on every logged score, and their joint decision."""
+    scores = spark.read.schema(MODEL_SCORE).parquet(f"{data_dir}/model_scores.parquet")
+    votes = ensemble_votes(settings.confidence_pct)
+    distinct = scores.select("score_id", "tree_prob", "sequence_prob", "sequence_version").distinct()
+    return distinct.withColumns(votes).select("score_id", *votes)
+
+
+def signal_cooldown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The logged decisions that become signals, each with the number that its 30 seconds of silence ``suppressed``."""
+    scores = spark.read.schema(MODEL_SCORE).parquet(f"{data_dir}/model_scores.parquet")
+
+    details = ["score_id", "trading_symbol", "signal", "confidence"]
+    candidates = (
+        scores.withColumns(ensemble_votes(settings.confidence_pct))
+        .where((F.col("instrument_token") != 0) & (F.col("signal") != HOLD))
+        .select("instrument_token", "ts", *details)
+        .distinct()
+    )
+    direction = F.when(F.col("sent.signal") == BUY_CALL, "UP").otherwise("DOWN")
+    return (
+        with_cooldown(candidates, ["instrument_token"], ["score_id"], settings.cooldown_seconds, fit_slices(scores))
+        .groupBy("instrument_token", F.col("passed_at").alias("ts"))
+        .agg(F.max_by(F.struct(details), "passed").alias("sent"), (F.count("*") - 1).alias("suppressed"))
+        .select("instrument_token", "ts", "sent.*", direction.alias("predicted_direction"), "suppressed")
+    )

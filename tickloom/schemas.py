@@ -1,8 +1,7 @@
-"""Declared schemas of the inputs and of the store's tables."""
+"""Declared schemas of the input tables and of the store's tables."""
 
 from pyspark.sql.types import (
     ArrayType,
-    DataType,
     DateType,
     DoubleType,
     IntegerType,
@@ -13,13 +12,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-DATE, DOUBLE, INT, LONG = DateType(), DoubleType(), IntegerType(), LongType()
-STRING, TIMESTAMP = StringType(), TimestampType()
-VECTOR = ArrayType(DOUBLE)
-MATRIX = ArrayType(VECTOR)
+# Instrument types as the broker writes them.
+CALL, PUT, INDEX = "CE", "PE", "INDEX"
+
+# A tick's event time is the first of these that it has: the exchange's stamp, the last trade, its arrival.
+EVENT_TIMES = ("exchange_timestamp", "last_trade_time", "received_at")
 
 # The model inputs, in the order in which feature tables store them and saved models index them.
-FEATURES = (
+FEATURES = [
     "bid_ask_spread",
     "mid_price",
     "order_book_imbalance",
@@ -41,148 +41,214 @@ FEATURES = (
     "iv_approx",
     "pcr_oi",
     "atm_distance_pct",
+]
+
+_TRADING_FIELDS = [
+    StructField("last_price", DoubleType()),
+    StructField("last_quantity", LongType()),
+    StructField("average_price", DoubleType()),
+    StructField("volume", LongType()),
+    StructField("buy_quantity", LongType()),
+    StructField("sell_quantity", LongType()),
+]
+_OHLC_FIELDS = [StructField(name, DoubleType()) for name in ("open", "high", "low", "close")]
+_BOOK_SIDE = ArrayType(StructType([StructField("price", DoubleType()), StructField("quantity", LongType())]))
+
+# feed_ticks: nested ticks as the feed delivers them, with repeated, late and corrected ones. Rows with one tick_id
+# are copies. Ticks arrive in order of (received_at, tick_id), and volume is the day's running total.
+FEED_TICK = StructType(
+    [
+        StructField("tick_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("instrument_token", LongType()),
+        StructField("trading_symbol", StringType()),
+        StructField("exchange_timestamp", TimestampType()),
+        StructField("last_trade_time", TimestampType()),
+        *_TRADING_FIELDS,
+        StructField("ohlc", StructType(_OHLC_FIELDS)),
+        StructField("change", DoubleType()),
+        StructField("oi", LongType()),
+        StructField("oi_day_high", LongType()),
+        StructField("oi_day_low", LongType()),
+        StructField("depth", StructType([StructField("buy", _BOOK_SIDE), StructField("sell", _BOOK_SIDE)])),
+    ]
 )
 
-BOOK_LEVELS = range(1, 6)
-
-
-def record(*bases: StructType, **columns: DataType) -> StructType:
-    """A schema with the fields of ``bases``, followed by nullable ``columns``."""
-    inherited = [field for base in bases for field in base]
-    return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
-
-
-_TRADING = record(
-    last_price=DOUBLE, last_quantity=LONG, average_price=DOUBLE, volume=LONG, buy_quantity=LONG, sell_quantity=LONG
-)
-_OHLC = record(open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE)
-_BOOK_SIDE = ArrayType(record(price=DOUBLE, quantity=LONG))
-
-
-def nested_tick(time_type: DataType) -> StructType:
-    """A tick as the exchange sends it. Feeds differ only in how they write its two times."""
-    return record(
-        record(instrument_token=LONG, trading_symbol=STRING, exchange_timestamp=time_type, last_trade_time=time_type),
-        _TRADING,
-        ohlc=_OHLC,
-        change=DOUBLE,
-        oi=LONG,
-        oi_day_high=LONG,
-        oi_day_low=LONG,
-        depth=record(buy=_BOOK_SIDE, sell=_BOOK_SIDE),
-    )
-
-
-FEED_TICK = record(record(tick_id=LONG, received_at=TIMESTAMP), nested_tick(TIMESTAMP))
-
-FEED_MESSAGE = record(message_id=LONG, received_at=TIMESTAMP, payload=STRING)
-
-INSTRUMENT_DUMP = record(
-    listing_id=LONG,
-    dump_date=DATE,
-    instrument_token=LONG,
-    tradingsymbol=STRING,
-    instrument_type=STRING,
-    name=STRING,
-    expiry=STRING,
-    strike=DOUBLE,
-    lot_size=LONG,
-    tick_size=DOUBLE,
+# feed_messages: text from a second connection. Each payload is meant to be a JSON array of nested ticks.
+FEED_MESSAGE = StructType(
+    [
+        StructField("message_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("payload", StringType()),
+    ]
 )
 
-INDEX_QUOTE = record(quote_id=LONG, quoted_at=TIMESTAMP, name=STRING, instrument_token=LONG, last_price=DOUBLE)
-
-MODEL_SCORE = record(
-    score_id=LONG,
-    logged_at=TIMESTAMP,
-    ts=TIMESTAMP,
-    trading_symbol=STRING,
-    instrument_token=LONG,
-    mid_price=DOUBLE,
-    tree_version=STRING,
-    tree_prob=DOUBLE,
-    sequence_version=STRING,
-    sequence_prob=DOUBLE,
+# instrument_dump: the broker's daily list of instruments. A line with a higher listing_id corrects an earlier one.
+INSTRUMENT_DUMP = StructType(
+    [
+        StructField("listing_id", LongType()),
+        StructField("dump_date", DateType()),
+        StructField("instrument_token", LongType()),
+        StructField("tradingsymbol", StringType()),
+        StructField("instrument_type", StringType()),
+        StructField("name", StringType()),
+        StructField("expiry", StringType()),
+        StructField("strike", DoubleType()),
+        StructField("lot_size", LongType()),
+        StructField("tick_size", DoubleType()),
+    ]
 )
 
-TICK = record(
-    record(ts=TIMESTAMP, received_at=TIMESTAMP, instrument_token=LONG, trading_symbol=STRING, exchange=STRING),
-    _TRADING,
-    _OHLC,
-    record(change=DOUBLE, open_interest=LONG, oi_day_high=LONG, oi_day_low=LONG),
-    *(
-        record(**{f"{side}{level}_price": DOUBLE, f"{side}{level}_qty": LONG})
-        for side in ("bid", "ask")
-        for level in BOOK_LEVELS
-    ),
+# index_quotes: index prices asked of the broker on each connect.
+INDEX_QUOTE = StructType(
+    [
+        StructField("quote_id", LongType()),
+        StructField("quoted_at", TimestampType()),
+        StructField("name", StringType()),
+        StructField("instrument_token", LongType()),
+        StructField("last_price", DoubleType()),
+    ]
 )
 
-_INSTRUMENT_AT = record(ts=TIMESTAMP, instrument_token=LONG, trading_symbol=STRING)
-
-FEATURE_ROW = record(_INSTRUMENT_AT, **dict.fromkeys(FEATURES, DOUBLE))
+# model_scores: probabilities of a rise that trial models logged. A null version means that no such model was loaded.
+MODEL_SCORE = StructType(
+    [
+        StructField("score_id", LongType()),
+        StructField("logged_at", TimestampType()),
+        StructField("ts", TimestampType()),
+        StructField("trading_symbol", StringType()),
+        StructField("instrument_token", LongType()),
+        StructField("mid_price", DoubleType()),
+        StructField("tree_version", StringType()),
+        StructField("tree_prob", DoubleType()),
+        StructField("sequence_version", StringType()),
+        StructField("sequence_prob", DoubleType()),
+    ]
+)
 
-SIGNAL = record(
-    _INSTRUMENT_AT,
-    model_name=STRING,
-    model_version=STRING,
-    signal=STRING,
-    confidence=DOUBLE,
-    predicted_direction=STRING,
-    predicted_magnitude=DOUBLE,
-    features_snapshot=STRING,
+# stored_ticks and the store's ticks: flat, without nulls, one row per instrument and event time.
+TICK = StructType(
+    [
+        StructField("ts", TimestampType()),
+        StructField("received_at", TimestampType()),
+        StructField("instrument_token", LongType()),
+        StructField("trading_symbol", StringType()),
+        StructField("exchange", StringType()),
+        *_TRADING_FIELDS,
+        *_OHLC_FIELDS,
+        StructField("change", DoubleType()),
+        StructField("open_interest", LongType()),
+        StructField("oi_day_high", LongType()),
+        StructField("oi_day_low", LongType()),
+        *(
+            StructField(f"{side}{level}_{suffix}", data_type)
+            for side in ("bid", "ask")
+            for level in range(1, 6)
+            for suffix, data_type in (("price", DoubleType()), ("qty", LongType()))
+        ),
+    ]
 )
 
-INSTRUMENT = record(
-    _INSTRUMENT_AT,
-    name=STRING,
-    expiry=DATE,
-    strike=DOUBLE,
-    instrument_type=STRING,
-    exchange=STRING,
-    lot_size=LONG,
-    tick_size=DOUBLE,
+_INSTRUMENT_AT_TIME = [
+    StructField("ts", TimestampType()),
+    StructField("instrument_token", LongType()),
+    StructField("trading_symbol", StringType()),
+]
+
+# stored_features and the store's features. Retried writes leave copies, which share their ts and trading_symbol.
+FEATURE_ROW = StructType([*_INSTRUMENT_AT_TIME, *(StructField(name, DoubleType()) for name in FEATURES)])
+
+# stored_signals and the store's signals.
+SIGNAL = StructType(
+    [
+        *_INSTRUMENT_AT_TIME,
+        StructField("model_name", StringType()),
+        StructField("model_version", StringType()),
+        StructField("signal", StringType()),
+        StructField("confidence", DoubleType()),
+        StructField("predicted_direction", StringType()),
+        StructField("predicted_magnitude", DoubleType()),
+        StructField("features_snapshot", StringType()),
+    ]
 )
 
-PAPER_TRADE = record(
-    ts=TIMESTAMP,
-    trade_id=STRING,
-    instrument_token=LONG,
-    trading_symbol=STRING,
-    action=STRING,
-    quantity=LONG,
-    entry_price=DOUBLE,
-    exit_price=DOUBLE,
-    pnl=DOUBLE,
-    status=STRING,
-    signal_confidence=DOUBLE,
-    model_name=STRING,
+# The store's instruments: one snapshot of the option universe per day, stamped with that day's UTC midnight.
+INSTRUMENT = StructType(
+    [
+        *_INSTRUMENT_AT_TIME,
+        StructField("name", StringType()),
+        StructField("expiry", DateType()),
+        StructField("strike", DoubleType()),
+        StructField("instrument_type", StringType()),
+        StructField("exchange", StringType()),
+        StructField("lot_size", LongType()),
+        StructField("tick_size", DoubleType()),
+    ]
 )
 
-# ``scope`` names a model within its training run; ``trading_symbol`` is set if it learned from one symbol only.
-_SAVED_MODEL = record(
-    version=STRING,
-    saved_at=TIMESTAMP,
-    scope=STRING,
-    trading_symbol=STRING,
-    feature_names=ArrayType(STRING),
-    scaler_mean=VECTOR,
-    scaler_scale=VECTOR,
+# The store's paper_trades, which order execution fills.
+PAPER_TRADE = StructType(
+    [
+        StructField("ts", TimestampType()),
+        StructField("trade_id", StringType()),
+        StructField("instrument_token", LongType()),
+        StructField("trading_symbol", StringType()),
+        StructField("action", StringType()),
+        StructField("quantity", LongType()),
+        StructField("entry_price", DoubleType()),
+        StructField("exit_price", DoubleType()),
+        StructField("pnl", DoubleType()),
+        StructField("status", StringType()),
+        StructField("signal_confidence", DoubleType()),
+        StructField("model_name", StringType()),
+    ]
 )
 
-TREE_NODE = record(feature=INT, threshold=DOUBLE, below=INT, above=INT, leaf=DOUBLE)
+_VECTOR = ArrayType(DoubleType())
+
+# scope names a model within its training run. trading_symbol is set if it learned from that symbol only.
+_MODEL_FIELDS = [
+    StructField("version", StringType()),
+    StructField("saved_at", TimestampType()),
+    StructField("scope", StringType()),
+    StructField("trading_symbol", StringType()),
+    StructField("feature_names", ArrayType(StringType())),
+    StructField("scaler_mean", _VECTOR),
+    StructField("scaler_scale", _VECTOR),
+]
+
+# A leaf has only its value. Any other node sends a row below or above, by comparing one scaled feature.
+_TREE_NODE = StructType(
+    [
+        StructField("feature", IntegerType()),
+        StructField("threshold", DoubleType()),
+        StructField("below", IntegerType()),
+        StructField("above", IntegerType()),
+        StructField("leaf", DoubleType()),
+    ]
+)
 
-TREE_MODEL = record(_SAVED_MODEL, importance=VECTOR, trees=ArrayType(ArrayType(TREE_NODE)))
+# tree_models: boosted trees, each a list of nodes with the root first.
+TREE_MODEL = StructType(
+    [*_MODEL_FIELDS, StructField("importance", _VECTOR), StructField("trees", ArrayType(ArrayType(_TREE_NODE)))]
+)
 
-# A recurrent network has ``layers``. A pooled model has ``spans`` instead: the numbers of trailing steps it averages.
-SEQUENCE_MODEL = record(
-    _SAVED_MODEL,
-    sequence_steps=INT,
-    layers=ArrayType(record(w_input=MATRIX, w_hidden=MATRIX, bias=VECTOR)),
-    spans=ArrayType(INT),
-    out_weight=VECTOR,
-    out_bias=DOUBLE,
+_LSTM_LAYER = StructType(
+    [
+        StructField("w_input", ArrayType(_VECTOR)),
+        StructField("w_hidden", ArrayType(_VECTOR)),
+        StructField("bias", _VECTOR),
+    ]
 )
 
-# The two kinds of model.
-TREE, SEQUENCE = "tree", "sequence"
-SAVED_MODELS = {TREE: TREE_MODEL, SEQUENCE: SEQUENCE_MODEL}
+# sequence_models. A recurrent network has layers. A pooled model has spans: the numbers of last steps it averages.
+SEQUENCE_MODEL = StructType(
+    [
+        *_MODEL_FIELDS,
+        StructField("sequence_steps", IntegerType()),
+        StructField("layers", ArrayType(_LSTM_LAYER)),
+        StructField("spans", ArrayType(IntegerType())),
+        StructField("out_weight", _VECTOR),
+        StructField("out_bias", DoubleType()),
+    ]
+)

@@ -61,6 +61,8 @@ class Settings:
             raise ValueError("history_ticks must cover the RSI, the bands and the warm-up")
         if not 0 < self.train_pct < 100:
             raise ValueError("train_pct must lie between 0 and 100")
+        if not 1 <= self.tree_depth <= 8:
+            raise ValueError("tree_depth must be at least 1 and at most 8")
         if not 50 < self.confidence_pct <= 100:
             raise ValueError("confidence_pct must be above 50 and at most 100")
         if self.min_sequence_steps > self.sequence_steps:

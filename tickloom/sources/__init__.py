@@ -1 +1 @@
-"""Where rows come from and where they go: input folders, message files and the partitioned store."""
+"""Batch jobs that load instruments and ticks, and the store that they fill."""

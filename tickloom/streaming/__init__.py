@@ -1 +1 @@
-"""Structured Streaming jobs. They apply the batch plans to micro-batches, so both give the same rows."""
+"""Structured Streaming jobs on the live feed."""

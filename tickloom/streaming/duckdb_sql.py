@@ -1,18 +1,18 @@
-"""DuckDB SQL for the final tables of ``streams``, computed from the whole input at once."""
-
-from tickloom.queries.indicators_sql import with_indicators
-from tickloom.queries.options_sql import with_moneyness, with_open_interest
-from tickloom.queries.preparation_sql import TRAINING_SET
-from tickloom.queries.shared_sql import (
-    ARRIVING_TICKS,
-    INSTRUMENT_TICKS,
-    LAST_VERSION,
+"""What the jobs of this package return, stated plainly in DuckDB SQL. The tests compare the two.
+
+Input tables are views under their names. A stream's final table is computed from its whole input at once.
+"""
+
+from tickloom.plans.duckdb_sql import (
+    TRAINING_SET,
+    candidates,
     cooled_down,
-    listed,
-    period_start,
+    feature_rows,
+    with_indicators,
+    with_moneyness,
+    with_open_interest,
 )
-from tickloom.queries.signals_sql import candidates
-from tickloom.queries.store_sql import feature_rows
+from tickloom.sources.duckdb_sql import ARRIVING_TICKS, INSTRUMENT_TICKS, LAST_VERSION, listed, period_start
 
 LATEST_QUOTES = f"""
 SELECT instrument_token, ts, tick_id, last_price, volume, coalesce(depth.buy[1].price, 0) AS bid1_price,

@@ -1,51 +1,140 @@
-"""File streams: a folder in which a receiver lands Parquet files, or a recorded table played back into one."""
+"""What the streaming jobs share: folders of landing files, replays of a recording, and a batch's place in its stream.
 
+Spark's keyed state gives all rows of a key to one task, and here a few underlyings or one busy option hold most of
+the feed. So most jobs keep their state as a small table instead, such as each instrument's last ticks. Within
+``foreachBatch`` they put it in front of the new rows and apply the batch transformations, which split busy keys.
+
+Two folders in the checkpoint take turns: a batch reads the state from one and writes it to the other. A batch that is
+run again after a failure therefore starts from the same state, and computes the same rows.
+"""
+
+import json
+import logging
 import math
 import time
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.operators.slicing import cores
-from tickloom.sources.files import SHORT_LIVED, Location, scratch_folder
+from tickloom.operators.timelines import Slices, fit_slices
+from tickloom.sources.storage import hadoop_path, list_paths, scratch_folder
+
+log = logging.getLogger(__name__)
 
-_LEAST_FILE_ROWS, _MOST_FILE_ROWS = 16_000, 1_000_000
+ARRIVAL_ORDER = ["received_at", "tick_id"]
+
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 16_000, 1_000_000
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Files that land in the order of their rows. Batches are limited in size, so a backlog waits and is not shed."""
+    """A folder in which Parquet files land in the order of their rows.
 
-    folder: Location
-    schema: StructType
-    files_per_batch: int = 1_000
+    Attributes:
+        files_per_batch: limits a batch, so that a backlog waits and nothing is shed.
+        poll_every: how often to look for new files, such as "500 milliseconds". With None a job takes what has landed
+            and ends.
+    """
 
-    def stream(self) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder.path)
+    folder: str
+    files_per_batch: int = 1_000
+    poll_every: str | None = None
 
-    def landed_rows(self) -> int:
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).count()
+    @property
+    def trigger(self) -> dict:
+        return {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int = 3) -> FileFeed:
-    """Land recorded ``rows`` in ``order``, to be read in ``batches``, or in more if those would be too large."""
-    spark = rows.sparkSession
-    count = rows.count()
-    files_per_batch = max(1, min(count // batches // _LEAST_FILE_ROWS, cores(spark)))
-    file_count = max(batches * files_per_batch, math.ceil(count / _MOST_FILE_ROWS))
+def replay(recorded: DataFrame, order: list[str], batches: int = 3) -> FileFeed:
+    """Land ``recorded`` rows as files in ``order``, to be read in ``batches``, or more if those would be too large."""
+    spark = recorded.sparkSession
+    count = recorded.count()
+    files_per_batch = max(1, min(count // batches // _MIN_FILE_ROWS, spark.sparkContext.defaultParallelism))
+    file_count = max(batches * files_per_batch, math.ceil(count / _MAX_FILE_ROWS))
     folder = scratch_folder(spark, "feed")
 
     # A serial number lets a file end among rows that tie, so that a heap of copies is divided like any other rows.
-    numbered = rows.withColumn("_serial", F.monotonically_increasing_id())
-    ordered = numbered.repartitionByRange(file_count, *order, "_serial").drop("_serial")
-    ordered.write.options(maxRecordsPerFile=0, **SHORT_LIVED).mode("append").parquet(folder.path)
+    numbered = recorded.withColumn("serial", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange(file_count, *order, "serial").drop("serial")
+    ordered.write.mode("append").option("maxRecordsPerFile", 0).parquet(folder)
 
     # The files were written in parallel, but a file stream takes them in order of modification.
-    files = sorted(folder.glob("part-*"), key=lambda file: int(file.name.split("-")[1]))
+    files = sorted(list_paths(spark, f"{folder}/part-*"), key=lambda file: int(file.rpartition("/")[2].split("-")[1]))
     for second, file in enumerate(files, start=int(time.time()) - len(files)):
-        file.set_modified(second * 1000)
-    return FileFeed(folder, rows.schema, files_per_batch)
+        file_system, path = hadoop_path(spark, file)
+        file_system.setTimes(path, second * 1000, -1)
+        if file_system.getFileStatus(path).getModificationTime() != second * 1000:
+            raise OSError(f"A replay needs a file system that lets modification times be set, unlike that of {folder}")
+    return FileFeed(folder, files_per_batch)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The distinct rows of a batch that its stream has not seen before.
+
+    Attributes:
+        first, last: the span of their times. In a batch without new rows, both are where the stream stands.
+        previous: the time of the last row before them, if any.
+        state_before: the folder with the state tables of the batch before; None in the first.
+        state_after: the folder for this batch's state tables.
+    """
+
+    rows: DataFrame
+    first: datetime
+    last: datetime
+    previous: datetime | None
+    slices: Slices
+    state_before: str | None
+    state_after: str
+
+
+def new_arrivals(batch: DataFrame, batch_id: int, checkpoint: str, order: list[str]) -> Arrivals:
+    """Drop the repeats from a batch of a stream that delivers its rows in ``order``: a time and a tie-breaker.
+
+    In such a stream a row that is not past the last one seen is a repeat. So one position stands in for the keys that
+    ``dropDuplicatesWithinWatermark`` would have to store.
+    """
+    spark = batch.sparkSession
+    before, after = f"{checkpoint}/carried/{(batch_id - 1) % 2}", f"{checkpoint}/carried/{batch_id % 2}"
+    last_seen = None
+    if batch_id > 0:
+        file_system, path = hadoop_path(spark, f"{before}/position.json")
+        source = file_system.open(path)
+        last_seen = json.loads(source.readAllBytes())
+        source.close()
+
+    position, is_new = F.struct(F.unix_micros(order[0]).alias("micros"), F.col(order[1]).alias("tie")), F.lit(True)
+    if last_seen:
+        is_new = position > F.struct(F.lit(last_seen[0]).alias("micros"), F.lit(last_seen[1]).alias("tie"))
+    new = F.when(is_new, position)
+    count, first, last, oldest = batch.agg(F.count("*"), F.min(new), F.max(new), F.min(position)).first()
+    if last_seen and oldest and list(oldest) < last_seen:
+        log.warning("Batch %d skips rows from before the last one seen. Is the source in order?", batch_id)
+
+    file_system, path = hadoop_path(spark, f"{after}/position.json")
+    sink = file_system.create(path, True)
+    sink.write(json.dumps(last or last_seen).encode())
+    sink.close()
+
+    previous = _EPOCH + timedelta(microseconds=last_seen[0]) if last_seen else None
+    return Arrivals(
+        rows=batch.where(is_new).distinct(),
+        first=_EPOCH + timedelta(microseconds=first.micros) if first else previous or _EPOCH,
+        last=_EPOCH + timedelta(microseconds=last.micros) if last else previous or _EPOCH,
+        previous=previous,
+        slices=fit_slices(batch, time=order[0], row_count=count),
+        state_before=before if batch_id > 0 else None,
+        state_after=after,
+    )
+
+
+def interrupted_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The batch that an earlier run began and did not commit, if any. Part of its output may have been written."""
+    begun, committed = (
+        {int(path.rpartition("/")[2]) for path in list_paths(spark, f"{checkpoint}/{log_name}/[0-9]*")}
+        for log_name in ("offsets", "commits")
+    )
+    return max(begun - committed, default=None)
