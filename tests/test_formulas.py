@@ -24,17 +24,17 @@ def feed_of(spark, *ticks):
 
 
 def indicators_of(spark, ticks, settings=DEFAULTS):
-    rows = settled_ticks(feed_of(spark, *ticks)).withColumns({"segment": F.lit(0), "micros": F.unix_micros("ts")})
-    for add_indicator in (
-        features.with_recent_activity,
-        features.with_price_changes,
-        features.with_vwap,
-        features.with_oi_change_rate,
-        features.with_rsi,
-        features.with_bollinger_bands,
-    ):
-        rows = add_indicator(rows, settings)
-    return rows_of(rows, "tick_id")
+    segment = settled_ticks(feed_of(spark, *ticks)).select(*features.HISTORY_COLUMNS, F.lit(0).alias("segment"))
+    rows = features.with_indicators(
+        segment,
+        features.recent_activity_steps(settings),
+        features.price_change_steps(settings),
+        features.vwap_steps(settings),
+        features.oi_change_steps(settings),
+        features.rsi_steps(settings),
+        features.bollinger_steps(settings),
+    )
+    return rows_of(features.with_price_range(rows, settings), "tick_id")
 
 
 def test_book_features(spark):

@@ -182,7 +182,10 @@ def test_labels_wait_for_the_slower_stream(spark, data_dir, tables, store, tmp_p
     }
     for turn in turns:
         landings[turn].land(waiting[turn].pop(0))
-        labels = market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed)
+        market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed)
+    # Rows that are delivered once more are not labelled twice.
+    landings["f"].land(tables["stored_features"])
+    labels = market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed)
     assert_same_rows(labels, run_sql(duckdb_sql.FORWARD_LABELS, data_dir))
 
 

@@ -46,7 +46,7 @@ def fit_slices(*tables: DataFrame, time: Column | str = "ts", row_count: int | N
     """Measure ``tables`` together, and choose slices so short that even the busiest stays within a segment.
 
     No key can outgrow its table, so tables that fit one task are not sliced and save the extra passes. Otherwise
-    there are about four segments per core, each of between an eighth of a task's rows and 25 times as many.
+    there are about eight segments per core, each of between an eighth of a task's rows and 25 times as many.
     """
     spark = tables[0].sparkSession
     task_rows, cores = int(spark.conf.get(TASK_ROWS_OPTION, DEFAULT_TASK_ROWS)), spark.sparkContext.defaultParallelism
@@ -56,7 +56,7 @@ def fit_slices(*tables: DataFrame, time: Column | str = "ts", row_count: int | N
     if row_count <= task_rows:
         return Slices(None, task_rows, min(cores, 2 + row_count // _ROWS_WORTH_A_TASK))
 
-    segment_rows = min(max(row_count // (4 * cores), task_rows // 8, 1), 25 * task_rows)
+    segment_rows = min(max(row_count // (8 * cores), task_rows // 8, 1), 25 * task_rows)
     tasks = max(3 * cores, row_count // (4 * segment_rows))
 
     def try_widths(counts: DataFrame) -> list[Row]:

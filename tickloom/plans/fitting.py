@@ -38,13 +38,16 @@ FITTED_SEQUENCE_MODELS = StructType([*SEQUENCE_MODEL, *_OUTCOME])
 # Bounds what is sent to the tasks in each pass, however many models there are.
 MODELS_PER_WAVE = 128
 
+# Enough rows to propose good splits, and few enough for a block's temporaries to stay near the processor.
+MAX_BLOCK_ROWS = 40_000
+
 # Split thresholds are chosen among the edges of so many quantile bins, which are measured on about so many rows.
 BINS, ROWS_FOR_BIN_EDGES = 64, 4_096
 LEAF_RIDGE, MIN_LEAF_CURVATURE = 1.0, 1.0
 
 # Tasks keep nothing between passes, and apply the settled trees anew in each. Once that comes to this many rows times
 # trees per task, the trees are folded into the blocks' margins and the blocks are checkpointed.
-WORK_WORTH_A_CHECKPOINT = 15_000_000
+WORK_WORTH_A_CHECKPOINT = 8_000_000
 
 # Each strength of regularisation gives one state of a sequence model; the held-out rows choose among them.
 RIDGES = (0.01, 0.1, 1.0, 10.0)
@@ -100,7 +103,7 @@ def _boost(examples: DataFrame, scopes: tuple[Row, ...], settings: Settings) ->
     mean, scale = np.array([scope.mean for scope in scopes]), np.array([scope.scale for scope in scopes])
     edges = np.sort((np.array([scope.edges for scope in scopes]) - mean[..., None]) / scale[..., None])
     up_weights = [(scope.train_rows - scope.train_up) / scope.train_up for scope in scopes]
-    block_rows = int(spark.conf.get(TASK_ROWS_OPTION, DEFAULT_TASK_ROWS))
+    block_rows = min(int(spark.conf.get(TASK_ROWS_OPTION, DEFAULT_TASK_ROWS)), MAX_BLOCK_ROWS)
     block_counts = [max(settings.trees_per_pass, math.ceil(scope.train_rows / block_rows)) for scope in scopes]
     tasks = min(sum(block_counts), spark.sparkContext.defaultParallelism)
     leaf_count = 2**settings.tree_depth

@@ -13,7 +13,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import SECOND, all_features_finite, feature_vector, require_features, utc_date
+from tickloom.functions.columns import (
+    FILE_SPAN,
+    SECOND,
+    all_features_finite,
+    feature_vector,
+    require_features,
+    utc_date,
+)
 from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments, with_time_split
 from tickloom.schemas import FEATURES, TICK
 from tickloom.settings import DEFAULTS, Settings
@@ -129,7 +136,9 @@ def training_set_build(
     with replacing_days(table, features.select(utc_date("ts"))):
         (
             rows.withColumn("day", utc_date("ts"))
-            .hint("rebalance", "day")
+            .withColumn("span", F.floor(F.unix_micros("ts") / FILE_SPAN))
+            .hint("rebalance", "span")
+            .drop("span")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

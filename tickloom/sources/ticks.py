@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DecimalType, LongType, StringType, StructField, StructType
 
-from tickloom.functions.columns import DAY, HOUR, SECOND, utc_date
+from tickloom.functions.columns import DAY, FILE_SPAN, HOUR, SECOND, utc_date
 from tickloom.operators.timelines import fit_slices
 from tickloom.schemas import (
     EVENT_TIMES,
@@ -203,7 +203,9 @@ def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str]) -> None:
         .where(F.col("version") == 1)
         .select(NUMBERED_TICK.names)
         .withColumns(partition)
-        .hint("rebalance", "day", "hour")
+        .withColumn("span", F.floor(F.unix_micros("ts") / FILE_SPAN))
+        .hint("rebalance", "span")
+        .drop("span")
         .sortWithinPartitions("day", "hour", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -239,7 +241,9 @@ def load_history(history: DataFrame, table: str, by_hour: bool = False) -> None:
         partition["hour"] = F.floor(F.pmod(F.unix_micros("ts"), F.lit(DAY)) / HOUR)
     (
         history.withColumns(partition)
-        .hint("rebalance", *partition)
+        .withColumn("span", F.floor(F.unix_micros("ts") / FILE_SPAN))
+        .hint("rebalance", "span")
+        .drop("span")
         .sortWithinPartitions(*partition, "ts")
         .write.mode("append")
         .partitionBy(*partition)

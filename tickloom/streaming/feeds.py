@@ -120,12 +120,13 @@ def new_arrivals(batch: DataFrame, batch_id: int, checkpoint: str, order: list[s
     sink.close()
 
     previous = _EPOCH + timedelta(microseconds=last_seen[0]) if last_seen else None
+    slices = fit_slices(batch, time=order[0], row_count=count)
     return Arrivals(
-        rows=batch.where(is_new).distinct(),
+        rows=batch.where(is_new).distinct().coalesce(slices.tasks),
         first=_EPOCH + timedelta(microseconds=first.micros) if first else previous or _EPOCH,
         last=_EPOCH + timedelta(microseconds=last.micros) if last else previous or _EPOCH,
         previous=previous,
-        slices=fit_slices(batch, time=order[0], row_count=count),
+        slices=slices,
         state_before=before if batch_id > 0 else None,
         state_after=after,
     )

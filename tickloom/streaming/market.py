@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import SECOND, utc_date
 from tickloom.operators.timelines import fit_slices, overlapping_segments
-from tickloom.plans.features import with_bollinger_bands, with_price_changes, with_recent_activity, with_rsi
+from tickloom.plans.features import (
+    bollinger_steps,
+    price_change_steps,
+    recent_activity_steps,
+    rsi_steps,
+    with_indicators,
+    with_price_range,
+)
 from tickloom.plans.labels import with_labels
 from tickloom.plans.options import market_marks, with_market_state
 from tickloom.schemas import CALL, EVENT_TIMES, FEATURE_ROW, FEED_TICK, INDEX, INSTRUMENT_DUMP, PUT, TICK
@@ -283,6 +290,7 @@ def late_tick_indicator_stream(
         .select(*ARRIVAL_ORDER, "instrument_token", F.coalesce(*EVENT_TIMES).alias("ts"), "last_price", "volume", "oi")
         .fillna(0)
     )
+    indicators = [steps(settings) for steps in (price_change_steps, recent_activity_steps, rsi_steps, bollinger_steps)]
     deadline = F.timestamp_micros(F.unix_micros("ts") + settings.lateness_seconds * SECOND)
     last_arrival_first = Window.partitionBy("ts", "instrument_token").orderBy(F.desc("received_at"), F.desc("tick_id"))
     latest_first = Window.partitionBy("instrument_token").orderBy(F.desc("ts"))
@@ -312,13 +320,10 @@ def late_tick_indicator_stream(
         )
 
         needed_history = history.join(open_ticks.select("instrument_token").distinct(), "instrument_token", "semi")
-        rows = open_ticks.unionByName(needed_history).withColumn("micros", F.unix_micros("ts"))
-        rows = overlapping_segments(rows, ["instrument_token"], settings.history_ticks - 1, arrivals.slices)
-        rows = with_recent_activity(rows, settings)
-        rows = with_price_changes(rows, settings)
-        rows = with_rsi(rows, settings)
+        timelines = open_ticks.unionByName(needed_history)
+        segments = overlapping_segments(timelines, ["instrument_token"], settings.history_ticks - 1, arrivals.slices)
         rows = (
-            with_bollinger_bands(rows, settings)
+            with_price_range(with_indicators(segments, *indicators), settings)
             .where(~F.col("written") & ~F.col("borrowed"))
             .select("instrument_token", "ts", *values, utc_date("ts").alias("day"), F.lit(batch_id).alias("batch_id"))
             .persist()
@@ -383,14 +388,20 @@ def forward_label_stream(
     is_tick, micros = F.col("is_tick"), F.unix_micros("ts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
+        known = batch.withColumn("carried", F.lit(False))
         if batch_id > 0:
-            rows = rows.union(spark.read.schema(batch.schema).parquet(f"{checkpoint}/carried/{(batch_id - 1) % 2}"))
-        rows.persist()
+            state = spark.read.schema(batch.schema).parquet(f"{checkpoint}/carried/{(batch_id - 1) % 2}")
+            known = known.union(state.withColumn("carried", F.lit(True)))
+        known.persist()
+        feature_time, tick_time = F.when(~is_tick, micros), F.when(is_tick, micros)
+        count, last_seen, *newest = known.agg(
+            F.count("*"), F.max(F.when(F.col("carried"), feature_time)), F.max(feature_time), F.max(tick_time)
+        ).first()
+        is_repeat = F.coalesce(~F.col("carried") & (feature_time < last_seen), F.lit(False))
+        rows = known.where(~is_repeat).drop("carried")
 
         # A row is decided once no copy of it and no tick within its slack can still come. A tick is of no more use
         # once it lies before the horizon of every undecided row. The newest of either kind always stays in the state.
-        count, *newest = rows.agg(F.count("*"), F.max(F.when(~is_tick, micros)), F.max(F.when(is_tick, micros))).first()
         is_past = F.lit(False)
         if None not in newest:
             frontier = min(newest[0], newest[1] - horizon - slack)
@@ -410,7 +421,7 @@ def forward_label_stream(
             writer.partitionBy("day", "batch_id").parquet(f"{table}/status={status}")
         rows.where(~is_past).write.mode("overwrite").parquet(f"{checkpoint}/carried/{batch_id % 2}")
         labels.unpersist()
-        rows.unpersist()
+        known.unpersist()
 
     create_table(spark, f"{table}/status=final", schema, divided_also_by="batch_id")
     query = both.writeStream.foreachBatch(process).trigger(**feed.trigger).start(checkpointLocation=checkpoint)
