@@ -225,3 +225,7 @@ def test_a_full_size_model_of_the_recorded_history_survives_reloading(spark, dat
     assert scored.agg(F.every(F.col("learned") & (F.col("prob_before") == F.col("prob_up")))).first()[0]
     held_out = labels.training_matrix(spark, folder).where(F.col("split") == "test").join(scored, list(KEY))
     assert pairwise_auc(rows_of(held_out)) > 0.75
+
+
+def test_the_sequence_model_of_the_recorded_history_foretells_held_out_labels(spark, data_root):
+    assert pairwise_auc(rows_of(training.sequence_model_train(spark, str(data_root / "sf0.01")))) > 0.65

@@ -385,9 +385,16 @@ def atm_strike_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spots = overlapping_segments(spots, ["dump_date", "name"], 1, slices)
 
-    # Each segment gets its own copy of the ladder, so that a busy index stays spread out in the join.
+    # Each segment gets the few rungs of the ladder that its prices span. So a busy index stays spread out in the join,
+    # and a long ladder is not copied to every tick.
     segment = ["dump_date", "name", "segment"]
-    ladders = spots.select(segment).distinct().join(strike_ladders(live_options(dump), 1), ["dump_date", "name"])
+    ladders = (
+        spots.groupBy(segment)
+        .agg(F.min("spot").alias("low"), F.max("spot").alias("high"))
+        .join(strike_ladders(live_options(dump), 1), ["dump_date", "name"])
+        .withColumns({end: nearest_rung(F.col("strikes"), F.col(end)) for end in ("low", "high")})
+        .select(*segment, F.slice("strikes", F.col("low") + 1, F.col("high") - F.col("low") + 1).alias("strikes"))
+    )
     return (
         spots.join(ladders, segment)
         .withColumn("atm_strike", F.get("strikes", nearest_rung(F.col("strikes"), F.col("spot"))))

@@ -57,30 +57,33 @@ def with_listing(ticks: DataFrame, dump: DataFrame, slices: Slices, counted: Dat
     ``counted`` may give the raw rows from which ``ticks`` were picked, where those are cheaper to read.
     """
     key = ["instrument_token", "dump_date"]
+    few_in_use = False
+    if slices.width is not None:
+        prepare_checkpoint_dir(ticks.sparkSession)
+        in_use = (
+            (ticks if counted is None else counted)
+            .groupBy("instrument_token", utc_date("received_at").alias("dump_date"))
+            .agg(F.ceil(F.count("*") / slices.segment_rows).alias("salts"))
+            .checkpoint()
+        )
+        few_in_use = in_use.count() <= MAX_BROADCAST_ROWS
+        dump = dump.join(F.broadcast(in_use) if few_in_use else in_use, key, "semi")
+
     dated = ticks.withColumn("dump_date", utc_date("received_at"))
     listings = instrument_master(dump).select(
         *key, F.col("trading_symbol").alias("listed_symbol"), "name", "instrument_type", "strike", "expiry", "lot_size"
     )
     if slices.width is None:
         joined = dated.join(listings, key, "left")
+    elif few_in_use:
+        joined = dated.join(F.broadcast(listings), key, "left")
     else:
-        demand = (
-            (ticks if counted is None else counted)
-            .groupBy("instrument_token", utc_date("received_at").alias("dump_date"))
-            .agg(F.ceil(F.count("*") / slices.segment_rows).alias("salts"))
-        )
-        prepare_checkpoint_dir(ticks.sparkSession)
-        in_use = demand.join(listings, key, "left").checkpoint()
-        if in_use.count() <= MAX_BROADCAST_ROWS:
-            joined = dated.join(F.broadcast(in_use), key, "left")
-        else:
-            # The join has to shuffle, so each busy token is spread over as many salts as it fills segments.
-            busy = in_use.where(F.col("salts") > 1).select(*key, "salts")
-            busiest = busy.orderBy(F.desc("salts"), *key).limit(MAX_SALTED_TOKENS)
-            salt = F.pmod(F.xxhash64("ts", "received_at"), F.coalesce("salts", F.lit(1)))
-            salted = dated.join(F.broadcast(busiest), key, "left").withColumn("salt", salt).drop("salts")
-            copies = in_use.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-            joined = salted.join(copies, [*key, "salt"], "left")
+        # The join has to shuffle, so each busy token is spread over as many salts as it fills segments.
+        busiest = F.broadcast(in_use.orderBy(F.desc("salts"), *key).limit(MAX_SALTED_TOKENS))
+        salts = F.coalesce("salts", F.lit(1))
+        salted = dated.join(busiest, key, "left").withColumn("salt", F.pmod(F.xxhash64("ts", "received_at"), salts))
+        copies = listings.join(busiest, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.join(copies.drop("salts"), [*key, "salt"], "left")
 
     symbol = F.coalesce("listed_symbol", "trading_symbol", F.col("instrument_token").cast("string"))
     named = joined.withColumns({"listed": F.col("listed_symbol").isNotNull(), "trading_symbol": symbol})
