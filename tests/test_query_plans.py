@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickloom.plans import evaluation, features, labels, options, signals
 from tickloom.sources import ticks
@@ -60,3 +61,9 @@ def test_python_runs_once_per_row(plan_of, query):
 @pytest.mark.usefixtures("small_tasks", "no_broadcasts")
 def test_large_inputs_form_no_pairs_and_pass_through_no_single_task(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
+
+
+@pytest.mark.usefixtures("small_tasks", "no_broadcasts")
+def test_numbering_all_rows_is_shared_between_tasks(spark, data_dir):
+    numbered = labels.chronological_split(spark, data_dir).withColumn("task", F.spark_partition_id()).toPandas()
+    assert numbered["task"].value_counts(normalize=True).max() < 0.5

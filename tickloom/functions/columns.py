@@ -15,10 +15,6 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Rows are regrouped by this span of time before a large write, so that a busy day is written by many tasks and no
-# task leaves a small file in every day.
-FILE_SPAN = 10 * MINUTE
-
 # The three decisions: buy a call, buy a put, do nothing.
 BUY_CALL, BUY_PUT, HOLD = "BUY_CE", "BUY_PE", "HOLD"
 

@@ -41,6 +41,11 @@ class Slices:
     segment_rows: int
     tasks: int
 
+    @property
+    def file_span(self) -> int:
+        """Rows are regrouped by this span of time for writing, so that a busy day is written by many tasks."""
+        return self.width or 15 * MINUTE
+
 
 def fit_slices(*tables: DataFrame, time: Column | str = "ts", row_count: int | None = None) -> Slices:
     """Measure ``tables`` together, and choose slices so short that even the busiest stays within a segment.
@@ -171,9 +176,13 @@ def with_time_split(rows: DataFrame, groups: list[str], train_pct: int, slices:
             F.sum("count").over(whole_group).alias("group_rows"),
         )
     )
-    place = F.row_number().over(Window.partitionBy(*groups, "slice").orderBy("ts", "trading_symbol"))
+    # Both sides are partitioned explicitly. Without groups the offsets come from one task, and Spark would move all
+    # rows there to join them.
+    keys = [*groups, "slice"]
+    place = F.row_number().over(Window.partitionBy(keys).orderBy("ts", "trading_symbol"))
     return (
-        sliced.join(offsets, [*groups, "slice"])
+        sliced.repartition(slices.tasks, *keys)
+        .join(offsets.repartition(slices.tasks, *keys), keys)
         .withColumn("row_no", F.col("rows_before") + place)
         .select(*rows.columns, "row_no", (F.col("row_no") * 100 <= F.col("group_rows") * train_pct).alias("is_train"))
     )

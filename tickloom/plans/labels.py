@@ -13,14 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import (
-    FILE_SPAN,
-    SECOND,
-    all_features_finite,
-    feature_vector,
-    require_features,
-    utc_date,
-)
+from tickloom.functions.columns import SECOND, all_features_finite, feature_vector, require_features, utc_date
 from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments, with_time_split
 from tickloom.schemas import FEATURES, TICK
 from tickloom.settings import DEFAULTS, Settings
@@ -132,11 +125,12 @@ def training_set_build(
     features = spark.read.parquet(features_path or f"{data_dir}/stored_features.parquet")
     ticks = spark.read.schema(TICK).parquet(ticks_path or f"{data_dir}/stored_ticks.parquet")
 
-    rows = training_set(features, ticks, settings, fit_slices(features, ticks))
+    slices = fit_slices(features, ticks)
+    rows = training_set(features, ticks, settings, slices)
     with replacing_days(table, features.select(utc_date("ts"))):
         (
             rows.withColumn("day", utc_date("ts"))
-            .withColumn("span", F.floor(F.unix_micros("ts") / FILE_SPAN))
+            .withColumn("span", F.floor(F.unix_micros("ts") / slices.file_span))
             .hint("rebalance", "span")
             .drop("span")
             .write.mode("overwrite")

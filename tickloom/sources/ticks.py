@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DecimalType, LongType, StringType, StructField, StructType
 
-from tickloom.functions.columns import DAY, FILE_SPAN, HOUR, SECOND, utc_date
-from tickloom.operators.timelines import fit_slices
+from tickloom.functions.columns import DAY, HOUR, SECOND, utc_date
+from tickloom.operators.timelines import Slices, fit_slices
 from tickloom.schemas import (
     EVENT_TIMES,
     FEATURE_ROW,
@@ -171,7 +171,7 @@ def tick_buffer_snapshot(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str]) -> None:
+def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str], slices: Slices) -> None:
     """Merge flat ``ticks`` into the tick table. Per instrument and ``ts``, the greatest ``precedence`` wins.
 
     ``precedence`` may name ``freshness``, which is greater for new rows than for stored ones. Only the hours that the
@@ -203,7 +203,7 @@ def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str]) -> None:
         .where(F.col("version") == 1)
         .select(NUMBERED_TICK.names)
         .withColumns(partition)
-        .withColumn("span", F.floor(F.unix_micros("ts") / FILE_SPAN))
+        .withColumn("span", F.floor(F.unix_micros("ts") / slices.file_span))
         .hint("rebalance", "span")
         .drop("span")
         .sortWithinPartitions("day", "hour", "ts")
@@ -231,6 +231,8 @@ def load_history(history: DataFrame, table: str, by_hour: bool = False) -> None:
     file_system, loaded = hadoop_path(spark, f"{table}/_HISTORY_LOADED")
     if file_system.exists(loaded):
         return
+    slices = fit_slices(history)
+    # A table that has only been created has one partition, without rows.
     if len(list_paths(spark, f"{table}/day=*")) > 1:
         stored = spark.read.schema(history.schema).parquet(table).select(history.columns)
         history = history.join(stored, ["ts", "instrument_token"], "anti") if by_hour else history.exceptAll(stored)
@@ -241,7 +243,7 @@ def load_history(history: DataFrame, table: str, by_hour: bool = False) -> None:
         partition["hour"] = F.floor(F.pmod(F.unix_micros("ts"), F.lit(DAY)) / HOUR)
     (
         history.withColumns(partition)
-        .withColumn("span", F.floor(F.unix_micros("ts") / FILE_SPAN))
+        .withColumn("span", F.floor(F.unix_micros("ts") / slices.file_span))
         .hint("rebalance", "span")
         .drop("span")
         .sortWithinPartitions(*partition, "ts")
@@ -302,7 +304,8 @@ def tick_store_upsert(
 
     timed = feed.withColumns({"ts": F.coalesce(*EVENT_TIMES), "exchange": F.lit(settings.exchange)})
     flat = flatten_ticks(timed, ["ts", "received_at", "tick_id", "trading_symbol", "exchange"])
-    upsert_ticks(with_listing(flat, dump, fit_slices(flat)), table, ["freshness", "received_at", "tick_id"])
+    slices = fit_slices(flat)
+    upsert_ticks(with_listing(flat, dump, slices), table, ["freshness", "received_at", "tick_id"], slices)
     return spark.read.schema(TICK).parquet(table).select(TICK.names)
 
 
@@ -421,8 +424,8 @@ def message_file_ingest(
     flat = flatten_ticks(message_ticks(parsed), ["ts", "received_at", "message_id", "tick_no", "trading_symbol"])
     flat = flat.withColumns({"exchange": F.lit(settings.exchange), "tick_id": F.lit(None).cast("long")})
     table = f"{store_dir}/ticks"
-    named = with_listing(flat, dump, fit_slices(flat))
-    upsert_ticks(named, table, ["received_at", "freshness", "message_id", "tick_no"])
+    slices = fit_slices(flat)
+    upsert_ticks(with_listing(flat, dump, slices), table, ["received_at", "freshness", "message_id", "tick_no"], slices)
     return spark.read.schema(TICK).parquet(table).select(TICK.names)
 
 
