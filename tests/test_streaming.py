@@ -77,10 +77,10 @@ def reported(caplog) -> Callable[[str], int]:
 def test_a_replay_delivers_every_row_in_order_and_in_several_batches(spark, data_dir, tables, store):
     batches = []
     recorded = spark.read.parquet(f"{data_dir}/feed_ticks.parquet").select(ARRIVAL_ORDER)
-    feed = replay(recorded, ARRIVAL_ORDER, batches=5)
+    feed = replay(recorded, ARRIVAL_ORDER, f"{store}/replay", batches=5)
     rows = spark.readStream.schema(recorded.schema).load(feed.folder, maxFilesPerTrigger=feed.files_per_batch)
     writer = rows.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
-    writer.trigger(**feed.trigger).start(checkpointLocation=store).awaitTermination()
+    writer.trigger(**feed.trigger).start(checkpointLocation=f"{store}/checkpoint").awaitTermination()
     delivered = [row for batch in batches for row in batch]
     assert (len(batches), len(delivered)) == (5, len(tables["feed_ticks"]))
     assert delivered == sorted(delivered)
@@ -104,6 +104,11 @@ def test_ingest_counts_survive_restarts_and_are_reported(spark, data_dir, tables
     assert f"{len(tables['feed_ticks'])} ticks counted, 0 waiting" in caplog.text
 
 
+def test_running_again_on_a_recording_resumes_its_replay(spark, data_dir, store):
+    market.ingest_stats_stream(spark, data_dir, store)
+    assert_same_rows(market.ingest_stats_stream(spark, data_dir, store), run_sql(duckdb_sql.INGEST_RATES, data_dir))
+
+
 def test_open_interest_survives_restarts_and_a_batch_of_repeats(spark, data_dir, store, feed, feed_pieces):
     delivered = [feed_pieces[0], *feed_pieces]
     ratios = feed.run_anew_for_each(delivered, partial(market.put_call_ratio_stream, spark, data_dir, store))

@@ -191,7 +191,7 @@ def test_a_live_run_signals_with_the_models_it_trains(spark, store, tmp_path):
         return {"tick_id": step, "received_at": at(5 * step), "instrument_token": 9, **quote}
 
     data_dir = write_tables(tmp_path / "inputs", feed_ticks=[tick(step) for step in range(1100)])
-    feed = replay(spark.read.parquet(f"{data_dir}/feed_ticks.parquet"), ARRIVAL_ORDER, batches=2)
+    feed = replay(spark.read.parquet(f"{data_dir}/feed_ticks.parquet"), ARRIVAL_ORDER, f"{store}/replay", batches=2)
     signals = live_run_with_retraining(spark, data_dir, store, feed, settings=SMALL)
 
     trees, networks, features, runs = (

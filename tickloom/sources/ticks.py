@@ -221,11 +221,11 @@ def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str], slices: Sl
         file_system.delete(path, True)
 
 
-def load_history(history: DataFrame, table: str, by_hour: bool = False) -> None:
+def load_history(history: DataFrame, table: str, of_ticks: bool = False) -> None:
     """Bring rows of earlier days into a table unchanged, unless the table has had its history already.
 
-    The load adds only what is not there yet, counting copies. An interrupted one can therefore be run again, and
-    rows that other jobs wrote before it stay.
+    The load adds only what is not there yet: ticks by their key, other rows by their number of copies. An interrupted
+    one can therefore be run again, and rows that other jobs wrote before it stay.
     """
     spark = history.sparkSession
     file_system, loaded = hadoop_path(spark, f"{table}/_HISTORY_LOADED")
@@ -235,11 +235,13 @@ def load_history(history: DataFrame, table: str, by_hour: bool = False) -> None:
     # A table that has only been created has one partition, without rows.
     if len(list_paths(spark, f"{table}/day=*")) > 1:
         stored = spark.read.schema(history.schema).parquet(table).select(history.columns)
-        history = history.join(stored, ["ts", "instrument_token"], "anti") if by_hour else history.exceptAll(stored)
-        history = history.select(stored.columns)
+        if of_ticks:
+            history = history.join(stored, ["ts", "instrument_token"], "anti").select(stored.columns)
+        else:
+            history = history.exceptAll(stored)
 
     partition = {"day": utc_date("ts")}
-    if by_hour:
+    if of_ticks:
         partition["hour"] = F.floor(F.pmod(F.unix_micros("ts"), F.lit(DAY)) / HOUR)
     (
         history.withColumns(partition)
@@ -266,7 +268,7 @@ def store_bootstrap(spark: SparkSession, data_dir: str, store_dir: str | None =
     create_store(spark, store_dir)
     for name in ("ticks", "features", "signals"):
         history = spark.read.schema(STORE_TABLES[name]).parquet(f"{data_dir}/stored_{name}.parquet")
-        load_history(history, f"{store_dir}/{name}", by_hour=name == "ticks")
+        load_history(history, f"{store_dir}/{name}", of_ticks=name == "ticks")
 
     # The description is of the store as the next start will leave it.
     create_store(spark, store_dir)
@@ -300,7 +302,7 @@ def tick_store_upsert(
     dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
 
     create_table(spark, table, TICK, divided_also_by="hour")
-    load_history(history, table, by_hour=True)
+    load_history(history, table, of_ticks=True)
 
     timed = feed.withColumns({"ts": F.coalesce(*EVENT_TIMES), "exchange": F.lit(settings.exchange)})
     flat = flatten_ticks(timed, ["ts", "received_at", "tick_id", "trading_symbol", "exchange"])
@@ -466,6 +468,7 @@ def feature_history_scan(
 def tick_history_scan(
     spark: SparkSession,
     data_dir: str,
+    ticks_path: str | None = None,
     now: datetime | None = None,
     symbol: str | None = None,
     settings: Settings = DEFAULTS,
@@ -474,7 +477,7 @@ def tick_history_scan(
 
     The defaults are the time of the last stored feature row, and the symbol with the most ticks.
     """
-    ticks = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
+    ticks = spark.read.schema(TICK).parquet(ticks_path or f"{data_dir}/stored_ticks.parquet")
     features = spark.read.schema(FEATURE_ROW).parquet(f"{data_dir}/stored_features.parquet")
 
     now = now or features.agg(F.max("ts")).first()[0]
@@ -482,6 +485,8 @@ def tick_history_scan(
     if symbol is None:
         busiest = F.min_by("trading_symbol", F.struct(-F.col("count"), "trading_symbol"))
         symbol = ticks.groupBy("trading_symbol").count().agg(busiest).first()[0]
+    if since is not None and "day" in ticks.columns:
+        ticks = ticks.where(F.col("day") >= since.date())
     return (
         ticks.where((F.col("trading_symbol") == symbol) & (F.col("ts") > since))
         .select("ts", "instrument_token", "trading_symbol", "last_price", "open_interest")

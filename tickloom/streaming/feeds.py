@@ -12,6 +12,7 @@ import json
 import logging
 import math
 import time
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.timelines import Slices, fit_slices
-from tickloom.sources.storage import hadoop_path, list_paths, scratch_folder
+from tickloom.sources.storage import hadoop_path, list_paths
 
 log = logging.getLogger(__name__)
 
@@ -48,27 +49,37 @@ class FileFeed:
         return {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
 
 
-def replay(recorded: DataFrame, order: list[str], batches: int = 3) -> FileFeed:
-    """Land ``recorded`` rows as files in ``order``, to be read in ``batches``, or more if those would be too large."""
+def replay(recorded: DataFrame, order: list[str], folder: str, batches: int = 3) -> FileFeed:
+    """Land ``recorded`` rows as files in ``order``, to be read in ``batches``, or more if those would be too large.
+
+    A recording is landed in ``folder`` only once, so that a stream which is run again resumes on the same files.
+    """
     spark = recorded.sparkSession
     count = recorded.count()
     files_per_batch = max(1, min(count // batches // _MIN_FILE_ROWS, spark.sparkContext.defaultParallelism))
-    file_count = max(batches * files_per_batch, math.ceil(count / _MAX_FILE_ROWS))
-    folder = scratch_folder(spark, "feed")
+    if landed := list_paths(spark, f"{folder}/*/_LANDED"):
+        return FileFeed(landed[0].removesuffix("/_LANDED"), files_per_batch)
 
     # A serial number lets a file end among rows that tie, so that a heap of copies is divided like any other rows.
-    numbered = recorded.withColumn("serial", F.monotonically_increasing_id())
-    ordered = numbered.repartitionByRange(file_count, *order, "serial").drop("serial")
-    ordered.write.mode("append").option("maxRecordsPerFile", 0).parquet(folder)
+    landing = f"{folder}/{uuid.uuid4().hex}"
+    (
+        recorded.withColumn("serial", F.monotonically_increasing_id())
+        .repartitionByRange(max(batches * files_per_batch, math.ceil(count / _MAX_FILE_ROWS)), *order, "serial")
+        .drop("serial")
+        .write.option("maxRecordsPerFile", 0)
+        .parquet(landing)
+    )
 
     # The files were written in parallel, but a file stream takes them in order of modification.
-    files = sorted(list_paths(spark, f"{folder}/part-*"), key=lambda file: int(file.rpartition("/")[2].split("-")[1]))
+    files = sorted(list_paths(spark, f"{landing}/part-*"), key=lambda file: int(file.rpartition("/")[2].split("-")[1]))
     for second, file in enumerate(files, start=int(time.time()) - len(files)):
         file_system, path = hadoop_path(spark, file)
         file_system.setTimes(path, second * 1000, -1)
         if file_system.getFileStatus(path).getModificationTime() != second * 1000:
             raise OSError(f"A replay needs a file system that lets modification times be set, unlike that of {folder}")
-    return FileFeed(folder, files_per_batch)
+    file_system, marker = hadoop_path(spark, f"{landing}/_LANDED")
+    file_system.createNewFile(marker)
+    return FileFeed(landing, files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def latest_quote_stream(
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
         needed = recorded.select("tick_id", "instrument_token", *EVENT_TIMES, "last_price", "volume", "depth")
-        feed = replay(needed, ARRIVAL_ORDER)
+        feed = replay(needed, ARRIVAL_ORDER, f"{store_dir}/replays/quotes")
 
     quote = F.struct(
         F.coalesce(*EVENT_TIMES).alias("ts"),
@@ -89,7 +89,7 @@ def ingest_stats_stream(
     table = f"{store_dir}/ingest_intervals"
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
-        feed = replay(recorded.select(ARRIVAL_ORDER), ARRIVAL_ORDER)
+        feed = replay(recorded.select(ARRIVAL_ORDER), ARRIVAL_ORDER, f"{store_dir}/replays/ingest_intervals")
 
     # Arrival times are hardly ever out of order. The generous watermark only lets old intervals leave the state.
     counts = (
@@ -165,7 +165,7 @@ def put_call_ratio_stream(
     columns = ["tick_id", "received_at", "instrument_token", "trading_symbol", "last_price", "oi"]
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
-        feed = replay(recorded.select(columns), ARRIVAL_ORDER)
+        feed = replay(recorded.select(columns), ARRIVAL_ORDER, f"{store_dir}/replays/put_call_ratios")
 
     arriving = (
         spark.readStream.schema(FEED_TICK)
@@ -219,7 +219,7 @@ def spot_asof_stream(
     columns = ["tick_id", "received_at", "instrument_token", "trading_symbol", "last_price", "oi"]
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
-        feed = replay(recorded.select(columns), ARRIVAL_ORDER)
+        feed = replay(recorded.select(columns), ARRIVAL_ORDER, f"{store_dir}/replays/option_spots")
 
     arriving = (
         spark.readStream.schema(FEED_TICK)
@@ -234,7 +234,8 @@ def spot_asof_stream(
         arrivals = new_arrivals(batch, batch_id, checkpoint, ARRIVAL_ORDER)
         dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
         dump = dump.where(F.col("dump_date").between(arrivals.first.date(), arrivals.last.date()))
-        ticks = listed = with_listing(arrivals.rows, dump, arrivals.slices, counted=batch).persist()
+        listed = with_listing(arrivals.rows, dump, arrivals.slices, counted=batch)
+        ticks = listed.persist()
         if arrivals.state_before:
             ticks = ticks.unionByName(spark.read.parquet(f"{arrivals.state_before}/spots"), allowMissingColumns=True)
 
@@ -280,7 +281,7 @@ def late_tick_indicator_stream(
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
         needed = recorded.select("tick_id", "instrument_token", *EVENT_TIMES, "last_price", "volume", "oi")
-        feed = replay(needed, ARRIVAL_ORDER)
+        feed = replay(needed, ARRIVAL_ORDER, f"{store_dir}/replays/indicators")
 
     arriving = (
         spark.readStream.schema(FEED_TICK)
@@ -374,10 +375,10 @@ def forward_label_stream(
     tick_columns = ["ts", "trading_symbol", "instrument_token", "last_price"]
     if feed is None:
         recorded = spark.read.schema(FEATURE_ROW).parquet(f"{data_dir}/stored_features.parquet")
-        feed = replay(recorded.select(feature_columns), ["ts"])
+        feed = replay(recorded.select(feature_columns), ["ts"], f"{store_dir}/replays/label_features")
     if tick_feed is None:
         recorded = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
-        tick_feed = replay(recorded.select(tick_columns), ["ts"])
+        tick_feed = replay(recorded.select(tick_columns), ["ts"], f"{store_dir}/replays/label_ticks")
 
     features = spark.readStream.load(feed.folder, "parquet", FEATURE_ROW, maxFilesPerTrigger=feed.files_per_batch)
     ticks = spark.readStream.load(tick_feed.folder, "parquet", TICK, maxFilesPerTrigger=tick_feed.files_per_batch)
