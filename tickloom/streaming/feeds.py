@@ -13,6 +13,8 @@ import logging
 import math
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -143,6 +145,22 @@ def new_arrivals(batch: DataFrame, batch_id: int, checkpoint: str, order: list[s
     )
 
 
+@contextmanager
+def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the shuffle partitions of a streaming aggregation that is started within; a query keeps its first number.
+
+    Spark cannot merge the partitions of streaming state, and commits each one in every batch. For a state of one row
+    per instrument or interval, the default 200 would cost several times as much as the aggregation itself.
+    """
+    option = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(option)
+    spark.conf.set(option, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(option, configured)
+
+
 def interrupted_batch(spark: SparkSession, checkpoint: str) -> int | None:
     """The batch that an earlier run began and did not commit, if any. Part of its output may have been written."""
     begun, committed = (

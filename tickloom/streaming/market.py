@@ -28,7 +28,7 @@ from tickloom.schemas import CALL, EVENT_TIMES, FEATURE_ROW, FEED_TICK, INDEX, I
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.instruments import with_listing
 from tickloom.sources.storage import create_table, scratch_folder
-from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, new_arrivals, replay
+from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, new_arrivals, one_state_store_per_core, replay
 
 log = logging.getLogger(__name__)
 
@@ -66,13 +66,14 @@ def latest_quote_stream(
     )
 
     spark.createDataFrame([], quotes.schema).limit(0).write.mode("ignore").parquet(table)
-    query = (
-        quotes.writeStream.outputMode("complete")
-        .foreachBatch(lambda current, _: current.write.mode("overwrite").parquet(table))
-        .option("checkpointLocation", f"{store_dir}/checkpoints/quotes")
-        .trigger(**feed.trigger)
-        .start()
-    )
+    with one_state_store_per_core(spark):
+        query = (
+            quotes.writeStream.outputMode("complete")
+            .foreachBatch(lambda current, _: current.write.mode("overwrite").parquet(table))
+            .option("checkpointLocation", f"{store_dir}/checkpoints/quotes")
+            .trigger(**feed.trigger)
+            .start()
+        )
     query.awaitTermination()
     return spark.read.schema(quotes.schema).parquet(table)
 
@@ -115,13 +116,14 @@ def ingest_stats_stream(
             log.info("Batch %d: %d ticks counted, %d waiting", batch_id, counted, landed - counted)
 
     create_table(spark, table, counts.schema)
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", f"{store_dir}/checkpoints/ingest_intervals")
-        .trigger(**feed.trigger)
-        .start()
-    )
+    with one_state_store_per_core(spark):
+        query = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(process)
+            .option("checkpointLocation", f"{store_dir}/checkpoints/ingest_intervals")
+            .trigger(**feed.trigger)
+            .start()
+        )
     query.awaitTermination()
 
     # The running total is that within the day plus those of the days before, of which the calendar has few.
@@ -317,6 +319,7 @@ def late_tick_indicator_stream(
             .withColumn("version", F.row_number().over(last_arrival_first))
             .where(F.col("version") == 1)
             .drop("version")
+            .coalesce(arrivals.slices.tasks)
             .persist()
         )
 
