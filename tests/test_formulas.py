@@ -136,7 +136,8 @@ def test_epochs_are_cut_to_the_microsecond_and_never_rounded_up(spark, tmp_path)
 def test_only_a_whole_json_array_is_readable(spark, tmp_path):
     # These payloads are broken on purpose, for the test.
     payloads = ["[{}] trailing", "[{}]]", "[{}][{}]", "[]}", "[{},]", "[{'oi': 1}]", '[{"change": NaN}]']
-    payloads += ["{}", '"[]"', "7"]
+    payloads += ["{}", '"[]"', '""', "7", "null", "[{}],[{}]", '[{}],[{"trading_symbol":"x"}]] junk']
+    payloads += ['[{"instrument_token":5,"last_price":1}],"x":1', '[{"instrument_token":5}],"complete":true} junk']
     findings = message_validation(spark, write_messages(tmp_path, payloads))
     statuses = [row["status"] for row in rows_of(findings, "message_id")]
     assert dict(zip(payloads, statuses)) == dict.fromkeys(payloads, "unreadable")

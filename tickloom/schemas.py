@@ -158,6 +158,11 @@ _INSTRUMENT_AT_TIME = [
 # stored_features and the store's features. Retried writes leave copies, which share their ts and trading_symbol.
 FEATURE_ROW = StructType([*_INSTRUMENT_AT_TIME, *(StructField(name, DoubleType()) for name in FEATURES)])
 
+# The live engine stamps all ticks that arrive together with one ts. Its rows also keep the receiver's number of their
+# tick, which tells them apart and orders them.
+LIVE_FEATURE_ROW = StructType([StructField("tick_id", LongType()), *FEATURE_ROW])
+FEATURE_KEY = ["ts", "trading_symbol", "tick_id"]
+
 # stored_signals and the store's signals.
 SIGNAL = StructType(
     [
@@ -186,7 +191,7 @@ INSTRUMENT = StructType(
     ]
 )
 
-# The store's paper_trades, which order execution fills.
+# The store's paper_trades.
 PAPER_TRADE = StructType(
     [
         StructField("ts", TimestampType()),

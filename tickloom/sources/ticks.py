@@ -5,7 +5,8 @@ to arrive wins. Versions are resolved by keeping the first row of a window, whic
 and once after, so a key with very many versions overloads no task.
 
 The store is a folder of Parquet tables divided by UTC day. Ticks are also divided by hour, so that an upsert rewrites
-little. A table takes one writer at a time.
+little. A stream does not even do that for every batch: it adds its ticks to the table's pending part, which
+``read_tick_table`` merges on reading and which is merged for good once per hour. A table takes one writer at a time.
 """
 
 import uuid
@@ -13,9 +14,9 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from tickloom.functions.columns import DAY, HOUR, SECOND, utc_date
+from tickloom.functions.columns import DAY, HOUR, SECOND, require_features, utc_date
 from tickloom.operators.timelines import Slices, fit_slices
 from tickloom.schemas import (
     EVENT_TIMES,
@@ -40,8 +41,17 @@ STORE_TABLES = {
     "paper_trades": PAPER_TRADE,
 }
 
-# Upserts also store the receiver's number of a tick, which decides between versions that arrived together.
-NUMBERED_TICK = StructType([*TICK, StructField("tick_id", LongType())])
+# Upserts also store where a tick stood in the feed or in its message. That decides between versions that arrived
+# together, however often and in whatever order they are loaded.
+NUMBERED_TICK = StructType(
+    [
+        *TICK,
+        StructField("tick_id", LongType()),
+        StructField("message_id", LongType()),
+        StructField("tick_no", IntegerType()),
+    ]
+)
+LAST_ARRIVAL = ["received_at", "tick_id", "message_id", "tick_no", "freshness"]
 
 # In messages a tick's times are epoch numbers. Those below this limit are seconds; all others are nanoseconds, which
 # have more digits than a double holds.
@@ -182,7 +192,8 @@ def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str], slices: Sl
     by the next, where it fills in lost keys and loses to every other row.
     """
     spark = ticks.sparkSession
-    versions = ticks.withColumn("freshness", F.lit(2))
+    absent = {each.name: F.lit(None).cast(each.dataType) for each in NUMBERED_TICK if each.name not in ticks.columns}
+    versions = ticks.withColumns(absent | {"freshness": F.lit(2)})
     leftovers = [copy for copy in list_paths(spark, f"{table}/_copies/*") if not list_paths(spark, f"{copy}/_MERGED")]
     if leftovers:
         rescued = spark.read.schema(NUMBERED_TICK).parquet(*leftovers).withColumn("freshness", F.lit(0))
@@ -221,6 +232,49 @@ def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str], slices: Sl
         file_system.delete(path, True)
 
 
+def merge_pending_ticks(spark: SparkSession, table: str) -> None:
+    """Upsert what streams have added to the tick table's pending part, and empty that. Repeating it does no harm."""
+    if folders := list_paths(spark, f"{table}/_pending/hour-*"):
+        pending = spark.read.schema(NUMBERED_TICK).parquet(*folders)
+        upsert_ticks(pending, table, LAST_ARRIVAL, fit_slices(pending))
+        spark.createDataFrame([], NUMBERED_TICK).limit(0).write.mode("overwrite").parquet(f"{table}/_pending")
+
+
+def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table of ticks as it stands, with the pending ones of a running stream in place of those that they correct.
+
+    Only the stored ticks within the pending ones' span of time take part in the contest.
+    """
+    stored = spark.read.schema(NUMBERED_TICK).parquet(table).drop("hour")
+    folders = list_paths(spark, f"{table}/_pending/hour-*")
+    if not folders:
+        return stored
+    pending = spark.read.schema(NUMBERED_TICK).parquet(*folders).withColumn("day", utc_date("ts"))
+    first, last = pending.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        return stored
+    contested = F.col("ts").between(first, last)
+    winner_first = Window.partitionBy("day", "ts", "instrument_token").orderBy(*map(F.desc, LAST_ARRIVAL))
+    winners = (
+        pending.withColumn("freshness", F.lit(2))
+        .unionByName(stored.where(contested).withColumn("freshness", F.lit(1)))
+        .withColumn("version", F.row_number().over(winner_first))
+        .where(F.col("version") == 1)
+    )
+    return stored.where(~contested).union(winners.select(stored.columns))
+
+
+def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table of feature rows, which must have every feature, with the ``tick_id`` that completes ``FEATURE_KEY``.
+
+    Only the live engine's files have that column, so a schema inferred from one file may miss it. Elsewhere it is null.
+    """
+    inferred = spark.read.parquet(table)
+    require_features(inferred)
+    schema = StructType([*inferred.drop("tick_id").schema, StructField("tick_id", LongType())])
+    return spark.read.schema(schema).parquet(table)
+
+
 def load_history(history: DataFrame, table: str, of_ticks: bool = False) -> None:
     """Bring rows of earlier days into a table unchanged, unless the table has had its history already.
 
@@ -314,21 +368,23 @@ def tick_store_upsert(
 def with_parsed_ticks(messages: DataFrame) -> DataFrame:
     """Add ``ticks``, the elements of the payload; null unless the whole payload is one JSON array.
 
-    Spark would accept a lone object in place of an array, and ignore text after the closing bracket. Parsing the
-    payload as a field that is followed by another rules out both.
+    Spark would accept a lone object in place of an array, and ignore text after the closing bracket. So the payload is
+    parsed as the first of exactly two arrays. The second holds the payload's digest, which no payload can supply.
     """
-    framed = F.concat(F.lit('{"ticks":'), "payload", F.lit(',"complete":true}'))
-    frame = StructType([StructField("ticks", ArrayType(MESSAGE_TICK)), StructField("complete", BooleanType())])
-    parsed = F.from_json(framed, frame, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    seal = F.md5("payload")
+    framed = F.concat(F.lit("["), "payload", F.lit(',[{"trading_symbol":"'), seal, F.lit('"}]]'))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(framed, ArrayType(ArrayType(MESSAGE_TICK)), strictly)
 
     # Parsing costs more than a shuffle, so a few files are first dealt out to all cores.
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if len(messages.inputFiles()) < cores:
         messages = messages.repartition(cores)
     # Behind a generator the payload is parsed once, however many filters and columns refer to the result.
-    opened = messages.select("*", F.inline_outer(F.array(parsed)))
-    readable = F.col("complete") & F.col("received_at").isNotNull()
-    return opened.withColumn("ticks", F.when(readable, F.col("ticks"))).drop("complete")
+    opened = messages.select("*", F.explode_outer(F.array(parsed)).alias("arrays"))
+    sealed = (F.size("arrays") == 2) & (F.get(F.get("arrays", 1), 0)["trading_symbol"] == seal)
+    readable = sealed & F.col("received_at").isNotNull()
+    return opened.withColumn("ticks", F.when(readable, F.get("arrays", 0))).drop("arrays")
 
 
 def message_ticks(parsed: DataFrame) -> DataFrame:
@@ -424,10 +480,10 @@ def message_file_ingest(
     rejected.write.mode("append").parquet(quarantine)
 
     flat = flatten_ticks(message_ticks(parsed), ["ts", "received_at", "message_id", "tick_no", "trading_symbol"])
-    flat = flat.withColumns({"exchange": F.lit(settings.exchange), "tick_id": F.lit(None).cast("long")})
+    flat = flat.withColumn("exchange", F.lit(settings.exchange))
     table = f"{store_dir}/ticks"
     slices = fit_slices(flat)
-    upsert_ticks(with_listing(flat, dump, slices), table, ["received_at", "freshness", "message_id", "tick_no"], slices)
+    upsert_ticks(with_listing(flat, dump, slices), table, LAST_ARRIVAL, slices)
     return spark.read.schema(TICK).parquet(table).select(TICK.names)
 
 
@@ -477,7 +533,7 @@ def tick_history_scan(
 
     The defaults are the time of the last stored feature row, and the symbol with the most ticks.
     """
-    ticks = spark.read.schema(TICK).parquet(ticks_path or f"{data_dir}/stored_ticks.parquet")
+    ticks = read_tick_table(spark, ticks_path or f"{data_dir}/stored_ticks.parquet")
     features = spark.read.schema(FEATURE_ROW).parquet(f"{data_dir}/stored_features.parquet")
 
     now = now or features.agg(F.max("ts")).first()[0]
