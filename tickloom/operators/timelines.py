@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import HOUR, MINUTE, SECOND
+from tickloom.schemas import FEATURE_KEY
 from tickloom.sources.storage import prepare_checkpoint_dir
 
 # The session option that says how many rows one task sorts with ease, and its default.
@@ -86,7 +87,7 @@ def fit_slices(*tables: DataFrame, time: Column | str = "ts", row_count: int | N
     return Slices(width, segment_rows, tasks)
 
 
-def overlapping_segments(
+def with_segments(
     rows: DataFrame, keys: list[str], lookback: int, slices: Slices, counted: DataFrame | None = None
 ) -> DataFrame:
     """Cut each key's timeline into segments in which every row finds the ``lookback`` rows before it by ``ts``.
@@ -95,18 +96,20 @@ def overlapping_segments(
     they are copies from before the segment's start. Slices are packed into segments by their running row count, so
     gaps in time do not matter, and a key with few rows stays in one piece and borrows nothing.
 
-    ``counted`` may give the keys and times of the same rows from a source that is cheaper to read.
+    ``counted`` may give the keys and times of the same rows from a source that is cheap to read. Without it the rows
+    are checkpointed, so that they are computed once; pass only the columns that are needed.
     """
     if slices.width is None:
-        return rows.repartition(slices.tasks, *keys).withColumns({"segment": F.lit(0), "borrowed": F.lit(False)})
+        return rows.withColumns({"segment": F.lit(0), "borrowed": F.lit(False)})
 
     time_slice = F.floor(F.unix_micros("ts") / slices.width)
     length = max(slices.segment_rows, lookback)
     end = F.col("end")
     prepare_checkpoint_dir(rows.sparkSession)
+    if counted is None:
+        rows = counted = rows.checkpoint()
     routes = (
-        (rows if counted is None else counted)
-        .groupBy(*keys, time_slice.alias("slice"))
+        counted.groupBy(*keys, time_slice.alias("slice"))
         .count()
         .withColumn("end", F.sum("count").over(Window.partitionBy(keys).orderBy("slice")))
         .where(end + lookback >= length)
@@ -127,10 +130,17 @@ def overlapping_segments(
         .join(routes, [*keys, "slice"], "left")
         .withColumn("segment", F.explode(F.coalesce(F.array_union(F.array(home), "borrowers"), F.array(home))))
         .select(*rows.columns, "segment", (F.col("segment") != home).alias("borrowed"))
-        .repartition(slices.tasks, *keys, "segment")
     )
 
 
+def overlapping_segments(
+    rows: DataFrame, keys: list[str], lookback: int, slices: Slices, counted: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``with_segments``, dealt out so that windows over a segment need no further shuffle."""
+    groups = keys if slices.width is None else [*keys, "segment"]
+    return with_segments(rows, keys, lookback, slices, counted).repartition(slices.tasks, *groups)
+
+
 def with_running_max(
     rows: DataFrame, name: str, value: Column, keys: list[str], order: list[str], slices: Slices
 ) -> DataFrame:
@@ -159,7 +169,7 @@ def with_running_max(
 
 
 def with_time_split(rows: DataFrame, groups: list[str], train_pct: int, slices: Slices) -> DataFrame:
-    """Number each group's rows by ``ts``, then symbol, and mark the earliest ``train_pct`` percent for training.
+    """Number each group's rows by ``ts``, symbol and tick, and mark the earliest ``train_pct`` percent to train.
 
     Adds ``row_no``, from 1, and ``is_train``. A row's number is its place within its time slice plus the size of all
     earlier slices, so no group is sorted as a whole. ``rows`` is read twice.
@@ -179,7 +189,8 @@ def with_time_split(rows: DataFrame, groups: list[str], train_pct: int, slices:
     # Both sides are partitioned explicitly. Without groups the offsets come from one task, and Spark would move all
     # rows there to join them.
     keys = [*groups, "slice"]
-    place = F.row_number().over(Window.partitionBy(keys).orderBy("ts", "trading_symbol"))
+    order = [name for name in FEATURE_KEY if name in rows.columns]
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(order))
     return (
         sliced.repartition(slices.tasks, *keys)
         .join(offsets.repartition(slices.tasks, *keys), keys)
