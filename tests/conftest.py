@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the recorded tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +74,6 @@ def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make every table that is measured count as too large to broadcast."""
-    for module in ("operators.timelines", "sources.instruments", "plans.training"):
+    for module in ("operators.timelines", "sources.instruments", "plans.training", "plans.signals"):
         monkeypatch.setattr(f"tickloom.{module}.MAX_BROADCAST_ROWS", 0)
     yield from _with_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,31 +1,31 @@
-"""The two learning algorithms. Each fits any number of models, one per ``scope``, in the same Spark jobs.
+"""The two learning algorithms. Each fits any number of models, one per ``scope``, and returns them as table rows.
 
-Retraining wants a model for every symbol or every half hour. Spark ML fits one model at a time, and its boosting
-takes a job per tree level: 1,200 passes over the data for 200 trees of depth 6. Boosting here takes 26 passes for up
-to 128 models together, and the sequence models take a single pass however many there are.
+Trees are boosted by Spark ML, several models at a time. The sequence models take a single pass however many there are.
 
-Both functions take training examples with ``scope``, ``ts``, ``trading_symbol``, ``label``, the vector ``x``, and
-their scope's counts ``train_rows`` and ``train_up``. Only trees and sums ever leave the executors.
+Both functions take training examples with ``scope``, the columns of ``FEATURE_KEY``, ``label``, the vector ``x``, and
+their scope's counts ``train_rows`` and ``train_up``.
 """
 
 import logging
 import math
-from collections import deque
+import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tickloom.operators.timelines import DEFAULT_TASK_ROWS, TASK_ROWS_OPTION
 from tickloom.plans.labels import feature_scalers
-from tickloom.schemas import FEATURES, SEQUENCE_MODEL, TREE_MODEL
+from tickloom.schemas import FEATURE_KEY, FEATURES, SEQUENCE_MODEL, TREE_MODEL
 from tickloom.settings import Settings
 
 log = logging.getLogger(__name__)
@@ -35,265 +35,83 @@ _OUTCOME = [StructField("state", IntegerType()), StructField("error", StringType
 FITTED_TREES = StructType([*TREE_MODEL, *_OUTCOME])
 FITTED_SEQUENCE_MODELS = StructType([*SEQUENCE_MODEL, *_OUTCOME])
 
-# Bounds what is sent to the tasks in each pass, however many models there are.
-MODELS_PER_WAVE = 128
-
-# Enough rows to propose good splits, and few enough for a block's temporaries to stay near the processor.
-MAX_BLOCK_ROWS = 40_000
-
-# Split thresholds are chosen among the edges of so many quantile bins, which are measured on about so many rows.
-BINS, ROWS_FOR_BIN_EDGES = 64, 4_096
-LEAF_RIDGE, MIN_LEAF_CURVATURE = 1.0, 1.0
-
-# Tasks keep nothing between passes, and apply the settled trees anew in each. Once that comes to this many rows times
-# trees per task, the trees are folded into the blocks' margins and the blocks are checkpointed.
-WORK_WORTH_A_CHECKPOINT = 8_000_000
+# Boosting runs a short job for every level of every tree, so one model alone leaves most of a cluster idle.
+MODELS_AT_A_TIME = 8
 
 # Each strength of regularisation gives one state of a sequence model; the held-out rows choose among them.
 RIDGES = (0.01, 0.1, 1.0, 10.0)
 
 
-def fit_trees(examples: DataFrame, settings: Settings) -> DataFrame:
-    """One boosted-tree model, or an ``error``, for each scope."""
-    spark = examples.sparkSession
-    examples = examples.withColumn("draw", F.xxhash64(F.lit(settings.seed), "ts", "trading_symbol"))
-    edges = (
-        examples.where(F.pmod("draw", "train_rows") < ROWS_FOR_BIN_EDGES)
-        .select("scope", "train_rows", "train_up", F.posexplode("x").alias("feature_no", "value"))
-        .groupBy("scope", "train_rows", "train_up", "feature_no")
-        .agg(F.percentile("value", F.lit(np.arange(1, BINS) / BINS)).alias("edges"))
-    )
-    scopes = (
-        edges.join(feature_scalers(examples, "scope"), ["scope", "feature_no"])
-        .groupBy("scope", "train_rows", "train_up")
-        .agg(F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale", "edges"))).alias("features"))
-        .select("scope", "train_rows", "train_up", "features.mean", "features.scale", "features.edges")
-    )
+def fit_trees(examples: DataFrame, settings: Settings, folder: str, keep_going: bool) -> DataFrame:
+    """One boosted-tree model for each scope, as rows that lie in the scratch ``folder``.
 
-    fitted = spark.createDataFrame([], FITTED_TREES).limit(0)
-    for whole_wave in batched(scopes.toLocalIterator(), MODELS_PER_WAVE):
-        waves, models = deque([whole_wave]), []
-        while waves:
-            wave = waves.popleft()
-            try:
-                models += _boost(examples, wave, settings)
-            except Exception as failure:
-                log.exception("Boosting failed for %d models", len(wave))
-                if len(wave) > 1:
-                    # Halving the wave singles out the model at fault, so that the others are still trained.
-                    waves += [wave[: len(wave) // 2], wave[len(wave) // 2 :]]
-                else:
-                    models.append({"scope": wave[0].scope, "error": f"Boosting failed: {failure}"})
-        table = pa.Table.from_pylist(models, to_arrow_schema(FITTED_TREES))
-        fitted = fitted.union(spark.createDataFrame(table, FITTED_TREES).checkpoint())
-    return fitted
-
-
-def _boost(examples: DataFrame, scopes: tuple[Row, ...], settings: Settings) -> list[dict]:
-    """Gradient boosting of the logistic loss, with the second-order rule of Chen and Guestrin (2016).
-
-    A model's rows are dealt at random into blocks of bounded size, and each pass adds ``trees_per_pass`` trees. A few
-    blocks, taking turns, each propose the splits of one tree (stochastic boosting; Friedman, 2002). In the next pass
-    all blocks sum their gradients in those trees' leaves, so every row has its say in every leaf value.
-
-    Until it is saved a tree is complete, with its nodes numbered level by level. Its splits are a feature and the last
-    bin that goes below, for each inner node. Its sums are the gradient and the curvature in each leaf.
+    With ``keep_going`` a scope that fails gets an ``error`` and the others are still fitted. Otherwise it raises.
     """
     spark = examples.sparkSession
-    mean, scale = np.array([scope.mean for scope in scopes]), np.array([scope.scale for scope in scopes])
-    edges = np.sort((np.array([scope.edges for scope in scopes]) - mean[..., None]) / scale[..., None])
-    up_weights = [(scope.train_rows - scope.train_up) / scope.train_up for scope in scopes]
-    block_rows = min(int(spark.conf.get(TASK_ROWS_OPTION, DEFAULT_TASK_ROWS)), MAX_BLOCK_ROWS)
-    block_counts = [max(settings.trees_per_pass, math.ceil(scope.train_rows / block_rows)) for scope in scopes]
-    tasks = min(sum(block_counts), spark.sparkContext.defaultParallelism)
-    leaf_count = 2**settings.tree_depth
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        model, x = rows["model"][0].as_py(), rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        bins = [np.searchsorted(*pair, "right") for pair in zip(edges[model], ((x - mean[model]) / scale[model]).T)]
-        arrays = {"bins": np.uint8(bins), "labels": np.uint8(rows["label"].to_numpy()), "margin": np.zeros(len(rows))}
-        block = {"model": model, "number": rows["number"][0].as_py()}
-        return pa.Table.from_pylist([block | {name: array.tobytes() for name, array in arrays.items()}])
+    examples = examples.withColumn("model", F.sha2("scope", 256))
+    stored = examples.select(*FEATURE_KEY, "label", "x", "model")
+    stored.hint("rebalance", "model").write.partitionBy("model").parquet(f"{folder}/examples")
 
-    # Blocks fill the tasks in order, so a task holds few models and reports little.
-    model_no = F.array_position(F.lit([scope.scope for scope in scopes]), F.col("scope")) - 1
-    blocks_before = F.lit([0, *accumulate(block_counts)])[F.col("model")]
-    blocks = cached = (
-        examples.where(F.col("scope").isin([scope.scope for scope in scopes]))
-        .select(model_no.alias("model"), "label", "x", "draw")
-        .withColumn("number", F.pmod("draw", F.lit(block_counts)[F.col("model")]))
-        .withColumn("task", F.floor((blocks_before + F.col("number")) * tasks / sum(block_counts)).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "model", "number")
-        .applyInArrow(pack, "model long, number long, bins binary, labels binary, margin binary")
-        .persist()
+    @inheritable_thread_target(spark)
+    def fit(scope: Row) -> None:
+        rows = spark.read.schema(stored.drop("model").schema).parquet(f"{folder}/examples/model={scope.model}")
+        try:
+            fitted = _boost(rows, scope, settings, f"{folder}/boosted/{scope.model}")
+        except Exception as failure:
+            if not keep_going:
+                raise
+            log.exception("Boosting failed for %s", scope.scope)
+            fitted = spark.createDataFrame([(f"Boosting failed: {failure}",)], "error string")
+        fitted.withColumn("scope", F.lit(scope.scope)).write.parquet(f"{folder}/fitted/{scope.model}")
+
+    scopes = examples.select("model", "scope", "train_rows", "train_up").distinct().collect()
+    with ThreadPoolExecutor(MODELS_AT_A_TIME) as pool:
+        list(pool.map(fit, scopes))
+    return spark.read.schema(FITTED_TREES).parquet(*(f"{folder}/fitted/{scope.model}" for scope in scopes))
+
+
+def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> DataFrame:
+    """Fit a ``GBTClassifier`` to standardised, weighted ``rows``, and restate it as one row of the models table."""
+    # Spark draws the sample for its bins partition by partition. These partitions depend on nothing but the rows.
+    partitions = math.ceil(max(math.sqrt(scope.train_rows / 10_000), scope.train_rows / 1_000_000))
+    rows = rows.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(FEATURE_KEY)
+    scalers = sorted(feature_scalers(rows).collect())
+    if not all(math.isfinite(scaler.mean) and math.isfinite(scaler.std) for scaler in scalers):
+        raise FloatingPointError("a feature's variance overflows")
+    scaled = F.array(*((F.col("x")[scaler.feature_no] - scaler.mean) / scaler.scale for scaler in scalers))
+    weight = F.when(F.col("label") == 1, (scope.train_rows - scope.train_up) / scope.train_up).otherwise(1.0)
+    model = GBTClassifier(
+        maxIter=settings.trees,
+        maxDepth=settings.tree_depth,
+        stepSize=settings.learning_rate,
+        maxBins=settings.tree_bins,
+        weightCol="weight",
+        seed=settings.seed,
+    ).fit(rows.select("label", array_to_vector(scaled).alias("features"), weight.alias("weight")))
+    model.write().session(rows.sparkSession).save(folder)
+
+    # Spark sends a value that equals the threshold below, and takes twice the sum of its trees as the log-odds. The
+    # models table sends it above, and takes the plain sum.
+    is_split, limit = F.col("leftChild") >= 0, F.get("split.leftCategoriesOrThreshold", 0)
+    just_above = limit + F.greatest(F.abs(limit) * sys.float_info.epsilon, F.lit(sys.float_info.min))
+    tree_weight = F.when(F.col("treeID") == 0, 1.0).otherwise(settings.learning_rate)
+    node = F.struct(
+        F.when(is_split, F.col("split.featureIndex")).alias("feature"),
+        F.when(is_split, just_above).alias("threshold"),
+        F.when(is_split, F.col("leftChild")).alias("below"),
+        F.when(is_split, F.col("rightChild")).alias("above"),
+        F.when(~is_split, 2 * tree_weight * F.col("prediction")).alias("leaf"),
+    )
+    return (
+        rows.sparkSession.read.parquet(f"{folder}/data")
+        .select("treeID", "nodeData.*")
+        .groupBy("treeID")
+        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("tree"))
+        .agg(F.sort_array(F.collect_list(F.struct("treeID", "tree")))["tree"].alias("trees"))
+        .withColumn("scaler_mean", F.lit([scaler.mean for scaler in scalers]))
+        .withColumn("scaler_scale", F.lit([scaler.scale for scaler in scalers]))
+        .withColumn("importance", F.lit(model.featureImportances.toArray().tolist()))
     )
-
-    splits = np.zeros((len(scopes), settings.trees, 2, leaf_count - 1), np.uint8)
-    sums = np.zeros((len(scopes), settings.trees, 2, leaf_count))
-    folded = settled = proposed = 0
-    try:
-        while settled < settings.trees:
-            unfolded = splits[:, folded:settled], _leaf_values(sums[:, folded:settled], settings)
-            if sum(scope.train_rows for scope in scopes) * (settled - folded) > tasks * WORK_WORTH_A_CHECKPOINT:
-                blocks, folded = _fold_margins(blocks, unfolded).checkpoint(), settled
-                continue
-            wanted = range(proposed, min(proposed + settings.trees_per_pass, settings.trees))
-            proposals = splits[:, settled:proposed]
-            for report in _run_pass(blocks, unfolded, proposals, wanted, up_weights, block_counts, settings).collect():
-                if report.tree in wanted:
-                    splits[report.model, report.tree] = np.frombuffer(report.content, np.uint8).reshape(2, -1)
-                else:
-                    sums[report.model, report.tree] += np.frombuffer(report.content).reshape(2, -1)
-            settled, proposed = proposed, wanted.stop
-    finally:
-        cached.unpersist()
-
-    leaf_values = _leaf_values(sums, settings)
-    return [
-        {
-            "scope": scope.scope,
-            "scaler_mean": scope.mean,
-            "scaler_scale": scope.scale,
-            "importance": _importance(splits[model], sums[model]),
-            "trees": [_saved_tree(*tree, edges[model]) for tree in zip(splits[model], leaf_values[model])],
-        }
-        for model, scope in enumerate(scopes)
-    ]
-
-
-def _open_blocks(
-    batches: Iterator[pa.RecordBatch], unfolded: tuple[np.ndarray, np.ndarray]
-) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-    """Each block with its bins, one row per feature, and its margins after the ``unfolded`` splits and leaf values."""
-    for batch in batches:
-        for block in batch.to_pylist():
-            bins = np.frombuffer(block["bins"], np.uint8).reshape(len(FEATURES), -1)
-            margin = np.frombuffer(block["margin"]).copy()
-            for splits, leaf_values in zip(unfolded[0][block["model"]], unfolded[1][block["model"]]):
-                margin += leaf_values.take(_reached_leaves(splits, bins))
-            yield block, bins, margin
-
-
-def _fold_margins(blocks: DataFrame, unfolded: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The blocks with the ``unfolded`` trees added to their margins."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, margin in _open_blocks(batches, unfolded):
-            yield pa.RecordBatch.from_pylist([block | {"margin": margin.tobytes()}])
-
-    return blocks.mapInArrow(fold, blocks.schema)
-
-
-def _run_pass(
-    blocks: DataFrame,
-    unfolded: tuple[np.ndarray, np.ndarray],
-    proposals: np.ndarray,
-    wanted: range,
-    up_weights: list[float],
-    block_counts: list[int],
-    settings: Settings,
-) -> DataFrame:
-    """Each task's sums for the ``proposals`` of the last pass, and the splits of the trees ``wanted`` after those."""
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reports = {}
-        for block, bins, margin in _open_blocks(batches, unfolded):
-            model, labels = block["model"], np.frombuffer(block["labels"], np.uint8)
-            gradients = _gradients(margin, labels, up_weights[model])
-            for tree, splits in enumerate(proposals[model], start=wanted.start - proposals.shape[1]):
-                leaves = _reached_leaves(splits, bins).astype(np.intp)
-                sums = np.array([np.bincount(leaves, part, 2**settings.tree_depth) for part in gradients])
-                reports[model, tree] = reports.get((model, tree), 0) + sums
-                # These trees have no leaf values yet. For the next proposal, the block's own estimate stands in.
-                margin += _leaf_values(sums, settings).take(leaves)
-            tree = wanted.start + (block["number"] - wanted.start) % block_counts[model]
-            if tree in wanted:
-                reports[model, tree] = _grow(bins, _gradients(margin, labels, up_weights[model]), settings.tree_depth)
-        if reports:
-            rows = [{"model": key[0], "tree": key[1], "content": array.tobytes()} for key, array in reports.items()]
-            yield pa.RecordBatch.from_pylist(rows)
-
-    return blocks.mapInArrow(visit, "model long, tree long, content binary")
-
-
-def _gradients(margin: np.ndarray, labels: np.ndarray, up_weight: float) -> np.ndarray:
-    """The first and second derivative of each row's weighted loss."""
-    probability = 1 / (1 + np.exp(-margin))
-    return np.where(labels, up_weight, 1.0) * [probability - labels, probability * (1 - probability)]
-
-
-def _leaf_values(sums: np.ndarray, settings: Settings) -> np.ndarray:
-    """The damped Newton step for each leaf."""
-    return -settings.learning_rate * sums[..., 0, :] / (sums[..., 1, :] + LEAF_RIDGE)
-
-
-def _split_gain(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """How much it lowers the loss to give rows with these two sums a leaf each, instead of one together."""
-    both = below + above
-    return sum(sign * sums[0] ** 2 / (sums[1] + LEAF_RIDGE) for sign, sums in ((1, below), (1, above), (-1, both)))
-
-
-def _grow(bins: np.ndarray, gradients: np.ndarray, depth: int) -> np.ndarray:
-    """The splits of one tree, chosen level by level from histograms. Where none gains, all bins go below."""
-    levels, rows = [], np.arange(bins.shape[1])
-    node = np.zeros_like(rows)
-    for nodes in 2 ** np.arange(depth):
-        histogram, first_cell = np.empty((2, nodes, len(FEATURES), BINS)), node * BINS
-        for feature, feature_bins in enumerate(bins):
-            cells = first_cell + feature_bins
-            for totals, part in zip(histogram, gradients):
-                totals[:, feature] = np.bincount(cells, part, nodes * BINS).reshape(nodes, BINS)
-        below = histogram.cumsum(axis=-1)
-        above = below[..., -1:] - below
-        allowed = np.minimum(below[1], above[1]) >= MIN_LEAF_CURVATURE
-        gain = np.where(allowed, _split_gain(below, above), 0).reshape(nodes, -1)
-        best_feature, last_bin = np.divmod(gain.argmax(axis=1), BINS)
-        last_bin[gain.max(axis=1) <= 0] = BINS - 1
-        levels.append([best_feature, last_bin])
-        node = 2 * node + (bins[best_feature[node], rows] > last_bin[node])
-    return np.hstack(levels).astype(np.uint8)
-
-
-def _reached_leaves(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The leaf at which each row ends. All splits are tested at once, and the answers merged from the bottom up."""
-    feature, last_bin = splits
-    goes_above = (bins[feature] > last_bin[:, None]).view(np.uint8)
-    nodes, leaves_each = (len(feature) + 1) // 2, 2
-    leaf = goes_above[nodes - 1 :]
-    while nodes > 1:
-        nodes //= 2
-        leaf = leaf[0::2] + goes_above[nodes - 1 : 2 * nodes - 1] * (leaf[1::2] + leaves_each - leaf[0::2])
-        leaves_each *= 2
-    return leaf[0]
-
-
-def _importance(splits: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Each feature's share of the gain from all splits of a model's trees."""
-    gains, level = np.zeros(len(FEATURES)), sums.swapaxes(0, 1)
-    while (nodes := level.shape[-1] // 2) > 0:
-        below, above = level[..., 0::2], level[..., 1::2]
-        np.add.at(gains, splits[:, 0, nodes - 1 : 2 * nodes - 1], np.maximum(_split_gain(below, above), 0))
-        level = below + above
-    return gains / (gains.sum() or 1.0)
-
-
-def _saved_tree(splits: np.ndarray, leaf_values: np.ndarray, edges: np.ndarray) -> list[dict]:
-    """A complete tree as the models table stores it, without the nodes that split nothing."""
-    (features, last_bins), inner = splits.tolist(), splits.shape[1]
-    saved, order = [], [0]
-    for node in order:
-        if node < inner and last_bins[node] < BINS - 1:
-            threshold = edges.item(features[node], last_bins[node])
-            children = {"below": len(order), "above": len(order) + 1}
-            saved.append({"feature": features[node], "threshold": threshold, **children})
-            order += [2 * node + 1, 2 * node + 2]
-        else:
-            while node < inner:
-                node = 2 * node + 1
-            saved.append({"leaf": leaf_values.item(node - inner)})
-    return saved
 
 
 class _Moments(NamedTuple):
@@ -344,7 +162,7 @@ def fit_pooled_models(examples: DataFrame, spans: list[int]) -> DataFrame:
 
     shards = F.least(2 + F.floor(F.col("train_rows") / 20_000), F.lit(4_096))
     return (
-        examples.select("scope", "label", "x", F.pmod(F.xxhash64("ts", "trading_symbol"), shards).alias("shard"))
+        examples.select("scope", "label", "x", F.pmod(F.xxhash64(*FEATURE_KEY), shards).alias("shard"))
         .groupBy("scope", "label", "shard")
         .applyInArrow(summarise, "scope string, label long, n long, mean array<double>, scatter array<double>")
         .groupBy("scope")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import SECOND, all_features_finite, feature_vector, require_features, utc_date
 from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments, with_time_split
-from tickloom.schemas import FEATURES, TICK
+from tickloom.schemas import FEATURE_KEY, FEATURES, TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.storage import prepare_checkpoint_dir, replacing_days, scratch_folder
+from tickloom.sources.ticks import read_feature_table, read_tick_table
 
 log = logging.getLogger(__name__)
 
@@ -84,12 +85,16 @@ def with_labels(
 
 
 def training_set(features: DataFrame, ticks: DataFrame, settings: Settings, slices: Slices) -> DataFrame:
-    """Each distinct stored feature row that gets a label. Features are left as they are, finite or not."""
+    """Each distinct feature row that gets a label, with its ``tick_id`` if the table has one.
+
+    Features are left as they are, finite or not.
+    """
     require_features(features)
+    key = [name for name in FEATURE_KEY if name in features.columns]
     return (
-        with_labels(features.dropDuplicates(["ts", "trading_symbol"]), ticks, settings, slices)
+        with_labels(features.dropDuplicates(key), ticks, settings, slices)
         .where(F.col("label").isNotNull())
-        .select("ts", "trading_symbol", "instrument_token", *FEATURES, "future_ts", "future_price", "label")
+        .select(*key, "instrument_token", *FEATURES, "future_ts", "future_price", "label")
     )
 
 
@@ -122,8 +127,8 @@ def training_set_build(
 ) -> DataFrame:
     """Label the feature history, write it as the store's ``training_set`` table, report its balance and return it."""
     table = f"{store_dir or scratch_folder(spark, 'store')}/training_set"
-    features = spark.read.parquet(features_path or f"{data_dir}/stored_features.parquet")
-    ticks = spark.read.schema(TICK).parquet(ticks_path or f"{data_dir}/stored_ticks.parquet")
+    features = read_feature_table(spark, features_path or f"{data_dir}/stored_features.parquet")
+    ticks = read_tick_table(spark, ticks_path or f"{data_dir}/stored_ticks.parquet")
 
     slices = fit_slices(features, ticks)
     rows = training_set(features, ticks, settings, slices)
@@ -139,7 +144,7 @@ def training_set_build(
             .parquet(table)
         )
 
-    written = spark.read.schema(rows.schema).parquet(table).select(rows.columns)
+    written = spark.read.schema(rows.schema).parquet(table).drop("tick_id", "day")
     labels, up_share = written.agg(F.count("label"), F.avg("label")).first()
     log.info("The training set has %d labels, of which %.1f%% are rises", labels, 100 * (up_share or 0))
     return written

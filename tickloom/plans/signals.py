@@ -1,11 +1,11 @@
 """From feature rows to trading signals: score them with the saved models, let the models vote, and cool down.
 
-The models in use are few and small, so they are loaded once and travel with the tasks, which apply them to Arrow
-batches. The newest model is the one with the greatest ``saved_at``, then ``version``.
+The general models in use are few and small, so they are loaded once and travel with the tasks, which apply them to
+Arrow batches. Models of single symbols may be many, and each is sent to its own rows. The newest model is the one with
+the greatest ``saved_at``, then ``version``.
 """
 
 import math
-from collections import deque
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -13,28 +13,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-from tickloom.functions.columns import (
-    BUY_CALL,
-    HOLD,
-    SECOND,
-    ensemble_votes,
-    feature_vector,
-    require_features,
-    utc_date,
-    vote,
-)
-from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments
-from tickloom.schemas import FEATURES, MODEL_SCORE, SEQUENCE_MODEL, SIGNAL, TREE_MODEL
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+
+from tickloom.functions.columns import BUY_CALL, HOLD, SECOND, ensemble_votes, feature_vector, utc_date, vote
+from tickloom.operators.timelines import MAX_BROADCAST_ROWS, Slices, fit_slices, overlapping_segments, with_segments
+from tickloom.schemas import FEATURE_KEY, FEATURES, MODEL_SCORE, SEQUENCE_MODEL, SIGNAL, TREE_MODEL
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.storage import list_paths, prepare_checkpoint_dir, replacing_days, scratch_folder
+from tickloom.sources.ticks import read_feature_table
 
 MODEL_SCHEMAS = {"tree": TREE_MODEL, "sequence": SEQUENCE_MODEL}
 
+ROWS_PER_SCORING_SHARD = 30_000
+
 # So many sequences go through a network together, which keeps its temporaries in the processor's cache.
 _SEQUENCES_PER_CHUNK = 1_000
-_COOLDOWNS_PER_BLOCK = 20
 
 
 def unpack_model(saved: pa.StructScalar) -> dict:
@@ -55,8 +49,8 @@ def load_models(
     """The ``tree`` or ``sequence`` models to use, and a column with the position in that list of each row's model.
 
     By default that is the newest model for all rows. ``during`` a span of time, each row gets the newest that had
-    been saved by its ``ts``. The column is null where there is no model. One that was trained on a single symbol is
-    never chosen.
+    been saved by its ``ts``. The column is null where there is no model. These are the general models; one
+    that was trained on a single symbol is never chosen.
     """
     tables = [table for folder in folders for table in list_paths(spark, f"{folder}/{kind}_models.parquet")]
     position = F.lit(None).cast("int")
@@ -159,14 +153,17 @@ def with_sequence_probability(
     model_no: Column,
     settings: Settings,
     slices: Slices,
+    pooled: Column | None = None,
 ) -> DataFrame:
     """The ``wanted`` rows with ``sequence_prob``, from the last vectors ``x`` of their instrument in ``order``.
 
     All rows count as steps. ``real_steps`` says how much of a row's sequence is not padding; the probability is null
     until the instrument is warmed up, and where ``model_no`` is. Sequences are never built: sorted rows stream through
     each task, which keeps only the last few between Arrow batches.
+
+    Rows that are ``pooled`` and warmed up also get ``means``, the input of a trained sequence model.
     """
-    length = settings.sequence_steps
+    length, spans = settings.sequence_steps, settings.sequence_spans
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = padding = np.zeros((1, len(FEATURES)))
@@ -182,122 +179,274 @@ def with_sequence_probability(
                 its_rows = chosen == number
                 with np.errstate(over="ignore"):
                     probability[its_rows] = apply_sequence_model(models[number], steps, sequences[:, its_rows])
-            yield batch.append_column("sequence_prob", pa.array(probability, mask=(chosen < 0) | np.isnan(probability)))
+
+            is_pooled = batch["pooled"].to_numpy(zero_copy_only=False)
+            means = [sum(steps[step] for step in sequences[-span:, is_pooled]) / span for span in spans]
+            ends = np.append(0, np.cumsum(is_pooled)) * len(spans) * len(FEATURES)
+            means = pa.ListArray.from_arrays(ends.astype(np.int32), np.hstack(means).ravel(), mask=pa.array(~is_pooled))
+            probability = pa.array(probability, mask=(chosen < 0) | np.isnan(probability))
+            yield batch.append_column("sequence_prob", probability).append_column("means", means)
 
     place = F.row_number().over(Window.partitionBy("instrument_token", "segment").orderBy(order))
+    warmed_up = F.col("real_steps") >= settings.min_sequence_steps
     sorted_rows = (
         overlapping_segments(rows, ["instrument_token"], length - 1, slices)
         .withColumn("real_steps", F.least(place, F.lit(length)))
         .withColumn("wanted", F.coalesce(wanted, F.lit(False)) & ~F.col("borrowed"))
-        .withColumn("sequence_no", F.when(F.col("real_steps") >= settings.min_sequence_steps, model_no))
+        .withColumn("sequence_no", F.when(warmed_up, model_no))
+        .withColumn("pooled", F.lit(False) if pooled is None else pooled & warmed_up)
         .sortWithinPartitions("instrument_token", "segment", *order)
     )
-    schema = StructType([*sorted_rows.schema, StructField("sequence_prob", DoubleType())])
-    scored = sorted_rows.mapInArrow(score, schema)
-    return scored.select(*rows.columns, "sequence_prob")
+    added = [StructField("sequence_prob", DoubleType()), StructField("means", ArrayType(DoubleType()))]
+    scored = sorted_rows.mapInArrow(score, StructType([*sorted_rows.schema, *added]))
+    return scored.select(*rows.columns, "sequence_prob", "means")
+
+
+def score_by_scope(rows: DataFrame, kind: str, models: DataFrame) -> DataFrame:
+    """Score each example with every model of its ``scope``: ``x`` gives way to ``version`` and ``prob_up``.
+
+    Both are null where a scope has no model. There may be too many models to broadcast, so each travels to its own
+    rows, which the caller has cut into ``shard``s of bounded size.
+    """
+    kept = rows.drop("x", "shard").schema
+    schema = StructType([*kept, StructField("version", StringType()), StructField("prob_up", DoubleType())])
+    arrow_schema = to_arrow_schema(schema)
+
+    def score(shard: pa.Table, saved: pa.Table) -> pa.Table:
+        scores = {}
+        for model in map(unpack_model, saved["model"]):
+            x = shard["x"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+            if kind == "tree":
+                scores[model["version"]] = apply_trees(model, x)
+            else:
+                mean, scale = (np.resize(model[name], x.shape[1]) for name in ("scaler_mean", "scaler_scale"))
+                scaled = (x - mean) / scale
+                scores[model["version"]] = 1 / (1 + np.exp(-(scaled @ model["out_weight"] + model["out_bias"])))
+        return pa.concat_tables(
+            pa.table([*shard.select(kept.names).columns, [version] * len(shard), prob_up], schema=arrow_schema)
+            for version, prob_up in (scores or {None: [None] * len(shard)}).items()
+        )
+
+    copies = (
+        rows.select("scope", "shard")
+        .distinct()
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .join(models.select("scope", F.struct(MODEL_SCHEMAS[kind].names).alias("model")), "scope")
+        .toDF("model_scope", "model_shard", "model")
+    )
+    paired = rows.groupBy("scope", "shard").cogroup(copies.groupBy("model_scope", "model_shard"))
+    return paired.applyInArrow(score, schema)
 
 
-def snapshot_columns(trees: list[dict], model_no: Column, settings: Settings) -> dict[str, Column]:
-    """The names and values of the features that matter most to each row's tree model, as lists and as JSON."""
+def model_columns(
+    trees: list[dict], tree_no: Column, networks: list[dict], network_no: Column, settings: Settings
+) -> dict[str, Column]:
+    """The versions of each row's general models, and the positions of the features that matter most to its tree."""
     rankings = [np.argsort(-np.array(model["importance"]), kind="stable") for model in trees]
     tops = F.lit([ranking[: settings.snapshot_features].tolist() for ranking in rankings]).cast("array<array<int>>")
-    positions = F.coalesce(F.get(tops, model_no), F.array())
-    names = F.transform(positions, lambda position: F.lit(FEATURES)[position])
-    values = F.transform(positions, lambda position: F.col("x")[position])
+    return {
+        "tree_version": F.get(F.lit([model["version"] for model in trees]), tree_no).cast("string"),
+        "sequence_version": F.get(F.lit([model["version"] for model in networks]), network_no).cast("string"),
+        "top_positions": F.coalesce(F.get(tops, tree_no), F.array()),
+    }
+
+
+def snapshot_columns() -> dict[str, Column]:
+    """The names and the values in ``x`` of the features at ``top_positions``, as lists and as JSON."""
+    names = F.transform("top_positions", lambda position: F.lit(FEATURES)[position])
+    values = F.transform("top_positions", lambda position: F.col("x")[position])
     as_json = F.to_json(F.map_from_arrays(names, values))
     return {"top_features": names, "top_values": values, "features_snapshot": as_json}
 
 
+def with_own_or_general_scores(
+    features: DataFrame,
+    own_models: dict[str, DataFrame],
+    since: datetime | None,
+    model_folders: list[str],
+    settings: Settings,
+    slices: Slices,
+) -> DataFrame:
+    """Score each distinct feature row of an instrument with both kinds of model, ready for ``cooled_signals``.
+
+    From ``since`` on, or throughout without it, a row takes its symbol's newest model in ``own_models`` of that kind.
+    All other rows take the newest general model. ``tree_source`` and ``sequence_source`` say which it was.
+    """
+    spark, in_force = features.sparkSession, F.lit(True) if since is None else F.col("ts") >= since
+    trees, tree_no = load_models(spark, "tree", model_folders)
+    networks, network_no = load_models(spark, "sequence", model_folders)
+    vectors = (
+        features.where(F.col("instrument_token") != 0)
+        .dropDuplicates(FEATURE_KEY)
+        .select(*FEATURE_KEY, "instrument_token", feature_vector().alias("x"))
+        .withColumn("tree_prob", tree_probability(trees, tree_no))
+    )
+    prepare_checkpoint_dir(spark)
+    general = (
+        with_sequence_probability(vectors, F.lit(True), FEATURE_KEY, networks, network_no, settings, slices, in_force)
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+
+    scored = general.drop("means").withColumns(model_columns(trees, tree_no, networks, network_no, settings))
+    newest_first = Window.partitionBy("trading_symbol").orderBy(F.desc("saved_at"), F.desc("version"))
+    ranking = F.sort_array(F.transform("importance", lambda gain, no: F.struct((-gain).alias("less"), no.alias("no"))))
+    for kind, x in (("tree", F.col("x")), ("sequence", F.col("means"))):
+        models = (
+            own_models[kind]
+            .where(F.col("trading_symbol").isNotNull())
+            .where(F.lit(True) if kind == "tree" else F.col("spans") == F.lit(settings.sequence_spans))
+            .withColumns({"scope": F.col("trading_symbol"), "age": F.row_number().over(newest_first)})
+            .where(F.col("age") == 1)
+            .checkpoint()
+        )
+        top = F.slice(ranking["no"], 1, settings.snapshot_features) if kind == "tree" else F.lit(None)
+        served = (
+            general.where(in_force)
+            .groupBy("trading_symbol")
+            .agg(F.ceil(F.count("*") / ROWS_PER_SCORING_SHARD).alias("shards"))
+            .join(models.select("trading_symbol", "scope", "version", top.alias("top")), "trading_symbol")
+            .checkpoint()
+        )
+        if served.count() <= MAX_BROADCAST_ROWS:
+            served = F.broadcast(served)
+        shards = general.where(in_force & x.isNotNull()).join(served, "trading_symbol")
+        shards = shards.select("row_id", "scope", x.alias("x"), F.pmod(F.xxhash64("row_id"), "shards").alias("shard"))
+        is_own = in_force & F.col("version").isNotNull()
+        general_source = F.when(F.col(f"{kind}_version").isNotNull(), "general")
+        chosen = {
+            f"{kind}_source": F.when(is_own, "own").otherwise(general_source),
+            f"{kind}_version": F.when(is_own, F.col("version")).otherwise(F.col(f"{kind}_version")),
+            f"{kind}_prob": F.when(is_own, F.nanvl("prob_up", F.lit(None))).otherwise(F.col(f"{kind}_prob")),
+            "top_positions": F.coalesce(F.when(is_own, F.col("top")), "top_positions"),
+        }
+        scored = (
+            scored.join(served, "trading_symbol", "left")
+            .join(score_by_scope(shards, kind, models).select("row_id", "prob_up"), "row_id", "left")
+            .withColumns(chosen)
+            .drop("shards", "scope", "version", "top", "prob_up")
+        )
+    return scored.drop("row_id")
+
+
 def with_cooldown(candidates: DataFrame, keys: list[str], ties: list[str], seconds: int, slices: Slices) -> DataFrame:
     """Pass each key's first candidate, then each one that comes at least ``seconds`` after the last that passed.
 
     Candidates are taken in order of ``ts``, then ``ties``. Adds ``passed``, and ``passed_at``: the ``ts`` of the
     candidate itself or of the one that holds it back.
 
-    Whether a candidate passes depends on which earlier ones did, so no window function can say it; a short loop over
-    sorted rows does. A busy key is still shared between tasks, because all that one block of time needs to know of
-    the blocks before it is when they last let a candidate pass.
+    Whether a candidate passes depends on which earlier ones did, so no window function can say it. A binary search
+    finds each candidate's successor, were it to pass, and the chain of successors is followed by doubling the jumps.
+    Only one number per row goes to Python. A busy key is cut into segments of bounded rows, because all that a segment
+    needs to know of those before it is when they last let a candidate pass.
     """
     gap, groups, moment = max(seconds * SECOND, 1), list(keys), F.col("moment")
+
+    @F.arrow_udf("long")
+    def time_since_pass(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        elapsed = np.zeros(1, np.int64)
+        for steps in batches:
+            # Time 0 is the last pass of the batch before, and the place past the end ends the chain.
+            times = np.append(0, elapsed[-1] + np.cumsum(steps.to_numpy()))
+            chain, jumps = np.zeros(1, np.int64), np.append(np.searchsorted(times, times + gap), len(times))
+            while chain[-1] < len(times):
+                chain, jumps = np.append(chain, jumps[chain]), jumps[jumps]
+            passes = times[chain[chain < len(times)]]
+            elapsed = times - passes[np.searchsorted(passes, times, "right") - 1]
+            yield pa.array(elapsed[1:])
+
     rows = candidates.withColumn("moment", F.unix_micros("ts"))
     if slices.width is not None:
-        groups.append("block")
-        block_length = max(slices.width, _COOLDOWNS_PER_BLOCK * gap)
-        prepare_checkpoint_dir(rows.sparkSession)
-        rows = rows.withColumn("block", moment - F.pmod(moment, F.lit(block_length))).checkpoint()
-        rows = rows.unionByName(_last_passes_before_blocks(rows, keys, gap, slices), allowMissingColumns=True)
-
-    walked = _walk_forward(rows.withColumn("leads_to", moment).repartition(slices.tasks, *groups), groups, ties, gap)
-    passed = (F.col("last_pass") == moment) & ~F.col("previous").eqNullSafe(moment)
-    return walked.where(F.col("ts").isNotNull()).select(
-        *candidates.columns, passed.alias("passed"), F.timestamp_micros("last_pass").alias("passed_at")
+        groups.append("segment")
+        rows = with_segments(rows, keys, 0, slices).where(~F.col("borrowed"))
+        rows = rows.unionByName(_last_passes_before_segments(rows, keys, gap), allowMissingColumns=True)
+
+    # A full gap before each group's first row puts all groups of a task on one timeline.
+    previous = F.lag(moment).over(Window.partitionBy(groups).orderBy(moment, *ties))
+    return (
+        rows.repartition(slices.tasks, *groups)
+        .withColumn("step", F.least(moment - previous, F.lit(gap)))
+        .sortWithinPartitions(*groups, moment, *ties)
+        .withColumn("elapsed", time_since_pass.asNondeterministic()("step"))
+        .where(F.col("ts").isNotNull())
+        .select(
+            *candidates.columns,
+            ((F.col("elapsed") == 0) & (F.col("step") > 0)).alias("passed"),
+            F.timestamp_micros(moment - F.col("elapsed")).alias("passed_at"),
+        )
     )
 
 
-def _walk_forward(rows: DataFrame, groups: list[str], ties: list[str], gap: int) -> DataFrame:
-    """Add ``last_pass``. A row whose ``moment`` is a ``gap`` or more after that sets it to the row's ``leads_to``."""
+def _last_passes_before_segments(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """One extra candidate for each segment but a key's first, at the moment of the last pass before it.
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    An earlier cooldown can hold back only the candidates in a segment's first ``gap``. For those, and the one after,
+    the segment says which candidate would pass last if that one passed first. These few shortcuts are then chained.
+    """
+
+    @F.arrow_udf("entries array<long>, exits array<long>")
+    def shortcuts(segments: pa.Array) -> pa.Array:
+        found = []
+        for moments in (segment.values.to_numpy() for segment in segments):
+            jumps = np.searchsorted(moments, moments + gap)
+            early = min(jumps[0] + 1, len(moments))
+            jumps = np.where(jumps < len(moments), jumps, np.arange(len(moments)))
+            while (jumps[jumps] != jumps).any():
+                jumps = jumps[jumps]
+            # Neighbours that lead to the same last pass need just one shortcut, from the latest of them.
+            needed = np.flatnonzero(np.diff(jumps[:early], append=-1))
+            found.append((moments[needed], moments[jumps[needed]]))
+        return pa.array(found, pa.struct({"entries": pa.list_(pa.int64()), "exits": pa.list_(pa.int64())}))
+
+    @F.arrow_udf("long")
+    def last_pass_before(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         last_pass = None
         for batch in batches:
-            starts = batch["previous"].is_null().to_numpy(zero_copy_only=False).tolist()
-            moments, targets = batch["moment"].to_numpy().tolist(), batch["leads_to"].to_numpy().tolist()
-            passes = []
-            for starts_group, moment, leads_to in zip(starts, moments, targets):
-                if starts_group or moment >= last_pass + gap:
-                    last_pass = leads_to
-                passes.append(last_pass)
-            yield batch.append_column("last_pass", pa.array(passes, pa.int64()))
+            before = []
+            for place, entries, exits in zip(*batch):
+                before.append(None if place.as_py() == 1 else last_pass)
+                entry = 0 if before[-1] is None else np.searchsorted(entries.values.to_numpy(), last_pass + gap)
+                last_pass = exits[entry].as_py() if entry < len(exits) else last_pass
+            yield pa.array(before, pa.int64())
 
-    previous = F.lag("moment").over(Window.partitionBy(groups).orderBy("moment", *ties))
-    ordered = rows.withColumn("previous", previous).sortWithinPartitions(*groups, "moment", *ties)
-    return ordered.mapInArrow(walk, StructType([*ordered.schema, StructField("last_pass", LongType())]))
+    return (
+        rows.groupBy(*keys, "segment")
+        .agg(F.sort_array(F.collect_set("moment")).alias("moments"))
+        .select(*keys, "segment", shortcuts("moments").alias("ways"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(keys).orderBy("segment")))
+        .sortWithinPartitions(*keys, "segment")
+        .withColumn("moment", last_pass_before.asNondeterministic()("place", "ways.entries", "ways.exits"))
+        .where(F.col("moment").isNotNull())
+        .select(*keys, "segment", "moment")
+    )
 
 
-def _last_passes_before_blocks(rows: DataFrame, keys: list[str], gap: int, slices: Slices) -> DataFrame:
-    """One extra candidate for each block but a key's first, at the moment of the last pass before it.
+def cooled_signals(
+    scored: DataFrame, order: list[str], settings: Settings, slices: Slices, last_signals: DataFrame | None = None
+) -> DataFrame:
+    """Rows of the signals table, with the columns of ``order``, from scored vectors that have their ``model_columns``.
 
-    Each block is read backward to find, for every candidate, which one would pass last if that one passed. This gives
-    a few shortcuts through each block, and a walk over the shortcuts alone finds every block's last pass.
+    Without a sequence model the tree decides alone; without a tree model there are no signals. ``last_signals`` may
+    give the ``ts`` of each instrument's earlier signals, whose cooldown then carries over.
     """
+    votes = ensemble_votes(settings.confidence_pct)
+    candidates = scored.withColumns({name: votes[name] for name in ("signal", "confidence")})
+    candidates = candidates.where(F.col("signal") != HOLD)
+    if last_signals is not None:
+        candidates = candidates.unionByName(last_signals, allowMissingColumns=True)
 
-    def walk_backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        too_soon, final = deque(), None
-        for batch in batches:
-            finals = []
-            for place, moment in zip(batch["place"].to_numpy().tolist(), batch["moment"].to_numpy().tolist()):
-                if place == 1:
-                    too_soon, final = deque(), None
-                while too_soon and too_soon[0][0] >= moment + gap:
-                    _, final = too_soon.popleft()
-                finals.append(moment if final is None else final)
-                too_soon.append((moment, finals[-1]))
-            yield batch.append_column("final", pa.array(finals, pa.int64()))
-
-    blocks = [*keys, "block"]
-    latest_first = (
-        rows.select(*blocks, "moment")
-        .distinct()
-        .repartition(slices.tasks, *blocks)
-        .withColumn("place", F.row_number().over(Window.partitionBy(blocks).orderBy(F.desc("moment"))))
-        .sortWithinPartitions(*blocks, F.desc("moment"))
-    )
-    schema = StructType([*latest_first.schema, StructField("final", LongType())])
-    finals = latest_first.mapInArrow(walk_backward, schema)
-
-    # A cooldown from an earlier block can hold back only the early candidates; of the rest, only the first can be
-    # the first to pass. Neighbours that lead to the same last pass need just one shortcut, from the latest of them.
-    early = F.col("moment") < F.col("block") + gap
-    shortcuts = finals.groupBy(*blocks, F.when(early, F.col("final")).alias("early_final")).agg(
-        F.coalesce(F.max(F.when(early, F.col("moment"))), F.min("moment")).alias("moment"),
-        F.min_by("final", "moment").alias("leads_to"),
-    )
+    description = {
+        "model_name": F.when(F.col("sequence_version").isNull(), "tree").otherwise("ensemble"),
+        "model_version": F.col("tree_version"),
+        "predicted_direction": F.when(F.col("signal") == BUY_CALL, "UP").otherwise("DOWN"),
+        "predicted_magnitude": F.lit(0.0),
+        "features_snapshot": snapshot_columns()["features_snapshot"],
+    }
     return (
-        _walk_forward(shortcuts, keys, [], gap)
-        .groupBy(blocks)
-        .agg(F.max("last_pass").alias("last_pass"))
-        .select(*blocks, F.lag("last_pass").over(Window.partitionBy(keys).orderBy("block")).alias("moment"))
-        .where(F.col("moment").isNotNull())
+        with_cooldown(candidates, ["instrument_token"], order[1:], settings.cooldown_seconds, slices)
+        .where(F.col("passed") & F.col("signal").isNotNull())
+        .withColumns(description)
+        .select(*dict.fromkeys([*SIGNAL.names, *order]))
     )
 
 
@@ -310,50 +459,36 @@ def emit_signals(
     during: tuple[datetime, datetime] | None = None,
     last_signals: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of the signals table from feature vectors ``x``, which are taken in ``order``: ``ts``, then a tie-breaker.
+    """The general models' signals for feature vectors ``x``, which are taken in ``order``: ``ts``, then tie-breakers.
 
-    Without a sequence model the tree decides alone; without a tree model there are no signals. To continue an earlier
-    run, include each instrument's last vectors with ``is_new`` false, and give the ``ts`` of its last signal in
-    ``last_signals``.
+    To continue an earlier run, include each instrument's last vectors with ``is_new`` false, and give the ``ts`` of its
+    last signal in ``last_signals``.
     """
     trees, tree_no = load_models(rows.sparkSession, "tree", model_folders, during)
     networks, network_no = load_models(rows.sparkSession, "sequence", model_folders, during)
 
     # The sequence model costs more, and is asked only where the tree would act.
     scored = rows.withColumn("tree_prob", tree_probability(trees, F.when(F.col("is_new"), tree_no)))
-    votes = ensemble_votes(settings.confidence_pct)
-    candidates = (
-        with_sequence_probability(scored, votes["tree_signal"] != HOLD, order, networks, network_no, settings, slices)
-        .withColumn("sequence_version", F.get(F.lit([model["version"] for model in networks]), network_no))
-        .select(*rows.columns, votes["signal"].alias("signal"), votes["confidence"].alias("confidence"))
-        .where(F.col("signal") != HOLD)
-    )
-    if last_signals is not None:
-        candidates = candidates.unionByName(last_signals, allowMissingColumns=True)
-
-    description = {
-        "model_name": F.when(network_no.isNull(), "tree").otherwise("ensemble"),
-        "model_version": F.get(F.lit([model["version"] for model in trees]), tree_no).cast("string"),
-        "predicted_direction": F.when(F.col("signal") == BUY_CALL, "UP").otherwise("DOWN"),
-        "predicted_magnitude": F.lit(0.0),
-        "features_snapshot": snapshot_columns(trees, tree_no, settings)["features_snapshot"],
-    }
-    return (
-        with_cooldown(candidates, ["instrument_token"], order[1:], settings.cooldown_seconds, slices)
-        .where(F.col("passed") & F.col("is_new"))
-        .withColumns(description)
-        .select(SIGNAL.names)
-    )
+    tree_acts = ensemble_votes(settings.confidence_pct)["tree_signal"] != HOLD
+    scored = with_sequence_probability(scored, tree_acts, order, networks, network_no, settings, slices)
+    scored = scored.withColumns(model_columns(trees, tree_no, networks, network_no, settings))
+    return cooled_signals(scored, order, settings, slices, last_signals).select(SIGNAL.names)
 
 
-def tree_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The newest saved tree model's probability and vote for every feature row."""
-    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
-    trees, tree_no = load_models(spark, "tree", [data_dir])
+def tree_score(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    features_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The probability and vote for every feature row of the newest tree model, given or trained into the store."""
+    features = read_feature_table(spark, features_path or f"{data_dir}/stored_features.parquet")
+    trees, tree_no = load_models(spark, "tree", [data_dir, store_dir] if store_dir else [data_dir])
 
     signal, confidence = vote("tree", F.col("prob_up"), settings.confidence_pct)
     return (
-        features.dropDuplicates(["ts", "trading_symbol"])
+        features.dropDuplicates(FEATURE_KEY)
         .withColumn("x", feature_vector())
         .select(
             "ts",
@@ -366,23 +501,29 @@ def tree_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     )
 
 
-def sequence_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The newest saved sequence model's probability and vote for every feature row of a warmed-up instrument."""
-    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
-    networks, network_no = load_models(spark, "sequence", [data_dir])
+def sequence_score(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    features_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The probability and vote for every warmed-up row of the newest sequence model, given or trained in the store."""
+    features = read_feature_table(spark, features_path or f"{data_dir}/stored_features.parquet")
+    networks, network_no = load_models(spark, "sequence", [data_dir, store_dir] if store_dir else [data_dir])
 
-    order = ["ts", "trading_symbol"]
     rows = (
         features.where(F.col("instrument_token") != 0)
-        .dropDuplicates(order)
-        .select(*order, "instrument_token", feature_vector().alias("x"))
+        .dropDuplicates(FEATURE_KEY)
+        .select(*FEATURE_KEY, "instrument_token", feature_vector().alias("x"))
     )
     warmed_up = F.col("real_steps") >= settings.min_sequence_steps
     signal, confidence = vote("sequence", F.col("prob_up"), settings.confidence_pct)
     return (
-        with_sequence_probability(rows, warmed_up, order, networks, network_no, settings, fit_slices(features))
+        with_sequence_probability(rows, warmed_up, FEATURE_KEY, networks, network_no, settings, fit_slices(features))
         .select(
-            *order,
+            "ts",
+            "trading_symbol",
             "instrument_token",
             F.lit(networks[0]["version"] if networks else None).cast("string").alias("model_version"),
             F.col("sequence_prob").alias("prob_up"),
@@ -391,14 +532,25 @@ def sequence_score(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def signal_feature_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def signal_feature_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    features_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Each feature row's values of the five features that matter most to the newest tree model."""
-    features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
-    trees, tree_no = load_models(spark, "tree", [data_dir])
+    features = read_feature_table(spark, features_path or f"{data_dir}/stored_features.parquet")
+    trees, tree_no = load_models(spark, "tree", [data_dir, store_dir] if store_dir else [data_dir])
 
-    snapshot = snapshot_columns(trees, tree_no, settings)
-    rows = features.dropDuplicates(["ts", "trading_symbol"]).withColumn("x", feature_vector())
-    return rows.withColumns(snapshot).select("ts", "trading_symbol", *snapshot)
+    snapshot = snapshot_columns()
+    return (
+        features.dropDuplicates(FEATURE_KEY)
+        .withColumn("x", feature_vector())
+        .withColumns(model_columns(trees, tree_no, [], tree_no, settings))
+        .withColumns(snapshot)
+        .select("ts", "trading_symbol", *snapshot)
+    )
 
 
 def signal_generation(
@@ -406,28 +558,38 @@ def signal_generation(
     data_dir: str,
     store_dir: str | None = None,
     features_path: str | None = None,
+    own_models: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replace the signals of every day of the feature history by those of the newest models, and return the table.
 
-    The models are the given ones and those that were trained into the store. Both must agree, and each instrument
-    cools down for 30 seconds after a signal.
+    The models are the given ones and those that were trained into the store. With ``own_models``, a symbol for which
+    the store has a model of its own uses that. Both kinds must agree, and each instrument cools down for 30 seconds
+    after a signal.
     """
     store_dir = store_dir or scratch_folder(spark, "store")
-    features = spark.read.parquet(features_path or f"{data_dir}/stored_features.parquet")
-    require_features(features)
+    features = read_feature_table(spark, features_path or f"{data_dir}/stored_features.parquet")
+    folders, slices = [data_dir, store_dir], fit_slices(features)
+
+    if own_models:
+        stored = {
+            kind: spark.read.schema(schema).parquet(*list_paths(spark, f"{store_dir}/{kind}_models.parquet"))
+            for kind, schema in MODEL_SCHEMAS.items()
+        }
+        scored = with_own_or_general_scores(features, stored, None, folders, settings, slices)
+        signals = cooled_signals(scored, FEATURE_KEY, settings, slices)
+    else:
+        rows = (
+            features.where(F.col("instrument_token") != 0)
+            .dropDuplicates(FEATURE_KEY)
+            .select(*FEATURE_KEY, "instrument_token", feature_vector().alias("x"), F.lit(True).alias("is_new"))
+        )
+        signals = emit_signals(rows, FEATURE_KEY, folders, settings, slices)
 
-    order = ["ts", "trading_symbol"]
-    rows = (
-        features.where(F.col("instrument_token") != 0)
-        .dropDuplicates(order)
-        .select(*order, "instrument_token", feature_vector().alias("x"), F.lit(True).alias("is_new"))
-    )
     table = f"{store_dir}/signals"
     with replacing_days(table, features.select(utc_date("ts"))):
         (
-            emit_signals(rows, order, [data_dir, store_dir], settings, fit_slices(features))
-            .withColumn("day", utc_date("ts"))
+            signals.select(*SIGNAL.names, utc_date("ts").alias("day"))
             .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

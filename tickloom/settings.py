@@ -43,7 +43,9 @@ class Settings:
     trees: int = 200
     tree_depth: int = 6
     learning_rate: float = 0.05
-    trees_per_pass: int = 8
+    # Trees split at the edges of so many bins. Spark measures those on a sample of tree_bins squared rows, and at least
+    # 10,000. The choice of splits and the values of leaves come from all rows.
+    tree_bins: int = 32
     min_sequence_rows: int = 200
     sequence_steps: int = 60
 
@@ -68,6 +70,11 @@ class Settings:
         if self.min_sequence_steps > self.sequence_steps:
             raise ValueError("min_sequence_steps cannot exceed sequence_steps")
 
+    @property
+    def sequence_spans(self) -> list[int]:
+        """The numbers of last steps over which a trained sequence model averages the features."""
+        return sorted({1, self.min_sequence_steps, self.sequence_steps})
+
     def overridden(self, **texts: str) -> "Settings":
         """A copy with the named settings replaced by values given as text, as on a command line."""
         types = {field.name: field.type for field in fields(self)}
