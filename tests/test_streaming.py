@@ -9,6 +9,7 @@ from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_signals, rows_of, run_sql
-from tests.market import TABLES, at, write_rows, write_tables
-from tickloom.schemas import TICK
+from tests.market import DAYS, TABLES, at, stored_tick, write_rows, write_tables
+from tickloom.plans.labels import training_set_build
+from tickloom.plans.signals import signal_generation, tree_score
+from tickloom.schemas import LIVE_FEATURE_ROW, TICK
 from tickloom.sources.duckdb_sql import FEED_TICK_TABLE, OPTION_UNIVERSE
-from tickloom.streaming import duckdb_sql, live, market
+from tickloom.sources.ticks import read_tick_table
+from tickloom.streaming import duckdb_sql, feeds, live, market
 from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, replay
 
 FEATURE_ORDER = ["ts", "trading_symbol"]
@@ -37,6 +41,8 @@ class Landing:
         draft = self.folder / "_draft"
         write_rows(draft, rows, self.schema)
         draft.rename(self.folder / f"{time.time_ns()}.parquet")
+        # Files are taken in order of their time, which is only so fine.
+        time.sleep(0.02)
 
     def run_anew_for_each(self, pieces: list[list[dict]], job: Callable[[FileFeed], DataFrame]) -> DataFrame:
         for piece in pieces:
@@ -57,6 +63,12 @@ def swapped_signals(feature_rows: list[dict], tables: dict, tie: str = "trading_
     return brute_force.signals(feature_rows, tables["tree_models"], tables["sequence_models"], swap=True, tie=tie)
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch) -> None:
+    """Let four batches go once around the ring of state folders."""
+    monkeypatch.setattr(feeds, "BATCHES_PER_SNAPSHOT", 2)
+
+
 @pytest.fixture
 def feed(tmp_path) -> Landing:
     return Landing(tmp_path, "feed_ticks")
@@ -64,7 +76,7 @@ def feed(tmp_path) -> Landing:
 
 @pytest.fixture
 def feed_pieces(tables) -> list[list[dict]]:
-    return pieces(tables["feed_ticks"], ARRIVAL_ORDER)
+    return pieces(tables["feed_ticks"], ARRIVAL_ORDER, 4)
 
 
 @pytest.fixture
@@ -77,7 +89,7 @@ def reported(caplog) -> Callable[[str], int]:
 def test_a_replay_delivers_every_row_in_order_and_in_several_batches(spark, data_dir, tables, store):
     batches = []
     recorded = spark.read.parquet(f"{data_dir}/feed_ticks.parquet").select(ARRIVAL_ORDER)
-    feed = replay(recorded, ARRIVAL_ORDER, f"{store}/replay", batches=5)
+    feed = replay(recorded, "received_at", f"{store}/replay", batches=5)
     rows = spark.readStream.schema(recorded.schema).load(feed.folder, maxFilesPerTrigger=feed.files_per_batch)
     writer = rows.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
     writer.trigger(**feed.trigger).start(checkpointLocation=f"{store}/checkpoint").awaitTermination()
@@ -97,11 +109,19 @@ def test_quotes_are_never_set_back(spark, data_dir, store, feed, feed_pieces):
     assert_same_rows(quotes, run_sql(duckdb_sql.LATEST_QUOTES, data_dir))
 
 
-def test_ingest_counts_survive_restarts_and_are_reported(spark, data_dir, tables, store, feed, feed_pieces, caplog):
-    caplog.set_level(logging.INFO, "tickloom")
+def test_ingest_counts_survive_restarts_and_are_reported(spark, data_dir, tables, store, feed, feed_pieces, reported):
     rates = feed.run_anew_for_each(feed_pieces, partial(market.ingest_stats_stream, spark, data_dir, store))
     assert_same_rows(rates, run_sql(duckdb_sql.INGEST_RATES, data_dir))
-    assert f"{len(tables['feed_ticks'])} ticks counted, 0 waiting" in caplog.text
+    assert reported("ticks counted") == len(tables["feed_ticks"])
+
+
+def test_a_file_that_is_nine_days_late_is_counted_and_shows_as_backlog(spark, data_dir, store, feed, caplog):
+    caplog.set_level(logging.INFO, "tickloom")
+    for number, day in enumerate([9, 10, 0]):
+        feed.land([{"tick_id": number, "received_at": at(day * 86_400)}])
+    rates = market.ingest_stats_stream(spark, data_dir, store, FileFeed(feed.feed.folder, files_per_batch=1))
+    assert [row["total_ticks"] for row in rows_of(rates, "window_start")] == [1, 2, 3]
+    assert [record.args for record in caplog.records if "waiting" in record.msg] == [(1, 2), (1, 1), (1, 0)]
 
 
 def test_running_again_on_a_recording_resumes_its_replay(spark, data_dir, store):
@@ -110,11 +130,87 @@ def test_running_again_on_a_recording_resumes_its_replay(spark, data_dir, store)
 
 
 def test_open_interest_survives_restarts_and_a_batch_of_repeats(spark, data_dir, store, feed, feed_pieces):
-    delivered = [feed_pieces[0], *feed_pieces]
+    delivered = [*feed_pieces[:3], feed_pieces[0], feed_pieces[3]]
     ratios = feed.run_anew_for_each(delivered, partial(market.put_call_ratio_stream, spark, data_dir, store))
     assert_same_rows(ratios, run_sql(duckdb_sql.LIVE_PUT_CALL_RATIO, data_dir))
 
 
+def plain_ticks(numbers: range, token: int = 9) -> list[dict]:
+    return [{"tick_id": n, "instrument_token": token, "received_at": at(n), "last_price": 1.0} for n in numbers]
+
+
+def test_rows_that_land_out_of_order_fail_the_stream_or_are_set_aside(spark, data_dir, store, feed):
+    job = partial(live.feature_stream, spark, data_dir, store)
+    with pytest.raises(StreamingQueryException, match="10 rows of batch 1 landed out of order"):
+        feed.run_anew_for_each([plain_ticks(range(10, 20)), plain_ticks(range(25))], job)
+    rows = job(FileFeed(feed.feed.folder, set_aside_in=f"{store}/aside"))
+    assert [row["tick_id"] for row in rows_of(rows, "tick_id")] == list(range(14, 25))
+    assert [row["tick_id"] for row in rows_of(spark.read.parquet(f"{store}/aside"), "tick_id")] == list(range(10))
+
+
+def test_a_batch_may_end_among_ticks_that_arrived_together(spark, data_dir, store, feed):
+    ticks = [tick | {"received_at": at(5), "exchange_timestamp": tick["received_at"]} for tick in plain_ticks(range(3))]
+    job = partial(market.late_tick_indicator_stream, spark, data_dir, store)
+    assert feed.run_anew_for_each([[ticks[2]], [ticks[0]], ticks], job).count() == 3
+
+
+def test_a_batch_writes_only_what_it_brings(spark, data_dir, store, feed, monkeypatch):
+    monkeypatch.undo()
+    known_files, written, visible, store_ticks = set(), [], [], live.store_ticks
+
+    def count_new_rows(_: DataFrame | None = None) -> None:
+        files = {file for file in Path(store).rglob("*.parquet") if file not in known_files}
+        known_files.update(files)
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+
+    def store_and_count(*arguments) -> None:
+        store_ticks(*arguments)
+        count_new_rows()
+        visible.append(read_tick_table(spark, f"{store}/ticks").count())
+
+    monkeypatch.setattr(live, "store_ticks", store_and_count)
+    one_by_one = FileFeed(feed.feed.folder, files_per_batch=1)
+    feed.land(plain_ticks(range(500), token=8) + plain_ticks(range(500, 510)))
+    for number in range(510, 513):
+        feed.land(plain_ticks(range(number - 1, number + 1)))
+    live.feature_stream(spark, data_dir, store, one_by_one, count_new_rows)
+    assert len(set(written[1:])) == 1 and written[1] < 10
+
+    written.clear()
+    for number in range(513, 530):
+        feed.land(plain_ticks(range(number - 1, number + 1)))
+    assert live.tick_ingest_stream(spark, data_dir, store, one_by_one).count() == 530
+    assert (written, visible) == ([510] + [2] * 20, list(range(510, 531)))
+
+
+def test_live_rows_that_share_their_time_all_reach_labels_and_signals(spark, data_dir, tables, store, feed):
+    feed.land(tables["feed_ticks"])
+    features, path = rows_of(live.feature_stream(spark, data_dir, store, feed.feed)), f"{store}/features"
+    instants = {(row["ts"], row["trading_symbol"]) for row in features}
+    assert len(instants) < len(features) == tree_score(spark, data_dir, store, path).count()
+
+    later = [stored_tick(ts + (at(60) - at(0)), 1, symbol, 1.0) for ts, symbol in instants]
+    labels = training_set_build(spark, write_tables(Path(store, "later"), stored_ticks=later), store, path)
+    assert labels.count() == sum(row["mid_price"] > 0 for row in features)
+    expected = brute_force.signals(features, tables["tree_models"], tables["sequence_models"], tie="tick_id")
+    assert_same_signals(signal_generation(spark, data_dir, store, path), expected)
+
+
+def test_a_dump_that_lands_after_its_ticks_still_gets_its_snapshot(spark, tables, store, feed, tmp_path, monkeypatch):
+    early = [line for line in tables["instrument_dump"] if line["dump_date"] != DAYS[0]]
+    inputs, append_signals = write_tables(tmp_path / "in", **tables | {"instrument_dump": early}), live.append_signals
+
+    def land_the_dump(*arguments) -> None:
+        append_signals(*arguments)
+        write_tables(tmp_path / "in", **tables)
+
+    monkeypatch.setattr(live, "append_signals", land_the_dump)
+    feed.land(plain_ticks(range(1)))
+    live.live_ticks_to_signals(spark, inputs, store, feed.feed)
+    universe = spark.read.parquet(f"{store}/instruments").drop("ts", "day")
+    assert_same_rows(universe, run_sql(OPTION_UNIVERSE, inputs).drop("dump_date"))
+
+
 def run_with_a_crash(job, landing, two_pieces, monkeypatch, after_writing: str) -> DataFrame:
     """Run ``job`` on the first piece, let it die on the second just after a write, and run it once more."""
     write = DataFrameWriter.parquet
@@ -131,7 +227,7 @@ def run_with_a_crash(job, landing, two_pieces, monkeypatch, after_writing: str)
     return job(landing.feed)
 
 
-@pytest.mark.parametrize("written", ["/option_spots", "/spots"], ids=["rows", "state"])
+@pytest.mark.parametrize("written", ["/option_spots", "/spots/slot=1"], ids=["rows", "state"])
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, data_dir, tables, store, feed, monkeypatch, written):
     job = partial(market.spot_asof_stream, spark, data_dir, store)
     halves = pieces(tables["feed_ticks"], ARRIVAL_ORDER, 2)
@@ -142,7 +238,7 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, data_dir, table
 def test_a_crashed_live_run_doubles_neither_features_nor_signals(spark, data_dir, tables, store, feed, monkeypatch):
     job = partial(live.live_ticks_to_signals, spark, data_dir, store)
     signals = run_with_a_crash(job, feed, pieces(tables["feed_ticks"], ARRIVAL_ORDER, 2), monkeypatch, "/signals")
-    features = spark.read.schema(live.LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
+    features = spark.read.schema(LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
     assert_same_rows(features, run_sql(duckdb_sql.LIVE_FEATURES, data_dir))
     assert_same_signals(signals, swapped_signals(rows_of(features), tables, tie="tick_id"))
 
@@ -190,10 +286,19 @@ def test_labels_wait_for_the_slower_stream(spark, data_dir, tables, store, tmp_p
         market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed)
     # Rows that are delivered once more are not labelled twice.
     landings["f"].land(tables["stored_features"])
-    labels = market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed)
+    labels = market.forward_label_stream(spark, data_dir, store, landings["f"].feed, landings["t"].feed, True)
     assert_same_rows(labels, run_sql(duckdb_sql.FORWARD_LABELS, data_dir))
 
 
+def test_a_label_is_written_only_when_no_tick_can_change_it(spark, data_dir, store, tmp_path):
+    rows, ticks = Landing(tmp_path, "stored_features"), Landing(tmp_path, "stored_ticks")
+    job = partial(market.forward_label_stream, spark, data_dir, store, rows.feed)
+    rows.land([{"ts": at(0), "trading_symbol": "A", "mid_price": 100.0}])
+    assert ticks.run_anew_for_each([[stored_tick(at(60), 2, "A", 110.0)]], job).isEmpty()
+    tied_and_later = [stored_tick(at(60), 1, "A", 90.0), stored_tick(at(91), 3, "B", 1.0)]
+    assert [row.label for row in ticks.run_anew_for_each([tied_and_later], job).collect()] == [0]
+
+
 def test_cooldowns_survive_restarts(spark, data_dir, tables, store, tmp_path):
     log, logged = Landing(tmp_path, "model_scores"), pieces(tables["model_scores"], ["logged_at", "score_id"], 4)
     signals = log.run_anew_for_each(logged, partial(live.signal_cooldown_stream, spark, data_dir, store))
@@ -241,7 +346,7 @@ def test_a_stop_lets_the_batch_in_progress_finish(spark, data_dir, tables, store
     feed.land(tables["feed_ticks"])
     endless = FileFeed(feed.feed.folder, poll_every="100 milliseconds")
     signals = live.live_ticks_to_signals(spark, data_dir, store, endless, stop)
-    features = spark.read.schema(live.LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
+    features = spark.read.schema(LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
     assert_same_rows(features, run_sql(duckdb_sql.LIVE_FEATURES, data_dir))
     assert_same_signals(signals, swapped_signals(rows_of(features), tables, tie="tick_id"))
 
@@ -249,7 +354,7 @@ def test_a_stop_lets_the_batch_in_progress_finish(spark, data_dir, tables, store
 def test_a_live_run_fills_all_four_tables_across_restarts(spark, data_dir, tables, store, feed, feed_pieces, reported):
     signals = feed.run_anew_for_each(feed_pieces, partial(live.live_ticks_to_signals, spark, data_dir, store))
 
-    features = spark.read.schema(live.LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
+    features = spark.read.schema(LIVE_FEATURE_ROW).parquet(f"{store}/features").drop("day")
     expected_features = run_sql(duckdb_sql.LIVE_FEATURES, data_dir)
     assert_same_rows(features, expected_features)
     assert_same_rows(spark.read.parquet(f"{store}/ticks").select(TICK.names), run_sql(FEED_TICK_TABLE, data_dir))
@@ -260,7 +365,5 @@ def test_a_live_run_fills_all_four_tables_across_restarts(spark, data_dir, table
 
     counts = [reported(counter) for counter in ("ticks received", "features computed", "signals emitted")]
     assert counts == [len(tables["feed_ticks"]), len(expected_features), len(expected_signals)]
-    for turn in (0, 1):
-        context = spark.read.parquet(f"{store}/checkpoints/live/carried/{turn}/context")
-        context = context.dropna(subset="instrument_token")
-        assert context.groupBy("instrument_token").count().agg(F.max("count")).first()[0] < 600
+    history = spark.read.parquet(f"{store}/checkpoints/live/context").dropna(subset="instrument_token")
+    assert history.groupBy("slot", "instrument_token").count().agg(F.max("count")).first()[0] < 600

@@ -1,6 +1,7 @@
 """Training on a made-up history in which the book imbalance foretells the price."""
 
 import json
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -13,11 +14,12 @@ from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_signals, pairwise_auc, rows_of
 from tests.market import at, learnable_history, write_tables
 from tickloom.plans import fitting, labels, training
-from tickloom.plans.signals import load_models, sequence_score
+from tickloom.plans.evaluation import classifier_metrics
+from tickloom.plans.signals import load_models, sequence_score, signal_generation, tree_score
 from tickloom.schemas import FEATURES
 from tickloom.settings import Settings
-from tickloom.streaming.feeds import ARRIVAL_ORDER, replay
-from tickloom.streaming.live import live_run_with_retraining
+from tickloom.streaming import live
+from tickloom.streaming.feeds import replay
 
 SMALL = Settings(trees=20, tree_depth=3, min_tree_rows=500)
 KEY = ("ts", "trading_symbol")
@@ -49,14 +51,15 @@ def held_out(spark, learnable, shared_store):
     return training.tree_model_train(spark, learnable, shared_store, settings=SMALL)
 
 
-def test_the_tree_model_does_as_well_as_sparks_own_boosting(spark, learnable, held_out):
+def test_the_stored_trees_give_the_probabilities_of_sparks_own_model(spark, learnable, held_out):
     matrix = labels.training_matrix(spark, learnable).withColumn("features", array_to_vector("features"))
     train, test = matrix.where(F.col("split") == "train"), matrix.where(F.col("split") == "test")
     assert_same_rows(held_out.select(*KEY, "label"), test.select(*KEY, "label"))
 
     yardstick = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.05, weightCol="weight").fit(train)
-    judged = yardstick.transform(test).select("label", vector_to_array("probability")[1].alias("prob_up"))
-    assert pairwise_auc(rows_of(held_out)) > max(0.9, pairwise_auc(rows_of(judged)) - 0.02)
+    judged = yardstick.transform(test).select(*KEY, "label", vector_to_array("probability")[1].alias("prob_up"))
+    assert_same_rows(held_out, judged)
+    assert pairwise_auc(rows_of(held_out)) > 0.9
 
 
 def test_the_saved_tree_model_gives_the_held_out_probabilities(spark, history, held_out, shared_store):
@@ -81,10 +84,8 @@ def test_the_telling_feature_is_the_most_important(spark, learnable):
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
-def test_neither_held_out_rows_nor_checkpoints_change_the_model(
-    spark, history, held_out, shared_store, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(fitting, "WORK_WORTH_A_CHECKPOINT", 0)
+@pytest.mark.usefixtures("small_tasks", "no_broadcasts")
+def test_neither_held_out_rows_nor_task_sizes_change_the_model(spark, history, held_out, shared_store, tmp_path):
     cut = rows_of(held_out, *KEY)[0]["ts"]
     spoilt = [row | {"volume_rate": 1e6} if row["ts"] > cut else row for row in history["stored_features"]]
     altered = write_tables(tmp_path, **history | {"stored_features": spoilt})
@@ -93,25 +94,39 @@ def test_neither_held_out_rows_nor_checkpoints_change_the_model(
     first, second = rows_of(spark.read.parquet(f"{shared_store}/tree_models.parquet"), "saved_at")
     (newest,), _ = load_models(spark, "tree", [shared_store])
     assert first["version"] != second["version"] == newest["version"]
+    assert tree_score(spark, altered, shared_store).first().model_version == second["version"]
     assert second["scaler_scale"] == pytest.approx(first["scaler_scale"])
     for x in np.random.default_rng(0).normal(size=(50, len(FEATURES))):
         assert brute_force.tree_probability(second, x) == pytest.approx(brute_force.tree_probability(first, x))
 
 
-@pytest.mark.usefixtures("small_tasks", "small_arrow_batches", "no_broadcasts")
-def test_leaf_values_come_from_all_rows_when_few_blocks_propose(spark, learnable, store):
-    training.tree_model_train(spark, learnable, store, settings=replace(SMALL, trees=2, trees_per_pass=2))
-    (model,) = rows_of(spark.read.parquet(f"{store}/tree_models.parquet"))
-    train = rows_of(labels.training_matrix(spark, learnable).where(F.col("split") == "train"))
-    for tree in model["trees"]:
-        gradient, curvature = np.zeros((2, len(tree)))
-        for row in train:
-            position = 0
-            while (node := tree[position])["leaf"] is None:
-                position = node["below"] if row["features"][node["feature"]] < node["threshold"] else node["above"]
-            gradient[position] += row["weight"] * (0.5 - row["label"])
-            curvature[position] += row["weight"] / 4
-        assert [node["leaf"] or 0 for node in tree] == pytest.approx(-0.05 * gradient / (curvature + 1))
+def test_a_high_learning_rate_still_learns(spark, learnable):
+    held_out = training.tree_model_train(spark, learnable, settings=replace(SMALL, learning_rate=0.3))
+    assert pairwise_auc(rows_of(held_out)) > 0.9
+
+
+def test_a_failure_while_fitting_the_only_model_is_raised(spark, learnable, monkeypatch):
+    def lose_the_cluster(*_):
+        raise OSError("no executors")
+
+    monkeypatch.setattr(GBTClassifier, "fit", lose_the_cluster)
+    with pytest.raises(OSError, match="no executors"):
+        training.tree_model_train(spark, learnable, settings=SMALL)
+
+
+def test_the_run_log_holds_sizes_parameters_and_metrics_of_both_models(spark, learnable, held_out):
+    sequence, tree = rows_of(training.training_run_log(spark, learnable, settings=SMALL), "model_kind")
+    columns = ["status", "usable_rows", "train_rows", "test_rows", "error"]
+    assert [tree[name] for name in columns] == ["trained", 1490, 1192, 298, None]
+    assert [sequence[name] for name in columns] == ["trained", 1500, 1056, 264, None]
+    assert json.loads(tree["parameters"])["tree_bins"] == 32
+    assert json.loads(sequence["parameters"])["sequence_steps"] == 60
+
+    rows = rows_of(held_out)
+    said, rose = np.array([row["prob_up"] > 0.5 for row in rows]), np.array([row["label"] == 1 for row in rows])
+    precision, recall = rose[said].mean(), said[rose].mean()
+    expected = [pairwise_auc(rows), (said == rose).mean(), precision, recall, 2 / (1 / precision + 1 / recall)]
+    assert [tree[name] for name in training.METRICS] == pytest.approx(expected)
 
 
 @pytest.mark.usefixtures("small_tasks", "small_arrow_batches")
@@ -138,10 +153,10 @@ def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, store, tmp_p
     tables["stored_features"][-200]["volume_rate"] = 1e300
     boost = fitting._boost
 
-    def boost_unless_cursed(examples, scopes, settings):
-        if any(scope.scope == "cursed" for scope in scopes):
+    def boost_unless_cursed(rows, scope, *rest):
+        if scope.scope == "cursed":
             raise MemoryError("out of luck")
-        return boost(examples, scopes, settings)
+        return boost(rows, scope, *rest)
 
     monkeypatch.setattr(fitting, "_boost", boost_unless_cursed)
     symbols = ["good", "cursed", "short", "flat", "fades", "huge", "absent"]
@@ -167,6 +182,38 @@ def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, store, tmp_p
     assert load_models(spark, "tree", [store])[0] == []
 
 
+def test_a_symbols_new_models_take_over_from_the_general_ones(spark, tables, store, tmp_path):
+    general = {"tree": brute_force.newest(tables["tree_models"])}
+    general["sequence"] = brute_force.newest(tables["sequence_models"])
+    history = learnable_history({"both": 900, "sequence only": 900, "neither": 900})
+    first_rows = {"both": at(0), "sequence only": at(400), "neither": at(650)}
+    features = [row for row in history["stored_features"] if row["ts"] >= first_rows[row["trading_symbol"]]]
+    data_dir = write_tables(tmp_path / "inputs", **tables | history | {"stored_features": features})
+    scored = rows_of(training.retrained_symbol_signals(spark, data_dir, store, now=at(750), settings=SMALL), *KEY)
+
+    saved = {kind: rows_of(spark.read.parquet(f"{store}/{kind}_models.parquet")) for kind in general}
+    own = {(kind, model["trading_symbol"]): model for kind in general for model in saved[kind]}
+    assert own.keys() == {("tree", "both"), ("sequence", "both"), ("sequence", "sequence only")}
+    last_sent = {}
+    for got, (row, steps) in zip(scored, brute_force.with_steps(features), strict=True):
+        ts, symbol = row["ts"], row["trading_symbol"]
+        models = {kind: own.get((kind, symbol), model) if ts >= at(750) else model for kind, model in general.items()}
+        for kind, model in models.items():
+            assert got[f"{kind}_source"] == ("general" if model is general[kind] else "own")
+        tree = brute_force.tree_probability(models["tree"], steps[-1])
+        sequence = brute_force.sequence_probability(models["sequence"], steps) if len(steps) >= 5 else None
+        assert [got["tree_prob"], got["sequence_prob"]] == pytest.approx([tree, sequence])
+        agreed = sequence is not None and brute_force.vote(tree) == brute_force.vote(sequence) != "HOLD"
+        if agreed and (ts - last_sent.get(symbol, at(-30))).total_seconds() >= 30:
+            last_sent[symbol] = ts
+        assert got["signal"] == (brute_force.vote(tree) if last_sent.get(symbol) == ts else None)
+    assert spark.read.parquet(f"{store}/signals").count() == sum(row["signal"] is not None for row in scored)
+
+    of_one = [row for row in features if row["trading_symbol"] == "both"]
+    signals = signal_generation(spark, data_dir, store, own_models=True).where(F.col("trading_symbol") == "both")
+    assert_same_signals(signals, brute_force.signals(of_one, [own["tree", "both"]], [own["sequence", "both"]]))
+
+
 def test_walking_forward_uses_only_the_past_and_keeps_a_model_through_failures(spark, store, tmp_path):
     tables = learnable_history({"A": 1500}, seconds_apart=3)
     tables["stored_features"].append(tables["stored_features"][0] | {"ts": at(86_400), "bb_width": None})
@@ -182,7 +229,8 @@ def test_walking_forward_uses_only_the_past_and_keeps_a_model_through_failures(s
     assert sorted(run["usable_rows"] for run in runs) == [0, 0, 280, 880]
 
 
-def test_a_live_run_signals_with_the_models_it_trains(spark, store, tmp_path):
+@pytest.fixture
+def swinging_market(tmp_path) -> str:
     def tick(step: int) -> dict:
         lean = int(400 * np.cos((step + 6) / 20))
         price = 100 + 5 * np.sin(step / 20)
@@ -190,9 +238,33 @@ def test_a_live_run_signals_with_the_models_it_trains(spark, store, tmp_path):
         quote = {"last_price": price, "depth": {"buy": [bid], "sell": [ask]}}
         return {"tick_id": step, "received_at": at(5 * step), "instrument_token": 9, **quote}
 
-    data_dir = write_tables(tmp_path / "inputs", feed_ticks=[tick(step) for step in range(1100)])
-    feed = replay(spark.read.parquet(f"{data_dir}/feed_ticks.parquet"), ARRIVAL_ORDER, f"{store}/replay", batches=2)
-    signals = live_run_with_retraining(spark, data_dir, store, feed, settings=SMALL)
+    return write_tables(tmp_path / "inputs", feed_ticks=[tick(step) for step in range(1100)])
+
+
+def test_a_polled_run_neither_waits_for_a_retraining_nor_ends_with_its_failure(
+    spark, swinging_market, store, monkeypatch, caplog
+):
+    signalled, append_signals = threading.Event(), live.append_signals
+
+    def fail_after_the_signals(*_):
+        raise OSError("out of luck" if signalled.wait(60) else "the signals waited")
+
+    def signal_and_stop(*arguments):
+        append_signals(*arguments)
+        signalled.set()
+
+    monkeypatch.setattr(live, "train_both_kinds", fail_after_the_signals)
+    monkeypatch.setattr(live, "append_signals", signal_and_stop)
+    feed = replay(spark.read.parquet(f"{swinging_market}/feed_ticks.parquet"), "received_at", f"{store}/replay", 1)
+    live.live_run_with_retraining(spark, swinging_market, store, replace(feed, poll_every="1 second"), signalled)
+    assert "OSError: out of luck" in caplog.text
+    assert [spark.read.parquet(f"{store}/{table}").count() for table in ("ticks", "features")] == [1100, 1096]
+
+
+def test_a_live_run_signals_with_the_models_it_trains(spark, swinging_market, store):
+    data_dir = swinging_market
+    feed = replay(spark.read.parquet(f"{data_dir}/feed_ticks.parquet"), "received_at", f"{store}/replay", batches=2)
+    signals = live.live_run_with_retraining(spark, data_dir, store, feed, settings=SMALL)
 
     trees, networks, features, runs = (
         rows_of(spark.read.parquet(f"{store}/{table}"))
@@ -229,3 +301,16 @@ def test_a_full_size_model_of_the_recorded_history_survives_reloading(spark, dat
 
 def test_the_sequence_model_of_the_recorded_history_foretells_held_out_labels(spark, data_root):
     assert pairwise_auc(rows_of(training.sequence_model_train(spark, str(data_root / "sf0.01")))) > 0.65
+
+
+def test_models_of_single_symbols_foretell_their_held_out_labels(spark, data_root):
+    attempts = training.retrain_all_symbols(spark, str(data_root / "sf0.1"), settings=Settings(trees=20))
+    trained, mean_auc = attempts.agg(F.count("auc"), F.avg("auc")).first()
+    assert trained >= 5 and mean_auc > 0.65
+
+
+def test_walking_forward_through_the_recorded_history_foretells_labels(spark, data_root):
+    folder, quick = str(data_root / "sf0.1"), Settings(trees=10, tree_depth=4, retrain_minutes=180)
+    scored = training.walk_forward_retraining(spark, folder, settings=quick).dropna()
+    (metrics,) = classifier_metrics(scored.join(labels.training_set_build(spark, folder), list(KEY)), []).collect()
+    assert metrics.auc > 0.65

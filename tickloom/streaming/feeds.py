@@ -1,33 +1,31 @@
-"""What the streaming jobs share: folders of landing files, replays of a recording, and a batch's place in its stream.
+"""What the streaming jobs share: folders of landing files, replays of a recording, and the rows that a batch adds.
 
 Spark's keyed state gives all rows of a key to one task, and here a few underlyings or one busy option hold most of
-the feed. So most jobs keep their state as a small table instead, such as each instrument's last ticks. Within
+the feed. So the jobs keep their state as a table instead, such as each instrument's last ticks. Within
 ``foreachBatch`` they put it in front of the new rows and apply the batch transformations, which split busy keys.
 
-Two folders in the checkpoint take turns: a batch reads the state from one and writes it to the other. A batch that is
-run again after a failure therefore starts from the same state, and computes the same rows.
+A batch writes only what it adds to the state, into a folder of its own; every thirtieth writes the whole state. A batch
+that is run again after a failure reads the same folders as before, and so computes the same rows.
 """
 
-import json
 import logging
 import math
-import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.timelines import Slices, fit_slices
+from tickloom.operators.timelines import MAX_BROADCAST_ROWS, Slices, fit_slices
 from tickloom.sources.storage import hadoop_path, list_paths
 
 log = logging.getLogger(__name__)
 
 ARRIVAL_ORDER = ["received_at", "tick_id"]
 
+BATCHES_PER_SNAPSHOT = 30
+
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 16_000, 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -40,48 +38,73 @@ class FileFeed:
         files_per_batch: limits a batch, so that a backlog waits and nothing is shed.
         poll_every: how often to look for new files, such as "500 milliseconds". With None a job takes what has landed
             and ends.
+        set_aside_in: a folder for rows that land out of order. Without one, a job that depends on the order fails.
     """
 
     folder: str
     files_per_batch: int = 1_000
     poll_every: str | None = None
+    set_aside_in: str | None = None
 
     @property
     def trigger(self) -> dict:
         return {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
 
+    def files_after(self, spark: SparkSession, landed_at: datetime | None) -> int:
+        """The backlog of a batch whose newest file ``landed_at`` that time. Files are listed and not opened."""
+        files = spark.read.format("binaryFile").load(self.folder)
+        return files.where(F.col("modificationTime") > landed_at).count()
+
 
-def replay(recorded: DataFrame, order: list[str], folder: str, batches: int = 3) -> FileFeed:
-    """Land ``recorded`` rows as files in ``order``, to be read in ``batches``, or more if those would be too large.
+def replay(recorded: DataFrame, time: str, folder: str, batches: int = 3) -> FileFeed:
+    """Land ``recorded`` rows in order of ``time``, one of about equal ``batches`` after the other.
 
     A recording is landed in ``folder`` only once, so that a stream which is run again resumes on the same files.
     """
     spark = recorded.sparkSession
-    count = recorded.count()
-    files_per_batch = max(1, min(count // batches // _MIN_FILE_ROWS, spark.sparkContext.defaultParallelism))
-    if landed := list_paths(spark, f"{folder}/*/_LANDED"):
-        return FileFeed(landed[0].removesuffix("/_LANDED"), files_per_batch)
-
-    # A serial number lets a file end among rows that tie, so that a heap of copies is divided like any other rows.
-    landing = f"{folder}/{uuid.uuid4().hex}"
-    (
-        recorded.withColumn("serial", F.monotonically_increasing_id())
-        .repartitionByRange(max(batches * files_per_batch, math.ceil(count / _MAX_FILE_ROWS)), *order, "serial")
-        .drop("serial")
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(landing)
-    )
+    if not list_paths(spark, f"{folder}/*/_LANDED"):
+        shares = F.lit([part / batches for part in range(1, batches + 1)])
+        count, ends = recorded.agg(F.count("*"), F.percentile_approx(F.unix_micros(time), shares)).first()
+        cuts = sorted(set(ends or []))[:-1]
+        part = sum((F.when(F.unix_micros(time) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+        # A stream takes a fixed number of files at a time, so every batch must fill the same number.
+        files = 1
+        if count >= 2 * batches * _MIN_FILE_ROWS:
+            sizes = [row["count"] for row in recorded.withColumn("part", part).groupBy("part").count().collect()]
+            wanted = max(spark.sparkContext.defaultParallelism, math.ceil(max(sizes) / _MAX_FILE_ROWS))
+            files = max(1, min(wanted, min(sizes) // _MIN_FILE_ROWS))
+
+        landing = f"{folder}/{uuid.uuid4().hex}"
+        for number in range(len(cuts) + 1):
+            rows = recorded.where(part == number).repartition(files)
+            rows.write.option("maxRecordsPerFile", 0).parquet(f"{landing}/batch-{number:05d}")
+        file_system, marker = hadoop_path(spark, f"{landing}/_LANDED")
+        file_system.createNewFile(marker)
+
+    landing = list_paths(spark, f"{folder}/*/_LANDED")[0].removesuffix("/_LANDED")
+    return FileFeed(f"{landing}/batch-*", len(list_paths(spark, f"{landing}/batch-00000/*.parquet")))
+
 
-    # The files were written in parallel, but a file stream takes them in order of modification.
-    files = sorted(list_paths(spark, f"{landing}/part-*"), key=lambda file: int(file.rpartition("/")[2].split("-")[1]))
-    for second, file in enumerate(files, start=int(time.time()) - len(files)):
-        file_system, path = hadoop_path(spark, file)
-        file_system.setTimes(path, second * 1000, -1)
-        if file_system.getFileStatus(path).getModificationTime() != second * 1000:
-            raise OSError(f"A replay needs a file system that lets modification times be set, unlike that of {folder}")
-    file_system, marker = hadoop_path(spark, f"{landing}/_LANDED")
-    file_system.createNewFile(marker)
-    return FileFeed(landing, files_per_batch)
+@dataclass(frozen=True)
+class StateFolders:
+    """Where a batch finds its state and leaves its own. The folders form a ring, so the state does not pile up.
+
+    Attributes:
+        before: the last snapshot and the additions since; empty for the first batch.
+        after: the batch's own folder.
+        is_snapshot: whether the batch must write the whole state there, and not only what it adds.
+    """
+
+    before: list[str]
+    after: str
+    is_snapshot: bool
+
+    @classmethod
+    def of_batch(cls, batch_id: int, table: str) -> "StateFolders":
+        last_snapshot = max(batch_id - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        *before, after = (f"{table}/slot={n % (BATCHES_PER_SNAPSHOT + 1)}" for n in range(last_snapshot, batch_id + 1))
+        return cls(before, after, batch_id % BATCHES_PER_SNAPSHOT == 0)
 
 
 @dataclass(frozen=True)
@@ -89,82 +112,77 @@ class Arrivals:
     """The distinct rows of a batch that its stream has not seen before.
 
     Attributes:
+        tokens: the instruments among them, marked for broadcast if the batch is small enough.
         first, last: the span of their times. In a batch without new rows, both are where the stream stands.
         previous: the time of the last row before them, if any.
-        state_before: the folder with the state tables of the batch before; None in the first.
-        state_after: the folder for this batch's state tables.
+        is_retry: whether an earlier run began this batch, and may have written part of its output.
     """
 
     rows: DataFrame
+    tokens: DataFrame | None
     first: datetime
     last: datetime
     previous: datetime | None
     slices: Slices
-    state_before: str | None
-    state_after: str
+    is_retry: bool
 
 
-def new_arrivals(batch: DataFrame, batch_id: int, checkpoint: str, order: list[str]) -> Arrivals:
-    """Drop the repeats from a batch of a stream that delivers its rows in ``order``: a time and a tie-breaker.
+def new_arrivals(
+    batch: DataFrame, batch_id: int, ledger: str, key: list[str], feed: FileFeed, ties_in_order: bool = True
+) -> Arrivals:
+    """Drop the repeats from a batch, and make sure that its other rows come after those of all earlier batches.
 
-    In such a stream a row that is not past the last one seen is a repeat. So one position stands in for the keys that
-    ``dropDuplicatesWithinWatermark`` would have to store.
-    """
-    spark = batch.sparkSession
-    before, after = f"{checkpoint}/carried/{(batch_id - 1) % 2}", f"{checkpoint}/carried/{batch_id % 2}"
-    last_seen = None
-    if batch_id > 0:
-        file_system, path = hadoop_path(spark, f"{before}/position.json")
-        source = file_system.open(path)
-        last_seen = json.loads(source.readAllBytes())
-        source.close()
-
-    position, is_new = F.struct(F.unix_micros(order[0]).alias("micros"), F.col(order[1]).alias("tie")), F.lit(True)
-    if last_seen:
-        is_new = position > F.struct(F.lit(last_seen[0]).alias("micros"), F.lit(last_seen[1]).alias("tie"))
-    new = F.when(is_new, position)
-    count, first, last, oldest = batch.agg(F.count("*"), F.min(new), F.max(new), F.min(position)).first()
-    if last_seen and oldest and list(oldest) < last_seen:
-        log.warning("Batch %d skips rows from before the last one seen. Is the source in order?", batch_id)
-
-    file_system, path = hadoop_path(spark, f"{after}/position.json")
-    sink = file_system.create(path, True)
-    sink.write(json.dumps(last or last_seen).encode())
-    sink.close()
-
-    previous = _EPOCH + timedelta(microseconds=last_seen[0]) if last_seen else None
-    slices = fit_slices(batch, time=order[0], row_count=count)
-    return Arrivals(
-        rows=batch.where(is_new).distinct().coalesce(slices.tasks),
-        first=_EPOCH + timedelta(microseconds=first.micros) if first else previous or _EPOCH,
-        last=_EPOCH + timedelta(microseconds=last.micros) if last else previous or _EPOCH,
-        previous=previous,
-        slices=slices,
-        state_before=before if batch_id > 0 else None,
-        state_after=after,
-    )
+    ``key`` identifies a row and orders the stream: a time, and then columns that break ties. Without ``ties_in_order``
+    only the time must not go back. Repeats are recognised in the table ``ledger``, to which every batch adds its keys.
+    A batch that follows on from the one before reads only that one's part of it.
 
-
-@contextmanager
-def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Limit the shuffle partitions of a streaming aggregation that is started within; a query keeps its first number.
-
-    Spark cannot merge the partitions of streaming state, and commits each one in every batch. For a state of one row
-    per instrument or interval, the default 200 would cost several times as much as the aggregation itself.
+    A row that is no repeat and comes too late is never discarded: it is set aside if the feed has a place for that,
+    and otherwise the batch fails.
     """
-    option = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(option)
-    spark.conf.set(option, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(option, configured)
-
-
-def interrupted_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """The batch that an earlier run began and did not commit, if any. Part of its output may have been written."""
-    begun, committed = (
-        {int(path.rpartition("/")[2]) for path in list_paths(spark, f"{checkpoint}/{log_name}/[0-9]*")}
-        for log_name in ("offsets", "commits")
+    spark, micros = batch.sparkSession, F.unix_micros(key[0])
+    row_key, stored_key, is_seen = F.struct(micros.alias("micros"), *key[1:]), F.col("key"), F.col("is_seen")
+    keys = batch.select(row_key.alias("key"))
+    recent = spark.read.schema(keys.schema).parquet(f"{ledger}/batch_id={batch_id - 1}") if batch_id else keys.limit(0)
+    own_time = F.when(~is_seen, stored_key["micros"])
+    count, first, last, last_seen = (
+        keys.withColumn("is_seen", F.lit(False))
+        .union(recent.withColumn("is_seen", F.lit(True)))
+        .agg(F.count(own_time), F.min(own_time), F.max(own_time), F.max(F.when(is_seen, stored_key)))
+        .first()
     )
-    return max(begun - committed, default=None)
+
+    rows, previous = batch, last_seen.micros if last_seen else None
+    if count and last_seen and first <= previous:
+        seen = recent
+        if first < previous:
+            seen = spark.read.schema(keys.schema).parquet(ledger).where(F.col("batch_id") < batch_id)
+        rows = rows.join(seen.where(stored_key["micros"].between(first, last)), row_key == stored_key, "left_anti")
+        frontier = F.struct(*map(F.lit, last_seen)).cast(keys.schema["key"].dataType.simpleString())
+        is_late = row_key < frontier if ties_in_order else micros < previous
+        in_order = F.when(~is_late, micros)
+        late, first, last = rows.agg(F.count_if(is_late), F.min(in_order), F.max(in_order)).first()
+        if late and feed.set_aside_in is None:
+            raise ValueError(
+                f"{late} rows of batch {batch_id} landed out of order in {feed.folder}. "
+                "Give the feed a folder to set them aside in, or start again with a new store."
+            )
+        if late:
+            aside = f"{feed.set_aside_in}/batch_id={batch_id}"
+            rows.where(is_late).write.mode("overwrite").parquet(aside)
+            log.warning("%d rows landed out of order, and were set aside in %s", late, aside)
+            rows = rows.where(~is_late)
+    if first is None:
+        first = last = previous or 0
+
+    # The keys of the last instant are carried along, because the next batch may go on among them.
+    is_retry = bool(list_paths(spark, f"{ledger}/batch_id={batch_id}/_SUCCESS"))
+    if not is_retry:
+        added = rows.select(row_key.alias("key")).union(recent.where(stored_key["micros"] == last))
+        added.write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
+
+    slices, tokens = fit_slices(batch, time=key[0], row_count=count), None
+    if "instrument_token" in batch.columns:
+        tokens = batch.select("instrument_token").distinct()
+        tokens = F.broadcast(tokens) if count <= MAX_BROADCAST_ROWS else tokens
+    first, last, previous = (None if n is None else _EPOCH + timedelta(microseconds=n) for n in (first, last, previous))
+    return Arrivals(rows.distinct().coalesce(slices.tasks), tokens, first, last, previous, slices, is_retry)

@@ -9,11 +9,11 @@ never doubles a row.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import SECOND, utc_date
-from tickloom.operators.timelines import fit_slices, overlapping_segments
+from tickloom.operators.timelines import MAX_BROADCAST_ROWS, fit_slices, overlapping_segments
 from tickloom.plans.features import (
     bollinger_steps,
     price_change_steps,
@@ -27,55 +27,60 @@ from tickloom.plans.options import market_marks, with_market_state
 from tickloom.schemas import CALL, EVENT_TIMES, FEATURE_ROW, FEED_TICK, INDEX, INSTRUMENT_DUMP, PUT, TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.instruments import with_listing
-from tickloom.sources.storage import create_table, scratch_folder
-from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, new_arrivals, one_state_store_per_core, replay
+from tickloom.sources.storage import create_table, hadoop_path, list_paths, scratch_folder
+from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, StateFolders, new_arrivals, replay
 
 log = logging.getLogger(__name__)
 
 
+def newest_quotes(quotes: DataFrame) -> DataFrame:
+    """Each instrument's quote with the greatest event time, and of those the last to arrive."""
+    quote = F.struct("ts", "received_at", "tick_id", "last_price", "volume", "bid1_price", "ask1_price")
+    return quotes.groupBy("instrument_token").agg(F.max(quote).alias("quote")).select("instrument_token", "quote.*")
+
+
 def latest_quote_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, feed: FileFeed | None = None
 ) -> DataFrame:
-    """Keep ``quotes`` at every instrument's newest price and best bid and ask, which late ticks never set back."""
+    """Keep ``quotes`` at every instrument's newest price and best bid and ask, which late ticks never set back.
+
+    A batch adds only the instruments that ticked in it, and now and then one adds a snapshot of all. So the table is
+    never without an instrument that it once had, and ``newest_quotes`` of it is current after every batch.
+    """
     store_dir = store_dir or scratch_folder(spark, "store")
     table = f"{store_dir}/quotes"
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
         needed = recorded.select("tick_id", "instrument_token", *EVENT_TIMES, "last_price", "volume", "depth")
-        feed = replay(needed, ARRIVAL_ORDER, f"{store_dir}/replays/quotes")
-
-    quote = F.struct(
-        F.coalesce(*EVENT_TIMES).alias("ts"),
-        "received_at",
-        "tick_id",
-        "last_price",
-        "volume",
-        F.get("depth.buy", 0)["price"].alias("bid1_price"),
-        F.get("depth.sell", 0)["price"].alias("ask1_price"),
-    )
+        feed = replay(needed, "received_at", f"{store_dir}/replays/quotes")
+
     quotes = (
         spark.readStream.schema(FEED_TICK)
         .option("maxFilesPerTrigger", feed.files_per_batch)
         .parquet(feed.folder)
         .where(F.col("instrument_token") != 0)
-        .groupBy("instrument_token")
-        .agg(F.max(quote).alias("quote"))
-        .select("instrument_token", "quote.*")
-        .drop("received_at")
+        .select(
+            "instrument_token",
+            F.coalesce(*EVENT_TIMES).alias("ts"),
+            *ARRIVAL_ORDER,
+            "last_price",
+            "volume",
+            F.get("depth.buy", 0)["price"].alias("bid1_price"),
+            F.get("depth.sell", 0)["price"].alias("ask1_price"),
+        )
         .fillna(0)
     )
 
-    spark.createDataFrame([], quotes.schema).limit(0).write.mode("ignore").parquet(table)
-    with one_state_store_per_core(spark):
-        query = (
-            quotes.writeStream.outputMode("complete")
-            .foreachBatch(lambda current, _: current.write.mode("overwrite").parquet(table))
-            .option("checkpointLocation", f"{store_dir}/checkpoints/quotes")
-            .trigger(**feed.trigger)
-            .start()
-        )
-    query.awaitTermination()
-    return spark.read.schema(quotes.schema).parquet(table)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        state = StateFolders.of_batch(batch_id, table)
+        if state.is_snapshot:
+            batch = batch.union(spark.read.schema(quotes.schema).parquet(*state.before))
+        newest_quotes(batch).write.mode("overwrite").parquet(state.after)
+
+    spark.createDataFrame([], quotes.schema).limit(0).write.mode("ignore").parquet(f"{table}/slot=-1")
+    writer = quotes.writeStream.foreachBatch(process).trigger(**feed.trigger)
+    writer.start(checkpointLocation=f"{store_dir}/checkpoints/quotes").awaitTermination()
+    return newest_quotes(spark.read.schema(quotes.schema).parquet(table)).drop("received_at")
 
 
 def ingest_stats_stream(
@@ -85,49 +90,49 @@ def ingest_stats_stream(
     feed: FileFeed | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Count the ticks received every 30 seconds and log progress and backlog; returns counts, totals and rates."""
+    """Count the ticks received every 30 seconds and log progress and backlog; returns counts, totals and rates.
+
+    Each batch stores its own counts, which are summed on reading. So every row counts, however late its file lands.
+    """
     store_dir = store_dir or scratch_folder(spark, "store")
     table = f"{store_dir}/ingest_intervals"
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
-        feed = replay(recorded.select(ARRIVAL_ORDER), ARRIVAL_ORDER, f"{store_dir}/replays/ingest_intervals")
+        feed = replay(recorded.select(ARRIVAL_ORDER), "received_at", f"{store_dir}/replays/ingest_intervals")
 
-    # Arrival times are hardly ever out of order. The generous watermark only lets old intervals leave the state.
-    counts = (
+    arriving = (
         spark.readStream.schema(FEED_TICK)
         .option("maxFilesPerTrigger", feed.files_per_batch)
         .parquet(feed.folder)
-        .withWatermark("received_at", "7 days")
-        .groupBy(F.window("received_at", f"{settings.stats_seconds} seconds"))
-        .agg(F.count("*").alias("ticks"), F.max("received_at").alias("last_received_at"))
-        .select(F.col("window.start").alias("window_start"), "ticks", "last_received_at")
+        .select("received_at", F.col("_metadata.file_modification_time").alias("landed_at"))
     )
+    schema = "window_start timestamp, ticks long, last_received_at timestamp"
 
-    # Each change of an interval is appended. Counts only grow, so the greatest is the current one, and a repeated
-    # batch does no harm.
-    current = [F.max("ticks").alias("ticks"), F.max("last_received_at").alias("last_received_at")]
-
-    def process(changes: DataFrame, batch_id: int) -> None:
-        changes.withColumn("day", utc_date("window_start")).write.mode("append").partitionBy("day").parquet(table)
-        if log.isEnabledFor(logging.INFO):
-            intervals = spark.read.parquet(table).groupBy("window_start").agg(*current)
-            counted = intervals.agg(F.sum("ticks")).first()[0] or 0
-            landed = spark.read.schema(FEED_TICK).parquet(feed.folder).count()
-            log.info("Batch %d: %d ticks counted, %d waiting", batch_id, counted, landed - counted)
-
-    create_table(spark, table, counts.schema)
-    with one_state_store_per_core(spark):
-        query = (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(process)
-            .option("checkpointLocation", f"{store_dir}/checkpoints/ingest_intervals")
-            .trigger(**feed.trigger)
-            .start()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.groupBy(F.window("received_at", f"{settings.stats_seconds} seconds").start.alias("window_start"))
+            .agg(F.count("*").alias("ticks"), F.max("received_at").alias("last_received_at"))
+            .withColumns({"day": utc_date("window_start"), "batch_id": F.lit(batch_id)})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(table)
         )
-    query.awaitTermination()
+        if log.isEnabledFor(logging.INFO):
+            counted, landed_at = batch.agg(F.count("*"), F.max("landed_at")).first()
+            log.info("%d ticks counted, %d files waiting", counted, feed.files_after(spark, landed_at))
+
+    create_table(spark, table, schema, divided_also_by="batch_id")
+    writer = arriving.writeStream.foreachBatch(process).trigger(**feed.trigger)
+    writer.start(checkpointLocation=f"{store_dir}/checkpoints/ingest_intervals").awaitTermination()
 
     # The running total is that within the day plus those of the days before, of which the calendar has few.
-    intervals = spark.read.schema(counts.schema).parquet(table).groupBy("day", "window_start").agg(*current)
+    intervals = (
+        spark.read.schema(schema)
+        .parquet(table)
+        .groupBy("day", "window_start")
+        .agg(F.sum("ticks").alias("ticks"), F.max("last_received_at").alias("last_received_at"))
+    )
     so_far = Window.orderBy("day")
     days = (
         intervals.groupBy("day")
@@ -167,7 +172,7 @@ def put_call_ratio_stream(
     columns = ["tick_id", "received_at", "instrument_token", "trading_symbol", "last_price", "oi"]
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
-        feed = replay(recorded.select(columns), ARRIVAL_ORDER, f"{store_dir}/replays/put_call_ratios")
+        feed = replay(recorded.select(columns), "received_at", f"{store_dir}/replays/put_call_ratios")
 
     arriving = (
         spark.readStream.schema(FEED_TICK)
@@ -178,13 +183,13 @@ def put_call_ratio_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = new_arrivals(batch, batch_id, checkpoint, ARRIVAL_ORDER)
+        arrivals = new_arrivals(batch, batch_id, f"{checkpoint}/seen", ARRIVAL_ORDER, feed)
         dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
         dump = dump.where(F.col("dump_date").between(arrivals.first.date(), arrivals.last.date()))
         listed = with_listing(arrivals.rows, dump, arrivals.slices, counted=batch).where(F.col("name").isNotNull())
-        ticks = listed.persist()
-        if arrivals.state_before:
-            ticks = ticks.unionByName(spark.read.parquet(f"{arrivals.state_before}/marks"), allowMissingColumns=True)
+        state = StateFolders.of_batch(batch_id, f"{checkpoint}/marks")
+        marks = spark.read.schema(market_marks(listed).schema).parquet(*state.before)
+        ticks = listed.persist().unionByName(marks, allowMissingColumns=True)
 
         (
             with_market_state(ticks, arrivals.slices)
@@ -196,7 +201,7 @@ def put_call_ratio_stream(
             .partitionBy("day", "batch_id")
             .parquet(table)
         )
-        market_marks(ticks).write.mode("overwrite").parquet(f"{arrivals.state_after}/marks")
+        market_marks(ticks if state.is_snapshot else listed).write.mode("overwrite").parquet(state.after)
         listed.unpersist()
 
     create_table(spark, table, schema, divided_also_by="batch_id")
@@ -221,7 +226,7 @@ def spot_asof_stream(
     columns = ["tick_id", "received_at", "instrument_token", "trading_symbol", "last_price", "oi"]
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
-        feed = replay(recorded.select(columns), ARRIVAL_ORDER, f"{store_dir}/replays/option_spots")
+        feed = replay(recorded.select(columns), "received_at", f"{store_dir}/replays/option_spots")
 
     arriving = (
         spark.readStream.schema(FEED_TICK)
@@ -233,13 +238,13 @@ def spot_asof_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = new_arrivals(batch, batch_id, checkpoint, ARRIVAL_ORDER)
+        arrivals = new_arrivals(batch, batch_id, f"{checkpoint}/seen", ARRIVAL_ORDER, feed)
         dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
         dump = dump.where(F.col("dump_date").between(arrivals.first.date(), arrivals.last.date()))
         listed = with_listing(arrivals.rows, dump, arrivals.slices, counted=batch)
-        ticks = listed.persist()
-        if arrivals.state_before:
-            ticks = ticks.unionByName(spark.read.parquet(f"{arrivals.state_before}/spots"), allowMissingColumns=True)
+        state = StateFolders.of_batch(batch_id, f"{checkpoint}/spots")
+        spots = spark.read.schema(market_marks(listed).schema).parquet(*state.before)
+        ticks = listed.persist().unionByName(spots, allowMissingColumns=True)
 
         (
             with_market_state(ticks, arrivals.slices)
@@ -251,8 +256,8 @@ def spot_asof_stream(
             .partitionBy("day", "batch_id")
             .parquet(table)
         )
-        spots = market_marks(ticks.where(F.col("instrument_type") == INDEX))
-        spots.write.mode("overwrite").parquet(f"{arrivals.state_after}/spots")
+        index_ticks = (ticks if state.is_snapshot else listed).where(F.col("instrument_type") == INDEX)
+        market_marks(index_ticks).write.mode("overwrite").parquet(state.after)
         listed.unpersist()
 
     create_table(spark, table, schema, divided_also_by="batch_id")
@@ -283,7 +288,7 @@ def late_tick_indicator_stream(
     if feed is None:
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
         needed = recorded.select("tick_id", "instrument_token", *EVENT_TIMES, "last_price", "volume", "oi")
-        feed = replay(needed, ARRIVAL_ORDER, f"{store_dir}/replays/indicators")
+        feed = replay(needed, "received_at", f"{store_dir}/replays/indicators")
 
     arriving = (
         spark.readStream.schema(FEED_TICK)
@@ -298,8 +303,12 @@ def late_tick_indicator_stream(
     last_arrival_first = Window.partitionBy("ts", "instrument_token").orderBy(F.desc("received_at"), F.desc("tick_id"))
     latest_first = Window.partitionBy("instrument_token").orderBy(F.desc("ts"))
 
+    def last_ticks(ticks: DataFrame) -> DataFrame:
+        numbered = ticks.withColumn("recency", F.row_number().over(latest_first))
+        return numbered.where(F.col("recency") < settings.history_ticks).drop("recency")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = new_arrivals(batch, batch_id, checkpoint, ARRIVAL_ORDER)
+        arrivals = new_arrivals(batch, batch_id, f"{checkpoint}/seen", ARRIVAL_ORDER, feed, ties_in_order=False)
         (
             arrivals.rows.where(F.col("received_at") > deadline)
             .withColumns({"day": utc_date("received_at"), "batch_id": F.lit(batch_id)})
@@ -309,13 +318,12 @@ def late_tick_indicator_stream(
             .parquet(f"{store_dir}/late_ticks")
         )
 
-        in_time = arrivals.rows.where(F.col("received_at") <= deadline).withColumn("written", F.lit(False))
-        state = in_time.limit(0)
-        if arrivals.state_before:
-            state = spark.read.schema(in_time.schema).parquet(f"{arrivals.state_before}/ticks")
-        history = state.where(F.col("written"))
+        in_time = arrivals.rows.where(F.col("received_at") <= deadline)
+        state = StateFolders.of_batch(batch_id, f"{checkpoint}/history")
+        waiting = StateFolders.of_batch(batch_id, f"{checkpoint}/waiting")
+        history = spark.read.schema(in_time.schema).parquet(*state.before)
         open_ticks = (
-            in_time.union(state.where(~F.col("written")))
+            in_time.union(spark.read.schema(in_time.schema).parquet(*waiting.before[-1:]))
             .withColumn("version", F.row_number().over(last_arrival_first))
             .where(F.col("version") == 1)
             .drop("version")
@@ -323,8 +331,11 @@ def late_tick_indicator_stream(
             .persist()
         )
 
-        needed_history = history.join(open_ticks.select("instrument_token").distinct(), "instrument_token", "semi")
-        timelines = open_ticks.unionByName(needed_history)
+        tokens = open_ticks.select("instrument_token").distinct()
+        if open_ticks.count() <= MAX_BROADCAST_ROWS:
+            tokens = F.broadcast(tokens)
+        needed_history = last_ticks(history.join(tokens, "instrument_token", "semi")).withColumn("written", F.lit(True))
+        timelines = open_ticks.withColumn("written", F.lit(False)).unionByName(needed_history)
         segments = overlapping_segments(timelines, ["instrument_token"], settings.history_ticks - 1, arrivals.slices)
         rows = (
             with_price_range(with_indicators(segments, *indicators), settings)
@@ -337,15 +348,9 @@ def late_tick_indicator_stream(
             writer = rows.where(wanted).write.mode("overwrite").option("partitionOverwriteMode", mode)
             writer.partitionBy("day", "batch_id").parquet(f"{table}/status={status}")
 
-        (
-            history.union(open_ticks.where(is_final).withColumn("written", F.lit(True)))
-            .withColumn("recency", F.row_number().over(latest_first))
-            .where(F.col("recency") < settings.history_ticks)
-            .drop("recency")
-            .union(open_ticks.where(~is_final))
-            .write.mode("overwrite")
-            .parquet(f"{arrivals.state_after}/ticks")
-        )
+        added = open_ticks.where(is_final)
+        last_ticks(added.union(history) if state.is_snapshot else added).write.mode("overwrite").parquet(state.after)
+        open_ticks.where(~is_final).write.mode("overwrite").parquet(waiting.after)
         rows.unpersist()
         open_ticks.unpersist()
 
@@ -361,14 +366,18 @@ def forward_label_stream(
     store_dir: str | None = None,
     feed: FileFeed | None = None,
     tick_feed: FileFeed | None = None,
+    input_ends: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append to ``labels`` the label of each row of a ``feed`` of features, once the next 90 seconds of ticks are in.
 
     Both feeds are in order of ``ts``, but need not keep pace. Spark's stream-stream join would pair a row with every
     tick in its slack, so the state is the rows and ticks that may still match, and the batch labelling is applied.
-    Rows that have a match and still wait lie in the partition ``status=provisional``, which every batch replaces.
+
+    A label is written only when nothing can change it. The last rows therefore wait for a later run, unless
+    ``input_ends`` declares that no more files will land, as is the case when both feeds are recordings.
     """
+    input_ends = input_ends or (feed is None and tick_feed is None)
     store_dir = store_dir or scratch_folder(spark, "store")
     table, checkpoint = f"{store_dir}/labels", f"{store_dir}/checkpoints/labels"
     schema = (
@@ -378,10 +387,10 @@ def forward_label_stream(
     tick_columns = ["ts", "trading_symbol", "instrument_token", "last_price"]
     if feed is None:
         recorded = spark.read.schema(FEATURE_ROW).parquet(f"{data_dir}/stored_features.parquet")
-        feed = replay(recorded.select(feature_columns), ["ts"], f"{store_dir}/replays/label_features")
+        feed = replay(recorded.select(feature_columns), "ts", f"{store_dir}/replays/label_features")
     if tick_feed is None:
         recorded = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
-        tick_feed = replay(recorded.select(tick_columns), ["ts"], f"{store_dir}/replays/label_ticks")
+        tick_feed = replay(recorded.select(tick_columns), "ts", f"{store_dir}/replays/label_ticks")
 
     features = spark.readStream.load(feed.folder, "parquet", FEATURE_ROW, maxFilesPerTrigger=feed.files_per_batch)
     ticks = spark.readStream.load(tick_feed.folder, "parquet", TICK, maxFilesPerTrigger=tick_feed.files_per_batch)
@@ -390,44 +399,50 @@ def forward_label_stream(
     )
     horizon, slack = settings.horizon_seconds * SECOND, settings.horizon_slack_seconds * SECOND
     is_tick, micros = F.col("is_tick"), F.unix_micros("ts")
+    file_system, ended = hadoop_path(spark, f"{checkpoint}/_ENDED")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        known = batch.withColumn("carried", F.lit(False))
-        if batch_id > 0:
-            state = spark.read.schema(batch.schema).parquet(f"{checkpoint}/carried/{(batch_id - 1) % 2}")
-            known = known.union(state.withColumn("carried", F.lit(True)))
-        known.persist()
-        feature_time, tick_time = F.when(~is_tick, micros), F.when(is_tick, micros)
-        count, last_seen, *newest = known.agg(
-            F.count("*"), F.max(F.when(F.col("carried"), feature_time)), F.max(feature_time), F.max(tick_time)
-        ).first()
-        is_repeat = F.coalesce(~F.col("carried") & (feature_time < last_seen), F.lit(False))
-        rows = known.where(~is_repeat).drop("carried")
-
-        # A row is decided once no copy of it and no tick within its slack can still come. A tick is of no more use
-        # once it lies before the horizon of every undecided row. The newest of either kind always stays in the state.
-        is_past = F.lit(False)
-        if None not in newest:
-            frontier = min(newest[0], newest[1] - horizon - slack)
-            is_past = micros < F.when(is_tick, frontier + horizon).otherwise(frontier)
-
-        waiting = rows.where(~is_tick).select(*feature_columns, is_past.alias("decided")).distinct()
-        labels = (
-            with_labels(waiting, rows.where(is_tick), settings, fit_slices(rows, row_count=count))
+    def write_labels(known: DataFrame, decided: Column, batch_id: int) -> None:
+        rows = known.where(~is_tick & decided).select(feature_columns)
+        (
+            with_labels(rows, known.where(is_tick), settings, fit_slices(known))
             .where(F.col("label").isNotNull())
-            .withColumns({"day": utc_date("ts"), "batch_id": F.lit(batch_id)})
             .drop("future_return")
-            .persist()
+            .withColumns({"day": utc_date("ts"), "batch_id": F.lit(batch_id)})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(table)
         )
-        decided = F.col("decided")
-        for status, wanted, mode in (("final", decided, "dynamic"), ("provisional", ~decided, "static")):
-            writer = labels.where(wanted).drop("decided").write.mode("overwrite").option("partitionOverwriteMode", mode)
-            writer.partitionBy("day", "batch_id").parquet(f"{table}/status={status}")
-        rows.where(~is_past).write.mode("overwrite").parquet(f"{checkpoint}/carried/{batch_id % 2}")
-        labels.unpersist()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if file_system.exists(ended):
+            raise ValueError("Files have landed after the declared end of the input, and could change written labels")
+        new_rows, new_ticks = (
+            new_arrivals(batch.where(wanted), batch_id, f"{checkpoint}/seen_{name}", key, source, ties_in_order=False)
+            for name, wanted, key, source in (
+                ("features", ~is_tick, ["ts", "trading_symbol", "mid_price"], feed),
+                ("ticks", is_tick, ["ts", "instrument_token"], tick_feed),
+            )
+        )
+        state = StateFolders.of_batch(batch_id, f"{checkpoint}/waiting")
+        waiting = spark.read.schema(both.schema).parquet(*state.before[-1:])
+        known = new_rows.rows.union(new_ticks.rows).union(waiting).persist()
+
+        # A row is decided once no tick within its slack can still come. A tick is of no more use once it lies before
+        # the horizon of every row that is undecided or yet to come.
+        rows_until, ticks_until = F.unix_micros(F.lit(new_rows.last)), F.unix_micros(F.lit(new_ticks.last))
+        decided = micros + horizon + slack < ticks_until
+        useful = micros >= F.least(rows_until + horizon, ticks_until - slack)
+        write_labels(known, decided, batch_id)
+        known.where(F.when(is_tick, useful).otherwise(~decided)).write.mode("overwrite").parquet(state.after)
         known.unpersist()
 
-    create_table(spark, f"{table}/status=final", schema, divided_also_by="batch_id")
+    create_table(spark, table, schema, divided_also_by="batch_id")
     query = both.writeStream.foreachBatch(process).trigger(**feed.trigger).start(checkpointLocation=checkpoint)
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(table).drop("status", "day", "batch_id")
+    if input_ends:
+        file_system.createNewFile(ended)
+        batches = len(list_paths(spark, f"{checkpoint}/seen_ticks/batch_id=*"))
+        last_state = StateFolders.of_batch(batches, f"{checkpoint}/waiting").before[-1:]
+        write_labels(spark.read.schema(both.schema).parquet(*last_state), F.lit(True), batches)
+    return spark.read.schema(schema).parquet(table).drop("day", "batch_id")
