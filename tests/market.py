@@ -65,7 +65,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def stored_tick(ts: datetime, token: int, symbol: str, price: float) -> dict:
     named = {"instrument_token": token, "trading_symbol": symbol, "exchange": "NFO"}
-    return dict.fromkeys(schemas.TICK.names, 0) | named | {"ts": ts, "received_at": ts, "last_price": price}
+    # The book is one-sided for part of every second minute.
+    book = {"bid1_price": max(price - 0.05, 0.0) * (ts.timestamp() % 120 < 80), "ask1_price": price + 0.05}
+    return dict.fromkeys(schemas.TICK.names, 0) | named | book | {"ts": ts, "received_at": ts, "last_price": price}
 
 
 class UntidyMarket:

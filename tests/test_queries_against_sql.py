@@ -67,6 +67,8 @@ STATED_IN_SQL = {
     evaluation.hourly_roc_auc: plans_sql.AUC_BY_HOUR,
     evaluation.confidence_threshold_sweep: plans_sql.THRESHOLD_SWEEP,
     evaluation.signal_outcomes: plans_sql.SIGNAL_OUTCOMES,
+    evaluation.paper_trade_book: plans_sql.PAPER_TRADES,
+    evaluation.paper_trade_pnl: plans_sql.DAILY_PROFITS,
     monitoring.stage_counters: plans_sql.STAGE_COUNTERS,
     monitoring.late_tick_report: plans_sql.LATE_TICK_REPORT,
     monitoring.feed_outages: plans_sql.FEED_OUTAGES,

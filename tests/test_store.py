@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.market import BUSY, DAYS, SPELLS, at, frame_of, write_tables
 from tickloom.functions.columns import utc_date
+from tickloom.plans.evaluation import paper_trade_book
 from tickloom.plans.features import feature_backfill, feature_daily_increment
 from tickloom.schemas import PAPER_TRADE
 from tickloom.sources import duckdb_sql
@@ -101,6 +102,20 @@ def test_loading_message_files_twice_changes_nothing(spark, data_dir, store, tmp
     assert [row.payload for row in quarantine.where(is_torn).collect()] == ['{"message_id": 0, "rece']
 
 
+def test_loading_an_older_message_again_does_not_bring_its_tick_back(spark, store, tmp_path):
+    for number in (1, 2, 1):
+        message = {"message_id": number, "received_at": at(0), "payload": f'[{{"last_price": {number}}}]'}
+        ticks = message_file_ingest(spark, write_tables(tmp_path / "inputs", feed_messages=[message]), store)
+    assert [row.last_price for row in ticks.collect()] == [2]
+
+
+def test_booking_paper_trades_again_replaces_them(spark, data_dir, store):
+    create_store(spark, store)
+    booked = paper_trade_book(spark, data_dir, store).toArrow()
+    assert_same_rows(paper_trade_book(spark, data_dir, store), booked)
+    assert set(booked["status"].to_pylist()) == {"CLOSED", "OPEN", "CANCELLED"}
+
+
 def test_a_lookback_opens_no_earlier_day(spark, data_dir, tables, store):
     feature_history_scan(spark, data_dir, store)
     for file in files_of(store, DAYS[0]):

@@ -49,6 +49,7 @@ JOB_OPTIONS = {
     "store_dir": {"help": "root folder of the store; without it the job writes to scratch space"},
     "features_path": {"help": "table to read in place of stored_features, such as STORE/features"},
     "ticks_path": {"help": "table to read in place of stored_ticks, such as STORE/ticks"},
+    "signals_path": {"help": "table to read in place of stored_signals, such as STORE/signals"},
     "messages_dir": {"help": "folder of landed message files"},
     "feed": {"help": "folder in which the input lands as Parquet files; without it the recording is replayed"},
     "tick_feed": {"help": "folder in which flat ticks land as Parquet files"},
@@ -57,6 +58,8 @@ JOB_OPTIONS = {
     "symbol": {"help": "trading symbol"},
     "symbols": {"nargs": "+", "help": "trading symbols"},
     "from_universe": {"action": "store_true", "help": "take the first options of the day's universe"},
+    "own_models": {"action": "store_true", "help": "use a symbol's own models where the store has them"},
+    "input_ends": {"action": "store_true", "help": "declare that no more files will land, and label the last rows"},
     "retrain": {"action": "store_true", "help": "retrain on the run's own data, and swap the models in"},
 }
 
@@ -68,13 +71,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(set=[], poll_every=None)
+        command.set_defaults(set=[], poll_every=None, set_aside_in=None)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result as Parquet; without it some rows are shown")
         for parameter in filter(JOB_OPTIONS.__contains__, parameters):
             command.add_argument(f"--{parameter.replace('_', '-')}", **JOB_OPTIONS[parameter])
         if "feed" in parameters:
             command.add_argument("--poll-every", help="keep looking for new files so often, as in '500 milliseconds'")
+            command.add_argument("--set-aside-in", help="folder for rows that land out of order, in place of failing")
         if "settings" in parameters:
             command.add_argument("--set", action="append", metavar="NAME=VALUE", help="change a setting")
     args = parser.parse_args(argv)
@@ -83,7 +87,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     arguments = {name: value for name, value in vars(args).items() if name in JOB_OPTIONS and value is not None}
     for name in arguments.keys() & {"feed", "tick_feed"}:
-        arguments[name] = FileFeed(arguments[name], poll_every=args.poll_every)
+        aside = args.set_aside_in and f"{args.set_aside_in}/{name}"
+        arguments[name] = FileFeed(arguments[name], poll_every=args.poll_every, set_aside_in=aside)
     if "settings" in parameters:
         try:
             arguments["settings"] = DEFAULTS.overridden(**dict(text.split("=", 1) for text in args.set))

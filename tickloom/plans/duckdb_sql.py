@@ -594,3 +594,36 @@ FROM (
 )
 WHERE silent_seconds > 30
 """
+
+PAPER_TRADES = f"""
+WITH quotes AS (FROM stored_ticks WHERE bid1_price > 0 AND ask1_price > 0),
+filled AS (
+    SELECT s.ts, s.instrument_token, s.trading_symbol, s.confidence, s.model_name, s.buys,
+        arg_min(if(buys, q.ask1_price, q.bid1_price), q.ts) FILTER (q.ts <= s.ts + INTERVAL 30 SECONDS) AS paid,
+        arg_min(if(buys, q.bid1_price, q.ask1_price), q.ts) FILTER (q.ts >= s.ts + INTERVAL 60 SECONDS) AS got
+    FROM (SELECT *, predicted_direction = 'UP' AS buys FROM stored_signals) s LEFT JOIN quotes q
+        ON q.instrument_token = s.instrument_token AND {utc_date("q.ts")} = {utc_date("s.ts")} AND q.ts >= s.ts
+    GROUP BY ALL
+),
+lots AS (
+    SELECT instrument_token AS token, dump_date, arg_max_null(lot_size, listing_id) AS lot_size
+    FROM instrument_dump GROUP BY ALL
+)
+SELECT ts, instrument_token || '-' || epoch_us(ts) AS trade_id, instrument_token, trading_symbol,
+    if(buys, 'BUY', 'SELL') AS action, coalesce(lot_size, 1) AS quantity, coalesce(paid, 0) AS entry_price,
+    if(paid IS NULL, 0, coalesce(got, 0)) AS exit_price,
+    coalesce(if(buys, got - paid, paid - got) * quantity, 0) AS pnl,
+    CASE WHEN paid IS NULL THEN 'CANCELLED' WHEN got IS NULL THEN 'OPEN' ELSE 'CLOSED' END AS status,
+    confidence AS signal_confidence, model_name
+FROM filled LEFT JOIN lots ON token = instrument_token AND dump_date = {utc_date("ts")}
+"""
+
+DAILY_PROFITS = f"""
+WITH equities AS (SELECT *, sum(pnl) OVER (PARTITION BY model_name ORDER BY ts) AS equity FROM ({PAPER_TRADES})),
+peaks AS (SELECT *, greatest(max(equity) OVER (PARTITION BY model_name ORDER BY ts), 0) AS peak FROM equities)
+SELECT {utc_date("ts")} AS trade_date, model_name, count(*) FILTER (status = 'CLOSED') AS closed_trades,
+    count(*) FILTER (status = 'OPEN') AS open_trades, count(*) FILTER (status = 'CANCELLED') AS cancelled_trades,
+    count(*) FILTER (pnl > 0) AS winners, sum(pnl) AS day_pnl, arg_max(equity, ts) AS cumulative_pnl,
+    max(peak - equity) AS max_drawdown
+FROM peaks GROUP BY ALL
+"""

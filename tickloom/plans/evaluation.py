@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import BUY_CALL, BUY_PUT, HOLD, ensemble_votes, utc_date
+from tickloom.functions.columns import BUY_CALL, BUY_PUT, HOLD, MINUTE, SECOND, ensemble_votes, utc_date
 from tickloom.operators.timelines import fit_slices, with_running_max
 from tickloom.plans.labels import with_future_tick, with_labels
 from tickloom.plans.signals import with_cooldown
-from tickloom.schemas import MODEL_SCORE, SIGNAL, TICK
+from tickloom.schemas import INSTRUMENT_DUMP, MODEL_SCORE, PAPER_TRADE, SIGNAL, TICK
 from tickloom.settings import DEFAULTS, Settings
+from tickloom.sources.instruments import with_listing
+from tickloom.sources.storage import scratch_folder
+from tickloom.sources.ticks import read_tick_table
 
 _PROBABILITY_BANDS = 65_536
 
@@ -173,3 +176,135 @@ def signal_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEF
             F.avg(change).alias("mean_return"),
         )
     )
+
+
+def paper_trade_book(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    signals_path: str | None = None,
+    ticks_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Price every sent signal as a trade of one lot, held for a minute; write ``paper_trades`` and return the table.
+
+    A trade crosses the spread on the way in and out. It is CANCELLED if no two-sided quote comes within 30 seconds, and
+    stays OPEN if none comes on the same day once the minute is over. A rerun replaces the trades of its signals' days.
+    """
+    table = f"{store_dir or scratch_folder(spark, 'store')}/paper_trades"
+    signals = spark.read.schema(SIGNAL).parquet(signals_path or f"{data_dir}/stored_signals.parquet")
+    ticks = read_tick_table(spark, ticks_path or f"{data_dir}/stored_ticks.parquet")
+    dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
+    slices, micros = fit_slices(signals, ticks), F.unix_micros("ts")
+
+    # With time running backward, the next quote after an order is the greatest one so far. Each signal places two.
+    details = ["ts", "instrument_token", "trading_symbol", "predicted_direction", "confidence", "model_name"]
+    orders = (
+        signals.select(*details, utc_date("ts").alias("day"))
+        .distinct()
+        .select("*", F.posexplode(F.lit([0, settings.horizon_seconds * SECOND])).alias("leg", "delay"))
+        .withColumn("backward", F.timestamp_micros(-micros - F.col("delay")))
+    )
+    quotes = ticks.where((F.col("bid1_price") > 0) & (F.col("ask1_price") > 0)).select(
+        "instrument_token",
+        utc_date("ts").alias("day"),
+        F.timestamp_micros(-micros).alias("backward"),
+        F.struct((-micros).alias("earliness"), "bid1_price", "ask1_price").alias("quote"),
+    )
+    both = orders.unionByName(quotes, allowMissingColumns=True)
+    filled = (
+        with_running_max(both, "quote", F.col("quote"), ["instrument_token", "day"], ["backward", "leg"], slices)
+        .where(F.col("leg").isNotNull())
+        .groupBy(details)
+        .agg(
+            F.max(F.when(F.col("leg") == 0, F.col("quote"))).alias("entry"),
+            F.max(F.when(F.col("leg") == 1, F.col("quote"))).alias("exit"),
+        )
+        .withColumn("received_at", F.col("ts"))
+    )
+
+    buys, status = F.col("predicted_direction") == "UP", F.col("status")
+    entered = -F.col("entry.earliness") - micros <= settings.horizon_slack_seconds * SECOND
+    entry_price = F.when(buys, F.col("entry.ask1_price")).otherwise(F.col("entry.bid1_price"))
+    exit_price = F.when(buys, F.col("exit.bid1_price")).otherwise(F.col("exit.ask1_price"))
+    gain = F.when(buys, exit_price - entry_price).otherwise(entry_price - exit_price)
+    quantity = F.coalesce("lot_size", F.lit(1))
+    counted = signals.withColumn("received_at", F.col("ts"))
+    (
+        with_listing(filled.withColumn("sent_symbol", F.col("trading_symbol")), dump, slices, counted)
+        .withColumn("status", F.when(entered, F.nvl2("exit", F.lit("CLOSED"), F.lit("OPEN"))).otherwise("CANCELLED"))
+        .select(
+            "ts",
+            F.concat_ws("-", "instrument_token", micros).alias("trade_id"),
+            "instrument_token",
+            F.col("sent_symbol").alias("trading_symbol"),
+            F.when(buys, "BUY").otherwise("SELL").alias("action"),
+            quantity.alias("quantity"),
+            F.when(status != "CANCELLED", entry_price).otherwise(0.0).alias("entry_price"),
+            F.when(status == "CLOSED", exit_price).otherwise(0.0).alias("exit_price"),
+            F.when(status == "CLOSED", gain * quantity).otherwise(0.0).alias("pnl"),
+            "status",
+            F.col("confidence").alias("signal_confidence"),
+            "model_name",
+            utc_date("ts").alias("day"),
+        )
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table)
+    )
+    return spark.read.schema(PAPER_TRADE).parquet(table).select(PAPER_TRADE.names)
+
+
+def paper_trade_pnl(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    signals_path: str | None = None,
+    ticks_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Book the paper trades, and report per day and model what they earned, the running total and the deepest fall.
+
+    There are few models, so no window runs over all of one's trades. Each minute is reduced to its sum, its highest and
+    lowest point and its own deepest fall, and the equity curve is followed through those summaries.
+    """
+    trades = paper_trade_book(spark, data_dir, store_dir, signals_path, ticks_path, settings)
+
+    status, pnl, change, opening = F.col("status"), F.col("pnl"), F.col("change"), F.col("opening")
+    counts = {
+        "closed_trades": status == "CLOSED",
+        "open_trades": status == "OPEN",
+        "cancelled_trades": status == "CANCELLED",
+        "winners": pnl > 0,
+    }
+    totals = [F.sum(name).alias(name) for name in counts]
+    within_minute = Window.partitionBy("model_name", "minute").orderBy("ts")
+    minutes = (
+        trades.groupBy("model_name", "ts")
+        .agg(F.sum(pnl).alias("pnl"), *(F.count_if(counted).alias(name) for name, counted in counts.items()))
+        .withColumn("minute", F.floor(F.unix_micros("ts") / MINUTE))
+        .withColumn("change", F.sum(pnl).over(within_minute))
+        .withColumn("fall", F.max(change).over(within_minute) - change)
+        .groupBy("model_name", "minute", utc_date("ts").alias("trade_date"))
+        .agg(
+            F.sum(pnl).alias("pnl"),
+            F.max(change).alias("high"),
+            F.min(change).alias("low"),
+            F.max("fall").alias("fall"),
+            *totals,
+        )
+    )
+    earlier = Window.partitionBy("model_name").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        minutes.withColumn("opening", F.coalesce(F.sum(pnl).over(earlier), F.lit(0.0)))
+        .withColumn("peak", F.greatest(F.max(opening + F.col("high")).over(earlier), F.lit(0.0)))
+        .groupBy("trade_date", "model_name")
+        .agg(
+            *totals,
+            F.sum(pnl).alias("day_pnl"),
+            F.max_by(opening + pnl, "minute").alias("cumulative_pnl"),
+            F.max(F.greatest("fall", F.col("peak") - opening - F.col("low"))).alias("max_drawdown"),
+        )
+    )
