@@ -232,12 +232,26 @@ def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str], slices: Sl
         file_system.delete(path, True)
 
 
-def merge_pending_ticks(spark: SparkSession, table: str) -> None:
-    """Upsert what streams have added to the tick table's pending part, and empty that. Repeating it does no harm."""
-    if folders := list_paths(spark, f"{table}/_pending/hour-*"):
+def _pending_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders, one per run of a stream and hour, whose ticks have not been merged into the tick table yet."""
+    folders = list_paths(spark, f"{table}/_pending/*")
+    return [folder for folder in folders if not list_paths(spark, f"{folder}/_MERGED")]
+
+
+def merge_pending_ticks(spark: SparkSession, table: str, run_id: str) -> None:
+    """Upsert the tick table's pending part. Repeating that after a failure does no harm.
+
+    The folders of the run ``run_id`` are then removed. Those that an interrupted run left are marked as merged.
+    """
+    if folders := _pending_folders(spark, table):
         pending = spark.read.schema(NUMBERED_TICK).parquet(*folders)
         upsert_ticks(pending, table, LAST_ARRIVAL, fit_slices(pending))
-        spark.createDataFrame([], NUMBERED_TICK).limit(0).write.mode("overwrite").parquet(f"{table}/_pending")
+    for folder in folders:
+        file_system, marker = hadoop_path(spark, f"{folder}/_MERGED")
+        if marker.getParent().getName().startswith(run_id):
+            file_system.delete(marker.getParent(), True)
+        else:
+            file_system.createNewFile(marker)
 
 
 def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
@@ -246,7 +260,7 @@ def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
     Only the stored ticks within the pending ones' span of time take part in the contest.
     """
     stored = spark.read.schema(NUMBERED_TICK).parquet(table).drop("hour")
-    folders = list_paths(spark, f"{table}/_pending/hour-*")
+    folders = _pending_folders(spark, table)
     if not folders:
         return stored
     pending = spark.read.schema(NUMBERED_TICK).parquet(*folders).withColumn("day", utc_date("ts"))
