@@ -66,6 +66,14 @@ def test_rare_words_score_the_same_through_the_join_and_odd_rows_are_defined(spa
     assert (len(whole), max(row.n_words for row in whole)) == (docs.count(), 30_000)
 
 
+def test_recorded_prose_lies_between_repeated_words_and_keyword_lists(spark, data_root):
+    docs, text = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), F.col("text")
+    kind = F.when(text.contains(" | "), "list").when(text.rlike(r"( \S+)\1{9}"), "repeats").otherwise("prose")
+    scored = language_model.pseudo_likelihood_scores(spark, str(data_root / "sf0.01")).join(docs, "doc_id")
+    medians = dict(scored.groupBy(kind).agg(F.median("perplexity")).collect())
+    assert 2 * medians["repeats"] < medians["prose"] < medians["list"] / 2
+
+
 def test_the_recurrent_networks_gradients_match_its_loss():
     draw = np.random.default_rng(0)
     weights = [5.0 * each.astype(float) for each in extraction.initial_weights(draw)]

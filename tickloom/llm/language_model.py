@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.words import WHITE_SPACE, Words, mix, small_batches, split_words
+from tickloom.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, mix, small_batches, split_words
 from tickloom.sources.storage import prepare_checkpoint_dir
 
 # The positions that the network sees, relative to the hidden word.
@@ -54,6 +54,22 @@ class MaskedModel:
     class_counts: np.ndarray
 
 
+def _punctuated_words(texts: pa.Array) -> Words:
+    """Split at white space, but leave punctuation that stands alone with the word before it.
+
+    The bars and dashes of a list are easy to predict, and as words of their own they would make it look fluent.
+    """
+    loads, starts, lengths, offsets = split_words(texts, WHITE_SPACE)
+    is_mark = np.isin(np.arange(256), list(NON_ALPHANUMERIC))
+    ends, heads = starts + lengths, loads[starts].view(np.uint8)
+    marked = np.flatnonzero(is_mark[heads[::8]])
+    opens = np.ones(len(starts) + 1, bool)
+    opens[marked] = ~(is_mark[heads[8 * marked + 1]] & is_mark[loads[ends[marked] - 1].astype(np.uint8)])
+    opens[offsets] = True
+    edges = np.flatnonzero(opens)
+    return Words(loads, starts[edges[:-1]], ends[edges[1:] - 1] - starts[edges[:-1]], np.searchsorted(edges, offsets))
+
+
 def _word_keys(words: Words) -> np.ndarray:
     """A hash of each word, whose lowest bits are a hash of its last three bytes."""
     tail = np.minimum(words.lengths, 3)
@@ -128,7 +144,7 @@ def train_masked_model(
     words they saw. A word is common if it makes up more than one in ``max_common_words`` of the corpus, which bounds
     how many are collected and broadcast.
 
-    Words are separated by ASCII white space, with A-Z lower-cased. Null and blank texts add nothing, and repeated rows
+    Words keep their punctuation, and have A-Z lower-cased. Null and blank texts add nothing, and repeated rows
     count each time. An empty table gives an untrained model. Columns but ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
@@ -137,7 +153,7 @@ def train_masked_model(
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=1 << 24):
-            keys = [_word_keys(split_words(part["text"], WHITE_SPACE)) for part in small_batches([batch])]
+            keys = [_word_keys(_punctuated_words(part["text"])) for part in small_batches([batch])]
             yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["word", "count"])
 
     word_counts = (
@@ -165,7 +181,7 @@ def train_masked_model(
             lookup, weights = pd.Index(vocabulary.value), start.copy()
             mean, square, steps, seen = np.zeros_like(start), np.zeros_like(start), 0, 0
             for batch in small_batches(batches, limit=1 << 21):
-                words = split_words(batch["text"], WHITE_SPACE)
+                words = _punctuated_words(batch["text"])
                 keys = _word_keys(words)
                 symbols, places, classes = _symbols(words, keys, lookup.get_indexer(keys))
                 masked = random.permutation(np.flatnonzero(random.random(len(keys)) < mask_share))
@@ -200,9 +216,9 @@ def train_masked_model(
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Predict every word of every text from both sides, and sum the natural logarithms of the probabilities.
 
-    Returns ``doc_id``, ``n_words``, ``log_likelihood``, ``perplexity`` (per word; high for unusual text) and
-    ``context_gain``: how much the neighbours add to the log-likelihood that word frequencies alone would give.
-    A word that the model never saw counts as seen once.
+    Returns ``doc_id``, ``n_words``, ``log_likelihood``, ``perplexity`` (per word; high for unusual text and low for
+    repetitive text) and ``context_gain``: how much the neighbours add to the log-likelihood that word frequencies alone
+    would give. A word that the model never saw counts as seen once.
 
     A null or blank text has no words, a log-likelihood of 0 and a null perplexity. Rows with null or repeated ids are
     each scored. Other columns are ignored, and an empty table gives no rows.
@@ -214,7 +230,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, log_counts = pd.Index(common.value[0]), common.value[1]
         for batch in small_batches(batches):
-            words = split_words(batch["text"], WHITE_SPACE)
+            words = _punctuated_words(batch["text"])
             keys, owners = _word_keys(words), words.owners
             ranks = lookup.get_indexer(keys)
             symbols, places, classes = _symbols(words, keys, ranks)
