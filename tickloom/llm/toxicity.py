@@ -173,15 +173,15 @@ def score_toxicity(
     spark = docs.sparkSession
     prepare_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sample = (
+    known = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
         .join(docs, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
         .checkpoint()
     )
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    sample = known.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples).checkpoint()
     examples = docs.join(F.broadcast(sample), "doc_id")
     class_sizes = dict(examples.groupBy("toxic").count().collect())
     vocabulary = _telling_terms(examples, class_sizes.get(1, 0), class_sizes.get(0, 0), max_terms)
