@@ -7,11 +7,13 @@ Every stage takes null and empty texts, null and repeated ids, and empty tables.
 that they are given, whatever their names, and leave the rows that they have no reason to touch as they are.
 """
 
+import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.__main__ import SESSION_OPTIONS
 from tickloom.llm.credentials import redact_credentials
 from tickloom.llm.decontamination import find_benchmark_overlap
 from tickloom.llm.near_duplicates import group_near_duplicates
@@ -108,3 +110,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean the documents and pack them into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder, which gets one table per stage")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_OPTIONS).getOrCreate()
+    run(session, args.data_dir, args.output)

@@ -21,7 +21,8 @@ def base_spans(text: str) -> list[str]:
 
 
 def test_base_spans_equal_those_of_a_plain_scan(spark, data_root, tmp_path):
-    parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "abc", "AKIA", "Q" * 8, "0a" * 6, "😀", "\n\n", "user="]
+    parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "abc", "AKIA", "Q" * 8, "0a" * 6]
+    parts += ["😀", "\n\n", "user="]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(1500)]
     texts += [text for (text,) in recorded(data_root / "sf0.01", "documents", "text")]

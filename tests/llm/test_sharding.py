@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, recorded, write_documents
+from tickloom.llm.__main__ import main
 from tickloom.llm.sharding import assign_shards, document_shards, rebalance
 
 
@@ -65,3 +66,10 @@ def test_odd_records_and_none_at_all(spark, store):
     placed = assign_shards(records, store, 8).collect()
     assert Counter(row[:3] for row in placed) == Counter(row[:3] for row in rows)
     assert_gapless([(row.shard, row.position) for row in placed])
+
+
+def test_the_command_line_keeps_the_map_and_writes_the_result(spark, tmp_path, store):
+    places = ["--data-dir", write_documents(tmp_path, ["text"] * 30), "--output", f"{tmp_path}/result"]
+    main(["document_shards", *places, "--map-dir", store, "--shards", "3"])
+    assert Counter(row.shard for row in spark.read.parquet(f"{tmp_path}/result").collect()) == {0: 10, 1: 10, 2: 10}
+    assert spark.read.parquet(f"{store}/version=1").count() == 4096

@@ -1,6 +1,7 @@
 """Token ids for training: written to seekable compressed files, or packed into sequences of a fixed length.
 
 A column called ``ids`` is binary and holds little-endian unsigned 32-bit integers, as ``np.frombuffer`` reads them.
+No special token is added but the end id; one that a text spells out is encoded as the tokenizer's file says.
 """
 
 import os
@@ -236,10 +237,12 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return index.sortWithinPartitions("start").mapInArrow(read_partition, "doc_id long, start long, ids binary")
 
 
-def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, token_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, read them back, and list each one's position, length and checksum."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    folder = scratch_folder(spark, "tokens")
+    folder = token_dir or scratch_folder(spark, "tokens")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), folder, tokenizer_path, end_id=2)
     return read_token_files(spark, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
