@@ -217,8 +217,12 @@ def _neighbourhoods(sketches: DataFrame, halves: DataFrame, similarity: Similari
 
     def match(members: Sequence[bytes], probes: int) -> np.ndarray:
         rows = np.frombuffer(b"".join(members), np.uint8).reshape(-1, minhashes)
-        agreements = [(rows == probe).sum(axis=1, dtype=np.uint16) for probe in rows[:probes]]
-        return np.reshape(agreements, (probes, len(rows))) >= min_agreement
+        matches = np.zeros((probes, len(rows)), bool)
+        for probe, found in zip(rows, matches):
+            equal = rows == probe
+            close = np.flatnonzero(equal.sum(axis=1, dtype=np.uint16) >= min_agreement)
+            found[close] = equal[close].reshape(len(close), -1, similarity.half_keys).all(axis=1).sum(axis=1) >= 2
+        return matches
 
     # A table key is shared only if both its halves are, so the others need never be combined.
     leaders = halves.groupBy("half").agg(F.min(doc_id).alias("root"), F.max(doc_id).alias("last"))
@@ -237,15 +241,26 @@ def _neighbourhoods(sketches: DataFrame, halves: DataFrame, similarity: Similari
     roots = connected_components(followers)
 
     rooted = shared.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce(root, doc_id))
-    contested = rooted.groupBy("half").agg((F.min(root) != F.max(root)).alias("mixed")).where(F.col("mixed"))
-    own, later = F.col("halves"), F.col("place") + 2
+    contested = (
+        rooted.groupBy("half", "root")
+        .count()
+        .groupBy("half")
+        .agg((F.sum("count") - F.max("count")).alias("outsiders"))
+        .where(F.col("outsiders") > 0)
+    )
+
+    # A document travels under the rarer half of each table key, and the other half is compared in the tile. That is one
+    # row per half in place of one per table. Only a half with more than a block of outsiders is split by the other.
+    first, later = F.col("first"), F.slice("halves", F.col("place") + 2, F.size("halves"))
+    table_keys = F.transform(later, lambda second: F.xxhash64(first["half"], second["half"]))
+    is_rare = first["outsiders"] * _DOCUMENT_WEIGHT <= similarity.block_weight
     buckets = (
-        rooted.join(contested, "half", "left_semi")
+        rooted.join(contested, "half")
         .groupBy("doc_id", "root")
-        .agg(F.sort_array(F.collect_set("half")).alias("halves"))
-        .select("*", F.posexplode(own).alias("place", "first"))
-        .select("*", F.explode(F.slice(own, later, F.size(own))).alias("second"))
-        .select("doc_id", "root", F.xxhash64("first", "second").alias("group"), F.lit(_DOCUMENT_WEIGHT).alias("weight"))
+        .agg(F.sort_array(F.collect_set(F.struct("outsiders", "half"))).alias("halves"))
+        .select("*", F.posexplode(F.slice("halves", 1, F.size("halves") - 1)).alias("place", "first"))
+        .withColumn("group", F.explode(F.when(is_rare, F.array(first["half"])).otherwise(table_keys)))
+        .select("doc_id", "root", "group", F.lit(_DOCUMENT_WEIGHT).alias("weight"))
     )
     links = _link_tiles(_remaining_tiles(buckets, similarity.block_weight), contents, match)
     return connected_components(roots.unionByName(links))
