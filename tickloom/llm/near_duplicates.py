@@ -12,6 +12,9 @@ The job never lists the pairs of a bucket, because it needs only to know who is
 
 Steps 2 and 3 first connect most of a crowd in a pass of linear cost. All pairs that are then still unconnected are
 compared in tiles of bounded size, and a tile reports only enough links to connect what it found.
+
+Rows are often joined with an aggregate over their own key. That aggregate is stored first, because Spark splits the
+rows of a hot key between tasks only if both sides of a join come straight from a shuffle.
 """
 
 import math
@@ -134,7 +137,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if tangled.count() == 0:
             return links
-        above = links.groupBy("doc_id").agg(F.min(root)).toDF("root", "lowest")
+        links.groupBy("doc_id").agg(F.min(root)).toDF("root", "lowest").write.parquet(f"{folder}/above-{step}")
+        above = spark.read.schema("root long, lowest long").parquet(f"{folder}/above-{step}")
         links = links.join(above, "root", "left").select(doc_id, F.coalesce(lowest, root).alias("root"))
         links = links.join(links.groupBy("doc_id").agg(F.min(root).alias("lowest")), "doc_id").select(
             F.when(root == lowest, doc_id).otherwise(root).alias("doc_id"), lowest.alias("root")
@@ -159,6 +163,7 @@ def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
             F.ceil((F.sum(weight) - F.max(weight)) / block_weight).alias("other_blocks"),
         )
         .where(F.col("other_blocks") > 0)
+        .checkpoint()
     )
     in_crowd, crowd_blocks, other_blocks = F.col("root") == F.col("crowd"), F.col("crowd_blocks"), F.col("other_blocks")
     spread = F.xxhash64("doc_id")
@@ -226,7 +231,7 @@ def _neighbourhoods(sketches: DataFrame, halves: DataFrame, similarity: Similari
 
     # A table key is shared only if both its halves are, so the others need never be combined.
     leaders = halves.groupBy("half").agg(F.min(doc_id).alias("root"), F.max(doc_id).alias("last"))
-    shared = halves.join(leaders.where(root != F.col("last")).drop("last"), "half").checkpoint()
+    shared = halves.join(leaders.where(root != F.col("last")).drop("last").checkpoint(), "half").checkpoint()
 
     # Whoever is the first holder of two of a document's half keys shares a table with it.
     followers = (
@@ -247,6 +252,7 @@ def _neighbourhoods(sketches: DataFrame, halves: DataFrame, similarity: Similari
         .groupBy("half")
         .agg((F.sum("count") - F.max("count")).alias("outsiders"))
         .where(F.col("outsiders") > 0)
+        .checkpoint()
     )
 
     # A document travels under the rarer half of each table key, and the other half is compared in the tile. That is one
@@ -308,7 +314,7 @@ def _confirmed_links(docs: DataFrame, neighbourhoods: DataFrame, similarity: Sim
     )
     contents = sets.select("doc_id", "content")
     block_counts = sets.groupBy("group").agg(F.ceil(F.sum("weight") / similarity.block_weight).alias("blocks"))
-    members = sets.drop("content").join(block_counts, "group").checkpoint()
+    members = sets.drop("content").join(block_counts.checkpoint(), "group").checkpoint()
 
     # Most neighbourhoods are one block. In a larger one each member visits two, which ties the blocks together.
     visits = F.array_distinct(F.array(*(F.pmod(F.xxhash64(doc_id, F.lit(turn)), F.col("blocks")) for turn in (1, 2))))
@@ -344,7 +350,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     originals = linkable.groupBy("digest").agg(F.min(doc_id).alias("root"), F.count("*").alias("copies"))
     copies = (
         linkable.select("doc_id", "digest")
-        .join(originals.where(F.col("copies") > 1), "digest")
+        .join(originals.where(F.col("copies") > 1).checkpoint(), "digest")
         .where(doc_id != root)
         .checkpoint()
     )
