@@ -1,4 +1,4 @@
-"""How well logged scores and sent signals foretold what the stored prices then did."""
+"""How well logged scores and sent signals foretold the stored prices, and what trading on them would have earned."""
 
 from collections.abc import Sequence
 
