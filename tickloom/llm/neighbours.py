@@ -124,8 +124,9 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own id, ties go to the
     smaller id, and with fewer than ``k`` candidates all are returned. A group of queries and its data are solved in
-    tiles of about ``query_rows`` by ``data_rows``, so a crowded cell is shared by many tasks. What is collected and
-    broadcast is bounded by the square of ``pivots``. None of these three changes the result.
+    tiles of about ``query_rows`` by ``data_rows``, so a crowded cell is shared by many tasks. The pivots come from
+    a sample of 16 vectors each, and all that is collected or broadcast is bounded by their number. None of these three
+    parameters changes the result.
 
     Rows without an id or a vector, or with a null component, take no part. Of rows that share an id, the greatest
     vector counts. Short vectors are filled up with zeros. Scores beyond 64 bits are held at the limit. Other columns
