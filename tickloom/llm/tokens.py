@@ -7,6 +7,7 @@ No special token is added but the end id; one that a text spells out is encoded
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -28,7 +29,7 @@ from tickloom.sources.storage import hadoop_path, prepare_checkpoint_dir, scratc
 
 # Encoding
 
-_CACHED_WORDS = 1_000_000
+_CACHE_BYTES = 48 << 20
 
 # In UTF-8, every white-space character outside ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -60,6 +61,16 @@ def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(edges, offsets)
 
 
+def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+    """The ``ids`` of each of ``parts``, as the tokenizer gives them."""
+    texts, ids, ends = parts.to_numpy(zero_copy_only=False), array("I"), array("q", [0])
+    for first in range(0, len(texts), 128):
+        for encoding in tokenizer.encode_batch_fast(texts[first : first + 128].tolist(), add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            ends.append(4 * len(ids))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+
 def _encoder(
     spark: SparkSession, tokenizer: Tokenizer, end_id: int
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -72,35 +83,35 @@ def _encoder(
     tokenizer.no_padding()
     probed = tokenizer.encode_batch(_cut_at_words(pa.array([_PROBE]))[0].to_pylist(), add_special_tokens=False)
     by_word = [i for part in probed for i in part.ids] == tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    # A worker keeps a broadcast value between tasks, and with it what it has added to the dictionary.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    # A worker keeps a broadcast value between tasks, and with it what it has added to the list of known words.
+    shared = spark.sparkContext.broadcast((tokenizer, []))
+    cache_schema = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model, known = shared.value
         for batch in small_batches(batches, limit=1 << 21):
-            if len(known) > _CACHED_WORDS or not by_word:
-                known.clear()
             texts = batch["text"].fill_null("")
             parts, offsets = _cut_at_words(texts) if by_word else (texts, np.arange(len(texts) + 1))
-            coded = parts.dictionary_encode()
-            distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-            answers = list(map(known.get, distinct))
-            unknown = [place for place, answer in enumerate(answers) if answer is None]
-            for first in range(0, len(unknown), 512):
-                places = unknown[first : first + 512]
-                encodings = model.encode_batch_fast([distinct[p].decode() for p in places], add_special_tokens=False)
-                for place, encoding in zip(places, encodings):
-                    answers[place] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                    if len(distinct[place]) <= 40:
-                        known[distinct[place]] = answers[place]
-
-            data, part_ends = text_bytes(pa.array(answers, pa.large_binary()).take(coded.indices))
+            coded = parts.cast(pa.string()).dictionary_encode()
+            cache = pa.Table.from_batches(known, cache_schema)
+            matches = pc.index_in(cache["word"], coded.dictionary)
+            answered = matches.drop_null().to_numpy()
+            unknown = np.delete(np.arange(len(coded.dictionary)), answered)
+            new_words = coded.dictionary.take(unknown)
+            learned = pa.record_batch([new_words, _encode_each(model, new_words).cast(pa.binary())], cache_schema)
+            answers = pa.concat_arrays([*cache["ids"].filter(matches.is_valid()).chunks, learned["ids"]])
+            known.append(learned)
+            while sum(each.nbytes for each in known) > _CACHE_BYTES:
+                known.pop(0)
+
+            data, part_ends = text_bytes(answers.take(np.argsort(np.append(answered, unknown))).take(coded.indices))
             ends = part_ends[offsets] // 4
             ids = np.insert(data.view("<u4"), ends[1:], end_id)
             buffers = [None, pa.py_buffer(4 * (ends + np.arange(len(ends)))), pa.py_buffer(ids)]
             encoded = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoded})
+        pa.default_memory_pool().release_unused()
 
     return encode
 
@@ -227,8 +238,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
                 with file_system.open_input_file(f"{root}/{name}") as source:
                     contents = _read_ranges(source, name, width * rows["offset"].to_numpy(), width * sizes)
                     for first, last in pairwise([*output_starts, len(sizes)]):
-                        arrays = (np.frombuffer(next(contents), f"<u{width}") for _ in range(first, last))
-                        ids = pa.array([array.astype("<u4").tobytes() for array in arrays], pa.binary())
+                        narrow = (np.frombuffer(next(contents), f"<u{width}") for _ in range(first, last))
+                        ids = pa.array([each.astype("<u4").tobytes() for each in narrow], pa.binary())
                         yield rows[first:last].select(["doc_id", "start"]).append_column("ids", ids)
 
     index = spark.read.parquet(f"{folder}/index")
