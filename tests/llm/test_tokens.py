@@ -147,9 +147,9 @@ def test_odd_rows_are_packed_under_every_constraint(spark):
 
 
 def test_the_weights_decide_between_bins_that_fit():
-    lengths = np.array([70, 40, 40, 10])
-    assert best_fit(lengths, Capacity(100, weights=(1, 0, 0)))[0].tolist() == [0, 1, 1, 1]
-    assert best_fit(lengths, Capacity(100, weights=(0, 0, 1)))[0].tolist() == [0, 1, 1, 0]
+    lengths, start = [70, 40, 40, 10], [(0, 0), (1, 0), (1, 40)]
+    assert list(best_fit(lengths, Capacity(100, weights=(1, 0, 0)))) == [*start, (1, 80)]
+    assert list(best_fit(lengths, Capacity(100, weights=(0, 0, 1)))) == [*start, (0, 70)]
 
 
 def test_an_empty_table_gives_no_tokens(spark, store):

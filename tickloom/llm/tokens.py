@@ -10,7 +10,8 @@ import uuid
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tickloom.llm.words import small_batches, text_bytes
@@ -302,29 +302,28 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
     )
 
 
-def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset of each of ``lengths``, which descend.
+def best_fit(lengths: Iterable[int], capacity: Capacity) -> Iterator[tuple[int, int]]:
+    """The bin and the offset of each of ``lengths`` in turn. They should descend.
 
     A piece goes to the bin that has room in all three dimensions and is then left with the least weighted norm.
     """
     limits = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2], float)
     squared_weights = (np.array(capacity.weights) / limits) ** 2
-    needs = np.column_stack([lengths, np.ones(len(lengths)), lengths.astype(float) ** 2])
-    room = np.tile(limits, (len(lengths), 1))
-    tokens_left = np.full(len(lengths), capacity.tokens)
-    bins, offsets, opened = np.zeros_like(lengths), np.zeros_like(lengths), 0
-    for piece, (length, need) in enumerate(zip(lengths.tolist(), needs)):
-        long_enough = np.flatnonzero(tokens_left[:opened] >= length)
-        left = room.take(long_enough, axis=0) - need
-        fits = (left[:, 1] >= 0) & (left[:, 2] >= 0)
+    room, opened = np.zeros((3, 0)), 0
+    for length in lengths:
+        need = np.array([length, 1.0, length**2])
+        long_enough = np.flatnonzero(room[0, :opened] >= length)
+        left = room.take(long_enough, axis=1) - need[:, None]
+        fits = (left[1] >= 0) & (left[2] >= 0)
         if fits.any():
-            chosen = long_enough[np.where(fits, left**2 @ squared_weights, np.inf).argmin()]
+            chosen = int(long_enough[np.where(fits, squared_weights @ left**2, np.inf).argmin()])
         else:
+            if opened == room.shape[1]:
+                room = np.hstack([room, np.tile(limits[:, None], opened + 1)])
             chosen, opened = opened, opened + 1
-        bins[piece], offsets[piece] = chosen, capacity.tokens - tokens_left[chosen]
-        room[chosen] -= need
-        tokens_left[chosen] -= length
-    return bins, offsets
+        offset = capacity.tokens - int(room[0, chosen])
+        room[:, chosen] -= need
+        yield chosen, offset
 
 
 def pack_pieces(
@@ -337,24 +336,31 @@ def pack_pieces(
     estimate. The result does not depend on how the input is partitioned.
 
     ``doc_id``, ``piece`` and ``length`` are read; other columns travel along, and any named ``pool``, ``sequence_id``
-    or ``offset`` are dropped first. Equal lengths go in order of ``doc_id``, nulls last. Repeated rows are all packed.
+    or ``offset`` are dropped first. Equal lengths go in order of ``doc_id``, nulls first. Repeated rows are all packed.
     A piece that alone exceeds the capacity gets a sequence of its own. An empty table gives no rows.
     """
     pools = max(-(-n_documents // pool_pieces), 1)
-    pieces = pieces.drop("pool", "sequence_id", "offset")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending")])
-        bins, offsets = best_fit(pool["length"].fill_null(0).to_numpy().astype(np.int64), capacity)
-        sequence_ids = ((pool["piece"][0].as_py() or 0) << 42) + bins * pools + pool["pool"][0].as_py()
-        return pool.drop_columns("pool").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    # Each piece is placed as it comes, so only three numbers of it go to Python and no pool is held in memory.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        rows = (row for batch in batches for row in zip(*(column.fill_null(0).to_pylist() for column in batch)))
+        places = (
+            ((piece << 42) + number * pools + pool, offset)
+            for (piece, pool), members in groupby(rows, itemgetter(0, 1))
+            for number, offset in best_fit(map(itemgetter(2), members), capacity)
+        )
+        for some in batched(places, 1000):
+            yield pa.array(some, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
     # A document has one piece of each number, so grouping by it keeps pools bounded however long the documents are.
     return (
         pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "length"), F.lit(pools)))
-        .groupBy("piece", "pool")
-        .applyInArrow(pack_pool, schema)
+        .repartition("piece", "pool")
+        .sortWithinPartitions("piece", "pool", F.desc("length"), "doc_id")
+        .withColumn("pool", place.asNondeterministic()("piece", "pool", "length"))
+        .withColumns({"sequence_id": F.col("pool.sequence_id"), "offset": F.col("pool.offset")})
+        .drop("pool")
     )
 
 
