@@ -82,10 +82,14 @@ def test_groups_of_recorded_documents(spark, data_root):
     assert Counter(near_duplicates.near_duplicate_groups(spark, str(data_root / "sf0.001")).collect()) == expected
 
 
-def test_a_long_path_becomes_one_star(spark):
-    nodes = random.Random(0).sample(range(40), 40)
-    links = spark.createDataFrame([*zip(nodes, nodes[1:]), (50, 50), (61, 60), (60, 61)], "doc_id long, root long")
-    assert sorted(connected_components(links).collect()) == [*((node, 0) for node in range(1, 40)), (61, 60)]
+@pytest.mark.parametrize("task_links", [5, 1000])
+def test_a_long_path_becomes_one_star(spark, task_links):
+    nodes = random.Random(0).sample(range(60), 60)
+    pairs = sorted([*zip(nodes, nodes[1:]), (70, 70), (81, 80), (80, 81)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    roots = connected_components(session.createDataFrame(pairs, "doc_id long, root long"), task_links)
+    assert sorted(roots.collect()) == [*((node, 0) for node in range(1, 60)), (81, 80)]
 
 
 @settings(deadline=None, database=None)

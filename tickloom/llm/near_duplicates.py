@@ -20,7 +20,7 @@ rows of a hot key between tasks only if both sides of a join come straight from
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -116,18 +116,34 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, halves array<long>, sketch binary")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of a task, a bounded number at a time, by stars that connect the same documents."""
+    for some in batched(batches, 200):
+        nodes, ends = np.unique(np.hstack([np.array(batch.columns) for batch in some]), return_inverse=True)
+        parents = np.arange(len(nodes))
+        while (parents[ends[0]] != parents[ends[1]]).any():
+            np.minimum.at(parents, parents[ends].max(axis=0), parents[ends].min(axis=0))
+            while (parents[parents] != parents).any():
+                parents = parents[parents]
+        members = parents != np.arange(len(nodes))
+        yield pa.record_batch({"doc_id": nodes[members], "root": nodes[parents[members]]})
+
+
+def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     """From pairs ``doc_id`` and ``root``, the smallest id that each document can reach, as its ``root``.
 
-    Those smallest documents get no row themselves. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until the links form stars. Both are a partial aggregation and a join, so a hub is never gathered in one task.
+    Those smallest documents get no row themselves. Tasks contract about ``task_links`` links each, and then a
+    large-star and a small-star step (Kiveris et al., 2014) connect across tasks, until the links form stars. Both steps
+    are a partial aggregation and a join, so a hub is never gathered in one task.
     """
     spark, doc_id, root, lowest = links.sparkSession, F.col("doc_id"), F.col("root"), F.col("lowest")
     folder, step = scratch_folder(spark, "components"), 0
-    links = links.select(F.greatest(doc_id, root).alias("doc_id"), F.least(doc_id, root).alias("root"))
+    links = links.select(doc_id, root).checkpoint()
+    tasks = links.count() // task_links + 1
+    links = links.coalesce(tasks)
     while True:
         # Unlike a checkpoint, a table also resets Spark's size estimate, which every join in the loop would square.
-        links.where(doc_id != root).distinct().write.parquet(f"{folder}/{step}")
+        links.mapInArrow(_contract, "doc_id long, root long").write.parquet(f"{folder}/{step}")
         links = spark.read.schema("doc_id long, root long").parquet(f"{folder}/{step}")
         tangled = (
             links.select(F.posexplode(F.array(root, doc_id)).alias("is_member", "node"))
@@ -140,8 +156,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.groupBy("doc_id").agg(F.min(root)).toDF("root", "lowest").write.parquet(f"{folder}/above-{step}")
         above = spark.read.schema("root long, lowest long").parquet(f"{folder}/above-{step}")
         links = links.join(above, "root", "left").select(doc_id, F.coalesce(lowest, root).alias("root"))
-        links = links.join(links.groupBy("doc_id").agg(F.min(root).alias("lowest")), "doc_id").select(
-            F.when(root == lowest, doc_id).otherwise(root).alias("doc_id"), lowest.alias("root")
+        links = (
+            links.join(links.groupBy("doc_id").agg(F.min(root).alias("lowest")), "doc_id")
+            .select(F.when(root == lowest, doc_id).otherwise(root).alias("doc_id"), lowest.alias("root"))
+            .distinct()
         )
         step += 1
 
