@@ -22,6 +22,10 @@ from tickloom.llm.toxicity import score_toxicity
 from tickloom.operators.timelines import MAX_BROADCAST_ROWS
 from tickloom.sources.storage import scratch_folder
 
+# The operators work through texts a megabyte or two at a time. Spark's default batches, many times that size, would
+# only take up memory outside the heap, so the stages that use Python set this session option.
+_SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less the rows that ``rejected`` names by id and text hash, so that a clean row with the same id stays.
@@ -38,6 +42,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not, learning from those that ``labels`` covers."""
+    spark.conf.set(*_SMALL_ARROW_BATCHES)
     scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _without(docs, scores.where(F.col("score") >= 0.5))
 
@@ -47,6 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat both an id and a text, one stays. Rows without an id all stay.
     """
+    spark.conf.set(*_SMALL_ARROW_BATCHES)
     exceptions = (
         group_near_duplicates(docs)
         .where(F.col("doc_id").isNotNull())
@@ -73,6 +79,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten consecutive words of a benchmark item, or a shorter item whole."""
+    spark.conf.set(*_SMALL_ARROW_BATCHES)
     overlap = find_benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _without(docs, overlap.where(F.col("n_hit") > 0))
 
@@ -89,6 +96,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences of 2,048 tokens: one row per piece, with its ids and place."""
+    spark.conf.set(*_SMALL_ARROW_BATCHES)
     pieces = cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
     return pack_pieces(pieces, docs.count()).withColumn("ids_crc32", F.crc32("ids"))
 
