@@ -354,9 +354,11 @@ def pack_pieces(
             yield pa.array(some, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
     # A document has one piece of each number, so grouping by it keeps pools bounded however long the documents are.
+    # Pools are dealt to tasks in turn, because hashing so few keys would give some tasks several times their share.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "length"), F.lit(pools)))
-        .repartition("piece", "pool")
+        .repartitionById(tasks, (F.col("pool") + F.col("piece")).cast("int"))
         .sortWithinPartitions("piece", "pool", F.desc("length"), "doc_id")
         .withColumn("pool", place.asNondeterministic()("piece", "pool", "length"))
         .withColumns({"sequence_id": F.col("pool.sequence_id"), "offset": F.col("pool.offset")})
