@@ -56,7 +56,8 @@ def test_the_stored_trees_give_the_probabilities_of_sparks_own_model(spark, lear
     train, test = matrix.where(F.col("split") == "train"), matrix.where(F.col("split") == "test")
     assert_same_rows(held_out.select(*KEY, "label"), test.select(*KEY, "label"))
 
-    yardstick = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.05, weightCol="weight").fit(train)
+    boosting = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.05, minWeightFractionPerNode=0.05, weightCol="weight")
+    yardstick = boosting.fit(train)
     judged = yardstick.transform(test).select(*KEY, "label", vector_to_array("probability")[1].alias("prob_up"))
     assert_same_rows(held_out, judged)
     assert pairwise_auc(rows_of(held_out)) > 0.9
@@ -314,3 +315,12 @@ def test_walking_forward_through_the_recorded_history_foretells_labels(spark, da
     scored = training.walk_forward_retraining(spark, folder, settings=quick).dropna()
     (metrics,) = classifier_metrics(scored.join(labels.training_set_build(spark, folder), list(KEY)), []).collect()
     assert metrics.auc > 0.65
+
+
+def test_retrained_models_foretell_the_half_hour_after_their_training(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scored = training.retrained_symbol_signals(spark, folder, settings=Settings(trees=20))
+    labelled = scored.join(labels.training_set_build(spark, folder), list(KEY))
+    for kind in ("tree", "sequence"):
+        own = labelled.where(F.col(f"{kind}_source") == "own").select("label", F.col(f"{kind}_prob").alias("prob_up"))
+        assert pairwise_auc(rows_of(own.dropna())) > 0.65

@@ -80,14 +80,17 @@ def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> Data
         raise FloatingPointError("a feature's variance overflows")
     scaled = F.array(*((F.col("x")[scaler.feature_no] - scaler.mean) / scaler.scale for scaler in scalers))
     weight = F.when(F.col("label") == 1, (scope.train_rows - scope.train_up) / scope.train_up).otherwise(1.0)
+    # Without the checkpoint, each of the thousands of short tasks would be sent the plan that makes these rows.
+    matrix = rows.select("label", array_to_vector(scaled).alias("features"), weight.alias("weight")).checkpoint()
     model = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.tree_depth,
         stepSize=settings.learning_rate,
         maxBins=settings.tree_bins,
+        minWeightFractionPerNode=settings.min_leaf_share,
         weightCol="weight",
         seed=settings.seed,
-    ).fit(rows.select("label", array_to_vector(scaled).alias("features"), weight.alias("weight")))
+    ).fit(matrix)
     model.write().session(rows.sparkSession).save(folder)
 
     # Spark sends a value that equals the threshold below, and takes twice the sum of its trees as the log-odds. The

@@ -46,6 +46,9 @@ class Settings:
     # Trees split at the edges of so many bins. Spark measures those on a sample of tree_bins squared rows, and at least
     # 10,000. The choice of splits and the values of leaves come from all rows.
     tree_bins: int = 32
+    # The least share of the training weight in a leaf. Rows of the same minute have nearly the same label, so a small
+    # leaf would learn a stretch of time by its price level.
+    min_leaf_share: float = 0.05
     min_sequence_rows: int = 200
     sequence_steps: int = 60
 
