@@ -98,7 +98,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Encode the documents and pack them into sequences of 2,048 tokens: one row per piece, with its ids and place."""
     spark.conf.set(*_SMALL_ARROW_BATCHES)
     pieces = cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
-    return pack_pieces(pieces, docs.count()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces, docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

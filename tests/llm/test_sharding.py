@@ -51,6 +51,17 @@ def test_another_shard_takes_its_share_and_nothing_else_moves(spark, store):
         assign_shards(records, store, 4, virtual_slots=64)
 
 
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_a_key_with_a_third_of_the_rows_is_spread_and_others_keep_their_slots(spark, store, hot_id):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_id)
+    records = spark.range(6000).select(doc_id.alias("doc_id"), F.lit(10).alias("size"))
+    rows = assign_shards(records.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(4096))), store, 8).collect()
+    assert len(rows) == 6000
+    assert spread(rows) < 1.011
+    assert_gapless([(row.shard, row.position) for row in rows])
+    assert all(row.virtual_slot == row.home for row in rows if row.doc_id != hot_id)
+
+
 def test_fewer_shards_move_only_the_slots_that_lost_theirs():
     owners = [slot % 3 for slot in range(12)]
     edited = rebalance([1] * 12, owners, 2, 0.01)

@@ -87,6 +87,16 @@ def test_a_task_starts_another_file_when_one_is_full(spark, store):
     assert len(list(Path(store, "data").iterdir())) > 1
 
 
+def test_the_rows_of_a_hot_id_are_written_by_several_tasks(spark, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(doc_id, "one") for doc_id in range(1000)] + [(500, "one")] * 3000
+    write_token_files(documents(session, rows), store, path_of(WORDS), 2)
+    written = read_token_files(spark, store).orderBy("start").collect()
+    assert [row[:2] for row in written] == [(doc_id, 2 * place) for place, (doc_id, _) in enumerate(sorted(rows))]
+    assert max(Counter(row.file for row in spark.read.parquet(f"{store}/index").collect()).values()) < 1000
+
+
 def test_only_wanted_frames_are_read_and_each_is_checked(spark, store):
     rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(40)]
     write_token_files(documents(spark, rows), store, path_of(WORDS), 2, frame_tokens=1)
@@ -133,8 +143,9 @@ def test_recorded_documents_are_packed_whole_and_tightly(spark, data_root):
 def test_odd_rows_are_packed_under_every_constraint(spark):
     capacity = Capacity(tokens=64, documents=3, attention=0.4)
     texts = ODD_ROWS[:-1] + [(100 + n, prose(n, n % 12)) for n in range(200)]
-    pieces = cut_pieces(documents(spark, texts), path_of(BYTES), 0, 64).withColumn("offset", F.lit("clash"))
-    packed = pack_pieces(pieces, len(texts), capacity, pool_pieces=50).persist()
+    docs = documents(spark, texts)
+    pieces = cut_pieces(docs, path_of(BYTES), 0, 64).withColumn("offset", F.lit("clash"))
+    packed = pack_pieces(pieces, docs, capacity, pool_pieces=50).persist()
     sequences = assert_gapless(packed.collect(), 64)
     for members in sequences.values():
         assert len(members) <= 3
@@ -146,6 +157,16 @@ def test_odd_rows_are_packed_under_every_constraint(spark):
     assert all_ids == Counter(i for _, text in texts for i in [*encoded(BYTES, text), 0])
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_copies_of_a_row_are_spread_over_all_pools(spark, hot_id):
+    docs = documents(spark, [(100 + n, prose(n, n % 12)) for n in range(400)] + [(hot_id, "again")] * 400)
+    rows = pack_pieces(cut_pieces(docs, path_of(BYTES), 0, 64), docs, Capacity(tokens=64), pool_pieces=100).collect()
+    assert len(rows) == 800
+    assert_gapless(rows, 64)
+    copies_in_pools = Counter(row.sequence_id % 8 for row in rows if row.doc_id == hot_id)
+    assert max(copies_in_pools.values()) < 100
+
+
 def test_the_weights_decide_between_bins_that_fit():
     lengths, start = [70, 40, 40, 10], [(0, 0), (1, 0), (1, 40)]
     assert list(best_fit(lengths, Capacity(100, weights=(1, 0, 0)))) == [*start, (1, 80)]
@@ -153,6 +174,7 @@ def test_the_weights_decide_between_bins_that_fit():
 
 
 def test_an_empty_table_gives_no_tokens(spark, store):
-    write_token_files(documents(spark, []), store, path_of(WORDS), 2)
+    docs = documents(spark, [])
+    write_token_files(docs, store, path_of(WORDS), 2)
     assert read_token_files(spark, store).collect() == []
-    assert pack_pieces(cut_pieces(documents(spark, []), path_of(BYTES), 0), 0).collect() == []
+    assert pack_pieces(cut_pieces(docs, path_of(BYTES), 0), docs).collect() == []

@@ -10,11 +10,41 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.timelines import MAX_BROADCAST_ROWS
 from tickloom.sources.storage import list_paths, prepare_checkpoint_dir, scratch_folder
 
 _SLOT_MAP = "virtual_slot int, shard int, bytes long, rows long, first_position long"
 
 
+def salt_hot_keys(rows: DataFrame, key: str, salt: str, max_rows: int, counted: DataFrame | None = None) -> DataFrame:
+    """Set the column ``salt``: a number of its own for each row whose ``key`` has over ``max_rows`` rows, else null.
+
+    Null is a key like any other. Copies of a row hash alike, so only their place in the input can tell them apart.
+    If any are numbered, the table is checkpointed, so that a task that is run again sees the same numbers. ``counted``
+    may give the keys from a source that is cheaper to read than ``rows``.
+    """
+    prepare_checkpoint_dir(rows.sparkSession)
+    hot_keys = (
+        (rows if counted is None else counted)
+        .groupBy(F.xxhash64(key).alias(salt))
+        .count()
+        .where(F.col("count") > max_rows)
+        .select(salt)
+        .checkpoint()
+    )
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return rows.withColumn(salt, F.lit(None).cast("long"))
+    if n_hot <= MAX_BROADCAST_ROWS:
+        hot_keys = F.broadcast(hot_keys)
+    return (
+        rows.drop(salt)
+        .join(hot_keys, F.xxhash64(key) == F.col(salt), "left")
+        .withColumn(salt, F.when(F.col(salt).isNotNull(), F.monotonically_increasing_id()))
+        .checkpoint()
+    )
+
+
 def rebalance(sizes: list[int], owners: list[int | None], shards: int, tolerance: float) -> list[int]:
     """Edit ``owners``, the shard of each slot or None, moving few slots until the shards' bytes are nearly equal.
 
@@ -59,6 +89,7 @@ def assign_shards(
     size: str = "size",
     virtual_slots: int = 4096,
     tolerance: float = 0.01,
+    max_key_rows: int = 16,
 ) -> DataFrame:
     """Add ``virtual_slot``, ``shard``, ``position`` (gapless from 0 in each shard) and ``map_version`` to ``records``.
 
@@ -67,18 +98,19 @@ def assign_shards(
     ``virtual_slots`` once, some hundred times the greatest number of shards expected; it bounds all that is collected
     and broadcast. Write the shards with ``result.write.partitionBy("shard")``.
 
-    Rows with equal keys, null included, share a slot and get consecutive positions, the smaller first. A null size
-    counts as 0. Other columns travel along, except those named like the new ones, which are replaced. An empty table
-    gives no rows, and a map with evenly spread slots.
+    Up to ``max_key_rows`` rows with equal keys, null included, share a slot and get consecutive positions, the smaller
+    first. The rows of a key that has more are spread over all slots, since no map could balance them in one. A null
+    size counts as 0. Other columns travel along, except those named like the new ones, which are replaced. An empty
+    table gives no rows, and a map with evenly spread slots.
     """
     if not 0 < shards <= virtual_slots:
         raise ValueError("shards must be at least 1 and at most virtual_slots")
     spark = records.sparkSession
     prepare_checkpoint_dir(spark)
-    slotted = (
-        records.drop("shard", "position", "map_version")
-        .withColumn("virtual_slot", F.pmod(F.xxhash64(key), F.lit(virtual_slots)).cast("int"))
-        .checkpoint()
+    records = records.drop("virtual_slot", "shard", "position", "map_version").checkpoint()
+    # A null salt leaves the hash of the key as it is.
+    slotted = salt_hot_keys(records, key, "virtual_slot", max_key_rows).withColumn(
+        "virtual_slot", F.pmod(F.xxhash64(key, "virtual_slot"), F.lit(virtual_slots)).cast("int")
     )
     sizes, counts = [0] * virtual_slots, [0] * virtual_slots
     for slot, total, count in slotted.groupBy("virtual_slot").agg(F.sum(size), F.count("*")).collect():

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickloom.llm.sharding import salt_hot_keys
 from tickloom.llm.words import small_batches, text_bytes
 from tickloom.sources.storage import hadoop_path, prepare_checkpoint_dir, scratch_folder
 
@@ -123,6 +124,9 @@ def _encoder(
 _SEEK_TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1
 _FOOTER, _HAS_CHECKSUMS = "<IBI", 0x80
 
+# An id with more rows than this is shared between tasks.
+MAX_ROWS_PER_ID = 1000
+
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """The full address of ``folder``, as Arrow's file systems spell it."""
@@ -144,7 +148,8 @@ def write_token_files(
     of task attempts that succeeded, so a lost executor cannot damage the output.
 
     A null text is empty and gives the end id alone. Null ids come first. Repeated rows are all written, equal ids in
-    order of their text. An empty table gives an empty index. Other columns are ignored.
+    order of their text, or in the order of the input if there are more than ``MAX_ROWS_PER_ID``. An empty table gives
+    an empty index. Other columns are ignored.
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_path)
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
@@ -178,10 +183,11 @@ def write_token_files(
                 yield from write_file(sink, name, chain([opening], encoded))
 
     prepare_checkpoint_dir(spark)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     written = (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        salt_hot_keys(docs, "doc_id", "copy", MAX_ROWS_PER_ID)
+        .repartitionByRange("doc_id", "copy")
+        .sortWithinPartitions("doc_id", "copy", "text")
         .mapInArrow(write_partition, "doc_id long, file string, offset long, n_tokens long")
         .checkpoint()
     )
@@ -327,19 +333,21 @@ def best_fit(lengths: Iterable[int], capacity: Capacity) -> Iterator[tuple[int,
 
 
 def pack_pieces(
-    pieces: DataFrame, n_documents: int, capacity: Capacity = Capacity(), pool_pieces: int = 8192
+    pieces: DataFrame, docs: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = 8192
 ) -> DataFrame:
     """Pack the rows of ``cut_pieces`` into few sequences by vector best-fit, adding ``sequence_id`` and ``offset``.
 
     Pieces are dealt by a hash into pools of about ``pool_pieces``, and each pool is packed on its own, longest piece
-    first. That costs about one part-filled sequence per pool. ``n_documents`` sets the number of pools and may be an
-    estimate. The result does not depend on how the input is partitioned.
+    first. That costs about one part-filled sequence per pool. ``docs`` is the table that the pieces were cut from. Only
+    its ids are read: their number sets that of the pools, and the rows of an id that would fill an eighth of a pool are
+    spread over all. Without such an id, the result does not depend on how the input is partitioned.
 
     ``doc_id``, ``piece`` and ``length`` are read; other columns travel along, and any named ``pool``, ``sequence_id``
     or ``offset`` are dropped first. Equal lengths go in order of ``doc_id``, nulls first. Repeated rows are all packed.
     A piece that alone exceeds the capacity gets a sequence of its own. An empty table gives no rows.
     """
-    pools = max(-(-n_documents // pool_pieces), 1)
+    doc_ids = docs.select(F.col("doc_id").cast("long"))
+    pools = max(-(-doc_ids.count() // pool_pieces), 1)
 
     # Each piece is placed as it comes, so only three numbers of it go to Python and no pool is held in memory.
     @F.arrow_udf("sequence_id long, offset long")
@@ -357,7 +365,8 @@ def pack_pieces(
     # Pools are dealt to tasks in turn, because hashing so few keys would give some tasks several times their share.
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "length"), F.lit(pools)))
+        salt_hot_keys(pieces, "doc_id", "pool", max(pool_pieces // 8, 1), counted=doc_ids)
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "length", "pool"), F.lit(pools)))
         .repartitionById(tasks, (F.col("pool") + F.col("piece")).cast("int"))
         .sortWithinPartitions("piece", "pool", F.desc("length"), "doc_id")
         .withColumn("pool", place.asNondeterministic()("piece", "pool", "length"))
@@ -386,4 +395,4 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = cut_pieces(docs, tokenizer_path, end_id=0).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, docs.count())
+    return pack_pieces(pieces, docs)
