@@ -60,3 +60,21 @@ def test_redaction_changes_nothing_but_the_spans(spark):
     expected = [(doc_id, {leaky: safe, ACCESS_ID: "#"}.get(text, text)) for doc_id, text in rows]
     redacted = redact_credentials(documents(spark, rows), "#")
     assert Counter(redacted.collect()) == Counter(documents(spark, expected).collect())
+
+
+def test_redaction_of_long_texts_equals_cutting_out_each_span(spark):
+    parts = [f" {ACCESS_ID} ", f"token={'0a' * 12}", "0a" * 12, "user=ann pin=1 ", "😀" * 40, "\r\n\n", "-" * 300]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300)]
+    texts += [f"{'é' * (256 - n)}{ACCESS_ID}" for n in (0, 1, 19, 20, 21)] + [f"😀 {ACCESS_ID} " * 50_000]
+    docs = documents(spark, list(enumerate(texts)))
+
+    expected = []
+    for text, found in zip(texts, sorted(find_credentials(docs).collect()), strict=True):
+        kept, covered = [], 0
+        for span in found.spans:
+            if span.start >= covered:
+                kept.append(text[covered : span.start])
+            covered = max(covered, span.end)
+        expected.append("#".join([*kept, text[covered:]]))
+    assert [row.text for row in sorted(redact_credentials(docs, "#").collect())] == expected

@@ -54,6 +54,9 @@ MIN_VALUE_LENGTH = 6
 # A scope ends at an empty line, and before a line such as "[production]".
 _SCOPE_BREAK = r"\n[ \t\r]*(?:\n|(?=\[[\w .-]{1,80}\][ \t\r]*\n))"
 
+# A text that is redacted is first cut into chunks of this many code points.
+_CHUNK = 256
+
 
 def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Give every row of ``docs`` its ``doc_id``, ``text_hash`` (the ``xxhash64`` of its text) and ``spans``.
@@ -140,30 +143,39 @@ def redact_credentials(docs: DataFrame, marker: str = "[REDACTED]", reach: int =
 
     All rows and all other columns stay as they are, whatever their names, and a null text stays null.
     """
+    start, covered = F.col("start"), F.col("covered")
+    earlier = Window.partitionBy("doc_id", "text_hash").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    gap_before = F.when(start >= covered, F.struct(covered.alias("start"), start.alias("end")))
     findings = (
-        find_credentials(docs, reach).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]).checkpoint()
+        find_credentials(docs, reach)
+        .select("doc_id", "text_hash", F.inline("spans"))
+        .select("doc_id", "text_hash", start.cast("int"), F.col("end").cast("int"))
+        .distinct()
+        .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_list(gap_before)).alias("gaps"), F.max("end").alias("covered"))
+        .checkpoint()
     )
-    if (findings.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+    if (findings.agg(F.sum(F.size("gaps"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         findings = F.broadcast(findings)
-    text = F.col("docs.text").cast("string")
-
-    def skip_span(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], between, F.lit(marker)))
-        return F.struct(longer.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    redacted = F.aggregate(
-        "findings.spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
-        skip_span,
-        lambda done: F.concat(done["text"], F.substr(text, (done["end"] + 1).cast("int"))),
-    )
-    same_id = F.col("docs.doc_id").eqNullSafe(F.col("findings.doc_id"))
-    new_text = F.coalesce(redacted, text).alias("text")
+
+    # Spark finds a position by walking the string from its start. So the text between two spans is taken from the few
+    # chunks that hold it, and a long text with many spans costs time in proportion to its length.
+    def text_in(gap: Column) -> Column:
+        numbers = F.sequence((gap["start"] / _CHUNK).cast("int"), (gap["end"] / _CHUNK).cast("int"))
+        around = F.array_join(F.transform(numbers, lambda number: F.get("chunks", number)), "")
+        return F.substring(around, gap["start"] % _CHUNK + 1, gap["end"] - gap["start"])
+
+    text, same_id = F.col("docs.text").cast("string"), F.col("docs.doc_id").eqNullSafe(F.col("findings.doc_id"))
+    chunks = F.when(F.col("findings.gaps").isNotNull(), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0))
+    last_gap = F.struct(F.col("findings.covered").alias("start"), (F.size("chunks") * _CHUNK).alias("end"))
+    redacted = F.array_join(F.transform(F.array_append("gaps", last_gap), text_in), marker)
     return (
         docs.alias("docs")
         .join(findings.alias("findings"), same_id & (F.xxhash64(text) == F.col("findings.text_hash")), "left")
-        .select(*(new_text if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns))
+        .select(F.struct("docs.*").alias("row"), "findings.gaps", "findings.covered", chunks.alias("chunks"))
+        .select(F.col("row").withField("text", F.coalesce(redacted, F.col("row.text").cast("string"))).alias("row"))
+        .select("row.*")
     )
 
 
