@@ -1,8 +1,8 @@
 """Windows over time that stay parallel when one instrument or underlying holds a third of the rows.
 
-A plain window gives all rows of a key to one task. The operators here cut time into slices, reduce each slice to a
-summary, and run the window over the few summaries to tell every slice what came before it. Slicing changes how long
-a job takes, never what it returns.
+A plain window gives all rows of a key to one task. The operators here cut the time of a busy key into slices and pack
+those into segments of bounded size. Each segment is reduced to a summary, and a window over the few summaries tells it
+what came before. Slicing changes how long a job takes, never what it returns.
 """
 
 from dataclasses import dataclass
@@ -88,13 +88,13 @@ def fit_slices(*tables: DataFrame, time: Column | str = "ts", row_count: int | N
 
 
 def with_segments(
-    rows: DataFrame, keys: list[str], lookback: int, slices: Slices, counted: DataFrame | None = None
+    rows: DataFrame, keys: list[str], lookback: int, slices: Slices, counted: DataFrame | None = None, time: str = "ts"
 ) -> DataFrame:
-    """Cut each key's timeline into segments in which every row finds the ``lookback`` rows before it by ``ts``.
+    """Cut each key's timeline into segments in which every row finds the ``lookback`` rows before it by ``time``.
 
     Adds ``segment`` and ``borrowed``. Partition windows by the keys and the segment, then drop the borrowed rows:
     they are copies from before the segment's start. Slices are packed into segments by their running row count, so
-    gaps in time do not matter, and a key with few rows stays in one piece and borrows nothing.
+    gaps in time do not matter. A key that fits one segment is not sliced at all. Null is a key like any other.
 
     ``counted`` may give the keys and times of the same rows from a source that is cheap to read. Without it the rows
     are checkpointed, so that they are computed once; pass only the columns that are needed.
@@ -102,20 +102,26 @@ def with_segments(
     if slices.width is None:
         return rows.withColumns({"segment": F.lit(0), "borrowed": F.lit(False)})
 
-    time_slice = F.floor(F.unix_micros("ts") / slices.width)
+    places = {"timeline": F.struct(*keys), "slice": F.floor(F.unix_micros(time) / slices.width)}
     length = max(slices.segment_rows, lookback)
     end = F.col("end")
     prepare_checkpoint_dir(rows.sparkSession)
     if counted is None:
         rows = counted = rows.checkpoint()
+    placed = counted.withColumns(places)
+    busy = placed.groupBy("timeline").count().where(F.col("count") > length).select("timeline").checkpoint()
+    n_busy = busy.count()
+    if n_busy == 0:
+        return rows.withColumns({"segment": F.lit(0).cast("long"), "borrowed": F.lit(False)})
+
     routes = (
-        counted.groupBy(*keys, time_slice.alias("slice"))
+        placed.join(F.broadcast(busy) if n_busy <= MAX_BROADCAST_ROWS else busy, "timeline", "left_semi")
+        .groupBy(*places)
         .count()
-        .withColumn("end", F.sum("count").over(Window.partitionBy(keys).orderBy("slice")))
+        .withColumn("end", F.sum("count").over(Window.partitionBy("timeline").orderBy("slice")))
         .where(end + lookback >= length)
         .select(
-            *keys,
-            "slice",
+            *places,
             F.floor((end - F.col("count")) / length).alias("home"),
             F.sequence(F.floor(end / length), F.floor((end + lookback) / length)).alias("borrowers"),
         )
@@ -126,8 +132,8 @@ def with_segments(
 
     home = F.coalesce("home", F.lit(0))
     return (
-        rows.withColumn("slice", time_slice)
-        .join(routes, [*keys, "slice"], "left")
+        rows.withColumns(places)
+        .join(routes, list(places), "left")
         .withColumn("segment", F.explode(F.coalesce(F.array_union(F.array(home), "borrowers"), F.array(home))))
         .select(*rows.columns, "segment", (F.col("segment") != home).alias("borrowed"))
     )
@@ -146,17 +152,17 @@ def with_running_max(
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among each row and all earlier rows of its key.
 
-    ``order`` starts with a timestamp that is never null. Every slice is opened by one extra row without that
-    timestamp, which sorts first and carries the maximum of the slices before.
+    ``order`` starts with a timestamp that is never null. Every later segment of a busy key is opened by one extra row
+    without that timestamp, which sorts first and carries the maximum of the segments before.
     """
     time, groups = order[0], list(keys)
     valued = rows.withColumn(name, value)
     if slices.width is not None:
-        groups.append("slice")
-        valued = valued.withColumn("slice", F.floor(F.unix_micros(time) / slices.width))
-        earlier_slices = Window.partitionBy(keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        groups.append("segment")
+        valued = with_segments(valued, keys, 0, slices, time=time).where(~F.col("borrowed")).drop("borrowed")
+        earlier = Window.partitionBy(keys).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
         maxima = valued.groupBy(groups).agg(F.max(name).alias(name))
-        openings = maxima.withColumn(name, F.max(name).over(earlier_slices))
+        openings = maxima.withColumn(name, F.max(name).over(earlier)).where(F.col(name).isNotNull())
         valued = valued.unionByName(openings, allowMissingColumns=True)
 
     so_far = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -164,7 +170,7 @@ def with_running_max(
         valued.repartition(slices.tasks, *groups)
         .withColumn(name, F.max(name).over(so_far))
         .where(F.col(time).isNotNull())
-        .drop("slice")
+        .drop("segment")
     )
 
 

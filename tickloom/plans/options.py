@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import utc_date
-from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments
+from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments, with_segments
 from tickloom.schemas import CALL, EVENT_TIMES, FEED_TICK, INDEX, INSTRUMENT_DUMP, PUT
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.instruments import live_options, nearest_rung, strike_ladders, with_listing
@@ -61,14 +61,17 @@ def market_marks(ticks: DataFrame, *per: Column) -> DataFrame:
     )
 
 
-def with_market_state(ticks: DataFrame, slices: Slices) -> DataFrame:
+def with_market_state(ticks: DataFrame, slices: Slices, counted: DataFrame | None = None) -> DataFrame:
     """Add the state of each listed tick's underlying as of that tick, in order of ``ts``, then ``tick_id``.
 
     ``spot``, ``spot_ts`` and ``spot_tick_id`` describe the latest index tick. ``put_oi`` and ``call_oi`` sum the latest
     open interest of every option, kept as a running sum of the options' changes; ``pcr_oi`` is their ratio.
+
+    A busy underlying is cut by ``with_segments``, so a large table is checkpointed unless ``counted`` is given.
     """
     kind, named, is_tick = F.col("instrument_type"), F.col("name").isNotNull(), F.col("ts").isNotNull()
-    rows = ticks.withColumns(
+    segmented = with_segments(ticks, ["name"], 0, slices, counted).where(~F.col("borrowed"))
+    rows = segmented.withColumns(
         {
             "reported_oi": F.when(named & kind.isin(CALL, PUT) & (F.col("oi") != 0), F.col("oi")),
             "index_tick": F.when(named & (kind == INDEX), F.struct("ts", "tick_id", "last_price")),
@@ -78,8 +81,7 @@ def with_market_state(ticks: DataFrame, slices: Slices) -> DataFrame:
     )
     groups = ["name"]
     if slices.width is not None:
-        groups.append("slice")
-        rows = rows.withColumn("slice", F.floor(F.unix_micros("ts") / slices.width))
+        groups.append("segment")
         rows = rows.unionByName(_opening_rows(rows), allowMissingColumns=True)
 
     of_symbol = Window.partitionBy(*SYMBOL_KEY, *groups[1:]).orderBy("ts", "tick_id")
@@ -111,26 +113,26 @@ def with_market_state(ticks: DataFrame, slices: Slices) -> DataFrame:
 
 
 def _opening_rows(rows: DataFrame) -> DataFrame:
-    """Rows without a ``ts`` that sort first in each time slice, and give it the state that earlier slices left.
+    """Rows without a ``ts`` that sort first in each segment, and give it the state that earlier segments left.
 
-    There are few underlyings, so their timelines must be cut up. Each slice gets one row with the sums and the spot,
+    There are few underlyings, so their timelines must be cut up. Each segment gets one row with the sums and the spot,
     and one for each option that reports in it, with the open interest to which its first change refers.
     """
     closing_oi = F.max_by("reported_oi", F.when(F.col("reported_oi").isNotNull(), F.struct("ts", "tick_id")))
-    past_of_symbol = Window.partitionBy(SYMBOL_KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    past_of_symbol = Window.partitionBy(SYMBOL_KEY).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     prepare_checkpoint_dir(rows.sparkSession)
     symbols = (
         rows.where(F.col("name").isNotNull())
-        .groupBy(*SYMBOL_KEY, "slice")
+        .groupBy(*SYMBOL_KEY, "segment")
         .agg(closing_oi.alias("closing_oi"), F.max("index_tick").alias("index_tick"))
         .withColumn("reported_oi", F.last("closing_oi", ignorenulls=True).over(past_of_symbol))
         .checkpoint()
     )
 
     kind, change = F.col("instrument_type"), F.col("closing_oi") - F.coalesce("reported_oi", F.lit(0))
-    past_of_underlying = Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    past_of_underlying = Window.partitionBy("name").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     underlyings = (
-        symbols.groupBy("name", "slice")
+        symbols.groupBy("name", "segment")
         .agg(
             F.max("index_tick").alias("index_tick"),
             F.sum(F.when(kind == PUT, change)).alias("put_change"),
@@ -138,13 +140,13 @@ def _opening_rows(rows: DataFrame) -> DataFrame:
         )
         .select(
             "name",
-            "slice",
+            "segment",
             F.max("index_tick").over(past_of_underlying).alias("index_tick"),
             F.sum("put_change").over(past_of_underlying).alias("opening_put_oi"),
             F.sum("call_change").over(past_of_underlying).alias("opening_call_oi"),
         )
     )
-    options = symbols.dropna(subset=["closing_oi", "reported_oi"]).select(*SYMBOL_KEY, "slice", "reported_oi")
+    options = symbols.dropna(subset=["closing_oi", "reported_oi"]).select(*SYMBOL_KEY, "segment", "reported_oi")
     return underlyings.unionByName(options, allowMissingColumns=True)
 
 
@@ -169,9 +171,12 @@ def with_moneyness(ticks: DataFrame) -> DataFrame:
 def option_ticks(feed: DataFrame, dump: DataFrame) -> DataFrame:
     """The settled ticks of calls and puts, each with its listing, the spot at its time, and its moneyness."""
     slices = fit_slices(feed, time=F.coalesce(*EVENT_TIMES))
-    ticks = with_listing(settled_ticks(feed), dump, slices, counted=feed)
-    ticks = with_market_state(ticks.where(F.col("instrument_type").isin(CALL, PUT, INDEX)), slices)
-    return with_moneyness(ticks.where(F.col("instrument_type") != INDEX))
+    ticks = (
+        with_listing(settled_ticks(feed), dump, slices, counted=feed)
+        .where(F.col("instrument_type").isin(CALL, PUT, INDEX))
+        .select(*SYMBOL_KEY, "instrument_token", "ts", "tick_id", "last_price", "oi", "strike", "expiry")
+    )
+    return with_moneyness(with_market_state(ticks, slices).where(F.col("instrument_type") != INDEX))
 
 
 def with_implied_volatility(ticks: DataFrame, settings: Settings) -> DataFrame:
@@ -256,8 +261,11 @@ def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
     dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
     slices = fit_slices(feed, time=F.coalesce(*EVENT_TIMES))
-    ticks = with_listing(settled_ticks(feed), dump, slices, counted=feed).where(F.col("name").isNotNull())
-
+    ticks = (
+        with_listing(settled_ticks(feed), dump, slices, counted=feed)
+        .where(F.col("name").isNotNull())
+        .select(*SYMBOL_KEY, "instrument_token", "ts", "tick_id", "last_price", "oi")
+    )
     return with_market_state(ticks, slices).select("instrument_token", "ts", "name", "put_oi", "call_oi", "pcr_oi")
 
 

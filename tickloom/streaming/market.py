@@ -192,7 +192,7 @@ def put_call_ratio_stream(
         ticks = listed.persist().unionByName(marks, allowMissingColumns=True)
 
         (
-            with_market_state(ticks, arrivals.slices)
+            with_market_state(ticks, arrivals.slices, counted=ticks)
             .where(F.col("received_at").isNotNull())
             .select("tick_id", "received_at", "name", "put_oi", "call_oi", "pcr_oi")
             .withColumns({"day": utc_date("received_at"), "batch_id": F.lit(batch_id)})
@@ -247,7 +247,7 @@ def spot_asof_stream(
         ticks = listed.persist().unionByName(spots, allowMissingColumns=True)
 
         (
-            with_market_state(ticks, arrivals.slices)
+            with_market_state(ticks, arrivals.slices, counted=ticks)
             .where(F.col("instrument_type").isin(CALL, PUT))
             .select("tick_id", "received_at", "instrument_token", "name", "strike", "spot", "spot_tick_id")
             .withColumns({"day": utc_date("received_at"), "batch_id": F.lit(batch_id)})
