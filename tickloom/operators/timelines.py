@@ -87,6 +87,25 @@ def fit_slices(*tables: DataFrame, time: Column | str = "ts", row_count: int | N
     return Slices(width, segment_rows, tasks)
 
 
+def busy_timelines(rows: DataFrame, keys: list[str], max_rows: int) -> DataFrame | None:
+    """The keys that have over ``max_rows`` rows, ready to be joined, or None if there are none.
+
+    They come as a struct, ``timeline``, in which nulls compare equal. They are counted, and broadcast if they are few.
+    """
+    prepare_checkpoint_dir(rows.sparkSession)
+    busy = (
+        rows.groupBy(keys)
+        .count()
+        .where(F.col("count") > max_rows)
+        .select(F.struct(*keys).alias("timeline"))
+        .checkpoint()
+    )
+    n_busy = busy.count()
+    if n_busy == 0:
+        return None
+    return F.broadcast(busy) if n_busy <= MAX_BROADCAST_ROWS else busy
+
+
 def with_segments(
     rows: DataFrame, keys: list[str], lookback: int, slices: Slices, counted: DataFrame | None = None, time: str = "ts"
 ) -> DataFrame:
@@ -108,14 +127,13 @@ def with_segments(
     prepare_checkpoint_dir(rows.sparkSession)
     if counted is None:
         rows = counted = rows.checkpoint()
-    placed = counted.withColumns(places)
-    busy = placed.groupBy("timeline").count().where(F.col("count") > length).select("timeline").checkpoint()
-    n_busy = busy.count()
-    if n_busy == 0:
+    busy = busy_timelines(counted, keys, length)
+    if busy is None:
         return rows.withColumns({"segment": F.lit(0).cast("long"), "borrowed": F.lit(False)})
 
     routes = (
-        placed.join(F.broadcast(busy) if n_busy <= MAX_BROADCAST_ROWS else busy, "timeline", "left_semi")
+        counted.withColumns(places)
+        .join(busy, "timeline", "left_semi")
         .groupBy(*places)
         .count()
         .withColumn("end", F.sum("count").over(Window.partitionBy("timeline").orderBy("slice")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import SECOND, all_features_finite, feature_vector, require_features, utc_date
-from tickloom.operators.timelines import Slices, fit_slices, overlapping_segments, with_time_split
+from tickloom.operators.timelines import Slices, busy_timelines, fit_slices, overlapping_segments, with_time_split
 from tickloom.schemas import FEATURE_KEY, FEATURES, TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.storage import prepare_checkpoint_dir, replacing_days, scratch_folder
@@ -43,20 +43,27 @@ def with_future_tick(
         F.col("last_price").alias("future_price"),
     )
     both, groups = asks.unionByName(offers, allowMissingColumns=True), [key]
-    if slices.width is not None:
-        # A tick answers rows of only a few slices before its own. Repeating each slice's first tick in those makes the
-        # slices independent of each other.
+    busy = None if slices.width is None else busy_timelines(both, [key], slices.segment_rows)
+    if busy is not None:
+        # Only busy keys are sliced. A tick answers rows of only a few slices before its own. Repeating each slice's
+        # first tick in those makes the slices independent of each other.
         groups.append("slice")
+        is_busy = F.struct(key) == F.col("timeline")
         own_slice, reach = F.floor(F.col("due") / slices.width), F.floor((F.col("due") - slack) / slices.width)
         repeated = (
-            offers.withColumn("slice", own_slice)
+            offers.join(busy, is_busy, "left_semi")
+            .withColumn("slice", own_slice)
             .where(reach < F.col("slice"))
             .withColumn("place", F.row_number().over(Window.partitionBy(groups).orderBy("due", "offered_by")))
             .where(F.col("place") == 1)
             .withColumn("reach", F.greatest(reach, F.lag("slice").over(Window.partitionBy(key).orderBy("slice"))))
             .select(*offers.columns, F.explode(F.sequence("reach", F.col("slice") - 1)).alias("slice"))
         )
-        both = both.withColumn("slice", own_slice).unionByName(repeated, allowMissingColumns=True)
+        both = (
+            both.join(busy, is_busy, "left")
+            .select(*both.columns, F.when(is_busy, own_slice).alias("slice"))
+            .unionByName(repeated, allowMissingColumns=True)
+        )
 
     latest_first = Window.partitionBy(groups).orderBy(F.desc("due"), F.desc_nulls_last("offered_by"))
     from_then_on = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
