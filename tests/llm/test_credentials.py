@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded, write_documents
-from tickloom.llm.credentials import find_credentials, redact_credentials, secret_scan
+from tickloom.llm.credentials import KINDS, find_credentials, redact_credentials, secret_scan
 
 # Made up for the tests; neither was ever issued.
 ACCESS_ID, KEY = "AKIA" + "TEST" * 4, "Made/Up+" * 5
@@ -54,6 +54,22 @@ def test_weak_candidates_need_a_complementary_part_nearby_in_their_scope(spark):
     assert found == cases
 
 
+def test_looking_for_clues_first_loses_no_span(spark, monkeypatch):
+    names = "Password passwd SECRET token apikey api_key pwd pass passphrase PIN user username user_id login".split()
+    names += ["clientid", "client_id", "host", "server", "https", "note", "😀"]
+    signs = ["=", ":", "://", " = ", '": "', "'=", f"{' ' * 50}:", "\n:"]
+    values = ["x", "1234", "abcdefg", ACCESS_ID, ACCESS_ID[:-1], KEY, "0a" * 12, "é" * 30]
+    draw = random.Random(2)
+    texts = [f"{name}{sign}madeup {other}" for name in names for sign in signs for other in (ACCESS_ID, "0a" * 12)]
+    texts += ["".join(map(draw.choice, [names, signs, values, " \n😀"] * draw.randrange(1, 3))) for _ in range(2000)]
+    docs = documents(spark, list(enumerate([*texts, *values, *ODD_TEXTS, f"{prose(0, 200_000)} {ACCESS_ID}"])))
+
+    with_clues = sorted(find_credentials(docs).collect())
+    monkeypatch.setattr("tickloom.llm.credentials._CLUES", {kind.clue: "" for kind in KINDS})
+    assert with_clues == sorted(find_credentials(docs).collect())
+    assert {span.kind for row in with_clues for span in row.spans} == {kind.name for kind in KINDS}
+
+
 def test_redaction_changes_nothing_but_the_spans(spark):
     leaky, safe = f"😀 token = {'ab' * 12} and {ACCESS_ID}.", "😀 # and #."
     rows = [(1, leaky), (1, leaky), (1, "same id"), (None, leaky), (2, ACCESS_ID), *enumerate(ODD_TEXTS, start=3)]

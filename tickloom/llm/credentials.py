@@ -15,37 +15,49 @@ from tickloom.sources.storage import prepare_checkpoint_dir
 
 
 class Kind(NamedTuple):
-    """A kind of match. A secret completes an identifier or an endpoint, and either of those completes a secret."""
+    """A kind of match. A secret completes an identifier or an endpoint, and either of those completes a secret.
+
+    ``clue`` names the entry of ``_CLUES`` that every match of ``pattern`` contains.
+    """
 
     name: str
     pattern: str
+    clue: str
     is_secret: bool
     is_weak: bool
 
 
+# The names under which the parts of a credential are assigned.
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_PASSCODE_NAMES = "pwd|pass|passphrase|pin"
+_ACCOUNT_NAMES = "user(?:_?name|_?id)?|login|client_?id"
+_HOST_NAMES = "host|server"
+
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
-_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}({_VALUE})"
+_ASSIGNMENT = rf"(?i)({_SECRET_NAMES}){_ASSIGNED}({_VALUE})"
+_PASSCODE = rf"(?i)(?<![a-z])(?:{_PASSCODE_NAMES}){_ASSIGNED}{_VALUE}"
+_KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])(?<![0-9a-f]{40})"
+_ACCOUNT = rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_ASSIGNED}[a-z0-9_.@-]+"
+_ENDPOINT = rf"(?i)(?<![a-z])(?:[a-z]{{2,12}}+://|(?:{_HOST_NAMES}){_ASSIGNED})[a-z0-9][a-z0-9.-]*(?::[0-9]+)?"
+
+# A pattern is tried only on the texts that hold its clue, which is far cheaper to look for. One clue is a sign that
+# follows a name, a quote or a space, or opens an address. The other is twenty characters in a row from "+" to "z",
+# which covers all that keys are made of; Java tests one range several times faster than a union of ranges.
+_CLUES = {
+    "has_sign": rf"""[:=](?://|(?<=(?i:{_SECRET_NAMES}|{_PASSCODE_NAMES}|{_ACCOUNT_NAMES}|{_HOST_NAMES}|["' ]).))""",
+    "has_long_run": r"\A(?:[+-z]{0,19}+[^+-z])*+[+-z]{20}",
+}
 
 # Spans that start together are listed in this order.
 KINDS = [
-    Kind("assign", _ASSIGNMENT, is_secret=True, is_weak=False),
-    Kind("access", r"AKIA[A-Z0-9]{16,}", is_secret=False, is_weak=False),
-    Kind("hex", r"[0-9a-f]{24,}", is_secret=True, is_weak=False),
-    Kind("passcode", rf"(?i)(?<![a-z])(?:pwd|pass|passphrase|pin){_ASSIGNED}{_VALUE}", is_secret=True, is_weak=True),
-    Kind("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])(?<![0-9a-f]{40})", is_secret=True, is_weak=True),
-    Kind(
-        "account",
-        rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|login|client_?id){_ASSIGNED}[a-z0-9_.@-]+",
-        is_secret=False,
-        is_weak=True,
-    ),
-    Kind(
-        "endpoint",
-        rf"(?i)(?<![a-z])(?:[a-z]{{2,12}}+://|(?:host|server){_ASSIGNED})[a-z0-9][a-z0-9.-]*(?::[0-9]+)?",
-        is_secret=False,
-        is_weak=True,
-    ),
+    Kind("assign", _ASSIGNMENT, "has_sign", is_secret=True, is_weak=False),
+    Kind("access", r"AKIA[A-Z0-9]{16,}", "has_long_run", is_secret=False, is_weak=False),
+    Kind("hex", r"[0-9a-f]{24,}", "has_long_run", is_secret=True, is_weak=False),
+    Kind("passcode", _PASSCODE, "has_sign", is_secret=True, is_weak=True),
+    Kind("key", _KEY, "has_long_run", is_secret=True, is_weak=True),
+    Kind("account", _ACCOUNT, "has_sign", is_secret=False, is_weak=True),
+    Kind("endpoint", _ENDPOINT, "has_sign", is_secret=False, is_weak=True),
 ]
 
 # An assigned value that is shorter than this is only a weak candidate, of the kind "passcode".
@@ -72,6 +84,9 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     names = [each.name for each in KINDS]
     patterns = {each.name: each.pattern for each in KINDS} | {"break": _SCOPE_BREAK}
 
+    def matches(of: Kind) -> Column:
+        return F.when(F.col(of.clue), F.regexp_extract_all(text, F.lit(of.pattern), 0)).otherwise(F.array())
+
     # Spark's regular expressions give no positions. They follow from the lengths of the matches and of the gaps
     # between them, and only a text that has matches is split to measure those.
     def with_gaps(name: str) -> Column:
@@ -82,7 +97,8 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     prepare_checkpoint_dir(docs.sparkSession)
     scanned = (
         docs.select("doc_id", text.cast("string"))
-        .withColumns({each.name: F.regexp_extract_all(text, F.lit(each.pattern), 0) for each in KINDS})
+        .withColumns({name: text.rlike(clue) for name, clue in _CLUES.items()})
+        .withColumns({each.name: matches(each) for each in KINDS})
         .withColumn("break", F.when(F.size(F.concat(*names)) > 0, F.regexp_extract_all(text, F.lit(_SCOPE_BREAK), 0)))
         .select("doc_id", F.xxhash64(text).alias("text_hash"), F.array(*map(with_gaps, patterns)).alias("kinds"))
         .withColumn("row", F.monotonically_increasing_id())
