@@ -195,11 +195,26 @@ def with_running_max(
 def with_time_split(rows: DataFrame, groups: list[str], train_pct: int, slices: Slices) -> DataFrame:
     """Number each group's rows by ``ts``, symbol and tick, and mark the earliest ``train_pct`` percent to train.
 
-    Adds ``row_no``, from 1, and ``is_train``. A row's number is its place within its time slice plus the size of all
-    earlier slices, so no group is sorted as a whole. ``rows`` is read twice.
+    Adds ``row_no``, from 1, and ``is_train``. A busy group is never sorted as a whole: a row's number is its place
+    within its time slice plus the size of all earlier slices. Any other group is a single slice, and without ``groups``
+    the table is one busy group. Groups are never null. ``rows`` is read up to three times, so it should be narrow.
     """
-    sliced = rows.withColumn("slice", F.floor(F.unix_micros("ts") / (slices.width or MINUTE)))
-    whole_group = Window.partitionBy(groups)
+    time_slice = F.floor(F.unix_micros("ts") / (slices.width or MINUTE))
+    order, whole_group = [name for name in FEATURE_KEY if name in rows.columns], Window.partitionBy(groups)
+    is_train = (F.col("row_no") * 100 <= F.col("group_rows") * train_pct).alias("is_train")
+    if not groups:
+        sliced = rows.withColumn("slice", time_slice)
+    elif slices.width is not None and (busy := busy_timelines(rows, groups, slices.segment_rows)) is not None:
+        is_busy = F.struct(*groups) == F.col("timeline")
+        own_slice = F.when(is_busy, time_slice).otherwise(0)
+        sliced = rows.join(busy, is_busy, "left").select(*rows.columns, own_slice.alias("slice"))
+    else:
+        return (
+            rows.withColumn("row_no", F.row_number().over(whole_group.orderBy(order)).cast("long"))
+            .withColumn("group_rows", F.count("*").over(whole_group))
+            .select(*rows.columns, "row_no", is_train)
+        )
+
     offsets = (
         sliced.groupBy(*groups, "slice")
         .count()
@@ -213,11 +228,10 @@ def with_time_split(rows: DataFrame, groups: list[str], train_pct: int, slices:
     # Both sides are partitioned explicitly. Without groups the offsets come from one task, and Spark would move all
     # rows there to join them.
     keys = [*groups, "slice"]
-    order = [name for name in FEATURE_KEY if name in rows.columns]
     place = F.row_number().over(Window.partitionBy(keys).orderBy(order))
     return (
         sliced.repartition(slices.tasks, *keys)
         .join(offsets.repartition(slices.tasks, *keys), keys)
         .withColumn("row_no", F.col("rows_before") + place)
-        .select(*rows.columns, "row_no", (F.col("row_no") * 100 <= F.col("group_rows") * train_pct).alias("is_train"))
+        .select(*rows.columns, "row_no", is_train)
     )
