@@ -1,11 +1,13 @@
 """Small corpora that are made up for the tests."""
 
+import os
 import random
 import re
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,9 @@ def write_documents(folder: Path, texts: list[str | None]) -> str:
 
 def recorded(folder: Path, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def tokenizer_path(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR must name the folder of the tokenizer files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -72,18 +72,19 @@ def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
 
-def _encoder(
+def text_encoder(
     spark: SparkSession, tokenizer: Tokenizer, end_id: int
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that turns batches of ``doc_id`` and ``text`` into batches of ``doc_id`` and ``ids``.
+    """A task function that replaces the column ``text`` of its batches by ``ids``, which end in ``end_id``.
 
     Words repeat, so each Python worker asks the tokenizer about a word once and remembers the answer. That gives the
     ids of the whole text for tokenizers that split at words first. One that fails a probe of this gets whole texts.
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probed = tokenizer.encode_batch(_cut_at_words(pa.array([_PROBE]))[0].to_pylist(), add_special_tokens=False)
-    by_word = [i for part in probed for i in part.ids] == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probed = tokenizer.encode_batch(_cut_at_words(pa.array([probe]))[0].to_pylist(), add_special_tokens=False)
+    by_word = [i for part in probed for i in part.ids] == tokenizer.encode(probe, add_special_tokens=False).ids
     # A worker keeps a broadcast value between tasks, and with it what it has added to the list of known words.
     shared = spark.sparkContext.broadcast((tokenizer, []))
     cache_schema = pa.schema({"word": pa.string(), "ids": pa.binary()})
@@ -111,7 +112,7 @@ def _encoder(
             ids = np.insert(data.view("<u4"), ends[1:], end_id)
             buffers = [None, pa.py_buffer(4 * (ends + np.arange(len(ends)))), pa.py_buffer(ids)]
             encoded = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoded})
+            yield batch.drop_columns("text").append_column("ids", encoded)
         pa.default_memory_pool().release_unused()
 
     return encode
@@ -128,7 +129,7 @@ _FOOTER, _HAS_CHECKSUMS = "<IBI", 0x80
 MAX_ROWS_PER_ID = 1000
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
+def arrow_uri(spark: SparkSession, folder: str) -> str:
     """The full address of ``folder``, as Arrow's file systems spell it."""
     file_system, path = hadoop_path(spark, folder)
     return file_system.makeQualified(path).toUri().toString().replace("s3a://", "s3://", 1)
@@ -153,7 +154,7 @@ def write_token_files(
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_path)
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-    encode, uri = _encoder(spark, tokenizer, end_id), _arrow_uri(spark, f"{folder}/data")
+    encode, uri = text_encoder(spark, tokenizer, end_id), arrow_uri(spark, f"{folder}/data")
 
     def write_file(sink: pa.NativeFile, name: str, encoded: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor, seek_table, written = zstandard.ZstdCompressor(level=1), bytearray(), 0
@@ -232,7 +233,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     With ``wanted``, a table with a ``doc_id`` column, only the frames that hold those documents are fetched and
     decompressed; null, unknown and repeated ids in it add nothing. A damaged frame or file fails the job.
     """
-    uri = _arrow_uri(spark, f"{folder}/data")
+    uri = arrow_uri(spark, f"{folder}/data")
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -294,7 +295,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
     but a document's first are full. A null text is empty and gives the end id alone. Every row is encoded, also if its
     id is null or repeated. Other columns are ignored.
     """
-    encode = _encoder(docs.sparkSession, Tokenizer.from_file(tokenizer_path), end_id)
+    encode = text_encoder(docs.sparkSession, Tokenizer.from_file(tokenizer_path), end_id)
     size, piece = F.col("size"), F.col("piece")
     end = (size - 1) % max_tokens + 1 + piece.cast("long") * max_tokens
     return (
