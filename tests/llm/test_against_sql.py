@@ -8,13 +8,17 @@ from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, prose
 from tickloom.llm import duckdb_sql
 from tickloom.llm.decontamination import benchmark_contamination
+from tickloom.llm.hard_negatives import embedding_hard_negatives
 from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.neighbours import embedding_neighbours
+from tickloom.llm.quantization import embedding_codes
 
 STATED_IN_SQL = {
     embedding_neighbours: duckdb_sql.GREATEST_INNER_PRODUCTS,
     near_duplicate_groups: duckdb_sql.WORD_PAIR_GROUPS,
     benchmark_contamination: duckdb_sql.BENCHMARK_OVERLAP,
+    embedding_codes: duckdb_sql.PRODUCT_CODES,
+    embedding_hard_negatives: duckdb_sql.HARD_NEGATIVES,
 }
 
 each_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
@@ -32,6 +36,7 @@ def test_on_odd_rows(spark, tmp_path, job):
     ids = [*range(len(texts)), *range(100, 100 + len(texts) - 2), None, 8]
     vectors = [[1.0, -0.5], [1.0, -0.5], [0.3], [], None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 0.0]]
     embeddings = {"vec_id": [0, 1, 20, 40, 60, 80, 2, 3, None, 1], "embedding": [*vectors, [9.0, 9.0], [2.0, 2.0]]}
+    embeddings["label"] = [1, 1, 2, None, 1, 1, 2, 2, None, 2]
     benchmark = {"item_id": [9, 10, 11, None, 12], "text": [prose(1, 12), prose(1, 30), "A", "3 14", None]}
     pq.write_table(pa.table([ids, texts * 2], schema=DOCUMENT), tmp_path / "documents.parquet")
     pq.write_table(pa.table(embeddings), tmp_path / "embeddings.parquet")

@@ -10,10 +10,13 @@ from tickloom.__main__ import SESSION_OPTIONS
 from tickloom.llm.credentials import secret_scan
 from tickloom.llm.decontamination import benchmark_contamination
 from tickloom.llm.extraction import page_main_text
+from tickloom.llm.hard_negatives import embedding_hard_negatives
 from tickloom.llm.language_model import pseudo_likelihood_scores
 from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.neighbours import embedding_neighbours
+from tickloom.llm.quantization import embedding_codes
 from tickloom.llm.sharding import document_shards
+from tickloom.llm.token_counts import document_token_counts
 from tickloom.llm.tokens import sequence_packing, token_file_round_trip
 from tickloom.llm.toxicity import toxicity_scores
 
@@ -25,7 +28,10 @@ JOBS = [
     benchmark_contamination,
     secret_scan,
     embedding_neighbours,
+    embedding_hard_negatives,
+    embedding_codes,
     document_shards,
+    document_token_counts,
     sequence_packing,
     token_file_round_trip,
 ]
@@ -33,6 +39,8 @@ JOBS = [
 JOB_OPTIONS = {
     "tokenizer_dir": {"help": "folder of the tokenizer files, in place of $TOKENIZER_DIR"},
     "token_dir": {"help": "new folder in which to keep the token files"},
+    "cache_dir": {"help": "folder that keeps token counts from run to run"},
+    "anchor_every": {"type": int, "help": "take as anchors the ids that this divides"},
     "map_dir": {"help": "folder that keeps the versions of the slot map"},
     "shards": {"type": int, "help": "number of shards"},
 }

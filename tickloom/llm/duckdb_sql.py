@@ -75,3 +75,77 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
     sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hits.row_no IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (row_no)
 """
+
+_FINITE = "len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)"
+_IN_256THS = "[floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding]"
+
+
+def _nearest_entries(codebooks: str) -> str:
+    return f"""
+    SELECT row_no, part, entry, sum((c.x - b.x) * (c.x - b.x)) AS distance
+    FROM components AS c JOIN {codebooks} AS b USING (part, place)
+    GROUP BY row_no, part, entry
+    QUALIFY row_number() OVER (PARTITION BY row_no, part ORDER BY distance, entry) = 1
+    """
+
+
+def _moved_to_means(codebooks: str) -> str:
+    return f"""
+    SELECT part, entry, place, coalesce(floor(sum(c.x) / count(c.x))::BIGINT, b.x) AS x
+    FROM {codebooks} AS b
+    LEFT JOIN (FROM components JOIN ({_nearest_entries(codebooks)}) USING (row_no, part)) AS c
+        USING (part, entry, place)
+    GROUP BY part, entry, place, b.x
+    """
+
+
+PRODUCT_CODES = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY vec_id NULLS LAST, vector) - 1 AS row_no,
+        greatest((max(len(vector)) OVER () + 15) // 16, 1) AS part_width
+    FROM (SELECT vec_id, "label", {_IN_256THS} AS vector FROM embeddings WHERE {_FINITE})
+), components AS MATERIALIZED (
+    SELECT row_no, place // part_width AS part, place, coalesce(vector[place + 1], 0) AS x
+    FROM (SELECT *, unnest(range(16 * part_width)) AS place FROM vectors)
+), seeds AS MATERIALIZED (
+    SELECT part, row_no AS entry, place, x FROM components WHERE row_no < 64
+), moved_once AS MATERIALIZED ({_moved_to_means("seeds")}),
+moved_twice AS MATERIALIZED ({_moved_to_means("moved_once")}),
+codes AS (
+    SELECT row_no, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM ({_nearest_entries("moved_twice")})
+    GROUP BY row_no
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY "label"))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(x::VARCHAR, ',' ORDER BY part, entry, place)) FROM moved_twice) AS codebooks_sha256
+FROM vectors JOIN codes USING (row_no)
+"""
+
+
+def hard_negatives(embeddings: str) -> str:
+    return f"""
+    WITH vectors AS (
+        SELECT vec_id, "label", {_IN_256THS} AS vector FROM ({embeddings})
+        WHERE vec_id IS NOT NULL AND "label" IS NOT NULL AND {_FINITE}
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY vector DESC, "label" DESC) = 1
+    ), padded AS (
+        SELECT * REPLACE (list_resize(vector, greatest(max(len(vector)) OVER (), 1), 0)::DOUBLE[] AS vector)
+        FROM vectors
+    ), scores AS MATERIALIZED (
+        SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor."label" = other."label" AS same_label,
+            list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+        FROM padded AS anchor JOIN padded AS other ON anchor.vec_id <> other.vec_id
+        WHERE anchor.vec_id % 100 = 0
+    ), positives AS (
+        FROM scores WHERE same_label QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+    )
+    SELECT anchor_id, p.vec_id AS positive_id,
+        (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+        n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+    FROM positives AS p JOIN scores AS n USING (anchor_id)
+    WHERE NOT n.same_label AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+    QUALIFY rank <= 5
+    """
+
+
+HARD_NEGATIVES = hard_negatives("FROM embeddings")
