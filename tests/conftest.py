@@ -1,13 +1,17 @@
+import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.landing import Landing, pieces
 from tests.market import UntidyMarket, write_tables
 from tickloom.__main__ import SESSION_OPTIONS
 from tickloom.operators.timelines import TASK_ROWS_OPTION
+from tickloom.streaming import state
+from tickloom.streaming.feeds import ARRIVAL_ORDER
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +81,26 @@ def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Itera
     for module in ("operators.timelines", "sources.instruments", "plans.training", "plans.signals"):
         monkeypatch.setattr(f"tickloom.{module}.MAX_BROADCAST_ROWS", 0)
     yield from _with_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def frequent_snapshots(monkeypatch) -> None:
+    """Let four batches go once around the ring of state folders."""
+    monkeypatch.setattr(state, "BATCHES_PER_SNAPSHOT", 2)
+
+
+@pytest.fixture
+def feed(tmp_path) -> Landing:
+    return Landing(tmp_path, "feed_ticks")
+
+
+@pytest.fixture
+def feed_pieces(tables) -> list[list[dict]]:
+    return pieces(tables["feed_ticks"], ARRIVAL_ORDER, 4)
+
+
+@pytest.fixture
+def reported(caplog) -> Callable[[str], int]:
+    """The sum of a counter over all batches that logged it."""
+    caplog.set_level(logging.INFO, "tickloom")
+    return lambda counter: sum(record.args[0] for record in caplog.records if record.msg.startswith(f"%d {counter}"))

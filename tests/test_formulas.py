@@ -15,7 +15,7 @@ from tickloom.plans.options import normal_cdf, with_implied_volatility
 from tickloom.schemas import FEED_TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.instruments import nearest_rung
-from tickloom.sources.ticks import epoch_normalise, message_validation, settled_ticks
+from tickloom.sources.ticks import epoch_normalise, message_file_ingest, message_validation, settled_ticks
 
 
 def feed_of(spark, *ticks):
@@ -143,6 +143,22 @@ def test_only_a_whole_json_array_is_readable(spark, tmp_path):
     assert dict(zip(payloads, statuses)) == dict.fromkeys(payloads, "unreadable")
 
 
+def test_an_odd_element_or_field_costs_no_other_tick(spark, tmp_path):
+    # These payloads are odd on purpose, for the test.
+    payloads = [
+        "[1,2]",
+        '[{"instrument_token":5,"last_price":1},7]',
+        r'[null,[],"{\"instrument_token\":4}",true,{"instrument_token":6,"last_price":2}]',
+        '[{"depth":{"buy":[1,2]},"ohlc":"x","instrument_token":7,"last_price":3}]',
+        '[{"instrument_token":1,"instrument_token":8,"last_price":4},7]',
+    ]
+    data_dir = write_messages(tmp_path, payloads)
+    findings = [row[2:] for row in sorted(message_validation(spark, data_dir).collect())]
+    assert findings == [("ok", 2, 2, 2), ("ok", 2, 1, 1), ("ok", 5, 4, 4), ("ok", 1, 0, 0), ("ok", 2, 1, 1)]
+    ticks = message_file_ingest(spark, data_dir).select("instrument_token", "last_price")
+    assert sorted(ticks.collect()) == [(0, 0), (5, 1), (6, 2), (7, 3), (8, 4)]
+
+
 def test_settings_are_parsed_and_checked():
     assert DEFAULTS.overridden(trees="10", learning_rate="0.3") == Settings(trees=10, learning_rate=0.3)
     with pytest.raises(ValueError, match="forests"):

@@ -5,24 +5,28 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.market import BUSY, DAYS, SPELLS, at, frame_of, write_tables
+from tests.market import BUSY, DAYS, SPELLS, at, frame_of, stored_tick, write_tables
 from tickloom.functions.columns import utc_date
 from tickloom.plans.evaluation import paper_trade_book
 from tickloom.plans.features import feature_backfill, feature_daily_increment
-from tickloom.schemas import PAPER_TRADE
+from tickloom.schemas import PAPER_TRADE, TICK
 from tickloom.sources import duckdb_sql
 from tickloom.sources.instruments import universe_refresh
 from tickloom.sources.storage import scratch_folder
 from tickloom.sources.ticks import (
+    ROW_GROUP_OPTION,
+    append_pending_ticks,
     create_store,
     feature_history_scan,
     message_file_ingest,
     message_quarantine,
+    read_tick_table,
     store_bootstrap,
+    tick_history_scan,
     tick_store_upsert,
 )
 
@@ -71,7 +75,7 @@ def test_a_merge_leaves_other_days_alone_and_can_be_repeated(spark, tables, stor
     assert files_of(store, DAYS[0]) == first_day
 
 
-def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, data_dir, store, monkeypatch):
+def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, data_dir, tables, store, monkeypatch):
     write = DataFrameWriter.parquet
 
     def delete_a_day_and_die(writer, path):
@@ -84,9 +88,38 @@ def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, data_dir, stor
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(DataFrameWriter, "parquet", delete_a_day_and_die)
         tick_store_upsert(spark, data_dir, store)
+    assert read_tick_table(spark, f"{store}/ticks").count() == len(tables["stored_ticks"])
     assert_same_rows(tick_store_upsert(spark, data_dir, store), run_sql(duckdb_sql.MERGED_TICK_TABLE, data_dir))
 
 
+@pytest.mark.parametrize("job", [tick_store_upsert, message_file_ingest, store_bootstrap], ids=lambda job: job.__name__)
+def test_batch_jobs_merge_the_ticks_that_a_crashed_stream_left_pending(spark, store, tmp_path, job):
+    accepted = frame_of(spark, [stored_tick(at(n), 9, "A", 1.0) for n in range(50)], TICK)
+    append_pending_ticks(accepted, f"{store}/ticks", "crashed-run")
+    result = job(spark, write_tables(tmp_path / "empty"), store)
+    assert (result.agg(F.sum("row_count")).first()[0] if job is store_bootstrap else result.count()) == 50
+    assert_same_rows(spark.read.parquet(f"{store}/ticks").select(TICK.names), accepted)
+
+
+def rows_found_and_scanned(query: DataFrame) -> tuple[int, int]:
+    """Run a query without adaptive execution, and ask its file scans how many rows they decoded."""
+    found, scans = len(query.collect()), query._jdf.queryExecution().executedPlan().collectLeaves()
+    return found, sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_one_symbols_history_is_read_from_few_row_groups(spark, store, tmp_path):
+    session = spark.newSession()
+    for name, value in {ROW_GROUP_OPTION: 50, "spark.sql.adaptive.enabled": False}.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    rows = [stored_tick(at(n / 10), n % 40, f"S{n % 40}", 1.0) for n in range(4000)]
+    data_dir = write_tables(tmp_path / "inputs", stored_ticks=rows, stored_features=rows)
+    store_bootstrap(session, data_dir, store)
+    features = feature_history_scan(session, data_dir, store, symbol="S17")
+    ticks = tick_history_scan(session, data_dir, f"{store}/ticks", symbol="S17")
+    assert rows_found_and_scanned(features) == rows_found_and_scanned(ticks) == (100, 100)
+
+
 def test_loading_message_files_twice_changes_nothing(spark, data_dir, store, tmp_path):
     landing = tmp_path / "landing"
     messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet")

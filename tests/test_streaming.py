@@ -3,87 +3,32 @@
 import logging
 import threading
 import time
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_signals, rows_of, run_sql
-from tests.market import DAYS, TABLES, at, stored_tick, write_rows, write_tables
+from tests.landing import Landing, pieces, plain_ticks, run_with_a_crash, swapped_signals
+from tests.market import DAYS, at, stored_tick, write_tables
 from tickloom.plans.labels import training_set_build
 from tickloom.plans.signals import signal_generation, tree_score
 from tickloom.schemas import LIVE_FEATURE_ROW, TICK
 from tickloom.sources.duckdb_sql import FEED_TICK_TABLE, OPTION_UNIVERSE
 from tickloom.sources.ticks import read_tick_table
-from tickloom.streaming import duckdb_sql, feeds, live, market
+from tickloom.streaming import duckdb_sql, live, market
 from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, replay
+from tickloom.streaming.state import STATE_BUCKETS_OPTION
 
 FEATURE_ORDER = ["ts", "trading_symbol"]
 
-
-class Landing:
-    """A landing folder that the test fills piece by piece."""
-
-    def __init__(self, folder: Path, table: str) -> None:
-        self.folder, self.schema = folder / table, TABLES[table]
-        self.folder.mkdir()
-        self.feed = FileFeed(str(self.folder))
-
-    def land(self, rows: list[dict]) -> None:
-        draft = self.folder / "_draft"
-        write_rows(draft, rows, self.schema)
-        draft.rename(self.folder / f"{time.time_ns()}.parquet")
-        # Files are taken in order of their time, which is only so fine.
-        time.sleep(0.02)
-
-    def run_anew_for_each(self, pieces: list[list[dict]], job: Callable[[FileFeed], DataFrame]) -> DataFrame:
-        for piece in pieces:
-            self.land(piece)
-            result = job(self.feed)
-        return result
-
-
-def pieces(rows: list[dict], order: list[str], count: int = 3) -> list[list[dict]]:
-    """The rows in order, cut where it is hardest: between rows that tie, as the copies of one row do."""
-    rows = sorted(rows, key=lambda row: [row[name] for name in order])
-    ties = [n for n, (a, b) in enumerate(pairwise(rows), start=1) if all(a[name] == b[name] for name in order)]
-    cuts = [0, *(ties[len(ties) * part // count] for part in range(1, count)), len(rows)]
-    return [rows[start:end] for start, end in pairwise(cuts)]
-
-
-def swapped_signals(feature_rows: list[dict], tables: dict, tie: str = "trading_symbol") -> list[dict]:
-    return brute_force.signals(feature_rows, tables["tree_models"], tables["sequence_models"], swap=True, tie=tie)
-
-
-@pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch) -> None:
-    """Let four batches go once around the ring of state folders."""
-    monkeypatch.setattr(feeds, "BATCHES_PER_SNAPSHOT", 2)
-
-
-@pytest.fixture
-def feed(tmp_path) -> Landing:
-    return Landing(tmp_path, "feed_ticks")
-
-
-@pytest.fixture
-def feed_pieces(tables) -> list[list[dict]]:
-    return pieces(tables["feed_ticks"], ARRIVAL_ORDER, 4)
-
-
-@pytest.fixture
-def reported(caplog) -> Callable[[str], int]:
-    """The sum of a counter over all batches that logged it."""
-    caplog.set_level(logging.INFO, "tickloom")
-    return lambda counter: sum(record.args[0] for record in caplog.records if record.msg.startswith(f"%d {counter}"))
+pytestmark = pytest.mark.usefixtures("frequent_snapshots")
 
 
 def test_a_replay_delivers_every_row_in_order_and_in_several_batches(spark, data_dir, tables, store):
@@ -135,10 +80,6 @@ def test_open_interest_survives_restarts_and_a_batch_of_repeats(spark, data_dir,
     assert_same_rows(ratios, run_sql(duckdb_sql.LIVE_PUT_CALL_RATIO, data_dir))
 
 
-def plain_ticks(numbers: range, token: int = 9) -> list[dict]:
-    return [{"tick_id": n, "instrument_token": token, "received_at": at(n), "last_price": 1.0} for n in numbers]
-
-
 def test_rows_that_land_out_of_order_fail_the_stream_or_are_set_aside(spark, data_dir, store, feed):
     job = partial(live.feature_stream, spark, data_dir, store)
     with pytest.raises(StreamingQueryException, match="10 rows of batch 1 landed out of order"):
@@ -156,12 +97,14 @@ def test_a_batch_may_end_among_ticks_that_arrived_together(spark, data_dir, stor
 
 def test_a_batch_writes_only_what_it_brings(spark, data_dir, store, feed, monkeypatch):
     monkeypatch.undo()
-    known_files, written, visible, store_ticks = set(), [], [], live.store_ticks
+    known_files, written, histories, visible, store_ticks = set(), [], [], [], live.store_ticks
 
     def count_new_rows(_: DataFrame | None = None) -> None:
         files = {file for file in Path(store).rglob("*.parquet") if file not in known_files}
         known_files.update(files)
-        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+        buckets = {file for file in files if "history" in file.parts}
+        written.append(sum(pq.read_metadata(file).num_rows for file in files - buckets))
+        histories.append(sum(pq.read_metadata(file).num_rows for file in buckets))
 
     def store_and_count(*arguments) -> None:
         store_ticks(*arguments)
@@ -173,8 +116,11 @@ def test_a_batch_writes_only_what_it_brings(spark, data_dir, store, feed, monkey
     feed.land(plain_ticks(range(500), token=8) + plain_ticks(range(500, 510)))
     for number in range(510, 513):
         feed.land(plain_ticks(range(number - 1, number + 1)))
-    live.feature_stream(spark, data_dir, store, one_by_one, count_new_rows)
+    session = spark.newSession()
+    session.conf.set(STATE_BUCKETS_OPTION, 64)
+    live.feature_stream(session, data_dir, store, one_by_one, count_new_rows)
     assert len(set(written[1:])) == 1 and written[1] < 10
+    assert histories == [510, 11, 12, 13]
 
     written.clear()
     for number in range(513, 530):
@@ -211,22 +157,6 @@ def test_a_dump_that_lands_after_its_ticks_still_gets_its_snapshot(spark, tables
     assert_same_rows(universe, run_sql(OPTION_UNIVERSE, inputs).drop("dump_date"))
 
 
-def run_with_a_crash(job, landing, two_pieces, monkeypatch, after_writing: str) -> DataFrame:
-    """Run ``job`` on the first piece, let it die on the second just after a write, and run it once more."""
-    write = DataFrameWriter.parquet
-
-    def write_and_die(writer, path):
-        write(writer, path)
-        if path.endswith(after_writing):
-            raise OSError("power cut")
-
-    landing.run_anew_for_each(two_pieces[:1], job)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(DataFrameWriter, "parquet", write_and_die)
-        landing.run_anew_for_each(two_pieces[1:], job)
-    return job(landing.feed)
-
-
 @pytest.mark.parametrize("written", ["/option_spots", "/spots/slot=1"], ids=["rows", "state"])
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, data_dir, tables, store, feed, monkeypatch, written):
     job = partial(market.spot_asof_stream, spark, data_dir, store)
@@ -366,5 +296,5 @@ def test_a_live_run_fills_all_four_tables_across_restarts(spark, data_dir, table
 
     counts = [reported(counter) for counter in ("ticks received", "features computed", "signals emitted")]
     assert counts == [len(tables["feed_ticks"]), len(expected_features), len(expected_signals)]
-    history = spark.read.parquet(f"{store}/checkpoints/live/context").dropna(subset="instrument_token")
-    assert history.groupBy("slot", "instrument_token").count().agg(F.max("count")).first()[0] < 600
+    history = spark.read.parquet(f"{store}/checkpoints/live/history")
+    assert history.groupBy("turn", "instrument_token").count().agg(F.max("count")).first()[0] < 600

@@ -18,60 +18,18 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from tickloom.functions.columns import BUY_CALL, HOLD, SECOND, ensemble_votes, feature_vector, utc_date, vote
 from tickloom.operators.timelines import MAX_BROADCAST_ROWS, Slices, fit_slices, overlapping_segments, with_segments
-from tickloom.schemas import FEATURE_KEY, FEATURES, MODEL_SCORE, SEQUENCE_MODEL, SIGNAL, TREE_MODEL
+from tickloom.plans.registry import MODEL_SCHEMAS, ModelRegistry, load_models, unpack_model
+from tickloom.schemas import FEATURE_KEY, FEATURES, MODEL_SCORE, SIGNAL
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.storage import list_paths, prepare_checkpoint_dir, replacing_days, scratch_folder
 from tickloom.sources.ticks import read_feature_table
 
-MODEL_SCHEMAS = {"tree": TREE_MODEL, "sequence": SEQUENCE_MODEL}
-
 ROWS_PER_SCORING_SHARD = 30_000
 
 # So many sequences go through a network together, which keeps its temporaries in the processor's cache.
 _SEQUENCES_PER_CHUNK = 1_000
 
 
-def unpack_model(saved: pa.StructScalar) -> dict:
-    """A row of a models table as a dictionary. Each tree becomes a matrix with one row per node and NaN for null."""
-    model = {name: saved[name].as_py() for name in saved if name != "trees"}
-    if model["feature_names"] not in (None, FEATURES):
-        raise ValueError(f"Model {model['version']} was trained on other features")
-    if "trees" in saved:
-        trees = saved["trees"].values
-        nodes = np.column_stack([field.to_numpy(zero_copy_only=False) for field in trees.flatten().flatten()])
-        model["trees"] = np.split(nodes, np.cumsum(trees.value_lengths()))[:-1]
-    return model
-
-
-def load_models(
-    spark: SparkSession, kind: str, folders: list[str], during: tuple[datetime, datetime] | None = None
-) -> tuple[list[dict], Column]:
-    """The ``tree`` or ``sequence`` models to use, and a column with the position in that list of each row's model.
-
-    By default that is the newest model for all rows. ``during`` a span of time, each row gets the newest that had
-    been saved by its ``ts``. The column is null where there is no model. These are the general models; one
-    that was trained on a single symbol is never chosen.
-    """
-    tables = [table for folder in folders for table in list_paths(spark, f"{folder}/{kind}_models.parquet")]
-    position = F.lit(None).cast("int")
-    if not tables:
-        return [], position
-
-    saved = spark.read.schema(MODEL_SCHEMAS[kind]).parquet(*tables).where(F.col("trading_symbol").isNull())
-    newest_first = [F.desc("saved_at"), F.desc("version")]
-    if during is None:
-        chosen = saved.orderBy(newest_first).limit(1)
-    else:
-        start, end = during
-        chosen = saved.where(F.col("saved_at") <= start).orderBy(newest_first).limit(1)
-        chosen = chosen.union(saved.where((F.col("saved_at") > start) & (F.col("saved_at") <= end)))
-    models = [unpack_model(row) for row in chosen.toArrow().to_struct_array()]
-    models.sort(key=lambda model: (model["saved_at"], model["version"]))
-
-    in_force = [F.lit(True) if during is None else F.col("ts") >= model["saved_at"] for model in models]
-    return models, F.coalesce(*(F.when(in_force[number], number) for number in reversed(range(len(models)))), position)
-
-
 def apply_trees(model: dict, x: np.ndarray) -> np.ndarray:
     """A tree model's probability of a rise for each row of the matrix ``x``.
 
@@ -453,7 +411,7 @@ def cooled_signals(
 def emit_signals(
     rows: DataFrame,
     order: list[str],
-    model_folders: list[str],
+    registry: ModelRegistry,
     settings: Settings,
     slices: Slices,
     during: tuple[datetime, datetime] | None = None,
@@ -464,15 +422,15 @@ def emit_signals(
     To continue an earlier run, include each instrument's last vectors with ``is_new`` false, and give the ``ts`` of its
     last signal in ``last_signals``.
     """
-    trees, tree_no = load_models(rows.sparkSession, "tree", model_folders, during)
-    networks, network_no = load_models(rows.sparkSession, "sequence", model_folders, during)
+    trees, tree_no = registry.in_force("tree", during)
+    networks, network_no = registry.in_force("sequence", during)
 
     # The sequence model costs more, and is asked only where the tree would act.
     scored = rows.withColumn("tree_prob", tree_probability(trees, F.when(F.col("is_new"), tree_no)))
     tree_acts = ensemble_votes(settings.confidence_pct)["tree_signal"] != HOLD
     scored = with_sequence_probability(scored, tree_acts, order, networks, network_no, settings, slices)
     scored = scored.withColumns(model_columns(trees, tree_no, networks, network_no, settings))
-    return cooled_signals(scored, order, settings, slices, last_signals).select(SIGNAL.names)
+    return cooled_signals(scored, order, settings, slices, last_signals)
 
 
 def tree_score(
@@ -584,7 +542,7 @@ def signal_generation(
             .dropDuplicates(FEATURE_KEY)
             .select(*FEATURE_KEY, "instrument_token", feature_vector().alias("x"), F.lit(True).alias("is_new"))
         )
-        signals = emit_signals(rows, FEATURE_KEY, folders, settings, slices)
+        signals = emit_signals(rows, FEATURE_KEY, ModelRegistry(spark, folders), settings, slices)
 
     table = f"{store_dir}/signals"
     with replacing_days(table, features.select(utc_date("ts"))):

@@ -182,11 +182,13 @@ _MESSAGE_FIELDS = """{
     "depth": {"buy": [{"price": "DOUBLE", "quantity": "BIGINT"}], "sell": [{"price": "DOUBLE", "quantity": "BIGINT"}]}
 }"""
 
-MESSAGE_TICK_TABLE = _tick_table(f"""
-SELECT ts, received_at, [message_id, tick_no] AS tick_id, coalesce(instrument_token, 0) AS instrument_token,
-    unnest(from_json(element, '{_MESSAGE_FIELDS}'))
+MESSAGE_TICKS = f"""
+SELECT ts, received_at, message_id, tick_no, [message_id, tick_no] AS tick_id,
+    coalesce(instrument_token, 0) AS instrument_token, unnest(from_json(element, '{_MESSAGE_FIELDS}'))
 FROM ({MESSAGE_ELEMENTS})
-""")
+"""
+
+MESSAGE_TICK_TABLE = _tick_table(MESSAGE_TICKS)
 
 UNREADABLE_MESSAGES = f"""
 SELECT DISTINCT message_id, received_at, payload

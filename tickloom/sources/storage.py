@@ -26,6 +26,13 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def fingerprint(spark: SparkSession, table: str) -> tuple[int, int, int]:
+    """A few numbers that change whenever a file of ``table`` is added or replaced. No file is opened."""
+    file_system, path = hadoop_path(spark, table)
+    content = file_system.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()
+
+
 def prepare_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write to the shared folder in ``spark.checkpoint.dir``, and return that folder.
 
@@ -57,7 +64,11 @@ def create_table(spark: SparkSession, table: str, schema: StructType | str, divi
     The table gets one file without rows, in a partition for the epoch's first day. From that any Parquet reader
     learns its columns and its partitioning, with no catalog involved.
     """
-    partition = f"{table}/day=1970-01-01" + (f"/{divided_also_by}=-1" if divided_also_by else "")
+    create_partition(spark, f"{table}/day=1970-01-01" + (f"/{divided_also_by}=-1" if divided_also_by else ""), schema)
+
+
+def create_partition(spark: SparkSession, partition: str, schema: StructType | str) -> None:
+    """Give a folder one Parquet file without rows, unless it has a file already."""
     if not list_paths(spark, f"{partition}/*.parquet"):
         spark.createDataFrame([], schema).limit(0).write.mode("append").parquet(partition)
 

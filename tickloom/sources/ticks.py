@@ -7,14 +7,24 @@ and once after, so a key with very many versions overloads no task.
 The store is a folder of Parquet tables divided by UTC day. Ticks are also divided by hour, so that an upsert rewrites
 little. A stream does not even do that for every batch: it adds its ticks to the table's pending part, which
 ``read_tick_table`` merges on reading and which is merged for good once per hour. A table takes one writer at a time.
+Within a file rows are clustered by symbol, so that reading one symbol's history skips most row groups.
 """
 
 import uuid
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tickloom.functions.columns import DAY, HOUR, SECOND, require_features, utc_date
 from tickloom.operators.timelines import Slices, fit_slices
@@ -31,7 +41,17 @@ from tickloom.schemas import (
 )
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.instruments import with_listing
-from tickloom.sources.storage import create_table, hadoop_path, list_paths, prepare_checkpoint_dir, scratch_folder
+from tickloom.sources.storage import (
+    create_partition,
+    create_table,
+    hadoop_path,
+    list_paths,
+    prepare_checkpoint_dir,
+    scratch_folder,
+)
+
+# The session option that bounds the rows in a row group of the tick and feature tables, and its default.
+ROW_GROUP_OPTION, DEFAULT_ROW_GROUP_ROWS = "spark.tickloom.rowGroupRows", "30000"
 
 STORE_TABLES = {
     "ticks": TICK,
@@ -51,11 +71,46 @@ NUMBERED_TICK = StructType(
         StructField("tick_no", IntegerType()),
     ]
 )
-LAST_ARRIVAL = ["received_at", "tick_id", "message_id", "tick_no", "freshness"]
+
+# Of the versions of a tick, the one that is greatest in these wins. The loaded history is not numbered, and so loses to
+# any tick of a feed.
+LAST_ARRIVAL = [
+    "coalesce(tick_id, message_id) IS NOT NULL",
+    "received_at",
+    "tick_id",
+    "message_id",
+    "tick_no",
+    "freshness",
+]
+
+# The freshness of a safety copy of stored rows, of the stored rows themselves, and of new ones.
+COPIED, STORED, NEW = range(3)
+
+# The tick table's pending part is two tables within it, both divided by ``part``: ticks that wait to be merged, and a
+# row for each part that an interrupted run left behind and a later one has merged.
+PENDING_PARTS, MERGED_PARTS = "_pending/ticks", "_pending/merged"
+PENDING_TICK = StructType(
+    [
+        *NUMBERED_TICK,
+        StructField("day", DateType()),
+        StructField("hour", IntegerType()),
+        StructField("freshness", IntegerType()),
+    ]
+)
+
+# Landed messages are text files with one JSON line each.
+MESSAGE_LINE = StructType([*FEED_MESSAGE, StructField("damaged_line", StringType())])
+MESSAGE_FILES = {
+    "format": "json",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "columnNameOfCorruptRecord": "damaged_line",
+}
 
 # In messages a tick's times are epoch numbers. Those below this limit are seconds; all others are nanoseconds, which
 # have more digits than a double holds.
 EPOCH_SECONDS_LIMIT = 10**12
+_EPOCH_WITH_EXPONENT = r'("(?:exchange_timestamp|last_trade_time)"\s*:\s*)((?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d+)'
 MESSAGE_TICK = StructType(
     [
         StructField(field.name, DecimalType(38, 18)) if field.name in EVENT_TIMES else field
@@ -181,101 +236,129 @@ def tick_buffer_snapshot(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def day_and_hour(moment: str = "ts") -> dict[str, Column]:
+    """The columns by which ticks are divided."""
+    return {"day": utc_date(moment), "hour": (F.pmod(F.unix_micros(moment), F.lit(DAY)) / HOUR).cast("int")}
+
+
+def clustered_writer(rows: DataFrame, partition: list[str], slices: Slices | None = None) -> DataFrameWriter:
+    """A writer of files that are sorted by symbol and time, in row groups so small that each holds few symbols.
+
+    With ``slices`` the rows are first regrouped by time, which gives few files and shares a busy day between tasks.
+    """
+    if slices is not None:
+        spanned = rows.withColumn("span", F.floor(F.unix_micros("ts") / slices.file_span))
+        rows = spanned.hint("rebalance", "span").drop("span")
+    group_rows = rows.sparkSession.conf.get(ROW_GROUP_OPTION, DEFAULT_ROW_GROUP_ROWS)
+    writer = rows.sortWithinPartitions(*partition, "trading_symbol", "ts").write.partitionBy(partition)
+    return writer.option("parquet.block.row.count.limit", group_rows)
+
+
+def _as_versions(ticks: DataFrame, freshness: int) -> DataFrame:
+    """Flat ticks with the columns of ``PENDING_TICK``. Those that have a freshness keep it."""
+    defaults = {each.name: F.lit(None).cast(each.dataType) for each in NUMBERED_TICK} | {"freshness": F.lit(freshness)}
+    absent = {name: default for name, default in defaults.items() if name not in ticks.columns}
+    return ticks.withColumns(absent | day_and_hour()).select(PENDING_TICK.names)
+
+
+def append_pending_ticks(ticks: DataFrame, table: str, part: str, freshness: int = NEW) -> str:
+    """Add flat ``ticks`` to a ``part`` of the tick table's pending ticks, and return that part's folder."""
+    folder = f"{table}/{PENDING_PARTS}/part={part}"
+    _as_versions(ticks, freshness).write.mode("append").parquet(folder)
+    return folder
+
+
 def upsert_ticks(ticks: DataFrame, table: str, precedence: list[str], slices: Slices) -> None:
     """Merge flat ``ticks`` into the tick table. Per instrument and ``ts``, the greatest ``precedence`` wins.
 
     ``precedence`` may name ``freshness``, which is greater for new rows than for stored ones. Only the hours that the
-    new ticks fall in are read and rewritten.
+    new ticks fall in are read and rewritten. Pending ticks are not looked at, so merge those first.
 
-    Spark deletes a partition before it moves the new one in. So the stored rows of those hours are first copied
-    aside, and the copy is removed when the write has succeeded. A copy that an interrupted run left is merged back in
-    by the next, where it fills in lost keys and loses to every other row.
+    Spark deletes a partition before it moves the new one in. So the stored rows of those hours are first copied to the
+    pending part, and the copy is removed when the write has succeeded. One that an interrupted run left fills in the
+    lost keys for every reader, until the next merge puts them back.
     """
-    spark = ticks.sparkSession
-    absent = {each.name: F.lit(None).cast(each.dataType) for each in NUMBERED_TICK if each.name not in ticks.columns}
-    versions = ticks.withColumns(absent | {"freshness": F.lit(2)})
-    leftovers = [copy for copy in list_paths(spark, f"{table}/_copies/*") if not list_paths(spark, f"{copy}/_MERGED")]
-    if leftovers:
-        rescued = spark.read.schema(NUMBERED_TICK).parquet(*leftovers).withColumn("freshness", F.lit(0))
-        versions = versions.unionByName(rescued, allowMissingColumns=True)
-
-    partition = {"day": utc_date("ts"), "hour": F.floor(F.pmod(F.unix_micros("ts"), F.lit(DAY)) / HOUR)}
-    hours = versions.withColumns(partition).select("day", "hour").distinct().collect()
+    spark, versions = ticks.sparkSession, _as_versions(ticks, NEW)
+    hours = versions.select("day", "hour").distinct().collect()
     contested = [folder for day, hour in hours for folder in list_paths(spark, f"{table}/day={day}/hour={hour}")]
-    own_copy = f"{table}/_copies/{uuid.uuid4().hex}"
     if contested:
-        spark.read.schema(NUMBERED_TICK).parquet(*contested).write.parquet(own_copy)
-        stored = spark.read.schema(NUMBERED_TICK).parquet(own_copy).withColumn("freshness", F.lit(1))
-        versions = versions.unionByName(stored, allowMissingColumns=True)
+        stored = spark.read.schema(NUMBERED_TICK).parquet(*contested)
+        own_copy = append_pending_ticks(stored, table, f"copy-{uuid.uuid4().hex}", COPIED)
+        versions = versions.union(_as_versions(spark.read.schema(NUMBERED_TICK).parquet(own_copy), STORED))
 
-    winner_first = Window.partitionBy("ts", "instrument_token").orderBy(*map(F.desc, precedence))
-    (
-        versions.withColumn("version", F.row_number().over(winner_first))
-        .where(F.col("version") == 1)
-        .select(NUMBERED_TICK.names)
-        .withColumns(partition)
-        .withColumn("span", F.floor(F.unix_micros("ts") / slices.file_span))
-        .hint("rebalance", "span")
-        .drop("span")
-        .sortWithinPartitions("day", "hour", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "hour")
-        .parquet(table)
-    )
+    winner_first = Window.partitionBy("ts", "instrument_token").orderBy(*(F.expr(each).desc() for each in precedence))
+    winners = versions.withColumn("version", F.row_number().over(winner_first)).where(F.col("version") == 1)
+    writer = clustered_writer(winners.drop("version", "freshness"), ["day", "hour"], slices)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
-    for copy in leftovers:
-        file_system, marker = hadoop_path(spark, f"{copy}/_MERGED")
-        file_system.createNewFile(marker)
     if contested:
         file_system, path = hadoop_path(spark, own_copy)
         file_system.delete(path, True)
 
 
-def _pending_folders(spark: SparkSession, table: str) -> list[str]:
-    """The folders, one per run of a stream and hour, whose ticks have not been merged into the tick table yet."""
-    folders = list_paths(spark, f"{table}/_pending/*")
-    return [folder for folder in folders if not list_paths(spark, f"{folder}/_MERGED")]
+def pending_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """The names and folders of the parts whose ticks have not been merged into the tick table yet."""
+    pending, merged = (
+        {folder.rpartition("=")[2]: folder for folder in list_paths(spark, f"{table}/{parts}/part=*")}
+        for parts in (PENDING_PARTS, MERGED_PARTS)
+    )
+    return {part: folder for part, folder in pending.items() if part not in merged}
+
 
+def mark_merged(spark: SparkSession, table: str, part: str) -> None:
+    """Tell all readers of the tick table to pass over a pending ``part``."""
+    entry = spark.range(1, numPartitions=1).select(F.current_timestamp().alias("merged_at"))
+    entry.write.mode("append").parquet(f"{table}/{MERGED_PARTS}/part={part}")
 
-def merge_pending_ticks(spark: SparkSession, table: str, run_id: str) -> None:
+
+def merge_pending_ticks(spark: SparkSession, table: str, run_id: str | None = None) -> None:
     """Upsert the tick table's pending part. Repeating that after a failure does no harm.
 
-    The folders of the run ``run_id`` are then removed. Those that an interrupted run left are marked as merged.
+    The parts of the caller's own run ``run_id`` are then removed. Those that an interrupted run left are marked.
     """
-    if folders := _pending_folders(spark, table):
-        pending = spark.read.schema(NUMBERED_TICK).parquet(*folders)
+    if parts := pending_parts(spark, table):
+        pending = spark.read.schema(PENDING_TICK).parquet(*parts.values())
         upsert_ticks(pending, table, LAST_ARRIVAL, fit_slices(pending))
-    for folder in folders:
-        file_system, marker = hadoop_path(spark, f"{folder}/_MERGED")
-        if marker.getParent().getName().startswith(run_id):
-            file_system.delete(marker.getParent(), True)
+    for part, folder in parts.items():
+        if run_id and part.startswith(run_id):
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
         else:
-            file_system.createNewFile(marker)
+            mark_merged(spark, table, part)
 
 
-def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table of ticks as it stands, with the pending ones of a running stream in place of those that they correct.
+def current_ticks_sql(stored: str, pending: str) -> str:
+    """A query for the ticks of two relations together, each key once. Only the hours with pending ticks are shuffled.
 
-    Only the stored ticks within the pending ones' span of time take part in the contest.
+    The calendar bounds the number of those hours, and so their broadcast.
+    """
+    columns = ", ".join(f"`{name}`" for name in [*NUMBERED_TICK.names, "day"])
+    return f"""
+        WITH hours AS (SELECT DISTINCT day, hour FROM {pending}),
+        versions AS (
+            SELECT {columns}, freshness FROM {pending}
+            UNION ALL
+            SELECT /*+ BROADCAST(hours) */ {columns}, {STORED} FROM {stored} LEFT SEMI JOIN hours USING (day, hour)
+        ),
+        ranked AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY day, ts, instrument_token ORDER BY {", ".join(f"{each} DESC" for each in LAST_ARRIVAL)}
+            ) AS place
+            FROM versions
+        )
+        SELECT /*+ BROADCAST(hours) */ {columns} FROM {stored} LEFT ANTI JOIN hours USING (day, hour)
+        UNION ALL
+        SELECT {columns} FROM ranked WHERE place = 1
     """
-    stored = spark.read.schema(NUMBERED_TICK).parquet(table).drop("hour")
-    folders = _pending_folders(spark, table)
-    if not folders:
-        return stored
-    pending = spark.read.schema(NUMBERED_TICK).parquet(*folders).withColumn("day", utc_date("ts"))
-    first, last = pending.agg(F.min("ts"), F.max("ts")).first()
-    if first is None:
-        return stored
-    contested = F.col("ts").between(first, last)
-    winner_first = Window.partitionBy("day", "ts", "instrument_token").orderBy(*map(F.desc, LAST_ARRIVAL))
-    winners = (
-        pending.withColumn("freshness", F.lit(2))
-        .unionByName(stored.where(contested).withColumn("freshness", F.lit(1)))
-        .withColumn("version", F.row_number().over(winner_first))
-        .where(F.col("version") == 1)
-    )
-    return stored.where(~contested).union(winners.select(stored.columns))
+
+
+def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table of ticks as it stands, with the pending ones of a stream in place of those that they correct."""
+    stored, parts = spark.read.schema(NUMBERED_TICK).parquet(table), pending_parts(spark, table)
+    if not parts:
+        return stored.drop("hour")
+    pending = spark.read.schema(PENDING_TICK).parquet(*parts.values())
+    return spark.sql(current_ticks_sql("{stored}", "{pending}"), stored=stored, pending=pending)
 
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
@@ -308,36 +391,37 @@ def load_history(history: DataFrame, table: str, of_ticks: bool = False) -> None
         else:
             history = history.exceptAll(stored)
 
-    partition = {"day": utc_date("ts")}
-    if of_ticks:
-        partition["hour"] = F.floor(F.pmod(F.unix_micros("ts"), F.lit(DAY)) / HOUR)
-    (
-        history.withColumns(partition)
-        .withColumn("span", F.floor(F.unix_micros("ts") / slices.file_span))
-        .hint("rebalance", "span")
-        .drop("span")
-        .sortWithinPartitions(*partition, "ts")
-        .write.mode("append")
-        .partitionBy(*partition)
-        .parquet(table)
-    )
+    partition = day_and_hour() if of_ticks else {"day": utc_date("ts")}
+    clustered_writer(history.withColumns(partition), list(partition), slices).mode("append").parquet(table)
     file_system.createNewFile(loaded)
 
 
+def create_tick_table(spark: SparkSession, table: str) -> None:
+    """Create the tick table if it is absent."""
+    create_table(spark, table, NUMBERED_TICK, divided_also_by="hour")
+
+
 def create_store(spark: SparkSession, store_dir: str) -> None:
     """Create those of the store's five tables that are absent."""
-    for name, schema in STORE_TABLES.items():
-        create_table(spark, f"{store_dir}/{name}", schema, divided_also_by="hour" if name == "ticks" else None)
+    create_tick_table(spark, f"{store_dir}/ticks")
+    for name in STORE_TABLES.keys() - {"ticks"}:
+        create_table(spark, f"{store_dir}/{name}", STORE_TABLES[name])
 
 
-def store_bootstrap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Create the store's tables, load the stored history and describe each table. Safe to run at every start."""
-    store_dir = store_dir or scratch_folder(spark, "store")
+def load_store(spark: SparkSession, store_dir: str, data_dir: str) -> None:
+    """Create the store's tables, merge the ticks that an interrupted run left pending, and load the stored history."""
     create_store(spark, store_dir)
+    merge_pending_ticks(spark, f"{store_dir}/ticks")
     for name in ("ticks", "features", "signals"):
         history = spark.read.schema(STORE_TABLES[name]).parquet(f"{data_dir}/stored_{name}.parquet")
         load_history(history, f"{store_dir}/{name}", of_ticks=name == "ticks")
 
+
+def store_bootstrap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Create the store's tables, load the stored history and describe each table. Safe to run at every start."""
+    store_dir = store_dir or scratch_folder(spark, "store")
+    load_store(spark, store_dir, data_dir)
+
     # The description is of the store as the next start will leave it.
     create_store(spark, store_dir)
     description = None
@@ -348,7 +432,7 @@ def store_bootstrap(spark: SparkSession, data_dir: str, store_dir: str | None =
             .count()
             .agg(
                 F.lit(name).alias("table_name"),
-                F.lit(table.drop("day", "hour").columns).alias("column_names"),
+                F.lit(table.drop("day", "hour", "tick_id", "message_id", "tick_no").columns).alias("column_names"),
                 F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
                 F.count("*").alias("day_count"),
             )
@@ -362,14 +446,16 @@ def tick_store_upsert(
 ) -> DataFrame:
     """Merge the recorded feed into the stored ticks, as after an outage, and return the tick table.
 
-    A recorded tick replaces the stored one of its instrument and event time, whenever that one arrived.
+    A recorded tick replaces the stored one of its instrument and event time, whenever that one arrived. The ticks that
+    a crashed stream left pending count as stored.
     """
     table = f"{store_dir or scratch_folder(spark, 'store')}/ticks"
     history = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
     feed = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
     dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
 
-    create_table(spark, table, TICK, divided_also_by="hour")
+    create_tick_table(spark, table)
+    merge_pending_ticks(spark, table)
     load_history(history, table, of_ticks=True)
 
     timed = feed.withColumns({"ts": F.coalesce(*EVENT_TIMES), "exchange": F.lit(settings.exchange)})
@@ -379,16 +465,36 @@ def tick_store_upsert(
     return spark.read.schema(TICK).parquet(table).select(TICK.names)
 
 
+def messages_of_lines(lines: DataFrame, *keep: Column) -> DataFrame:
+    """The messages in landed ``lines``. A damaged line is one without a time of arrival, with its text as payload."""
+    is_whole = F.col("damaged_line").isNull() & F.col("message_id").isNotNull()
+    return lines.select(
+        "message_id",
+        F.when(is_whole, F.col("received_at")).alias("received_at"),
+        F.coalesce("damaged_line", "payload").alias("payload"),
+        *keep,
+    )
+
+
 def with_parsed_ticks(messages: DataFrame) -> DataFrame:
     """Add ``ticks``, the elements of the payload; null unless the whole payload is one JSON array.
 
+    The syntax is checked first, and then each element and field is typed on its own. One that does not fit is missing,
+    and costs no other tick.
+
     Spark would accept a lone object in place of an array, and ignore text after the closing bracket. So the payload is
     parsed as the first of exactly two arrays. The second holds the payload's digest, which no payload can supply.
     """
-    seal = F.md5("payload")
-    framed = F.concat(F.lit("["), "payload", F.lit(',[{"trading_symbol":"'), seal, F.lit('"}]]'))
+    # A number with an exponent would be read as a double. In quotes it keeps all its digits.
+    seal, exact = F.md5("payload"), F.regexp_replace("payload", _EPOCH_WITH_EXPONENT, '$1"$2"')
+    framed = F.concat(F.lit("["), exact, F.lit(',[{"trading_symbol":"'), seal, F.lit('"}]]'))
+    # A variant cannot hold an object that names a field twice. Such a payload is cut into the texts of its elements.
     strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(framed, ArrayType(ArrayType(MESSAGE_TICK)), strictly)
+    texts = F.from_json(framed, "array<array<string>>", strictly)
+    parsed = F.coalesce(
+        F.try_parse_json(framed).try_cast(ArrayType(ArrayType(MESSAGE_TICK))),
+        F.transform(texts, lambda elements: F.transform(elements, lambda text: F.from_json(text, MESSAGE_TICK))),
+    )
 
     # Parsing costs more than a shuffle, so a few files are first dealt out to all cores.
     cores = messages.sparkSession.sparkContext.defaultParallelism
@@ -401,6 +507,24 @@ def with_parsed_ticks(messages: DataFrame) -> DataFrame:
     return opened.withColumn("ticks", F.when(readable, F.get("arrays", 0))).drop("arrays")
 
 
+def message_status() -> Column:
+    """Whether a message with its parsed ``ticks`` is ``ok``, ``empty`` or ``unreadable``."""
+    return F.when(F.col("ticks").isNull(), "unreadable").when(F.size("ticks") == 0, "empty").otherwise("ok")
+
+
+def quarantine_messages(parsed: DataFrame, table: str) -> int:
+    """Append the unreadable messages that the quarantine ``table`` lacks; returns how many were unreadable."""
+    spark, received_at = parsed.sparkSession, F.col("received_at")
+    rejected = parsed.where(F.col("ticks").isNull()).select(FEED_MESSAGE.names)
+    count, first, last = rejected.agg(F.count("*"), F.min(received_at), F.max(received_at)).first()
+    create_partition(spark, table, FEED_MESSAGE)
+    if count:
+        known = spark.read.schema(FEED_MESSAGE).parquet(table)
+        known = known.where(received_at.between(first, last) | received_at.isNull())
+        rejected.subtract(known).write.mode("append").parquet(table)
+    return count
+
+
 def message_ticks(parsed: DataFrame) -> DataFrame:
     """One nested tick per array element, numbered in ``tick_no``, with its event time and where that came from."""
     at_exchange, at_last_trade = F.nullif("exchange_timestamp", F.lit(0)), F.nullif("last_trade_time", F.lit(0))
@@ -440,7 +564,7 @@ def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         with_parsed_ticks(messages)
         .select(
             "message_id",
-            F.when(ticks.isNull(), "unreadable").when(F.size(ticks) == 0, "empty").otherwise("ok").alias("status"),
+            message_status().alias("status"),
             F.array_size(ticks).cast("long").alias("ticks"),
             F.array_size(without_token).cast("long").alias("without_token"),
             F.array_size(without_price).cast("long").alias("without_price"),
@@ -465,37 +589,23 @@ def message_file_ingest(
     landed as such files first. Loading the same files twice changes nothing.
     """
     store_dir = store_dir or scratch_folder(spark, "store")
-    line_format = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     if messages_dir is None:
         messages_dir = scratch_folder(spark, "messages")
         recorded = spark.read.schema(FEED_MESSAGE).parquet(f"{data_dir}/feed_messages.parquet")
-        recorded.write.mode("append").options(**line_format).json(messages_dir)
+        recorded.write.mode("append").save(messages_dir, **MESSAGE_FILES)
 
     dump = spark.read.schema(INSTRUMENT_DUMP).parquet(f"{data_dir}/instrument_dump.parquet")
-    lines = (
-        spark.read.schema(StructType([*FEED_MESSAGE, StructField("damaged_line", StringType())]))
-        .options(columnNameOfCorruptRecord="damaged_line", **line_format)
-        .json(messages_dir)
-    )
-    # A line that is itself damaged counts as a message without a time of arrival, with its text as the payload.
-    messages = lines.select(
-        "message_id",
-        F.when(F.col("damaged_line").isNull(), F.col("received_at")).alias("received_at"),
-        F.coalesce("damaged_line", "payload").alias("payload"),
-    )
+    messages = messages_of_lines(spark.read.load(messages_dir, schema=MESSAGE_LINE, **MESSAGE_FILES))
     unreadable = F.col("ticks").isNull()
     prepare_checkpoint_dir(spark)
     parsed = with_parsed_ticks(messages).withColumn("payload", F.when(unreadable, F.col("payload"))).checkpoint()
-
-    quarantine = f"{store_dir}/quarantine"
-    rejected = parsed.where(unreadable).select(FEED_MESSAGE.names).distinct()
-    if list_paths(spark, quarantine):
-        rejected = rejected.subtract(spark.read.schema(FEED_MESSAGE).parquet(quarantine))
-    rejected.write.mode("append").parquet(quarantine)
+    quarantine_messages(parsed, f"{store_dir}/quarantine")
 
     flat = flatten_ticks(message_ticks(parsed), ["ts", "received_at", "message_id", "tick_no", "trading_symbol"])
     flat = flat.withColumn("exchange", F.lit(settings.exchange))
     table = f"{store_dir}/ticks"
+    create_tick_table(spark, table)
+    merge_pending_ticks(spark, table)
     slices = fit_slices(flat)
     upsert_ticks(with_listing(flat, dump, slices), table, LAST_ARRIVAL, slices)
     return spark.read.schema(TICK).parquet(table).select(TICK.names)

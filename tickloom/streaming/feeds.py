@@ -1,62 +1,69 @@
-"""What the streaming jobs share: folders of landing files, replays of a recording, and the rows that a batch adds.
-
-Spark's keyed state gives all rows of a key to one task, and here a few underlyings or one busy option hold most of
-the feed. So the jobs keep their state as a table instead, such as each instrument's last ticks. Within
-``foreachBatch`` they put it in front of the new rows and apply the batch transformations, which split busy keys.
-
-A batch writes only what it adds to the state, into a folder of its own; every thirtieth writes the whole state. A batch
-that is run again after a failure reads the same folders as before, and so computes the same rows.
-"""
+"""What the streaming jobs share: folders of landing files, replays of a recording, and the rows that a batch adds."""
 
 import logging
 import math
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.timelines import MAX_BROADCAST_ROWS, Slices, fit_slices
 from tickloom.sources.storage import hadoop_path, list_paths
+from tickloom.streaming.state import PERIOD, TimeLog, period_of
 
 log = logging.getLogger(__name__)
 
 ARRIVAL_ORDER = ["received_at", "tick_id"]
 
-BATCHES_PER_SNAPSHOT = 30
-
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 16_000, 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
 class FileFeed:
-    """A folder in which Parquet files land in the order of their rows.
+    """A folder in which files land in the order of their rows.
 
     Attributes:
-        files_per_batch: limits a batch, so that a backlog waits and nothing is shed.
+        files_per_batch: if given, limits a batch by its number of files in place of its bytes.
         poll_every: how often to look for new files, such as "500 milliseconds". With None a job takes what has landed
             and ends.
         set_aside_in: a folder for rows that land out of order. Without one, a job that depends on the order fails.
+        bytes_per_batch: limits a batch, so that a backlog waits and nothing is shed. A larger file is a batch alone.
     """
 
     folder: str
-    files_per_batch: int = 1_000
+    files_per_batch: int | None = None
     poll_every: str | None = None
     set_aside_in: str | None = None
+    bytes_per_batch: int = 1 << 32
 
     @property
     def trigger(self) -> dict:
         return {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
 
-    def files_after(self, spark: SparkSession, landed_at: datetime | None) -> int:
-        """The backlog of a batch whose newest file ``landed_at`` that time. Files are listed and not opened."""
-        files = spark.read.format("binaryFile").load(self.folder)
-        return files.where(F.col("modificationTime") > landed_at).count()
+    def stream(self, spark: SparkSession, schema: StructType, format: str = "parquet", **options: str) -> DataFrame:
+        """The rows of the landing files as a stream of limited batches."""
+        limit = "maxFilesPerTrigger" if self.files_per_batch else "maxBytesPerTrigger"
+        reader = spark.readStream.option(limit, self.files_per_batch or self.bytes_per_batch)
+        return reader.load(self.folder, format, schema, **options)
+
+    def backlog(self, spark: SparkSession, taken_until: datetime | None) -> tuple[int, datetime | None]:
+        """How many files landed after ``taken_until``, and when the newest of all did. No file is opened."""
+        files, landed = spark.read.format("binaryFile").load(self.folder), F.col("modificationTime")
+        return tuple(files.agg(F.count_if(landed > taken_until), F.max(landed)).first())
+
 
+def landing_time() -> Column:
+    """When the file of a row of ``FileFeed.stream`` landed, as the column ``landed_at``."""
+    return F.col("_metadata.file_modification_time").alias("landed_at")
 
-def replay(recorded: DataFrame, time: str, folder: str, batches: int = 3) -> FileFeed:
+
+def replay(
+    recorded: DataFrame, time: str, folder: str, batches: int = 3, format: str = "parquet", **options: str
+) -> FileFeed:
     """Land ``recorded`` rows in order of ``time``, one of about equal ``batches`` after the other.
 
     A recording is landed in ``folder`` only once, so that a stream which is run again resumes on the same files.
@@ -78,33 +85,12 @@ def replay(recorded: DataFrame, time: str, folder: str, batches: int = 3) -> Fil
         landing = f"{folder}/{uuid.uuid4().hex}"
         for number in range(len(cuts) + 1):
             rows = recorded.where(part == number).repartition(files)
-            rows.write.option("maxRecordsPerFile", 0).parquet(f"{landing}/batch-{number:05d}")
+            rows.write.option("maxRecordsPerFile", 0).save(f"{landing}/batch-{number:05d}", format, **options)
         file_system, marker = hadoop_path(spark, f"{landing}/_LANDED")
         file_system.createNewFile(marker)
 
     landing = list_paths(spark, f"{folder}/*/_LANDED")[0].removesuffix("/_LANDED")
-    return FileFeed(f"{landing}/batch-*", len(list_paths(spark, f"{landing}/batch-00000/*.parquet")))
-
-
-@dataclass(frozen=True)
-class StateFolders:
-    """Where a batch finds its state and leaves its own. The folders form a ring, so the state does not pile up.
-
-    Attributes:
-        before: the last snapshot and the additions since; empty for the first batch.
-        after: the batch's own folder.
-        is_snapshot: whether the batch must write the whole state there, and not only what it adds.
-    """
-
-    before: list[str]
-    after: str
-    is_snapshot: bool
-
-    @classmethod
-    def of_batch(cls, batch_id: int, table: str) -> "StateFolders":
-        last_snapshot = max(batch_id - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        *before, after = (f"{table}/slot={n % (BATCHES_PER_SNAPSHOT + 1)}" for n in range(last_snapshot, batch_id + 1))
-        return cls(before, after, batch_id % BATCHES_PER_SNAPSHOT == 0)
+    return FileFeed(f"{landing}/batch-*", len(list_paths(spark, f"{landing}/batch-00000/part-*")))
 
 
 @dataclass(frozen=True)
@@ -126,6 +112,18 @@ class Arrivals:
     slices: Slices
     is_retry: bool
 
+    def unpacked_to(self, ticks: DataFrame, count: int) -> "Arrivals":
+        """These arrivals as the ``count`` ticks that they hold."""
+        slices = fit_slices(ticks, time="received_at", row_count=count)
+        return replace(self, rows=ticks, tokens=_tokens_of(ticks, count), slices=slices)
+
+
+def _tokens_of(rows: DataFrame, count: int) -> DataFrame | None:
+    if "instrument_token" not in rows.columns:
+        return None
+    tokens = rows.select("instrument_token").distinct()
+    return F.broadcast(tokens) if count <= MAX_BROADCAST_ROWS else tokens
+
 
 def new_arrivals(
     batch: DataFrame, batch_id: int, ledger: str, key: list[str], feed: FileFeed, ties_in_order: bool = True
@@ -134,7 +132,8 @@ def new_arrivals(
 
     ``key`` identifies a row and orders the stream: a time, and then columns that break ties. Without ``ties_in_order``
     only the time must not go back. Repeats are recognised in the table ``ledger``, to which every batch adds its keys.
-    A batch that follows on from the one before reads only that one's part of it.
+    A batch that follows on from the one before reads only that one's part of it. One that reaches back in time reads
+    the periods that its old rows fall in.
 
     A row that is no repeat and comes too late is never discarded: it is set aside if the feed has a place for that,
     and otherwise the batch fails.
@@ -142,7 +141,8 @@ def new_arrivals(
     spark, micros = batch.sparkSession, F.unix_micros(key[0])
     row_key, stored_key, is_seen = F.struct(micros.alias("micros"), *key[1:]), F.col("key"), F.col("is_seen")
     keys = batch.select(row_key.alias("key"))
-    recent = spark.read.schema(keys.schema).parquet(f"{ledger}/batch_id={batch_id - 1}") if batch_id else keys.limit(0)
+    earlier = TimeLog(spark, ledger, keys.schema, stored_key["micros"], batch_id)
+    recent = earlier.newest()
     own_time = F.when(~is_seen, stored_key["micros"])
     count, first, last, last_seen = (
         keys.withColumn("is_seen", F.lit(False))
@@ -155,7 +155,7 @@ def new_arrivals(
     if count and last_seen and first <= previous:
         seen = recent
         if first < previous:
-            seen = spark.read.schema(keys.schema).parquet(ledger).where(F.col("batch_id") < batch_id)
+            seen = earlier.within(batch.where(micros <= previous).agg(F.collect_set(period_of(micros))).first()[0])
         rows = rows.join(seen.where(stored_key["micros"].between(first, last)), row_key == stored_key, "left_anti")
         frontier = F.struct(*map(F.lit, last_seen)).cast(keys.schema["key"].dataType.simpleString())
         is_late = row_key < frontier if ties_in_order else micros < previous
@@ -175,14 +175,10 @@ def new_arrivals(
         first = last = previous or 0
 
     # The keys of the last instant are carried along, because the next batch may go on among them.
-    is_retry = bool(list_paths(spark, f"{ledger}/batch_id={batch_id}/_SUCCESS"))
-    if not is_retry:
-        added = rows.select(row_key.alias("key")).union(recent.where(stored_key["micros"] == last))
-        added.write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
-
-    slices, tokens = fit_slices(batch, time=key[0], row_count=count), None
-    if "instrument_token" in batch.columns:
-        tokens = batch.select("instrument_token").distinct()
-        tokens = F.broadcast(tokens) if count <= MAX_BROADCAST_ROWS else tokens
+    added = rows.select(row_key.alias("key")).union(recent.where(stored_key["micros"] == last))
+    slices = fit_slices(batch, time=key[0], row_count=count)
+    earlier.add(added.coalesce(slices.tasks), first // PERIOD, last // PERIOD)
+
     first, last, previous = (None if n is None else _EPOCH + timedelta(microseconds=n) for n in (first, last, previous))
-    return Arrivals(rows.distinct().coalesce(slices.tasks), tokens, first, last, previous, slices, is_retry)
+    distinct = rows.distinct().coalesce(slices.tasks)
+    return Arrivals(distinct, _tokens_of(batch, count), first, last, previous, slices, earlier.is_retry)

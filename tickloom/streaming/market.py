@@ -27,8 +27,10 @@ from tickloom.plans.options import market_marks, with_market_state
 from tickloom.schemas import CALL, EVENT_TIMES, FEATURE_ROW, FEED_TICK, INDEX, INSTRUMENT_DUMP, PUT, TICK
 from tickloom.settings import DEFAULTS, Settings
 from tickloom.sources.instruments import with_listing
-from tickloom.sources.storage import create_table, hadoop_path, list_paths, scratch_folder
-from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, StateFolders, new_arrivals, replay
+from tickloom.sources.storage import create_table, hadoop_path, scratch_folder
+from tickloom.streaming.feeds import ARRIVAL_ORDER, FileFeed, landing_time, new_arrivals, replay
+from tickloom.streaming.state import StateFolders, read_notes
+from tickloom.streaming.watch import FeedWatch
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +57,7 @@ def latest_quote_stream(
         feed = replay(needed, "received_at", f"{store_dir}/replays/quotes")
 
     quotes = (
-        spark.readStream.schema(FEED_TICK)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
+        feed.stream(spark, FEED_TICK)
         .where(F.col("instrument_token") != 0)
         .select(
             "instrument_token",
@@ -92,7 +92,8 @@ def ingest_stats_stream(
 ) -> DataFrame:
     """Count the ticks received every 30 seconds and log progress and backlog; returns counts, totals and rates.
 
-    Each batch stores its own counts, which are summed on reading. So every row counts, however late its file lands.
+    Each batch stores its own counts, which are summed on reading. So every row counts, however late its file lands. The
+    state of the feed is logged on a timer too, so it is known while nothing arrives.
     """
     store_dir = store_dir or scratch_folder(spark, "store")
     table = f"{store_dir}/ingest_intervals"
@@ -100,12 +101,8 @@ def ingest_stats_stream(
         recorded = spark.read.schema(FEED_TICK).parquet(f"{data_dir}/feed_ticks.parquet")
         feed = replay(recorded.select(ARRIVAL_ORDER), "received_at", f"{store_dir}/replays/ingest_intervals")
 
-    arriving = (
-        spark.readStream.schema(FEED_TICK)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
-        .select("received_at", F.col("_metadata.file_modification_time").alias("landed_at"))
-    )
+    arriving = feed.stream(spark, FEED_TICK).select("received_at", landing_time())
+    watch = FeedWatch(spark, {"ticks": feed}, settings.stats_seconds)
     schema = "window_start timestamp, ticks long, last_received_at timestamp"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -118,13 +115,15 @@ def ingest_stats_stream(
             .partitionBy("day", "batch_id")
             .parquet(table)
         )
+        counted, landed_at = batch.agg(F.count("*"), F.max("landed_at")).first()
+        watch.count("ticks", counted, landed_at)
         if log.isEnabledFor(logging.INFO):
-            counted, landed_at = batch.agg(F.count("*"), F.max("landed_at")).first()
-            log.info("%d ticks counted, %d files waiting", counted, feed.files_after(spark, landed_at))
+            log.info("%d ticks counted, %d files waiting", counted, feed.backlog(spark, landed_at)[0])
 
     create_table(spark, table, schema, divided_also_by="batch_id")
     writer = arriving.writeStream.foreachBatch(process).trigger(**feed.trigger)
-    writer.start(checkpointLocation=f"{store_dir}/checkpoints/ingest_intervals").awaitTermination()
+    with watch.reporting_on(writer.start(checkpointLocation=f"{store_dir}/checkpoints/ingest_intervals")) as query:
+        query.awaitTermination()
 
     # The running total is that within the day plus those of the days before, of which the calendar has few.
     intervals = (
@@ -175,9 +174,7 @@ def put_call_ratio_stream(
         feed = replay(recorded.select(columns), "received_at", f"{store_dir}/replays/put_call_ratios")
 
     arriving = (
-        spark.readStream.schema(FEED_TICK)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
+        feed.stream(spark, FEED_TICK)
         .where(F.col("instrument_token") != 0)
         .select(*columns, F.col("received_at").alias("ts"))
     )
@@ -229,9 +226,7 @@ def spot_asof_stream(
         feed = replay(recorded.select(columns), "received_at", f"{store_dir}/replays/option_spots")
 
     arriving = (
-        spark.readStream.schema(FEED_TICK)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
+        feed.stream(spark, FEED_TICK)
         .where(F.col("instrument_token") != 0)
         .select(*columns, F.col("received_at").alias("ts"))
         .fillna(0, "last_price")
@@ -291,9 +286,7 @@ def late_tick_indicator_stream(
         feed = replay(needed, "received_at", f"{store_dir}/replays/indicators")
 
     arriving = (
-        spark.readStream.schema(FEED_TICK)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
+        feed.stream(spark, FEED_TICK)
         .where(F.col("instrument_token") != 0)
         .select(*ARRIVAL_ORDER, "instrument_token", F.coalesce(*EVENT_TIMES).alias("ts"), "last_price", "volume", "oi")
         .fillna(0)
@@ -392,8 +385,8 @@ def forward_label_stream(
         recorded = spark.read.schema(TICK).parquet(f"{data_dir}/stored_ticks.parquet")
         tick_feed = replay(recorded.select(tick_columns), "ts", f"{store_dir}/replays/label_ticks")
 
-    features = spark.readStream.load(feed.folder, "parquet", FEATURE_ROW, maxFilesPerTrigger=feed.files_per_batch)
-    ticks = spark.readStream.load(tick_feed.folder, "parquet", TICK, maxFilesPerTrigger=tick_feed.files_per_batch)
+    features = feed.stream(spark, FEATURE_ROW)
+    ticks = tick_feed.stream(spark, TICK)
     both = features.select(*feature_columns, F.lit(False).alias("is_tick")).unionByName(
         ticks.select(*tick_columns, F.lit(True).alias("is_tick")), allowMissingColumns=True
     )
@@ -442,7 +435,7 @@ def forward_label_stream(
     query.awaitTermination()
     if input_ends:
         file_system.createNewFile(ended)
-        batches = len(list_paths(spark, f"{checkpoint}/seen_ticks/batch_id=*"))
+        batches = max(read_notes(spark, f"{checkpoint}/seen_ticks"), default=-1) + 1
         last_state = StateFolders.of_batch(batches, f"{checkpoint}/waiting").before[-1:]
         write_labels(spark.read.schema(both.schema).parquet(*last_state), F.lit(True), batches)
     return spark.read.schema(schema).parquet(table).drop("day", "batch_id")
