@@ -2,6 +2,7 @@
 
 import json
 import threading
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +16,8 @@ from tests.compare import assert_same_rows, assert_same_signals, pairwise_auc, r
 from tests.market import at, learnable_history, write_tables
 from tickloom.plans import fitting, labels, training
 from tickloom.plans.evaluation import classifier_metrics
-from tickloom.plans.signals import load_models, sequence_score, signal_generation, tree_score
+from tickloom.plans.registry import load_models
+from tickloom.plans.signals import sequence_score, signal_generation, tree_score
 from tickloom.schemas import FEATURES
 from tickloom.settings import Settings
 from tickloom.streaming import live
@@ -51,7 +53,7 @@ def held_out(spark, learnable, shared_store):
     return training.tree_model_train(spark, learnable, shared_store, settings=SMALL)
 
 
-def test_the_stored_trees_give_the_probabilities_of_sparks_own_model(spark, learnable, held_out):
+def test_the_stored_trees_give_the_probabilities_of_sparks_own_model(spark, learnable, held_out, shared_store):
     matrix = labels.training_matrix(spark, learnable).withColumn("features", array_to_vector("features"))
     train, test = matrix.where(F.col("split") == "train"), matrix.where(F.col("split") == "test")
     assert_same_rows(held_out.select(*KEY, "label"), test.select(*KEY, "label"))
@@ -60,6 +62,8 @@ def test_the_stored_trees_give_the_probabilities_of_sparks_own_model(spark, lear
     yardstick = boosting.fit(train)
     judged = yardstick.transform(test).select(*KEY, "label", vector_to_array("probability")[1].alias("prob_up"))
     assert_same_rows(held_out, judged)
+    model = rows_of(spark.read.parquet(f"{shared_store}/tree_models.parquet"), "saved_at")[0]
+    assert model["importance"] == pytest.approx(yardstick.featureImportances.toArray())
     assert pairwise_auc(rows_of(held_out)) > 0.9
 
 
@@ -85,6 +89,36 @@ def test_the_telling_feature_is_the_most_important(spark, learnable):
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
+def test_constant_features_all_have_importance_zero(spark, history, tmp_path):
+    constant = [row | dict.fromkeys(FEATURES, 100.0) for row in history["stored_features"]]
+    data_dir = write_tables(tmp_path, **history | {"stored_features": constant})
+    ranked = rows_of(training.tree_feature_importance(spark, data_dir, settings=SMALL), "importance_rank")
+    assert [(row["feature"], row["learned"], row["importance"]) for row in ranked] == [(f, True, 0) for f in FEATURES]
+
+
+def test_scopes_are_fitted_in_order_and_side_by_side_each_thread_in_its_own_pool(spark):
+    session, together, fitted = spark.newSession(), threading.Barrier(4, timeout=30), []
+    session.conf.set(fitting.MODELS_AT_A_TIME_OPTION, 4)
+
+    def fit(scope) -> None:
+        fitted.append((scope.id, spark.sparkContext.getLocalProperty("spark.scheduler.pool")))
+        together.wait()
+
+    fitting.side_by_side(session.range(0, 32, numPartitions=5), fit)
+    assert [number // 4 for number, _ in fitted] == [number // 4 for number in range(32)]
+    assert len({pool for _, pool in fitted}) == 4
+    assert spark.sparkContext.getLocalProperty("spark.scheduler.pool") is None
+
+    def fail_on_the_first(scope) -> None:
+        fitted.append(1 / scope.id)
+        time.sleep(0.2)
+
+    fitted.clear()
+    with pytest.raises(ZeroDivisionError):
+        fitting.side_by_side(session.range(32), fail_on_the_first)
+    assert len(fitted) < 8
+
+
 @pytest.mark.usefixtures("small_tasks", "no_broadcasts")
 def test_neither_held_out_rows_nor_task_sizes_change_the_model(spark, history, held_out, shared_store, tmp_path):
     cut = rows_of(held_out, *KEY)[0]["ts"]
@@ -292,9 +326,12 @@ def test_missing_feature_columns_are_named(spark, learnable, tmp_path):
         training.tree_model_train(spark, learnable, features_path=incomplete)
 
 
-def test_a_full_size_model_of_the_recorded_history_survives_reloading(spark, data_root):
+def test_a_full_size_model_of_the_recorded_history_survives_reloading(spark, data_root, store):
     folder = str(data_root / "sf0.01")
-    scored = training.model_save_reload(spark, folder)
+    scored = training.model_save_reload(spark, folder, store)
+    (model,), _ = load_models(spark, "tree", [store])
+    top_five = {FEATURES[number] for number in np.argsort(model["importance"])[-5:]}
+    assert top_five & {"order_book_imbalance", "depth_imbalance_l3"}
     assert scored.agg(F.every(F.col("learned") & (F.col("prob_before") == F.col("prob_up")))).first()[0]
     held_out = labels.training_matrix(spark, folder).where(F.col("split") == "test").join(scored, list(KEY))
     assert pairwise_auc(rows_of(held_out)) > 0.75

@@ -1,6 +1,8 @@
 """The two learning algorithms. Each fits any number of models, one per ``scope``, and returns them as table rows.
 
-Trees are boosted by Spark ML, several models at a time. The sequence models take a single pass however many there are.
+Trees are boosted by Spark ML, as many models at a time as the cluster has room for. Only the boosting itself is done
+model by model: scaling before it and restating after it are one job each for all. The sequence models take a single pass
+however many there are.
 
 Both functions take training examples with ``scope``, the columns of ``FEATURE_KEY``, ``label``, the vector ``x``, and
 their scope's counts ``train_rows`` and ``train_up``.
@@ -8,8 +10,10 @@ their scope's counts ``train_rows`` and ``train_up``.
 
 import logging
 import math
+import os
 import sys
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -27,6 +31,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tickloom.plans.labels import feature_scalers
 from tickloom.schemas import FEATURE_KEY, FEATURES, SEQUENCE_MODEL, TREE_MODEL
 from tickloom.settings import Settings
+from tickloom.sources.storage import list_paths
 
 log = logging.getLogger(__name__)
 
@@ -35,50 +40,99 @@ _OUTCOME = [StructField("state", IntegerType()), StructField("error", StringType
 FITTED_TREES = StructType([*TREE_MODEL, *_OUTCOME])
 FITTED_SEQUENCE_MODELS = StructType([*SEQUENCE_MODEL, *_OUTCOME])
 
-# Boosting runs a short job for every level of every tree, so one model alone leaves most of a cluster idle.
-MODELS_AT_A_TIME = 8
+# The session option that says how many tree models are boosted at a time, in place of ``models_at_a_time``'s choice.
+MODELS_AT_A_TIME_OPTION = "spark.tickloom.modelsAtATime"
 
 # Each strength of regularisation gives one state of a sequence model; the held-out rows choose among them.
 RIDGES = (0.01, 0.1, 1.0, 10.0)
 
 
+def models_at_a_time(spark: SparkSession) -> int:
+    """How many fits keep the cluster busy.
+
+    Boosting runs a short job for every level of every tree, and a fit spends much of its time in the driver. So there
+    are two for each core of the cluster, unless that is more than the driver's own cores can serve.
+    """
+    default = min(2 * spark.sparkContext.defaultParallelism, 4 * (os.cpu_count() or 1))
+    return int(spark.conf.get(MODELS_AT_A_TIME_OPTION, str(default)))
+
+
+def side_by_side(scopes: DataFrame, fit: Callable[[Row], None]) -> None:
+    """Call ``fit`` for every row of ``scopes``, in order, on ``models_at_a_time`` threads. A failure ends them all.
+
+    The rows reach the driver one partition at a time. Each thread has a scheduler pool of its own, so that with
+    ``spark.scheduler.mode=FAIR`` a large model does not hold up the small ones, and none of them holds up a stream.
+    """
+    spark, waiting = scopes.sparkSession, scopes.toLocalIterator()
+    turn, failed = threading.Lock(), threading.Event()
+
+    def work(pool_name: str) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool_name)
+        try:
+            while not failed.is_set():
+                with turn:
+                    scope = next(waiting, None)
+                if scope is None:
+                    return
+                fit(scope)
+        except Exception:
+            failed.set()
+            raise
+
+    threads = models_at_a_time(spark)
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), f"boosting {n}") for n in range(threads)]
+    for thread in running:
+        thread.result()
+
+
 def fit_trees(examples: DataFrame, settings: Settings, folder: str, keep_going: bool) -> DataFrame:
-    """One boosted-tree model for each scope, as rows that lie in the scratch ``folder``.
+    """One boosted-tree model for each scope, as rows that are read from the scratch ``folder``.
 
     With ``keep_going`` a scope that fails gets an ``error`` and the others are still fitted. Otherwise it raises.
     """
-    spark = examples.sparkSession
-    examples = examples.withColumn("model", F.sha2("scope", 256))
-    stored = examples.select(*FEATURE_KEY, "label", "x", "model")
-    stored.hint("rebalance", "model").write.partitionBy("model").parquet(f"{folder}/examples")
+    spark, counts = examples.sparkSession, ["model", "scope", "train_rows", "train_up"]
+    examples = examples.withColumn("model", F.sha2("scope", 256)).select(*counts, *FEATURE_KEY, "label", "x")
+    examples.hint("rebalance", "model").write.partitionBy("model").parquet(f"{folder}/examples")
+
+    by_feature = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale", "std")))
+    scopes = (
+        feature_scalers(spark.read.schema(examples.schema).parquet(f"{folder}/examples"), *counts)
+        .groupBy(counts)
+        .agg(*(by_feature[name].alias(f"scaler_{name}") for name in ("mean", "scale", "std")))
+        .checkpoint()
+    )
 
-    @inheritable_thread_target(spark)
     def fit(scope: Row) -> None:
-        rows = spark.read.schema(stored.drop("model").schema).parquet(f"{folder}/examples/model={scope.model}")
+        rows = spark.read.schema(examples.drop(*counts).schema).parquet(f"{folder}/examples/model={scope.model}")
         try:
-            fitted = _boost(rows, scope, settings, f"{folder}/boosted/{scope.model}")
+            _boost(rows, scope, settings, f"{folder}/boosted/{scope.model}")
         except Exception as failure:
             if not keep_going:
                 raise
             log.exception("Boosting failed for %s", scope.scope)
-            fitted = spark.createDataFrame([(f"Boosting failed: {failure}",)], "error string")
-        fitted.withColumn("scope", F.lit(scope.scope)).write.parquet(f"{folder}/fitted/{scope.model}")
+            outcome = F.lit(scope.scope).alias("scope"), F.lit(f"Boosting failed: {failure}").alias("error")
+            spark.range(1, numPartitions=1).select(*outcome).write.parquet(f"{folder}/failed/{scope.model}")
+
+    # The largest go first, so that none of them is left to run alone at the end.
+    side_by_side(scopes.orderBy(F.desc("train_rows"), "model"), fit)
 
-    scopes = examples.select("model", "scope", "train_rows", "train_up").distinct().collect()
-    with ThreadPoolExecutor(MODELS_AT_A_TIME) as pool:
-        list(pool.map(fit, scopes))
-    return spark.read.schema(FITTED_TREES).parquet(*(f"{folder}/fitted/{scope.model}" for scope in scopes))
+    failed = spark.read.schema(FITTED_TREES).parquet(*list_paths(spark, f"{folder}/failed"), recursiveFileLookup=True)
+    if not (saved := list_paths(spark, f"{folder}/boosted/*/data/*.parquet")):
+        return failed
+    models = _restated(spark.read.parquet(*saved), settings).join(scopes, "model").join(failed, "scope", "anti")
+    return failed.unionByName(models, allowMissingColumns=True).select(FITTED_TREES.names)
 
 
-def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> DataFrame:
-    """Fit a ``GBTClassifier`` to standardised, weighted ``rows``, and restate it as one row of the models table."""
+def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> None:
+    """Fit a ``GBTClassifier`` to standardised, weighted ``rows``, and save it in ``folder``."""
+    if not all(map(math.isfinite, scope.scaler_mean + scope.scaler_std)):
+        raise FloatingPointError("a feature's variance overflows")
     # Spark draws the sample for its bins partition by partition. These partitions depend on nothing but the rows.
     partitions = math.ceil(max(math.sqrt(scope.train_rows / 10_000), scope.train_rows / 1_000_000))
     rows = rows.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(FEATURE_KEY)
-    scalers = sorted(feature_scalers(rows).collect())
-    if not all(math.isfinite(scaler.mean) and math.isfinite(scaler.std) for scaler in scalers):
-        raise FloatingPointError("a feature's variance overflows")
-    scaled = F.array(*((F.col("x")[scaler.feature_no] - scaler.mean) / scaler.scale for scaler in scalers))
+    scalers = enumerate(zip(scope.scaler_mean, scope.scaler_scale))
+    scaled = F.array(*((F.col("x")[number] - mean) / scale for number, (mean, scale) in scalers))
     weight = F.when(F.col("label") == 1, (scope.train_rows - scope.train_up) / scope.train_up).otherwise(1.0)
     # Without the checkpoint, each of the thousands of short tasks would be sent the plan that makes these rows.
     matrix = rows.select("label", array_to_vector(scaled).alias("features"), weight.alias("weight")).checkpoint()
@@ -93,6 +147,12 @@ def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> Data
     ).fit(matrix)
     model.write().session(rows.sparkSession).save(folder)
 
+
+def _restated(saved: DataFrame, settings: Settings) -> DataFrame:
+    """The ``trees`` and the ``importance`` of each ``model``, from the files in which Spark ML saved their nodes."""
+    model = F.regexp_extract("_metadata.file_path", "([^/]+)/data/[^/]+$", 1)
+    nodes = saved.select(model.alias("model"), "treeID", "nodeData.*")
+
     # Spark sends a value that equals the threshold below, and takes twice the sum of its trees as the log-odds. The
     # models table sends it above, and takes the plain sum.
     is_split, limit = F.col("leftChild") >= 0, F.get("split.leftCategoriesOrThreshold", 0)
@@ -105,17 +165,26 @@ def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> Data
         F.when(is_split, F.col("rightChild")).alias("above"),
         F.when(~is_split, 2 * tree_weight * F.col("prediction")).alias("leaf"),
     )
-    return (
-        rows.sparkSession.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .groupBy("treeID")
+    trees = (
+        nodes.groupBy("model", "treeID")
         .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("tree"))
+        .groupBy("model")
         .agg(F.sort_array(F.collect_list(F.struct("treeID", "tree")))["tree"].alias("trees"))
-        .withColumn("scaler_mean", F.lit([scaler.mean for scaler in scalers]))
-        .withColumn("scaler_scale", F.lit([scaler.scale for scaler in scalers]))
-        .withColumn("importance", F.lit(model.featureImportances.toArray().tolist()))
     )
 
+    # A split counts by its gain and by the weight of the rows that reach it, the first of its statistics.
+    gain = F.when(is_split, F.col("gain") * F.get("impurityStats", 0))
+    gains = F.map_from_entries(F.collect_list(F.struct("featureIndex", "gain")))
+    shares = [F.try_divide(F.col("gains")[number], F.col("total")) for number in range(len(FEATURES))]
+    importances = (
+        nodes.groupBy("model", "split.featureIndex")
+        .agg(F.sum(gain).alias("gain"))
+        .groupBy("model")
+        .agg(gains.alias("gains"), F.sum("gain").alias("total"))
+        .select("model", F.array(*(F.coalesce(share, F.lit(0.0)) for share in shares)).alias("importance"))
+    )
+    return trees.join(importances, "model")
+
 
 class _Moments(NamedTuple):
     """The count, mean and scatter matrix of some vectors."""

@@ -51,6 +51,11 @@ class Settings:
     min_leaf_share: float = 0.05
     min_sequence_rows: int = 200
     sequence_steps: int = 60
+    network_layers: int = 2
+    network_units: int = 128
+    network_dropout: float = 0.2
+    network_passes: int = 30
+    network_learning_rate: float = 0.002
 
     # Signals
     min_sequence_steps: int = 5
@@ -70,6 +75,8 @@ class Settings:
             raise ValueError("tree_depth must be at least 1 and at most 8")
         if not 50 < self.confidence_pct <= 100:
             raise ValueError("confidence_pct must be above 50 and at most 100")
+        if min(self.network_layers, self.network_units, self.network_passes) < 1 or not 0 <= self.network_dropout < 1:
+            raise ValueError("A network needs a layer, a unit and a pass, and a dropout of at least 0 and below 1")
         if self.min_sequence_steps > self.sequence_steps:
             raise ValueError("min_sequence_steps cannot exceed sequence_steps")
 
