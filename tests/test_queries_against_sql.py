@@ -7,8 +7,8 @@ from tickloom.plans import duckdb_sql as plans_sql
 from tickloom.plans import evaluation, features, labels, monitoring, options, signals
 from tickloom.sources import duckdb_sql as sources_sql
 from tickloom.sources import instruments, ticks
+from tickloom.streaming import bars, heartbeat, live, market
 from tickloom.streaming import duckdb_sql as streaming_sql
-from tickloom.streaming import live, market
 
 STATED_IN_SQL = {
     ticks.store_bootstrap: sources_sql.STORE_SUMMARY,
@@ -81,6 +81,9 @@ STATED_IN_SQL = {
     live.signal_cooldown_stream: streaming_sql.SIGNALS_IN_LOG_ORDER,
     market.ingest_stats_stream: streaming_sql.INGEST_RATES,
     market.forward_label_stream: streaming_sql.FORWARD_LABELS,
+    live.store_sql_overview: streaming_sql.STORE_BY_DAY_AND_SYMBOL,
+    bars.minute_bars_stream: streaming_sql.MINUTE_BARS,
+    heartbeat.feed_heartbeat_stream: streaming_sql.CONNECTION_REPORTS,
 }
 
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)

@@ -10,13 +10,15 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans import evaluation, features, labels, monitoring, options, signals, training
+from tickloom.plans import evaluation, features, labels, monitoring, options, recurrent, signals, training
 from tickloom.settings import DEFAULTS
 from tickloom.sources import instruments, ticks
-from tickloom.streaming import live, market
+from tickloom.sources.catalog import name_store_tables
+from tickloom.streaming import bars, heartbeat, live, market, messages
 from tickloom.streaming.feeds import FileFeed
 
-MODULES = [instruments, ticks, features, options, labels, training, signals, evaluation, monitoring, market, live]
+MODULES = [instruments, ticks, features, options, labels, training, recurrent, signals, evaluation, monitoring]
+MODULES += [market, bars, heartbeat, live, messages]
 
 # A job is a function whose first two arguments are the session and the folder of input tables.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,6 +39,8 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark merge the small partitions of a cached micro-batch.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Models that are trained side by side, and a stream beside them, each get their share of the cluster.
+    "spark.scheduler.mode": "FAIR",
 }
 
 
@@ -51,19 +55,32 @@ JOB_OPTIONS = {
     "ticks_path": {"help": "table to read in place of stored_ticks, such as STORE/ticks"},
     "signals_path": {"help": "table to read in place of stored_signals, such as STORE/signals"},
     "messages_dir": {"help": "folder of landed message files"},
-    "feed": {"help": "folder in which the input lands as Parquet files; without it the recording is replayed"},
+    "feed": {"help": "folder in which the input lands as files; without it the recording is replayed"},
     "tick_feed": {"help": "folder in which flat ticks land as Parquet files"},
+    "message_feed": {"help": "folder in which messages land as text files"},
     "day": {"type": date.fromisoformat, "help": "UTC day, as yyyy-mm-dd"},
     "now": {"type": utc_instant, "help": "end of the lookback"},
     "symbol": {"help": "trading symbol"},
     "symbols": {"nargs": "+", "help": "trading symbols"},
     "from_universe": {"action": "store_true", "help": "take the first options of the day's universe"},
     "own_models": {"action": "store_true", "help": "use a symbol's own models where the store has them"},
-    "input_ends": {"action": "store_true", "help": "declare that no more files will land, and label the last rows"},
+    "input_ends": {"action": "store_true", "help": "declare that no more files will land, and write the last rows"},
     "retrain": {"action": "store_true", "help": "retrain on the run's own data, and swap the models in"},
 }
 
 
+def session(name: str) -> SparkSession:
+    active = SparkSession.getActiveSession()
+    return active or SparkSession.builder.appName(f"tickloom {name}").config(map=SESSION_OPTIONS).getOrCreate()
+
+
+def deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickloom", description="Index-option tick analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -71,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(set=[], poll_every=None, set_aside_in=None)
+        command.set_defaults(set=[], poll_every=None, set_aside_in=None, bytes_per_batch=FileFeed.bytes_per_batch)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result as Parquet; without it some rows are shown")
         for parameter in filter(JOB_OPTIONS.__contains__, parameters):
@@ -79,16 +96,27 @@ def main(argv: Sequence[str] | None = None) -> None:
         if "feed" in parameters:
             command.add_argument("--poll-every", help="keep looking for new files so often, as in '500 milliseconds'")
             command.add_argument("--set-aside-in", help="folder for rows that land out of order, in place of failing")
+            command.add_argument("--bytes-per-batch", type=int, help="the most bytes of landed files in one batch")
         if "settings" in parameters:
             command.add_argument("--set", action="append", metavar="NAME=VALUE", help="change a setting")
+    command = commands.add_parser("sql", help="Run a Spark SQL query on the store's tables, which it can name.")
+    command.add_argument("--store-dir", required=True, help="root folder of the store")
+    command.add_argument("--output", help="new folder for the result as Parquet; without it some rows are shown")
+    command.add_argument("query")
     args = parser.parse_args(argv)
 
+    if args.job == "sql":
+        spark = session(args.job)
+        name_store_tables(spark, args.store_dir)
+        deliver(spark.sql(args.query), args.output)
+        return
+
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
     arguments = {name: value for name, value in vars(args).items() if name in JOB_OPTIONS and value is not None}
-    for name in arguments.keys() & {"feed", "tick_feed"}:
+    for name in arguments.keys() & {"feed", "tick_feed", "message_feed"}:
         aside = args.set_aside_in and f"{args.set_aside_in}/{name}"
-        arguments[name] = FileFeed(arguments[name], poll_every=args.poll_every, set_aside_in=aside)
+        arguments[name] = FileFeed(arguments[name], None, args.poll_every, aside, args.bytes_per_batch)
     if "settings" in parameters:
         try:
             arguments["settings"] = DEFAULTS.overridden(**dict(text.split("=", 1) for text in args.set))
@@ -97,18 +125,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
-    spark = spark or SparkSession.builder.appName(f"tickloom {args.job}").config(map=SESSION_OPTIONS).getOrCreate()
+    spark = session(args.job)
     if "stop" in parameters and args.poll_every:
         stop = arguments["stop"] = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: stop.set())
 
-    result = job(spark, args.data_dir, **arguments)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    deliver(job(spark, args.data_dir, **arguments), args.output)
 
 
 if __name__ == "__main__":

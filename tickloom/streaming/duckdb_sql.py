@@ -12,7 +12,18 @@ from tickloom.plans.duckdb_sql import (
     with_moneyness,
     with_open_interest,
 )
-from tickloom.sources.duckdb_sql import ARRIVING_TICKS, INSTRUMENT_TICKS, LAST_VERSION, listed, period_start
+from tickloom.sources.duckdb_sql import (
+    ARRIVING_TICKS,
+    INSTRUMENT_TICKS,
+    LAST_VERSION,
+    MERGED_TICK_TABLE,
+    MESSAGE_TICKS,
+    MESSAGE_VALIDATION,
+    SETTLED_TICKS,
+    listed,
+    period_start,
+    utc_date,
+)
 
 LATEST_QUOTES = f"""
 SELECT instrument_token, ts, tick_id, last_price, volume, coalesce(depth.buy[1].price, 0) AS bid1_price,
@@ -57,3 +68,73 @@ SIGNALS_IN_LOG_ORDER = f"""
 SELECT instrument_token, ts, score_id, trading_symbol, signal, confidence
 FROM ({cooled_down(candidates(), "instrument_token", "logged_at, score_id")})
 """
+
+MINUTE_BARS = f"""
+WITH minutes AS (
+    SELECT instrument_token, {period_start("ts", 60)} AS minute_start, {utc_date("ts")} AS day, count(*) AS ticks,
+        arg_min(last_price, ts) AS open, max(last_price) AS high, min(last_price) AS low,
+        arg_max(last_price, ts) AS close, max(volume) AS volume, arg_max(oi, ts) FILTER (oi <> 0) AS open_interest
+    FROM ({SETTLED_TICKS}) WHERE last_price > 0 GROUP BY ALL
+), running AS (
+    SELECT *, max(volume) OVER (PARTITION BY instrument_token, day ORDER BY minute_start) AS day_volume FROM minutes
+)
+SELECT instrument_token, minute_start, ticks, open, high, low, close, day_volume,
+    day_volume - lag(day_volume, 1, 0) OVER (PARTITION BY instrument_token, day ORDER BY minute_start) AS traded,
+    open_interest
+FROM running
+"""
+
+CONNECTION_REPORTS = """
+WITH arrivals AS (
+    SELECT 'ticks' AS connection, epoch_us(received_at) AS arrived FROM feed_ticks
+    UNION ALL
+    SELECT 'messages', epoch_us(received_at) FROM feed_messages
+), totals AS (
+    SELECT DISTINCT connection, arrived, count(*) OVER (PARTITION BY connection ORDER BY arrived) AS total FROM arrivals
+), due AS (
+    SELECT unnest(['ticks', 'messages']) AS connection, reported
+    FROM (
+        SELECT unnest(generate_series(min(arrived) + 30000000, max(arrived) + 30000000, 30000000)) AS reported
+        FROM arrivals
+    )
+)
+SELECT due.connection, make_timestamptz(reported) AS reported_at, coalesce(total, 0) AS total_received,
+    (reported - arrived) / 1000000 AS silent_seconds, coalesce(silent_seconds <= 30, false) AS connected
+FROM due ASOF LEFT JOIN totals ON due.connection = totals.connection AND reported > arrived
+"""
+
+STORE_BY_DAY_AND_SYMBOL = f"""
+SELECT {utc_date("ts")} AS trade_date, trading_symbol, count(*) FILTER (kind = 'tick') AS tick_rows,
+    count(*) FILTER (kind = 'feature') AS feature_rows, count(*) FILTER (kind = 'signal') AS signal_rows,
+    max(ts) FILTER (kind = 'tick') AS last_tick_ts,
+    last(last_price ORDER BY ts, instrument_token) FILTER (kind = 'tick') AS last_price,
+    last(signal ORDER BY ts, instrument_token) FILTER (kind = 'signal') AS last_signal
+FROM (
+    SELECT 'tick' AS kind, ts, instrument_token, trading_symbol, last_price FROM ({MERGED_TICK_TABLE})
+    UNION ALL BY NAME
+    SELECT 'feature' AS kind, ts, trading_symbol FROM stored_features
+    UNION ALL BY NAME
+    SELECT 'signal' AS kind, ts, instrument_token, trading_symbol, signal FROM stored_signals
+)
+GROUP BY 1, 2
+"""
+
+_ARRIVING_MESSAGE_TICKS = """
+SELECT * REPLACE (
+    received_at AS ts, coalesce(last_price, 0) AS last_price, coalesce(volume, 0) AS volume, coalesce(oi, 0) AS oi
+)
+FROM numbered WHERE instrument_token <> 0
+"""
+
+# The trace without its last three columns: signals come from a recurrent network, which SQL cannot state.
+MESSAGE_TRACE_UP_TO_FEATURES = f"""
+WITH numbered AS MATERIALIZED (
+    SELECT * REPLACE (row_number() OVER (ORDER BY received_at, tick_id) AS tick_id) FROM ({MESSAGE_TICKS})
+)
+SELECT m.message_id, coalesce(tick_no, 0) AS tick_no, m.received_at, status, t.ts AS event_ts, t.instrument_token,
+    t.stored, f.* EXCLUDE (tick_id, ts, instrument_token, trading_symbol)
+FROM (SELECT DISTINCT message_id, received_at FROM feed_messages) m
+JOIN ({MESSAGE_VALIDATION}) USING (message_id)
+LEFT JOIN (SELECT *, {LAST_VERSION} AS stored FROM numbered) t USING (message_id)
+LEFT JOIN ({feature_rows(_ARRIVING_MESSAGE_TICKS)}) f ON f.tick_id = t.tick_id
+"""
