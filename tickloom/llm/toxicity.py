@@ -1,145 +1,220 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine over a block-max inverted index.
 
-A few words make a text toxic, and over a full vocabulary they would drown among those that tell its topic. So the
-vocabulary is the terms that the labels tie to toxicity, plus one term that counts all words and so stands for length.
-A term is a word or the beginning of one, which lets inflected forms share their evidence.
+A term is a word or the beginning of one, which lets inflected forms share their evidence. Every term of every example
+is indexed, and every term of a text counts towards its length. Its weight is ``(1 + ln tf) * idf``, with document
+frequencies from all documents.
+
+A few words make a text toxic, and under those weights alone the nearest examples are those on the same topic. So by
+default a term's weight is also multiplied by its relevance frequency (Lan et al., 2009), which is 1 unless toxic
+examples share the term and grows with the logarithm of their odds.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.words import NON_ALPHANUMERIC, Words, mix, ranges, small_batches, split_words
+from tickloom.llm.words import NON_ALPHANUMERIC, mix, ranges, small_batches, split_words
 from tickloom.sources.storage import prepare_checkpoint_dir
 
-_STEM_BYTES = (5, 7)
-
-# A term must be this many times as common in toxic examples as in others, and pass a G-test at p < 0.001.
-_MIN_LIFT, _MIN_G = 8, 10.83
+STEM_BYTES = (5, 7)
 
 # Added to every cosine distance, so that an identical example does not get infinite weight.
-_MIN_DISTANCE = 0.02
-
-_EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()}))
-
-
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every occurrence of a word or a stem, and the text in which it occurs."""
-    hashes, owners = [words.hashes()], [words.owners]
-    for length in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.lengths >= length)
-        hashes.append(mix(words.loads[words.starts[long_enough]] & np.uint64((1 << 8 * length) - 1)))
-        owners.append(owners[0][long_enough])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
-
-
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that are most clearly tied to the toxic ``examples``."""
-
-    def count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, limit=1 << 21):
-            hashes, owners = _terms(split_words(batch["text"], NON_ALPHANUMERIC))
-            codes, terms = pd.factorize(hashes)
-            codes, owners = np.divmod(pd.unique(codes * batch.num_rows + owners), batch.num_rows)
-            toxic = np.bincount(codes[batch["toxic"].to_numpy()[owners] == 1], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": np.bincount(codes) - toxic})
-
-    def x_log_x(*counts: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(count)).otherwise(0.0) for count in counts)
-
-    toxic, clean, all_toxic, all_clean = F.col("toxic"), F.col("clean"), F.lit(n_toxic), F.lit(n_clean)
-    cells = x_log_x(toxic, clean, all_toxic - toxic, all_clean - clean)
-    margins = x_log_x(toxic + clean, all_toxic + all_clean - toxic - clean, all_toxic, all_clean)
-    chosen = (
-        examples.mapInArrow(count_examples, "term long, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .withColumn("g", 2 * (cells - margins + x_log_x(all_toxic + all_clean)))
-        .where((toxic * all_clean >= _MIN_LIFT * clean * all_toxic) & (F.col("g") >= _MIN_G))
-        .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
-    )
-    return np.array([row.term for row in chosen.collect()], np.int64)
+MIN_DISTANCE = 0.02
+
+# The most products of texts and examples that a task holds at once.
+_CELLS_AT_A_TIME = 1 << 18
+
+_FOUND = (
+    "doc_id long, text_hash long, squared_length double, rare array<struct<term long, tf double>>, "
+    "nearest array<struct<doc_id long, similarity double, toxic int>>"
+)
+
+
+class TermCounts(NamedTuple):
+    """How often terms occur in some texts: entries in order of their text, whose ``codes`` point into ``hashes``."""
+
+    hashes: np.ndarray
+    owners: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "TermCounts":
+        words = split_words(texts, NON_ALPHANUMERIC)
+        hashes, owners = [words.hashes()], [words.owners]
+        for length in STEM_BYTES:
+            long_enough = np.flatnonzero(words.lengths >= length)
+            hashes.append(mix(words.loads[words.starts[long_enough]] & np.uint64((1 << 8 * length) - 1)))
+            owners.append(owners[0][long_enough])
+        codes, distinct = pd.factorize(np.concatenate(hashes).view(np.int64))
+        cells, counts = np.unique(np.concatenate(owners) << 32 | codes, return_counts=True)
+        return cls(distinct, cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
 class ExampleIndex(NamedTuple):
-    """An inverted index over unit vectors, with each term's greatest weight in every block of entries.
+    """An inverted index over the examples' unit vectors, which are cut into blocks.
 
-    The postings of term ``t`` in block ``b`` start at ``starts[t * blocks + b]``.
+    Most terms have a short list of postings, from ``starts[term]`` on in ``examples`` and ``weights``, and reading one
+    whole is cheaper than bounding it. A term with a long list has a row in ``blocks``, which holds its weights block by
+    block, and in ``block_max``, which holds the greatest of each block. ``long_rows`` gives that row, or -1.
     """
 
-    block_size: int
-    block_max: np.ndarray
     starts: np.ndarray
-    entries: np.ndarray
+    examples: np.ndarray
     weights: np.ndarray
+    long_rows: np.ndarray
+    blocks: np.ndarray
+    block_max: np.ndarray
 
     @classmethod
-    def build(cls, vectors: list[tuple[tuple, tuple]], n_terms: int, block_size: int = 128) -> "ExampleIndex":
-        """Index sparse vectors, each given as its terms and their weights."""
-        terms = np.array([term for own, _ in vectors for term in own], np.int64)
-        weights = np.array([weight for _, own in vectors for weight in own], float)
-        entries = np.repeat(np.arange(len(vectors)), [len(own) for own, _ in vectors])
-        blocks = -(-len(vectors) // block_size)
-        cells = terms * blocks + entries // block_size
-        block_max, order = np.zeros(n_terms * blocks), np.argsort(cells, kind="stable")
-        np.maximum.at(block_max, cells, weights)
-        starts = np.searchsorted(cells[order], np.arange(n_terms * blocks + 1))
-        return cls(block_size, block_max.reshape(n_terms, blocks), starts, entries[order], weights[order])
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` entries with the greatest positive cosine, ties to the earlier entry, and those cosines.
-
-        Blocks are opened in the order of their upper bounds, until no bound reaches the worst cosine held.
+    def build(
+        cls, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, shape: tuple[int, int], block_size: int = 128
+    ) -> "ExampleIndex":
+        """Index the entries of a sparse matrix of that ``shape``. A list is long if it has one in 32 examples."""
+        n_examples, n_terms = shape
+        lengths = np.bincount(terms, minlength=n_terms)
+        is_long = 32 * lengths > max(n_examples, 2 * block_size)
+        long_rows, in_long = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32), is_long[terms]
+        blocks = np.zeros((max(-(-n_examples // block_size), 1), is_long.sum(), block_size))
+        block, place = np.divmod(examples[in_long], block_size)
+        blocks[block, long_rows[terms[in_long]], place] = weights[in_long]
+
+        short = np.flatnonzero(~in_long)
+        short = short[np.argsort(terms[short], kind="stable")]
+        starts = np.append(0, np.cumsum(lengths * ~is_long))
+        return cls(starts, examples[short].astype(np.int32), weights[short], long_rows, blocks, blocks.max(axis=2).T)
+
+    def nearest(
+        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_queries: int, count: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row of a sparse matrix, the ``count`` examples with the greatest positive inner product.
+
+        Returns rows, examples and products: the best first, ties to the earlier example. The short lists give part of
+        every product, and the block maxima bound the rest. A query opens its most promising block, and then only those
+        whose bound reaches the worst product that it holds.
         """
-        bounds = weights @ self.block_max[terms]
-        waiting, step = np.argsort(-bounds)[: np.count_nonzero(bounds)], 2
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        while len(waiting):
-            blocks, waiting, step = waiting[:step], waiting[step:], 4 * step
-            cells = (blocks[:, None] + terms * len(bounds)).ravel()
-            lengths = self.starts[cells + 1] - self.starts[cells]
-            postings = ranges(self.starts[cells], lengths)
-            block_of, term_of = np.divmod(np.arange(len(cells)), len(terms))
-            places = self.entries[postings] + np.repeat((block_of - blocks[block_of]) * self.block_size, lengths)
-            sums = np.bincount(places, self.weights[postings] * np.repeat(weights[term_of], lengths))
-            hit = np.flatnonzero(sums >= cosines[-1] if len(best) == count else sums)
-            best = np.append(best, blocks[hit // self.block_size] * self.block_size + hit % self.block_size)
-            cosines = np.append(cosines, sums[hit])
-            top = np.lexsort((best, -cosines))[:count]
-            best, cosines = best[top], cosines[top]
-            if len(best) == count:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 1e-9]
-        return best, cosines
-
-
-def _unit_vectors(batch: pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[tuple, tuple]]:
-    """Each row's terms, and their sublinear TF-IDF weights scaled to length 1."""
-    terms, sizes = batch["terms"].flatten().to_numpy(), batch["terms"].value_lengths().to_numpy()
-    weights = (1 + np.log(batch["counts"].flatten().to_numpy())) * idf[terms]
-    offsets = np.append(0, np.cumsum(sizes))
-    weights /= np.repeat(np.sqrt(np.add.reduceat(weights**2, offsets[:-1])), sizes)
-    for first, last in pairwise(offsets.tolist()):
-        yield tuple(terms[first:last].tolist()), tuple(weights[first:last].tolist())
-
-
-def _vote(cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, neighbours: int) -> tuple[float, int]:
-    """The log-odds of the nearest examples' vote, weighted by inverse squared distance, and how many entries voted.
-
-    An entry holds ``sizes`` equal examples, of which ``toxic`` are toxic. They share the seats that it gets.
+        n_blocks, n_long, block_size = self.blocks.shape
+        width, lengths = n_blocks * block_size, self.starts[terms + 1] - self.starts[terms]
+        postings = ranges(self.starts[terms], lengths)
+        cells = np.repeat(queries * width, lengths) + self.examples[postings]
+        products = np.bincount(cells, self.weights[postings] * np.repeat(weights, lengths), n_queries * width)
+        products = products.astype(float, copy=False).reshape(n_queries, width)
+        by_block = products.reshape(n_queries, n_blocks, block_size)
+
+        long_rows, long_weights = self.long_rows[terms], np.zeros((n_queries, n_long))
+        long_weights[queries[long_rows >= 0], long_rows[long_rows >= 0]] = weights[long_rows >= 0]
+        bounds = by_block.max(axis=2) + long_weights @ self.block_max
+
+        def floor_after_opening(wanted: np.ndarray) -> np.ndarray:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                by_block[wanted[:, block], block] += long_weights[wanted[:, block]] @ self.blocks[block]
+            place = max(width - count, 0)
+            return np.maximum(np.partition(products, place, axis=1)[:, [place]] - 1e-9, 0)
+
+        opened = np.arange(n_blocks) == bounds.argmax(axis=1, keepdims=True)
+        floor = floor_after_opening(~opened & (bounds > floor_after_opening(opened)))
+        rows, found = np.nonzero(products > floor)
+        order = np.lexsort((found, -products[rows, found].round(9), rows))
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+        return rows[order], found[order], products[rows[order], found[order]]
+
+
+def _document_frequencies(docs: DataFrame) -> DataFrame:
+    """Every ``term`` of the corpus, and the number of ``documents`` that hold it."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, limit=1 << 24):
+            parts = (TermCounts.of(part["text"]) for part in small_batches([batch]))
+            held = np.concatenate([part.hashes[part.codes] for part in parts])
+            yield pa.record_batch(list(np.unique(held, return_counts=True)), ["term", "documents"])
+
+    counted = docs.select("text").mapInArrow(count, "term long, documents long")
+    return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
+
+
+def _model(examples: DataFrame, frequencies: DataFrame, max_common_terms: int, relevance: bool) -> Broadcast:
+    """What a task needs: the terms that it knows and their weights, the index, and the examples' ids and labels.
+
+    It knows the examples' terms and the common ones, each of which makes up more than one in ``max_common_terms`` of
+    all entries.
     """
-    seats = np.clip(neighbours - (np.cumsum(sizes) - sizes), 0, sizes)
-    weights = seats / (1 - cosines + _MIN_DISTANCE) ** 2
-    share = 0.01 + 0.98 * (weights @ (toxic / np.maximum(sizes, 1)) / weights.sum() if seats.any() else 0.0)
-    return float(np.log(share / (1 - share))), int(np.count_nonzero(seats))
+
+    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            hashes, owners, codes, counts = TermCounts.of(batch["text"])
+            offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in (hashes[codes], counts.astype(np.int32))]
+            yield pa.record_batch([batch["doc_id"], batch["toxic"], *lists], ["doc_id", "toxic", "terms", "counts"])
+
+    listed = examples.mapInArrow(list_terms, "doc_id long, toxic int, terms array<long>, counts array<int>")
+    listed = listed.checkpoint()
+    is_common = F.col("documents") > (frequencies.agg(F.sum("documents")).first()[0] or 0) // max_common_terms
+    of_examples = frequencies.where(~is_common).join(listed.select(F.explode("terms").alias("term")), "term", "semi")
+    known = frequencies.where(is_common).union(of_examples).select("term", "idf").toArrow().sort_by("term")
+    vocabulary, term_weights, table = known["term"].to_numpy(), known["idf"].to_numpy(), listed.toArrow()
+
+    ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+    lists, lookup = table["terms"].combine_chunks(), pd.Index(vocabulary)
+    owners, terms = lists.value_parent_indices().to_numpy(), lookup.get_indexer(lists.flatten().to_numpy())
+    if relevance:
+        clean, shared = (np.bincount(terms[toxic[owners] == label], minlength=len(vocabulary)) for label in (0, 1))
+        term_weights = term_weights * np.log2(2 + np.maximum(shared - 1, 0) / np.maximum(clean, 1))
+    weights = (1 + np.log(table["counts"].combine_chunks().flatten().to_numpy())) * term_weights[terms]
+    weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+
+    by_id = np.argsort(ids)
+    index = ExampleIndex.build(np.argsort(by_id)[owners], terms, weights, (len(ids), len(vocabulary)))
+    model = lookup, term_weights, tuple(index), ids[by_id], toxic[by_id]
+    return examples.sparkSession.sparkContext.broadcast(model)
+
+
+def _lists(n_rows: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """A list of structs for each of ``n_rows``, from ``fields`` that are in order of their ``rows``."""
+    members = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), members)
+
+
+def _search(docs: DataFrame, model: Broadcast, count: int) -> DataFrame:
+    """Each text's ``count`` nearest examples, with similarities that are not yet divided by its own length.
+
+    The ``rare`` terms are those that the task does not know. No example has them, so they add only to that length.
+    """
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, term_weights, fields, ids, toxic = model.value
+        index, step = ExampleIndex(*fields), _CELLS_AT_A_TIME // max(len(ids), 256) + 1
+        for batch in (some[n : n + step] for some in small_batches(batches) for n in range(0, len(some), step)):
+            hashes, owners, codes, counts = TermCounts.of(batch["text"])
+            terms, tf = lookup.get_indexer(hashes)[codes], 1 + np.log(counts)
+            known, rare = np.flatnonzero(terms >= 0), np.flatnonzero(terms < 0)
+            weights = tf[known] * term_weights[terms[known]]
+            rows, found, products = index.nearest(owners[known], terms[known], weights, batch.num_rows, count)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
+                    "squared_length": np.bincount(owners[known], weights**2, batch.num_rows).astype(float),
+                    "rare": _lists(len(batch), owners[rare], term=hashes[codes[rare]], tf=tf[rare]),
+                    "nearest": _lists(len(batch), rows, doc_id=ids[found], similarity=products, toxic=toxic[found]),
+                }
+            )
+
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(search, _FOUND)
+
+
+def _vote(evidence: Column) -> Column:
+    """The log-odds of the examples' vote, each weighted by its inverse squared distance; clean without any."""
+    weights = F.transform(evidence, lambda example: F.pow(1 - example["similarity"] + MIN_DISTANCE, -2))
+    toxic_weights = F.zip_with(weights, evidence, lambda weight, example: weight * example["toxic"])
+    toxic, total = (F.aggregate(each, F.lit(0.0), lambda a, b: a + b) for each in (toxic_weights, weights))
+    share = 0.01 + 0.98 * F.coalesce(F.try_divide(toxic, total), F.lit(0.0))
+    return -F.log(1 / share - 1)
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -157,21 +232,29 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tup
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 50_000, max_terms: int = 4096
+    docs: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 10,
+    max_examples: int = 4096,
+    relevance: bool = True,
+    max_common_terms: int = 1 << 20,
 ) -> DataFrame:
     """Score every row of ``docs`` by the vote of its nearest examples: the documents that ``labels.toxic`` marks.
 
     Returns ``doc_id``, ``text_hash`` (the ``xxhash64`` of the text), ``score`` (a probability, calibrated on the
-    examples' leave-one-out votes) and ``evidence``: the voting examples with their similarity and toxic share, where
-    equal vectors appear once, under their first id. At most ``max_examples`` labels are used, chosen by a hash; with
-    ``max_terms`` that bounds the index. Document frequencies are counted over all documents, and whole texts are read.
+    examples' leave-one-out votes) and ``evidence``: the voting examples with their cosine ``similarity`` and label, the
+    nearest first and ties to the smaller id. Without ``relevance`` the weights are plain TF-IDF.
+
+    At most ``max_examples`` labels are used, chosen by a hash, which bounds the index. ``max_common_terms`` bounds the
+    other frequencies that are broadcast; the rest are joined, with the same result. Whole texts are read, and a task's
+    memory grows with the longest.
 
-    A null or empty text scores like any text without telling terms. Labels that are null, have no id or have no
-    document are ignored; an id with several labels is toxic if any is. Without examples all scores are 0.01. Rows with
-    null or repeated ids are each scored. Other columns are ignored, and an empty table gives no rows.
+    A text that shares no term with an example, such as a null or empty one, has no evidence and votes for clean. Labels
+    that are null, have no id or have no document are ignored; an id with several labels is toxic if any is, and its
+    greatest text is the example. Without examples all scores are 0.01. Rows with null or repeated ids are each scored.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    prepare_checkpoint_dir(spark)
+    prepare_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = (
         labels.where(F.col("toxic").isNotNull())
@@ -181,96 +264,33 @@ def score_toxicity(
         .checkpoint()
     )
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
-    sample = known.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples).checkpoint()
-    examples = docs.join(F.broadcast(sample), "doc_id")
-    class_sizes = dict(examples.groupBy("toxic").count().collect())
-    vocabulary = _telling_terms(examples, class_sizes.get(1, 0), class_sizes.get(0, 0), max_terms)
-    any_word, n_terms = len(vocabulary), len(vocabulary) + 1
-
-    def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, possible = pd.Index(vocabulary), np.zeros(1 << 18, bool)
-        possible[vocabulary & (len(possible) - 1)] = True
-        for batch in small_batches(batches):
-            words, rows = split_words(batch["text"], NON_ALPHANUMERIC), np.arange(batch.num_rows + 1)
-            hashes, owners = _terms(words)
-            likely = np.flatnonzero(possible[hashes & (len(possible) - 1)])
-            terms = lookup.get_indexer(hashes[likely])
-            cells = np.append((owners[likely] * n_terms + terms)[terms >= 0], rows[:-1] * n_terms + any_word)
-            cells, counts = np.unique(cells, return_counts=True)
-            offsets = np.searchsorted(cells, rows * n_terms).astype(np.int32)
-            counts[offsets[1:] - 1] = np.maximum(words.counts, 1)
-            yield (
-                batch.drop_columns("text")
-                .append_column("terms", pa.ListArray.from_arrays(offsets, cells % n_terms))
-                .append_column("counts", pa.ListArray.from_arrays(offsets, counts))
-            )
-
-    term_counts = (
-        docs.withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(count_terms, "doc_id long, text_hash long, terms array<long>, counts array<long>")
+    sample = F.broadcast(known.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples).checkpoint())
+    examples = docs.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    idf = 1 + F.log((1 + docs.count()) / (1 + F.col("documents")))
+    frequencies = _document_frequencies(docs).checkpoint().withColumn("idf", idf)
+
+    # One more example is found than votes, since an example is left out of its own vote for the calibration.
+    found = _search(docs, _model(examples, frequencies, max_common_terms, relevance), neighbours + 1)
+    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # No rare term is frequent enough to skew this join.
+    rare_lengths = (
+        found.select("row", F.inline("rare"))
+        .join(frequencies, "term")
+        .groupBy("row")
+        .agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("rest"))
         .checkpoint()
     )
-    frequencies = np.zeros(n_terms)
-    for term, count in term_counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequencies[term] = count
-    idf = 1 + np.log((1 + frequencies[any_word]) / (1 + frequencies))
-
-    labelled = (
-        term_counts.join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max(F.struct("terms", "counts")).alias("vector"))
-        .select("doc_id", "toxic", "vector.*")
-    )
-    members = defaultdict(list)
-    for batch in filter(len, labelled.toArrow().to_batches()):
-        for vector, *example in zip(_unit_vectors(batch, idf), batch["doc_id"].to_pylist(), batch["toxic"].to_pylist()):
-            members[vector].append(example)
-    # Terms are numbered by how telling they are, so sorting puts similar entries in one block and sharpens its bounds.
-    vectors = sorted(members)
-    first_ids = np.array([min(members[vector])[0] for vector in vectors], np.int64)
-    sizes = np.array([len(members[vector]) for vector in vectors], np.int64)
-    toxic = np.array([sum(label for _, label in members[vector]) for vector in vectors], np.int64)
-    model = spark.sparkContext.broadcast((tuple(ExampleIndex.build(vectors, n_terms)), first_ids, sizes, toxic))
-
-    def ask_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, first_ids, sizes, toxic = model.value
-        index = ExampleIndex(*fields)
-
-        @lru_cache(maxsize=4096)
-        def consult(vector: tuple[tuple, tuple], label: int | None) -> tuple[float, float | None, list[tuple]]:
-            best, cosines = index.nearest(np.array(vector[0]), np.array(vector[1]), neighbours + 1)
-            vote, voters = _vote(cosines, sizes[best], toxic[best], neighbours)
-            evidence = list(zip(first_ids[best].tolist(), cosines.tolist(), (toxic[best] / sizes[best]).tolist()))
-            if label is None:
-                return vote, None, evidence[:voters]
-            # An example's nearest entry is its own.
-            own = np.arange(len(best)) == 0
-            others = sizes[best] - own
-            left_out, _ = _vote(cosines, others, np.clip(toxic[best] - label * own, 0, others), neighbours)
-            return vote, left_out, evidence[:voters]
-
-        for batch in filter(len, batches):
-            votes, left_out, evidence = zip(*map(consult, _unit_vectors(batch, idf), batch["toxic"].to_pylist()))
-            yield (
-                batch.select(["doc_id", "text_hash", "toxic"])
-                .append_column("vote", pa.array(votes, pa.float64()))
-                .append_column("left_out", pa.array(left_out, pa.float64()))
-                .append_column("evidence", pa.array(evidence, _EVIDENCE))
-            )
+    length = F.sqrt(F.col("squared_length") + F.coalesce("rest", F.lit(0.0)))
+    cosines = F.transform("nearest", lambda each: each.withField("similarity", each["similarity"] / length))
 
-    voted = (
-        term_counts.join(F.broadcast(sample), "doc_id", "left")
-        .mapInArrow(
-            ask_neighbours,
-            "doc_id long, text_hash long, toxic int, vote double, left_out double, "
-            "evidence array<struct<doc_id long, similarity double, toxic_share double>>",
-        )
-        .checkpoint()
-    )
-    trials = voted.where(F.col("toxic").isNotNull()).groupBy(F.round("left_out", 2), "toxic").count().collect()
-    slope, intercept = _calibrate(*np.array(sorted(trials), float).reshape(-1, 3).T)
-    score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
-    return voted.select("doc_id", "text_hash", score.alias("score"), "evidence")
+    def with_evidence(rows: DataFrame, voters: Column) -> DataFrame:
+        return rows.join(rare_lengths, "row", "left").withColumn("evidence", F.slice(voters, 1, neighbours))
+
+    others = F.filter(cosines, lambda example: example["doc_id"] != F.col("doc_id"))
+    trials = with_evidence(found.join(sample, "doc_id"), others).groupBy(F.round(_vote(F.col("evidence")), 2), "toxic")
+    slope, intercept = _calibrate(*np.array(sorted(trials.count().collect()), float).reshape(-1, 3).T)
+    score = 1 / (1 + F.exp(-(slope * _vote(F.col("evidence")) + intercept)))
+    return with_evidence(found, cosines).select("doc_id", "text_hash", score.alias("score"), "evidence")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
