@@ -55,7 +55,11 @@ def recorded(folder: Path, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def tokenizer_path(name: str) -> str:
+def tokenizer_dir() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR must name the folder of the tokenizer files")
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return os.environ["TOKENIZER_DIR"]
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(tokenizer_dir(), name)

@@ -62,6 +62,22 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_others_keep_their_slots(sp
     assert all(row.virtual_slot == row.home for row in rows if row.doc_id != hot_id)
 
 
+def test_the_places_of_repeated_keys_do_not_depend_on_partitions(spark, store):
+    rows = [(copies, n % 5, f"text {n % 7}") for copies in (1, 16, 17, 3000) for n in range(copies)]
+    records = spark.createDataFrame(rows, "doc_id long, size long, text string")
+    records = records.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(4096)))
+    whole, scattered = (sorted(assign_shards(records.repartition(n), f"{store}/{n}", 8).collect()) for n in (1, 11))
+    assert whole == scattered
+    assert {row.doc_id for row in whole if row.virtual_slot == row.home} == {1, 16, 17, 3000}
+
+
+def test_equal_texts_can_be_kept_in_one_shard(spark, store):
+    records = spark.range(6000).select(F.xxhash64(F.col("id") % 500).alias("text_hash"), F.lit(10).alias("size"))
+    rows = assign_shards(records, store, 8, key="text_hash", keep_keys_together=True).collect()
+    assert len({(row.text_hash, row.shard) for row in rows}) == 500
+    assert spread(rows) < 1.02
+
+
 def test_fewer_shards_move_only_the_slots_that_lost_theirs():
     owners = [slot % 3 for slot in range(12)]
     edited = rebalance([1] * 12, owners, 2, 0.01)

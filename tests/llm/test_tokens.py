@@ -2,7 +2,6 @@
 
 import io
 import math
-import os
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -19,7 +18,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded
+from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded, tokenizer_dir
+from tests.llm.corpus import tokenizer_path as path_of
 from tickloom.llm import tokens
 from tickloom.llm.tokens import Capacity, best_fit, cut_pieces, pack_pieces, read_token_files, write_token_files
 
@@ -27,10 +27,6 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 ODD_ROWS = [(None, "no id"), *enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (21, prose(0, 20_000))]
 
 
-def path_of(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @cache
 def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(path_of(name))
@@ -63,7 +59,8 @@ def test_recorded_documents_come_back_from_their_files(spark, data_root):
         ids = [*encoded(WORDS, text), 2]
         expected.append((doc_id, start, len(ids), checksum(ids)))
         start += len(ids)
-    assert sorted(tokens.token_file_round_trip(spark, str(data_root / "sf0.001")).collect()) == expected
+    read_back = tokens.token_file_round_trip(spark, str(data_root / "sf0.001"), tokenizer_dir())
+    assert sorted(read_back.collect()) == expected
 
 
 @pytest.mark.parametrize(("end_id", "width"), [(2, 2), (70_000, 4)])
@@ -129,7 +126,7 @@ def assert_gapless(rows: list, max_tokens: int) -> dict[int, list]:
 
 
 def test_recorded_documents_are_packed_whole_and_tightly(spark, data_root):
-    rows = tokens.sequence_packing(spark, str(data_root / "sf0.01")).collect()
+    rows = tokens.sequence_packing(spark, str(data_root / "sf0.01"), tokenizer_dir()).collect()
     expected = []
     for doc_id, text in recorded(data_root / "sf0.01", "documents", "doc_id", "text"):
         ids = [*encoded(BYTES, text), 0]
@@ -167,6 +164,16 @@ def test_the_copies_of_a_row_are_spread_over_all_pools(spark, hot_id):
     assert max(copies_in_pools.values()) < 100
 
 
+def test_the_order_and_the_pools_of_repeated_ids_do_not_depend_on_partitions(spark, store):
+    rows = [(copies, prose(n % 50, n % 5)) for copies in (16, 17, 3000) for n in range(copies)]
+    outcomes = []
+    for name, docs in {"three": documents(spark, rows), "one": documents(spark, rows[::-1]).coalesce(1)}.items():
+        write_token_files(docs, f"{store}/{name}", path_of(WORDS), 2)
+        packed = pack_pieces(cut_pieces(docs, path_of(BYTES), 0, 64), docs, Capacity(tokens=64), pool_pieces=500)
+        outcomes.append((sorted(read_token_files(spark, f"{store}/{name}").collect()), sorted(packed.collect())))
+    assert outcomes[0] == outcomes[1]
+
+
 def test_the_weights_decide_between_bins_that_fit():
     lengths, start = [70, 40, 40, 10], [(0, 0), (1, 0), (1, 40)]
     assert list(best_fit(lengths, Capacity(100, weights=(1, 0, 0)))) == [*start, (1, 80)]

@@ -16,33 +16,43 @@ from tickloom.sources.storage import list_paths, prepare_checkpoint_dir, scratch
 _SLOT_MAP = "virtual_slot int, shard int, bytes long, rows long, first_position long"
 
 
-def salt_hot_keys(rows: DataFrame, key: str, salt: str, max_rows: int, counted: DataFrame | None = None) -> DataFrame:
-    """Set the column ``salt``: a number of its own for each row whose ``key`` has over ``max_rows`` rows, else null.
+def salt_repeated_keys(rows: DataFrame, key: str, salt: str, counted: DataFrame | None = None) -> DataFrame:
+    """Set the column ``salt``: null for the first row of each ``key``, and a number of its own for every further one.
 
-    Null is a key like any other. Copies of a row hash alike, so only their place in the input can tell them apart.
-    If any are numbered, the table is checkpointed, so that a task that is run again sees the same numbers. ``counted``
-    may give the keys from a source that is cheaper to read than ``rows``.
+    Null is a key like any other. The first row is the one whose content has the least hash, and a salt follows from a
+    row's content and its number among equal rows. Those cannot be told apart, so the result never depends on the order
+    or the partitions of the input. ``counted`` may say which keys repeat, from a source that is cheaper to read.
     """
     prepare_checkpoint_dir(rows.sparkSession)
-    hot_keys = (
+    repeated = (
         (rows if counted is None else counted)
-        .groupBy(F.xxhash64(key).alias(salt))
+        .groupBy(F.xxhash64(key).alias("key"))
         .count()
-        .where(F.col("count") > max_rows)
-        .select(salt)
+        .where(F.col("count") > 1)
+        .select("key")
         .checkpoint()
     )
-    n_hot = hot_keys.count()
-    if n_hot == 0:
-        return rows.withColumn(salt, F.lit(None).cast("long"))
-    if n_hot <= MAX_BROADCAST_ROWS:
-        hot_keys = F.broadcast(hot_keys)
-    return (
-        rows.drop(salt)
-        .join(hot_keys, F.xxhash64(key) == F.col(salt), "left")
-        .withColumn(salt, F.when(F.col(salt).isNotNull(), F.monotonically_increasing_id()))
-        .checkpoint()
+    n_repeated, unsalted = repeated.count(), rows.withColumn(salt, F.lit(None).cast("long"))
+    if n_repeated == 0:
+        return unsalted
+    if n_repeated <= MAX_BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+
+    # Equal rows are numbered within their partition, from where those of the partitions before left off.
+    boxed, content = unsalted.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key")), F.col("content")
+    origin = {"content": F.xxhash64(F.to_json("row")), "part": F.spark_partition_id()}
+    copies = boxed.join(repeated, "key", "left_semi").withColumns(origin).checkpoint()
+    counts = copies.groupBy("key", *origin).count()
+    offsets = counts.withColumn("end", F.sum("count").over(Window.partitionBy("key", content).orderBy("part")))
+    firsts = counts.groupBy("key").agg(F.min(content).alias("content"), F.lit(True).alias("is_least"))
+    copy = F.col("end") - F.row_number().over(Window.partitionBy("key", *origin).orderBy("part"))
+    salted = (
+        copies.join(offsets.join(firsts, ["key", "content"], "left"), ["key", *origin])
+        .withColumn("copy", copy)
+        .withColumn("salt", F.when(F.col("is_least").isNull() | (F.col("copy") > 0), F.xxhash64(content, "copy")))
+        .select(F.col("row").withField(salt, F.col("salt")).alias("row"))
     )
+    return salted.union(boxed.join(repeated, "key", "left_anti").select("row")).select("row.*")
 
 
 def rebalance(sizes: list[int], owners: list[int | None], shards: int, tolerance: float) -> list[int]:
@@ -89,7 +99,7 @@ def assign_shards(
     size: str = "size",
     virtual_slots: int = 4096,
     tolerance: float = 0.01,
-    max_key_rows: int = 16,
+    keep_keys_together: bool = False,
 ) -> DataFrame:
     """Add ``virtual_slot``, ``shard``, ``position`` (gapless from 0 in each shard) and ``map_version`` to ``records``.
 
@@ -98,20 +108,23 @@ def assign_shards(
     ``virtual_slots`` once, some hundred times the greatest number of shards expected; it bounds all that is collected
     and broadcast. Write the shards with ``result.write.partitionBy("shard")``.
 
-    Up to ``max_key_rows`` rows with equal keys, null included, share a slot and get consecutive positions, the smaller
-    first. The rows of a key that has more are spread over all slots, since no map could balance them in one. A null
-    size counts as 0. Other columns travel along, except those named like the new ones, which are replaced. An empty
-    table gives no rows, and a map with evenly spread slots.
+    The first row of a key, null included, lies in the key's own slot. Any further ones are spread over all slots by
+    their content, since no map could balance a crowd in one. With ``keep_keys_together`` they stay in that slot at
+    consecutive positions, the smaller first, and the largest key limits the balance. A null size counts as 0. Other
+    columns travel along, except those named like the new ones, which are replaced. An empty table gives no rows, and a
+    map with evenly spread slots.
     """
     if not 0 < shards <= virtual_slots:
         raise ValueError("shards must be at least 1 and at most virtual_slots")
     spark = records.sparkSession
     prepare_checkpoint_dir(spark)
     records = records.drop("virtual_slot", "shard", "position", "map_version").checkpoint()
+    if keep_keys_together:
+        records = records.withColumn("position", F.lit(None).cast("long"))
+    else:
+        records = salt_repeated_keys(records, key, "position")
     # A null salt leaves the hash of the key as it is.
-    slotted = salt_hot_keys(records, key, "virtual_slot", max_key_rows).withColumn(
-        "virtual_slot", F.pmod(F.xxhash64(key, "virtual_slot"), F.lit(virtual_slots)).cast("int")
-    )
+    slotted = records.withColumn("virtual_slot", F.pmod(F.xxhash64(key, "position"), F.lit(virtual_slots)).cast("int"))
     sizes, counts = [0] * virtual_slots, [0] * virtual_slots
     for slot, total, count in slotted.groupBy("virtual_slot").agg(F.sum(size), F.count("*")).collect():
         sizes[slot], counts[slot] = int(total or 0), count
@@ -135,13 +148,13 @@ def assign_shards(
     spark.range(0, 1, numPartitions=1).select(new_map).write.parquet(f"{map_dir}/version={version}")
 
     slot_map = spark.read.schema(_SLOT_MAP).parquet(f"{map_dir}/version={version}")
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(key, size)) - 1
+    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(key, size, "position")) - 1
     return (
         slotted.withColumn("position", place)
         .alias("records")
         .join(F.broadcast(slot_map).alias("map"), "virtual_slot")
         .select(
-            *(F.col(f"records.`{name}`") for name in slotted.columns),
+            *(F.col(f"records.`{name}`") for name in slotted.drop("position").columns),
             "map.shard",
             (F.col("map.first_position") + F.col("records.position")).alias("position"),
             F.lit(version).alias("map_version"),

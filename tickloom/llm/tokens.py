@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.sharding import salt_hot_keys
+from tickloom.llm.sharding import salt_repeated_keys
 from tickloom.llm.words import small_batches, text_bytes
 from tickloom.sources.storage import hadoop_path, prepare_checkpoint_dir, scratch_folder
 
@@ -125,9 +125,6 @@ def text_encoder(
 _SEEK_TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1
 _FOOTER, _HAS_CHECKSUMS = "<IBI", 0x80
 
-# An id with more rows than this is shared between tasks.
-MAX_ROWS_PER_ID = 1000
-
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """The full address of ``folder``, as Arrow's file systems spell it."""
@@ -149,8 +146,8 @@ def write_token_files(
     of task attempts that succeeded, so a lost executor cannot damage the output.
 
     A null text is empty and gives the end id alone. Null ids come first. Repeated rows are all written, equal ids in
-    order of their text, or in the order of the input if there are more than ``MAX_ROWS_PER_ID``. An empty table gives
-    an empty index. Other columns are ignored.
+    an order that follows from their texts alone. A very long text stays whole in one frame. An empty table gives an
+    empty index. Other columns are ignored.
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_path)
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
@@ -186,9 +183,9 @@ def write_token_files(
     prepare_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     written = (
-        salt_hot_keys(docs, "doc_id", "copy", MAX_ROWS_PER_ID)
+        salt_repeated_keys(docs, "doc_id", "copy")
         .repartitionByRange("doc_id", "copy")
-        .sortWithinPartitions("doc_id", "copy", "text")
+        .sortWithinPartitions("doc_id", "copy")
         .mapInArrow(write_partition, "doc_id long, file string, offset long, n_tokens long")
         .checkpoint()
     )
@@ -340,8 +337,8 @@ def pack_pieces(
 
     Pieces are dealt by a hash into pools of about ``pool_pieces``, and each pool is packed on its own, longest piece
     first. That costs about one part-filled sequence per pool. ``docs`` is the table that the pieces were cut from. Only
-    its ids are read: their number sets that of the pools, and the rows of an id that would fill an eighth of a pool are
-    spread over all. Without such an id, the result does not depend on how the input is partitioned.
+    its ids are read: their number sets that of the pools, and the rows of a repeated id are spread over all by their
+    content. The result does not depend on how the input is partitioned.
 
     ``doc_id``, ``piece`` and ``length`` are read; other columns travel along, and any named ``pool``, ``sequence_id``
     or ``offset`` are dropped first. Equal lengths go in order of ``doc_id``, nulls first. Repeated rows are all packed.
@@ -366,10 +363,10 @@ def pack_pieces(
     # Pools are dealt to tasks in turn, because hashing so few keys would give some tasks several times their share.
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        salt_hot_keys(pieces, "doc_id", "pool", max(pool_pieces // 8, 1), counted=doc_ids)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "length", "pool"), F.lit(pools)))
+        salt_repeated_keys(pieces.drop("pool", "sequence_id", "offset"), "doc_id", "sequence_id", counted=doc_ids)
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "length", "sequence_id"), F.lit(pools)))
         .repartitionById(tasks, (F.col("pool") + F.col("piece")).cast("int"))
-        .sortWithinPartitions("piece", "pool", F.desc("length"), "doc_id")
+        .sortWithinPartitions("piece", "pool", F.desc("length"), "doc_id", "sequence_id")
         .withColumn("pool", place.asNondeterministic()("piece", "pool", "length"))
         .withColumns({"sequence_id": F.col("pool.sequence_id"), "offset": F.col("pool.offset")})
         .drop("pool")
