@@ -58,7 +58,7 @@ def test_looking_for_clues_first_loses_no_span(spark, monkeypatch):
     names = "Password passwd SECRET token apikey api_key pwd pass passphrase PIN user username user_id login".split()
     names += ["clientid", "client_id", "host", "server", "https", "note", "😀"]
     signs = ["=", ":", "://", " = ", '": "', "'=", f"{' ' * 50}:", "\n:"]
-    values = ["x", "1234", "abcdefg", ACCESS_ID, ACCESS_ID[:-1], KEY, "0a" * 12, "é" * 30]
+    values = ["x", "1234", "abcdefg", ACCESS_ID, ACCESS_ID[:-1], KEY, "0a" * 12, "é" * 30, "ann:made!up@host"]
     draw = random.Random(2)
     texts = [f"{name}{sign}madeup {other}" for name in names for sign in signs for other in (ACCESS_ID, "0a" * 12)]
     texts += ["".join(map(draw.choice, [names, signs, values, " \n😀"] * draw.randrange(1, 3))) for _ in range(2000)]
@@ -78,6 +78,20 @@ def test_redaction_changes_nothing_but_the_spans(spark):
     assert Counter(redacted.collect()) == Counter(documents(spark, expected).collect())
 
 
+def test_no_character_of_a_password_with_symbols_or_in_an_address_is_left(spark):
+    cases = {
+        "DB_USER=ann DB_PASSWORD=p@ssw0rd!x": "DB_# DB_#",
+        'token="abcdefg$h%i", next': '#", next',
+        "user=ann password=p@s pwd=!x": "# # #",
+        "password=p@s alone": "password=p@s alone",
+        "postgres://admin:Madeup99@db.example.org:5432/app": "#@db.example.org:5432/app",
+        "redis://:m@de-up@cache": "redis://#@cache",
+        "https://example.org:8080/ann@home": "https://example.org:8080/ann@home",
+    }
+    redacted = redact_credentials(documents(spark, list(enumerate(cases))), "#")
+    assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
+
+
 def test_redaction_of_long_texts_equals_cutting_out_each_span(spark):
     parts = [f" {ACCESS_ID} ", f"token={'0a' * 12}", "0a" * 12, "user=ann pin=1 ", "😀" * 40, "\r\n\n", "-" * 300]
     draw = random.Random(1)

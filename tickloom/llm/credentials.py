@@ -36,7 +36,15 @@ _HOST_NAMES = "host|server"
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
 _ASSIGNMENT = rf"(?i)({_SECRET_NAMES}){_ASSIGNED}({_VALUE})"
-_PASSCODE = rf"(?i)(?<![a-z])(?:{_PASSCODE_NAMES}){_ASSIGNED}{_VALUE}"
+# A value may go on with symbols: any visible ASCII character but a quote, a comma or a semicolon.
+_ANY = r"[!#-&(-+\--:<-~]"
+_WITH_SYMBOLS = rf"(?:{_VALUE})?+{_ANY}+"
+_SYMBOLIC = rf"(?i)(?:{_SECRET_NAMES}){_ASSIGNED}(?={_ANY}{{6}}){_WITH_SYMBOLS}"
+_PASSCODE = (
+    rf"(?i)(?<![a-z])(?:{_PASSCODE_NAMES}){_ASSIGNED}{_ANY}+"
+    rf"|(?:{_SECRET_NAMES}){_ASSIGNED}(?!{_ANY}{{6}}){_WITH_SYMBOLS}"
+)
+_USER_INFO = r"(?<=://)[^\s:/@]*+:[^\s/]+(?=@)"
 _KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])(?<![0-9a-f]{40})"
 _ACCOUNT = rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_ASSIGNED}[a-z0-9_.@-]+"
 _ENDPOINT = rf"(?i)(?<![a-z])(?:[a-z]{{2,12}}+://|(?:{_HOST_NAMES}){_ASSIGNED})[a-z0-9][a-z0-9.-]*(?::[0-9]+)?"
@@ -54,12 +62,17 @@ KINDS = [
     Kind("assign", _ASSIGNMENT, "has_sign", is_secret=True, is_weak=False),
     Kind("access", r"AKIA[A-Z0-9]{16,}", "has_long_run", is_secret=False, is_weak=False),
     Kind("hex", r"[0-9a-f]{24,}", "has_long_run", is_secret=True, is_weak=False),
+    Kind("symbolic", _SYMBOLIC, "has_sign", is_secret=True, is_weak=False),
+    Kind("userinfo", _USER_INFO, "has_sign", is_secret=True, is_weak=False),
     Kind("passcode", _PASSCODE, "has_sign", is_secret=True, is_weak=True),
     Kind("key", _KEY, "has_long_run", is_secret=True, is_weak=True),
     Kind("account", _ACCOUNT, "has_sign", is_secret=False, is_weak=True),
     Kind("endpoint", _ENDPOINT, "has_sign", is_secret=False, is_weak=True),
 ]
 
+# The kinds that a scan counts and digests.
+BASE_KINDS = ["assign", "access", "hex"]
+
 # An assigned value that is shorter than this is only a weak candidate, of the kind "passcode".
 MIN_VALUE_LENGTH = 6
 
@@ -77,8 +90,8 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     a weak candidate, reported because a complementary part lies within ``reach`` code points in its scope. Matches of
     one pattern are leftmost and do not overlap; others may. Spans are ordered by start, then as in ``KINDS``.
 
-    A null text is empty and has no spans. Rows with null or repeated ids each get their own result. Other columns are
-    ignored, and an empty table gives no rows.
+    A null text is empty and has no spans, and a very long one is searched whole. Rows with null or repeated ids each
+    get their own result. Other columns are ignored, and an empty table gives no rows.
     """
     text, kind, start, end = F.col("text"), F.col("kind"), F.col("start"), F.col("end")
     names = [each.name for each in KINDS]
@@ -196,7 +209,7 @@ def redact_credentials(docs: DataFrame, marker: str = "[REDACTED]", reach: int =
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list the credentials in every document, with a digest of those that need no second part."""
+    """Count and list the credentials in every document, with a digest of those of the ``BASE_KINDS``."""
     found = find_credentials(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
     def listed(spans: Column) -> Column:
@@ -207,7 +220,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *(count_of(each.name) for each in KINDS if not each.is_weak),
-        F.sha2(listed(F.filter("spans", lambda span: ~span["linked"])), 256).alias("base_sha256"),
+        *(count_of(name) for name in BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"].isin(BASE_KINDS))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
