@@ -6,17 +6,18 @@ of its own, and the others are classed by their ending. Counts over the whole co
 So the softmax stays small while the vocabulary is unlimited.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, mix, small_batches, split_words
+from tickloom.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, mix, small_batches, split_words, text_bytes
 from tickloom.sources.storage import prepare_checkpoint_dir
 
 # The positions that the network sees, relative to the hidden word.
@@ -34,6 +35,12 @@ _EMBEDDING, _HIDDEN, _BATCH = 16, 48, 512
 _SHAPES = [(_EDGE + 1, _EMBEDDING), (len(CONTEXT) * _EMBEDDING, _HIDDEN), (_HIDDEN,), (CLASSES, _HIDDEN), (CLASSES, 1)]
 _ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
 
+# An example is the symbols around a hidden word and then its class. So many are shuffled together.
+_SHUFFLED = 64 * _BATCH
+
+# With this many times n squared examples there are n shards, so that shards grow as they become more.
+_SHARD_EXAMPLES = 100_000
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -129,6 +136,16 @@ def gradient(weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray) ->
     return np.concatenate([part.ravel() for part in parts])
 
 
+def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ``examples`` of ``batches`` in matrices of ``_SHUFFLED`` rows, wherever the batches end."""
+    waiting = np.zeros((0, len(CONTEXT) + 1), np.uint16)
+    for batch in batches:
+        waiting = np.vstack([waiting, text_bytes(batch["examples"])[0].view(np.uint16).reshape(-1, len(CONTEXT) + 1)])
+        *whole, waiting = np.split(waiting, range(_SHUFFLED, len(waiting), _SHUFFLED))
+        yield from whole
+    yield waiting
+
+
 def train_masked_model(
     docs: DataFrame,
     merges: int = 3,
@@ -139,10 +156,11 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count all words of ``docs.text`` and train the network in one epoch over all documents.
 
-    The documents are dealt into ``merges`` parts. On each part in turn, every task improves a copy of the network with
-    Adam, masking a random ``mask_share`` of the words of each document, and the copies are averaged by the number of
-    words they saw. A word is common if it makes up more than one in ``max_common_words`` of the corpus, which bounds
-    how many are collected and broadcast.
+    The documents are dealt by a hash into ``merges`` parts, and each part into shards, whose number follows from that
+    of the words. On each part in turn, every shard improves a copy of the network with Adam, hiding ``mask_share`` of
+    the words of each document, and the copies are averaged by the number of words they saw. All choices follow from the
+    rows and the ``seed``, so the model does not depend on how the input is partitioned. A word is common if it makes up
+    more than one in ``max_common_words`` of the corpus, which bounds how many are collected and broadcast.
 
     Words keep their punctuation, and have A-Z lower-cased. Null and blank texts add nothing, and repeated rows
     count each time. An empty table gives an untrained model. Columns but ``doc_id`` and ``text`` are ignored.
@@ -174,22 +192,32 @@ def train_masked_model(
         class_counts[rank] = count
         class_counts[_OUTPUT_WORDS + word % _ENDINGS % _ENDING_CLASSES] -= count
     vocabulary = spark.sparkContext.broadcast(common_words[:_INPUT_WORDS])
+    shards = max(math.ceil(math.sqrt(mask_share * class_counts.sum() / _SHARD_EXAMPLES)), 1)
+
+    def hide_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = pd.Index(vocabulary.value)
+        for batch in small_batches(batches):
+            words = _punctuated_words(batch["text"])
+            keys, owners = _word_keys(words), words.owners
+            symbols, places, classes = _symbols(words, keys, lookup.get_indexer(keys))
+            draws = mix(((batch["lot"].to_numpy() - words.offsets[:-1])[owners] + np.arange(len(keys))).view(np.uint64))
+            hidden = np.flatnonzero(draws <= mask_share * 2.0**64)
+            examples = np.column_stack([symbols[places[hidden, None] + CONTEXT], classes[hidden]]).astype(np.uint16)
+            by_text = np.split(examples, np.searchsorted(hidden, words.offsets[1:-1]))
+            yield pa.record_batch({"lot": batch["lot"], "examples": [each.tobytes() for each in by_text]})
 
     def train_on_part(start: np.ndarray, part: int) -> np.ndarray:
         def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng([seed, part, TaskContext.get().partitionId()])
-            lookup, weights = pd.Index(vocabulary.value), start.copy()
+            if (opening := next(batches := filter(len, batches), None)) is None:
+                return
+            random, weights = np.random.default_rng([seed, part, opening["shard"][0].as_py()]), start.copy()
             mean, square, steps, seen = np.zeros_like(start), np.zeros_like(start), 0, 0
-            for batch in small_batches(batches, limit=1 << 21):
-                words = _punctuated_words(batch["text"])
-                keys = _word_keys(words)
-                symbols, places, classes = _symbols(words, keys, lookup.get_indexer(keys))
-                masked = random.permutation(np.flatnonzero(random.random(len(keys)) < mask_share))
-                seen += len(masked)
-                for first in range(0, len(masked), _BATCH):
-                    chosen, steps = masked[first : first + _BATCH], steps + 1
+            for chunk in _in_chunks(chain([opening], batches)):
+                examples, seen = chunk[random.permutation(len(chunk))].astype(np.int64), seen + len(chunk)
+                for first in range(0, len(examples), _BATCH):
+                    chosen, steps = examples[first : first + _BATCH], steps + 1
                     # The small constant keeps the averages of unused weights away from slow, denormal numbers.
-                    slope = gradient(weights, symbols[places[chosen, None] + CONTEXT], classes[chosen]) + 1e-15
+                    slope = gradient(weights, chosen[:, :-1], chosen[:, -1]) + 1e-15
                     mean += 0.1 * (slope - mean)
                     square += 0.01 * (slope * slope - square)
                     rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
@@ -198,7 +226,12 @@ def train_masked_model(
                 yield pa.record_batch({"seen": [seen], "weights": pa.array([weights], pa.list_(pa.float32()))})
 
         averaged = (
-            docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(merges)) == part)
+            docs.select(F.xxhash64("doc_id", "text", F.lit(seed)).alias("lot"), "text")
+            .where(F.pmod("lot", F.lit(merges)) == part)
+            .mapInArrow(hide_words, "lot long, examples binary")
+            .withColumn("shard", F.pmod(F.xxhash64("lot"), F.lit(shards)).cast("int"))
+            .repartitionById(shards, "shard")
+            .sortWithinPartitions("lot")
             .mapInArrow(train_copy, "seen long, weights array<float>")
             .select("seen", F.posexplode("weights").alias("place", "weight"))
             .groupBy("place")
@@ -220,8 +253,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     repetitive text) and ``context_gain``: how much the neighbours add to the log-likelihood that word frequencies alone
     would give. A word that the model never saw counts as seen once.
 
-    A null or blank text has no words, a log-likelihood of 0 and a null perplexity. Rows with null or repeated ids are
-    each scored. Other columns are ignored, and an empty table gives no rows.
+    A null or blank text has no words, a log-likelihood of 0 and a null perplexity; a very long one is scored whole. Rows
+    with null or repeated ids are each scored. Other columns are ignored, and an empty table gives no rows.
     """
     spark, weights, class_sizes = docs.sparkSession, model.weights, np.log(model.class_counts + 1)
     class_priors = class_sizes - np.log(model.class_counts.sum() + CLASSES)
