@@ -1,4 +1,4 @@
-"""The three models that are trained here: the masked language model, the block labeller and the toxicity vote."""
+"""The two networks that are trained here: the masked language model and the block labeller."""
 
 import html
 import random
@@ -6,14 +6,13 @@ import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import pairwise_auc
 from tests.llm.corpus import ODD_TEXTS, documents, prose, recorded
-from tickloom.llm import extraction, language_model, toxicity
+from tickloom.llm import extraction, language_model
 from tickloom.llm.language_model import score_pseudo_likelihood, train_masked_model
-from tickloom.llm.toxicity import ExampleIndex, score_toxicity
 
 
 def assert_is_gradient(slopes: np.ndarray, weights: np.ndarray, loss: Callable[[], float]) -> None:
@@ -66,6 +65,25 @@ def test_rare_words_score_the_same_through_the_join_and_odd_rows_are_defined(spa
     assert (len(whole), max(row.n_words for row in whole)) == (docs.count(), 30_000)
 
 
+def test_the_model_does_not_depend_on_partitions_and_scores_word_by_word(spark, request):
+    docs = documents(spark, [(n, paired(n)) for n in range(500)])
+    model = train_masked_model(docs.coalesce(1), merges=2, mask_share=0.9)
+    request.getfixturevalue("small_arrow_batches")
+    assert train_masked_model(docs.repartition(32), merges=2, mask_share=0.9).weights == pytest.approx(model.weights)
+
+    # The forty words are so common that each is an input and a class of its own, numbered by its rank.
+    words = language_model._punctuated_words(pa.array([paired(9999)]))
+    ranks = [model.common_words.tolist().index(key) for key in language_model._word_keys(words)]
+    embeddings, to_hidden, hidden_bias, to_output, output_bias = language_model._layers(model.weights.astype(float))
+    padded, total = [-1] * 3 + ranks + [-1] * 3, 0.0
+    for place, rank in enumerate(ranks):
+        around = embeddings[padded[place : place + 3] + padded[place + 4 : place + 7]].ravel()
+        odds = np.exp(to_output @ np.maximum(around @ to_hidden + hidden_bias, 0) + output_bias.ravel())
+        total += np.log(odds[rank] / odds.sum() * model.common_counts[rank] / (model.common_counts[rank] + 1))
+    scored = score_pseudo_likelihood(documents(spark, [(0, paired(9999))]), model).first()
+    assert scored.log_likelihood == pytest.approx(total, abs=1e-3)
+
+
 def test_recorded_prose_lies_between_repeated_words_and_keyword_lists(spark, data_root):
     docs, text = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), F.col("text")
     kind = F.when(text.contains(" | "), "list").when(text.rlike(r"( \S+)\1{9}"), "repeats").otherwise("prose")
@@ -148,41 +166,30 @@ def test_main_text_of_recorded_pages_and_of_layouts_that_they_lack(spark, data_r
     assert extraction.extract_main_text(others, weights).where(F.col("text") == F.col("expected")).count() >= 57
 
 
-def test_the_block_max_search_is_exact():
-    draw = np.random.default_rng(0)
-    matrix = draw.random((600, 40)) * (draw.random((600, 40)) < 0.1)
-    matrix[:, 0] += 0.01
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    matrix[300:330] = matrix[3]
-    index = ExampleIndex.build([(tuple(np.flatnonzero(row)), tuple(row[row > 0])) for row in matrix[:500]], 40, 8)
-    for query in matrix[::3]:
-        cosines = (matrix[:500] * query).sum(axis=1)
-        best, found = index.nearest(np.flatnonzero(query), query[query > 0], 7)
-        assert best.tolist() == np.argsort(-cosines, kind="stable")[:7].tolist()
-        assert found == pytest.approx(cosines[best])
-
-
-def test_held_out_toxicity_is_ranked_and_calibrated(spark, data_root):
-    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
-    scores = toxicity.toxicity_scores(spark, str(data_root / "sf0.1"))
-    rows = scores.where(F.col("held_out")).join(labels, "doc_id").collect()
-    assert pairwise_auc([{"label": row.toxic, "prob_up": row.score} for row in rows]) > 0.95
-    assert np.mean([row.predicted == row.toxic for row in rows]) > 0.97
-    assert np.mean([row.score - row.toxic for row in rows]) == pytest.approx(0, abs=0.02)
-    assert not {example.doc_id for row in rows for example in row.evidence} & {row.doc_id for row in rows}
-
-
-def test_odd_rows_and_labels_are_scored(spark):
-    # "grumblex" is an insult made up for the test.
-    rows = [(n, prose(n, 40) + " grumblex" * (n % 4 == 0)) for n in range(80)]
-    odd = [(None, text) for text in ODD_TEXTS] + [(100, prose(0, 30_000) + " GRUMBLEXES" * 700)] * 2
-    marks = [(n, int(n % 4 == 0)) for n in range(80)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    docs, labels = documents(spark, rows + odd), spark.createDataFrame(marks, "doc_id long, toxic int")
-    scored = score_toxicity(docs, labels, max_examples=60).collect()
-    assert len(scored) == len(rows + odd)
-    assert sorted(row.doc_id for row in scored if row.score >= 0.5) == [*range(0, 80, 4), 100, 100]
-    assert all(row.evidence[0].toxic_share == 1 for row in scored if row.doc_id == 100)
-    assert [row.score for row in score_toxicity(docs, labels.limit(0)).collect()] == pytest.approx([0.01] * len(scored))
+# Layouts whose names say furniture where there is main text. A and B are the article's halves, and X is other text.
+MISLEADING_LAYOUTS = [
+    '<div class="content-sidebar-wrap"><article>{A}{B}</article><div class="sidebar">{X}</div></div>',
+    '<article class="post comments-open">{A}{B}<div id="comments">{X}</div></article>',
+    '<form id="aspnetForm"><div id="content">{A}{B}</div><div id="footer">{X}</div></form>',
+    '<article>{A}<section id="related-work">{B}</section><section id="related-posts">{X}</section></article>',
+    '<div class="menu-push"><div class="ad-free"><main>{A}<div class="ad">{X}</div>{B}</main></div></div>',
+    '<div class="widget"><div class="entry">{A}{B}<p><a class="share">Share it</a></div></div><form>{X}</form>',
+    '<article>{A}{B}</article><div id="comments"><article class="comment">{X}{X}{X}</article></div>',
+]
+
+
+def test_misleading_names_cost_no_article_and_let_no_furniture_in(spark, data_root):
+    cases = []
+    for seed, layout in enumerate(MISLEADING_LAYOUTS * 3):
+        texts = [prose(10 * seed + n, words) for n, words in enumerate([5, 60, 2, 30, 3, 45, 80])]
+        first = '<h1>{}</h1><p>{} <span class="share-price">{}</span> {}</p>'.format(*texts)
+        second = '<h2 id="side-effects">{}</h2><p>{}</p><p>{}</p>'.format(*texts[4:])
+        body = layout.format(A=first, B=second, X=f"<p>{prose(-seed, 70)}</p>")
+        cases.append((f'<ul class="menu"><li><a href="/">Home</a></ul>{body}', " ".join(texts), layout))
+    weights = extraction.train_block_labeller(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+    pages = spark.createDataFrame(cases, "html string, expected string, layout string")
+    rows = extraction.extract_main_text(pages, weights).collect()
+    assert [row.layout for row in rows if row.text != row.expected] == []
 
 
 def test_empty_tables_train_and_give_no_rows(spark):

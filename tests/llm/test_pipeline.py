@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_dir
 
 
 def write_inputs(spark, folder, rows: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -25,7 +25,9 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path, store
     secrets, redacted = [(400, "the password=madeup123 here")], [(400, "the [REDACTED] here")]
     labels = [(n, 0) for n in range(50)] + [(100 + n, 1) for n in range(20)]
     folder = write_inputs(spark, tmp_path, clean + toxic + copies + leaks + secrets, labels, [(1, prose(999, 30))])
-    packed = corpus_pipeline.run(spark, folder, store)
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    packed = corpus_pipeline.run(spark, folder, store, tokenizer_dir())
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
 
     survivors = [clean + copies + leaks + secrets, clean + leaks + secrets, clean + secrets, clean + redacted]
     for (name, _), rows in zip(corpus_pipeline.STAGES, survivors):
@@ -38,4 +40,4 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path, store
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).collect() == []
+    assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], []), None, tokenizer_dir()).collect() == []

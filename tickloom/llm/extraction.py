@@ -6,6 +6,10 @@ decision can draw on the whole page.
 
 No hand-made labels are needed. The network learns from the blocks whose markup says what they are, while that markup
 is hidden from it part of the time, so that it also copes with pages that say nothing.
+
+Class names and ids are only hints: "sidebar" may as well name the wrapper of the whole article. An element with such a
+hint opens a *region*, and the network is told whether a block lies in the region that looks most like the article's.
+Where name and content disagree a block gets no label, and training pages are often put in a misleading wrapper.
 """
 
 import re
@@ -68,40 +72,65 @@ _FRAME_NAMES = {"form", "head", "header", "search"}
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _MAIN_NAMES = {"content", "main"}
 
-# The first bits of a path say what it lies in. A frame is a header or a form: furniture, unless it wraps the article.
-FURNITURE, FRAME, ARTICLE, MAIN = 1, 2, 4, 8
-_ROLE_BITS, _PATH_BITS, _LEAF_BITS, _WORD_CELLS, _MEASURES = 4, 76, 16, 32, 4
+# The ids of these tags are mostly made from a title. They count as names only if all their words are about layout.
+_TITLED_TAGS = set("h1 h2 h3 h4 h5 h6 section".split())
+_LAYOUT_NAMES = _FURNITURE_NAMES.union(
+    _FRAME_NAMES,
+    _ARTICLE_NAMES,
+    _MAIN_NAMES,
+    "area articles bar block bottom box container left links list page posts reader right section site stories top "
+    "user wrap wrapper".split(),
+)
+
+# The first bits of a path say what it lies in. Furniture is known by its tag. A frame is a header outside the article.
+# A hint is a form, or a name that suggests furniture.
+FURNITURE, FRAME, HINT, ARTICLE, MAIN = 1, 2, 4, 8, 16
+_ROLE_BITS, _PATH_BITS, _LEAF_BITS, _WORD_CELLS, _MEASURES = 5, 75, 16, 32, 5
 _MARKUP_BITS = _ROLE_BITS + _PATH_BITS + _LEAF_BITS
 FEATURES = _MARKUP_BITS + _WORD_CELLS + _MEASURES
 _INHERITED = (1 << (_ROLE_BITS + _PATH_BITS)) - 1
 
 
 class Block(NamedTuple):
-    """A run of text, the bits of its path, its characters inside links, and whether it lies in the page's core: the
-    element whose paragraphs hold the most plain text."""
+    """A run of text.
+
+    Attributes:
+        path: the bits of the elements around it.
+        linked: its characters inside links.
+        in_core: whether it lies in the element whose paragraphs hold the most plain text of the article's region.
+        at_home: whether it lies in that region.
+    """
 
     text: str
     path: int
     linked: int
     in_core: bool
+    at_home: bool
 
 
 def _describe(tag: str, attributes: str) -> int:
     """An element's role, and the hashed bits of its tag and its names."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in _TITLED_TAGS and not set(map(str.lower, _NAME_WORDS.findall(values.get("id", "")))) <= _LAYOUT_NAMES:
+        del values["id"]
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    phrases = [[word.lower() for word in _NAME_WORDS.findall(label)] for label in labels]
+    phrases = [{word.lower() for word in _NAME_WORDS.findall(label)} for label in labels]
     # "has-sidebar" describes a layout and "tag-social" a topic; neither names the element itself.
-    names = {word for words in phrases if not {"has", "with", "no", "tag", "category"} & set(words) for word in words}
+    phrases = [words for words in phrases if not {"has", "with", "no", "tag", "category"} & words]
+    names = set().union(*phrases)
+    # "post comments-open" names an article, and "post-comments" does not.
+    plain_names = {tag}.union(*(words for words in phrases if not words & (_FURNITURE_NAMES | _FRAME_NAMES)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     if tag in ("html", "body"):
         bits = 0
-    elif hidden or tag in _FURNITURE_TAGS or (tag != "main" and names & _FURNITURE_NAMES):
+    elif hidden or tag in _FURNITURE_TAGS:
         bits = FURNITURE
-    elif tag in ("header", "form") or names & _FRAME_NAMES:
-        bits = FRAME
     else:
-        bits = ARTICLE if {tag, *names} & _ARTICLE_NAMES else MAIN if {tag, *names} & _MAIN_NAMES else 0
+        bits = ARTICLE if plain_names & _ARTICLE_NAMES else MAIN if plain_names & _MAIN_NAMES else 0
+        if tag == "form" or names & _FURNITURE_NAMES:
+            bits |= HINT
+        elif tag == "header" or (names & _FRAME_NAMES and not bits):
+            bits = FRAME
     for name in (f"<{tag}", *names):
         bits |= 1 << (_ROLE_BITS + zlib.crc32(name.encode()) % _PATH_BITS)
     return bits | 1 << (_ROLE_BITS + _PATH_BITS + zlib.crc32(tag.encode()) % _LEAF_BITS)
@@ -114,12 +143,15 @@ def parse_blocks(html: str, described: dict[tuple[str, str], int]) -> list[Block
     """
     parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("�", html))
     found, pending, linked, in_link = [], [parts[0]], 0, False
-    # An open element is its tag, its path and its number; its extent is its first block and the one after its last.
-    stack, extents = [("", 0, 0), ("", 0, 0)], [[0, None]]
-    depths, plain_text = defaultdict(int), defaultdict(int)
+    # An open element is its tag, its path, its number and that of its region's element. An element's extent is its
+    # first block and the one after its last.
+    stack, extents = [("", 0, 0, 0), ("", 0, 0, 0)], [[0, None]]
+    depths, promises = defaultdict(int), defaultdict(set)
+    # A hint on an inline element never ends a block, and counts only for a block that has no text outside it.
+    hinting_tag, has_own_text = None, bool(parts[0].strip())
 
     def close_innermost() -> str:
-        tag, _, number = stack.pop()
+        tag, _, number, _ = stack.pop()
         depths[tag] -= 1
         extents[number][1] = len(found)
         return tag
@@ -136,10 +168,10 @@ def parse_blocks(html: str, described: dict[tuple[str, str], int]) -> list[Block
                 pending.append(" ")
             elif tag not in _INLINE or depths[tag] or (bits & FURNITURE and not depths["pre"] and tag not in _VOID):
                 if pending and (joined := " ".join("".join(map(unescape, pending)).split())):
-                    found.append((joined, stack[-1][1], min(linked, len(joined))))
-                    if not stack[-1][1] & (FURNITURE | FRAME):
-                        plain_text[stack[-2][2]] += len(joined) - linked
-                pending, linked = [], 0
+                    _, path, _, region = stack[-1]
+                    path, region = (path, region) if has_own_text else (path | HINT, None)
+                    found.append((joined, path, min(linked, len(joined)), stack[-2][2], region))
+                pending, linked, hinting_tag, has_own_text = [], 0, None, False
                 if closing:
                     in_link = in_link and tag in _INLINE
                     while depths[tag] and close_innermost() != tag:
@@ -148,42 +180,70 @@ def parse_blocks(html: str, described: dict[tuple[str, str], int]) -> list[Block
                     while tag not in _INLINE and stack[-1][0] in _CLOSES.get(tag, ("p",)):
                         close_innermost()
                     path = stack[-1][1] & _INHERITED
-                    if path & ARTICLE and tag != "form":
+                    if path & ARTICLE:
                         bits &= ~FRAME
                     if tag in ("main", "article"):
                         path &= ~(FRAME | FURNITURE) if tag == "main" else ~FRAME
                     if tag not in _VOID:
-                        stack.append((tag, path | bits, len(extents)))
+                        region = len(extents) if bits & HINT else stack[-1][3]
+                        if bits & (ARTICLE | MAIN) or tag == "h1":
+                            promises[region].add(bits & (ARTICLE | MAIN))
+                        stack.append((tag, path | bits, len(extents), region))
                         extents.append([len(found), None])
                         depths[tag] += 1
+            elif closing and tag == hinting_tag:
+                hinting_tag = None
+            elif bits & HINT and not depths["pre"] and tag not in _VOID:
+                hinting_tag = hinting_tag or tag
         if text:
             pending.append(text)
             linked += in_link * len(text)
-    core = range(len(found))[slice(*extents[max(plain_text, key=plain_text.get)])] if plain_text else ()
-    return [Block(*block, place in core) for place, block in enumerate(found)]
+            has_own_text = has_own_text or not (hinting_tag or text.isspace())
+    return _placed(found, extents, promises)
+
+
+def _placed(found: list[tuple], extents: list[list], promises: dict[int, set]) -> list[Block]:
+    """Blocks from their texts, paths, linked characters, containers and regions, once the whole page is known.
+
+    The article's region is the one with the most plain text, where each of the three signs of an article that begins
+    in it (a headline, an article and a main part) counts threefold. Any but the page's own, region 0, must have such a
+    sign, and counts a fifth.
+    """
+    plain_text = defaultdict(lambda: defaultdict(int))
+    for text, path, linked, container, region in found:
+        if not path & (FURNITURE | FRAME) and (region == 0 or promises[region]):
+            plain_text[region][container] += len(text) - linked
+
+    def promise(region: int) -> float:
+        return sum(plain_text[region].values()) * 3 ** len(promises[region]) / (5 if region else 1)
+
+    home = max(plain_text, key=promise, default=0)
+    containers = plain_text[home]
+    core = range(len(found))[slice(*extents[max(containers, key=containers.get)])] if containers else ()
+    return [Block(*block[:3], place in core, block[-1] == home) for place, block in enumerate(found)]
 
 
 def markup_labels(blocks: list[Block]) -> list[int]:
     """What the markup says of each block: 1 for main text, 0 for anything else, and -1 where it leaves doubt."""
-    eligible = [block for block in blocks if not block.path & (FURNITURE | FRAME)]
-    mark = next((role for role in (ARTICLE, MAIN) if any(block.path & role for block in eligible)), 0)
+    eligible = [block.at_home and not block.path & (FURNITURE | FRAME) for block in blocks]
+    mark = next((role for role in (ARTICLE, MAIN) if any(block.path & role for block in compress(blocks, eligible))), 0)
 
     def label(block: Block) -> int:
-        if block.path & (FURNITURE | FRAME):
-            return 0
         if mark:
-            return 1 if block.path & mark else -1 if block.path & MAIN and block.in_core else 0
-        return int(block.in_core and 2 * block.linked <= len(block.text))
+            said = 1 if block.path & mark else -1 if block.path & MAIN and block.in_core else 0
+        else:
+            said = int(block.in_core and 2 * block.linked <= len(block.text))
+        return -1 if said and block.path & HINT else said
 
-    return [label(block) for block in blocks]
+    return [label(block) if is_eligible else 0 for block, is_eligible in zip(blocks, eligible)]
 
 
 def _features(pages: list[list[Block]]) -> np.ndarray:
-    """A row for each block of ``pages``: its path, the shares of its words by hash, and four measures."""
+    """A row for each block of ``pages``: its path, the shares of its words by hash, and five measures."""
     blocks = [block for page in pages for block in page]
     if not blocks:
         return np.zeros((0, FEATURES), np.float32)
-    texts, paths, linked, in_core = zip(*blocks)
+    texts, paths, linked, *places = zip(*blocks)
     packed = np.frombuffer(b"".join(path.to_bytes(_MARKUP_BITS // 8, "little") for path in paths), np.uint8)
     words = split_words(pa.array(texts, pa.large_string()), NON_ALPHANUMERIC)
     cells = words.owners * _WORD_CELLS + (words.hashes().view(np.int64) & (_WORD_CELLS - 1))
@@ -195,7 +255,7 @@ def _features(pages: list[list[Block]]) -> np.ndarray:
     features = np.empty((len(blocks), FEATURES), np.float32)
     features[:, :_MARKUP_BITS] = np.unpackbits(packed, bitorder="little").reshape(-1, _MARKUP_BITS)
     features[:, _MARKUP_BITS:-_MEASURES] = bags / np.maximum(words.counts, 1)[:, None]
-    features[:, -_MEASURES:] = np.column_stack([np.log1p(words.counts) / 5, linked / lengths, share_of_page, in_core])
+    features[:, -_MEASURES:] = np.column_stack([np.log1p(words.counts) / 5, linked / lengths, share_of_page, *places])
     return features
 
 
@@ -277,7 +337,8 @@ def run_network(
 def _vary(features: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """A page as other sites might have written it, so that the network does not learn one template by heart.
 
-    It may be cut short, get other tag and class names, lose its roles, or have some blocks wrapped in furniture.
+    It may be cut short, get other tag and class names, lose its roles, call its article a main part, have some blocks
+    wrapped in furniture, or lie as a whole in a wrapper with a misleading name.
     """
     if random.random() < 0.25:
         first = random.integers(len(labels))
@@ -290,14 +351,37 @@ def _vary(features: np.ndarray, labels: np.ndarray, random: np.random.Generator)
     if random.random() < 0.2:
         features[:, :_ROLE_BITS] = 0
     else:
-        if features[:, 2:_ROLE_BITS].any() and random.random() < 0.3:
-            features[:, -_MEASURES:] = random.permutation(features[:, -_MEASURES:])
-        wrapped = np.flatnonzero(random.random(len(labels)) < 0.15)
-        features[wrapped, random.integers(2, size=len(wrapped))] = 1
-        labels[wrapped] = 0
+        hint, at_home = HINT.bit_length() - 1, -1
+        article_and_main = features[:, hint + 1 : _ROLE_BITS]
+        if random.random() < 0.3 and article_and_main[:, 0].any():
+            article_and_main[:] = article_and_main[:, :1] * [0, 1]
+        if article_and_main.any() and random.random() < 0.3:
+            features[:, -_MEASURES:at_home] = random.permutation(features[:, -_MEASURES:at_home])
+        wrapped = np.flatnonzero(random.random(len(labels)) < 0.2)
+        roles = random.integers(hint + 1, size=len(wrapped))
+        features[wrapped, roles], features[wrapped[roles == hint], at_home], labels[wrapped] = 1, 0, 0
+        if random.random() < 0.35:
+            features[:, hint] = 1
     return features, labels
 
 
+def fit_network(examples: list[tuple[np.ndarray, np.ndarray]], steps: int, seed: int) -> list[np.ndarray]:
+    """The weights after so many Adam ``steps`` on varied copies of ``examples``, each a run's features and labels."""
+    random = np.random.default_rng(seed)
+    weights = initial_weights(random)
+    means, squares = [np.zeros_like(each) for each in weights], [np.zeros_like(each) for each in weights]
+    for step in range(1, steps + 1 if examples else 0):
+        features, labels = zip(*(_vary(*examples[each], random) for each in random.integers(len(examples), size=16)))
+        lengths = np.array([len(each) for each in labels])
+        _, slopes = run_network(weights, np.concatenate(features), lengths, np.concatenate(labels))
+        rate = 0.03 * (1.05 - step / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        for weight, slope, mean, square in zip(weights, slopes, means, squares):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            weight -= rate * mean / (np.sqrt(square) + 1e-6)
+    return weights
+
+
 # Jobs
 
 
@@ -333,20 +417,7 @@ def train_block_labeller(
         (np.frombuffer(run.features, np.float16).reshape(-1, FEATURES), np.frombuffer(run.labels, np.int8))
         for run in runs
     ]
-
-    random = np.random.default_rng(seed)
-    weights = initial_weights(random)
-    means, squares = [np.zeros_like(each) for each in weights], [np.zeros_like(each) for each in weights]
-    for step in range(1, steps + 1 if examples else 0):
-        features, labels = zip(*(_vary(*examples[each], random) for each in random.integers(len(examples), size=16)))
-        lengths = np.array([len(each) for each in labels])
-        _, slopes = run_network(weights, np.concatenate(features), lengths, np.concatenate(labels))
-        rate = 0.03 * (1.05 - step / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weight, slope, mean, square in zip(weights, slopes, means, squares):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            weight -= rate * mean / (np.sqrt(square) + 1e-6)
-    return weights
+    return fit_network(examples, steps, seed)
 
 
 def extract_main_text(pages: DataFrame, weights: list[np.ndarray]) -> DataFrame:
