@@ -3,12 +3,14 @@
 Toxic documents go, then near-duplicates, then documents that repeat a benchmark. Credentials are redacted in what is
 left, and it is packed. Each stage's result is written as Parquet and read again by the next.
 
-Every stage takes null and empty texts, null and repeated ids, and empty tables. All but the last return the columns
-that they are given, whatever their names, and leave the rows that they have no reason to touch as they are.
+Every stage takes null, empty and very long texts, null and repeated ids, and empty tables. All but the last return the
+columns that they are given, whatever their names, and leave the rows that they have no reason to touch as they are.
 """
 
 import argparse
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,20 @@ from tickloom.llm.toxicity import score_toxicity
 from tickloom.operators.timelines import MAX_BROADCAST_ROWS
 from tickloom.sources.storage import scratch_folder
 
-# The operators work through texts a megabyte or two at a time. Spark's default batches, many times that size, would
-# only take up memory outside the heap, so the stages that use Python set this session option.
-_SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python a few megabytes at a time, and then put the session's own option back.
+
+    The operators work on no more at once. Spark's default batches would only take up memory outside the heap.
+    """
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -42,9 +55,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not, learning from those that ``labels`` covers."""
-    spark.conf.set(*_SMALL_ARROW_BATCHES)
-    scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.where(F.col("score") >= 0.5))
+    with _small_arrow_batches(spark):
+        scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+        return _without(docs, scores.where(F.col("score") >= 0.5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,15 +65,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat both an id and a text, one stays. Rows without an id all stay.
     """
-    spark.conf.set(*_SMALL_ARROW_BATCHES)
-    exceptions = (
-        group_near_duplicates(docs)
-        .where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id", "kept")
-        .count()
-        .where(~F.col("kept") | (F.col("count") > 1))
-        .checkpoint()
-    )
+    with _small_arrow_batches(spark):
+        exceptions = (
+            group_near_duplicates(docs)
+            .where(F.col("doc_id").isNotNull())
+            .groupBy("doc_id", "kept")
+            .count()
+            .where(~F.col("kept") | (F.col("count") > 1))
+            .checkpoint()
+        )
     repeated_ids = exceptions.where(F.col("kept"))
     if exceptions.count() <= MAX_BROADCAST_ROWS:
         exceptions = F.broadcast(exceptions)
@@ -79,9 +92,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten consecutive words of a benchmark item, or a shorter item whole."""
-    spark.conf.set(*_SMALL_ARROW_BATCHES)
-    overlap = find_benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, overlap.where(F.col("n_hit") > 0))
+    with _small_arrow_batches(spark):
+        overlap = find_benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+        return _without(docs, overlap.where(F.col("n_hit") > 0))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,11 +107,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return redacted.withColumn("n_chars", n_chars)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode the documents and pack them into sequences of 2,048 tokens: one row per piece, with its ids and place."""
-    spark.conf.set(*_SMALL_ARROW_BATCHES)
-    pieces = cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
-    return pack_pieces(pieces, docs).withColumn("ids_crc32", F.crc32("ids"))
+    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with _small_arrow_batches(spark):
+        packed = pack_pieces(cut_pieces(docs, tokenizer_path, end_id=0), docs).checkpoint()
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -110,12 +124,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each writes a new table in ``output_dir``, or else in scratch space."""
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        options = {"tokenizer_dir": tokenizer_dir} if stage is pack_sequences else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 
@@ -124,6 +139,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean the documents and pack them into training sequences.")
     parser.add_argument("--data-dir", required=True, help="folder of documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder, which gets one table per stage")
+    parser.add_argument("--tokenizer-dir", help="folder of the tokenizer files, in place of $TOKENIZER_DIR")
     args = parser.parse_args()
     session = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_OPTIONS).getOrCreate()
-    run(session, args.data_dir, args.output)
+    run(session, args.data_dir, args.output, args.tokenizer_dir)
