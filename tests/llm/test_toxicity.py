@@ -47,15 +47,13 @@ def unit_vectors(texts: dict[int, str], labels: dict[int, int], relevance: bool)
     return {n: {term: x / lengths[n] for term, x in vector.items()} for n, vector in vectors.items()}
 
 
-@pytest.mark.parametrize(("relevance", "max_common_terms"), [(False, 1 << 20), (True, 100)])
-def test_neighbours_similarities_and_votes_are_those_of_the_full_vocabulary(
-    spark, data_root, relevance, max_common_terms
-):
+@pytest.mark.parametrize("relevance", [False, True])
+def test_neighbours_similarities_and_votes_are_those_of_the_full_vocabulary(spark, data_root, relevance):
     folder = data_root / "sf0.001"
     labels = dict(recorded(folder, "labels", "doc_id", "toxic"))
     vectors = unit_vectors(dict(recorded(folder, "documents", "doc_id", "text")), labels, relevance)
     docs, marks = (spark.read.parquet(f"{folder}/{table}.parquet") for table in ("documents", "labels"))
-    rows = score_toxicity(docs, marks, relevance=relevance, max_common_terms=max_common_terms).collect()
+    rows = score_toxicity(docs, marks, relevance=relevance).collect()
     assert len(rows) == len(vectors)
 
     votes = []

@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.vectors import from_lists, to_lists
 from tickloom.llm.words import NON_ALPHANUMERIC, mix, ranges, small_batches, split_words
-from tickloom.sources.storage import prepare_checkpoint_dir
+from tickloom.sources.storage import scratch_folder
 
 STEM_BYTES = (5, 7)
 
@@ -30,8 +30,10 @@ MIN_DISTANCE = 0.02
 # The most products of texts and examples that a task holds at once.
 _CELLS_AT_A_TIME = 1 << 18
 
+_TERMS_IN_A_PIECE = 1 << 14
+
 _FOUND = (
-    "doc_id long, text_hash long, squared_length double, rare array<struct<term long, tf double>>, "
+    "doc_id long, text_hash long, squared_length double, unindexed array<struct<term long, count int>>, "
     "nearest array<struct<doc_id long, similarity double, toxic int>>"
 )
 
@@ -54,7 +56,7 @@ class TermCounts(NamedTuple):
             owners.append(owners[0][long_enough])
         codes, distinct = pd.factorize(np.concatenate(hashes).view(np.int64))
         cells, counts = np.unique(np.concatenate(owners) << 32 | codes, return_counts=True)
-        return cls(distinct, cells >> 32, cells & 0xFFFFFFFF, counts)
+        return cls(distinct, cells >> 32, cells & 0xFFFFFFFF, counts.astype(np.int32))
 
 
 class ExampleIndex(NamedTuple):
@@ -125,53 +127,67 @@ class ExampleIndex(NamedTuple):
         return rows[order], found[order], products[rows[order], found[order]]
 
 
-def _document_frequencies(docs: DataFrame) -> DataFrame:
-    """Every ``term`` of the corpus, and the number of ``documents`` that hold it."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, limit=1 << 24):
-            parts = (TermCounts.of(part["text"]) for part in small_batches([batch]))
-            held = np.concatenate([part.hashes[part.codes] for part in parts])
-            yield pa.record_batch(list(np.unique(held, return_counts=True)), ["term", "documents"])
-
-    counted = docs.select("text").mapInArrow(count, "term long, documents long")
-    return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
+class Examples(NamedTuple):
+    """The labelled examples in order of their ``ids``, in the compact form in which they are sent to the tasks.
 
+    Example ``i`` has the next ``sizes[i]`` of ``terms``, which point into ``vocabulary``, and of their ``counts``.
+    """
 
-def _model(examples: DataFrame, frequencies: DataFrame, max_common_terms: int, relevance: bool) -> Broadcast:
-    """What a task needs: the terms that it knows and their weights, the index, and the examples' ids and labels.
+    ids: np.ndarray
+    toxic: np.ndarray
+    sizes: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    vocabulary: pd.Index
 
-    It knows the examples' terms and the common ones, each of which makes up more than one in ``max_common_terms`` of
-    all entries.
-    """
+    @classmethod
+    def collect(cls, examples: DataFrame) -> "Examples":
+        def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                hashes, owners, codes, counts = TermCounts.of(batch["text"])
+                terms = _lists(len(batch), owners, term=hashes[codes], count=counts)
+                yield batch.drop_columns("text").append_column("terms", terms)
+
+        listed = examples.mapInArrow(list_terms, "doc_id long, toxic int, terms array<struct<term long, count int>>")
+        ids, toxic, lists = (column.combine_chunks() for column in listed.toArrow().sort_by("doc_id").columns)
+        hashes, counts = (field.to_numpy() for field in lists.flatten().flatten())
+        terms, vocabulary = pd.factorize(hashes)
+        entries = terms.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return cls(ids.to_numpy(), toxic.to_numpy(), lists.value_lengths().to_numpy(), *entries, pd.Index(vocabulary))
+
+    def relevance(self) -> np.ndarray:
+        """Each term's relevance frequency. A single toxic example does not count, as it would vouch for itself."""
+        labels, n_terms = self.toxic.repeat(self.sizes), len(self.vocabulary)
+        clean, toxic = (np.bincount(self.terms[labels == label], minlength=n_terms) for label in (0, 1))
+        return np.log2(2 + np.maximum(toxic - 1, 0) / np.maximum(clean, 1))
+
+    def indexed(self, term_weights: np.ndarray) -> ExampleIndex:
+        owners = np.arange(len(self.ids), dtype=np.int32).repeat(self.sizes)
+        weights = (1 + np.log(self.counts, dtype=float)) * term_weights[self.terms]
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        return ExampleIndex.build(owners, self.terms, weights, (len(self.ids), len(self.vocabulary)))
+
+
+def _document_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
+    """The number of ``docs`` that hold each term of ``vocabulary``. Tasks' counts are added up piece by piece."""
+    shared, pieces = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) // _TERMS_IN_A_PIECE + 1
 
-    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros((pieces, _TERMS_IN_A_PIECE), np.int64)
         for batch in small_batches(batches):
-            hashes, owners, codes, counts = TermCounts.of(batch["text"])
-            offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in (hashes[codes], counts.astype(np.int32))]
-            yield pa.record_batch([batch["doc_id"], batch["toxic"], *lists], ["doc_id", "toxic", "terms", "counts"])
-
-    listed = examples.mapInArrow(list_terms, "doc_id long, toxic int, terms array<long>, counts array<int>")
-    listed = listed.checkpoint()
-    is_common = F.col("documents") > (frequencies.agg(F.sum("documents")).first()[0] or 0) // max_common_terms
-    of_examples = frequencies.where(~is_common).join(listed.select(F.explode("terms").alias("term")), "term", "semi")
-    known = frequencies.where(is_common).union(of_examples).select("term", "idf").toArrow().sort_by("term")
-    vocabulary, term_weights, table = known["term"].to_numpy(), known["idf"].to_numpy(), listed.toArrow()
-
-    ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-    lists, lookup = table["terms"].combine_chunks(), pd.Index(vocabulary)
-    owners, terms = lists.value_parent_indices().to_numpy(), lookup.get_indexer(lists.flatten().to_numpy())
-    if relevance:
-        clean, shared = (np.bincount(terms[toxic[owners] == label], minlength=len(vocabulary)) for label in (0, 1))
-        term_weights = term_weights * np.log2(2 + np.maximum(shared - 1, 0) / np.maximum(clean, 1))
-    weights = (1 + np.log(table["counts"].combine_chunks().flatten().to_numpy())) * term_weights[terms]
-    weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+            hashes, _, codes, _ = TermCounts.of(batch["text"])
+            terms = shared.value.get_indexer(hashes)
+            holders.ravel()[terms[terms >= 0]] += np.bincount(codes)[terms >= 0]
+        yield pa.record_batch({"piece": np.arange(pieces), "holders": to_lists(holders)})
+
+    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = sum(from_lists(batch["holders"], _TERMS_IN_A_PIECE).sum(axis=0, keepdims=True) for batch in batches)
+        yield pa.record_batch({"piece": [key[0].as_py()], "holders": to_lists(holders)})
 
-    by_id = np.argsort(ids)
-    index = ExampleIndex.build(np.argsort(by_id)[owners], terms, weights, (len(ids), len(vocabulary)))
-    model = lookup, term_weights, tuple(index), ids[by_id], toxic[by_id]
-    return examples.sparkSession.sparkContext.broadcast(model)
+    schema = "piece long, holders array<long>"
+    totals = docs.select("text").mapInArrow(count, schema).groupBy("piece").applyInArrow(add_up, schema).toArrow()
+    shared.destroy()
+    return from_lists(totals.sort_by("piece")["holders"], _TERMS_IN_A_PIECE).ravel()[: len(vocabulary)]
 
 
 def _lists(n_rows: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
@@ -180,27 +196,34 @@ def _lists(n_rows: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), members)
 
 
-def _search(docs: DataFrame, model: Broadcast, count: int) -> DataFrame:
+def _search(docs: DataFrame, examples: Examples, term_weights: np.ndarray, count: int) -> DataFrame:
     """Each text's ``count`` nearest examples, with similarities that are not yet divided by its own length.
 
-    The ``rare`` terms are those that the task does not know. No example has them, so they add only to that length.
+    No example has the ``unindexed`` terms, so they add only to that length.
     """
+    # A worker keeps a broadcast value between tasks, and with it the index that it has put into the list.
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(examples), term_weights, []))
+    ids, toxic, step = examples.ids, examples.toxic, _CELLS_AT_A_TIME // max(len(examples.ids), 256) + 1
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, term_weights, fields, ids, toxic = model.value
-        index, step = ExampleIndex(*fields), _CELLS_AT_A_TIME // max(len(ids), 256) + 1
+        fields, term_weights, built = shared.value
+        if not built:
+            built.extend(Examples(*fields).indexed(term_weights))
+        lookup, index = Examples(*fields).vocabulary, ExampleIndex(*built)
         for batch in (some[n : n + step] for some in small_batches(batches) for n in range(0, len(some), step)):
             hashes, owners, codes, counts = TermCounts.of(batch["text"])
-            terms, tf = lookup.get_indexer(hashes)[codes], 1 + np.log(counts)
-            known, rare = np.flatnonzero(terms >= 0), np.flatnonzero(terms < 0)
-            weights = tf[known] * term_weights[terms[known]]
-            rows, found, products = index.nearest(owners[known], terms[known], weights, batch.num_rows, count)
+            terms = lookup.get_indexer(hashes)[codes]
+            known = np.flatnonzero(terms >= 0)
+            weights = (1 + np.log(counts[known])) * term_weights[terms[known]]
+            rows, found, products = index.nearest(owners[known], terms[known], weights, len(batch), count)
+            squared_lengths = np.bincount(owners[known], weights**2, len(batch)).astype(float)
+            rest = np.flatnonzero(terms < 0)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
-                    "squared_length": np.bincount(owners[known], weights**2, batch.num_rows).astype(float),
-                    "rare": _lists(len(batch), owners[rare], term=hashes[codes[rare]], tf=tf[rare]),
+                    "squared_length": squared_lengths,
+                    "unindexed": _lists(len(batch), owners[rest], term=hashes[codes[rest]], count=counts[rest]),
                     "nearest": _lists(len(batch), rows, doc_id=ids[found], similarity=products, toxic=toxic[found]),
                 }
             )
@@ -232,12 +255,7 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tup
 
 
 def score_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    neighbours: int = 10,
-    max_examples: int = 4096,
-    relevance: bool = True,
-    max_common_terms: int = 1 << 20,
+    docs: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 4096, relevance: bool = True
 ) -> DataFrame:
     """Score every row of ``docs`` by the vote of its nearest examples: the documents that ``labels.toxic`` marks.
 
@@ -245,16 +263,15 @@ def score_toxicity(
     examples' leave-one-out votes) and ``evidence``: the voting examples with their cosine ``similarity`` and label, the
     nearest first and ties to the smaller id. Without ``relevance`` the weights are plain TF-IDF.
 
-    At most ``max_examples`` labels are used, chosen by a hash, which bounds the index. ``max_common_terms`` bounds the
-    other frequencies that are broadcast; the rest are joined, with the same result. Whole texts are read, and a task's
-    memory grows with the longest.
+    At most ``max_examples`` labels are used, chosen by a hash, and nothing but those examples is collected or
+    broadcast. Whole texts are read, and a task's memory grows with the longest.
 
     A text that shares no term with an example, such as a null or empty one, has no evidence and votes for clean. Labels
     that are null, have no id or have no document are ignored; an id with several labels is toxic if any is, and its
     greatest text is the example. Without examples all scores are 0.01. Rows with null or repeated ids are each scored.
     Other columns are ignored, and an empty table gives no rows.
     """
-    prepare_checkpoint_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "toxicity")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = (
         labels.where(F.col("toxic").isNotNull())
@@ -265,26 +282,32 @@ def score_toxicity(
     )
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     sample = F.broadcast(known.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples).checkpoint())
-    examples = docs.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    idf = 1 + F.log((1 + docs.count()) / (1 + F.col("documents")))
-    frequencies = _document_frequencies(docs).checkpoint().withColumn("idf", idf)
+    examples = Examples.collect(docs.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    n_docs = docs.count()
+    term_weights = 1 + np.log((1 + n_docs) / (1 + _document_frequencies(docs, examples.vocabulary)))
+    if relevance:
+        term_weights *= examples.relevance()
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     # One more example is found than votes, since an example is left out of its own vote for the calibration.
-    found = _search(docs, _model(examples, frequencies, max_common_terms, relevance), neighbours + 1)
-    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    # No rare term is frequent enough to skew this join.
-    rare_lengths = (
-        found.select("row", F.inline("rare"))
-        .join(frequencies, "term")
-        .groupBy("row")
-        .agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("rest"))
-        .checkpoint()
-    )
+    found = _search(docs, examples, term_weights, neighbours + 1)
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "found")
+
+    # The other terms of the corpus are too many to broadcast. Their frequencies are stored before they are joined,
+    # because Spark splits the rows of a frequent term between tasks only if both sides come straight from a shuffle.
+    unindexed = found.select("row", F.inline("unindexed"))
+    frequencies = stored(unindexed.groupBy("term").agg(F.count("*").alias("holders")), "frequencies")
+    weight = (1 + F.log("count")) * (1 + F.log((1 + n_docs) / (1 + F.col("holders"))))
+    weighed = unindexed.join(frequencies.hint("merge"), "term")
+    rests = stored(weighed.groupBy("row").agg(F.sum(weight**2).alias("rest")), "rests")
     length = F.sqrt(F.col("squared_length") + F.coalesce("rest", F.lit(0.0)))
     cosines = F.transform("nearest", lambda each: each.withField("similarity", each["similarity"] / length))
 
     def with_evidence(rows: DataFrame, voters: Column) -> DataFrame:
-        return rows.join(rare_lengths, "row", "left").withColumn("evidence", F.slice(voters, 1, neighbours))
+        return rows.join(rests, "row", "left").withColumn("evidence", F.slice(voters, 1, neighbours))
 
     others = F.filter(cosines, lambda example: example["doc_id"] != F.col("doc_id"))
     trials = with_evidence(found.join(sample, "doc_id"), others).groupBy(F.round(_vote(F.col("evidence")), 2), "toxic")
