@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,12 +149,13 @@ class Examples(NamedTuple):
                 terms = _lists(len(batch), owners, term=hashes[codes], count=counts)
                 yield batch.drop_columns("text").append_column("terms", terms)
 
-        listed = examples.mapInArrow(list_terms, "doc_id long, toxic int, terms array<struct<term long, count int>>")
-        ids, toxic, lists = (column.combine_chunks() for column in listed.toArrow().sort_by("doc_id").columns)
-        hashes, counts = (field.to_numpy() for field in lists.flatten().flatten())
-        terms, vocabulary = pd.factorize(hashes)
-        entries = terms.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        return cls(ids.to_numpy(), toxic.to_numpy(), lists.value_lengths().to_numpy(), *entries, pd.Index(vocabulary))
+        schema = "doc_id long, toxic int, terms array<struct<term long, count int>>"
+        ids, toxic, lists = examples.orderBy("doc_id").mapInArrow(list_terms, schema).toArrow().columns
+        hashes, counts = pc.list_flatten(lists).flatten()
+        vocabulary, counts = pc.unique(hashes), counts.to_numpy()
+        terms, counts = pc.index_in(hashes, vocabulary), counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        columns = (column.to_numpy() for column in (ids, toxic, pc.list_value_length(lists), terms))
+        return cls(*columns, counts, pd.Index(vocabulary.to_numpy()))
 
     def relevance(self) -> np.ndarray:
         """Each term's relevance frequency. A single toxic example does not count, as it would vouch for itself."""
@@ -283,6 +285,7 @@ def score_toxicity(
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     sample = F.broadcast(known.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples).checkpoint())
     examples = Examples.collect(docs.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    pa.default_memory_pool().release_unused()
     n_docs = docs.count()
     term_weights = 1 + np.log((1 + n_docs) / (1 + _document_frequencies(docs, examples.vocabulary)))
     if relevance:
