@@ -39,7 +39,9 @@ def unit_vectors(texts: dict[int, str], labels: dict[int, int], relevance: bool)
     examples = Counter((term, label) for doc_id, label in labels.items() for term in counts[doc_id])
 
     def weight(term, count: int) -> float:
-        odds = relevance * max(examples[term, 1] - 1, 0) / max(examples[term, 0], 1)
+        clean, toxic, share = examples[term, 0], examples[term, 1], sum(labels.values()) / len(labels)
+        expected = share * (clean + toxic)
+        odds = relevance * max(toxic - 1 - expected - 3 * math.sqrt(expected * (1 - share)), 0) / max(clean, 1)
         return (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + holders[term]))) * math.log2(2 + odds)
 
     vectors = {doc_id: {term: weight(term, n) for term, n in terms.items()} for doc_id, terms in counts.items()}

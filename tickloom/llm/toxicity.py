@@ -5,8 +5,8 @@ is indexed, and every term of a text counts towards its length. Its weight is ``
 frequencies from all documents.
 
 A few words make a text toxic, and under those weights alone the nearest examples are those on the same topic. So by
-default a term's weight is also multiplied by its relevance frequency (Lan et al., 2009), which is 1 unless toxic
-examples share the term and grows with the logarithm of their odds.
+default a term's weight is also multiplied by its relevance frequency (Lan et al., 2009), which is 1 unless the labels
+tie the term to toxicity, and then grows with the logarithm of the odds.
 """
 
 from collections.abc import Iterable, Iterator
@@ -158,10 +158,15 @@ class Examples(NamedTuple):
         return cls(*columns, counts, pd.Index(vocabulary.to_numpy()))
 
     def relevance(self) -> np.ndarray:
-        """Each term's relevance frequency. A single toxic example does not count, as it would vouch for itself."""
+        """Each term's relevance frequency, from its toxic examples beyond those that chance could explain.
+
+        Otherwise every toxic example would gain weight on its ordinary words, and attract all long texts.
+        """
         labels, n_terms = self.toxic.repeat(self.sizes), len(self.vocabulary)
         clean, toxic = (np.bincount(self.terms[labels == label], minlength=n_terms) for label in (0, 1))
-        return np.log2(2 + np.maximum(toxic - 1, 0) / np.maximum(clean, 1))
+        share = self.toxic.sum() / max(len(self.toxic), 1)
+        by_chance = 1 + share * (toxic + clean) + 3 * np.sqrt(share * (1 - share) * (toxic + clean))
+        return np.log2(2 + np.maximum(toxic - by_chance, 0) / np.maximum(clean, 1))
 
     def indexed(self, term_weights: np.ndarray) -> ExampleIndex:
         owners = np.arange(len(self.ids), dtype=np.int32).repeat(self.sizes)
