@@ -38,7 +38,10 @@ from tickloom.llm.vectors import (
 from tickloom.sources.storage import prepare_checkpoint_dir, scratch_folder
 
 # The curve divides every dimension into two to the power of this many cells.
-_CURVE_BITS = 4
+_CURVE_BITS = 5
+
+# The curve's grid is fitted to so many vectors, in boxes of so many. Every vector is then placed on it.
+_GRID_SAMPLE, _SAMPLE_BOX = 4096, 16
 
 _ANCHOR = pa.struct({"anchor_id": pa.int64(), "label": pa.int64(), "vector": pa.list_(pa.int64()), "floor": pa.int64()})
 _WRITTEN_BLOCK = (
@@ -104,22 +107,34 @@ def score_bounds(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tupl
     return inner_products(by_sign, np.hstack([low, high])), inner_products(by_sign, np.hstack([high, low]))
 
 
-def _in_curve_order(rows: DataFrame, width: int) -> DataFrame:
-    """``rows`` sorted along the Hilbert curve through the box that holds them all. Equal vectors are spread by id."""
+def _keys_on_grid(matrix: np.ndarray, corner: np.ndarray, side: int) -> np.ndarray:
+    """``hilbert_keys`` within a cube. A vector outside it counts as in the nearest cell."""
+    return hilbert_keys(((matrix - corner).clip(0, side - 1) << _CURVE_BITS) // side, _CURVE_BITS)
+
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrix = vector_matrix(batch["vector"], width)
-            yield pa.record_batch({"axis": np.arange(width), "low": matrix.min(axis=0), "high": matrix.max(axis=0)})
+def _fit_grid(sample: np.ndarray) -> tuple[np.ndarray, int]:
+    """The corner and the side of the cube whose curve puts ``sample`` into the tightest boxes.
+
+    The curve tears apart whatever lies across the middle of its cube, so a few placements of that middle are tried.
+    """
+    low, span = sample.min(axis=0), int(np.ptp(sample, axis=0).max()) + 1
 
-    extents = rows.select("vector").mapInArrow(measure, "axis long, low long, high long")
-    _, low, high = np.array(sorted(extents.groupBy("axis").agg(F.min("low"), F.max("high")).collect())).T
-    # All dimensions share one cell size, so that a narrow one does not scatter vectors that lie close together.
-    side = (high - low).max() + 1
+    def extent(grid: tuple[np.ndarray, int]) -> int:
+        ordered, starts = sample[np.lexsort(_keys_on_grid(sample, *grid).T[::-1])], range(0, len(sample), _SAMPLE_BOX)
+        return (np.maximum.reduceat(ordered, starts) - np.minimum.reduceat(ordered, starts)).sum()
+
+    return min([(low, span), (low, span + span // 3), (low - span // 3, span + span // 3)], key=extent)
+
+
+def _in_curve_order(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` sorted along the Hilbert curve. Equal vectors are spread over tasks by their ids."""
+    lot = F.pmod(F.xxhash64("vec_id"), F.lit(rows.count()))
+    sample = rows.where(lot < 2 * _GRID_SAMPLE).orderBy(lot, "vec_id").limit(_GRID_SAMPLE).toArrow()
+    grid = _fit_grid(vector_matrix(sample["vector"], width))
 
     @F.arrow_udf("binary")
     def curve_key(vectors: pa.Array) -> pa.Array:
-        keys = hilbert_keys(((vector_matrix(vectors, width) - low) << _CURVE_BITS) // side, _CURVE_BITS)
+        keys = _keys_on_grid(vector_matrix(vectors, width), *grid)
         return pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)]).cast(pa.binary())
 
     keyed = rows.withColumn("key", curve_key("vector"))
