@@ -253,8 +253,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     repetitive text) and ``context_gain``: how much the neighbours add to the log-likelihood that word frequencies alone
     would give. A word that the model never saw counts as seen once.
 
-    A null or blank text has no words, a log-likelihood of 0 and a null perplexity; a very long one is scored whole. Rows
-    with null or repeated ids are each scored. Other columns are ignored, and an empty table gives no rows.
+    A null or blank text has no words, a log-likelihood of 0 and a null perplexity; a very long one is scored whole.
+    Rows with null or repeated ids are each scored. Other columns are ignored, and an empty table gives no rows.
     """
     spark, weights, class_sizes = docs.sparkSession, model.weights, np.log(model.class_counts + 1)
     class_priors = class_sizes - np.log(model.class_counts.sum() + CLASSES)
