@@ -1,8 +1,8 @@
 """The two learning algorithms. Each fits any number of models, one per ``scope``, and returns them as table rows.
 
 Trees are boosted by Spark ML, as many models at a time as the cluster has room for. Only the boosting itself is done
-model by model: scaling before it and restating after it are one job each for all. The sequence models take a single pass
-however many there are.
+model by model: scaling before it and restating after it are one job each for all. The sequence models take a single
+pass however many there are.
 
 Both functions take training examples with ``scope``, the columns of ``FEATURE_KEY``, ``label``, the vector ``x``, and
 their scope's counts ``train_rows`` and ``train_up``.
