@@ -1,9 +1,12 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012).
 
-One more coordinate puts all data vectors on a sphere, where the greatest inner product is the least distance
-(Bachrach et al., 2014). Queries and data are divided into the cells of a few pivots. Small summaries of the cells bound
-how far a query's k-th neighbour can be, and a vector is copied only to the groups of queries that it could serve. The
-bounds only route rows; scores are computed from the original integers.
+A query ranks vectors by their *projection* on its direction: their norm times the cosine of the angle to it. Angles
+obey the triangle inequality, so queries and data are grouped by the pivot that is nearest in angle. A pivot's data is
+cut further into bands of norms, each a cell with its own radius, so that a long vector loosens no bound but its cell's.
+
+The summary of a pivot holds a few *witnesses*, the vectors that reach furthest in its direction. Their projections give
+each query a *floor* that its k-th best is sure to reach. A vector is copied only to the groups of queries whose floor it
+could reach, and a task skips cells by the same bound. Bounds only route rows; scores come from the original integers.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,61 +16,91 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.vectors import LONG_MAX, LONG_MIN, from_lists
 from tickloom.sources.storage import prepare_checkpoint_dir
 
 _SAMPLED_PER_PIVOT = 16
 
-# Distances lie between 0 and 2. Bounds are widened by this, far more than rounding can move them.
+# Cosines in bounds are widened by this, far more than rounding can move them.
 _SLACK = 1e-5
 
-_LONG_MAX = 2**63 - 1
+# So many queries are scored in one matrix product.
+_QUERIES_AT_A_TIME = 64
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One row per vector, filled up with zeros."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _polar(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The direction and the norm of each row. Zero vectors point along one more axis, at right angles to all others."""
+    norms = np.linalg.norm(matrix.astype(float), axis=1)
+    return np.column_stack([matrix / np.maximum(norms, 1)[:, None], norms == 0]), norms
 
 
-def _on_sphere(matrix: np.ndarray, radius: float | None) -> np.ndarray:
-    """Data vectors are shrunk by the greatest norm, ``radius``, and lifted. Queries, without one, are normalised."""
-    norms = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
-    if radius is None:
-        return np.hstack([matrix / np.maximum(norms, 1), np.zeros_like(norms)])
-    return np.hstack([matrix / radius, np.sqrt(np.maximum(1 - (norms / radius) ** 2, 0))])
+def _angles(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(directions @ others.T, -1, 1))
 
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squared = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squared, 0))
+def _ceilings(gaps: np.ndarray, shortest: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """The greatest projection of a vector with a norm between these two, at an angle of ``gaps`` or more."""
+    cosines = np.cos(np.maximum(gaps, 0)) + _SLACK
+    return np.maximum(cosines * shortest, cosines * longest)
 
 
-def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` distinct points of the sample, moved by a few steps of k-means."""
-    _, firsts = np.unique(sample, axis=0, return_index=True)
-    pivots = sample[np.sort(firsts)[:count]]
+def _choose_pivots(directions: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct directions, moved by a few steps of spherical k-means, and that of the zero vector."""
+    _, firsts = np.unique(directions, axis=0, return_index=True)
+    pivots = directions[np.sort(firsts)[:count]]
     for _ in range(5):
-        cells = _distances(sample, pivots).argmin(axis=1)
-        pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
-    return pivots
+        sums = np.zeros_like(pivots)
+        np.add.at(sums, (directions @ pivots.T).argmax(axis=1), directions)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=pivots, where=lengths > _SLACK)
+    return np.vstack([pivots, np.eye(1, pivots.shape[1], pivots.shape[1] - 1)])
+
+
+def _at_pivots(table: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Give each vector its nearest ``pivot``, its ``angle`` to that, and its ``norm``."""
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions, norms = _polar(from_lists(batch["vector"], pivots.shape[1] - 1))
+            cosines = directions @ pivots.T
+            places = [cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1)), norms]
+            yield pa.record_batch([*batch.columns, *places], ["id", "vector", "pivot", "angle", "norm"])
+
+    return table.mapInArrow(locate, "id long, vector array<long>, pivot long, angle double, norm double")
+
+
+def _with_floors(queries: DataFrame, witnesses: np.ndarray, k: int) -> DataFrame:
+    """Give each query the ``floor`` that k + 1 witnesses reach, one more than k because it may be one itself."""
+    directions, norms = _polar(witnesses)
+
+    def add_floors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, lengths = _polar(from_lists(batch["vector"], directions.shape[1] - 1))
+            floors = np.full(len(own), -np.inf)
+            for first in range(0, len(own) if len(norms) > k else 0, _QUERIES_AT_A_TIME):
+                some = slice(first, first + _QUERIES_AT_A_TIME)
+                floors[some] = np.partition((own[some] @ directions.T - _SLACK) * norms, -k - 1, axis=1)[:, -k - 1]
+            # Scores that are held at a limit tie, so no floor may tell them apart.
+            limits = (1 - _SLACK) * LONG_MAX / np.maximum(lengths, 1)
+            floors = np.where(floors > -limits, np.minimum(floors, limits), -np.inf)
+            yield batch.append_column("floor", pa.array(floors))
+
+    return queries.mapInArrow(add_floors, f"{queries.schema.toDDL()}, floor double")
 
 
 def plan_routes(
-    pivots: np.ndarray, query_cells: list[Row], data_cells: list[Row], k: int, query_rows: int, data_rows: int
+    pivots: np.ndarray, query_cells: list[Row], data_cells: list[Row], query_rows: int, data_rows: int
 ) -> tuple[list[dict], list[dict]]:
     """Join neighbouring query cells into groups, and work out which data each group needs.
 
-    A cell's summary has its ``rows`` and its ``radius``; that of a data cell also has ``nearest``, the k + 1 least
-    distances to its pivot, one more because a query skips itself. By the triangle inequality those put an upper bound
-    on the k-th distance of all queries in a cell. A vector can be within that bound only if it lies at least
-    ``min_distance`` from its own pivot. Returns a row per query cell, and a row per group and data cell that it needs.
+    A cell's summary has its ``pivot``, its ``rows`` and its ``radius``, an angle. That of a query cell also has its
+    lowest ``floor``, and that of a data cell its number, ``cell``, and its ``shortest`` and ``longest`` norm. Returns a
+    row per query cell, and a row per group and data cell that it needs. The latter has the lowest ``floor`` of the
+    queries in need and the least angle, ``gap``, from any of them to the cell's pivot; these decide on single vectors.
     """
-    between = _distances(pivots, pivots)
-    witness_cells = np.array([cell.cell for cell in data_cells for _ in cell.nearest])
-    witness_distances = np.array([distance for cell in data_cells for distance in cell.nearest])
-    waiting, memberships, routes = {cell.cell: cell for cell in query_cells}, [], []
+    between = _angles(pivots, pivots)
+    cells = {name: np.array([cell[name] for cell in data_cells]) for name in data_cells[0].asDict()}
+    waiting, memberships, routes = {cell.pivot: cell for cell in query_cells}, [], []
     while waiting:
         group, members, rows = min(waiting), [], 0
         for number in sorted(waiting, key=lambda number: (number != group, between[group, number])):
@@ -76,63 +109,77 @@ def plan_routes(
             members.append(waiting.pop(number))
             rows += members[-1].rows
 
-        min_distances = np.full(len(pivots), np.inf)
-        for member in members:
-            reachable = np.sort(between[member.cell, witness_cells] + witness_distances)
-            kth_distance = member.radius + reachable[k] if len(reachable) > k else np.inf
-            min_distances = np.minimum(min_distances, between[member.cell] - member.radius - kth_distance - _SLACK)
-        needed = [cell for cell in data_cells if cell.radius >= min_distances[cell.cell]]
+        gaps = np.array([between[member.pivot, cells["pivot"]] - member.radius for member in members])
+        floors = np.array([[member.floor] for member in members])
+        needs = _ceilings(gaps - cells["radius"], cells["shortest"], cells["longest"]) >= floors
+        needed = needs.any(axis=0)
+        gaps, floors = (np.where(needs, each, np.inf).min(axis=0)[needed].tolist() for each in (gaps, floors))
         grid = {
             "group": group,
             "query_blocks": -(-rows // query_rows),
-            "data_blocks": -(-sum(cell.rows for cell in needed) // data_rows),
+            "data_blocks": -(-int(cells["rows"][needed].sum()) // data_rows),
         }
-        memberships += [grid | {"cell": member.cell} for member in members]
-        routes += [grid | {"cell": cell.cell, "min_distance": float(min_distances[cell.cell])} for cell in needed]
+        memberships += [grid | {"pivot": member.pivot} for member in members]
+        for cell, gap, floor in zip(cells["cell"][needed].tolist(), gaps, floors):
+            routes.append(grid | {"cell": cell, "gap": gap, "floor": floor})
     return memberships, routes
 
 
-def _best_in_tile(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's ``k`` best scores within one tile, ties to the smaller id."""
-    data = data.sort_by("id")
-    query_ids, data_ids = queries["id"].to_numpy(), data["id"].to_numpy()
-    left, right = _matrix(queries["vector"], width), _matrix(data["vector"], width)
-    right_floats = right.T.astype(float)
+def _best_in_tile(queries: pa.Table, data: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
+    """Each query's ``k`` best scores within one tile, ties to the smaller id, as far as they reach its floor."""
+    queries, data, width = queries.sort_by("pivot"), data.sort_by("id"), pivots.shape[1] - 1
+    query_ids, norms, floors = (queries[name].to_numpy() for name in ("id", "norm", "floor"))
+    extents = data.group_by(["cell", "pivot"]).aggregate([("angle", "max"), ("norm", "min"), ("norm", "max")])
+    cells = dict(zip(extents.column_names, map(np.array, extents.sort_by("cell").columns)))
+    data_ids, cell_of = data["id"].to_numpy(), np.searchsorted(cells["cell"], data["cell"].to_numpy())
+    left, right = from_lists(queries["vector"], width), from_lists(data["vector"], width)
+    right_floats = right.astype(float)
     largest = np.abs(right_floats).max(initial=0)
     found = [np.zeros((3, 0), np.int64)]
-    for first in range(0, len(left) if len(right) else 0, 64):
-        ids, part = query_ids[first : first + 64], left[first : first + 64]
+    for first in range(0, len(left), _QUERIES_AT_A_TIME):
+        some = slice(first, first + _QUERIES_AT_A_TIME)
+        ids, part, floor = query_ids[some], left[some], floors[some, None]
+        gaps = _angles(_polar(part)[0], pivots)[:, cells["pivot"]] - cells["angle_max"]
+        kept = np.flatnonzero((_ceilings(gaps, cells["norm_min"], cells["norm_max"]) >= floor).any(axis=0)[cell_of])
+        if not len(kept):
+            continue
         if np.abs(part.astype(float)).sum(axis=1).max() * largest < 2**53:
-            scores = (part @ right_floats).astype(np.int64)
+            scores = (part @ right_floats[kept].T).astype(np.int64)
         else:
-            scores = np.clip(part.astype(object) @ right.T.astype(object), -_LONG_MAX, _LONG_MAX).astype(np.int64)
-        others = ids[:, None] != data_ids
-        scores[~others] = -_LONG_MAX - 1
-        place = max(len(data_ids) - k, 0)
+            scores = np.clip(part.astype(object) @ right[kept].T.astype(object), -LONG_MAX, LONG_MAX).astype(np.int64)
+        wanted = (ids[:, None] != data_ids[kept]) & (scores >= floor * np.maximum(norms[some, None], 1))
+        scores[ids[:, None] == data_ids[kept]] = LONG_MIN
+        place = max(len(kept) - k, 0)
         kth = np.partition(scores, place, axis=1)[:, [place]]
         better, tied = scores > kth, scores == kth
         tied &= np.cumsum(tied, axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True)
-        rows, columns = np.nonzero((better | tied) & others)
-        found.append(np.array([ids[rows], data_ids[columns], scores[rows, columns]]))
+        rows, columns = np.nonzero((better | tied) & wanted)
+        found.append(np.array([ids[rows], data_ids[kept[columns]], scores[rows, columns]]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int = 20, pivots: int = 256, query_rows: int = 2048, data_rows: int = 16_384
+    queries: DataFrame,
+    data: DataFrame,
+    k: int = 20,
+    pivots: int = 256,
+    query_rows: int = 2048,
+    data_rows: int = 16_384,
+    bands: int = 4,
 ) -> DataFrame:
     """Each query's ``k`` greatest inner products with ``data``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own id, ties go to the
     smaller id, and with fewer than ``k`` candidates all are returned. A group of queries and its data are solved in
-    tiles of about ``query_rows`` by ``data_rows``, so a crowded cell is shared by many tasks. The pivots come from
-    a sample of 16 vectors each, and all that is collected or broadcast is bounded by their number. None of these three
-    parameters changes the result.
+    tiles of about ``query_rows`` by ``data_rows``, so a crowded cell is shared by many tasks. The ``pivots`` and the
+    limits of the ``bands`` of norms come from a sample of 16 vectors a pivot. All that is collected or broadcast is
+    bounded by their numbers and ``k``. None of these four parameters changes the result.
 
     Rows without an id or a vector, or with a null component, take no part. Of rows that share an id, the greatest
     vector counts. Short vectors are filled up with zeros. Scores beyond 64 bits are held at the limit. Other columns
     are ignored, and if either table is empty there are no rows.
     """
-    spark, vector = data.sparkSession, F.col("vector")
+    spark, vector, norm, angle = data.sparkSession, F.col("vector"), F.col("norm"), F.col("angle")
     prepare_checkpoint_dir(spark)
     queries, data = (
         table.select(F.col("vec_id").cast("long").alias("id"), vector.cast("array<long>"))
@@ -142,60 +189,51 @@ def top_inner_products(
         .checkpoint()
         for table in (queries, data)
     )
-    norm = F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
-    n_data, data_width, radius = data.agg(F.count("*"), F.max(F.size(vector)), F.max(norm)).first()
+    n_data, data_width = data.agg(F.count("*"), F.max(F.size(vector))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.max(F.size(vector))).first()
     if not n_data or not n_queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width, radius = max(data_width, query_width), max(radius, 1.0)
+    width = max(data_width, query_width)
 
     sample_size, lot = pivots * _SAMPLED_PER_PIVOT, F.pmod(F.xxhash64("id"), F.lit(n_data))
     sample = data.where(lot < 2 * sample_size).orderBy(lot, "id").limit(sample_size).toArrow()
-    centres = _choose_pivots(_on_sphere(_matrix(sample["vector"], width), radius), pivots)
-
-    def in_cells(table: DataFrame, radius: float | None) -> DataFrame:
-        def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                distances = _distances(_on_sphere(_matrix(batch["vector"], width), radius), centres)
-                located = batch.append_column("cell", pa.array(distances.argmin(axis=1)))
-                yield located.append_column("distance", pa.array(distances.min(axis=1)))
-
-        return table.mapInArrow(locate, "id long, vector array<long>, cell long, distance double").checkpoint()
-
-    queries, data = in_cells(queries, None), in_cells(data, radius)
-    extent = [F.count("*").alias("rows"), F.max("distance").alias("radius")]
-    witnesses = (
-        data.withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("distance")))
-        .where(F.col("place") <= k + 1)
-        .groupBy("cell")
-        .agg(F.collect_list("distance").alias("nearest"))
-    )
-    query_cells = queries.groupBy("cell").agg(*extent).collect()
-    data_cells = data.groupBy("cell").agg(*extent).join(witnesses, "cell").collect()
+    directions, norms = _polar(from_lists(sample["vector"], width))
+    centres = _choose_pivots(directions, pivots)
+    band = sum((norm > limit).cast("long") for limit in np.quantile(norms, np.arange(1, bands) / bands).tolist())
+    data = _at_pivots(data, centres).withColumn("cell", F.col("pivot") * bands + band).checkpoint()
+
+    furthest_first = Window.partitionBy("pivot").orderBy(F.desc(norm * F.cos(angle)), "id")
+    witnesses = data.select(vector, F.row_number().over(furthest_first).alias("place")).where(F.col("place") <= k + 1)
+    queries = _with_floors(_at_pivots(queries, centres), from_lists(witnesses.toArrow()["vector"], width), k)
+    queries = queries.checkpoint()
+
+    extent = [F.count("*").alias("rows"), F.max(angle).alias("radius")]
+    query_cells = queries.groupBy("pivot").agg(*extent, F.min("floor").alias("floor"))
+    data_cells = data.groupBy("cell", "pivot").agg(*extent, F.min(norm).alias("shortest"), F.max(norm).alias("longest"))
     memberships, routes = (
         F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows)))
-        for rows in plan_routes(centres, query_cells, data_cells, k, query_rows, data_rows)
+        for rows in plan_routes(centres, query_cells.collect(), data_cells.collect(), query_rows, data_rows)
     )
 
     tile = ["group", "query_block", "data_block"]
     tiled_queries = (
-        queries.join(memberships, "cell")
+        queries.join(memberships, "pivot")
         .withColumn("query_block", F.pmod(F.xxhash64("id"), F.col("query_blocks")))
         .withColumn("data_block", F.explode(F.sequence(F.lit(0), F.col("data_blocks") - 1)))
-        .select(*tile, "id", "vector")
+        .select(*tile, "id", "vector", "pivot", "norm", "floor")
     )
     tiled_data = (
         data.join(routes, "cell")
-        .where(F.col("distance") >= F.col("min_distance"))
+        .where(norm * (F.cos(F.greatest(F.col("gap") - angle, F.lit(0.0))) + _SLACK) >= F.col("floor"))
         .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
         .withColumn("data_block", F.pmod(F.xxhash64("id"), F.col("data_blocks")))
-        .select(*tile, "id", "vector")
+        .select(*tile, "id", "vector", "cell", "pivot", "angle", "norm")
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         tiled_queries.groupBy(tile)
         .cogroup(tiled_data.groupBy(tile))
-        .applyInArrow(lambda own, rest: _best_in_tile(own, rest, width, k), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda own, rest: _best_in_tile(own, rest, centres, k), "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
