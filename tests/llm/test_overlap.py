@@ -77,6 +77,36 @@ def test_groups_equal_those_of_all_pairs(spark, crowded, similarity, monkeypatch
     assert Counter(groups.collect()) == all_pairs_groups(crowded, similarity.shingle_words)
 
 
+def excerpts(count: int) -> list[tuple]:
+    """Texts of 100 words, each 13 words on and so just too unlike the one before. Every tenth is only 5 words on."""
+    starts = np.cumsum([5 if n % 10 == 1 else 13 for n in range(count)]).tolist()
+    return [(n, " ".join(f"w{place}" for place in range(start, start + 100))) for n, start in enumerate(starts)]
+
+
+def test_a_chain_of_excerpts_costs_comparisons_in_proportion_to_its_length(spark, monkeypatch):
+    compared, are_similar, totals = spark.sparkContext.accumulator(0), near_duplicates._are_similar, []
+
+    def counting(sets, left, right, min_percent):
+        compared.add(len(left))
+        return are_similar(sets, left, right, min_percent)
+
+    def linked_by_hand(count: int) -> Counter:
+        return Counter((n, 99, n - (n % 10 == 1), n % 10 != 1) for n in range(count))
+
+    assert linked_by_hand(200) == all_pairs_groups(excerpts(200), 2)
+    monkeypatch.setattr(near_duplicates, "_are_similar", counting)
+    for count in (1500, 3000):
+        compared.value = 0
+        groups = group_near_duplicates(documents(spark, excerpts(count)), Similarity(2))
+        assert Counter(groups.collect()) == linked_by_hand(count)
+        totals.append(compared.value)
+    assert 1500 < totals[0] < 10 * 1500 and totals[1] < 2.2 * totals[0]
+
+
+def test_an_empty_corpus_has_no_groups(spark):
+    assert group_near_duplicates(documents(spark, [])).collect() == []
+
+
 def test_groups_of_recorded_documents(spark, data_root):
     expected = all_pairs_groups(recorded(data_root / "sf0.001", "documents", "doc_id", "text"), 2)
     assert Counter(near_duplicates.near_duplicate_groups(spark, str(data_root / "sf0.001")).collect()) == expected

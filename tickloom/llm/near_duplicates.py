@@ -8,10 +8,11 @@ The job never lists the pairs of a bucket, because it needs only to know who is
 
 1. Documents with equal shingle sets are reduced to one.
 2. Documents that share a table key, and whose sketches roughly agree, are joined into *neighbourhoods*.
-3. Within each neighbourhood the full sets are compared, which gives the groups.
+3. Within each neighbourhood, *candidates*, the pairs that share a table key, are compared on their full sets.
 
-Steps 2 and 3 first connect most of a crowd in a pass of linear cost. All pairs that are then still unconnected are
-compared in tiles of bounded size, and a tile reports only enough links to connect what it found.
+Steps 2 and 3 first connect most of a crowd in a pass of linear cost. Candidates that are then still unconnected are
+compared in tiles of bounded size, and a tile reports only enough links to connect what it found. A set travels only to
+tiles that may hold a candidate for it, so a long chain of loosely similar texts costs time in proportion to its length.
 
 Rows are often joined with an aggregate over their own key. That aggregate is stored first, because Spark splits the
 rows of a hot key between tasks only if both sides of a join come straight from a shuffle.
@@ -37,6 +38,9 @@ from tickloom.sources.storage import prepare_checkpoint_dir, scratch_folder
 # A document weighs this much in a block besides its shingles, which bounds the number of short documents in it.
 _DOCUMENT_WEIGHT = 1000
 
+# With more candidates than this for each set of a tile, one matrix product is cheaper than intersecting pair by pair.
+_CROWDED_PAIRS = 8
+
 # Takes the contents of a tile's members, probes first, and the number of probes. Says which members each probe matches.
 Matcher = Callable[[Sequence[bytes], int], np.ndarray]
 
@@ -87,26 +91,32 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _signatures(sets: list[np.ndarray], similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The minhashes and the half keys of ``sets``, with a row for each."""
+    multipliers = mix(np.arange(1, similarity.minhashes + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    sizes = np.array([len(shingles) for shingles in sets])
+    values, firsts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
+    minima = np.zeros((len(sets), len(multipliers)), np.uint64)
+    minima[sizes > 0] = np.column_stack([np.minimum.reduceat(values * each, firsts) for each in multipliers])
+
+    halves = mix(np.arange(1, similarity.half_keys + 1, dtype=np.uint64))
+    for part in np.hsplit(minima, len(multipliers) // similarity.half_keys):
+        halves = mix(halves + part)
+    return minima, halves
+
+
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's set size, a digest of the set, its half keys, and one byte of every minhash."""
-    multipliers = mix(np.arange(1, similarity.minhashes + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            sizes = np.array([len(shingles) for shingles in sets])
-            values, firsts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
-            minima = np.zeros((len(sets), len(multipliers)), np.uint64)
-            minima[sizes > 0] = np.column_stack([np.minimum.reduceat(values * each, firsts) for each in multipliers])
-
-            halves = mix(np.arange(1, similarity.half_keys + 1, dtype=np.uint64))
-            for part in np.hsplit(minima, len(multipliers) // similarity.half_keys):
-                halves = mix(halves + part)
+            minima, halves = _signatures(sets, similarity)
             half_offsets = np.arange(0, halves.size + 1, similarity.half_keys, dtype=np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_shingles": sizes,
+                    "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "halves": pa.ListArray.from_arrays(half_offsets, halves.ravel().view(np.int64)),
                     "sketch": [row.tobytes() for row in mix(minima).astype(np.uint8)],
@@ -164,13 +174,12 @@ def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataF
         step += 1
 
 
-def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which every two members of a ``group`` with different roots meet, one of them as a ``probe``.
+def _in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """Give a ``block`` to the members of every ``group`` that has more than one root.
 
-    The members that share the group's heaviest root are never compared with each other, so a crowd with a few
-    stragglers costs time in proportion to its size.
+    Those that share the group's heaviest root are ``in_crowd``. Their ``crowd_blocks`` follow the ``other_blocks``.
     """
-    weight, block, partner = F.col("weight"), F.col("block"), F.col("partner")
+    weight = F.col("weight")
     mixed_groups = (
         members.groupBy("group", "root")
         .agg(F.sum(weight).alias("weight"))
@@ -186,14 +195,47 @@ def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     in_crowd, crowd_blocks, other_blocks = F.col("root") == F.col("crowd"), F.col("crowd_blocks"), F.col("other_blocks")
     spread = F.xxhash64("doc_id")
     own_block = F.when(in_crowd, other_blocks + F.pmod(spread, crowd_blocks)).otherwise(F.pmod(spread, other_blocks))
-    partners = F.sequence(F.lit(0), other_blocks + F.when(in_crowd, 0).otherwise(crowd_blocks) - 1)
-    return (
-        members.join(mixed_groups, "group")
-        .select("group", "doc_id", "root", own_block.alias("block"), F.explode(partners).alias("partner"))
-        .where(block != partner)
-        .withColumn("tile", F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)))
-        .select("tile", "doc_id", "root", (block < partner).alias("probe"))
+    return members.join(mixed_groups, "group").withColumns({"in_crowd": in_crowd, "block": own_block})
+
+
+def _meetings(visits: DataFrame) -> DataFrame:
+    """The ``tile`` in which a member's ``block`` meets a ``partner`` block. Those of the lower block are probes."""
+    block, partner = F.col("block"), F.col("partner")
+    tile = F.xxhash64("group", F.least(block, partner), F.greatest(block, partner))
+    return visits.where(block != partner).select(tile.alias("tile"), "doc_id", "root", (block < partner).alias("probe"))
+
+
+def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which every two members of a ``group`` with different roots meet, one of them as a ``probe``.
+
+    The members that share the group's heaviest root are never compared with each other, so a crowd with a few
+    stragglers costs time in proportion to its size.
+    """
+    partners = F.col("other_blocks") + F.when(F.col("in_crowd"), 0).otherwise(F.col("crowd_blocks"))
+    every_partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    return _meetings(_in_blocks(members, block_weight).withColumn("partner", every_partner))
+
+
+def _candidate_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which two members of a ``group`` with different roots meet if they share two of their ``halves``.
+
+    A member visits only the blocks in which two of its half keys occur, and one of the crowd none of the crowd's. Those
+    outside the crowd also meet the rest of their own block.
+    """
+    in_crowd, member = F.col("in_crowd"), ["group", "doc_id", "root", "block"]
+    blocked = _in_blocks(members, block_weight).select(*member, in_crowd, "halves").checkpoint()
+    keyed = blocked.select(*member, in_crowd, F.explode("halves").alias("half"))
+    open_to = F.explode(F.array_distinct(F.array(F.lit(False), ~in_crowd)))
+    hosts = keyed.select("group", "half", F.col("block").alias("partner"), open_to.alias("in_crowd")).distinct()
+    visits = (
+        keyed.join(hosts.checkpoint(), ["group", "half", "in_crowd"])
+        .where(F.col("block") != F.col("partner"))
+        .groupBy(*member, "partner")
+        .count()
+        .where(F.col("count") >= 2)
     )
+    at_home = blocked.where(~in_crowd).select(F.xxhash64("group", "block", "block"), "doc_id", "root", F.lit(True))
+    return _meetings(visits).union(at_home)
 
 
 def _link_tiles(tiles: DataFrame, contents: DataFrame, match: Matcher) -> DataFrame:
@@ -306,19 +348,43 @@ def _overlaps(sets: list[np.ndarray], probes: int) -> np.ndarray:
     return overlaps
 
 
+def _share_a_table(halves: np.ndarray, probes: int) -> np.ndarray:
+    """Which later rows of ``halves`` have two half keys in common with each of the first ``probes`` rows."""
+    shared = np.zeros((probes, len(halves)), np.uint16)
+    for column in np.ascontiguousarray(halves.T):
+        shared += column[:probes, None] == column
+    return np.triu(shared >= 2, 1)
+
+
+def _are_similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether the sets at the places ``left`` and ``right`` are similar enough, pair by pair."""
+    if len(left) > _CROWDED_PAIRS * len(sets):
+        overlaps = _overlaps(sets, left.max() + 1)[left, right]
+    else:
+        overlaps = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)])
+    sizes = np.array([len(each) for each in sets])
+    return 100 * overlaps >= min_percent * (sizes[left] + sizes[right] - overlaps)
+
+
 def _confirmed_links(docs: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the same documents as all similar pairs of full sets within the neighbourhoods would."""
-    doc_id, root = F.col("doc_id"), F.col("root")
+    """Links that connect the same documents as all candidates with similar full sets in the neighbourhoods would."""
+    doc_id, root, key_bytes = F.col("doc_id"), F.col("root"), 4 * similarity.half_keys
 
+    # A set travels behind four bytes of each of its half keys.
     def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = [shingles.tobytes() for shingles in shingle_sets(batch["text"], similarity.shingle_words)]
-            yield batch.select(["doc_id", "group"]).append_column("content", pa.array(sets, pa.binary()))
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            halves = _signatures(sets, similarity)[1].astype(np.uint32)
+            packed = [keys.tobytes() + shingles.tobytes() for keys, shingles in zip(halves, sets)]
+            yield batch.select(["doc_id", "group"]).append_column("content", pa.array(packed, pa.binary()))
 
     def match(members: Sequence[bytes], probes: int) -> np.ndarray:
-        sets = [np.frombuffer(member, np.uint64) for member in members]
-        sizes, overlaps = np.array([len(each) for each in sets]), _overlaps(sets, probes)
-        return 100 * overlaps >= similarity.min_percent * (sizes[:probes, None] + sizes - overlaps)
+        halves = np.frombuffer(b"".join(member[:key_bytes] for member in members), np.uint32)
+        sets = [np.frombuffer(member, np.uint64, offset=key_bytes) for member in members]
+        matches = _share_a_table(halves.reshape(len(members), -1), probes)
+        left, right = np.nonzero(matches)
+        matches[left, right] = _are_similar(sets, left, right, similarity.min_percent)
+        return matches
 
     candidates = neighbourhoods.union(neighbourhoods.select(root, root).distinct()).toDF("doc_id", "group")
     if 2 * neighbourhoods.count() <= MAX_BROADCAST_ROWS:
@@ -326,13 +392,14 @@ def _confirmed_links(docs: DataFrame, neighbourhoods: DataFrame, similarity: Sim
     sets = (
         docs.join(candidates, "doc_id")
         .mapInArrow(read_sets, "doc_id long, group long, content binary")
-        .where(F.length("content") > 0)
+        .where(F.length("content") > key_bytes)
         .withColumn("weight", F.length("content") / 8 + _DOCUMENT_WEIGHT)
         .checkpoint()
     )
     contents = sets.select("doc_id", "content")
     block_counts = sets.groupBy("group").agg(F.ceil(F.sum("weight") / similarity.block_weight).alias("blocks"))
-    members = sets.drop("content").join(block_counts.checkpoint(), "group").checkpoint()
+    keyed = sets.withColumn("keys", F.substring("content", 1, key_bytes)).drop("content")
+    members = keyed.join(block_counts.checkpoint(), "group").checkpoint()
 
     # Most neighbourhoods are one block. In a larger one each member visits two, which ties the blocks together.
     visits = F.array_distinct(F.array(*(F.pmod(F.xxhash64(doc_id, F.lit(turn)), F.col("blocks")) for turn in (1, 2))))
@@ -344,8 +411,9 @@ def _confirmed_links(docs: DataFrame, neighbourhoods: DataFrame, similarity: Sim
     if divided.isEmpty():
         return links
     roots = connected_components(links)
-    divided = divided.join(roots, "doc_id", "left").withColumn("root", F.coalesce(root, doc_id))
-    return roots.unionByName(_link_tiles(_remaining_tiles(divided, similarity.block_weight), contents, match))
+    halves = F.array(*(F.xxhash64(F.substring("keys", first + 1, 4)) for first in range(0, key_bytes, 4)))
+    divided = divided.join(roots, "doc_id", "left").withColumns({"root": F.coalesce(root, doc_id), "halves": halves})
+    return roots.unionByName(_link_tiles(_candidate_tiles(divided, similarity.block_weight), contents, match))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -356,8 +424,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     A text with too few words for a shingle is a single shingle. A null or blank text has none and is linked to nothing.
     Rows that share an id count as one document with the links of all their texts, and each row is returned. A row
-    without an id is linked to nothing: it is kept, with a null component. Other columns are ignored, and an empty table
-    gives no rows.
+    without an id is linked to nothing: it is kept, with a null component. A very long text is compared whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     doc_id, root = F.col("doc_id"), F.col("root")
     docs = docs.select(doc_id.cast("long"), F.col("text").cast("string"))
