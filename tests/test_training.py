@@ -180,23 +180,24 @@ def test_the_sequence_model_learns_and_is_applied_as_it_was_trained(spark, histo
     assert [row["prob_up"] for row in rows_of(scored, *KEY)] == pytest.approx(expected)
 
 
-def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, store, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("booster", "task_rows"), [("_boost", 0), ("_boost_in_task", SMALL.task_boosting_rows)])
+def test_each_symbols_failure_is_recorded_and_stops_no_other(spark, store, tmp_path, monkeypatch, booster, task_rows):
     tables = learnable_history({"good": 700, "cursed": 700, "short": 300, "flat": 600, "fades": 600, "huge": 300})
     for tick in tables["stored_ticks"]:
         if tick["trading_symbol"] == "flat" or (tick["trading_symbol"] == "fades" and tick["ts"] > at(400)):
             tick["last_price"] = 100.0
     tables["stored_features"][-200]["volume_rate"] = 1e300
-    boost = fitting._boost
+    boost, settings = getattr(fitting, booster), replace(SMALL, task_boosting_rows=task_rows)
 
     def boost_unless_cursed(rows, scope, *rest):
         if scope.scope == "cursed":
             raise MemoryError("out of luck")
         return boost(rows, scope, *rest)
 
-    monkeypatch.setattr(fitting, "_boost", boost_unless_cursed)
+    monkeypatch.setattr(fitting, booster, boost_unless_cursed)
     symbols = ["good", "cursed", "short", "flat", "fades", "huge", "absent"]
     data_dir = write_tables(tmp_path / "inputs", **tables)
-    training.retrain_all_symbols(spark, data_dir, store, now=at(700), symbols=symbols, settings=SMALL)
+    training.retrain_all_symbols(spark, data_dir, store, now=at(700), symbols=symbols, settings=settings)
 
     runs = {(run["scope"], run["model_kind"]): run for run in rows_of(spark.read.parquet(f"{store}/training_runs"))}
     trained = {key for key, run in runs.items() if run["status"] == "trained"}
@@ -341,22 +342,38 @@ def test_the_sequence_model_of_the_recorded_history_foretells_held_out_labels(sp
     assert pairwise_auc(rows_of(training.sequence_model_train(spark, str(data_root / "sf0.01")))) > 0.65
 
 
-def test_models_of_single_symbols_foretell_their_held_out_labels(spark, data_root):
-    attempts = training.retrain_all_symbols(spark, str(data_root / "sf0.1"), settings=Settings(trees=20))
+def test_models_of_single_symbols_foretell_their_held_out_labels(spark, data_root, record_property):
+    attempts = training.retrain_all_symbols(spark, str(data_root / "sf0.1"))
     trained, mean_auc = attempts.agg(F.count("auc"), F.avg("auc")).first()
+    record_property("mean_auc", mean_auc)
     assert trained >= 5 and mean_auc > 0.65
 
 
-def test_walking_forward_through_the_recorded_history_foretells_labels(spark, data_root):
-    folder, quick = str(data_root / "sf0.1"), Settings(trees=10, tree_depth=4, retrain_minutes=180)
-    scored = training.walk_forward_retraining(spark, folder, settings=quick).dropna()
+def test_walking_forward_through_the_recorded_history_foretells_labels(spark, data_root, store, record_property):
+    folder = str(data_root / "sf0.1")
+    scored = training.walk_forward_retraining(spark, folder, store).dropna()
     (metrics,) = classifier_metrics(scored.join(labels.training_set_build(spark, folder), list(KEY)), []).collect()
+    sizes = [size for (size,) in spark.read.parquet(f"{store}/tree_models.parquet").select(F.size("trees")).collect()]
+    record_property("auc", metrics.auc)
+    record_property("models", len(sizes))
     assert metrics.auc > 0.65
+    assert len(sizes) > 1 and set(sizes) == {200}
+
+
+def test_the_closed_loop_runs_through_the_recorded_feed_with_full_size_models(spark, data_root, store, record_property):
+    signals = live.live_run_with_retraining(spark, str(data_root / "sf0.1"), store)
+    models = spark.read.parquet(f"{store}/tree_models.parquet")
+    sizes = dict(models.select("version", F.size("trees")).collect())
+    own = signals.join(models.select(F.col("version").alias("model_version"), "saved_at"), "model_version")
+    record_property("models", len(sizes))
+    assert len(sizes) > 1 and set(sizes.values()) == {200}
+    assert own.agg(F.every(F.col("ts") >= F.col("saved_at"))).first()[0]
+    assert spark.read.parquet(f"{store}/training_runs").where(F.col("error").startswith("Boosting failed")).isEmpty()
 
 
 def test_retrained_models_foretell_the_half_hour_after_their_training(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = training.retrained_symbol_signals(spark, folder, settings=Settings(trees=20))
+    scored = training.retrained_symbol_signals(spark, folder)
     labelled = scored.join(labels.training_set_build(spark, folder), list(KEY))
     for kind in ("tree", "sequence"):
         own = labelled.where(F.col(f"{kind}_source") == "own").select("label", F.col(f"{kind}_prob").alias("prob_up"))

@@ -1,8 +1,9 @@
 """The two learning algorithms. Each fits any number of models, one per ``scope``, and returns them as table rows.
 
 Trees are boosted by Spark ML, as many models at a time as the cluster has room for. Only the boosting itself is done
-model by model: scaling before it and restating after it are one job each for all. The sequence models take a single
-pass however many there are.
+model by model: scaling before it and restating after it are one job each for all. That costs a thousand short jobs a
+model however few its rows, so the small models of a run of many are instead boosted together in one job, a task each.
+The sequence models take a single pass however many there are.
 
 Both functions take training examples with ``scope``, the columns of ``FEATURE_KEY``, ``label``, the vector ``x``, and
 their scope's counts ``train_rows`` and ``train_up``.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tickloom.functions.boosting import boost_trees
 from tickloom.plans.labels import feature_scalers
 from tickloom.schemas import FEATURE_KEY, FEATURES, SEQUENCE_MODEL, TREE_MODEL
 from tickloom.settings import Settings
@@ -86,18 +88,20 @@ def side_by_side(scopes: DataFrame, fit: Callable[[Row], None]) -> None:
         thread.result()
 
 
-def fit_trees(examples: DataFrame, settings: Settings, folder: str, keep_going: bool) -> DataFrame:
+def fit_trees(examples: DataFrame, settings: Settings, folder: str, many: bool) -> DataFrame:
     """One boosted-tree model for each scope, as rows that are read from the scratch ``folder``.
 
-    With ``keep_going`` a scope that fails gets an ``error`` and the others are still fitted. Otherwise it raises.
+    In a run of ``many``, scopes of at most ``task_boosting_rows`` rows are boosted in tasks, and a scope that fails gets
+    an ``error`` while the others are still fitted. Otherwise Spark ML does all the boosting, and a failure is raised.
     """
     spark, counts = examples.sparkSession, ["model", "scope", "train_rows", "train_up"]
     examples = examples.withColumn("model", F.sha2("scope", 256)).select(*counts, *FEATURE_KEY, "label", "x")
     examples.hint("rebalance", "model").write.partitionBy("model").parquet(f"{folder}/examples")
+    examples = spark.read.schema(examples.schema).parquet(f"{folder}/examples")
 
     by_feature = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale", "std")))
     scopes = (
-        feature_scalers(spark.read.schema(examples.schema).parquet(f"{folder}/examples"), *counts)
+        feature_scalers(examples, *counts)
         .groupBy(counts)
         .agg(*(by_feature[name].alias(f"scaler_{name}") for name in ("mean", "scale", "std")))
         .checkpoint()
@@ -108,32 +112,71 @@ def fit_trees(examples: DataFrame, settings: Settings, folder: str, keep_going:
         try:
             _boost(rows, scope, settings, f"{folder}/boosted/{scope.model}")
         except Exception as failure:
-            if not keep_going:
+            if not many:
                 raise
             log.exception("Boosting failed for %s", scope.scope)
             outcome = F.lit(scope.scope).alias("scope"), F.lit(f"Boosting failed: {failure}").alias("error")
             spark.range(1, numPartitions=1).select(*outcome).write.parquet(f"{folder}/failed/{scope.model}")
 
     # The largest go first, so that none of them is left to run alone at the end.
-    side_by_side(scopes.orderBy(F.desc("train_rows"), "model"), fit)
+    is_small = F.col("train_rows") <= (settings.task_boosting_rows if many else 0)
+    side_by_side(scopes.where(~is_small).orderBy(F.desc("train_rows"), "model"), fit)
 
     failed = spark.read.schema(FITTED_TREES).parquet(*list_paths(spark, f"{folder}/failed"), recursiveFileLookup=True)
-    if not (saved := list_paths(spark, f"{folder}/boosted/*/data/*.parquet")):
-        return failed
-    models = _restated(spark.read.parquet(*saved), settings).join(scopes, "model").join(failed, "scope", "anti")
-    return failed.unionByName(models, allowMissingColumns=True).select(FITTED_TREES.names)
+    outcomes = failed
+    if small_count := scopes.where(is_small).count():
+        tasks = min(small_count, 8 * spark.sparkContext.defaultParallelism)
+        outcomes = outcomes.union(_boost_together(examples.where(is_small), scopes.where(is_small), settings, tasks))
+    if saved := list_paths(spark, f"{folder}/boosted/*/data/*.parquet"):
+        models = _restated(spark.read.parquet(*saved), settings).join(scopes, "model").join(failed, "scope", "anti")
+        outcomes = outcomes.unionByName(models, allowMissingColumns=True)
+    return outcomes.select(FITTED_TREES.names)
 
 
-def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> None:
-    """Fit a ``GBTClassifier`` to standardised, weighted ``rows``, and save it in ``folder``."""
+def _boost_together(examples: DataFrame, scopes: DataFrame, settings: Settings, tasks: int) -> DataFrame:
+    """A model or an ``error`` for each of ``scopes``, from one job. The caller bounds the examples of a scope."""
+
+    def fit(rows: pa.Table, summary: pa.Table) -> pa.Table:
+        (scope,) = summary.to_pylist()
+        try:
+            outcome = scope | _boost_in_task(rows, Row(**scope), settings)
+        except (ArithmeticError, MemoryError, ValueError) as failure:
+            outcome = {"scope": scope["scope"], "error": f"Boosting failed: {failure}"}
+        return pa.Table.from_pylist([outcome], to_arrow_schema(FITTED_TREES))
+
+    rows = examples.select(F.col("model").alias("owner"), *FEATURE_KEY, "label", "x").repartition(tasks, "owner")
+    summaries = scopes.repartition(tasks, "model")
+    return rows.groupBy("owner").cogroup(summaries.groupBy("model")).applyInArrow(fit, FITTED_TREES)
+
+
+def _check_scalers(scope: Row) -> None:
     if not all(map(math.isfinite, scope.scaler_mean + scope.scaler_std)):
         raise FloatingPointError("a feature's variance overflows")
+
+
+def _rise_weight(scope: Row) -> float:
+    """The weight of a rising row at which both labels weigh the same."""
+    return (scope.train_rows - scope.train_up) / scope.train_up
+
+
+def _boost_in_task(rows: pa.Table, scope: Row, settings: Settings) -> dict:
+    """Boost on standardised, weighted ``rows``. They are sorted, so that their order of arrival changes no sum."""
+    _check_scalers(scope)
+    rows = rows.sort_by([(name, "ascending") for name in FEATURE_KEY])
+    x, labels = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1), rows["label"].to_numpy()
+    weights = np.where(labels == 1, _rise_weight(scope), 1.0)
+    return boost_trees((x - scope.scaler_mean) / scope.scaler_scale, labels, weights, settings)
+
+
+def _boost(rows: DataFrame, scope: Row, settings: Settings, folder: str) -> None:
+    """Fit a ``GBTClassifier`` to standardised, weighted ``rows``, and save it in ``folder``."""
+    _check_scalers(scope)
     # Spark draws the sample for its bins partition by partition. These partitions depend on nothing but the rows.
     partitions = math.ceil(max(math.sqrt(scope.train_rows / 10_000), scope.train_rows / 1_000_000))
     rows = rows.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(FEATURE_KEY)
     scalers = enumerate(zip(scope.scaler_mean, scope.scaler_scale))
     scaled = F.array(*((F.col("x")[number] - mean) / scale for number, (mean, scale) in scalers))
-    weight = F.when(F.col("label") == 1, (scope.train_rows - scope.train_up) / scope.train_up).otherwise(1.0)
+    weight = F.when(F.col("label") == 1, _rise_weight(scope)).otherwise(1.0)
     # Without the checkpoint, each of the thousands of short tasks would be sent the plan that makes these rows.
     matrix = rows.select("label", array_to_vector(scaled).alias("features"), weight.alias("weight")).checkpoint()
     model = GBTClassifier(

@@ -49,6 +49,9 @@ class Settings:
     # The least share of the training weight in a leaf. Rows of the same minute have nearly the same label, so a small
     # leaf would learn a stretch of time by its price level.
     min_leaf_share: float = 0.05
+    # In a run that trains many models, those with at most so many training rows are boosted in a task each, and the
+    # others by Spark ML. A task measures the bins on all rows, so the trees differ only where Spark would sample.
+    task_boosting_rows: int = 100_000
     min_sequence_rows: int = 200
     sequence_steps: int = 60
     network_layers: int = 2
