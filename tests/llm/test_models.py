@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -27,14 +28,15 @@ def assert_is_gradient(slopes: np.ndarray, weights: np.ndarray, loss: Callable[[
 
 def test_the_window_networks_gradient_matches_its_loss():
     draw = np.random.default_rng(0)
-    weights = language_model.initial_weights(np.ones(language_model.CLASSES), 0).astype(float)
-    contexts, classes = draw.integers(9, size=(20, 6)), draw.integers(language_model.CLASSES, size=20)
+    classes, members = language_model.CLASSES, language_model.MEMBERS
+    weights = language_model.initial_weights(np.ones((classes, members)), 0).astype(float)
+    weights += draw.normal(0, 0.1, len(weights))
+    contexts, outputs = draw.integers(9, size=(200, 6)), draw.integers(classes * members, size=200)
 
     def loss() -> float:
-        logits = language_model.forward(weights, contexts)[2]
-        return (np.log(np.exp(logits).sum(axis=0)) - logits[classes, np.arange(20)]).mean()
+        return -language_model.log_probabilities(weights, contexts, outputs).mean()
 
-    assert_is_gradient(language_model.gradient(weights, contexts, classes), weights, loss)
+    assert_is_gradient(language_model.gradient(weights, contexts, outputs), weights, loss)
 
 
 def paired(seed: int, pairs: int = 150) -> str:
@@ -74,7 +76,7 @@ def test_the_model_does_not_depend_on_partitions_and_scores_word_by_word(spark,
     # The forty words are so common that each is an input and a class of its own, numbered by its rank.
     words = language_model._punctuated_words(pa.array([paired(9999)]))
     ranks = [model.common_words.tolist().index(key) for key in language_model._word_keys(words)]
-    embeddings, to_hidden, hidden_bias, to_output, output_bias = language_model._layers(model.weights.astype(float))
+    embeddings, to_hidden, hidden_bias, to_output, output_bias = language_model._layers(model.weights.astype(float))[:5]
     padded, total = [-1] * 3 + ranks + [-1] * 3, 0.0
     for place, rank in enumerate(ranks):
         around = embeddings[padded[place : place + 3] + padded[place + 4 : place + 7]].ravel()
@@ -84,6 +86,44 @@ def test_the_model_does_not_depend_on_partitions_and_scores_word_by_word(spark,
     assert scored.log_likelihood == pytest.approx(total, abs=1e-3)
 
 
+def test_recorded_texts_gain_as_much_from_context_in_any_partitions_and_score_word_by_word(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model, scattered = train_masked_model(docs.coalesce(1)), train_masked_model(docs.repartition(211))
+    assert scattered.weights == pytest.approx(model.weights)
+    assert min(model.held_out_losses) < model.held_out_losses[0]
+    scores = {row.doc_id: row for row in score_pseudo_likelihood(docs, model).collect()}
+    assert sum(row.context_gain for row in scores.values()) > 0.358 * sum(row.n_words for row in scores.values())
+
+    def keys_of(texts: list[str]) -> list[int]:
+        return language_model._word_keys(language_model._punctuated_words(pa.array(texts))).tolist()
+
+    def share(logits: np.ndarray, chosen: int) -> float:
+        return np.exp(logits[chosen]) / np.exp(logits).sum()
+
+    texts = dict(recorded(data_root / "sf0.01", "documents", "doc_id", "text"))
+    counts, own = Counter(keys_of(list(texts.values()))), dict(zip(model.vocabulary, model.word_outputs))
+    outputs, sizes = {key: own.get(key, language_model._rest_of_class(key)) for key in counts}, Counter()
+    for key, count in counts.items():
+        sizes[outputs[key]] += count
+    assert sum(count == sizes[outputs[key]] for key, count in counts.items()) > 1000
+
+    inputs = {key: rank for rank, key in enumerate(model.vocabulary[:1023])}
+    layers = language_model._layers(model.weights.astype(float))
+    embeddings, to_hidden, hidden_bias, to_class, class_bias, to_member, member_bias = layers
+    for doc_id in sorted(texts)[:10]:
+        keys, total = keys_of([texts[doc_id]]), 0.0
+        padded = [-1] * 3 + [inputs.get(key, 1023 + key % 2048) for key in keys] + [-1] * 3
+        for place, key in enumerate(keys):
+            around = embeddings[padded[place : place + 3] + padded[place + 4 : place + 7]].ravel()
+            hidden = np.maximum(around @ to_hidden + hidden_bias, 0)
+            number, member = divmod(outputs[key], language_model.MEMBERS)
+            total += np.log(share(to_class @ hidden + class_bias[:, 0], number))
+            total += np.log(counts[key] / (sizes[outputs[key]] + 1))
+            if number >= 48:
+                total += np.log(share(to_member[number - 48] @ hidden + member_bias[number - 48, :, 0], member))
+        assert scores[doc_id].log_likelihood == pytest.approx(total, rel=1e-5)
+
+
 def test_recorded_prose_lies_between_repeated_words_and_keyword_lists(spark, data_root):
     docs, text = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), F.col("text")
     kind = F.when(text.contains(" | "), "list").when(text.rlike(r"( \S+)\1{9}"), "repeats").otherwise("prose")

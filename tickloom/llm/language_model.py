@@ -1,15 +1,16 @@
 """Scoring documents by masked pseudo-likelihood, with a small network that is trained on the corpus itself.
 
 Every word is hidden in turn and predicted from the three words on either side; the log-probabilities are summed
-(Salazar et al., 2020). The prediction has two factors. The network gives the word's class: a frequent word is a class
-of its own, and the others are classed by their ending. Counts over the whole corpus give the word's share of its class.
-So the softmax stays small while the vocabulary is unlimited.
+(Salazar et al., 2020). The prediction has three factors. A first softmax gives the word's class: a very frequent word is
+a class of its own, and the others are classed by their ending. A second one chooses among the most frequent members of
+that class and its rest. Counts over the whole corpus give a rarer word's share of that rest. So each softmax stays
+small while the vocabulary is unlimited.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,20 +28,31 @@ CONTEXT = np.array([-3, -2, -1, 1, 2, 3])
 _INPUT_WORDS, _ENDINGS = 1023, 2048
 _EDGE = _INPUT_WORDS + _ENDINGS
 
-# Outputs: the most frequent words, then classes of endings.
+# Classes: the most frequent words, then classes of endings.
 _OUTPUT_WORDS, _ENDING_CLASSES = 48, 48
 CLASSES = _OUTPUT_WORDS + _ENDING_CLASSES
 
+# An output is a class times MEMBERS plus a member. Member 0 is the rest of its class; the others are single words, from
+# among so many most frequent ones.
+MEMBERS, _VOCABULARY = 48, 4096
+
 _EMBEDDING, _HIDDEN, _BATCH = 16, 48, 512
 _SHAPES = [(_EDGE + 1, _EMBEDDING), (len(CONTEXT) * _EMBEDDING, _HIDDEN), (_HIDDEN,), (CLASSES, _HIDDEN), (CLASSES, 1)]
+_SHAPES += [(_ENDING_CLASSES, MEMBERS, _HIDDEN), (_ENDING_CLASSES, MEMBERS, 1)]
 _ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
 
-# An example is the symbols around a hidden word and then its class. So many are shuffled together.
+# An example is the symbols around a hidden word and then its output. So many are shuffled together.
 _SHUFFLED = 64 * _BATCH
 
 # With this many times n squared examples there are n shards, so that shards grow as they become more.
 _SHARD_EXAMPLES = 100_000
 
+# One in so many hidden words is not trained on, but tells when to stop.
+_HELD_OUT = 32
+
+# A member layer sees only a few examples of a batch, so it takes shorter steps than the rest of the network.
+_MEMBER_PACE = 0.2
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -51,14 +63,20 @@ class MaskedModel:
         word_counts: ``word`` (a hash) and ``count`` for every word of the corpus.
         common_words: the most frequent of those words, in descending order; tasks look them up without a join.
         common_counts: their counts.
-        class_counts: the number of words in the corpus that fall in each class.
+        vocabulary: the words that may be an input or an output of their own, most frequent first.
+        word_outputs: their outputs.
+        output_counts: the number of words in the corpus for each class and member.
+        held_out_losses: the loss on the held-out words after each merge, from the end of the first epoch on.
     """
 
     weights: np.ndarray
     word_counts: DataFrame
     common_words: np.ndarray
     common_counts: np.ndarray
-    class_counts: np.ndarray
+    vocabulary: np.ndarray
+    word_outputs: np.ndarray
+    output_counts: np.ndarray
+    held_out_losses: list[float]
 
 
 def _punctuated_words(texts: pa.Array) -> Words:
@@ -84,56 +102,110 @@ def _word_keys(words: Words) -> np.ndarray:
     return (words.hashes().view(np.int64) & -_ENDINGS) | (endings.view(np.int64) & (_ENDINGS - 1))
 
 
-def _symbols(words: Words, keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The input symbols of all texts with edges between them, each word's place among those, and each word's class.
+def _rest_of_class(keys: np.ndarray) -> np.ndarray:
+    """The output of words that have none of their own."""
+    return MEMBERS * (_OUTPUT_WORDS + (keys & (_ENDINGS - 1)) % _ENDING_CLASSES)
 
-    ``ranks`` is a word's place among the common words, or -1.
-    """
-    endings, ranks = keys & (_ENDINGS - 1), np.where(ranks < 0, _INPUT_WORDS, ranks)
-    places = np.arange(len(keys)) + CONTEXT.max() * (words.owners + 1)
+
+def _word_outputs(vocabulary: np.ndarray) -> np.ndarray:
+    """Give the first words a class each, and the next ones the members of their classes as long as these last."""
+    rest = _rest_of_class(vocabulary[_OUTPUT_WORDS:])
+    members = pd.Series(rest).groupby(rest).cumcount().to_numpy() + 1
+    return np.concatenate([MEMBERS * np.arange(len(vocabulary) - len(rest)), rest + members * (members < MEMBERS)])
+
+
+def _symbols(
+    words: Words, keys: np.ndarray, vocabulary: pd.Index, word_outputs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The input symbols of all texts with edges between them, each word's place among those, and each word's output."""
+    ranks, places = vocabulary.get_indexer(keys), np.arange(len(keys)) + CONTEXT.max() * (words.owners + 1)
     symbols = np.full(len(keys) + CONTEXT.max() * len(words.offsets), _EDGE)
-    symbols[places] = np.where(ranks < _INPUT_WORDS, ranks, _INPUT_WORDS + endings)
-    return symbols, places, np.where(ranks < _OUTPUT_WORDS, ranks, _OUTPUT_WORDS + endings % _ENDING_CLASSES)
+    symbols[places] = np.where((ranks >= 0) & (ranks < _INPUT_WORDS), ranks, _INPUT_WORDS + (keys & (_ENDINGS - 1)))
+    return symbols, places, np.where(ranks < 0, _rest_of_class(keys), np.append(word_outputs, 0)[ranks])
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    """Views of the embeddings, the hidden layer with its bias, and the output layer with its bias."""
+    """Views of the embeddings, and of the hidden layer, the class layer and the member layers with their biases."""
     return [part.reshape(shape) for part, shape in zip(np.split(weights, _ENDS[:-1]), _SHAPES)]
 
 
-def initial_weights(class_counts: np.ndarray, seed: int) -> np.ndarray:
-    """Small random weights, with which the network predicts about the classes' frequencies."""
+def initial_weights(output_counts: np.ndarray, seed: int) -> np.ndarray:
+    """Small random weights, with which the network predicts about the outputs' frequencies."""
     weights = np.random.default_rng(seed).normal(0, 0.1, _ENDS[-1]).astype(np.float32)
-    weights[-CLASSES:] = np.log((class_counts + 1) / (class_counts.sum() + CLASSES))
+    *_, class_bias, to_member, member_bias = _layers(weights)
+    class_bias[:, 0] = np.log((output_counts.sum(axis=1) + 1) / (output_counts.sum() + CLASSES))
+    to_member[:], member_bias[:, :, 0] = 0, np.log(output_counts[_OUTPUT_WORDS:] + 1)
     return weights
 
 
 def forward(weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inputs and the hidden layer, with a row per context, and the logits, with a column per context and top 0."""
-    embeddings, to_hidden, hidden_bias, to_output, output_bias = _layers(weights)
+    """The inputs and the hidden layer, with a row per context, and the classes' logits, with a column per context."""
+    embeddings, to_hidden, hidden_bias, to_class, class_bias, _, _ = _layers(weights)
     inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
     hidden = inputs @ to_hidden
     hidden += hidden_bias
     np.maximum(hidden, 0, out=hidden)
-    logits = to_output @ hidden.T
-    logits += output_bias
+    return inputs, hidden, to_class @ hidden.T + class_bias
+
+
+def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Turn each column of ``logits`` into probabilities, in place, and return the logarithm of its ``chosen`` one."""
     logits -= logits.max(axis=0)
-    return inputs, hidden, logits
-
-
-def gradient(weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The gradient of the mean cross-entropy of ``classes``, laid out like ``weights``."""
-    _, to_hidden, _, to_output, _ = _layers(weights)
-    inputs, hidden, logits = forward(weights, contexts)
-    errors = np.exp(logits)
-    errors /= errors.sum(axis=0) * len(classes)
-    errors[classes, np.arange(len(classes))] -= 1 / len(classes)
-    at_hidden = errors.T @ to_output * (hidden > 0)
-    at_embeddings = np.zeros(_ENDS[0], weights.dtype)
+    picked = logits[chosen, np.arange(len(chosen))]
+    totals = np.exp(logits, out=logits).sum(axis=0)
+    logits /= totals
+    return picked - np.log(totals)
+
+
+def _member_logits(weights: np.ndarray, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
+    """The members' logits for contexts whose ending ``classes`` ascend, and the run of columns of each member layer."""
+    *_, to_member, member_bias = _layers(weights)
+    edges = np.searchsorted(classes, np.arange(_OUTPUT_WORDS, CLASSES + 1)).tolist()
+    runs = {layer: slice(first, last) for layer, (first, last) in enumerate(pairwise(edges)) if first < last}
+    logits = np.empty((MEMBERS, len(classes)), weights.dtype)
+    for layer, run in runs.items():
+        logits[:, run] = to_member[layer] @ hidden[run].T + member_bias[layer]
+    return logits, runs
+
+
+def log_probabilities(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """The log-probability of each output in its context: that of its class and, in an ending class, of its member."""
+    order, found = np.argsort(outputs.astype(np.uint16), kind="stable"), np.zeros(len(outputs))
+    for first in range(0, len(order), 1024):
+        some = order[first : first + 1024]
+        classes, members = np.divmod(outputs[some], MEMBERS)
+        _, hidden, logits = forward(weights, contexts[some])
+        found[some] = _softmax(logits, classes)
+        shared = slice(np.searchsorted(classes, _OUTPUT_WORDS), None)
+        found[some[shared]] += _softmax(_member_logits(weights, hidden[shared], classes[shared])[0], members[shared])
+    return found
+
+
+def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """The gradient of the mean cross-entropy of ``outputs``, laid out like ``weights``."""
+    slope, order = np.zeros_like(weights), np.argsort(outputs, kind="stable")
+    _, to_hidden, _, to_class, _, to_member, _ = _layers(weights)
+    at_embeddings, at_to_hidden, at_hidden_bias, at_class, at_class_bias, at_member, at_member_bias = _layers(slope)
+    contexts, (classes, members) = contexts[order], np.divmod(outputs[order], MEMBERS)
+    shared = slice(np.searchsorted(classes, _OUTPUT_WORDS), None)
+    inputs, hidden, class_errors = forward(weights, contexts)
+    member_errors, runs = _member_logits(weights, hidden[shared], classes[shared])
+    for errors, chosen in ((class_errors, classes), (member_errors, members[shared])):
+        _softmax(errors, chosen)
+        errors[chosen, np.arange(len(chosen))] -= 1
+        errors /= len(outputs)
+
+    at_hidden = class_errors.T @ to_class
+    at_class[:], at_class_bias[:, 0] = class_errors @ hidden, class_errors.sum(axis=1)
+    for layer, run in runs.items():
+        errors = member_errors[:, run]
+        at_member[layer], at_member_bias[layer, :, 0] = errors @ hidden[shared][run], errors.sum(axis=1)
+        at_hidden[shared][run] += errors.T @ to_member[layer]
+    at_hidden *= hidden > 0
+    at_to_hidden[:], at_hidden_bias[:] = inputs.T @ at_hidden, at_hidden.sum(axis=0)
     cells = contexts[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)
-    np.add.at(at_embeddings, cells.ravel(), (at_hidden @ to_hidden.T).ravel())
-    parts = [at_embeddings, inputs.T @ at_hidden, at_hidden.sum(axis=0), errors @ hidden, errors.sum(axis=1)]
-    return np.concatenate([part.ravel() for part in parts])
+    np.add.at(at_embeddings.ravel(), cells.ravel(), (at_hidden @ to_hidden.T).ravel())
+    return slope
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -146,6 +218,18 @@ def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield waiting
 
 
+def _mean_loss(examples: DataFrame, weights: np.ndarray) -> float:
+    """The network's cross-entropy per example, or 0 if there are none."""
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _in_chunks(batches):
+            losses = -log_probabilities(weights, chunk[:, :-1], chunk[:, -1])
+            yield pa.record_batch({"loss": [losses.sum()], "seen": [len(losses)]})
+
+    judged = examples.mapInArrow(judge, "loss double, seen long")
+    return judged.agg(F.try_divide(F.sum("loss"), F.sum("seen"))).first()[0] or 0.0
+
+
 def train_masked_model(
     docs: DataFrame,
     merges: int = 3,
@@ -153,14 +237,19 @@ def train_masked_model(
     learning_rate: float = 0.01,
     max_common_words: int = 1 << 22,
     seed: int = 42,
+    min_improvement: float = 0.02,
+    max_epochs: int = 4,
 ) -> MaskedModel:
-    """Count all words of ``docs.text`` and train the network in one epoch over all documents.
+    """Count all words of ``docs.text``, and train the network on all documents until its held-out loss settles.
 
     The documents are dealt by a hash into ``merges`` parts, and each part into shards, whose number follows from that
     of the words. On each part in turn, every shard improves a copy of the network with Adam, hiding ``mask_share`` of
-    the words of each document, and the copies are averaged by the number of words they saw. All choices follow from the
-    rows and the ``seed``, so the model does not depend on how the input is partitioned. A word is common if it makes up
-    more than one in ``max_common_words`` of the corpus, which bounds how many are collected and broadcast.
+    the words of each document, and the copies are averaged by the number of words they saw. After the first epoch this
+    goes on while a merge lowers the loss per held-out word by ``min_improvement``, and the best weights are kept.
+
+    All choices follow from the rows and the ``seed``, so the model does not depend on how the input is partitioned. A
+    word is common if it makes up more than one in ``max_common_words`` of the corpus, which bounds how many are
+    collected and broadcast.
 
     Words keep their punctuation, and have A-Z lower-cased. Null and blank texts add nothing, and repeated rows
     count each time. An empty table gives an untrained model. Columns but ``doc_id`` and ``text`` are ignored.
@@ -181,37 +270,49 @@ def train_masked_model(
         .agg(F.sum("count").alias("count"))
         .checkpoint()
     )
-    class_counts = np.zeros(CLASSES, np.int64)
-    ending_class = _OUTPUT_WORDS + F.col("word").bitwiseAND(_ENDINGS - 1) % _ENDING_CLASSES
-    for number, count in word_counts.groupBy(ending_class).agg(F.sum("count")).collect():
-        class_counts[number] = count
-    common = word_counts.where(F.col("count") > int(class_counts.sum()) // max_common_words).toArrow()
+    output_counts = np.zeros(CLASSES * MEMBERS, np.int64)
+    for ending, count in word_counts.groupBy(F.col("word").bitwiseAND(_ENDINGS - 1)).agg(F.sum("count")).collect():
+        output_counts[_rest_of_class(ending)] += count
+    common = word_counts.where(F.col("count") > int(output_counts.sum()) // max_common_words).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    common_words, common_counts = common["word"].to_numpy(), common["count"].to_numpy()
-    for rank, (word, count) in enumerate(zip(common_words[:_OUTPUT_WORDS], common_counts)):
-        class_counts[rank] = count
-        class_counts[_OUTPUT_WORDS + word % _ENDINGS % _ENDING_CLASSES] -= count
-    vocabulary = spark.sparkContext.broadcast(common_words[:_INPUT_WORDS])
-    shards = max(math.ceil(math.sqrt(mask_share * class_counts.sum() / _SHARD_EXAMPLES)), 1)
+    vocabulary, counts = map(np.array, word_counts.orderBy(F.desc("count"), "word").limit(_VOCABULARY).toArrow())
+    word_outputs = _word_outputs(vocabulary)
+    np.subtract.at(output_counts, _rest_of_class(vocabulary), counts)
+    np.add.at(output_counts, word_outputs, counts)
+    output_counts = output_counts.reshape(CLASSES, MEMBERS)
+    shards = max(math.ceil(math.sqrt(mask_share * output_counts.sum() / _SHARD_EXAMPLES)), 1)
 
     def hide_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = pd.Index(vocabulary.value)
+        lookup = pd.Index(vocabulary)
         for batch in small_batches(batches):
             words = _punctuated_words(batch["text"])
-            keys, owners = _word_keys(words), words.owners
-            symbols, places, classes = _symbols(words, keys, lookup.get_indexer(keys))
+            keys, owners, packed = _word_keys(words), words.owners, {"lot": batch["lot"]}
+            symbols, places, outputs = _symbols(words, keys, lookup, word_outputs)
             draws = mix(((batch["lot"].to_numpy() - words.offsets[:-1])[owners] + np.arange(len(keys))).view(np.uint64))
             hidden = np.flatnonzero(draws <= mask_share * 2.0**64)
-            examples = np.column_stack([symbols[places[hidden, None] + CONTEXT], classes[hidden]]).astype(np.uint16)
-            by_text = np.split(examples, np.searchsorted(hidden, words.offsets[1:-1]))
-            yield pa.record_batch({"lot": batch["lot"], "examples": [each.tobytes() for each in by_text]})
+            is_held_out = draws[hidden] % _HELD_OUT == 0
+            for name, some in (("examples", hidden[~is_held_out]), ("held_out", hidden[is_held_out])):
+                examples = np.column_stack([symbols[places[some, None] + CONTEXT], outputs[some]]).astype(np.uint16)
+                edges = np.searchsorted(some, words.offsets).tolist()
+                packed[name] = [examples[first:last].tobytes() for first, last in pairwise(edges)]
+            yield pa.record_batch(packed)
+
+    hidden_words = (
+        docs.select(F.xxhash64("doc_id", "text", F.lit(seed)).alias("lot"), "text")
+        .mapInArrow(hide_words, "lot long, examples binary, held_out binary")
+        .checkpoint()
+    )
+
+    def train_on_part(start: np.ndarray, merge: int) -> np.ndarray:
+        epoch, part = divmod(merge, merges)
 
-    def train_on_part(start: np.ndarray, part: int) -> np.ndarray:
         def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (opening := next(batches := filter(len, batches), None)) is None:
                 return
-            random, weights = np.random.default_rng([seed, part, opening["shard"][0].as_py()]), start.copy()
+            random, weights = np.random.default_rng([seed, merge, opening["shard"][0].as_py()]), start.copy()
             mean, square, steps, seen = np.zeros_like(start), np.zeros_like(start), 0, 0
+            paces = np.full_like(start, 1 / (1 + epoch))
+            paces[_ENDS[-3] :] *= _MEMBER_PACE
             for chunk in _in_chunks(chain([opening], batches)):
                 examples, seen = chunk[random.permutation(len(chunk))].astype(np.int64), seen + len(chunk)
                 for first in range(0, len(examples), _BATCH):
@@ -221,14 +322,13 @@ def train_masked_model(
                     mean += 0.1 * (slope - mean)
                     square += 0.01 * (slope * slope - square)
                     rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
-                    weights -= rate * mean / (np.sqrt(square) + 1e-6)
+                    weights -= rate * paces * mean / (np.sqrt(square) + 1e-6)
             if seen:
                 yield pa.record_batch({"seen": [seen], "weights": pa.array([weights], pa.list_(pa.float32()))})
 
         averaged = (
-            docs.select(F.xxhash64("doc_id", "text", F.lit(seed)).alias("lot"), "text")
+            hidden_words.select("lot", "examples")
             .where(F.pmod("lot", F.lit(merges)) == part)
-            .mapInArrow(hide_words, "lot long, examples binary")
             .withColumn("shard", F.pmod(F.xxhash64("lot"), F.lit(shards)).cast("int"))
             .repartitionById(shards, "shard")
             .sortWithinPartitions("lot")
@@ -240,10 +340,16 @@ def train_masked_model(
         )
         return averaged.sort_by("place")["weight"].to_numpy().astype(np.float32) if averaged.num_rows else start
 
-    weights = initial_weights(class_counts, seed)
-    for part in range(merges):
-        weights = train_on_part(weights, part)
-    return MaskedModel(weights, word_counts, common_words, common_counts, class_counts)
+    best = weights = initial_weights(output_counts, seed)
+    losses = []
+    for merge in range(max_epochs * merges):
+        weights = train_on_part(weights, merge)
+        if merge + 1 >= merges:
+            losses.append(_mean_loss(hidden_words.select(F.col("held_out").alias("examples")), weights))
+            best = weights if losses[-1] == min(losses) else best
+            if len(losses) > 1 and losses[-2] - losses[-1] < min_improvement:
+                break
+    return MaskedModel(best, word_counts, *map(np.array, common), vocabulary, word_outputs, output_counts, losses)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -256,31 +362,26 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null or blank text has no words, a log-likelihood of 0 and a null perplexity; a very long one is scored whole.
     Rows with null or repeated ids are each scored. Other columns are ignored, and an empty table gives no rows.
     """
-    spark, weights, class_sizes = docs.sparkSession, model.weights, np.log(model.class_counts + 1)
-    class_priors = class_sizes - np.log(model.class_counts.sum() + CLASSES)
+    spark, weights, vocabulary, word_outputs = docs.sparkSession, model.weights, model.vocabulary, model.word_outputs
+    output_sizes = np.log(model.output_counts.ravel() + 1)
+    priors = output_sizes - np.log(model.output_counts.sum() + CLASSES)
     common = spark.sparkContext.broadcast((model.common_words, np.log(np.append(model.common_counts, 1))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, log_counts = pd.Index(common.value[0]), common.value[1]
+        named, lookup, log_counts = pd.Index(vocabulary), pd.Index(common.value[0]), common.value[1]
         for batch in small_batches(batches):
             words = _punctuated_words(batch["text"])
             keys, owners = _word_keys(words), words.owners
             ranks = lookup.get_indexer(keys)
-            symbols, places, classes = _symbols(words, keys, ranks)
-            of_class = np.zeros(len(keys))
-            for first in range(0, len(keys), 1024):
-                some = slice(first, first + 1024)
-                _, _, logits = forward(weights, symbols[places[some, None] + CONTEXT])
-                of_class[some] = logits[classes[some], np.arange(logits.shape[1])]
-                of_class[some] -= np.log(np.exp(logits, out=logits).sum(axis=0))
-
-            of_word, rare = of_class + log_counts[ranks] - class_sizes[classes], np.flatnonzero(ranks < 0)
+            symbols, places, outputs = _symbols(words, keys, named, word_outputs)
+            of_output = log_probabilities(weights, symbols[places[:, None] + CONTEXT], outputs)
+            of_word, rare = of_output + log_counts[ranks] - output_sizes[outputs], np.flatnonzero(ranks < 0)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_words": words.counts,
                     "known": np.bincount(owners, of_word, batch.num_rows).astype(float),
-                    "context_gain": np.bincount(owners, of_class - class_priors[classes], batch.num_rows).astype(float),
+                    "context_gain": np.bincount(owners, of_output - priors[outputs], batch.num_rows).astype(float),
                     "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets).astype(np.int32), keys[rare]),
                 }
             )
