@@ -91,8 +91,8 @@ def side_by_side(scopes: DataFrame, fit: Callable[[Row], None]) -> None:
 def fit_trees(examples: DataFrame, settings: Settings, folder: str, many: bool) -> DataFrame:
     """One boosted-tree model for each scope, as rows that are read from the scratch ``folder``.
 
-    In a run of ``many``, scopes of at most ``task_boosting_rows`` rows are boosted in tasks, and a scope that fails gets
-    an ``error`` while the others are still fitted. Otherwise Spark ML does all the boosting, and a failure is raised.
+    In a run of ``many``, scopes of at most ``task_boosting_rows`` rows are boosted in tasks, and a scope that fails
+    gets an ``error`` while the others are still fitted. Otherwise Spark ML does the boosting, and a failure is raised.
     """
     spark, counts = examples.sparkSession, ["model", "scope", "train_rows", "train_up"]
     examples = examples.withColumn("model", F.sha2("scope", 256)).select(*counts, *FEATURE_KEY, "label", "x")
