@@ -1,9 +1,9 @@
 """Scoring documents by masked pseudo-likelihood, with a small network that is trained on the corpus itself.
 
 Every word is hidden in turn and predicted from the three words on either side; the log-probabilities are summed
-(Salazar et al., 2020). The prediction has three factors. A first softmax gives the word's class: a very frequent word is
-a class of its own, and the others are classed by their ending. A second one chooses among the most frequent members of
-that class and its rest. Counts over the whole corpus give a rarer word's share of that rest. So each softmax stays
+(Salazar et al., 2020). The prediction has three factors. A first softmax gives the word's class: a very frequent word
+is a class of its own, and the others are classed by their ending. A second one chooses among the most frequent members
+of that class and its rest. Counts over the whole corpus give a rarer word's share of that rest. So each softmax stays
 small while the vocabulary is unlimited.
 """
 
@@ -39,7 +39,7 @@ MEMBERS, _VOCABULARY = 48, 4096
 _EMBEDDING, _HIDDEN, _BATCH = 16, 48, 512
 _SHAPES = [(_EDGE + 1, _EMBEDDING), (len(CONTEXT) * _EMBEDDING, _HIDDEN), (_HIDDEN,), (CLASSES, _HIDDEN), (CLASSES, 1)]
 _SHAPES += [(_ENDING_CLASSES, MEMBERS, _HIDDEN), (_ENDING_CLASSES, MEMBERS, 1)]
-_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
+_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES]).tolist()
 
 # An example is the symbols around a hidden word and then its output. So many are shuffled together.
 _SHUFFLED = 64 * _BATCH
@@ -119,14 +119,14 @@ def _symbols(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The input symbols of all texts with edges between them, each word's place among those, and each word's output."""
     ranks, places = vocabulary.get_indexer(keys), np.arange(len(keys)) + CONTEXT.max() * (words.owners + 1)
-    symbols = np.full(len(keys) + CONTEXT.max() * len(words.offsets), _EDGE)
+    symbols = np.full(len(keys) + CONTEXT.max() * len(words.offsets), _EDGE, np.uint16)
     symbols[places] = np.where((ranks >= 0) & (ranks < _INPUT_WORDS), ranks, _INPUT_WORDS + (keys & (_ENDINGS - 1)))
     return symbols, places, np.where(ranks < 0, _rest_of_class(keys), np.append(word_outputs, 0)[ranks])
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the embeddings, and of the hidden layer, the class layer and the member layers with their biases."""
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, _ENDS[:-1]), _SHAPES)]
+    return [weights[first:last].reshape(shape) for first, last, shape in zip([0, *_ENDS], _ENDS, _SHAPES)]
 
 
 def initial_weights(output_counts: np.ndarray, seed: int) -> np.ndarray:
@@ -145,16 +145,16 @@ def forward(weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.n
     hidden = inputs @ to_hidden
     hidden += hidden_bias
     np.maximum(hidden, 0, out=hidden)
-    return inputs, hidden, to_class @ hidden.T + class_bias
+    logits = to_class @ hidden.T
+    logits += class_bias
+    return inputs, hidden, logits
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column of ``logits`` into probabilities, in place, and return the logarithm of its ``chosen`` one."""
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of the ``chosen`` row in each column of ``logits``, which are overwritten."""
     logits -= logits.max(axis=0)
     picked = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits /= totals
-    return picked - np.log(totals)
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
 def _member_logits(weights: np.ndarray, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
@@ -174,10 +174,11 @@ def log_probabilities(weights: np.ndarray, contexts: np.ndarray, outputs: np.nda
     for first in range(0, len(order), 1024):
         some = order[first : first + 1024]
         classes, members = np.divmod(outputs[some], MEMBERS)
-        _, hidden, logits = forward(weights, contexts[some])
-        found[some] = _softmax(logits, classes)
+        _, hidden, logits = forward(weights, contexts.take(some, axis=0))
+        found[some] = _log_softmax(logits, classes)
         shared = slice(np.searchsorted(classes, _OUTPUT_WORDS), None)
-        found[some[shared]] += _softmax(_member_logits(weights, hidden[shared], classes[shared])[0], members[shared])
+        logits, _ = _member_logits(weights, hidden[shared], classes[shared])
+        found[some[shared]] += _log_softmax(logits, members[shared])
     return found
 
 
@@ -191,9 +192,9 @@ def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) ->
     inputs, hidden, class_errors = forward(weights, contexts)
     member_errors, runs = _member_logits(weights, hidden[shared], classes[shared])
     for errors, chosen in ((class_errors, classes), (member_errors, members[shared])):
-        _softmax(errors, chosen)
-        errors[chosen, np.arange(len(chosen))] -= 1
-        errors /= len(outputs)
+        errors -= errors.max(axis=0)
+        errors /= np.exp(errors, out=errors).sum(axis=0) * len(outputs)
+        errors[chosen, np.arange(len(chosen))] -= 1 / len(outputs)
 
     at_hidden = class_errors.T @ to_class
     at_class[:], at_class_bias[:, 0] = class_errors @ hidden, class_errors.sum(axis=1)
@@ -208,6 +209,20 @@ def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) ->
     return slope
 
 
+def _adam_direction(slope: np.ndarray, mean: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """Take ``slope`` into Adam's running ``mean`` and ``square``, and return the step's direction in its memory."""
+    # The small constant keeps the averages of unused weights away from slow, denormal numbers.
+    slope += 1e-15
+    slope *= 0.1
+    mean *= 0.9
+    mean += slope
+    square *= 0.99
+    square += np.square(slope, out=slope)
+    np.sqrt(square, out=slope)
+    slope += 1e-6
+    return np.divide(mean, slope, out=slope)
+
+
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The ``examples`` of ``batches`` in matrices of ``_SHUFFLED`` rows, wherever the batches end."""
     waiting = np.zeros((0, len(CONTEXT) + 1), np.uint16)
@@ -317,12 +332,9 @@ def train_masked_model(
                 examples, seen = chunk[random.permutation(len(chunk))].astype(np.int64), seen + len(chunk)
                 for first in range(0, len(examples), _BATCH):
                     chosen, steps = examples[first : first + _BATCH], steps + 1
-                    # The small constant keeps the averages of unused weights away from slow, denormal numbers.
-                    slope = gradient(weights, chosen[:, :-1], chosen[:, -1]) + 1e-15
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
-                    weights -= rate * paces * mean / (np.sqrt(square) + 1e-6)
+                    step = _adam_direction(gradient(weights, chosen[:, :-1], chosen[:, -1]), mean, square)
+                    step *= learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
+                    weights -= np.multiply(step, paces, out=step)
             if seen:
                 yield pa.record_batch({"seen": [seen], "weights": pa.array([weights], pa.list_(pa.float32()))})
 
