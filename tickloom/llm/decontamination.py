@@ -93,7 +93,7 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words:
 
     Null and blank texts have no words and match nothing. Documents with null or repeated ids each get their own result.
     Items that share an id count as one; an item without an id marks words but is not listed. Other columns are ignored.
-    An empty benchmark leaves all documents clean, and an empty corpus gives no rows.
+    An empty benchmark leaves all documents clean, and an empty corpus gives no rows. A very long text is read whole.
     """
     spark = docs.sparkSession
     prepare_checkpoint_dir(spark)

@@ -5,8 +5,8 @@ obey the triangle inequality, so queries and data are grouped by the pivot that
 cut further into bands of norms, each a cell with its own radius, so that a long vector loosens no bound but its cell's.
 
 The summary of a pivot holds a few *witnesses*, the vectors that reach furthest in its direction. Their projections give
-each query a *floor* that its k-th best is sure to reach. A vector is copied only to the groups of queries whose floor it
-could reach, and a task skips cells by the same bound. Bounds only route rows; scores come from the original integers.
+each query a *floor* that its k-th best is sure to reach. A vector is copied only to the groups of queries whose floor
+it could reach, and a task skips cells by the same bound. Bounds only route rows; scores come from the given integers.
 """
 
 from collections.abc import Iterable, Iterator
