@@ -26,12 +26,13 @@ def assert_is_gradient(slopes: np.ndarray, weights: np.ndarray, loss: Callable[[
     assert (above - below) / 2 == pytest.approx((slopes * direction).sum(), rel=1e-4)
 
 
-def test_the_window_networks_gradient_matches_its_loss():
+@pytest.mark.parametrize("classes_used", [language_model.CLASSES, 49, 48])
+def test_the_window_networks_gradient_matches_its_loss(classes_used):
     draw = np.random.default_rng(0)
     classes, members = language_model.CLASSES, language_model.MEMBERS
     weights = language_model.initial_weights(np.ones((classes, members)), 0).astype(float)
     weights += draw.normal(0, 0.1, len(weights))
-    contexts, outputs = draw.integers(9, size=(200, 6)), draw.integers(classes * members, size=200)
+    contexts, outputs = draw.integers(9, size=(200, 6)), draw.integers(classes_used * members, size=200)
 
     def loss() -> float:
         return -language_model.log_probabilities(weights, contexts, outputs).mean()
@@ -39,6 +40,23 @@ def test_the_window_networks_gradient_matches_its_loss():
     assert_is_gradient(language_model.gradient(weights, contexts, outputs), weights, loss)
 
 
+def test_steps_taken_piece_by_piece_are_those_of_plain_adam():
+    weights = language_model.initial_weights(np.ones((language_model.CLASSES, language_model.MEMBERS)), 0).astype(float)
+    expected, paces, sums, mean, square = weights.copy(), np.ones_like(weights), np.zeros((2, len(weights))), 0, 0
+    for member_part in language_model._layers(paces)[-2:]:
+        member_part[:] = language_model._MEMBER_PACE
+    for slope in np.random.default_rng(0).normal(0, 1e-4, (3, len(weights))):
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        expected -= 0.01 * paces * mean / (np.sqrt(square) + 1e-6)
+        language_model.adam_step(weights, slope, sums, 0.01)
+    np.testing.assert_allclose(weights, expected, atol=1e-10)
+
+
+def test_the_quick_exponential_is_close_to_the_true_one():
+    values = np.linspace(-900, 0, 1_000_001, dtype=np.float32)
+    np.testing.assert_allclose(language_model.exponentiate(values.copy()), np.exp(values), rtol=0, atol=1e-5)
+
+
 def paired(seed: int, pairs: int = 150) -> str:
     """Words that come in pairs, so that each follows from its left or its right neighbour alone."""
     return " ".join(f"a{n} b{n}" for n in random.Random(seed).choices(range(20), k=pairs))

@@ -40,6 +40,12 @@ _EMBEDDING, _HIDDEN, _BATCH = 16, 48, 512
 _SHAPES = [(_EDGE + 1, _EMBEDDING), (len(CONTEXT) * _EMBEDDING, _HIDDEN), (_HIDDEN,), (CLASSES, _HIDDEN), (CLASSES, 1)]
 _SHAPES += [(_ENDING_CLASSES, MEMBERS, _HIDDEN), (_ENDING_CLASSES, MEMBERS, 1)]
 _ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES]).tolist()
+_EMBEDDING_PAIRS = np.arange(_ENDS[0] // 2).reshape(-1, _EMBEDDING // 2)
+
+# Work goes in pieces that stay in the processor's cache: so many words are scored at once, and Adam takes the weights
+# between these edges at once, the member layers apart from the rest.
+_SCORED = 1024
+_ADAM_EDGES = sorted({*range(0, _ENDS[-1], 1 << 15), _ENDS[-3], _ENDS[-1]})
 
 # An example is the symbols around a hidden word and then its output. So many are shuffled together.
 _SHUFFLED = 64 * _BATCH
@@ -124,6 +130,11 @@ def _symbols(
     return symbols, places, np.where(ranks < 0, _rest_of_class(keys), np.append(word_outputs, 0)[ranks])
 
 
+def _contexts(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The symbols around each of ``places``, a row each."""
+    return np.column_stack([symbols.take(places + shift) for shift in CONTEXT])
+
+
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the embeddings, and of the hidden layer, the class layer and the member layers with their biases."""
     return [weights[first:last].reshape(shape) for first, last, shape in zip([0, *_ENDS], _ENDS, _SHAPES)]
@@ -138,89 +149,124 @@ def initial_weights(output_counts: np.ndarray, seed: int) -> np.ndarray:
     return weights
 
 
-def forward(weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inputs and the hidden layer, with a row per context, and the classes' logits, with a column per context."""
-    embeddings, to_hidden, hidden_bias, to_class, class_bias, _, _ = _layers(weights)
+def _by_class(outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The order that sorts ``outputs``, their classes and members in that order, and the edges between the classes."""
+    order = np.argsort(outputs.astype(np.uint16), kind="stable")
+    classes, members = np.divmod(outputs.take(order), MEMBERS, dtype=np.int64)
+    return order, classes, members, classes.searchsorted(np.arange(CLASSES + 1)).tolist()
+
+
+def _hidden_layer(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs and the hidden layer, with a row per context."""
+    embeddings, to_hidden, hidden_bias, *_ = layers
     inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
     hidden = inputs @ to_hidden
     hidden += hidden_bias
-    np.maximum(hidden, 0, out=hidden)
-    logits = to_class @ hidden.T
-    logits += class_bias
-    return inputs, hidden, logits
+    return inputs, np.maximum(hidden, 0, out=hidden)
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of the ``chosen`` row in each column of ``logits``, which are overwritten."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
-
+def exponentiate(values: np.ndarray) -> np.ndarray:
+    """Replace ``values`` from -900 to 0 by their exponentials, within 0.00001.
 
-def _member_logits(weights: np.ndarray, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
-    """The members' logits for contexts whose ending ``classes`` ascend, and the run of columns of each member layer."""
-    *_, to_member, member_bias = _layers(weights)
-    edges = np.searchsorted(classes, np.arange(_OUTPUT_WORDS, CLASSES + 1)).tolist()
-    runs = {layer: slice(first, last) for layer, (first, last) in enumerate(pairwise(edges)) if first < last}
-    logits = np.empty((MEMBERS, len(classes)), weights.dtype)
-    for layer, run in runs.items():
-        logits[:, run] = to_member[layer] @ hidden[run].T + member_bias[layer]
-    return logits, runs
+    This is the (2, 2) Padé approximant of exp(x / 32), squared five times. Plain arithmetic is vectorised on every
+    processor, while numpy's own exponential is not, and would then take a third of the time of scoring.
+    """
+    divisor = values - 3 * 32
+    np.square(divisor, out=divisor)
+    divisor += 3 * 32**2
+    values *= 12 * 32
+    values /= divisor
+    values += 1
+    for _ in range(5):
+        np.square(values, out=values)
+    return values
+
+
+def _log_softmax(hidden: np.ndarray, layer: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability that a softmax ``layer`` gives its ``chosen`` unit, for each row of ``hidden``."""
+    logits = layer @ hidden.T
+    logits -= logits.max(axis=0)
+    picked = logits.take(chosen * len(chosen) + np.arange(len(chosen))) + bias.take(chosen)
+    # As a factor of the sum, the bias needs no pass over the logits.
+    return picked - np.log(np.exp(bias.ravel()) @ exponentiate(logits))
 
 
 def log_probabilities(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     """The log-probability of each output in its context: that of its class and, in an ending class, of its member."""
-    order, found = np.argsort(outputs.astype(np.uint16), kind="stable"), np.zeros(len(outputs))
-    for first in range(0, len(order), 1024):
-        some = order[first : first + 1024]
-        classes, members = np.divmod(outputs[some], MEMBERS)
-        _, hidden, logits = forward(weights, contexts.take(some, axis=0))
-        found[some] = _log_softmax(logits, classes)
-        shared = slice(np.searchsorted(classes, _OUTPUT_WORDS), None)
-        logits, _ = _member_logits(weights, hidden[shared], classes[shared])
-        found[some[shared]] += _log_softmax(logits, members[shared])
+    *_, to_class, class_bias, to_member, member_bias = layers = _layers(weights)
+    found, (order, classes, members, edges) = np.empty(len(outputs)), _by_class(outputs)
+    contexts, in_order = contexts.take(order, axis=0), np.empty(len(outputs), weights.dtype)
+    for layer, (start, end) in enumerate(pairwise([0, *edges[_OUTPUT_WORDS:]]), start=-1):
+        for first in range(start, end, _SCORED):
+            some = slice(first, min(first + _SCORED, end))
+            hidden = _hidden_layer(layers, contexts[some])[1]
+            in_order[some] = _log_softmax(hidden, to_class, class_bias, classes[some])
+            if layer >= 0:
+                in_order[some] += _log_softmax(hidden, to_member[layer], member_bias[layer], members[some])
+    found[order] = in_order
     return found
 
 
+def _to_errors(logits: np.ndarray, chosen: np.ndarray, examples: int) -> None:
+    """Turn each column of ``logits`` into the slope of its ``chosen`` row's cross-entropy, divided by ``examples``."""
+    logits -= logits.max(axis=0)
+    logits *= 1 / (np.full(len(logits), examples, logits.dtype) @ exponentiate(logits))
+    logits[chosen, np.arange(len(chosen))] -= 1 / examples
+
+
 def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     """The gradient of the mean cross-entropy of ``outputs``, laid out like ``weights``."""
-    slope, order = np.zeros_like(weights), np.argsort(outputs, kind="stable")
-    _, to_hidden, _, to_class, _, to_member, _ = _layers(weights)
+    slope, (order, classes, members, edges) = np.zeros_like(weights), _by_class(outputs)
+    _, to_hidden, _, to_class, class_bias, to_member, member_bias = layers = _layers(weights)
     at_embeddings, at_to_hidden, at_hidden_bias, at_class, at_class_bias, at_member, at_member_bias = _layers(slope)
-    contexts, (classes, members) = contexts[order], np.divmod(outputs[order], MEMBERS)
-    shared = slice(np.searchsorted(classes, _OUTPUT_WORDS), None)
-    inputs, hidden, class_errors = forward(weights, contexts)
-    member_errors, runs = _member_logits(weights, hidden[shared], classes[shared])
-    for errors, chosen in ((class_errors, classes), (member_errors, members[shared])):
-        errors -= errors.max(axis=0)
-        errors /= np.exp(errors, out=errors).sum(axis=0) * len(outputs)
-        errors[chosen, np.arange(len(chosen))] -= 1 / len(outputs)
-
-    at_hidden = class_errors.T @ to_class
-    at_class[:], at_class_bias[:, 0] = class_errors @ hidden, class_errors.sum(axis=1)
+    contexts, ones = contexts.take(order, axis=0), np.ones(len(outputs), weights.dtype)
+    inputs, hidden = _hidden_layer(layers, contexts)
+
+    # The examples of a member layer are adjacent rows, so each of its small products is written where it belongs.
+    member_errors, at_hidden = np.empty((len(outputs), MEMBERS), weights.dtype), np.zeros_like(hidden)
+    runs = {layer: slice(*ends) for layer, ends in enumerate(pairwise(edges[_OUTPUT_WORDS:])) if ends[0] < ends[1]}
+    for layer, run in runs.items():
+        hidden[run].dot(to_member[layer].T, member_errors[run])
+    shared = slice(edges[_OUTPUT_WORDS], None)
+    member_errors[shared] += member_bias[:, :, 0].take(classes[shared] - _OUTPUT_WORDS, axis=0)
+    _to_errors(member_errors[shared].T, members[shared], len(outputs))
     for layer, run in runs.items():
-        errors = member_errors[:, run]
-        at_member[layer], at_member_bias[layer, :, 0] = errors @ hidden[shared][run], errors.sum(axis=1)
-        at_hidden[shared][run] += errors.T @ to_member[layer]
+        errors = member_errors[run]
+        errors.T.dot(hidden[run], at_member[layer])
+        errors.dot(to_member[layer], at_hidden[run])
+    at_member_bias[list(runs), :, 0] = np.add.reduceat(member_errors, [run.start for run in runs.values()])
+
+    class_errors = to_class @ hidden.T
+    class_errors += class_bias
+    _to_errors(class_errors, classes, len(outputs))
+    at_class[:], at_class_bias[:, 0] = class_errors @ hidden, class_errors @ ones
+    at_hidden += class_errors.T @ to_class
     at_hidden *= hidden > 0
-    at_to_hidden[:], at_hidden_bias[:] = inputs.T @ at_hidden, at_hidden.sum(axis=0)
-    cells = contexts[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)
-    np.add.at(at_embeddings.ravel(), cells.ravel(), (at_hidden @ to_hidden.T).ravel())
+    at_to_hidden[:], at_hidden_bias[:] = inputs.T @ at_hidden, ones @ at_hidden
+    # Adding by index goes one number at a time, so two neighbouring numbers are added as one complex number.
+    at_inputs, pair = np.matmul(at_hidden, to_hidden.T, out=inputs).ravel(), np.result_type(weights, np.complex64)
+    np.add.at(at_embeddings.ravel().view(pair), _EMBEDDING_PAIRS.take(contexts, axis=0).ravel(), at_inputs.view(pair))
     return slope
 
 
-def _adam_direction(slope: np.ndarray, mean: np.ndarray, square: np.ndarray) -> np.ndarray:
-    """Take ``slope`` into Adam's running ``mean`` and ``square``, and return the step's direction in its memory."""
-    # The small constant keeps the averages of unused weights away from slow, denormal numbers.
-    slope += 1e-15
-    slope *= 0.1
-    mean *= 0.9
-    mean += slope
-    square *= 0.99
-    square += np.square(slope, out=slope)
-    np.sqrt(square, out=slope)
-    slope += 1e-6
-    return np.divide(mean, slope, out=slope)
+def adam_step(weights: np.ndarray, slope: np.ndarray, sums: np.ndarray, rate: float) -> None:
+    """Take ``slope``, which is overwritten, into Adam's fading ``sums`` of slopes and of squares, and move ``weights``.
+
+    The two sums are ten and a hundred times Adam's running means, which cancels in the step.
+    """
+    for first, last in pairwise(_ADAM_EDGES):
+        step, total, squares = slope[first:last], sums[0, first:last], sums[1, first:last]
+        # The small constant keeps the sums of unused weights away from slow, denormal numbers.
+        step += 1e-15
+        total *= 0.9
+        total += step
+        squares *= 0.99
+        squares += np.square(step, out=step)
+        np.sqrt(squares, out=step)
+        step += 1e-5
+        np.divide(total, step, out=step)
+        step *= rate * (_MEMBER_PACE if first >= _ENDS[-3] else 1)
+        weights[first:last] -= step
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -307,7 +353,7 @@ def train_masked_model(
             hidden = np.flatnonzero(draws <= mask_share * 2.0**64)
             is_held_out = draws[hidden] % _HELD_OUT == 0
             for name, some in (("examples", hidden[~is_held_out]), ("held_out", hidden[is_held_out])):
-                examples = np.column_stack([symbols[places[some, None] + CONTEXT], outputs[some]]).astype(np.uint16)
+                examples = np.column_stack([_contexts(symbols, places[some]), outputs[some]]).astype(np.uint16)
                 edges = np.searchsorted(some, words.offsets).tolist()
                 packed[name] = [examples[first:last].tobytes() for first, last in pairwise(edges)]
             yield pa.record_batch(packed)
@@ -325,16 +371,13 @@ def train_masked_model(
             if (opening := next(batches := filter(len, batches), None)) is None:
                 return
             random, weights = np.random.default_rng([seed, merge, opening["shard"][0].as_py()]), start.copy()
-            mean, square, steps, seen = np.zeros_like(start), np.zeros_like(start), 0, 0
-            paces = np.full_like(start, 1 / (1 + epoch))
-            paces[_ENDS[-3] :] *= _MEMBER_PACE
+            sums, steps, seen = np.zeros((2, len(start)), start.dtype), 0, 0
             for chunk in _in_chunks(chain([opening], batches)):
                 examples, seen = chunk[random.permutation(len(chunk))].astype(np.int64), seen + len(chunk)
                 for first in range(0, len(examples), _BATCH):
                     chosen, steps = examples[first : first + _BATCH], steps + 1
-                    step = _adam_direction(gradient(weights, chosen[:, :-1], chosen[:, -1]), mean, square)
-                    step *= learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
-                    weights -= np.multiply(step, paces, out=step)
+                    rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
+                    adam_step(weights, gradient(weights, chosen[:, :-1], chosen[:, -1]), sums, rate / (1 + epoch))
             if seen:
                 yield pa.record_batch({"seen": [seen], "weights": pa.array([weights], pa.list_(pa.float32()))})
 
@@ -386,7 +429,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             keys, owners = _word_keys(words), words.owners
             ranks = lookup.get_indexer(keys)
             symbols, places, outputs = _symbols(words, keys, named, word_outputs)
-            of_output = log_probabilities(weights, symbols[places[:, None] + CONTEXT], outputs)
+            of_output = log_probabilities(weights, _contexts(symbols, places), outputs)
             of_word, rare = of_output + log_counts[ranks] - output_sizes[outputs], np.flatnonzero(ranks < 0)
             yield pa.record_batch(
                 {
