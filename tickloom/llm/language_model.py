@@ -10,7 +10,7 @@ small while the vocabulary is unlimited.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -53,6 +53,9 @@ _SHUFFLED = 64 * _BATCH
 # With this many times n squared examples there are n shards, so that shards grow as they become more.
 _SHARD_EXAMPLES = 100_000
 
+# The copies of the network are averaged in so many blocks, so that no task holds all of them whole.
+_AVERAGED_BLOCKS = 64
+
 # One in so many hidden words is not trained on, but tells when to stop.
 _HELD_OUT = 32
 
@@ -121,10 +124,13 @@ def _word_outputs(vocabulary: np.ndarray) -> np.ndarray:
 
 
 def _symbols(
-    words: Words, keys: np.ndarray, vocabulary: pd.Index, word_outputs: np.ndarray
+    words: Words, keys: np.ndarray, ranks: np.ndarray, word_outputs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The input symbols of all texts with edges between them, each word's place among those, and each word's output."""
-    ranks, places = vocabulary.get_indexer(keys), np.arange(len(keys)) + CONTEXT.max() * (words.owners + 1)
+    """The input symbols of all texts with edges between them, each word's place among those, and each word's output.
+
+    ``ranks`` are the words' places in the vocabulary, or -1.
+    """
+    places = np.arange(len(keys)) + CONTEXT.max() * (words.owners + 1)
     symbols = np.full(len(keys) + CONTEXT.max() * len(words.offsets), _EDGE, np.uint16)
     symbols[places] = np.where((ranks >= 0) & (ranks < _INPUT_WORDS), ranks, _INPUT_WORDS + (keys & (_ENDINGS - 1)))
     return symbols, places, np.where(ranks < 0, _rest_of_class(keys), np.append(word_outputs, 0)[ranks])
@@ -216,7 +222,7 @@ def _to_errors(logits: np.ndarray, chosen: np.ndarray, examples: int) -> None:
 
 def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     """The gradient of the mean cross-entropy of ``outputs``, laid out like ``weights``."""
-    slope, (order, classes, members, edges) = np.zeros_like(weights), _by_class(outputs)
+    slope, (order, classes, members, edges) = np.empty_like(weights), _by_class(outputs)
     _, to_hidden, _, to_class, class_bias, to_member, member_bias = layers = _layers(weights)
     at_embeddings, at_to_hidden, at_hidden_bias, at_class, at_class_bias, at_member, at_member_bias = _layers(slope)
     contexts, ones = contexts.take(order, axis=0), np.ones(len(outputs), weights.dtype)
@@ -224,17 +230,19 @@ def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) ->
 
     # The examples of a member layer are adjacent rows, so each of its small products is written where it belongs.
     member_errors, at_hidden = np.empty((len(outputs), MEMBERS), weights.dtype), np.zeros_like(hidden)
-    runs = {layer: slice(*ends) for layer, ends in enumerate(pairwise(edges[_OUTPUT_WORDS:])) if ends[0] < ends[1]}
-    for layer, run in runs.items():
-        hidden[run].dot(to_member[layer].T, member_errors[run])
+    runs = list(starmap(slice, pairwise(edges[_OUTPUT_WORDS:])))
+    parts = [(layer, hidden[run], member_errors[run]) for layer, run in zip(to_member, runs)]
+    for layer, rows, errors in parts:
+        rows.dot(layer.T, errors)
     shared = slice(edges[_OUTPUT_WORDS], None)
-    member_errors[shared] += member_bias[:, :, 0].take(classes[shared] - _OUTPUT_WORDS, axis=0)
+    ending_classes = classes[shared] - _OUTPUT_WORDS
+    member_errors[shared] += member_bias[:, :, 0].take(ending_classes, axis=0)
     _to_errors(member_errors[shared].T, members[shared], len(outputs))
-    for layer, run in runs.items():
-        errors = member_errors[run]
-        errors.T.dot(hidden[run], at_member[layer])
-        errors.dot(to_member[layer], at_hidden[run])
-    at_member_bias[list(runs), :, 0] = np.add.reduceat(member_errors, [run.start for run in runs.values()])
+    for (layer, rows, errors), at_layer, run in zip(parts, at_member, runs):
+        errors.T.dot(rows, at_layer)
+        errors.dot(layer, at_hidden[run])
+    in_class = np.eye(_ENDING_CLASSES, dtype=weights.dtype).take(ending_classes, axis=0)
+    at_member_bias[:, :, 0] = in_class.T @ member_errors[shared]
 
     class_errors = to_class @ hidden.T
     class_errors += class_bias
@@ -243,6 +251,7 @@ def gradient(weights: np.ndarray, contexts: np.ndarray, outputs: np.ndarray) ->
     at_hidden += class_errors.T @ to_class
     at_hidden *= hidden > 0
     at_to_hidden[:], at_hidden_bias[:] = inputs.T @ at_hidden, ones @ at_hidden
+    at_embeddings.fill(0)
     # Adding by index goes one number at a time, so two neighbouring numbers are added as one complex number.
     at_inputs, pair = np.matmul(at_hidden, to_hidden.T, out=inputs).ravel(), np.result_type(weights, np.complex64)
     np.add.at(at_embeddings.ravel().view(pair), _EMBEDDING_PAIRS.take(contexts, axis=0).ravel(), at_inputs.view(pair))
@@ -256,8 +265,6 @@ def adam_step(weights: np.ndarray, slope: np.ndarray, sums: np.ndarray, rate: fl
     """
     for first, last in pairwise(_ADAM_EDGES):
         step, total, squares = slope[first:last], sums[0, first:last], sums[1, first:last]
-        # The small constant keeps the sums of unused weights away from slow, denormal numbers.
-        step += 1e-15
         total *= 0.9
         total += step
         squares *= 0.99
@@ -279,6 +286,13 @@ def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield waiting
 
 
+def _average_block(copies: pa.Table) -> pa.Table:
+    """One block of the weights, averaged over the shards' ``copies`` by the number of examples that each has seen."""
+    weights = text_bytes(copies["weights"].combine_chunks())[0].view(np.float32).reshape(copies.num_rows, -1)
+    average = np.average(weights, axis=0, weights=copies["seen"].to_numpy()).astype(np.float32)
+    return pa.table({"block": copies["block"][:1], "weights": [average.tobytes()]})
+
+
 def _mean_loss(examples: DataFrame, weights: np.ndarray) -> float:
     """The network's cross-entropy per example, or 0 if there are none."""
 
@@ -348,7 +362,7 @@ def train_masked_model(
         for batch in small_batches(batches):
             words = _punctuated_words(batch["text"])
             keys, owners, packed = _word_keys(words), words.owners, {"lot": batch["lot"]}
-            symbols, places, outputs = _symbols(words, keys, lookup, word_outputs)
+            symbols, places, outputs = _symbols(words, keys, lookup.get_indexer(keys), word_outputs)
             draws = mix(((batch["lot"].to_numpy() - words.offsets[:-1])[owners] + np.arange(len(keys))).view(np.uint64))
             hidden = np.flatnonzero(draws <= mask_share * 2.0**64)
             is_held_out = draws[hidden] % _HELD_OUT == 0
@@ -373,13 +387,16 @@ def train_masked_model(
             random, weights = np.random.default_rng([seed, merge, opening["shard"][0].as_py()]), start.copy()
             sums, steps, seen = np.zeros((2, len(start)), start.dtype), 0, 0
             for chunk in _in_chunks(chain([opening], batches)):
-                examples, seen = chunk[random.permutation(len(chunk))].astype(np.int64), seen + len(chunk)
+                examples, seen = chunk.take(random.permutation(len(chunk)), axis=0).astype(np.int64), seen + len(chunk)
+                # The small constant keeps the fading sums of unused weights away from slow, denormal numbers.
+                sums += 1e-20
                 for first in range(0, len(examples), _BATCH):
                     chosen, steps = examples[first : first + _BATCH], steps + 1
                     rate = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) / (1 + steps / 200) ** 0.5
                     adam_step(weights, gradient(weights, chosen[:, :-1], chosen[:, -1]), sums, rate / (1 + epoch))
             if seen:
-                yield pa.record_batch({"seen": [seen], "weights": pa.array([weights], pa.list_(pa.float32()))})
+                blocks = [block.tobytes() for block in np.array_split(weights, _AVERAGED_BLOCKS)]
+                yield pa.record_batch({"block": range(len(blocks)), "seen": [seen] * len(blocks), "weights": blocks})
 
         averaged = (
             hidden_words.select("lot", "examples")
@@ -387,20 +404,21 @@ def train_masked_model(
             .withColumn("shard", F.pmod(F.xxhash64("lot"), F.lit(shards)).cast("int"))
             .repartitionById(shards, "shard")
             .sortWithinPartitions("lot")
-            .mapInArrow(train_copy, "seen long, weights array<float>")
-            .select("seen", F.posexplode("weights").alias("place", "weight"))
-            .groupBy("place")
-            .agg((F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight"))
+            .mapInArrow(train_copy, "block long, seen long, weights binary")
+            .groupBy("block")
+            .applyInArrow(_average_block, "block long, weights binary")
             .toArrow()
+            .sort_by("block")
         )
-        return averaged.sort_by("place")["weight"].to_numpy().astype(np.float32) if averaged.num_rows else start
+        return np.frombuffer(b"".join(averaged["weights"].to_pylist()), np.float32) if averaged.num_rows else start
 
+    held_out = hidden_words.select(F.col("held_out").alias("examples")).hint("rebalance").checkpoint()
     best = weights = initial_weights(output_counts, seed)
     losses = []
     for merge in range(max_epochs * merges):
         weights = train_on_part(weights, merge)
         if merge + 1 >= merges:
-            losses.append(_mean_loss(hidden_words.select(F.col("held_out").alias("examples")), weights))
+            losses.append(_mean_loss(held_out, weights))
             best = weights if losses[-1] == min(losses) else best
             if len(losses) > 1 and losses[-2] - losses[-1] < min_improvement:
                 break
@@ -423,11 +441,14 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     common = spark.sparkContext.broadcast((model.common_words, np.log(np.append(model.common_counts, 1))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named, lookup, log_counts = pd.Index(vocabulary), pd.Index(common.value[0]), common.value[1]
+        common_words, log_counts = common.value
+        # Both lists are in the same order, so the longer one gives the ranks in either.
+        lookup = pd.Index(max(common_words, vocabulary, key=len))
         for batch in small_batches(batches):
             words = _punctuated_words(batch["text"])
             keys, owners = _word_keys(words), words.owners
-            ranks = lookup.get_indexer(keys)
+            found = lookup.get_indexer(keys)
+            ranks, named = (np.where(found < len(listed), found, -1) for listed in (common_words, vocabulary))
             symbols, places, outputs = _symbols(words, keys, named, word_outputs)
             of_output = log_probabilities(weights, _contexts(symbols, places), outputs)
             of_word, rare = of_output + log_counts[ranks] - output_sizes[outputs], np.flatnonzero(ranks < 0)
