@@ -108,3 +108,8 @@ def test_redaction_of_long_texts_equals_cutting_out_each_span(spark):
             covered = max(covered, span.end)
         expected.append("#".join([*kept, text[covered:]]))
     assert [row.text for row in sorted(redact_credentials(docs, "#").collect())] == expected
+
+
+def test_an_empty_corpus_has_nothing_to_find_or_redact(spark):
+    nothing = documents(spark, [])
+    assert find_credentials(nothing).collect() == redact_credentials(nothing).collect() == []

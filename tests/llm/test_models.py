@@ -150,6 +150,28 @@ def test_recorded_prose_lies_between_repeated_words_and_keyword_lists(spark, dat
     assert 2 * medians["repeats"] < medians["prose"] < medians["list"] / 2
 
 
+def test_pages_that_advance_together_get_the_logits_of_a_plain_bidirectional_lstm():
+    draw = np.random.default_rng(0)
+    *directions, output_bias = weights = [5.0 * each.astype(float) for each in extraction.initial_weights(draw)]
+    lengths = np.array([3, 0, 40, 1, 3, 17])
+    features = draw.normal(0, 0.3, (lengths.sum(), extraction.FEATURES))
+
+    def read(blocks: np.ndarray, direction: int) -> np.ndarray:
+        from_input, from_state, bias, to_output = (each[direction] for each in directions)
+        cell, state, outputs = 0, np.zeros(len(from_state)), []
+        for block in blocks:
+            *gates, candidate = np.split(block @ from_input + state @ from_state + bias[0], 4)
+            enter, forget, show = 1 / (1 + np.exp(-np.array(gates)))
+            cell = forget * cell + enter * np.tanh(candidate)
+            state = show * np.tanh(cell)
+            outputs.append(state @ to_output[:, 0])
+        return np.array(outputs)
+
+    pages = np.split(features, np.cumsum(lengths)[:-1])
+    expected = np.concatenate([read(page, 0) + read(page[::-1], 1)[::-1] + output_bias for page in pages])
+    assert extraction.run_network(weights, features, lengths)[0] == pytest.approx(expected)
+
+
 def test_the_recurrent_networks_gradients_match_its_loss():
     draw = np.random.default_rng(0)
     weights = [5.0 * each.astype(float) for each in extraction.initial_weights(draw)]

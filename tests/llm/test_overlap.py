@@ -181,3 +181,15 @@ def test_an_empty_benchmark_leaves_documents_clean(spark):
     nothing = documents(spark, []).withColumnRenamed("doc_id", "item_id")
     found = find_benchmark_overlap(documents(spark, [(1, "some words")]), nothing)
     assert found.drop("text_hash").collect() == [(1, 2, 0, [], [])]
+
+
+def test_an_empty_corpus_has_no_overlap(spark):
+    benchmark = documents(spark, [(1, "some words")]).withColumnRenamed("doc_id", "item_id")
+    assert find_benchmark_overlap(documents(spark, []), benchmark).collect() == []
+
+
+def test_an_item_is_found_at_the_end_of_a_million_words(spark):
+    item = prose(1, 12).replace("w", "item")
+    benchmark = documents(spark, [(7, item)]).withColumnRenamed("doc_id", "item_id")
+    found = find_benchmark_overlap(documents(spark, [(1, f"{prose(0, 1_000_000)} {item}")]), benchmark)
+    assert found.drop("text_hash").collect() == [(1, 1_000_012, 12, [(1_000_000, 1_000_012)], [7])]

@@ -180,6 +180,30 @@ def test_the_weights_decide_between_bins_that_fit():
     assert list(best_fit(lengths, Capacity(100, weights=(0, 0, 1)))) == [*start, (0, 70)]
 
 
+@settings(deadline=None)
+@given(
+    lengths=st.lists(st.integers(1, 70), max_size=60),
+    capacity=st.builds(
+        Capacity, st.just(100), st.integers(1, 6), st.sampled_from([0.5, 1.0]), st.tuples(*[st.integers(0, 3)] * 3)
+    ),
+)
+def test_every_piece_goes_to_the_best_of_all_bins_that_have_room(lengths, capacity):
+    def shares_left(pieces: list[int]) -> np.ndarray:
+        used = [sum(pieces), len(pieces), sum(length**2 for length in pieces)]
+        return 1 - np.divide(used, [capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2])
+
+    bins, lengths = defaultdict(list), sorted(lengths, reverse=True)
+    for length, (chosen, offset) in zip(lengths, best_fit(lengths, capacity), strict=True):
+        left = {number: shares_left([*pieces, length]) for number, pieces in bins.items()}
+        norms = {number: math.hypot(*shares * capacity.weights) for number, shares in left.items() if min(shares) >= 0}
+        if norms:
+            assert norms[chosen] == pytest.approx(min(norms.values()))
+        else:
+            assert chosen == len(bins)
+        assert offset == sum(bins[chosen])
+        bins[chosen].append(length)
+
+
 def test_an_empty_table_gives_no_tokens(spark, store):
     docs = documents(spark, [])
     write_token_files(docs, store, path_of(WORDS), 2)
