@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.landing import Landing, run_with_a_crash, swapped_signals
 from tests.market import BUSY, at, write_tables
-from tickloom.schemas import TICK
+from tickloom.operators.timelines import fit_slices, with_row_numbers
+from tickloom.schemas import FEED_MESSAGE, TICK
 from tickloom.sources.duckdb_sql import MESSAGE_TICK_TABLE, UNREADABLE_MESSAGES
+from tickloom.sources.ticks import MESSAGE_FILES
 from tickloom.streaming.duckdb_sql import MESSAGE_TRACE_UP_TO_FEATURES
+from tickloom.streaming.feeds import replay
 from tickloom.streaming.messages import MESSAGE_ORDER, live_messages_to_signals
 
 SENT = ["model_version", "signal", "confidence"]
@@ -51,3 +54,23 @@ def test_a_crash_repeated_files_and_bad_input_change_nothing(spark, tables, stor
     assert quarantine.where(is_torn).count() == 1
     assert reported("messages set aside") >= quarantine.count()
     assert not spark.read.parquet(f"{store}/instruments").isEmpty()
+
+
+def test_a_crowd_at_one_instant_is_numbered_across_ranges(spark, small_tasks):
+    instant = F.timestamp_seconds(F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 100))
+    rows = spark.range(3000).withColumn("ts", instant).repartition(7)
+    slices = fit_slices(rows)
+    assert slices.width is not None
+    numbered = with_row_numbers(rows, "place", ["ts"], ["id"], slices).select("id", "place")
+    assert sorted(numbered.collect()) == [(n, n // (100 if n % 2 else 2) + 1) for n in range(3000)]
+
+
+def test_a_burst_of_messages_that_outgrows_a_task_is_traced(spark, tables, store, tmp_path, small_tasks):
+    # Messages that all arrive at one instant, as after a reconnect, made up for the test.
+    ticks = [{"instrument_token": BUSY, "last_price": 1 + n % 7, "volume": n} for n in range(300)]
+    payloads = (json.dumps(ticks[first : first + 5]) for first in range(0, len(ticks), 5))
+    burst = [{"message_id": n - 100, "received_at": at(200), "payload": text} for n, text in enumerate(payloads)]
+    data_dir = write_tables(tmp_path / "inputs", **tables | {"feed_messages": tables["feed_messages"] + burst})
+    recorded = spark.read.schema(FEED_MESSAGE).parquet(f"{data_dir}/feed_messages.parquet")
+    feed = replay(recorded, "received_at", str(tmp_path / "landing"), batches=1, **MESSAGE_FILES)
+    assert_right_trace(live_messages_to_signals(spark, data_dir, store, feed), data_dir, tables)

@@ -192,6 +192,27 @@ def with_running_max(
     )
 
 
+def with_row_numbers(rows: DataFrame, name: str, keys: list[str], order: list[str], slices: Slices) -> DataFrame:
+    """Add the column ``name``: each row's place among those of its ``keys``, from 1. Keys are never null.
+
+    A large table is cut into ranges of the keys and the ``order``, which also divides a crowd at one instant. A row's
+    number is then its place within its range plus the rows that its key has in the ranges before.
+    """
+    if slices.width is None:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(keys).orderBy(order)).cast("long"))
+
+    # The edges of the ranges come from a sample, so they must be drawn only once.
+    prepare_checkpoint_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices.tasks, *keys, *order).withColumn("range", F.spark_partition_id())
+    ranged, groups = ranged.checkpoint(), [*keys, "range"]
+    rows_before = F.sum("count").over(Window.partitionBy(keys).orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy(groups).count().select(*groups, rows_before.alias("rows_before"))
+    # Only the first key of a range can have begun earlier, so the number of tasks bounds this broadcast.
+    continued = F.broadcast(offsets.where(F.col("rows_before") > 0))
+    place = F.coalesce("rows_before", F.lit(0)) + F.row_number().over(Window.partitionBy(groups).orderBy(order))
+    return ranged.join(continued, groups, "left").select(*rows.columns, place.alias(name))
+
+
 def with_time_split(rows: DataFrame, groups: list[str], train_pct: int, slices: Slices) -> DataFrame:
     """Number each group's rows by ``ts``, symbol and tick, and mark the earliest ``train_pct`` percent to train.
 

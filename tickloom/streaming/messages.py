@@ -9,11 +9,12 @@ it leads from the table ``message_ticks`` to the tick's feature row and signal.
 import logging
 import threading
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import utc_date
+from tickloom.operators.timelines import fit_slices, with_row_numbers
 from tickloom.plans.features import book_columns
 from tickloom.schemas import FEATURES, FEED_MESSAGE, LIVE_FEATURE_ROW, SIGNAL
 from tickloom.settings import DEFAULTS, Settings
@@ -95,19 +96,20 @@ def live_messages_to_signals(
         parsed = parse(arrivals.rows.union(damaged))
         log.info("%d messages set aside", quarantine_messages(parsed, f"{store_dir}/quarantine"))
 
-        # The batch before may have ended among the messages of one instant, whose ticks are then numbered on.
-        tied = read_notes(spark, numbering)[batch_id - 1]["ticks_of_last_instant"] if batch_id else 0
-        place = F.row_number().over(Window.partitionBy(received_at).orderBy("message_id", "tick_no")).cast("long")
-        added = {
-            "tick_id": place + F.when(received_at == arrivals.previous, tied).otherwise(0),
-            "exchange": F.lit(settings.exchange),
-        }
+        size = F.array_size("ticks")
+        count, at_last = parsed.agg(F.sum(size), F.sum(F.when(received_at == arrivals.last, size))).first()
+        count, at_last = count or 0, at_last or 0
         nested = message_ticks(parsed).withColumns(book_columns())
         flat = flatten_ticks(nested, [*MESSAGE_ORDER, "tick_no", "ts", "trading_symbol", *book_columns()])
-        flat = flat.withColumns(added)
+        slices = fit_slices(flat, time="received_at", row_count=count)
+        flat = with_row_numbers(flat, "tick_id", ["received_at"], ["message_id", "tick_no"], slices)
+
+        # The batch before may have ended among the messages of one instant, whose ticks are then numbered on.
+        tied = read_notes(spark, numbering)[batch_id - 1]["ticks_of_last_instant"] if batch_id else 0
+        tick_id = F.col("tick_id") + F.when(received_at == arrivals.previous, tied).otherwise(0)
+        flat = flat.withColumns({"tick_id": tick_id, "exchange": F.lit(settings.exchange)})
         flat.write.mode("overwrite").parquet(f"{checkpoint}/newest_ticks")
         flat = batch.sparkSession.read.schema(flat.schema).parquet(f"{checkpoint}/newest_ticks")
-        count, at_last = flat.agg(F.count("*"), F.count_if(received_at == arrivals.last)).first()
         at_last += tied if arrivals.last == arrivals.previous else 0
         write_note(spark, numbering, batch_id, {"ticks_of_last_instant": at_last})
 
