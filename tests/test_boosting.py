@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tests import brute_force
 from tests.compare import rows_of
 from tests.market import at
-from tickloom.functions.boosting import bin_edges, boost_trees
+from tickloom.functions.boosting import Histograms, bin_edges, boost_trees
 from tickloom.plans.fitting import fit_trees
 from tickloom.schemas import FEATURES
 from tickloom.settings import Settings
@@ -74,3 +74,33 @@ def test_a_pure_side_is_not_split_even_without_a_least_leaf():
     x = np.arange(20.0)[:, None]
     model = boost_trees(x, (x[:, 0] > 6).astype(int), np.full(20, 0.3), replace(SETTINGS, min_leaf_share=0))
     assert {(len(tree), round(tree[0]["threshold"], 9)) for tree in model["trees"]} == {(3, 6.5)}
+
+
+def test_a_model_of_some_hundred_thousand_rows_is_boosted_with_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.plans.fitting._boost_one_by_one", None)
+    size = 150_000
+    examples = spark.range(size).selectExpr(
+        "'busy' AS scope",
+        f"{size}L AS train_rows",
+        f"{size // 4}L AS train_up",
+        "timestamp_seconds(id) AS ts",
+        "'A' AS trading_symbol",
+        "id AS tick_id",
+        "int(id % 4 = 0) AS label",
+        f"array_insert(array_repeat(7d, {len(FEATURES) - 1}), 1, double(id % 4)) AS x",
+    )
+    (model,) = rows_of(fit_trees(examples, Settings(trees=3), str(tmp_path), True))
+    assert model["importance"] == [1] + [0] * (len(FEATURES) - 1)
+    assert model["scaler_mean"][:2] + model["scaler_scale"][:2] == pytest.approx([1.5, 7, 1.25**0.5, 1])
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(("width", "bins"), [(5, 32), (4, 7), (3, 300)])
+def test_histograms_hold_the_sums_up_to_each_bin(width, bins):
+    draw = np.random.default_rng(0)
+    binned, groups = draw.integers(bins, size=(width, 500), dtype=np.uint16), draw.integers(3, size=500)
+    terms, histograms = draw.random(500) + 1j * draw.normal(size=500), Histograms(binned, bins)
+    for group, sums in enumerate(histograms.by_group(terms, groups, 3)):
+        expected = (binned[:, None] <= np.arange(bins)[:, None]) @ (terms * (groups == group))
+        assert sums == pytest.approx(expected)
+        assert histograms.of_rows(terms, np.flatnonzero(groups == group)) == pytest.approx(expected)
