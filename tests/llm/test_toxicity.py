@@ -2,16 +2,18 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import pairwise_auc
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, recorded
 from tickloom.llm import toxicity
-from tickloom.llm.toxicity import ExampleIndex, score_toxicity
+from tickloom.llm.toxicity import ExampleIndex, Examples, score_toxicity
 
 
 def test_the_block_max_search_is_exact():
@@ -30,6 +32,22 @@ def test_the_block_max_search_is_exact():
     assert found == pytest.approx(np.take_along_axis(cosines, expected, 1).ravel())
 
 
+def test_indexing_takes_memory_by_the_postings_and_not_by_examples_times_terms():
+    draw, n_examples, n_terms, size = np.random.default_rng(0), 4096, 3000, 150
+    terms = np.concatenate([draw.choice(n_terms, size, replace=False) for _ in range(n_examples)]).astype(np.int32)
+    ids, counts = np.arange(n_examples), np.ones(len(terms), np.uint8)
+    examples = Examples(ids, ids % 2, np.full(n_examples, size), terms, counts, pd.RangeIndex(n_terms))
+    tracemalloc.start()
+    try:
+        index = examples.indexed(np.ones(n_terms))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * len(terms)
+    _, best, found = index.nearest(np.zeros(size, int), terms[-size:], np.ones(size), 1, 1)
+    assert (best.tolist(), found.tolist()) == ([n_examples - 1], [pytest.approx(size**0.5)])
+
+
 def unit_vectors(texts: dict[int, str], labels: dict[int, int], relevance: bool) -> dict[int, dict]:
     counts = {}
     for doc_id, text in texts.items():

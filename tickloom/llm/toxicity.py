@@ -10,6 +10,7 @@ tie the term to toxicity, and then grows with the logarithm of the odds.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -64,34 +65,56 @@ class ExampleIndex(NamedTuple):
     """An inverted index over the examples' unit vectors, which are cut into blocks.
 
     Most terms have a short list of postings, from ``starts[term]`` on in ``examples`` and ``weights``, and reading one
-    whole is cheaper than bounding it. A term with a long list has a row in ``blocks``, which holds its weights block by
-    block, and in ``block_max``, which holds the greatest of each block. ``long_rows`` gives that row, or -1.
+    whole is cheaper than bounding it. A term with a long list has a row in each of the ``blocks``, and in
+    ``block_max``, which holds its greatest weight in each block. ``long_rows`` gives that row, or -1.
+
+    Every worker holds an index, and even long lists leave most of a block empty. So a block is kept as the numbers of
+    its filled cells and their weights, and is laid out as a matrix only while it is open.
     """
 
     starts: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
     long_rows: np.ndarray
-    blocks: np.ndarray
+    blocks: list[tuple[np.ndarray, np.ndarray]]
     block_max: np.ndarray
+    block_size: int
 
     @classmethod
     def build(
         cls, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, shape: tuple[int, int], block_size: int = 128
     ) -> "ExampleIndex":
-        """Index the entries of a sparse matrix of that ``shape``. A list is long if it has one in 32 examples."""
+        """Index the entries of a sparse matrix of that ``shape``, which are in order of their ``examples``."""
         n_examples, n_terms = shape
-        lengths = np.bincount(terms, minlength=n_terms)
-        is_long = 32 * lengths > max(n_examples, 2 * block_size)
-        long_rows, in_long = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32), is_long[terms]
-        blocks = np.zeros((max(-(-n_examples // block_size), 1), is_long.sum(), block_size))
-        block, place = np.divmod(examples[in_long], block_size)
-        blocks[block, long_rows[terms[in_long]], place] = weights[in_long]
+        ends = np.searchsorted(examples, np.arange(0, max(n_examples, 1) + block_size, block_size))
+        blocks = ((examples[a:b] % block_size, terms[a:b], weights[a:b]) for a, b in pairwise(ends))
+        return cls.of_blocks(blocks, np.bincount(terms, minlength=n_terms), n_examples, block_size)
+
+    @classmethod
+    def of_blocks(
+        cls, entries: Iterable[tuple[np.ndarray, ...]], lengths: np.ndarray, n_examples: int, block_size: int
+    ) -> "ExampleIndex":
+        """Index one block after the other, given the places in it, the terms and the weights of its ``entries``.
 
-        short = np.flatnonzero(~in_long)
-        short = short[np.argsort(terms[short], kind="stable")]
+        ``lengths`` counts the examples of each term. A list is long if it has one in 32 examples.
+        """
+        is_long = 32 * lengths > max(n_examples, 2 * block_size)
+        long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
         starts = np.append(0, np.cumsum(lengths * ~is_long))
-        return cls(starts, examples[short].astype(np.int32), weights[short], long_rows, blocks, blocks.max(axis=2).T)
+        short_examples, short_weights = np.empty(starts[-1], np.min_scalar_type(n_examples)), np.empty(starts[-1])
+        free, blocks, block_max = starts[:-1].copy(), [], []
+        for number, (places, terms, weights) in enumerate(entries):
+            long = np.flatnonzero(is_long[terms])
+            blocks.append(((long_rows[terms[long]] * block_size + places[long]).astype(np.int32), weights[long]))
+            block_max.append(np.zeros(is_long.sum()))
+            np.maximum.at(block_max[-1], long_rows[terms[long]], weights[long])
+
+            short = np.flatnonzero(~is_long[terms])
+            short = short[np.argsort(terms[short], kind="stable")]
+            postings = free[terms[short]] + np.arange(len(short)) - np.searchsorted(terms[short], terms[short])
+            short_examples[postings], short_weights[postings] = number * block_size + places[short], weights[short]
+            np.add.at(free, terms[short], 1)
+        return cls(starts, short_examples, short_weights, long_rows, blocks, np.array(block_max).T, block_size)
 
     def nearest(
         self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_queries: int, count: int
@@ -102,7 +125,7 @@ class ExampleIndex(NamedTuple):
         every product, and the block maxima bound the rest. A query opens its most promising block, and then only those
         whose bound reaches the worst product that it holds.
         """
-        n_blocks, n_long, block_size = self.blocks.shape
+        (n_long, n_blocks), block_size = self.block_max.shape, self.block_size
         width, lengths = n_blocks * block_size, self.starts[terms + 1] - self.starts[terms]
         postings = ranges(self.starts[terms], lengths)
         cells = np.repeat(queries * width, lengths) + self.examples[postings]
@@ -112,11 +135,13 @@ class ExampleIndex(NamedTuple):
 
         long_rows, long_weights = self.long_rows[terms], np.zeros((n_queries, n_long))
         long_weights[queries[long_rows >= 0], long_rows[long_rows >= 0]] = weights[long_rows >= 0]
-        bounds = by_block.max(axis=2) + long_weights @ self.block_max
+        bounds, matrix = by_block.max(axis=2) + long_weights @ self.block_max, np.zeros((n_long, block_size))
 
         def floor_after_opening(wanted: np.ndarray) -> np.ndarray:
             for block in np.flatnonzero(wanted.any(axis=0)):
-                by_block[wanted[:, block], block] += long_weights[wanted[:, block]] @ self.blocks[block]
+                matrix.put(*self.blocks[block])
+                by_block[wanted[:, block], block] += long_weights[wanted[:, block]] @ matrix
+                matrix.put(self.blocks[block][0], 0)
             place = max(width - count, 0)
             return np.maximum(np.partition(products, place, axis=1)[:, [place]] - 1e-9, 0)
 
@@ -168,11 +193,19 @@ class Examples(NamedTuple):
         by_chance = 1 + share * (toxic + clean) + 3 * np.sqrt(share * (1 - share) * (toxic + clean))
         return np.log2(2 + np.maximum(toxic - by_chance, 0) / np.maximum(clean, 1))
 
-    def indexed(self, term_weights: np.ndarray) -> ExampleIndex:
-        owners = np.arange(len(self.ids), dtype=np.int32).repeat(self.sizes)
-        weights = (1 + np.log(self.counts, dtype=float)) * term_weights[self.terms]
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        return ExampleIndex.build(owners, self.terms, weights, (len(self.ids), len(self.vocabulary)))
+    def indexed(self, term_weights: np.ndarray, block_size: int = 128) -> ExampleIndex:
+        """The index of the examples' unit vectors. Only one block of them is weighed at a time."""
+        offsets, lengths = np.append(0, np.cumsum(self.sizes)), np.zeros(len(self.vocabulary), np.int64)
+        np.add.at(lengths, self.terms, 1)
+
+        def entries(first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            sizes = self.sizes[first : first + block_size]
+            places, own = np.arange(len(sizes)).repeat(sizes), slice(offsets[first], offsets[first + len(sizes)])
+            weights = (1 + np.log(self.counts[own], dtype=float)) * term_weights[self.terms[own]]
+            return places, self.terms[own], weights / np.sqrt(np.bincount(places, weights**2))[places]
+
+        firsts = range(0, max(len(self.ids), 1), block_size)
+        return ExampleIndex.of_blocks(map(entries, firsts), lengths, len(self.ids), block_size)
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
