@@ -104,3 +104,10 @@ def test_histograms_hold_the_sums_up_to_each_bin(width, bins):
         expected = (binned[:, None] <= np.arange(bins)[:, None]) @ (terms * (groups == group))
         assert sums == pytest.approx(expected)
         assert histograms.of_rows(terms, np.flatnonzero(groups == group)) == pytest.approx(expected)
+
+
+def test_the_largest_models_are_boosted_first_and_share_no_task(spark, tmp_path):
+    sizes = {f"period {number}": 60 + 7 * number % 12 for number in range(12)}
+    fitted = fit_trees(made_up_examples(spark, sizes), Settings(trees=1), str(tmp_path), True)
+    tasks = fitted.rdd.map(lambda model: model.scope).glom().collect()
+    assert list(filter(None, tasks)) == [[scope] for scope in sorted(sizes, key=sizes.get, reverse=True)]
