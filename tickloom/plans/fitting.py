@@ -118,9 +118,11 @@ def _boost_one_by_one(examples: DataFrame, settings: Settings, folder: str, many
     """A model for each scope, or in a run of ``many`` an ``error``. The rows of each are spread over the cluster."""
     spark, counts = examples.sparkSession, ["model", "scope", "train_rows", "train_up"]
     examples = examples.withColumn("model", F.sha2("scope", 256)).select(*counts, *FEATURE_KEY, "label", "x")
-    writer = examples.hint("rebalance", "model").write.option("parquet.enable.dictionary", "false")
-    writer.partitionBy("model").parquet(f"{folder}/examples")
-    examples = spark.read.schema(examples.schema).parquet(f"{folder}/examples")
+    if many:
+        # Each model then reads only its own rows. A single one reads them where they are.
+        writer = examples.hint("rebalance", "model").write.option("parquet.enable.dictionary", "false")
+        writer.partitionBy("model").parquet(f"{folder}/examples")
+        examples = spark.read.schema(examples.schema).parquet(f"{folder}/examples")
 
     by_feature = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale", "std")))
     scopes = (
@@ -138,7 +140,9 @@ def _boost_one_by_one(examples: DataFrame, settings: Settings, folder: str, many
         spark.createDataFrame(row, FITTED_TREES).write.mode("overwrite").parquet(f"{folder}/recorded/{scope.model}")
 
     def fit(scope: Row) -> None:
-        rows = spark.read.schema(examples.drop(*counts).schema).parquet(f"{folder}/examples/model={scope.model}")
+        rows = examples.where(F.col("model") == scope.model).drop(*counts)
+        if many:
+            rows = spark.read.schema(rows.schema).parquet(f"{folder}/examples/model={scope.model}")
         try:
             if scope.train_rows <= settings.spark_ml_rows:
                 _boost(rows, scope, settings, f"{folder}/boosted/{scope.model}")
