@@ -67,3 +67,15 @@ def test_large_inputs_form_no_pairs_and_pass_through_no_single_task(plan_of, que
 def test_numbering_all_rows_is_shared_between_tasks(spark, data_dir):
     numbered = labels.chronological_split(spark, data_dir).withColumn("task", F.spark_partition_id()).toPandas()
     assert numbered["task"].value_counts(normalize=True).max() < 0.5
+
+
+def test_sequences_are_cut_from_runs_and_not_collected_row_by_row(plan_of):
+    windows = re.findall(r"^Arguments: .*windowspecdefinition.*", plan_of(labels.scoring_sequences), re.MULTILINE)
+    assert windows and not any("collect_list" in window for window in windows)
+
+
+@pytest.mark.parametrize("run_rows", [7, 100])
+def test_the_length_of_the_runs_changes_no_sequence(spark, data_dir, monkeypatch, run_rows):
+    whole = sorted(labels.scoring_sequences(spark, data_dir).collect())
+    monkeypatch.setattr(labels, "_SEQUENCES_PER_RUN", run_rows)
+    assert whole and sorted(labels.scoring_sequences(spark, data_dir).collect()) == whole

@@ -22,6 +22,9 @@ from tickloom.sources.ticks import read_feature_table, read_tick_table
 
 log = logging.getLogger(__name__)
 
+# So many consecutive sequences are cut from one list of steps.
+_SEQUENCES_PER_RUN = 1_000
+
 
 def with_future_tick(
     rows: DataFrame, ticks: DataFrame, key: str, horizon_seconds: Column, slack_seconds: int, slices: Slices
@@ -324,7 +327,11 @@ def training_sequences(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def scoring_sequences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each feature row of a warmed-up instrument, its last 60 rows up to itself, padded in front with zeros."""
+    """For each feature row of a warmed-up instrument, its last 60 rows up to itself, padded in front with zeros.
+
+    Neighbouring sequences share all steps but one. So the rows are gathered once, in short runs that begin with the
+    steps before them, and each sequence is cut from its run only as it is handed on.
+    """
     features = spark.read.parquet(f"{data_dir}/stored_features.parquet")
     steps = settings.sequence_steps
 
@@ -334,12 +341,20 @@ def scoring_sequences(spark: SparkSession, data_dir: str, settings: Settings = D
         .select("ts", "trading_symbol", "instrument_token", feature_vector().alias("x"))
     )
     timeline = Window.partitionBy("instrument_token", "segment").orderBy("ts", "trading_symbol")
-    real_steps = F.size("real")
-    padding = F.array_repeat(F.array_repeat(F.lit(0.0), len(FEATURES)), steps - real_steps)
-    sequence = F.when(real_steps == steps, F.col("real")).otherwise(F.concat(padding, "real"))
+    place, run_rows = F.col("place"), _SEQUENCES_PER_RUN
+    own_run, last_run = F.floor((place - 1) / run_rows), F.floor((place + steps - 2) / run_rows)
+    members = F.sort_array(F.collect_list(F.struct("place", "ts", "trading_symbol", "borrowed", "x")))
+    padding = F.array_repeat(F.array_repeat(F.lit(0.0), len(FEATURES)), steps - 1)
+    real_steps, sequence = F.least(place, F.lit(steps)), F.slice("padded", F.col("position") + 1, steps)
     return (
         overlapping_segments(rows, ["instrument_token"], steps - 1, fit_slices(features))
-        .withColumn("real", F.collect_list("x").over(timeline.rowsBetween(1 - steps, Window.currentRow)))
-        .where((real_steps >= settings.min_sequence_steps) & ~F.col("borrowed"))
+        .withColumn("place", F.row_number().over(timeline))
+        .withColumn("run", F.explode(F.sequence(own_run, last_run)))
+        .groupBy("instrument_token", "segment", "run")
+        .agg(members.alias("members"))
+        .withColumn("padded", F.concat(padding, "members.x"))
+        .select("instrument_token", "run", "padded", F.posexplode("members").alias("position", "member"))
+        .select("*", "member.*")
+        .where((own_run == F.col("run")) & (real_steps >= settings.min_sequence_steps) & ~F.col("borrowed"))
         .select("ts", "trading_symbol", "instrument_token", real_steps.alias("real_steps"), sequence.alias("sequence"))
     )
