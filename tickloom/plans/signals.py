@@ -29,25 +29,47 @@ ROWS_PER_SCORING_SHARD = 30_000
 # So many sequences go through a network together, which keeps its temporaries in the processor's cache.
 _SEQUENCES_PER_CHUNK = 1_000
 
+# The outcomes of at most so many splits are kept for all trees of a model, at a byte a row each.
+_MAX_SHARED_SPLITS = 1_024
+
+
+def _shared_splits(trees: list[np.ndarray]) -> list[tuple[float, float]]:
+    """The feature and the threshold of the splits that recur most often in ``trees``."""
+    nodes = np.vstack([np.empty((0, 5)), *trees])
+    pairs = np.ascontiguousarray(nodes[np.isnan(nodes[:, -1]), :2])
+    splits, counts = np.unique(pairs.view(complex), return_counts=True)
+    commonest = np.argsort(-counts)[:_MAX_SHARED_SPLITS]
+    return [(split.real, split.imag) for split in splits[commonest[counts[commonest] > 1]].tolist()]
+
 
 def apply_trees(model: dict, x: np.ndarray) -> np.ndarray:
     """A tree model's probability of a rise for each row of the matrix ``x``.
 
     Every split is tested on all rows, and picks between its children's answers by byte arithmetic. For shallow trees
-    that is several times faster than following each row's own path.
+    that is several times faster than following each row's own path. Boosted trees draw their thresholds from a few bin
+    edges, so a split that recurs is tested only once.
     """
     columns = np.ascontiguousarray(((x - model["scaler_mean"]) / model["scaler_scale"]).T)
 
+    def lies_below(feature: float, threshold: float) -> np.ndarray:
+        return (columns[int(feature)] < threshold).view(np.uint8)
+
+    shared = {split: lies_below(*split) for split in _shared_splits(model["trees"])}
+
     def reached_leaves(nodes: list[list[float]], position: int) -> np.ndarray:
         feature, threshold, below, above, leaf = nodes[position]
         if not math.isnan(leaf):
             return np.min_scalar_type(len(nodes)).type(position)
         if_below, if_above = reached_leaves(nodes, int(below)), reached_leaves(nodes, int(above))
-        return if_above ^ (if_above ^ if_below) * (columns[int(feature)] < threshold).view(np.uint8)
+        if (is_below := shared.get((feature, threshold))) is None:
+            is_below = lies_below(feature, threshold)
+        return if_above ^ (if_above ^ if_below) * is_below
 
     margin = np.zeros(len(x))
     for tree in model["trees"]:
         margin += tree[:, -1].take(reached_leaves(tree.tolist(), 0))
+    # The recursive function would keep these alive until the next garbage collection.
+    shared.clear()
     return 1 / (1 + np.exp(-margin))
 
 
