@@ -79,3 +79,8 @@ def test_the_length_of_the_runs_changes_no_sequence(spark, data_dir, monkeypatch
     whole = sorted(labels.scoring_sequences(spark, data_dir).collect())
     monkeypatch.setattr(labels, "_SEQUENCES_PER_RUN", run_rows)
     assert whole and sorted(labels.scoring_sequences(spark, data_dir).collect()) == whole
+
+
+def test_the_price_range_takes_the_ticks_as_the_indicators_sorted_them(plan_of):
+    steps = operators(plan_of(features.volume_rate_range_30s))[::-1]
+    assert steps[: steps.index("Exchange")].count("Sort") == 1
