@@ -1,6 +1,7 @@
 """Steps that leave most wide rows where they are: what they return, and how many rows they shuffle."""
 
 from collections import Counter
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import SECOND
 from tickloom.operators import timelines
 from tickloom.operators.timelines import Slices
-from tickloom.plans import fitting, labels
+from tickloom.plans import fitting, labels, signals
+from tickloom.plans.registry import MODEL_SCHEMAS
 from tickloom.schemas import FEATURES
 from tickloom.settings import DEFAULTS
 
@@ -34,6 +36,20 @@ def shuffled_rows(result: DataFrame, having: str) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[DataFrame]:
+    """Every table that is checkpointed, with the plan that made it."""
+    tables, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        tables.append(rows.select("*"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    return tables
+
+
 def one_row_a_second(spark, count: int) -> DataFrame:
     """Made-up rows of two instruments, which serve both as feature rows and as ticks."""
     return spark.range(count, numPartitions=3).select(
@@ -80,3 +96,15 @@ def test_sequence_models_are_fitted_without_shuffling_their_examples(spark, monk
         moments = (fitting._Moments(len(own), own.mean(axis=0), np.cov(own.T) * (len(own) - 1)) for own in classes)
         expected = list(fitting._discriminants(*moments))[state.state]
         assert [*state.out_weight, state.out_bias] == pytest.approx([*expected["out_weight"], expected["out_bias"]])
+
+
+def test_rows_from_before_a_retraining_are_shuffled_once_and_joined_with_nothing(spark, data_dir, checkpointed):
+    own_models = {
+        kind: spark.read.schema(schema).parquet(f"{data_dir}/{kind}_models.parquet").fillna("0", "trading_symbol")
+        for kind, schema in MODEL_SCHEMAS.items()
+    }
+    rows, since = one_row_a_second(spark, 1000), datetime.fromtimestamp(980, UTC)
+    scored = signals.with_own_or_general_scores(rows, own_models, since, [data_dir], DEFAULTS, Slices(SECOND, 1000, 4))
+    assert sum(shuffled_rows(table, "ts") for table in [*checkpointed, scored]) <= 1000 + 3 * 20
+    sources = [row.tree_source for row in scored.orderBy("ts").collect()]
+    assert sources == ["general"] * 980 + ["own", "general"] * 10
