@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import SECOND
 from tickloom.operators import timelines
 from tickloom.operators.timelines import Slices
-from tickloom.plans import fitting, labels, signals
+from tickloom.plans import fitting, labels, signals, training
 from tickloom.plans.registry import MODEL_SCHEMAS
 from tickloom.schemas import FEATURES
 from tickloom.settings import DEFAULTS
@@ -108,3 +108,25 @@ def test_rows_from_before_a_retraining_are_shuffled_once_and_joined_with_nothing
     assert sum(shuffled_rows(table, "ts") for table in [*checkpointed, scored]) <= 1000 + 3 * 20
     sources = [row.tree_source for row in scored.orderBy("ts").collect()]
     assert sources == ["general"] * 980 + ["own", "general"] * 10
+
+
+def test_splitting_by_time_orders_only_the_slice_in_which_training_ends(spark, checkpointed):
+    sizes = {"busy": 2003, "even": 28, "one example": 4, "no example": 2, "no row": 0}
+    rows = [
+        (scope, datetime.fromtimestamp(n // 4, UTC), str(n % 4), None, int(n % 3 == 0), n >= 3)
+        for scope, size in sizes.items()
+        for n in range(size)
+    ]
+    schema = "scope string, ts timestamp, trading_symbol string, tick_id long, label int, is_example boolean"
+    scopes = spark.createDataFrame([(scope,) for scope in sizes], "scope string")
+    census = training.split_and_check(spark.createDataFrame(rows, schema), scopes, 5, True, DEFAULTS, SLICED)
+    assert sum(shuffled_rows(table, "ts") for table in [*checkpointed, census]) <= 3 * 20
+
+    assert census.count() == len(sizes)
+    for got in census.collect():
+        examples = [row for row in rows if row[0] == got.scope and row[-1]]
+        train, test = examples[: len(examples) * 4 // 5], examples[len(examples) * 4 // 5 :]
+        assert (got.usable_rows, got.train_rows, got.test_rows) == (sizes[got.scope], len(train), len(test))
+        assert [got.train_up, got.test_up] == [sum(row[4] for row in side) for side in (train, test)]
+        last = got.last_train and (got.last_train.ts.astimezone(UTC), *got.last_train[1:])
+        assert last == (train[-1][1:4] if train else None)
